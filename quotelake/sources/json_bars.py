@@ -1,0 +1,40 @@
+"""The measures of a bar that is written as a JSON object."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
+
+from quotelake.functions.numbers import nan_to_null, whole_from_text
+from quotelake.functions.variants import NUMBER_TYPES, type_name
+from quotelake.schema import PRICES, PROVIDER_MEASURES
+
+# Casting a JSON value to this type picks out the measures, and gives null if it is no object.
+MEASURE_MEMBERS = StructType([StructField(name, VariantType()) for name in PROVIDER_MEASURES])
+
+
+def typed_measures(members: Column, nan_text_is_null: bool = False) -> list[Column]:
+    """The six measures, and two flags by which `measure_fault` tells whether they can be used."""
+
+    def is_number_or_missing(value: Column) -> Column:
+        allowed = value.isNull() | type_name(value).isin(*NUMBER_TYPES, "VOID")
+        return allowed | (value.cast("string") == "NaN") if nan_text_is_null else allowed
+
+    given = F.array(*(members[name] for name in PROVIDER_MEASURES))
+    volume = members["Volume"].cast("string")
+    return [
+        *(
+            nan_to_null(members[name].try_cast("double")).alias(column)
+            for name, column in PROVIDER_MEASURES.items()
+            if column in PRICES
+        ),
+        whole_from_text(volume).alias("volume"),
+        F.forall(given, is_number_or_missing).alias("all_numbers"),
+        (volume != "NaN").alias("has_volume"),
+    ]
+
+
+def measure_fault(bar: Column) -> Column:
+    """'number' if a measure is no number, 'volume' if the volume is not whole, else null."""
+    return F.when(~bar["all_numbers"], "number").when(
+        bar["has_volume"] & bar["volume"].isNull(), "volume"
+    )
