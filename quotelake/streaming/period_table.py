@@ -1,0 +1,69 @@
+"""A Parquet table in which a batch can replace whole periods, all at once.
+
+The streams accept rows however late they are, so no watermark could ever bound a state store.
+Their state is therefore a table, of which a batch reads and writes only the periods it touches.
+Overwriting partitions in place could lose them in a crash. Instead a batch writes new folders and
+then a small manifest that names each period's current folder.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quotelake.errors import CommitConflict, TableNotFound
+from quotelake.operators.frames import small_frame
+from quotelake.storage import Folder
+
+
+class PeriodTable:
+    """Rows with a `period` date, such as their week's Monday. One writer at a time may change it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self._data = Folder(spark, location) / "data"
+        self._manifests = Folder(spark, location) / "manifests"
+
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all periods or of those that `merge` has named."""
+        _, manifest = self._current()
+        if not manifest:
+            raise TableNotFound(f"nothing has been written to {self._data.uri} yet")
+        schema, folders = StructType.fromJson(manifest["schema"]), manifest["folders"]
+        chosen = folders.keys() if periods is None else folders.keys() & periods
+        paths = [(self._data / folders[period] / period).uri for period in sorted(chosen)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the periods that they fall in."""
+        (number, manifest), name = self._current(), uuid.uuid4().hex
+        arranged = rows.withColumn("part", F.unix_date("period")).hint("rebalance", "part")
+        arranged.write.partitionBy("part").parquet((self._data / name).uri)
+        folders = manifest.get("folders", {}) | dict.fromkeys((self._data / name).names(), name)
+        manifest = {"schema": rows.schema.toNullable().jsonValue(), "folders": folders}
+        if not self._manifests.claim(str(number + 1), json.dumps(manifest)):
+            raise CommitConflict(f"another writer has changed {self._data.uri}")
+
+    def merge(self, batch: DataFrame, reduce_rows: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Rewrite the batch's periods as `reduce_rows` of their rows and its. Returns their names."""
+        periods = {f"part={day}" for (day,) in batch.select(F.unix_date("period")).distinct().collect()}
+        is_new = not self._manifests.names()
+        self.replace(reduce_rows(batch if is_new else batch.unionByName(self.read(periods))))
+        return periods
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer uses. They can go once no job is reading or writing."""
+        folders = self._current()[1].get("folders", {})
+        return [
+            (self._data / name / period).uri
+            for name in self._data.names()
+            for period in (self._data / name).names()
+            if folders.get(period) != name
+        ]
+
+    def _current(self) -> tuple[int, dict]:
+        number = max(map(int, self._manifests.names()), default=0)
+        return number, json.loads(self._manifests.claimed_text(str(number))) if number else {}
