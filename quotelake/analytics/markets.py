@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.measures import turnover
-from quotelake.operators.median import aggregate_with_median
+from quotelake.operators.median import rollup_with_median
 
 
 def top_movers(returns: DataFrame, listings: DataFrame, top: int = 10) -> DataFrame:
@@ -25,31 +25,24 @@ def top_movers(returns: DataFrame, listings: DataFrame, top: int = 10) -> DataFr
 def breadth(returns: DataFrame, listings: DataFrame, symbol_bound: int | None = None) -> DataFrame:
     """Advances, declines, the exact median return and turnover per day and sector, market and total.
 
-    A `symbol_bound` on the number of symbols in a day can save the median its second pass.
+    A `symbol_bound` on the number of symbols can save the median its second pass.
     """
-    change, everything = F.col("daily_return"), F.lit("(all)")
-    levels = F.stack(
-        F.lit(3),
-        *(F.lit("sector"), F.col("market"), F.col("sector")),
-        *(F.lit("market"), F.col("market"), everything),
-        *(F.lit("total"), everything, everything),
-    )
-    rows = _with_listing(returns.where(change.isNotNull()), listings, "(unknown)").select(
-        "trade_date", levels.alias("level", "market", "sector"), change, turnover().alias("turnover")
-    )
-    keys = ["trade_date", "level", "market", "sector"]
-    figures = aggregate_with_median(
-        rows,
-        keys,
-        "daily_return",
-        F.count_if(change > 0).alias("advancing"),
-        F.count_if(change < 0).alias("declining"),
-        F.count_if(change == 0).alias("unchanged"),
-        F.sum("turnover").alias("turnover"),
-        size_bound=symbol_bound,
-    )
-    median = F.col("median").alias("median_return")
-    return figures.select(*keys, "advancing", "declining", "unchanged", median, "turnover")
+    change, keys = F.col("daily_return"), ["trade_date", "level", "market", "sector"]
+
+    def to_levels(rows: DataFrame) -> DataFrame:
+        level = F.col("level")
+        return rows.withColumn("level", F.explode(F.lit(["sector", "market", "total"]))).withColumns(
+            {
+                "market": F.when(level == "total", "(all)").otherwise(F.col("market")),
+                "sector": F.when(level != "sector", "(all)").otherwise(F.col("sector")),
+            }
+        )
+
+    moves = {"advancing": change > 0, "declining": change < 0, "unchanged": change == 0}
+    sums = {name: holds.cast("int") for name, holds in moves.items()} | {"turnover": turnover()}
+    rows = _with_listing(returns.where(change.isNotNull()), listings, "(unknown)").withColumn("level", F.lit("sector"))
+    figures = rollup_with_median(rows, keys, to_levels, "daily_return", sums, symbol_bound)
+    return figures.select(*keys, *moves, F.col("median").alias("median_return"), "turnover")
 
 
 def betas(returns: DataFrame, index_symbol: str, min_pairs: int = 20) -> DataFrame:

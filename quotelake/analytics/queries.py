@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.analytics import markets, periods, series
 from quotelake.sources.dataset import read_table
@@ -54,10 +53,9 @@ def daily_top_movers(spark: SparkSession, sf_dir: str, top: int = 10) -> DataFra
 
 def market_breadth_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report advances, declines, median return and turnover by sector, by market and overall."""
-    rows_per_day = read_table(spark, sf_dir, "stock_prices").groupBy("trade_date").count()
-    busiest_day = rows_per_day.agg(F.max("count")).first()[0]
+    symbols = read_table(spark, sf_dir, "stock_prices").select("symbol").distinct().count()
     returns = series.with_returns(stored_bars(spark, sf_dir))
-    return markets.breadth(returns, read_table(spark, sf_dir, "listings"), busiest_day)
+    return markets.breadth(returns, read_table(spark, sf_dir, "listings"), symbols)
 
 
 def index_beta(spark: SparkSession, sf_dir: str, index_symbol: str = "^ZQX") -> DataFrame:

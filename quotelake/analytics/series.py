@@ -8,9 +8,9 @@ symbol was loaded, and all windows of a job share one shuffle.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotelake.functions.dates import each_weekday
 from quotelake.functions.numbers import is_finite_positive
 from quotelake.operators.smoothing import with_exponential_means
-from quotelake.plans.schedule import each_weekday
 from quotelake.schema import KEY
 
 TRADING_DAYS_PER_YEAR = 252

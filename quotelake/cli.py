@@ -1,0 +1,178 @@
+"""The command line: load quotes, look at tables and run the ready-made jobs."""
+
+import argparse
+import inspect
+import logging
+import pkgutil
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotelake.errors import QuoteLakeError
+from quotelake.ingest.daily import LoadReport, load_day, load_requests
+from quotelake.ingest.files import LINE_PARSERS, load_lines
+from quotelake.ingest.scheduled import RETRY_SECONDS, run_schedule
+from quotelake.jobs import all_jobs
+from quotelake.metadata.documents import list_members, read_documents
+from quotelake.plans.schedule import ticker_lists
+from quotelake.session import build_session
+from quotelake.sources.providers import recorded_provider, remote_provider
+from quotelake.sources.text_lines import lines_of_folder
+from quotelake.streaming.bars import stream_new_bars
+from quotelake.tables.catalog import Table
+from quotelake.tables.inspection import preview, run_sql
+
+VIEW_NAME = "stock_prices"
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if it was refused or has failed."""
+    args = _parser().parse_args(argv)
+    if args.command is None:
+        for name, job in all_jobs().items():
+            print(f"{name:28}{_summary(job)}")
+        return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quotelake").setLevel(logging.INFO)
+    spark = build_session(args.cores)
+    try:
+        if getattr(args, "location", None):
+            Table.ensure(spark, args.table, location=args.location)
+        args.command(spark, args)
+    except QuoteLakeError as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load one day for a list of tickers, unless any of them is stored for that day."""
+    _print_report(load_day(spark, args.trade_date, args.tickers, args.table, remote_provider(args.client)))
+
+
+def _ingest_requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Parquet table of requests as one load."""
+    provider = remote_provider(args.client) if args.client else recorded_provider(spark.read.parquet(args.responses))
+    _print_report(load_requests(spark.read.parquet(args.requests), args.table, provider))
+
+
+def _schedule(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load every weekday of a range from the long feed, retrying once."""
+    lists = ticker_lists(spark, {f"list {number}": text for number, text in enumerate(args.tickers, 1)})
+    feed = spark.read.parquet(args.feed)
+    result = run_schedule(lists, args.start, args.end, args.table, feed, retry_seconds=args.retry_seconds)
+    if not result.succeeded:
+        raise QuoteLakeError(f"failed after {result.attempts} attempts: {result.error}")
+    print(f"{result.load.appended_rows} rows appended")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the new bars that have landed since the last run."""
+    print(f"{stream_new_bars(spark, args.landing, args.table, args.checkpoint).appended_rows} rows appended")
+
+
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of CSV or JSON-lines files, with a quarantine for bad lines."""
+    accepted, rejected = load_lines(lines_of_folder(spark, args.landing), args.format, args.table, args.quarantine)
+    print(f"{accepted.rows} rows loaded, {rejected.rows} lines in quarantine")
+
+
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a table's schema and a few of its rows."""
+    rows = preview(spark, args.table, VIEW_NAME, args.rows)
+    rows.printSchema()
+    _deliver(rows, args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL on a table, which it calls stock_prices."""
+    parameters = dict(pair.partition("=")[::2] for pair in args.param)
+    _deliver(run_sql(Table.open(spark, args.table), VIEW_NAME, args.text, parameters), args)
+
+
+def _metadata(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what the metadata documents under a path pattern hold."""
+    _deliver(list_members(read_documents(spark, args.pattern)), args)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made job on a dataset folder."""
+    _deliver(all_jobs()[args.job](spark, args.data), args)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="quotelake", description=__doc__)
+    parser.add_argument("--cores", type=int, help="run locally on this many cores")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("--table", default="default.stock_prices", help="the quote table (%(default)s)")
+    table.add_argument("--location", help="the table's folder, for a catalog that does not know it")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--rows", type=int, default=10, help="how many rows to show (%(default)s)")
+    result.add_argument("--output", help="write the whole result to this new Parquet folder instead")
+    client = {"type": pkgutil.resolve_name, "help": "module:function that takes tickers, start and end"}
+
+    def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=_summary(command), description=_summary(command), parents=shared)
+        added.set_defaults(command=command)
+        return added
+
+    ingest = add("ingest", _ingest, table)
+    ingest.add_argument("--trade-date", required=True)
+    ingest.add_argument("--tickers", required=True, help="comma-separated symbols")
+    ingest.add_argument("--client", required=True, **client)
+
+    requests = add("ingest-requests", _ingest_requests, table)
+    requests.add_argument("requests")
+    provider = requests.add_mutually_exclusive_group(required=True)
+    provider.add_argument("--client", **client)
+    provider.add_argument("--responses", help="a Parquet table of recorded responses")
+
+    schedule = add("schedule", _schedule, table)
+    schedule.add_argument("--start", required=True, type=date.fromisoformat)
+    schedule.add_argument("--end", required=True, type=date.fromisoformat)
+    schedule.add_argument("--tickers", required=True, action="append", help="one list; may be repeated")
+    schedule.add_argument("--feed", required=True, help="a Parquet table of the long feed")
+    schedule.add_argument("--retry-seconds", type=float, default=RETRY_SECONDS)
+
+    stream = add("stream", _stream, table)
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--checkpoint", required=True)
+
+    files = add("load-files", _load_files)
+    files.add_argument("--landing", required=True)
+    files.add_argument("--format", required=True, choices=LINE_PARSERS)
+    files.add_argument("--table", required=True)
+    files.add_argument("--quarantine", required=True, help="the table for rejected lines")
+
+    add("preview", _preview, table, result)
+    sql = add("sql", _sql, table, result)
+    sql.add_argument("text")
+    sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="binds :NAME")
+    add("metadata", _metadata, result).add_argument("pattern")
+
+    run = add("run", _run, result)
+    run.add_argument("job", choices=all_jobs(), metavar="job")
+    run.add_argument("--data", required=True, help="the dataset folder")
+    commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=None)
+    return parser
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _print_report(report: LoadReport) -> None:
+    print(f"requests {report.statuses}: {report.fetched_rows} rows fetched, {report.appended_rows} appended")
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.rows, truncate=60)

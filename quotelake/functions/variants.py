@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.binding import let
 
-NUMBER_TYPES = ["BIGINT", "DECIMAL", "DOUBLE"]
-
 # Spark's name for the type of a parsed value, and its name in JSON.
 _JSON_TYPES = {
     "STRING": "string",
-    **dict.fromkeys(NUMBER_TYPES, "number"),
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
     "BOOLEAN": "boolean",
     "VOID": "null",
     "ARRAY": "array",
@@ -23,8 +23,8 @@ _JSON_TYPES = {
 _END_MARK = "quotelake: end of document"
 
 
-def parse_document(text: Column) -> Column:
-    """`text` as a variant if it is exactly one JSON value; else null.
+def parse_document(text: Column, as_type: str = "variant") -> Column:
+    """`text` parsed, if it is exactly one JSON value that converts to the type; else null.
 
     Spark stops reading after the first value and would overlook what follows it, so the text is
     parsed as the first element of an array whose second must turn out to be an end mark.
@@ -34,20 +34,15 @@ def parse_document(text: Column) -> Column:
         marked,
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", "variant"),
+            F.try_variant_get(pair, "$[0]", as_type),
         ),
     )
 
 
-def type_name(value: Column) -> Column:
-    """Spark's name for the value's type, without its parameters."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-
-
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    return names[type_name(value)]
+    return names[F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0)]
 
 
 def is_object(value: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotelake.ingest.daily import assess_requests, winning_bars
 from quotelake.ingest.load import Load
 from quotelake.operators.joins import join_lookup
-from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
+from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, running_sum
 from quotelake.plans.requests import check_requests
 from quotelake.schema import KEY
 from quotelake.sources.providers import Provider
@@ -54,7 +54,7 @@ def settle_in_order(candidates: DataFrame, max_tickers: int = MAX_GROUP_ROWS) ->
     pending, settled = candidates, []
     while (largest := _most_tickers_in_a_day(pending)) > max_tickers:
         queues = OrderedGroups.of(pending, ["trade_date"], _ORDER, size_bound=largest)
-        queued = queues.running_sum("so_far", F.size("tickers")).rows()
+        queued = queues.add(so_far=running_sum(F.size("tickers"))).rows()
         in_front = F.col("so_far") - F.size("tickers") < max_tickers
         unopposed = pending.join(_blocked(pending, pending), "request_id", "left_anti")
         front = _settle_each_day(queued.where(in_front).select(_CANDIDATE))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import timestamp_literal, utc_now
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.conform import conform, require_keys
-from quotelake.tables.catalog import Table
+from quotelake.sources.dataset import read_table
+from quotelake.tables.catalog import BY_MONTH, Table, store_in_scratch
 
 
 @dataclass
@@ -37,3 +38,8 @@ class Load:
         """What this load has added, read back from the table."""
         is_ours = F.col("loaded_at") == timestamp_literal(self.loaded_at)
         return self.table.read().where(is_ours).select(QUOTE_COLUMNS)
+
+
+def working_copy(spark: SparkSession, data_dir: str) -> str:
+    """The name of a new scratch table that holds a dataset folder's stored quotes."""
+    return store_in_scratch(read_table(spark, data_dir, "stock_prices"), "stock_prices", BY_MONTH).name

@@ -14,6 +14,7 @@ from quotelake.ingest.concurrent import load_concurrently
 from quotelake.ingest.daily import assess_requests, load_requests
 from quotelake.ingest.files import load_deliveries, load_lines, rejected_lines
 from quotelake.ingest.gaps import fill_gaps, harvest_responses
+from quotelake.ingest.load import working_copy
 from quotelake.ingest.scheduled import run_schedule
 from quotelake.operators.frames import spread
 from quotelake.plans.requests import check_requests
@@ -22,15 +23,10 @@ from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.dataset import read_as_written, read_table
 from quotelake.sources.long_feed import ACCEPTED
 from quotelake.sources.providers import Provider, recorded_provider
-from quotelake.sources.text_bars import parse_csv_lines
+from quotelake.sources.text_bars import parse_csv_lines, parse_json_lines
 from quotelake.sources.text_lines import lines_of_table
-from quotelake.tables.catalog import BY_MONTH, scratch_table_name, store_in_scratch
-from quotelake.versioning.queries import working_table
-
-
-def working_copy(spark: SparkSession, sf_dir: str) -> str:
-    """The name of a new catalog table that holds the dataset's stored quotes."""
-    return store_in_scratch(read_table(spark, sf_dir, "stock_prices"), "stock_prices", BY_MONTH).name
+from quotelake.tables.catalog import scratch_table_name, store_in_scratch
+from quotelake.versioning.table import working_table
 
 
 def daily_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,6 +119,12 @@ def csv_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_in_scratch(rejected, "quarantine").read()
 
 
+def jsonl_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List every line of JSON that cannot be loaded, with its place and the reason."""
+    rejected = rejected_lines(parse_json_lines(_lines(spark, sf_dir, "jsonl")))
+    return store_in_scratch(rejected, "quarantine").read()
+
+
 def conform_long_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the long feed into typed rows and a quarantine, and return both as stored."""
     name = scratch_table_name(spark, "deliveries")

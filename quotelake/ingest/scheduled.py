@@ -17,6 +17,8 @@ from quotelake.storage import materialize
 
 log = logging.getLogger(__name__)
 
+RETRY_SECONDS = 300
+
 
 @dataclass(frozen=True)
 class ScheduleResult:
@@ -38,7 +40,7 @@ def run_schedule(
     table_name: str,
     feed: DataFrame,
     retries: int = 1,
-    retry_seconds: float = 300,
+    retry_seconds: float = RETRY_SECONDS,
 ) -> ScheduleResult:
     """Append the feed's final bars for each list and weekday of which nothing is stored yet.
 

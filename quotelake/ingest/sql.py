@@ -147,18 +147,28 @@ WITH {_csv_lines}
 SELECT file_id, line_no::INT AS line_no, reason, line FROM judged WHERE reason IS NOT NULL
 """
 
-JSONL_FEED_LOAD_SQL = f"""
-WITH {_lines}, objects AS (
-    SELECT file_id, ticker, try_cast(line AS JSON) AS bar FROM lines WHERE file_format = 'jsonl'
-), typed AS (
-    SELECT file_id, {day_as_written("(bar ->> 'Date')")} AS trade_date, {json_measures("bar")},
-           coalesce(bar ->> 'Symbol', ticker) AS symbol
+_json_lines = f"""{_lines},
+objects AS (
+    SELECT *, try_cast(line AS JSON) AS bar FROM lines WHERE file_format = 'jsonl' AND line <> ''
+), judged AS (
+    SELECT *, {day_as_written("(bar ->> 'Date')")} AS trade_date, {json_measures("bar")},
+           coalesce(bar ->> 'Symbol', ticker) AS symbol,
+           CASE WHEN json_type(bar) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+                WHEN json_type(bar, 'Symbol') NOT IN ('NULL', 'VARCHAR') OR coalesce(symbol, '') = '' THEN 'symbol'
+                WHEN trade_date IS NULL THEN 'date'
+                WHEN len(list_filter({provider_names}, lambda name: json_extract_string(bar, name) <> 'NaN'
+                         AND json_type(json_extract(bar, name)) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'))) > 0
+                    THEN 'number'
+                WHEN (bar ->> 'Volume') <> 'NaN' AND volume IS NULL THEN 'volume' END AS reason
     FROM objects
-    WHERE json_type(bar) = 'OBJECT'
-      AND coalesce(json_type(bar, 'Symbol'), 'NULL') IN ('NULL', 'VARCHAR')
-      AND len(list_filter({provider_names}, lambda name: json_extract_string(bar, name) <> 'NaN'
-              AND json_type(json_extract(bar, name)) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'))) = 0
-      AND (nullif(bar ->> 'Volume', 'NaN') IS NULL OR volume IS NOT NULL)
-)
-SELECT * REPLACE ({nan_made_null}) FROM typed WHERE symbol <> '' AND trade_date IS NOT NULL
+)"""
+
+JSONL_FEED_LOAD_SQL = f"""
+WITH {_json_lines}
+SELECT file_id, trade_date, {nan_made_null}, volume, symbol FROM judged WHERE reason IS NULL
+"""
+
+JSONL_LINE_QUARANTINE_SQL = f"""
+WITH {_json_lines}
+SELECT file_id, line_no::INT AS line_no, reason, line FROM judged WHERE reason IS NOT NULL
 """

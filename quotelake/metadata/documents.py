@@ -34,35 +34,34 @@ def read_documents(spark: SparkSession, pattern: str) -> DataFrame:
 
 def list_members(files: DataFrame) -> DataFrame:
     """One row per top-level member of each document, and an 'unreadable' one for other files."""
-    members = parse_document(F.col("body")).try_cast("map<string, variant>")
-    rows = (
-        with_computed(files, members=members)
-        .select("file_path", F.isnull("members").alias("unreadable"), "members")
-        .select("file_path", "unreadable", F.explode_outer("members"))
-        .where("unreadable OR key IS NOT NULL")
+    rows = with_computed(files, members=parse_document(F.col("body"), "map<string, variant>"))
+    # Cutting a nested value out of the text is several times faster than printing its variant.
+    members = F.map_zip_with(
+        "members",
+        F.from_json("body", "map<string, string>"),
+        lambda _, value, text: F.struct(value.alias("parsed"), text.alias("text")),
     )
-    value = F.col("value")
+    value, text = F.col("value.parsed"), F.col("value.text")
     rows = with_computed(
-        rows,
+        rows.select("file_path", F.isnull("members").alias("unreadable"), F.explode_outer(members)),
         array_size=F.array_size(value.try_cast("array<boolean>")),
         object_size=F.array_size(F.map_keys(value.try_cast("map<string, boolean>"))),
     )
-    # Asking for the type of a container would infer the schema of all that is in it.
-    is_scalar = F.coalesce("array_size", "object_size").isNull()
+    entries = F.coalesce("array_size", "object_size")
     value_type = (
         F.when(F.col("unreadable"), "unreadable")
         .when(F.isnotnull("array_size"), "array")
         .when(F.isnotnull("object_size"), "object")
         .otherwise(json_type(value))
     )
-    return rows.select(
+    return rows.where("unreadable OR key IS NOT NULL").select(
         "file_path",
         F.coalesce("key", F.lit("")).alias("member"),
         value_type.alias("value_type"),
-        F.when(is_scalar, string_member(value)).alias("text_value"),
-        F.when(is_scalar, integer_member(value)).alias("integer_value"),
-        F.coalesce("array_size", "object_size").alias("entries"),
-        F.to_json(value).alias("value_json"),
+        F.when(value_type == "string", text).alias("text_value"),
+        F.when(entries.isNull(), integer_member(value)).alias("integer_value"),
+        entries.alias("entries"),
+        F.when(entries.isNull(), F.to_json(value)).otherwise(text).alias("value_json"),
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
+from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, last_known
 
 
 def join_as_of(
@@ -34,11 +34,9 @@ def join_as_of(
     events = timeline(probes, probe_order, "_probe").unionByName(
         timeline(updates, update_order, "_update"), allowMissingColumns=True
     )
-    groups = OrderedGroups.of(
-        events, keys, ["_time", "_is_probe", "_id"], drop_copies=True, max_rows=max_rows
-    )
     return (
-        groups.last_known("_known", F.col("_update"))
+        OrderedGroups.of(events, keys, ["_time", "_is_probe", "_id"], max_rows=max_rows)
+        .add(_known=last_known(F.col("_update")))
         .rows()
         .where("_is_probe AND _known IS NOT NULL")
         .select(*keys, "_probe.*", "_known.*")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join possibly skewed `rows` with an aggregate that has one row per key.
+    """Join possibly skewed `rows` with a frame that has one row per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
-    an aggregate on the join keys would be joined in place. Null-safe keys give it its own shuffle.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
+    no later step relies on its partitioning. An aggregate on the same keys, before or after the
+    join, would rule that out. Null-safe keys give the join a shuffle of its own.
     """
     renames = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renames.items()]

@@ -1,56 +1,91 @@
-"""Exact medians of groups that may be too large for one task."""
+"""Sums and exact medians at several levels of grouping, for groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import join_lookup
-from quotelake.operators.ordered import MAX_GROUP_ROWS
+from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, running_sum
 from quotelake.storage import materialize
 
-_SKETCH_ACCURACY = 10_000
-_MARGIN = 5 / _SKETCH_ACCURACY
+# The histogram's buckets are even up to this distance from 0, and logarithmic beyond it.
+_LINEAR_RANGE = 1e-3
+_BUCKETS_PER_E_FOLD = 32
 
 
-def aggregate_with_median(
+def rollup_with_median(
     rows: DataFrame,
     keys: Sequence[str],
+    to_levels: Callable[[DataFrame], DataFrame],
     value: str,
-    *aggregates: Column,
+    sums: Mapping[str, Column],
     size_bound: int | None = None,
 ) -> DataFrame:
-    """Per key, the `aggregates` and `median`, the exact median of `value`, which is never null.
+    """Per group, the `sums` and `median`, the exact median of `value`, which is never null.
 
-    Spark's own median keeps all of a group's values in one task's memory, so it is used only if
-    `size_bound` proves the groups small. Otherwise a sketch finds a narrow band that holds the
-    middle of each group, and a second pass counts the values below it and sorts those inside.
+    `keys` are the finest grouping. `to_levels` repeats a row with the keys of each group that it
+    counts in; it is applied after the finest groups have been aggregated.
+
+    A group's values are gathered in one task only if `size_bound` proves every group small.
+    Otherwise a histogram finds the buckets in which the middle lies, and only those are sorted.
     """
-    groups = rows.groupBy(*keys)
+    rows = rows.select(*keys, F.col(value).alias("_value"), *(term.alias(name) for name, term in sums.items()))
+    totals = [F.sum(name).alias(name) for name in sums]
     if size_bound is not None and size_bound <= MAX_GROUP_ROWS:
-        return groups.agg(*aggregates, F.median(value).alias("median"))
-
-    band = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _SKETCH_ACCURACY)
-    totals = materialize(groups.agg(*aggregates, F.count("*").alias("_size"), band.alias("_band")))
-    size, x = F.col("_size"), F.col(value)
-    # In a small group the margin is less than one place wide, so all of it is sorted.
-    is_large = size > _SKETCH_ACCURACY
-    clamped = (
-        F.when(is_large & (x < F.col("_band")[0]), float("-inf"))
-        .when(is_large & (x > F.col("_band")[1]), float("inf"))
-        .otherwise(x)
+        return _by_sorting_all(rows, keys, to_levels, totals)
+    return _by_histogram(materialize(rows), keys, to_levels, totals)
+
+
+def _by_sorting_all(
+    rows: DataFrame, keys: Sequence[str], to_levels: Callable[[DataFrame], DataFrame], totals: list[Column]
+) -> DataFrame:
+    finest = rows.groupBy(*keys).agg(*totals, F.collect_list("_value").alias("_values"))
+    in_order = F.sort_array(F.flatten(F.collect_list("_values"))).alias("_values")
+    values, size = F.col("_values"), F.size("_values")
+    median = (values[F.shiftright(size - 1, 1)] + values[F.shiftright(size, 1)]) / 2
+    return to_levels(finest).groupBy(*keys).agg(*totals, in_order).withColumn("median", median).drop("_values")
+
+
+def _by_histogram(
+    rows: DataFrame, keys: Sequence[str], to_levels: Callable[[DataFrame], DataFrame], totals: list[Column]
+) -> DataFrame:
+    value, count, size, through = map(F.col, ["_value", "_count", "_size", "_through"])
+    bucket = F.floor(F.asinh(value / _LINEAR_RANGE) * _BUCKETS_PER_E_FOLD)
+    rows, group = rows.withColumn("_bucket", bucket), Window.partitionBy(*keys)
+
+    def in_middle(figure: Column) -> Column:
+        return F.when((through * 2 >= size) & ((through - count) * 2 <= size), figure)
+
+    finest = rows.groupBy(*keys, "_bucket").agg(*totals, F.count("*").alias("_count"))
+    middle = {
+        "_size": F.max(size),
+        "_below": F.min(in_middle(through - count)),
+        "_inside": F.sum(in_middle(count)),
+        "_first": F.min(in_middle(F.col("_bucket"))),
+        "_last": F.max(in_middle(F.col("_bucket"))),
+    }
+    groups = materialize(
+        to_levels(finest)
+        .groupBy(*keys, "_bucket")
+        .agg(*totals, F.sum(count).alias("_count"))
+        .withColumns({"_size": F.sum(count).over(group), "_through": F.sum(count).over(group.orderBy("_bucket"))})
+        .groupBy(*keys)
+        .agg(*totals, *(figure.alias(name) for name, figure in middle.items()))
     )
-    counts = (
-        join_lookup(rows.select(*keys, value), totals.select(*keys, "_size", "_band"), keys)
-        .groupBy(*keys, "_size", clamped.alias(value))
-        .count()
+    candidates = (
+        join_lookup(to_levels(rows.select(*keys, value, "_bucket")), groups.select(*keys, *middle), keys, "inner")
+        .where("_bucket BETWEEN _first AND _last")
+        .groupBy(*keys, size, "_below", value)
+        .agg(F.count("*").alias("_count"))
     )
-    place = F.col("_place")
-    lower = F.min(F.when(place * 2 >= size, x))
-    upper = F.min(F.when(place * 2 > size, x))
+    place = F.col("_below") + through
+    lower, upper = F.min(F.when(place * 2 >= size, value)), F.min(F.when(place * 2 > size, value))
     medians = (
-        counts.withColumn("_place", F.sum("count").over(Window.partitionBy(*keys).orderBy(value)))
+        OrderedGroups.of(candidates, keys, ["_value"], size_bound=groups.agg(F.max("_inside")).first()[0])
+        .add(_through=running_sum(count))
+        .rows()
         .groupBy(*keys)
         .agg(((lower + upper) / 2).alias("median"))
     )
-    return join_lookup(totals.drop("_size", "_band"), medians, keys)
+    return join_lookup(groups.drop(*middle), medians, keys)

@@ -1,6 +1,6 @@
 """Window functions over ordered groups of any size.
 
-A window sorts each group in one task. Here the groups are counted first. Those that fit a task
+A window sorts each group in one task. Here the groups are sized up first. Those that fit a task
 get a plain window. Larger ones are cut into slices along their order; each slice gets the window,
 and a second window over one summary row per slice carries values across the cuts.
 """
@@ -13,18 +13,78 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotelake.functions.quoting import is_among
 from quotelake.operators.joins import join_lookup
 from quotelake.storage import materialize
 
 MAX_GROUP_ROWS = 250_000
 
+_BUCKETS = 1 << 15
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
+@dataclass(frozen=True)
+class WindowFunction:
+    """A function `within` a slice, and how to `combine` it with what comes `across` the cuts.
+
+    `summary` makes the aggregate that a slice hands on, given its rows' place in the order.
+    """
+
+    within: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    across: Callable[[str, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
+
+
+def previous(value: Column) -> WindowFunction:
+    """`value`, which is never null, of the row before; null for a group's first row."""
+    return WindowFunction(
+        within=F.lag(value).over,
+        summary=lambda place: F.max_by(value, place),
+        across=lambda summary, slices: F.lag(summary).over(slices),
+    )
+
+
+def following(value: Column) -> WindowFunction:
+    """`value`, which is never null, of the row after; null for a group's last row."""
+    return WindowFunction(
+        within=F.lead(value).over,
+        summary=lambda place: F.min_by(value, place),
+        across=lambda summary, slices: F.lead(summary).over(slices),
+    )
+
+
+def last_known(value: Column) -> WindowFunction:
+    """The latest `value` that is not null, up to and including this row."""
+    return WindowFunction(
+        within=lambda rows: F.last(value, True).over(rows.rowsBetween(*_SO_FAR)),
+        summary=lambda place: F.max_by(value, F.when(value.isNotNull(), place)),
+        across=lambda summary, slices: F.last(summary, True).over(slices.rowsBetween(*_BEFORE)),
+    )
+
+
+def running_sum(value: Column) -> WindowFunction:
+    """The sum of `value`, which is never null, up to and including this row."""
+    return WindowFunction(
+        within=lambda rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)),
+        summary=lambda _: F.sum(value),
+        across=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_BEFORE)),
+        combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+    )
+
+
+def place_in_group() -> WindowFunction:
+    """The row's place, from 1. Copies of a row share theirs."""
+    return replace(running_sum(F.lit(1)), within=lambda rows: F.dense_rank().over(rows).cast("bigint"))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and ordered by `order`. Each method adds a column."""
+    """Rows grouped by `keys` and ordered by `order`.
+
+    Only exact copies of a row may tie. They could not be cut apart, so a large group keeps one.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -38,108 +98,66 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         *,
-        drop_copies: bool = False,
         size_bound: int | None = None,
         max_rows: int = MAX_GROUP_ROWS,
     ) -> OrderedGroups:
-        """Split off the groups of more than `max_rows` rows.
+        """Cut the large groups into slices of about `max_rows` rows.
 
-        `order` must tell the rows of a group apart, if need be after `drop_copies` has made equal
-        rows count once. A known `size_bound` on every group saves counting them.
+        Finding them takes a scan of the keys, which a known `size_bound` on every group can save.
         """
-
-        def fitting(part: DataFrame) -> DataFrame:
-            return part.repartition(*keys).distinct() if drop_copies else part
-
         if size_bound is not None and size_bound <= max_rows:
-            return cls(keys, order, fitting(rows))
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        large = materialize(sizes.where(F.col("_rows") > max_rows))
-        large_rows = large.agg(F.sum("_rows")).first()[0]
-        if large_rows is None:
-            return cls(keys, order, fitting(rows))
-
-        hot = join_lookup(rows, large, keys, "left_semi")
-        hot = hot.distinct() if drop_copies else hot
-        ranges = hot.repartitionByRange(-(-large_rows // max_rows), *keys, *order)
+            return cls(keys, order, rows)
+        hashed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)))
+        crowded = _crowded_buckets(hashed, max_rows)
+        if not crowded:
+            return cls(keys, order, rows)
+
+        is_crowded, slices = is_among("_bucket", crowded), sum(crowded.values()) // max_rows + 1
+        ranges = hashed.where(is_crowded).drop("_bucket").distinct().repartitionByRange(slices, *keys, *order)
         # Range bounds are drawn anew on each evaluation, so the slices are fixed by storing them.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        return cls(keys, order, fitting(join_lookup(rows, large, keys, "left_anti")), sliced)
+        return cls(keys, order, hashed.where(~is_crowded).drop("_bucket"), sliced)
 
-    def rows(self) -> DataFrame:
+    def add(self, **functions: WindowFunction) -> OrderedGroups:
+        """Add a column per keyword."""
+        in_group = Window.partitionBy(*self.keys)
+        rows = in_group.orderBy(*self.order)
+        whole = self.whole.withColumns({name: function.within(rows) for name, function in functions.items()})
         if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop("_slice"))
+            return replace(self, whole=whole)
+
+        slice_keys = [*self.keys, "_slice"]
+        rows, slices = Window.partitionBy(*slice_keys).orderBy(*self.order), in_group.orderBy("_slice")
+        summaries = self.sliced.groupBy(*slice_keys).agg(
+            *(function.summary(F.struct(*self.order)).alias(name) for name, function in functions.items())
+        )
+        carried = F.struct(*(function.across(name, slices).alias(name) for name, function in functions.items()))
+        carries = materialize(summaries.select(*slice_keys, carried.alias("_carried")))
+        sliced = join_lookup(self.sliced, carries, slice_keys).withColumns(
+            {
+                name: function.combine(function.within(rows), F.col("_carried")[name])
+                for name, function in functions.items()
+            }
+        )
+        return replace(self, whole=whole, sliced=sliced.drop("_carried"))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Apply a step that looks at one row at a time and keeps the columns it does not know."""
         sliced = None if self.sliced is None else step(self.sliced)
         return replace(self, whole=step(self.whole), sliced=sliced)
 
-    def previous(self, name: str, value: Column) -> OrderedGroups:
-        """`value`, which is never null, of the row before; null for a group's first row."""
-        return self._add(
-            name,
-            within=lambda window: F.lag(value).over(window),
-            summary=F.max_by(value, F.struct(*self.order)),
-            across=lambda window: F.lag("_summary").over(window),
-        )
-
-    def following(self, name: str, value: Column) -> OrderedGroups:
-        """`value`, which is never null, of the row after; null for a group's last row."""
-        return self._add(
-            name,
-            within=lambda window: F.lead(value).over(window),
-            summary=F.min_by(value, F.struct(*self.order)),
-            across=lambda window: F.lead("_summary").over(window),
-        )
-
-    def last_known(self, name: str, value: Column) -> OrderedGroups:
-        """The latest `value` that is not null, up to and including this row."""
-        return self._add(
-            name,
-            within=lambda window: F.last(value, True).over(window.rowsBetween(*_SO_FAR)),
-            summary=F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))),
-            across=lambda window: F.last("_summary", True).over(window.rowsBetween(*_BEFORE)),
-        )
+    def rows(self) -> DataFrame:
+        if self.sliced is None:
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop("_slice"))
 
-    def running_sum(self, name: str, value: Column) -> OrderedGroups:
-        """The sum of `value`, which is never null, up to and including this row."""
-        return self._add(
-            name,
-            within=lambda window: F.sum(value).over(window.rowsBetween(*_SO_FAR)),
-            summary=F.sum(value),
-            across=lambda window: F.sum("_summary").over(window.rowsBetween(*_BEFORE)),
-            combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
-        )
 
-    def numbered(self, name: str) -> OrderedGroups:
-        """The row's place in its group, from 1."""
-        return self.running_sum(name, F.lit(1))
-
-    def _add(
-        self,
-        name: str,
-        within: Callable[[WindowSpec], Column],
-        summary: Column,
-        across: Callable[[WindowSpec], Column],
-        combine: Callable[[Column, Column], Column] = F.coalesce,
-    ) -> OrderedGroups:
-        in_group = Window.partitionBy(*self.keys)
-        whole = self.whole.withColumn(name, within(in_group.orderBy(*self.order)))
-        if self.sliced is None:
-            return replace(self, whole=whole)
+def _crowded_buckets(hashed: DataFrame, max_rows: int) -> dict[int, int]:
+    """The sizes of the hash buckets that exceed both `max_rows` and twice their fair share.
 
-        slice_keys = [*self.keys, "_slice"]
-        carried = (
-            self.sliced.groupBy(*slice_keys)
-            .agg(summary.alias("_summary"))
-            .select(*slice_keys, across(in_group.orderBy("_slice")).alias("_carried"))
-        )
-        own = within(Window.partitionBy(*slice_keys).orderBy(*self.order))
-        sliced = (
-            join_lookup(self.sliced, materialize(carried), slice_keys)
-            .withColumn(name, combine(own, F.col("_carried")))
-            .drop("_carried")
-        )
-        return replace(self, whole=whole, sliced=sliced)
+    Counting a fixed number of buckets takes next to no shuffle, where counting the groups would
+    shuffle every key. A group in any other bucket is no larger than a task is anyway.
+    """
+    counts = hashed.groupBy("_bucket").count().toArrow().to_pydict()
+    limit = max(max_rows, 2 * sum(counts["count"]) // _BUCKETS)
+    return {bucket: size for bucket, size in zip(counts["_bucket"], counts["count"]) if size > limit}

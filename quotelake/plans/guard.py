@@ -4,7 +4,7 @@ All requests are looked up in one join on symbol and day. Tickers are data throu
 become SQL text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import join_lookup
@@ -23,10 +23,22 @@ def with_existing_rows(checked: DataFrame, stored: DataFrame) -> DataFrame:
     The stored rows are counted per key first, so a key that is both asked for and stored many
     times costs the sum of the two and not their product.
     """
-    held = stored.groupBy(*KEY).agg(F.count("*").alias("copies"))
+    asked = requested_keys(checked)
+    held = join_lookup(stored.select(KEY), asked.select(KEY).distinct(), KEY, "left_semi")
     hits = (
-        join_lookup(requested_keys(checked), held, KEY, "inner")
+        join_lookup(asked, held.groupBy(KEY).agg(F.count("*").alias("copies")), KEY, "inner")
         .groupBy("request_id")
         .agg(F.sum("copies").alias("existing_rows"))
     )
     return checked.join(hits, "request_id", "left").fillna({"existing_rows": 0})
+
+
+def unstored_keys(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each request's tickers that are not stored for its day, and whether it is `skipped` anyway.
+
+    The daily load skips a request once any of its tickers is stored, so it never adds these.
+    """
+    asked = checked.select("request_id", "trade_date", F.size("tickers").alias("asked"), F.explode("tickers").alias("symbol"))
+    missing = join_lookup(asked, stored.select(KEY).distinct(), KEY, "left_anti")
+    is_partly_stored = F.count("*").over(Window.partitionBy("request_id")) < F.col("asked")
+    return missing.withColumn("skipped", is_partly_stored).drop("asked")

@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators.pruning import on_days_of
-from quotelake.plans.guard import lookup_quotes
+from quotelake.plans.guard import lookup_quotes, unstored_keys, with_existing_rows
 from quotelake.plans.repair import plan_repairs
 from quotelake.plans.requests import request_table, sound_requests
+from quotelake.plans.schedule import market_lists, schedule_coverage
 from quotelake.sources.dataset import read_table
 from quotelake.tables.catalog import store_in_scratch
 
@@ -19,8 +21,26 @@ def normalize_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def requested_quotes_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the stored rows for each request's day and tickers."""
-    requests = sound_requests(read_table(spark, sf_dir, "ingest_requests"))
-    return lookup_quotes(requests, on_days_of(read_table(spark, sf_dir, "stock_prices"), requests))
+    return lookup_quotes(*_requests_and_their_days(spark, sf_dir))
+
+
+def count_existing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run only the load's guard: count what is stored of each sound request, fetching nothing."""
+    guarded = with_existing_rows(*_requests_and_their_days(spark, sf_dir))
+    return guarded.select("request_id", "trade_date", "existing_rows", (F.col("existing_rows") > 0).alias("is_loaded"))
+
+
+def skip_if_loaded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the requested bars that are not stored, marking those that the guard would skip."""
+    return unstored_keys(*_requests_and_their_days(spark, sf_dir))
+
+
+def weekday_requests(
+    spark: SparkSession, sf_dir: str, start: date = date(2025, 5, 5), end: date = date(2025, 11, 7)
+) -> DataFrame:
+    """List the schedule's runs, one per market and weekday, as due, partial or complete."""
+    lists = market_lists(read_table(spark, sf_dir, "listings"))
+    return schedule_coverage(lists, read_table(spark, sf_dir, "stock_prices"), start, end)
 
 
 def repair_requests(
@@ -34,3 +54,8 @@ def repair_requests(
     listings, stored = read_table(spark, sf_dir, "listings"), read_table(spark, sf_dir, "stock_prices")
     requests = plan_repairs(listings, stored, start, end, batch_size)
     return store_in_scratch(requests, "repair_requests").read().drop("request_id")
+
+
+def _requests_and_their_days(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    requests = sound_requests(read_table(spark, sf_dir, "ingest_requests"))
+    return requests, on_days_of(read_table(spark, sf_dir, "stock_prices"), requests)

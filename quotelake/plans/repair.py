@@ -5,18 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import format_day
-from quotelake.operators.joins import without_keys
-from quotelake.operators.ordered import OrderedGroups
-from quotelake.plans.schedule import each_weekday
-from quotelake.schema import KEY
+from quotelake.functions.dates import format_day, weekdays_between
+from quotelake.operators.ordered import OrderedGroups, place_in_group
+
+
+def with_stored_days(listings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `stored_days`, the array of days held for the symbol. The calendar bounds its size."""
+    held = stored.groupBy("symbol").agg(F.collect_set("trade_date").alias("stored_days"))
+    return listings.join(held, "symbol", "left").withColumn("stored_days", F.coalesce("stored_days", F.array()))
 
 
 def missing_weekdays(listings: DataFrame, stored: DataFrame, start: date, end: date) -> DataFrame:
     """The symbols and weekdays from `start` to `end` that are listed but not stored."""
-    first, last = F.greatest("listed_on", F.lit(start)), F.least("delisted_on", F.lit(end))
-    expected = listings.select("symbol", each_weekday(first, last))
-    return without_keys(expected, stored.where(F.col("trade_date").between(start, end)), KEY)
+    listed = weekdays_between(F.greatest("listed_on", F.lit(start)), F.least("delisted_on", F.lit(end)))
+    symbols = with_stored_days(listings, stored.where(F.col("trade_date").between(start, end)))
+    return symbols.select("symbol", F.explode(F.array_except(listed, "stored_days")).alias("trade_date"))
 
 
 def plan_repairs(
@@ -32,7 +35,7 @@ def plan_repairs(
     batch_no = F.ceil(F.col("place") / batch_size).cast("int")
     day_number = F.datediff("trade_date", F.lit(start)).cast("bigint")
     return (
-        days.numbered("place")
+        days.add(place=place_in_group())
         .rows()
         .groupBy("trade_date", batch_no.alias("batch_no"))
         .agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))

@@ -6,13 +6,14 @@ Ticker lists are rows of (list_name, symbol) and never arrays: one list may be a
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import weekdays_between
+from quotelake.functions.dates import each_weekday
 from quotelake.functions.tickers import split_tickers
 from quotelake.operators.frames import small_frame
 from quotelake.operators.joins import without_keys
+from quotelake.schema import KEY
 
 RUN_KEY = ["list_name", "trade_date"]
 
@@ -28,11 +29,6 @@ def market_lists(listings: DataFrame) -> DataFrame:
     return listings.select(F.col("market").alias("list_name"), "symbol")
 
 
-def each_weekday(first: Column, last: Column) -> Column:
-    """A `trade_date` row for each Monday to Friday. There is no holiday calendar."""
-    return F.explode(weekdays_between(first, last)).alias("trade_date")
-
-
 def weekday_runs(lists: DataFrame, start: date, end: date) -> DataFrame:
     """One run per ticker list and weekday from `start` to `end`, both included."""
     names = lists.select("list_name").distinct()
@@ -42,3 +38,14 @@ def weekday_runs(lists: DataFrame, start: date, end: date) -> DataFrame:
 def due_runs(runs: DataFrame, lists: DataFrame, stored: DataFrame) -> DataFrame:
     """The runs of which nothing is stored yet. A single stored ticker rules a run out."""
     return without_keys(runs, stored.join(lists, "symbol"), RUN_KEY)
+
+
+def schedule_coverage(lists: DataFrame, stored: DataFrame, start: date, end: date) -> DataFrame:
+    """Each run's tickers, how many of them are stored, and its state: due, partial or complete."""
+    sizes = lists.groupBy("list_name").agg(F.count("*").alias("tickers"))
+    runs = sizes.select("list_name", each_weekday(F.lit(start), F.lit(end)), "tickers")
+    keys = stored.where(F.col("trade_date").between(start, end)).select(KEY).distinct()
+    held = keys.join(lists, "symbol").groupBy(RUN_KEY).agg(F.count("*").alias("stored_tickers"))
+    found = F.col("stored_tickers")
+    state = F.when(found == 0, "due").when(found < F.col("tickers"), "partial").otherwise("complete")
+    return runs.join(held, RUN_KEY, "left").fillna({"stored_tickers": 0}).withColumn("state", state)

@@ -17,6 +17,35 @@ FROM tickers JOIN stock_prices USING (symbol)
 WHERE trade_date = day
 """
 
+COUNT_EXISTING_SQL = f"""
+WITH {requests}
+SELECT request_id, day AS trade_date, count(s.symbol) AS existing_rows, existing_rows > 0 AS is_loaded
+FROM tickers t LEFT JOIN stock_prices s ON s.symbol = t.symbol AND s.trade_date = day
+WHERE day IS NOT NULL
+GROUP BY request_id, day
+"""
+
+SKIP_IF_LOADED_SQL = f"""
+WITH {requests}
+SELECT request_id, day AS trade_date, t.symbol, count(s.symbol) OVER (PARTITION BY request_id) > 0 AS skipped
+FROM tickers t LEFT JOIN stock_prices s ON s.symbol = t.symbol AND s.trade_date = day
+WHERE day IS NOT NULL
+QUALIFY s.symbol IS NULL
+"""
+
+WEEKDAY_REQUESTS_SQL = """
+WITH expected AS (
+    SELECT market, symbol, unnest(generate_series(DATE '2025-05-05', DATE '2025-11-07', INTERVAL 1 DAY))::DATE AS trade_date
+    FROM listings
+)
+SELECT market AS list_name, trade_date, count(DISTINCT symbol) AS tickers,
+       count(DISTINCT s.symbol) AS stored_tickers,
+       CASE stored_tickers WHEN 0 THEN 'due' WHEN tickers THEN 'complete' ELSE 'partial' END AS state
+FROM expected LEFT JOIN stock_prices s USING (symbol, trade_date)
+WHERE isodow(trade_date) <= 5
+GROUP BY market, trade_date
+"""
+
 REPAIR_REQUESTS_SQL = """
 WITH expected AS (
     SELECT symbol, day::DATE AS trade_date

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import local_time, trade_date_of
 from quotelake.functions.measures import measures
 from quotelake.functions.quoting import is_among
-from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
+from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, following, place_in_group, previous
 from quotelake.schema import KEY, MEASURES
 from quotelake.sources.long_feed import DELIVERY_ORDER, usable_deliveries
 
@@ -40,26 +40,27 @@ def revision_history(feed: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFra
     that start a version or end a bar's deliveries are kept; each takes its span from the next.
     """
     deliveries = usable_deliveries(feed).select(*KEY, *DELIVERY_ORDER, *MEASURES)
-    starts, following = F.col("starts"), F.col("following")
+    starts, next_edge = F.col("starts"), F.col("next_edge")
+
+    def edges_only(rows: DataFrame) -> DataFrame:
+        marked = rows.withColumn("starts", ~measures().eqNullSafe(F.col("before")))
+        return marked.where(starts | F.isnull("next_id")).drop("before")
+
     edges = (
-        OrderedGroups.of(deliveries, KEY, DELIVERY_ORDER, drop_copies=True, max_rows=max_rows)
-        .previous("before", measures())
-        .following("next_id", F.col("bar_id"))
-        .numbered("place")
-        .transform(lambda rows: rows.withColumn("starts", ~measures().eqNullSafe(F.col("before"))))
-        .transform(lambda rows: rows.where(starts | F.col("next_id").isNull()).drop("before"))
-        .numbered("version_no")
-        .following("following", F.struct("starts", "place", "received_at"))
+        OrderedGroups.of(deliveries, KEY, DELIVERY_ORDER, max_rows=max_rows)
+        .add(before=previous(measures()), next_id=following(F.col("bar_id")), place=place_in_group())
+        .transform(edges_only)
+        .add(version_no=place_in_group(), next_edge=following(F.struct("starts", "place", "received_at")))
         .rows()
     )
-    last_place = F.coalesce(following["place"] - following["starts"].cast("int"), "place")
+    last_place = F.coalesce(next_edge["place"] - next_edge["starts"].cast("int"), "place")
     return edges.where(starts).select(
         *KEY,
         F.col("version_no").cast("int"),
         *MEASURES,
         (last_place - F.col("place") + 1).alias("deliveries"),
         F.col("received_at").alias("valid_from"),
-        F.when(following["starts"], following["received_at"]).alias("valid_to"),
+        F.when(next_edge["starts"], next_edge["received_at"]).alias("valid_to"),
     )
 
 

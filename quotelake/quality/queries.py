@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.quality.feed_checks import arrival_histogram, revision_history
-from quotelake.quality.stored_checks import missing_ranges, reconcile, validate_days
+from quotelake.quality.stored_checks import closed_weekdays, missing_ranges, reconcile, validate_days
 from quotelake.sources.dataset import read_table
 from quotelake.tables.catalog import store_in_scratch
 
@@ -24,6 +24,11 @@ def missing_session_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return missing_ranges(listings, feed, read_table(spark, sf_dir, "stock_prices"))
 
 
+def market_holidays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Derive each market's holidays from the feed, so that an empty load can be told from a lost one."""
+    return closed_weekdays(read_table(spark, sf_dir, "listings"), read_table(spark, sf_dir, "feed_bars"))
+
+
 def feed_delivery_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure when bars first arrive, by each market's clock, to choose a safe time to load."""
     return arrival_histogram(read_table(spark, sf_dir, "feed_bars"), read_table(spark, sf_dir, "listings"))

@@ -48,6 +48,22 @@ FROM missing
 GROUP BY symbol, market, run
 """
 
+MARKET_HOLIDAYS_SQL = f"""
+WITH {feed}, sessions AS (
+    SELECT DISTINCT market, trade_date AS session FROM usable JOIN listings USING (symbol)
+), days AS (
+    SELECT market, unnest(generate_series(min(session), max(session), INTERVAL 1 DAY))::DATE AS trade_date
+    FROM sessions
+    GROUP BY market
+)
+SELECT market, trade_date, max(session) FILTER (session < trade_date) AS last_session,
+       min(session) FILTER (session > trade_date) AS next_session
+FROM days JOIN sessions USING (market)
+WHERE isodow(trade_date) <= 5
+GROUP BY market, trade_date
+HAVING NOT bool_or(session = trade_date)
+"""
+
 FEED_DELIVERY_LAG_SQL = f"""
 WITH {feed}, zones AS (
     SELECT symbol, time_zone AS zone FROM listings WHERE time_zone IN (SELECT name FROM pg_timezone_names())

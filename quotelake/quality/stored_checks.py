@@ -1,11 +1,12 @@
 """Checks of the stored quotes: against rules, against the feed, and against the calendar."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import is_weekday
+from quotelake.functions.dates import each_weekday, is_weekday
 from quotelake.functions.measures import is_inverted, measures, without_nan
 from quotelake.functions.numbers import is_finite
+from quotelake.plans.repair import with_stored_days
 from quotelake.schema import KEY, MEASURES, PRICES
 from quotelake.sources.long_feed import final_bars, usable_deliveries
 from quotelake.sources.stored import latest_loads
@@ -68,6 +69,14 @@ def market_sessions(listings: DataFrame, feed: DataFrame) -> DataFrame:
     return bars.select("market", "trade_date").distinct()
 
 
+def closed_weekdays(listings: DataFrame, feed: DataFrame) -> DataFrame:
+    """The weekdays between two sessions of a market, with the session before and the one after."""
+    day, following = F.col("trade_date"), F.lead("trade_date").over(Window.partitionBy("market").orderBy("trade_date"))
+    breaks = market_sessions(listings, feed).select("market", day.alias("last_session"), following.alias("next_session"))
+    closed = each_weekday(F.date_add("last_session", 1), F.date_sub("next_session", 1))
+    return breaks.select("market", closed, "last_session", "next_session")
+
+
 def missing_ranges(listings: DataFrame, feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Each listed symbol's runs of sessions that are not stored, up to the last stored day.
 
@@ -81,14 +90,13 @@ def missing_ranges(listings: DataFrame, feed: DataFrame, stored: DataFrame) -> D
         .groupBy("market")
         .agg(F.sort_array(F.collect_list("trade_date")).alias("sessions"))
     )
-    held = stored.groupBy("symbol").agg(F.collect_set("trade_date").alias("held"))
 
     def is_listed(day: Column) -> Column:
         return day.between(F.coalesce("listed_on", day), F.coalesce("delisted_on", day))
 
-    missing = F.filter(F.array_except("sessions", F.coalesce("held", F.array())), is_listed)
+    missing = F.filter(F.array_except("sessions", "stored_days"), is_listed)
     return (
-        listings.join(held, "symbol", "left")
+        with_stored_days(listings, stored)
         .join(calendars, "market")
         .select("symbol", "market", F.posexplode(missing).alias("missing_no", "day"))
         .join(calendars.select("market", F.posexplode("sessions").alias("session_no", "day")), ["market", "day"])

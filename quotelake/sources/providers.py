@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import ProviderFailure
 from quotelake.operators.asof import join_as_of
+from quotelake.operators.joins import join_lookup
 from quotelake.operators.pruning import on_days_of
 from quotelake.plans.requests import FETCH_DAYS, sound_requests
 from quotelake.schema import KEY, QUOTE_COLUMNS
@@ -31,7 +32,7 @@ _CALL_SCHEMA = "request_id bigint, attempt int, received_at timestamp_ntz, error
 
 def recorded_provider(responses: DataFrame) -> Provider:
     """A provider that answers from a table of responses."""
-    return lambda requests: responses.join(requests.select("request_id"), "request_id", "left_semi")
+    return lambda requests: join_lookup(responses, requests.select("request_id"), ["request_id"], "left_semi")
 
 
 def remote_provider(

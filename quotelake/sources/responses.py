@@ -7,7 +7,6 @@ or refused whole, so it is checked within its row and needs no shuffle.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from quotelake.functions.binding import let, with_computed
 from quotelake.functions.dates import day_as_written
@@ -15,7 +14,7 @@ from quotelake.functions.measures import has_measure
 from quotelake.functions.variants import is_object, member, parse_document
 from quotelake.operators.latest import first_per_key
 from quotelake.schema import MEASURES, PROVIDER_MEASURES
-from quotelake.sources.json_bars import MEASURE_MEMBERS, measure_fault, typed_measures
+from quotelake.sources.measure_cells import MEASURE_MEMBERS, json_cells, read_cells
 
 READABLE = ["wide", "flat"]
 
@@ -28,12 +27,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(elements.isNull() | ~F.forall(elements, is_object), "malformed")
         .when(F.size(elements) == 0, "empty")
         .when(F.exists(bars, lambda bar: bar["trade_date"].isNull()), "no_date")
-        .when(F.exists(bars, lambda bar: measure_fault(bar).isNotNull()), "bad_measure")
+        .when(F.exists(bars, lambda bar: bar["measures"]["fault"].isNotNull()), "bad_measure")
         .when(F.exists(bars, lambda bar: bar["symbol"].isNotNull()), "wide")
         .otherwise("flat")
     )
-    parsed = parse_document(F.col("body")).try_cast("array<variant>")
-    responses = with_computed(responses, _elements=parsed)
+    responses = with_computed(responses, _elements=parse_document(F.col("body"), "array<variant>"))
     responses = with_computed(responses, bars=F.flatten(F.transform(elements, _element_bars)))
     return with_computed(responses, verdict=verdict).drop("_elements", "body")
 
@@ -58,11 +56,14 @@ def requested_bars(days: int) -> Column:
     tickers = F.col("tickers")
 
     def in_window(bar: Column) -> Column:
-        return F.datediff(bar["trade_date"], "trade_date").between(0, days - 1) & has_measure(bar)
+        day_no = F.datediff(bar["trade_date"], "trade_date")
+        return day_no.between(0, days - 1) & has_measure(bar["measures"])
 
     def labelled(bar: Column) -> Column:
+        measures = bar["measures"]
         return F.struct(
-            *(bar[name].alias(name) for name in ["element", "trade_date", *MEASURES]),
+            *(bar[name].alias(name) for name in ["element", "trade_date"]),
+            *(measures[name].alias(name) for name in MEASURES),
             F.coalesce(bar["symbol"], F.get(tickers, 0)).alias("symbol"),
         )
 
@@ -79,23 +80,22 @@ def requested_bars(days: int) -> Column:
 def audit_shapes(responses: DataFrame) -> DataFrame:
     """Each response's verdict and, if it has bars, their days, number and absent fields."""
     bars, has_bars = F.col("bars"), F.col("verdict").isin(READABLE)
-
-    def name_if_absent(place: int, name: str) -> Column:
-        return F.when(F.exists(bars, lambda bar: bar["absent"][place]), name)
-
-    absent = (name_if_absent(*field) for field in enumerate(PROVIDER_MEASURES))
-    return parse_responses(responses).select(
+    absent = F.filter(
+        F.lit(list(PROVIDER_MEASURES)), lambda _, place: F.exists(bars, lambda bar: bar["absent"][place])
+    )
+    parsed = parse_responses(responses).withColumn("absent", absent)
+    return parsed.select(
         "response_id",
         "verdict",
         F.when(has_bars, F.size(F.array_distinct(bars["trade_date"]))).alias("days"),
         F.when(has_bars, F.size(bars)).alias("bars"),
-        F.when(has_bars, F.concat_ws(",", *absent)).alias("missing_fields"),
+        F.when(has_bars, F.array_join("absent", ",")).alias("missing_fields"),
     )
 
 
 def _element_bars(element: Column, place: Column) -> Column:
     """The bars of one element. No other JSON value than a string reads as a day."""
-    members = F.map_entries(element.try_cast(MapType(StringType(), MEASURE_MEMBERS)))
+    members = F.map_entries(element.try_cast(f"map<string, {MEASURE_MEMBERS}>"))
     no_symbol = F.lit(None).cast("string")
     flat = F.array(F.struct(no_symbol.alias("key"), element.try_cast(MEASURE_MEMBERS).alias("value")))
     parts = F.struct(
@@ -103,17 +103,19 @@ def _element_bars(element: Column, place: Column) -> Column:
         F.filter(members, lambda entry: entry["value"].isNotNull()).alias("wide"),
     )
 
-    def typed(entry: Column, day: Column) -> Column:
+    def typed(day: Column, symbol: Column, cells: Column) -> Column:
         return F.struct(
             place.alias("element"),
             day.alias("trade_date"),
-            entry["key"].alias("symbol"),
-            *typed_measures(entry["value"]),
-            F.array(*(entry["value"][name].isNull() for name in PROVIDER_MEASURES)).alias("absent"),
+            symbol.alias("symbol"),
+            read_cells(cells, blanks=["null"]).alias("measures"),
+            F.transform(cells, lambda cell: cell.isNull()).alias("absent"),
         )
 
     def bars(parts: Column) -> Column:
-        entries = F.when(F.size(parts["wide"]) > 0, parts["wide"]).otherwise(flat)
-        return F.transform(entries, lambda entry: typed(entry, parts["day"]))
+        return F.transform(
+            F.when(F.size(parts["wide"]) > 0, parts["wide"]).otherwise(flat),
+            lambda entry: let(json_cells(entry["value"]), lambda cells: typed(parts["day"], entry["key"], cells)),
+        )
 
     return let(parts, bars)

@@ -5,20 +5,14 @@ null for a sound line. Spark's own CSV reader is not used because it binds the c
 files by position, and neither reader tells where a line stood or what was wrong with it.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.binding import let, with_computed
 from quotelake.functions.dates import day_as_written
-from quotelake.functions.numbers import is_decimal_text, whole_from_text
 from quotelake.functions.variants import is_object, member, parse_document, string_member
-from quotelake.schema import MEASURES, PRICES, PROVIDER_MEASURES, QUOTE_COLUMNS
-from quotelake.sources.json_bars import MEASURE_MEMBERS, measure_fault, typed_measures
-
-_PLACE = ["file_id", "line_no", "line"]
+from quotelake.schema import MEASURES, PROVIDER_MEASURES
+from quotelake.sources.measure_cells import MEASURE_MEMBERS, json_cells, read_cells
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -30,33 +24,17 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     def has_column(name: str) -> Column:
         return F.array_contains("header", name)
 
-    def cell(name: str) -> Column:
+    def cell(name: Column | str) -> Column:
         return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
 
-    def unless_blank(text: Column) -> Column:
-        return F.when(~text.isin("", "NaN"), text)
-
-    rows = with_computed(lines.where("line_no > 1"), cells=F.split("line", ","))
     rows = with_computed(
-        rows,
+        with_computed(lines.where("line_no > 1"), cells=F.split("line", ",")),
         symbol=F.when(has_column("Symbol"), cell("Symbol")).otherwise(F.col("ticker")),
         trade_date=day_as_written(cell("Date")),
-        **{f"{column}_text": unless_blank(cell(name)) for name, column in PROVIDER_MEASURES.items()},
-    )
-    rows = with_computed(rows, volume=whole_from_text(F.col("volume_text")))
-    reason = (
-        F.when(~has_column("Date") | (~has_column("Symbol") & _is_blank("ticker")), "missing_column")
-        .when(F.size("cells") != F.size("header"), "cell_count")
-        .when(_is_blank("symbol"), "symbol")
-        .when(F.col("trade_date").isNull(), "date")
-        .when(reduce(or_, (~is_decimal_text(F.col(f"{name}_text")) for name in MEASURES)), "number")
-        .when(F.col("volume_text").isNotNull() & F.col("volume").isNull(), "volume")
-    )
-    return (
-        with_computed(rows, reason=reason)
-        .withColumns({name: F.col(f"{name}_text").try_cast("double") for name in PRICES})
-        .select(*_PLACE, *QUOTE_COLUMNS, "reason")
+        measures=read_cells(F.transform(F.lit(list(PROVIDER_MEASURES)), cell), blanks=["", "NaN"]),
     )
+    lacks_key = ~has_column("Date") | (~has_column("Symbol") & _is_blank("ticker"))
+    return _judged(rows, F.when(lacks_key, "missing_column").when(F.size("cells") != F.size("header"), "cell_count"))
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
@@ -64,26 +42,22 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
 
     The reasons, in order of precedence: malformed, symbol, date, number, volume.
     """
-    document, bar = F.col("document"), F.col("bar")
+    document = F.col("document")
     names_symbol = member(document, "Symbol", as_type="string").isNotNull()
     rows = with_computed(
         with_computed(lines, document=parse_document(F.col("line"))),
         symbol=F.when(names_symbol, string_member(document, "Symbol")).otherwise(F.col("ticker")),
         trade_date=day_as_written(member(document, "Date", as_type="string")),
-        bar=let(
-            document.try_cast(MEASURE_MEMBERS),
-            lambda members: F.struct(*typed_measures(members, nan_text_is_null=True)),
-        ),
-    )
-    reason = (
-        F.when(~is_object(document), "malformed")
-        .when(_is_blank("symbol"), "symbol")
-        .when(F.col("trade_date").isNull(), "date")
-        .otherwise(measure_fault(bar))
-    )
-    return rows.withColumns({name: bar[name] for name in MEASURES}).select(
-        *_PLACE, *QUOTE_COLUMNS, reason.alias("reason")
+        measures=read_cells(let(document.try_cast(MEASURE_MEMBERS), json_cells), blanks=["null", '"NaN"']),
     )
+    return _judged(rows, F.when(~is_object(document), "malformed"))
+
+
+def _judged(rows: DataFrame, format_fault: Column) -> DataFrame:
+    key_fault = F.when(_is_blank("symbol"), "symbol").when(F.isnull("trade_date"), "date")
+    reason = F.coalesce(format_fault, key_fault, "measures.fault").alias("reason")
+    measures = (f"measures.{name}" for name in MEASURES)
+    return rows.select("file_id", "line_no", "line", "trade_date", *measures, "symbol", reason)
 
 
 def _is_blank(name: str) -> Column:

@@ -26,6 +26,11 @@ class Folder:
     def __truediv__(self, name: object) -> Folder:
         return Folder(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def full_uri(self) -> str:
+        """The URI with its scheme and an absolute path."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

@@ -18,7 +18,6 @@ from quotelake.schema import KEY, quotes_with
 from quotelake.sources.long_feed import final_bars, first_bars, usable_deliveries
 from quotelake.streaming.landing import drain, read_landing
 from quotelake.streaming.period_table import PeriodTable
-from quotelake.tables.catalog import Table
 from quotelake.versioning.table import VersionedTable
 
 DELIVERY_SCHEMA = quotes_with(bar_id=LongType())
@@ -29,7 +28,7 @@ def stream_new_bars(spark: SparkSession, landing: str, table_name: str, checkpoi
 
     Files must land in order of arrival for "first" to mean the same however they are batched.
     """
-    load = Load(Table.ensure(spark, table_name))
+    load = Load.into(spark, table_name)
 
     def append_new(batch: DataFrame) -> None:
         load.append(without_keys(first_bars(batch), load.table.read_days_of(batch), KEY))
@@ -40,7 +39,8 @@ def stream_new_bars(spark: SparkSession, landing: str, table_name: str, checkpoi
 
 def stream_latest_bars(spark: SparkSession, landing: str, bars: PeriodTable, checkpoint: str) -> None:
     """Keep the newest delivery of every bar. An older one that lands later does not replace it."""
-    drain(_usable(spark, landing), checkpoint, lambda batch: _upsert(bars, batch))
+    stream = _usable(spark, landing).select("*", bars.period_of(F.col("trade_date")))
+    drain(stream, checkpoint, lambda batch: bars.merge(batch, final_bars))
 
 
 def stream_weekly_rollup(
@@ -50,12 +50,13 @@ def stream_weekly_rollup(
 
     A corrected high or volume therefore leaves no trace in its week.
     """
+    week = week_start(F.col("trade_date"))
 
     def update(batch: DataFrame) -> None:
-        changed = bars.read(_upsert(bars, batch))
-        weeks.replace(changed.groupBy("symbol", "period").agg(*rolled_up_measures()))
+        changed = bars.read(bars.merge(batch, final_bars))
+        weeks.replace(changed.groupBy("period", "symbol", week.alias("week_start")).agg(*rolled_up_measures()))
 
-    drain(_usable(spark, landing), checkpoint, update)
+    drain(_usable(spark, landing).select("*", bars.period_of(week)), checkpoint, update)
 
 
 def stream_to_branch(
@@ -79,7 +80,3 @@ def stream_to_branch(
 
 def _usable(spark: SparkSession, landing: str) -> DataFrame:
     return usable_deliveries(read_landing(spark, landing, "feed_bars")).drop("channel")
-
-
-def _upsert(bars: PeriodTable, batch: DataFrame) -> set[str]:
-    return bars.merge(batch.withColumn("period", week_start(F.col("trade_date"))), final_bars)

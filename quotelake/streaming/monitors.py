@@ -1,7 +1,7 @@
 """Streams that watch the provider.
 
 Each keeps a narrow table of the events it has seen, once each, and recomputes its figures for the
-weeks that a batch touches.
+periods that a batch touches.
 """
 
 from datetime import datetime, timedelta
@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import hour_start, timestamp_literal, week_start
+from quotelake.functions.dates import hour_start, timestamp_literal
 from quotelake.operators.joins import join_lookup
 from quotelake.sources.long_feed import deliveries, is_usable
 from quotelake.streaming.landing import drain, read_landing
@@ -25,7 +25,7 @@ def stream_arrivals(
     """Keep, per hour and channel, the deliveries, the unusable ones and those over a day late."""
     received = F.col("received_at")
     events = deliveries(read_landing(spark, landing, "feed_bars")).select(
-        _week_of(received).alias("period"),
+        seen.period_of(received),
         "bar_id",
         hour_start(received).alias("window_start"),
         F.coalesce("channel", F.lit("(none)")).alias("channel"),
@@ -56,16 +56,16 @@ def stream_request_outcomes(
 ) -> None:
     """Match requests with their timely responses, in whichever order the two land.
 
-    A response is filed under each week in which its request could have been submitted, so every
-    week can be matched on its own.
+    A response is filed under each period in which its request could have been submitted, so every
+    period can be matched on its own.
     """
     submitted, received = F.col("submitted_at"), F.col("received_at")
     requests = read_landing(spark, request_landing, "ingest_requests").select(
-        _week_of(submitted).alias("period"), "request_id", submitted
+        seen.period_of(submitted), "request_id", submitted
     )
-    weeks = F.array_distinct(F.array(_week_of(received - F.lit(ANSWER_TIMEOUT)), _week_of(received)))
+    periods = F.array_distinct(F.array(seen.period_of(received - F.lit(ANSWER_TIMEOUT)), seen.period_of(received)))
     responses = read_landing(spark, response_landing, "feed_responses").select(
-        F.explode(weeks).alias("period"),
+        F.explode(periods).alias("period"),
         "request_id",
         received,
         "response_id",
@@ -107,7 +107,3 @@ def _match(events: DataFrame) -> DataFrame:
         "answer.attempt",
         F.col("answer.wait").cast("bigint").alias("wait_seconds"),
     )
-
-
-def _week_of(moment: Column) -> Column:
-    return week_start(moment.cast("date"))

@@ -9,24 +9,35 @@ then a small manifest that names each period's current folder.
 import json
 import uuid
 from collections.abc import Callable, Collection
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.errors import CommitConflict, TableNotFound
+from quotelake.errors import CommitConflict, SchemaMismatch, TableNotFound
 from quotelake.operators.frames import small_frame
 from quotelake.storage import Folder
 
 
 class PeriodTable:
-    """Rows with a `period` date, such as their week's Monday. One writer at a time may change it."""
+    """Rows with a `period`, the first day of the `span` they fall in: a 'day', 'week' or 'month'.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Shorter spans mean less to rewrite per batch, and more files. A table keeps the span it began
+    with, and one writer at a time may change it.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, span: Literal["day", "week", "month"] = "week"):
         self.spark = spark
+        self.span = span
         self._data = Folder(spark, location) / "data"
         self._manifests = Folder(spark, location) / "manifests"
 
+    def period_of(self, moment: Column) -> Column:
+        """The period of a day or a time."""
+        day = moment.cast("date")
+        return (day if self.span == "day" else F.trunc(day, self.span)).alias("period")
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all periods or of those that `merge` has named."""
         _, manifest = self._current()
@@ -40,10 +51,12 @@ class PeriodTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the periods that they fall in."""
         (number, manifest), name = self._current(), uuid.uuid4().hex
+        if manifest.get("span", self.span) != self.span:
+            raise SchemaMismatch(f"the table is kept by {manifest['span']}, not by {self.span}")
         arranged = rows.withColumn("part", F.unix_date("period")).hint("rebalance", "part")
         arranged.write.partitionBy("part").parquet((self._data / name).uri)
         folders = manifest.get("folders", {}) | dict.fromkeys((self._data / name).names(), name)
-        manifest = {"schema": rows.schema.toNullable().jsonValue(), "folders": folders}
+        manifest = {"span": self.span, "schema": rows.schema.toNullable().jsonValue(), "folders": folders}
         if not self._manifests.claim(str(number + 1), json.dumps(manifest)):
             raise CommitConflict(f"another writer has changed {self._data.uri}")
 

@@ -8,9 +8,8 @@ result is read back from the stream's table.
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quotelake.ingest.queries import working_copy
+from quotelake.ingest.load import working_copy
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.dataset import read_table
 from quotelake.storage import scratch_folder
@@ -61,8 +60,7 @@ def stream_weekly_bars(spark: SparkSession, sf_dir: str, waves: int = 2) -> Data
     feed, weeks = run.recording(), run.table("weeks")
     for _ in replay([feed], waves):
         bars.stream_weekly_rollup(spark, feed.folder, run.table("bars"), weeks, run.checkpoint)
-    week = F.col("period").alias("week_start")
-    return weeks.read().select("symbol", week, "open", "high", "low", "close", "volume", "days")
+    return weeks.read().drop("period", "adj_close")
 
 
 def stream_branch_commits(spark: SparkSession, sf_dir: str, waves: int = 2, branch: str = "main") -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,7 +18,7 @@ from quotelake.functions.quoting import is_among, quote_name, quote_text
 from quotelake.operators.pruning import listed_days
 from quotelake.schema import STORED_SCHEMA
 from quotelake.sources.conform import require_columns
-from quotelake.storage import scratch_folder
+from quotelake.storage import Folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +47,10 @@ class Table:
         """Find a table by its name: `table`, `database.table` or `catalog.database.table`."""
         if not spark.catalog.tableExists(name):
             raise TableNotFound(f"the catalog has no table {name}")
-        columns = spark.catalog.listColumns(name)
-        return cls(spark, name, tuple(column.name for column in columns if column.isPartition))
+        # Spark describes the partition columns, if there are any, under a second heading.
+        lines = [row.col_name for row in spark.sql(f"DESCRIBE {_identifier(name)}").collect()]
+        partition_by = lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []
+        return cls(spark, name, tuple(partition_by))
 
     @classmethod
     def ensure(cls, spark: SparkSession, name: str, *layout, **options) -> Table:
@@ -67,7 +71,11 @@ class Table:
         location: str | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> Table:
-        """Create an empty table under an unused name, and its database if that is missing."""
+        """Create a table under an unused name, and its database if that is missing.
+
+        The table takes over any files at its `location`, so a catalog that lives only as long as
+        the session can be given the same table again.
+        """
         if "." in name:
             ensure_database(spark, name.rpartition(".")[0])
         columns = schema.toNullable().toDDL() + (f", {MONTH} DATE" if MONTH in partition_by else "")
@@ -77,8 +85,10 @@ class Table:
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})")
         if location:
-            clauses.append(f"LOCATION {quote_text(location)}")
+            clauses.append(f"LOCATION {quote_text(Folder(spark, location).make().full_uri())}")
         spark.sql(f"CREATE TABLE {_identifier(name)} {' '.join(clauses)}")
+        if location and partition_by and Folder(spark, location).names():
+            spark.catalog.recoverPartitions(name)
         return cls(spark, name, tuple(partition_by))
 
     @property
@@ -129,16 +139,17 @@ class Table:
         return self.spark.read.option("ignoreCorruptFiles", "false").table(self.name)
 
     def _arranged(self, rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
-        """Lay a batch out for writing: evenly sized files, each sorted by day and symbol.
+        """Lay a batch out for writing, with each file sorted by day and symbol.
 
-        Rebalancing merges small partitions and splits large ones, so a load of a single day is
-        still written by many tasks.
+        A batch spans few months, so those are written without a shuffle. Finer partitions are
+        rebalanced, which merges small ones and splits large ones: tasks do not each write a tiny
+        file per day, and a load of a single day is still written by many.
         """
         columns = self.spark.table(self.name).columns
         require_columns(rows, *(name for name in columns if name != MONTH))
         if MONTH in columns:
             rows = rows.withColumn(MONTH, month_start(F.col("trade_date")))
-        if self.partition_by:
+        if set(self.partition_by) - {MONTH}:
             rows = rows.hint("rebalance", *self.partition_by)
         observed = Observation()
         named = (value.alias(name) for name, value in measures.items())
@@ -161,11 +172,11 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def scratch_table_name(spark: SparkSession, label: str) -> str:
-    """An unused table name, in a new database that lies in the shared scratch space."""
-    folder = scratch_folder(spark, "scratch")
-    database = folder.uri.rpartition("/")[2].replace("-", "_")
-    ensure_database(spark, database, folder.uri)
-    return f"{database}.{label}"
+    """An unused table name in this application's database, which lies in the scratch space."""
+    database = re.sub(r"\W", "_", f"scratch_{spark.sparkContext.applicationId}")
+    if not spark.catalog.databaseExists(database):
+        ensure_database(spark, database, scratch_folder(spark, "tables").full_uri())
+    return f"{database}.{label}_{uuid.uuid4().hex}"
 
 
 def store_in_scratch(

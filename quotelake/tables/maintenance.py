@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.errors import QuoteLakeError
+from quotelake.functions.dates import month_start
 from quotelake.functions.measures import measures, without_nan
 from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.long_feed import final_bars, usable_deliveries
@@ -69,7 +70,8 @@ def compact(stored: DataFrame, new_table_name: str) -> Rewrite:
     bars = latest_loads(loads, F.sum("copies").alias("stored_rows"), F.count("*").alias("loads"))
     bars = bars.select(*QUOTE_COLUMNS, "loaded_at", "stored_rows", "loads")
     table = Table.create(stored.sparkSession, new_table_name, bars.schema, BY_MONTH)
-    written = table.append(bars, before=F.sum("stored_rows"))
+    by_month = bars.withColumn("month", month_start(F.col("trade_date"))).hint("rebalance", "month")
+    written = table.append(by_month, before=F.sum("stored_rows"))
     figures = {
         "rows_before": written["before"],
         "rows_after": written["rows"],

@@ -22,7 +22,7 @@ from quotelake.storage import scratch_folder
 from quotelake.versioning import compare, reports
 from quotelake.versioning.history import History
 from quotelake.versioning.promotion import promote, promote_through, stage_and_publish
-from quotelake.versioning.table import VersionedTable
+from quotelake.versioning.table import working_table
 from quotelake.versioning.upkeep import expire, recover_failed_writes
 
 log = logging.getLogger(__name__)
@@ -33,12 +33,6 @@ _STAGE_SCHEMA = (
 )
 
 
-def working_table(spark: SparkSession, sf_dir: str) -> VersionedTable:
-    """A writable continuation of the dataset's versioned table."""
-    location = scratch_folder(spark, "versions").uri
-    return VersionedTable(spark, location, base=History.read(spark, sf_dir))
-
-
 def snapshot_history(spark: SparkSession, sf_dir: str, ref: str = "main") -> DataFrame:
     """List the commits behind a ref, with the rows each added and the running total."""
     return reports.commit_log(History.read(spark, sf_dir), ref)
@@ -192,6 +186,11 @@ def metrics_by_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.monthly_metrics_by_tag(History.read(spark, sf_dir))
 
 
+def bar_provenance(spark: SparkSession, sf_dir: str, ref: str = "main") -> DataFrame:
+    """Tell for every current bar of a ref who wrote it and when, and how often it was restated."""
+    return reports.provenance(History.read(spark, sf_dir), ref)
+
+
 def expire_unreachable_data(
     spark: SparkSession, sf_dir: str, cutoff: datetime = datetime(2025, 10, 1)
 ) -> DataFrame:

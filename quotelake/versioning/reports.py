@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import month_start
 from quotelake.functions.measures import turnover
 from quotelake.operators.latest import latest_per_key
-from quotelake.operators.ordered import OrderedGroups
+from quotelake.operators.ordered import OrderedGroups, previous, running_sum
 from quotelake.schema import KEY
-from quotelake.versioning.history import BRANCH, TAG, History
+from quotelake.versioning.history import BRANCH, TAG, History, current_bars
 
 
 def commit_log(history: History, ref: str) -> DataFrame:
@@ -26,7 +26,7 @@ def commit_log(history: History, ref: str) -> DataFrame:
     )
     in_order = OrderedGroups.of(commits, ["shown"], ["commit_id"], size_bound=catalog.graph.size())
     return (
-        in_order.running_sum("total_rows", F.col("rows_added"))
+        in_order.add(total_rows=running_sum(F.col("rows_added")))
         .rows()
         .withColumn("is_merge", F.col("merge_parent_id").isNotNull())
         .select(
@@ -35,6 +35,14 @@ def commit_log(history: History, ref: str) -> DataFrame:
     )
 
 
+def provenance(history: History, ref: str) -> DataFrame:
+    """Each current bar's close and commit, the commit that first wrote it, and its restatements."""
+    writes = history.at_ref(ref).select(*KEY, "close", "commit_id").distinct()
+    bars = current_bars(writes, F.min("commit_id").alias("first_commit_id"), (F.count("*") - 1).alias("restatements"))
+    commits = history.catalog.commits.select("commit_id", "committed_at", "author")
+    return bars.join(commits, "commit_id").select(*bars.columns, "committed_at", "author")
+
+
 def lineage_totals(history: History) -> DataFrame:
     """For every commit: its ancestors, its distance from a root, and the rows and keys it shows.
 
@@ -87,7 +95,7 @@ def move_audit(history: History) -> DataFrame:
     old, new = F.col("old_commit_id"), F.col("new_commit_id")
     moves = (
         catalog.moves_by_ref()
-        .previous("last", F.struct("commit_id"))
+        .add(last=previous(F.struct("commit_id")))
         .rows()
         .select("seq", "ref_name", "last.commit_id", "commit_id")
         .toDF("seq", "ref_name", "old_commit_id", "new_commit_id")

@@ -279,6 +279,17 @@ WHERE kind = 'tag'
 GROUP BY ALL
 """
 
+BAR_PROVENANCE_SQL = f"""
+WITH RECURSIVE {history}, writers AS (
+    SELECT symbol, trade_date, min(commit_id) AS first_commit_id, count(DISTINCT commit_id) - 1 AS restatements
+    FROM on_main
+    GROUP BY ALL
+)
+SELECT symbol, trade_date, close, commit_id, first_commit_id, restatements, committed_at, author
+FROM current_bars JOIN writers USING (symbol, trade_date) JOIN catalog_commits USING (commit_id)
+WHERE ref_name = 'main'
+"""
+
 EXPIRE_UNREACHABLE_DATA_SQL = f"""
 WITH RECURSIVE {history}, recent AS (
     SELECT commit_id AS head FROM catalog_refs

@@ -29,7 +29,7 @@ from quotelake.operators.frames import small_frame
 from quotelake.schema import QUOTE_SCHEMA
 from quotelake.sources.conform import require_columns
 from quotelake.sources.dataset import table_schema
-from quotelake.storage import Folder
+from quotelake.storage import Folder, scratch_folder
 from quotelake.tables.evolution import SchemaVersion, upgrade
 from quotelake.versioning.history import BRANCH, TAG, Catalog, History, Ref
 
@@ -280,6 +280,11 @@ class VersionedTable:
         return self._folder / "rows" / _fingerprint(changes)
 
 
+def working_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """A writable continuation of a dataset folder's versioned table, in the scratch space."""
+    return VersionedTable(spark, scratch_folder(spark, "versions").uri, base=History.read(spark, data_dir))
+
+
 def _encode(changes: Changes) -> str:
     return json.dumps([[step.schema.jsonValue(), dict(step.renames)] for step in changes], sort_keys=True)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.dates import timestamp_literal
 from quotelake.operators.joins import without_keys
+from quotelake.operators.ordered import following
 from quotelake.operators.pruning import on_days_of
 from quotelake.schema import KEY
 from quotelake.sources.dataset import table_uri
@@ -21,7 +22,7 @@ def commit_states(catalog: Catalog, cutoff: datetime) -> DataFrame:
     It is 'live' if a live ref shows it, 'retained' if a ref still showed it after `cutoff`, and
     else 'expired'.
     """
-    moves = catalog.moves_by_ref().following("left_at", F.col("moved_at")).rows()
+    moves = catalog.moves_by_ref().add(left_at=following(F.col("moved_at"))).rows()
     recent = moves.where(F.col("left_at") > timestamp_literal(cutoff))
     heads = catalog.live_refs().select(F.lit(True).alias("is_live"), "commit_id")
     reached = catalog.graph.lineages(heads.union(recent.select(F.lit(False), "commit_id")))
