@@ -67,7 +67,12 @@ def utc_now() -> datetime:
 
 
 def timestamp_literal(moment: datetime | date) -> Column:
-    """A constant timestamp without zone. `lit` alone would shift it by the machine's zone."""
+    """A constant timestamp without zone. `lit` alone would shift it by the machine's zone.
+
+    A moment that has a zone of its own is converted to UTC.
+    """
+    if isinstance(moment, datetime) and moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 

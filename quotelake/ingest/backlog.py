@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.ingest.daily import assess_requests, winning_bars
-from quotelake.ingest.load import Load
+from quotelake.ingest.load import Target, start_load
 from quotelake.operators.joins import join_lookup
 from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, running_sum
-from quotelake.plans.requests import check_requests
+from quotelake.plans.requests import requested_days
 from quotelake.schema import KEY
 from quotelake.sources.providers import Provider
 from quotelake.storage import materialize
@@ -25,12 +25,11 @@ _CANDIDATE = [*_ORDER, "trade_date", "tickers", "fetched"]
 
 
 def replay_backlog(
-    requests: DataFrame, table_name: str, provider: Provider, max_tickers: int = MAX_GROUP_ROWS
+    requests: DataFrame, target: Target, provider: Provider, max_tickers: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Load the requests in order of submission. Returns each one's status and rows_added."""
-    load = Load.into(requests.sparkSession, table_name)
-    checked = check_requests(requests)
-    alone = assess_requests(checked, load.table.read_days_of(checked), provider)
+    load = start_load(requests.sparkSession, target)
+    alone = assess_requests(requests, load.stored_on_days_of(requested_days(requests)), provider)
     alone = materialize(alone.select(*_CANDIDATE, "status", "day_bars"))
 
     winners = settle_in_order(alone.where("status = 'loaded'").select(_CANDIDATE), max_tickers)

@@ -2,50 +2,27 @@
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from quotelake.ingest.daily import winning_bars, with_day_bars
-from quotelake.operators.joins import without_keys
-from quotelake.operators.pruning import on_days_of
-from quotelake.plans.requests import sound_requests
-from quotelake.schema import KEY
+from quotelake.ingest.gaps import fetch_missing
+from quotelake.ingest.load import Branch, Load
 from quotelake.sources.providers import Provider
-from quotelake.storage import materialize
-from quotelake.versioning.table import Commit, VersionedTable
 
 
-def load_onto_branch(
-    table: VersionedTable, branch: str, requests: DataFrame, provider: Provider, writer: str
-) -> Commit | None:
-    """Commit the requested bars that the branch does not show yet, if there are any.
-
-    The bars are fetched once. If another writer moves the branch meanwhile, they are compared
-    with its new head and committed again.
-    """
-    sound = sound_requests(requests)
-    bars = materialize(winning_bars(with_day_bars(sound, provider(sound))))
-    return table.append(
-        branch,
-        lambda shown: without_keys(bars, on_days_of(shown, bars), KEY),
-        f"load the {writer} requests",
-        author=writer,
-    )
-
-
-def load_concurrently(
-    table: VersionedTable, branch: str, loads: Mapping[str, DataFrame], provider: Provider
-) -> dict[str, Commit | None]:
+def load_concurrently(loads: Mapping[str, DataFrame], branch: Branch, provider: Provider) -> dict[str, Load]:
     """Run each named table of requests as a writer of its own, all at once.
 
-    The writers take no lock, so they could as well be separate applications.
+    Each fetches once. One that loses the race to commit compares its bars with the branch's new
+    head and commits again. The writers take no lock, so they could as well be separate applications.
     """
 
-    def run(writer: str) -> Commit | None:
-        return load_onto_branch(table, branch, loads[writer], provider, writer)
+    def run(writer: str) -> Load:
+        return fetch_missing(loads[writer], replace(branch, author=writer), provider)
 
     with ThreadPoolExecutor(max(1, len(loads))) as pool:
-        in_session = inheritable_thread_target(table.spark)
+        in_session = inheritable_thread_target(branch.table.spark)
         writers = {writer: pool.submit(in_session(run), writer) for writer in loads}
-    return {writer: commit.result() for writer, commit in writers.items()}
+    return {writer: load.result() for writer, load in writers.items()}

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import InvalidRequest, ProviderFailure
 from quotelake.functions.binding import with_computed
-from quotelake.ingest.load import Load
+from quotelake.ingest.load import Load, Target, start_load
 from quotelake.operators.latest import first_per_key
 from quotelake.plans.guard import with_existing_rows
-from quotelake.plans.requests import check_requests, single_request
+from quotelake.plans.requests import check_requests, requested_days, single_request
 from quotelake.schema import KEY
 from quotelake.sources.providers import Provider
 from quotelake.sources.responses import first_answers, readable_responses, requested_bars
@@ -38,11 +38,11 @@ class LoadReport:
         return self.load.appended_rows
 
 
-def assess_requests(checked: DataFrame, stored: DataFrame, provider: Provider) -> DataFrame:
+def assess_requests(requests: DataFrame, stored: DataFrame, provider: Provider) -> DataFrame:
     """Judge each request alone, and fetch only those that pass the guard.
 
-    Adds `existing_rows`, the answer's `attempt`, its `day_bars`, the tickers `fetched`, and
-    `status`, the first that applies of:
+    Returns the checked requests with `existing_rows`, the answer's `attempt`, its `day_bars`, the
+    tickers `fetched`, and `status`, the first that applies of:
 
     - invalid: no real day, or no ticker;
     - skipped: any of its tickers is stored for that day;
@@ -50,7 +50,7 @@ def assess_requests(checked: DataFrame, stored: DataFrame, provider: Provider) -
     - empty: the answer has nothing for that day, as on a holiday;
     - loaded.
     """
-    guarded = materialize(with_existing_rows(checked, stored))
+    guarded = materialize(with_existing_rows(check_requests(requests), stored))
     due = guarded.where("verdict = 'ok' AND existing_rows = 0")
     status = (
         F.when(F.col("verdict") != "ok", "invalid")
@@ -77,14 +77,13 @@ def winning_bars(answered: DataFrame) -> DataFrame:
     return first_per_key(bars, KEY, "request_id", "element")
 
 
-def load_requests(requests: DataFrame, table_name: str, provider: Provider) -> LoadReport:
+def load_requests(requests: DataFrame, target: Target, provider: Provider) -> LoadReport:
     """Run a table of requests (request_id, trade_date, tickers) as one load.
 
     Bad and unanswered requests are counted and do not stop the others. A second run adds nothing.
     """
-    load = Load.into(requests.sparkSession, table_name)
-    checked = check_requests(requests)
-    outcomes = assess_requests(checked, load.table.read_days_of(checked), provider)
+    load = start_load(requests.sparkSession, target)
+    outcomes = assess_requests(requests, load.stored_on_days_of(requested_days(requests)), provider)
     outcomes = materialize(outcomes.select("request_id", "status", "day_bars"))
     totals = outcomes.groupBy("status").agg(F.count("*"), F.sum(F.array_size("day_bars"))).collect()
     fetched_rows = sum(bars or 0 for _, _, bars in totals)
@@ -99,7 +98,7 @@ def load_day(
     spark: SparkSession,
     trade_date: date | str,
     tickers: Sequence[str] | str,
-    table_name: str,
+    target: Target,
     provider: Provider,
 ) -> LoadReport:
     """Load one day for a list of tickers.
@@ -111,7 +110,7 @@ def load_day(
     verdict = check_requests(request).first().verdict
     if verdict != "ok":
         raise InvalidRequest(f"{verdict}: trade date {trade_date!r}, tickers {tickers!r}")
-    report = load_requests(request, table_name, provider)
+    report = load_requests(request, target, provider)
     if "failed" in report.statuses:
         raise ProviderFailure(f"the provider gave no readable answer for {trade_date}")
     return report

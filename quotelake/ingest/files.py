@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.joins import without_keys
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.long_feed import ACCEPTED, screen_deliveries
 from quotelake.sources.text_bars import parse_csv_lines, parse_json_lines
@@ -28,26 +29,36 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line")
 
 
-def load_lines(
-    lines: DataFrame, file_format: str, table_name: str, quarantine_name: str
-) -> tuple[Written, Written]:
-    """Parse landed 'csv' or 'jsonl' lines once, into a typed table and a quarantine."""
+def load_lines(lines: DataFrame, file_format: str, table_name: str, quarantine_name: str) -> tuple[Written, Written]:
+    """Parse landed 'csv' or 'jsonl' lines once, into a typed table and a quarantine.
+
+    Neither table takes a file a second time, so the load can be run again as more files land.
+    """
     parsed = LINE_PARSERS[file_format](lines)
     is_rejected = F.col("reason").isNotNull()
     parsed = materialize(parsed.withColumn("line", F.when(is_rejected, F.col("line"))))
     accepted = parsed.where(~is_rejected).select("file_id", *QUOTE_COLUMNS)
-    return _append(accepted, table_name, BY_MONTH), _append(rejected_lines(parsed), quarantine_name)
+    return (
+        _append_new(accepted, "file_id", table_name, BY_MONTH),
+        _append_new(rejected_lines(parsed), "file_id", quarantine_name),
+    )
 
 
 def load_deliveries(feed: DataFrame, table_name: str, quarantine_name: str) -> tuple[Written, Written]:
-    """Put each delivery of the long feed into a table by day, or into a quarantine with a verdict."""
+    """Put each delivery of the long feed, once, into a table by day or a quarantine with a verdict."""
     screened, is_accepted = screen_deliveries(feed), F.col("verdict") == ACCEPTED
     return (
-        _append(screened.where(is_accepted).drop("verdict"), table_name, BY_DAY),
-        _append(screened.where(~is_accepted), quarantine_name),
+        _append_new(screened.where(is_accepted).drop("verdict"), "bar_id", table_name, BY_DAY),
+        _append_new(screened.where(~is_accepted), "bar_id", quarantine_name),
     )
 
 
-def _append(rows: DataFrame, table_name: str, partition_by: Sequence[str] = ()) -> Written:
-    table = Table.ensure(rows.sparkSession, table_name, rows.schema, partition_by)
+def _append_new(rows: DataFrame, origin: str, table_name: str, partition_by: Sequence[str] = ()) -> Written:
+    """Append the rows whose `origin` the table does not know. A new table needs no such check."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table_name):
+        table = Table.open(spark, table_name)
+        rows = without_keys(rows, table.read(), [origin])
+    else:
+        table = Table.create(spark, table_name, rows.schema, partition_by)
     return Written(table, table.append(rows)["rows"])

@@ -7,38 +7,46 @@ its own instead, so they also finish what a crashed write began.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.ingest.load import Load
+from quotelake.ingest.daily import winning_bars, with_day_bars
+from quotelake.ingest.load import Load, Target, start_load
 from quotelake.operators.joins import join_lookup, without_keys
 from quotelake.operators.pruning import on_days_of
-from quotelake.plans.requests import FETCH_DAYS, requested_keys, sound_requests
+from quotelake.plans.requests import FETCH_DAYS, requested_days, requested_keys, sound_requests
 from quotelake.schema import KEY, MEASURES, QUOTE_COLUMNS
 from quotelake.sources.long_feed import final_bars, usable_deliveries
+from quotelake.sources.providers import Provider
 from quotelake.sources.responses import readable_responses, requested_bars
 from quotelake.storage import materialize
 
 
-def fill_gaps(requests: DataFrame, table_name: str, feed: DataFrame) -> Load:
+def fill_gaps(requests: DataFrame, target: Target, feed: DataFrame) -> Load:
     """Append the feed's final bar for each requested symbol and day that the table lacks.
 
     A missing table counts as empty. One that cannot be read stops the load, which would otherwise
     add every bar a second time.
     """
-    load = Load.into(requests.sparkSession, table_name)
-    sound = sound_requests(requests)
-    asked = requested_keys(sound).select(KEY).distinct()
-    missing = materialize(without_keys(asked, load.table.read_days_of(sound), KEY))
+    load = start_load(requests.sparkSession, target)
+    asked = requested_keys(sound_requests(requests)).select(KEY).distinct()
+    missing = materialize(without_keys(asked, load.stored_on_days_of(requested_days(requests)), KEY))
     offered = on_days_of(usable_deliveries(feed), missing)
     load.append(final_bars(join_lookup(offered, missing, KEY, "left_semi")))
     return load
 
 
-def harvest_responses(requests: DataFrame, table_name: str, responses: DataFrame) -> DataFrame:
+def fetch_missing(requests: DataFrame, target: Target, provider: Provider) -> Load:
+    """Fetch every sound request, stored or not, and append the bars of its day that are missing."""
+    load, sound = start_load(requests.sparkSession, target), sound_requests(requests)
+    load.append_missing(winning_bars(with_day_bars(sound, provider(sound))))
+    return load
+
+
+def harvest_responses(requests: DataFrame, target: Target, responses: DataFrame) -> DataFrame:
     """Append the missing bars that stored answers hold, without calling the provider again.
 
     An answer covers seven days, of which the daily load keeps one. The newest answer wins. Returns
     the appended bars, each with its `response_id` and the number of answers that had it.
     """
-    load = Load.into(requests.sparkSession, table_name)
+    load = start_load(requests.sparkSession, target)
     bars = (
         readable_responses(responses)
         .join(sound_requests(requests), "request_id")
@@ -50,7 +58,7 @@ def harvest_responses(requests: DataFrame, table_name: str, responses: DataFrame
         .agg(F.max(ranked).alias("best"), F.count_distinct("response_id").alias("sightings"))
         .select(*KEY, "best.*", "sightings")
     )
-    missing = without_keys(offered, load.table.read_days_of(offered), KEY)
+    missing = without_keys(offered, load.stored_on_days_of(offered), KEY)
     recovered = materialize(missing.select(*QUOTE_COLUMNS, "response_id", "sightings"))
     load.append(recovered)
     return recovered

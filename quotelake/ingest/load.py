@@ -1,44 +1,117 @@
-"""One load into a quote table."""
+"""Where a load puts its quotes: into a catalog table, or onto a branch of a versioned table."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass, field
-from datetime import datetime
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import timestamp_literal, utc_now
-from quotelake.schema import QUOTE_COLUMNS
+from quotelake.operators.joins import without_keys
+from quotelake.operators.pruning import on_days_of
+from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.conform import conform, require_keys
 from quotelake.sources.dataset import read_table
+from quotelake.storage import materialize
 from quotelake.tables.catalog import BY_MONTH, Table, store_in_scratch
+from quotelake.versioning.table import Commit, VersionedTable
 
 
-@dataclass
-class Load:
-    """Stamps the rows it appends with one `loaded_at`, by which they can be found again."""
+@dataclass(frozen=True)
+class Branch:
+    """A branch to load onto, and the author that its commits will name."""
+
+    table: VersionedTable
+    name: str = "main"
+    author: str | None = None
+
 
-    table: Table
-    loaded_at: datetime = field(default_factory=utc_now)
-    appended_rows: int = 0
+# A catalog table's name, or a branch.
+Target = str | Branch
 
-    @classmethod
-    def into(cls, spark: SparkSession, table_name: str) -> Load:
-        """Start a load, creating the database and the partitioned table if they are missing."""
-        return cls(Table.ensure(spark, table_name))
+
+class Load(ABC):
+    """One run's access to its target: what is stored there, and what the run has added."""
+
+    appended_rows = 0
 
     def append(self, bars: DataFrame) -> None:
         """Conform `bars` to the quote schema and add them. Stored rows are left alone."""
-        quotes = require_keys(conform(bars, time_column="trade_date"))
-        stamped = quotes.withColumn("loaded_at", timestamp_literal(self.loaded_at))
-        self.appended_rows += self.table.append(stamped)["rows"]
+        self.appended_rows += self._write(require_keys(conform(bars, time_column="trade_date")))
+
+    def append_missing(self, bars: DataFrame) -> None:
+        """Add those `bars` whose symbol and day are not stored."""
+        bars = materialize(bars)
+        self.append(without_keys(bars, self.stored_on_days_of(bars), KEY))
+
+    @abstractmethod
+    def stored_on_days_of(self, wanted: DataFrame) -> DataFrame:
+        """At least the target's rows whose day occurs in `wanted`."""
+
+    @abstractmethod
+    def added_rows(self) -> DataFrame:
+        """What this load has added, read back from the target."""
+
+    @abstractmethod
+    def _write(self, quotes: DataFrame) -> int:
+        """Store the quotes and return their number."""
+
+
+class TableLoad(Load):
+    """Stamps the rows it appends with one `loaded_at`, by which they can be found again."""
+
+    def __init__(self, table: Table):
+        self.table = table
+        self.loaded_at = utc_now()
+
+    def stored_on_days_of(self, wanted: DataFrame) -> DataFrame:
+        return self.table.read_days_of(wanted)
 
     def added_rows(self) -> DataFrame:
-        """What this load has added, read back from the table."""
         is_ours = F.col("loaded_at") == timestamp_literal(self.loaded_at)
         return self.table.read().where(is_ours).select(QUOTE_COLUMNS)
 
+    def _write(self, quotes: DataFrame) -> int:
+        return self.table.append(quotes.withColumn("loaded_at", timestamp_literal(self.loaded_at)))["rows"]
+
+
+class BranchLoad(Load):
+    """Makes each append one commit, which readers see whole or not at all.
+
+    Several loads may share a branch: a commit leaves out the bars that another has added meanwhile.
+    """
+
+    def __init__(self, branch: Branch):
+        self.branch = branch
+        self.commits: list[Commit] = []
+
+    def append_missing(self, bars: DataFrame) -> None:
+        self.append(bars)
+
+    def stored_on_days_of(self, wanted: DataFrame) -> DataFrame:
+        return on_days_of(self.branch.table.read(self.branch.name), wanted)
+
+    def added_rows(self) -> DataFrame:
+        is_ours = F.col("commit_id").isin([commit.commit_id for commit in self.commits])
+        return self.branch.table.read(self.branch.name).where(is_ours).select(QUOTE_COLUMNS)
+
+    def _write(self, quotes: DataFrame) -> int:
+        quotes = materialize(quotes)
+
+        def still_missing(shown: DataFrame) -> DataFrame:
+            return without_keys(quotes, on_days_of(shown, quotes), KEY)
+
+        commit = self.branch.table.append(self.branch.name, still_missing, "load quotes", self.branch.author)
+        if commit is None:
+            return 0
+        self.commits.append(commit)
+        return commit.rows
+
+
+def start_load(spark: SparkSession, target: Target) -> Load:
+    """Start a load. A missing table is created, partitioned, and so is its database."""
+    return BranchLoad(target) if isinstance(target, Branch) else TableLoad(Table.ensure(spark, target))
+
 
 def working_copy(spark: SparkSession, data_dir: str) -> str:
     """The name of a new scratch table that holds a dataset folder's stored quotes."""

@@ -14,10 +14,9 @@ from quotelake.ingest.concurrent import load_concurrently
 from quotelake.ingest.daily import assess_requests, load_requests
 from quotelake.ingest.files import load_deliveries, load_lines, rejected_lines
 from quotelake.ingest.gaps import fill_gaps, harvest_responses
-from quotelake.ingest.load import working_copy
+from quotelake.ingest.load import Branch, working_copy
 from quotelake.ingest.scheduled import run_schedule
 from quotelake.operators.frames import spread
-from quotelake.plans.requests import check_requests
 from quotelake.plans.schedule import market_lists
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.dataset import read_as_written, read_table
@@ -36,12 +35,19 @@ def daily_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.load.added_rows()
 
 
+def branch_daily_ingest(spark: SparkSession, sf_dir: str, branch: str = "main") -> DataFrame:
+    """Run the same guarded load against a branch, as one commit, and return the rows that it added."""
+    requests = read_table(spark, sf_dir, "ingest_requests")
+    report = load_requests(requests, Branch(working_table(spark, sf_dir), branch), _provider(spark, sf_dir))
+    return report.load.added_rows()
+
+
 def ingest_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell for each request whether it is invalid, skipped, failed, empty or loaded."""
-    checked = check_requests(read_table(spark, sf_dir, "ingest_requests"))
+    requests = read_table(spark, sf_dir, "ingest_requests")
     stored = read_table(spark, sf_dir, "stock_prices")
     calls = read_table(spark, sf_dir, "feed_responses").groupBy("request_id").count()
-    outcomes = assess_requests(checked, stored, _provider(spark, sf_dir))
+    outcomes = assess_requests(requests, stored, _provider(spark, sf_dir))
     return outcomes.join(calls, "request_id", "left").select(
         "request_id",
         "status",
@@ -95,7 +101,7 @@ def concurrent_branch_writers(spark: SparkSession, sf_dir: str, branch: str = "m
     loads = {"scheduled": requests.where(is_scheduled), "manual": requests.where(~is_scheduled)}
     table = working_table(spark, sf_dir)
     head_before = table.catalog().head(branch)
-    load_concurrently(table, branch, loads, _provider(spark, sf_dir))
+    load_concurrently(loads, Branch(table, branch), _provider(spark, sf_dir))
 
     catalog = table.catalog()
     gained = catalog.graph.flag(table.read(branch), old=head_before).where("NOT old")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.ingest.load import Load
+from quotelake.ingest.load import Load, Target, start_load
 from quotelake.operators.joins import without_keys
 from quotelake.plans.schedule import RUN_KEY, due_runs, weekday_runs
 from quotelake.schema import KEY
@@ -37,7 +37,7 @@ def run_schedule(
     lists: DataFrame,
     start: date,
     end: date,
-    table_name: str,
+    target: Target,
     feed: DataFrame,
     retries: int = 1,
     retry_seconds: float = RETRY_SECONDS,
@@ -47,20 +47,20 @@ def run_schedule(
     Which runs are due is decided once. A retry keeps that decision and leaves out the bars that
     have arrived, since the guard would take a half-written day for a loaded one.
     """
-    load, due = Load.into(lists.sparkSession, table_name), None
+    load, due = start_load(lists.sparkSession, target), None
     runs = weekday_runs(lists, start, end)
     offered = usable_deliveries(feed).where(F.col("trade_date").between(start, end))
     for attempt in range(1, retries + 2):
         try:
             if due is None:
-                due = materialize(due_runs(runs, lists, load.table.read_days_of(runs)))
+                due = materialize(due_runs(runs, lists, load.stored_on_days_of(runs)))
             bars = final_bars(offered.join(lists, "symbol").join(due, RUN_KEY, "left_semi"))
             if attempt > 1:
-                bars = without_keys(bars, load.table.read_days_of(due), KEY)
+                bars = without_keys(bars, load.stored_on_days_of(due), KEY)
             load.append(bars)
             return ScheduleResult(load, attempt)
         except Exception as error:
-            log.warning("attempt %d to load %s failed: %s", attempt, table_name, error)
+            log.warning("attempt %d to load %s failed: %s", attempt, target, error)
             if attempt > retries:
                 return ScheduleResult(load, attempt, error)
             time.sleep(retry_seconds)

@@ -12,6 +12,7 @@ from quotelake.sources.sql import (
     requests,
     whole_number,
 )
+from quotelake.versioning.sql import history
 
 _outcomes = f"""{answers},
 figures AS (
@@ -39,6 +40,11 @@ WHERE request_id IN (SELECT request_id FROM outcomes WHERE status = 'loaded')
 QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY request_id, place) = 1
 """
 
+BRANCH_DAILY_INGEST_SQL = f"""
+WITH RECURSIVE {history}, stock_prices AS (FROM on_main)
+SELECT * FROM ({DAILY_INGEST_SQL})
+"""
+
 INGEST_RUN_REPORT_SQL = f"""
 WITH {_outcomes}
 SELECT request_id, status, ticker_count::INT AS ticker_count, existing_rows, responses,

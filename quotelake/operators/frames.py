@@ -19,8 +19,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan before costly per-row parsing.
 
-    Text bodies compress so well that minutes of parsing can hide in one file split. A scan that
-    already has a split per core, as any large one does, is left alone.
+    Text bodies compress so well that minutes of parsing can hide in one row group. A table with a
+    file per core, as any large one has, is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows

@@ -48,6 +48,11 @@ def sound_requests(requests: DataFrame) -> DataFrame:
     return check_requests(requests).where("verdict = 'ok'").drop("verdict")
 
 
+def requested_days(requests: DataFrame) -> DataFrame:
+    """Each raw request's `trade_date` as a date, without reading its tickers."""
+    return requests.select(parse_request_date(F.col("trade_date")).alias("trade_date"))
+
+
 def requested_keys(checked: DataFrame) -> DataFrame:
     """One row per request and ticker: request_id, trade_date and symbol."""
     return checked.select("request_id", "trade_date", F.explode("tickers").alias("symbol"))

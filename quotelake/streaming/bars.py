@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType
 
 from quotelake.analytics.periods import rolled_up_measures
 from quotelake.functions.dates import week_start
-from quotelake.ingest.load import Load
+from quotelake.ingest.load import Load, Target, start_load
 from quotelake.operators.joins import without_keys
 from quotelake.operators.pruning import on_days_of
 from quotelake.schema import KEY, quotes_with
@@ -23,15 +23,15 @@ from quotelake.versioning.table import VersionedTable
 DELIVERY_SCHEMA = quotes_with(bar_id=LongType())
 
 
-def stream_new_bars(spark: SparkSession, landing: str, table_name: str, checkpoint: str) -> Load:
-    """Append the first delivery of each symbol and day that the table does not hold yet.
+def stream_new_bars(spark: SparkSession, landing: str, target: Target, checkpoint: str) -> Load:
+    """Append the first delivery of each symbol and day that the target does not hold yet.
 
     Files must land in order of arrival for "first" to mean the same however they are batched.
     """
-    load = Load.into(spark, table_name)
+    load = start_load(spark, target)
 
     def append_new(batch: DataFrame) -> None:
-        load.append(without_keys(first_bars(batch), load.table.read_days_of(batch), KEY))
+        load.append(without_keys(first_bars(batch), load.stored_on_days_of(batch), KEY))
 
     drain(_usable(spark, landing), checkpoint, append_new)
     return load

@@ -60,6 +60,13 @@ class Catalog:
         ref = self.ref(name)
         return ref and ref.commit_id
 
+    def require_head(self, name: str, at: datetime | None = None) -> int:
+        """The commit that a ref points at, now or at an instant. It is an error if there is none."""
+        ref = self.ref(name, at)
+        if ref is None or ref.commit_id is None:
+            raise UnknownVersion(f"there is no ref {name!r}" + (f" as of {at}" if at else ""))
+        return ref.commit_id
+
     def require_commit(self, commit_id: int) -> int:
         if not self.graph.knows(commit_id):
             raise UnknownVersion(f"there is no commit {commit_id}")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quotelake.errors import CommitConflict, MoveRefused, SchemaMismatch, UnknownVersion
+from quotelake.errors import CommitConflict, MoveRefused, SchemaMismatch
 from quotelake.functions.dates import utc_now
 from quotelake.operators.frames import small_frame
 from quotelake.schema import QUOTE_SCHEMA
@@ -125,10 +125,8 @@ class VersionedTable:
 
     def delete_ref(self, name: str) -> None:
         """Drop a branch or tag. Its commits stay readable by id."""
-        ref = self.catalog().ref(name)
-        if ref is None or ref.commit_id is None:
-            raise UnknownVersion(f"there is no ref {name!r}")
-        self._move(name, ref.commit_id, Ref(ref.kind, None))
+        catalog = self.catalog()
+        self._move(name, catalog.require_head(name), Ref(catalog.ref(name).kind, None))
 
     def rollback(self, branch: str, commit_id: int | None) -> None:
         """Move a branch back to a commit in its lineage. Later commits stay readable by id."""
