@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quote_name(name: str) -> str:
     """A column name that may hold dots, spaces or backticks."""
@@ -13,8 +15,8 @@ def quote_name(name: str) -> str:
 
 
 def quote_text(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. The dollar sign is escaped too, or Spark would expand `${setting}`."""
+    return "'" + text.translate(_ESCAPES) + "'"
 
 
 def is_among(name: str, values: Iterable[int | date | str]) -> Column:

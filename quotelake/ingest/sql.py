@@ -45,6 +45,11 @@ WITH RECURSIVE {history}, stock_prices AS (FROM on_main)
 SELECT * FROM ({DAILY_INGEST_SQL})
 """
 
+FETCHED_NEW_KEYS_SQL = f"""
+WITH RECURSIVE {history}, {answers}
+SELECT DISTINCT symbol, trade_date FROM day_bars ANTI JOIN on_main USING (symbol, trade_date)
+"""
+
 INGEST_RUN_REPORT_SQL = f"""
 WITH {_outcomes}
 SELECT request_id, status, ticker_count::INT AS ticker_count, existing_rows, responses,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from quotelake.errors import SchemaMismatch
 from quotelake.functions.dates import trade_date_of
@@ -26,7 +26,7 @@ def unpivot_tickers(feed: DataFrame, time_column: str = "bar_ts") -> DataFrame:
     others = [quote_name(field.name) for field in feed.schema if field not in tickers]
     bars = feed.select(*others, F.inline(F.array(*map(_bar, tickers)))).where(has_measure())
 
-    moment, volume = F.col(quote_name(time_column)), whole_from_double(F.col("volume"))
+    moment, volume = F.col(quote_name(time_column)), F.col("whole_volume")
     return bars.select(
         *(name for name in others if name != quote_name(time_column)),
         trade_date_of(moment).alias("trade_date"),
@@ -40,10 +40,22 @@ def unpivot_tickers(feed: DataFrame, time_column: str = "bar_ts") -> DataFrame:
 
 
 def _bar(ticker: StructField) -> Column:
-    """A ticker's struct with all six measures, whether it names them as the provider or we do."""
+    """A ticker's six measures as doubles, whether it names them as the provider or we do.
+
+    `whole_volume` is the exact volume: an integer one does not pass through a double.
+    """
     column = F.col(quote_name(ticker.name))
-    given = {PROVIDER_MEASURES.get(name, name): column[name] for name in ticker.dataType.names}
+    given = {PROVIDER_MEASURES.get(field.name, field.name): field for field in ticker.dataType}
+
+    def as_double(name: str) -> Column:
+        return nan_to_null((column[given[name].name] if name in given else F.lit(None)).cast("double"))
+
+    if "volume" in given and isinstance(given["volume"].dataType, IntegralType):
+        whole_volume = column[given["volume"].name].cast("bigint")
+    else:
+        whole_volume = whole_from_double(as_double("volume"))
     return F.struct(
         F.lit(ticker.name.upper()).alias("symbol"),
-        *(nan_to_null(given.get(name, F.lit(None)).cast("double")).alias(name) for name in MEASURES),
+        *(as_double(name).alias(name) for name in MEASURES),
+        whole_volume.alias("whole_volume"),
     )

@@ -23,7 +23,7 @@ GROUP BY symbol
 """
 
 # All of the partition statistics but the number of files, which is the writer's choice.
-PARTITION_BOUNDS_SQL = f"""
+PARTITION_FIGURES_SQL = f"""
 SELECT trade_date, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
        count(*) FILTER (isnan(value)) AS nan_count,
        min(if(isnan(value), NULL, value)) AS lower_bound, max(if(isnan(value), NULL, value)) AS upper_bound,

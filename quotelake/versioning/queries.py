@@ -89,7 +89,9 @@ def branch_isolation(
 ) -> DataFrame:
     """Fork a branch, load the feed's new bars on the fork, and read both back by name."""
     table, bars = working_table(spark, sf_dir), _feed_bars(spark, sf_dir)
-    table.fork(fork, branch, replace=True)
+    if table.catalog().head(fork) is not None:
+        table.delete_ref(fork)
+    table.fork(fork, branch)
     table.append(fork, lambda shown: without_keys(bars, shown, KEY), "load new bars")
     original, forked = (
         table.read(name).select(F.lit(name).alias("branch"), *QUOTE_COLUMNS) for name in (branch, fork)

@@ -112,7 +112,10 @@ class VersionedTable:
         return _decode(found[0].changes) if found else ()
 
     def fork(self, name: str, source: str, replace: bool = False) -> None:
-        """Start a branch that shows what the ref `source` shows. No row is copied."""
+        """Start a branch that shows what the ref `source` shows. No row is copied.
+
+        It may `replace` a branch of the same name, but never a tag.
+        """
         self._create(name, Ref(BRANCH, self.catalog().head(source)), replace)
 
     def create_branch(self, name: str, commit_id: int) -> None:
@@ -186,7 +189,7 @@ class VersionedTable:
         return first if len(ours) >= len(theirs) else second
 
     def _create(self, name: str, ref: Ref, replace: bool = False) -> None:
-        head = self.catalog().head(name)
+        head = self._branch_head(name)
         if head is not None and not replace:
             raise MoveRefused(f"{name!r} exists already")
         self._move(name, head, ref)
