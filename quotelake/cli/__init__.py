@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from quotelake.cli.arguments import parse_arguments, summary
 from quotelake.errors import QuoteLakeError
-from quotelake.jobs import all_jobs
+from quotelake.jobs import all_jobs, parameters_of
 from quotelake.session import build_session
 
 
@@ -15,7 +15,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse_arguments(argv)
     if args.command is None:
         for name, job in all_jobs().items():
-            print(f"{name:28}{summary(job)}")
+            parameters = "".join(f" [{parameter.name}]" for parameter in parameters_of(job))
+            print(f"{name}{parameters}\n    {summary(job)}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quotelake").setLevel(logging.INFO)

@@ -9,12 +9,13 @@ from datetime import date, datetime
 from quotelake.cli import commands
 from quotelake.ingest.files import LINE_PARSERS
 from quotelake.ingest.scheduled import RETRY_SECONDS
-from quotelake.jobs import all_jobs
+from quotelake.jobs import all_jobs, typed_arguments
 
 # Registers a command with any groups of shared options, and returns its parser.
 AddCommand = Callable[..., ArgumentParser]
 
 _CLIENT = {"type": pkgutil.resolve_name, "help": "module:function that takes tickers, start and end"}
+_PAIRS = {"type": lambda text: text.partition("=")[::2], "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
 
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
@@ -34,6 +35,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
 
     _add_loads(add)
     _add_reads(add)
+    _add_maintenance(add)
     _add_versioning(add)
     subparsers.add_parser("jobs", help="List the ready-made jobs.")
 
@@ -42,6 +44,11 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
         parser.error("--ref needs the --location of a versioned table")
     if args.as_of and not args.ref:
         parser.error("--as-of needs a --ref")
+    if args.command is commands.run:
+        try:
+            args.arguments = typed_arguments(all_jobs()[args.job], dict(args.set))
+        except ValueError as error:
+            parser.error(str(error))
     return args
 
 
@@ -50,25 +57,22 @@ def summary(function: Callable) -> str:
 
 
 def _add_loads(add: AddCommand) -> None:
-    ingest = add(commands.ingest, _table_options)
+    ingest = add(commands.ingest, _table_options, _ref_options, _guard_options)
     ingest.add_argument("--trade-date", required=True)
     ingest.add_argument("--tickers", required=True, help="comma-separated symbols")
     ingest.add_argument("--client", required=True, **_CLIENT)
 
-    requests = add(commands.ingest_requests, _table_options)
+    requests = add(commands.ingest_requests, _table_options, _ref_options, _guard_options)
     requests.add_argument("requests")
     provider = requests.add_mutually_exclusive_group(required=True)
     provider.add_argument("--client", **_CLIENT)
     provider.add_argument("--responses", help="a Parquet table of recorded responses")
 
-    schedule = add(commands.schedule, _table_options)
-    schedule.add_argument("--start", required=True, type=date.fromisoformat)
-    schedule.add_argument("--end", required=True, type=date.fromisoformat)
+    schedule = add(commands.schedule, _table_options, _ref_options, _range_options, _feed_options)
     schedule.add_argument("--tickers", required=True, action="append", help="one list; may be repeated")
-    schedule.add_argument("--feed", required=True, help="a Parquet table of the long feed")
     schedule.add_argument("--retry-seconds", type=float, default=RETRY_SECONDS)
 
-    stream = add(commands.stream, _table_options)
+    stream = add(commands.stream, _table_options, _ref_options)
     stream.add_argument("--landing", required=True)
     stream.add_argument("--checkpoint", required=True)
 
@@ -80,27 +84,43 @@ def _add_loads(add: AddCommand) -> None:
 
 
 def _add_reads(add: AddCommand) -> None:
-    add(commands.preview, _table_options, _time_options, _result_options)
+    add(commands.preview, _table_options, _ref_options, _time_options, _result_options)
 
-    sql = add(commands.sql, _table_options, _time_options, _result_options)
+    sql = add(commands.sql, _table_options, _ref_options, _time_options, _result_options)
     sql.add_argument("text")
-    sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="binds :NAME")
+    sql.add_argument("--param", help="binds :NAME", **_PAIRS)
+
+    add(commands.describe, _table_options)
 
     add(commands.metadata, _result_options).add_argument("pattern")
 
     run = add(commands.run, _result_options)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="the dataset folder")
+    run.add_argument("--set", help="one of the parameters that `jobs` lists", **_PAIRS)
+
+
+def _add_maintenance(add: AddCommand) -> None:
+    add(commands.upsert, _table_options, _feed_options)
+    add(commands.restate, _table_options, _range_options, _feed_options)
+    add(commands.compact, _table_options).add_argument("new_table")
 
 
 def _add_versioning(add: AddCommand) -> None:
+    add(commands.refs, _versioned_options, _result_options)
     add(commands.log, _versioned_options, _result_options).add_argument("ref")
 
+    diff = add(commands.diff, _versioned_options, _result_options)
+    diff.add_argument("old")
+    diff.add_argument("new")
+
     for command in (commands.fork, commands.tag):
         new_ref = add(command, _versioned_options)
         new_ref.add_argument("name")
         new_ref.add_argument("--source", default="main", help="the ref to start from (%(default)s)")
 
+    add(commands.delete_ref, _versioned_options).add_argument("name")
+
     rollback = add(commands.rollback, _versioned_options)
     rollback.add_argument("branch")
     rollback.add_argument("commit", type=int)
@@ -113,9 +133,25 @@ def _add_versioning(add: AddCommand) -> None:
 def _table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--table", default="default.stock_prices", help="the quote table (%(default)s)")
     parser.add_argument("--location", help="the table's folder, for a catalog that does not know it")
+
+
+def _ref_options(parser: ArgumentParser) -> None:
     parser.add_argument("--ref", help="use this branch or tag of the versioned table at --location instead")
 
 
+def _guard_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--fill-gaps", action="store_true", help="complete a partly stored request, not skip it")
+
+
+def _range_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--start", required=True, type=date.fromisoformat, help="the first day")
+    parser.add_argument("--end", required=True, type=date.fromisoformat, help="the last day")
+
+
+def _feed_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--feed", required=True, help="a Parquet table of the long feed")
+
+
 def _time_options(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="read --ref as it stood at this time (UTC)")
 

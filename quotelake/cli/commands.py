@@ -5,8 +5,8 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.errors import MoveRefused, QuoteLakeError
-from quotelake.ingest.daily import LoadReport, load_day, load_requests
+from quotelake.errors import MoveRefused, ProviderFailure, QuoteLakeError, TableNotFound
+from quotelake.ingest.daily import load_day, load_requests
 from quotelake.ingest.files import load_lines
 from quotelake.ingest.load import Branch, Target
 from quotelake.ingest.scheduled import run_schedule
@@ -15,9 +15,11 @@ from quotelake.metadata.documents import list_members, read_documents
 from quotelake.plans.schedule import ticker_lists
 from quotelake.sources.providers import recorded_provider, remote_provider
 from quotelake.sources.text_lines import lines_of_folder
+from quotelake.storage import Folder
 from quotelake.streaming.bars import stream_new_bars
-from quotelake.tables.catalog import Table
-from quotelake.tables.inspection import run_sql
+from quotelake.tables import inspection, maintenance
+from quotelake.tables.catalog import BY_MONTH, Table, layout_of
+from quotelake.versioning.compare import bar_changes
 from quotelake.versioning.promotion import REFUSALS, promote_through
 from quotelake.versioning.reports import commit_log
 from quotelake.versioning.table import VersionedTable
@@ -28,13 +30,16 @@ VIEW_NAME = "stock_prices"
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load one day for a list of tickers, unless any of them is stored for that day."""
     provider = remote_provider(args.client)
-    _print_report(load_day(spark, args.trade_date, args.tickers, _target(spark, args), provider))
+    print(load_day(spark, args.trade_date, args.tickers, _target(spark, args), provider, args.fill_gaps))
 
 
 def ingest_requests(spark: SparkSession, args: Namespace) -> None:
     """Run a Parquet table of requests as one load."""
     provider = remote_provider(args.client) if args.client else recorded_provider(spark.read.parquet(args.responses))
-    _print_report(load_requests(spark.read.parquet(args.requests), _target(spark, args), provider))
+    report = load_requests(spark.read.parquet(args.requests), _target(spark, args), provider, args.fill_gaps)
+    print(report)
+    if "failed" in report.statuses:
+        raise ProviderFailure(f"{report.statuses['failed']} request(s) got no readable answer; run them again")
 
 
 def schedule(spark: SparkSession, args: Namespace) -> None:
@@ -68,8 +73,13 @@ def preview(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL on a table, which it calls stock_prices."""
-    parameters = dict(pair.partition("=")[::2] for pair in args.param)
-    _deliver(run_sql(_quotes(spark, args), VIEW_NAME, args.text, parameters), args)
+    _deliver(inspection.run_sql(_quotes(spark, args), VIEW_NAME, args.text, dict(args.param)), args)
+
+
+def describe(spark: SparkSession, args: Namespace) -> None:
+    """Show a table's columns, with their types and filled rows, and its properties."""
+    table = _existing_table(spark, args)
+    inspection.describe(table).show(len(table.schema) + len(table.properties()), truncate=False)
 
 
 def metadata(spark: SparkSession, args: Namespace) -> None:
@@ -77,6 +87,35 @@ def metadata(spark: SparkSession, args: Namespace) -> None:
     _deliver(list_members(read_documents(spark, args.pattern)), args)
 
 
+def upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge late and corrected bars into a table, rewriting only the partitions that change."""
+    counts = maintenance.upsert_in_place(_existing_table(spark, args), spark.read.parquet(args.feed))
+    print(f"{counts['inserted']} bars inserted, {counts['updated']} updated")
+
+
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Replace a range of a table's days by the long feed's final bars."""
+    table, feed = _existing_table(spark, args), spark.read.parquet(args.feed)
+    print(f"{maintenance.restate_days(table, feed, args.start, args.end)} bars restated")
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Write a table anew under another name, without duplicates and in few files."""
+    print(maintenance.compact(_existing_table(spark, args).read(), args.new_table).figures)
+
+
+def refs(spark: SparkSession, args: Namespace) -> None:
+    """List the branches and tags of a versioned table."""
+    _deliver(VersionedTable(spark, args.location).catalog().live_refs().orderBy("ref_name"), args)
+
+
+def diff(spark: SparkSession, args: Namespace) -> None:
+    """List the bars that are added, removed or changed from one ref to another."""
+    table = VersionedTable(spark, args.location)
+    old, new = (table.catalog().require_head(name) for name in (args.old, args.new))
+    _deliver(bar_changes(table.history(table.newer_schema(old, new)), args.old, args.new), args)
+
+
 def log(spark: SparkSession, args: Namespace) -> None:
     """List the commits behind a branch or tag, newest first."""
     table = VersionedTable(spark, args.location)
@@ -96,6 +135,11 @@ def tag(spark: SparkSession, args: Namespace) -> None:
     table.create_tag(args.name, table.catalog().require_head(args.source))
 
 
+def delete_ref(spark: SparkSession, args: Namespace) -> None:
+    """Drop a branch or tag. Its commits stay readable by id."""
+    VersionedTable(spark, args.location).delete_ref(args.name)
+
+
 def rollback(spark: SparkSession, args: Namespace) -> None:
     """Move a branch back to one of its commits."""
     VersionedTable(spark, args.location).rollback(args.branch, args.commit)
@@ -111,28 +155,35 @@ def promote(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job on a dataset folder."""
-    _deliver(all_jobs()[args.job](spark, args.data), args)
+    _deliver(all_jobs()[args.job](spark, args.data, **args.arguments), args)
 
 
 def _target(spark: SparkSession, args: Namespace) -> Target:
     if args.ref:
         return Branch(VersionedTable(spark, args.location), args.ref)
-    if args.location:
-        Table.ensure(spark, args.table, location=args.location)
-    return args.table
+    return _table_at_location(spark, args).name if args.location else args.table
+
+
+def _existing_table(spark: SparkSession, args: Namespace) -> Table:
+    if not args.location:
+        return Table.open(spark, args.table)
+    if not Folder(spark, args.location).exists():
+        raise TableNotFound(f"there is no table at {args.location}")
+    return _table_at_location(spark, args)
+
+
+def _table_at_location(spark: SparkSession, args: Namespace) -> Table:
+    layout = layout_of(Folder(spark, args.location))
+    return Table.ensure(spark, args.table, partition_by=BY_MONTH if layout is None else layout, location=args.location)
 
 
 def _quotes(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.ref:
-        return Table.open(spark, _target(spark, args)).read()
+        return _existing_table(spark, args).read()
     table = VersionedTable(spark, args.location)
     return table.read_commit(table.catalog().require_head(args.ref, args.as_of))
 
 
-def _print_report(report: LoadReport) -> None:
-    print(f"requests {report.statuses}: {report.fetched_rows} rows fetched, {report.appended_rows} appended")
-
-
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)

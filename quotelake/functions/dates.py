@@ -62,6 +62,12 @@ def hour_start(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
+def minute_instant(utc: Column) -> Column:
+    """The start of a UTC time's minute as an instant, the only type that a watermark accepts."""
+    minutes = F.unix_date(utc.cast("date")).cast("bigint") * 24 * 60 + F.hour(utc) * 60 + F.minute(utc)
+    return F.timestamp_seconds(minutes * 60)
+
+
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 

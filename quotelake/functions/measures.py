@@ -28,6 +28,18 @@ def is_inverted() -> Column:
     return F.coalesce(nan_to_null(F.col("low")) > nan_to_null(F.col("high")), F.lit(False))
 
 
+def row_faults() -> dict[str, Column]:
+    """Each validation rule's name, and the condition under which a bar without NaN breaks it."""
+    low, high = F.col("low"), F.col("high")
+    return {
+        "incomplete_rows": F.greatest(*(F.isnull(name) for name in MEASURES)),
+        "non_positive_rows": F.least(*PRICES) <= 0,
+        "inverted_rows": is_inverted(),
+        "out_of_range_rows": (F.least("open", "close") < low) | (F.greatest("open", "close") > high),
+        "negative_volume_rows": F.col("volume") < 0,
+    }
+
+
 def turnover() -> Column:
     """The value traded: close times volume where both are finite and positive, else 0."""
     close, volume = F.col("close"), F.col("volume")

@@ -7,20 +7,21 @@ from dataclasses import replace
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from quotelake.ingest.gaps import fetch_missing
-from quotelake.ingest.load import Branch, Load
+from quotelake.ingest.daily import LoadReport, load_requests
+from quotelake.ingest.load import Branch
 from quotelake.sources.providers import Provider
 
 
-def load_concurrently(loads: Mapping[str, DataFrame], branch: Branch, provider: Provider) -> dict[str, Load]:
+def load_concurrently(loads: Mapping[str, DataFrame], branch: Branch, provider: Provider) -> dict[str, LoadReport]:
     """Run each named table of requests as a writer of its own, all at once.
 
-    Each fetches once. One that loses the race to commit compares its bars with the branch's new
-    head and commits again. The writers take no lock, so they could as well be separate applications.
+    Each fetches once and guards every bar on its own, so the keys that the branch gains do not depend
+    on who is first. One that loses the race to commit compares its bars with the branch's new head and
+    commits again. The writers take no lock, so they could as well be separate applications.
     """
 
-    def run(writer: str) -> Load:
-        return fetch_missing(loads[writer], replace(branch, author=writer), provider)
+    def run(writer: str) -> LoadReport:
+        return load_requests(loads[writer], replace(branch, author=writer), provider, fill_gaps=True)
 
     with ThreadPoolExecutor(max(1, len(loads))) as pool:
         in_session = inheritable_thread_target(branch.table.spark)

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.errors import InvalidRequest, ProviderFailure
 from quotelake.functions.binding import with_computed
 from quotelake.ingest.load import Load, Target, start_load
 from quotelake.operators.latest import first_per_key
-from quotelake.plans.guard import with_existing_rows
+from quotelake.plans.guard import is_loaded, with_existing_rows
 from quotelake.plans.requests import check_requests, requested_days, single_request
 from quotelake.schema import KEY
 from quotelake.sources.providers import Provider
@@ -24,6 +24,8 @@ from quotelake.storage import materialize
 
 log = logging.getLogger(__name__)
 
+STATUSES = ["invalid", "skipped", "failed", "empty", "loaded"]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -37,38 +39,34 @@ class LoadReport:
     def appended_rows(self) -> int:
         return self.load.appended_rows
 
+    def __str__(self) -> str:
+        return f"requests {self.statuses}: {self.fetched_rows} rows fetched, {self.appended_rows} appended"
+
 
-def assess_requests(requests: DataFrame, stored: DataFrame, provider: Provider) -> DataFrame:
+def assess_requests(requests: DataFrame, stored: DataFrame, provider: Provider, fill_gaps: bool = False) -> DataFrame:
     """Judge each request alone, and fetch only those that pass the guard.
 
-    Returns the checked requests with `existing_rows`, the answer's `attempt`, its `day_bars`, the
-    tickers `fetched`, and `status`, the first that applies of:
+    Returns the checked requests with `existing_rows`, the answer's `attempt`, its bars for the day as
+    `day_bars`, the tickers `fetched`, and `status`, the first that applies of:
 
     - invalid: no real day, or no ticker;
-    - skipped: any of its tickers is stored for that day;
+    - skipped: any of its tickers is stored for that day or, to `fill_gaps`, all are;
     - failed: the provider gave no readable answer;
     - empty: the answer has nothing for that day, as on a holiday;
     - loaded.
     """
     guarded = materialize(with_existing_rows(check_requests(requests), stored))
-    due = guarded.where("verdict = 'ok' AND existing_rows = 0")
+    is_sound, is_skipped = F.col("verdict") == "ok", is_loaded(fill_gaps)
+    answers = first_answers(readable_responses(provider(guarded.where(is_sound & ~is_skipped))))
+    answered = with_computed(guarded.join(answers, "request_id", "left"), day_bars=requested_bars(days=1))
     status = (
-        F.when(F.col("verdict") != "ok", "invalid")
-        .when(F.col("existing_rows") > 0, "skipped")
+        F.when(~is_sound, "invalid")
+        .when(is_skipped, "skipped")
         .when(F.col("response_id").isNull(), "failed")
         .when(F.size("day_bars") == 0, "empty")
         .otherwise("loaded")
     )
-    return with_day_bars(guarded, provider(due)).withColumns(
-        {"status": status, "fetched": F.array_distinct("day_bars.symbol")}
-    )
-
-
-def with_day_bars(checked: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add each request's answer, if it has one, and `day_bars`, its bars for the requested day."""
-    answers = first_answers(readable_responses(responses)).drop("received_at")
-    answered = checked.join(answers, "request_id", "left")
-    return with_computed(answered, day_bars=requested_bars(days=1)).drop("bars")
+    return answered.withColumns({"status": status, "fetched": F.array_distinct("day_bars.symbol")}).drop("bars")
 
 
 def winning_bars(answered: DataFrame) -> DataFrame:
@@ -77,20 +75,26 @@ def winning_bars(answered: DataFrame) -> DataFrame:
     return first_per_key(bars, KEY, "request_id", "element")
 
 
-def load_requests(requests: DataFrame, target: Target, provider: Provider) -> LoadReport:
+def load_requests(requests: DataFrame, target: Target, provider: Provider, fill_gaps: bool = False) -> LoadReport:
     """Run a table of requests (request_id, trade_date, tickers) as one load.
 
     Bad and unanswered requests are counted and do not stop the others. A second run adds nothing.
+    With `fill_gaps`, a partly stored request is fetched too, and its missing bars are added.
     """
     load = start_load(requests.sparkSession, target)
-    outcomes = assess_requests(requests, load.stored_on_days_of(requested_days(requests)), provider)
-    outcomes = materialize(outcomes.select("request_id", "status", "day_bars"))
-    totals = outcomes.groupBy("status").agg(F.count("*"), F.sum(F.array_size("day_bars"))).collect()
-    fetched_rows = sum(bars or 0 for _, _, bars in totals)
-    if fetched_rows:
-        load.append(winning_bars(outcomes))
-    report = LoadReport(load, {status: count for status, count, _ in totals}, fetched_rows)
-    log.info("requests %s: %d rows fetched, %d appended", report.statuses, fetched_rows, load.appended_rows)
+    stored = load.stored_on_days_of(requested_days(requests))
+    outcomes = assess_requests(requests, stored, provider, fill_gaps).select("request_id", "status", "day_bars")
+
+    observed = Observation()
+    counts = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
+    outcomes = materialize(outcomes.observe(observed, F.sum(F.array_size("day_bars")).alias("bars"), *counts))
+    totals = {name: count for name, count in observed.get.items() if count}
+    report = LoadReport(load, fetched_rows=totals.pop("bars", 0), statuses=totals)
+
+    if report.fetched_rows:
+        append = load.append_missing if fill_gaps else load.append
+        append(winning_bars(outcomes))
+    log.info("%s", report)
     return report
 
 
@@ -100,6 +104,7 @@ def load_day(
     tickers: Sequence[str] | str,
     target: Target,
     provider: Provider,
+    fill_gaps: bool = False,
 ) -> LoadReport:
     """Load one day for a list of tickers.
 
@@ -110,7 +115,7 @@ def load_day(
     verdict = check_requests(request).first().verdict
     if verdict != "ok":
         raise InvalidRequest(f"{verdict}: trade date {trade_date!r}, tickers {tickers!r}")
-    report = load_requests(request, target, provider)
+    report = load_requests(request, target, provider, fill_gaps)
     if "failed" in report.statuses:
         raise ProviderFailure(f"the provider gave no readable answer for {trade_date}")
     return report

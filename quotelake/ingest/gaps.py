@@ -1,4 +1,4 @@
-"""Loads that complete partly loaded days.
+"""Loads that complete partly loaded days from what the provider has already delivered.
 
 The daily load skips a whole request once one of its tickers is stored. These guard each bar on
 its own instead, so they also finish what a crashed write began.
@@ -7,15 +7,15 @@ its own instead, so they also finish what a crashed write began.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.ingest.daily import winning_bars, with_day_bars
 from quotelake.ingest.load import Load, Target, start_load
 from quotelake.operators.joins import join_lookup, without_keys
+from quotelake.operators.latest import first_per_key
 from quotelake.operators.pruning import on_days_of
 from quotelake.plans.requests import FETCH_DAYS, requested_days, requested_keys, sound_requests
 from quotelake.schema import KEY, MEASURES, QUOTE_COLUMNS
 from quotelake.sources.long_feed import final_bars, usable_deliveries
-from quotelake.sources.providers import Provider
 from quotelake.sources.responses import readable_responses, requested_bars
+from quotelake.sources.wide_feed import unpivot_tickers
 from quotelake.storage import materialize
 
 
@@ -33,10 +33,15 @@ def fill_gaps(requests: DataFrame, target: Target, feed: DataFrame) -> Load:
     return load
 
 
-def fetch_missing(requests: DataFrame, target: Target, provider: Provider) -> Load:
-    """Fetch every sound request, stored or not, and append the bars of its day that are missing."""
-    load, sound = start_load(requests.sparkSession, target), sound_requests(requests)
-    load.append_missing(winning_bars(with_day_bars(sound, provider(sound))))
+def load_downloads(downloads: DataFrame, target: Target) -> Load:
+    """Append the bars of the wide feed that the table lacks, each as it was last downloaded.
+
+    Downloads overlap and end with a day that is still trading, so a later one knows better. Should
+    one download have a bar twice, the measures break the tie, and the result is repeatable.
+    """
+    load = start_load(downloads.sparkSession, target)
+    bars = unpivot_tickers(downloads).where("reason IS NULL")
+    load.append_missing(first_per_key(bars, KEY, *map(F.desc, ["fetched_at", "download_id", *MEASURES])))
     return load
 
 

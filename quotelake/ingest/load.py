@@ -96,12 +96,8 @@ class BranchLoad(Load):
         return self.branch.table.read(self.branch.name).where(is_ours).select(QUOTE_COLUMNS)
 
     def _write(self, quotes: DataFrame) -> int:
-        quotes = materialize(quotes)
-
-        def still_missing(shown: DataFrame) -> DataFrame:
-            return without_keys(quotes, on_days_of(shown, quotes), KEY)
-
-        commit = self.branch.table.append(self.branch.name, still_missing, "load quotes", self.branch.author)
+        branch = self.branch
+        commit = branch.table.append_missing(branch.name, materialize(quotes), "load quotes", branch.author)
         if commit is None:
             return 0
         self.commits.append(commit)

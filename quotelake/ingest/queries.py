@@ -13,7 +13,7 @@ from quotelake.ingest.backlog import replay_backlog
 from quotelake.ingest.concurrent import load_concurrently
 from quotelake.ingest.daily import assess_requests, load_requests
 from quotelake.ingest.files import load_deliveries, load_lines, rejected_lines
-from quotelake.ingest.gaps import fill_gaps, harvest_responses
+from quotelake.ingest.gaps import fill_gaps, harvest_responses, load_downloads
 from quotelake.ingest.load import Branch, working_copy
 from quotelake.ingest.scheduled import run_schedule
 from quotelake.operators.frames import spread
@@ -78,6 +78,11 @@ def gap_fill_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fill_gaps(requests, working_copy(spark, sf_dir), feed).added_rows()
 
 
+def wide_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the watch list's downloads, the newest winning, and return the rows that were missing."""
+    return load_downloads(read_as_written(spark, sf_dir, "feed_wide"), working_copy(spark, sf_dir)).added_rows()
+
+
 def response_window_harvest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover missing quotes from all seven days of the stored provider answers."""
     requests = read_table(spark, sf_dir, "ingest_requests")

@@ -1,5 +1,6 @@
 """The weekday schedule over a range of days: one guarded load per weekday and ticker list."""
 
+import itertools
 import logging
 import time
 from dataclasses import dataclass
@@ -50,7 +51,7 @@ def run_schedule(
     load, due = start_load(lists.sparkSession, target), None
     runs = weekday_runs(lists, start, end)
     offered = usable_deliveries(feed).where(F.col("trade_date").between(start, end))
-    for attempt in range(1, retries + 2):
+    for attempt in itertools.count(1):
         try:
             if due is None:
                 due = materialize(due_runs(runs, lists, load.stored_on_days_of(runs)))
@@ -64,4 +65,3 @@ def run_schedule(
             if attempt > retries:
                 return ScheduleResult(load, attempt, error)
             time.sleep(retry_seconds)
-    raise ValueError("retries must not be negative")

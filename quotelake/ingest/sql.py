@@ -11,6 +11,7 @@ from quotelake.sources.sql import (
     quote_columns,
     requests,
     whole_number,
+    wide_feed,
 )
 from quotelake.versioning.sql import history
 
@@ -105,6 +106,17 @@ FROM final_bars f ANTI JOIN stock_prices USING (symbol, trade_date)
 WHERE EXISTS (FROM tickers t WHERE t.symbol = f.symbol AND t.day = f.trade_date)
 """
 
+WIDE_FEED_INGEST_SQL = f"""
+WITH {wide_feed}
+SELECT {quote_columns}
+FROM bars ANTI JOIN stock_prices USING (symbol, trade_date)
+WHERE reason IS NULL
+QUALIFY row_number() OVER (
+    PARTITION BY symbol, trade_date
+    ORDER BY fetched_at DESC, download_id DESC,
+             open DESC, high DESC, low DESC, close DESC, adj_close DESC, volume DESC) = 1
+"""
+
 CONFORM_LONG_FEED_SQL = f"""
 WITH {feed}
 SELECT bar_id, {quote_columns},

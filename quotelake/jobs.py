@@ -2,7 +2,8 @@
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,18 @@ PACKAGES = [
     "models",
 ]
 
+# How a job's parameter is read from text, by its declared type.
+_READERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    int | None: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple[str, ...]: lambda text: tuple(text.split(",")),
+    Sequence[str]: str.splitlines,
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's `queries` module."""
@@ -30,3 +43,17 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parameters_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """The job's own parameters: those after the session and the dataset folder."""
+    return list(inspect.signature(job, eval_str=True).parameters.values())[2:]
+
+
+def typed_arguments(job: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for a job from their texts. An unknown name or a bad value is a ValueError."""
+    types = {parameter.name: parameter.annotation for parameter in parameters_of(job)}
+    unknown = sorted(texts.keys() - types.keys())
+    if unknown:
+        raise ValueError(f"{job.__name__} takes {list(types)}, not {unknown}")
+    return {name: _READERS[types[name]](text) for name, text in texts.items()}

@@ -65,11 +65,15 @@ def list_members(files: DataFrame) -> DataFrame:
     )
 
 
+def table_dir() -> Column:
+    """The folder of the table that a file belongs to."""
+    return F.substring_index("file_path", "/metadata/", 1).alias("table_dir")
+
+
 def parse_documents(files: DataFrame) -> DataFrame:
     """(table_dir, file_path, document). The document is null unless it is one JSON object."""
     document = let(parse_document(F.col("body")), lambda value: F.when(is_object(value), value))
-    table_dir = F.substring_index("file_path", "/metadata/", 1).alias("table_dir")
-    return with_computed(files, document=document).select(table_dir, "file_path", "document")
+    return with_computed(files, document=document).select(table_dir(), "file_path", "document")
 
 
 def current_documents(files: DataFrame, *columns: Column) -> DataFrame:
@@ -80,18 +84,20 @@ def current_documents(files: DataFrame, *columns: Column) -> DataFrame:
 
 
 def identified(items: Column, id_name: str) -> Column:
-    """A list's items as structs of (id, item). An item needs an id; of equal ids the first counts."""
-    with_ids = F.filter(
-        F.transform(items, lambda item: F.struct(integer_member(item, id_name).alias("id"), item.alias("item"))),
-        lambda entry: entry["id"].isNotNull(),
-    )
+    """A list's items as structs of (id, item), by id. An item needs an id; of equal ids the first counts."""
+
+    def keyed(item: Column, place: Column) -> Column:
+        return F.struct(integer_member(item, id_name).alias("id"), place.alias("place"))
+
+    def first_of_each(keys: Column) -> Column:
+        # Null ids sort first and equal the null before the array's start, so they all go.
+        return F.filter(keys, lambda key, rank: ~key["id"].eqNullSafe(F.get(keys, rank - 1)["id"]))
 
-    def first_of_each(entries: Column) -> Column:
-        ids = entries["id"]
-        firsts = F.filter(entries, lambda entry, place: F.array_position(ids, entry["id"]) == place + 1)
-        return F.when(F.size(F.array_distinct(ids)) == F.size(ids), entries).otherwise(firsts)
+    def entries(items: Column) -> Column:
+        keys = let(F.sort_array(F.transform(items, keyed)), first_of_each)
+        return F.transform(keys, lambda key: F.struct(key["id"].alias("id"), items[key["place"]].alias("item")))
 
-    return let(with_ids, first_of_each)
+    return let(items, entries)
 
 
 def item_named_by(document: Column, pointer: str, list_name: str, id_name: str) -> Column:

@@ -1,13 +1,14 @@
 """Reports and search over the metadata documents in a dataset folder."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.metadata.documents import list_members
 from quotelake.metadata.search import find_columns, index_tables, rank_tables
-from quotelake.metadata.snapshots import ancestry, monthly_activity
-from quotelake.metadata.tables import inventory, schema_changes
+from quotelake.metadata.snapshots import ancestry, monthly_activity, snapshots_at
+from quotelake.metadata.tables import inventory, schema_changes, version_faults
 from quotelake.operators.frames import spread
 from quotelake.sources.dataset import read_table
 from quotelake.storage import materialize
@@ -31,6 +32,16 @@ def lake_table_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_in_scratch(inventory(_files(spark, sf_dir)), "inventory").read()
 
 
+def lake_version_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the metadata versions that were written twice or are lost, the marks of a broken commit."""
+    return version_faults(read_table(spark, sf_dir, "metadata_files"))
+
+
+def lake_snapshots_as_of(spark: SparkSession, sf_dir: str, instant: datetime = datetime(2025, 10, 1)) -> DataFrame:
+    """Time travel for the whole lake: find each table's snapshot at an instant, and whether it is kept."""
+    return snapshots_at(_files(spark, sf_dir), instant)
+
+
 def lake_snapshot_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report each table's writes per month, and the size of the files they produce."""
     return monthly_activity(_files(spark, sf_dir))

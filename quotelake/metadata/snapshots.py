@@ -1,12 +1,13 @@
 """The snapshots of the lake's tables: how busy each table is, and which of them still count."""
 
 from collections.abc import Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import from_epoch_millis, month_start
+from quotelake.functions.dates import from_epoch_millis, month_start, timestamp_literal
 from quotelake.functions.variants import integer_member, list_member, string_member
 from quotelake.metadata.documents import current_documents, identified, parse_documents
 from quotelake.operators.latest import first_per_key
@@ -54,6 +55,28 @@ def monthly_activity(files: DataFrame) -> DataFrame:
     )
 
 
+def snapshots_at(files: DataFrame, instant: datetime) -> DataFrame:
+    """The snapshot that each table showed at an instant in UTC, since when, and whether it `is_kept`.
+
+    It is the last entry of the table's snapshot log up to that instant. A table without one, because
+    it is younger or its log has been trimmed, gives no row.
+    """
+
+    def typed(entry: Column) -> Column:
+        since = from_epoch_millis(integer_member(entry, "timestamp-ms"))
+        return F.struct(integer_member(entry, "snapshot-id").alias("snapshot_id"), since.alias("shown_since"))
+
+    def has_begun(entry: Column) -> Column:
+        return entry["snapshot_id"].isNotNull() & (entry["shown_since"] <= timestamp_literal(instant))
+
+    document = F.col("document")
+    begun = F.filter(F.transform(list_member(document, "snapshot-log"), typed), has_begun)
+    kept = F.transform(list_member(document, "snapshots"), lambda snapshot: integer_member(snapshot, "snapshot-id"))
+    tables = current_documents(files, F.try_element_at(begun, F.lit(-1)).alias("shown"), kept.alias("kept"))
+    is_kept = F.array_contains(F.array_compact("kept"), F.col("shown.snapshot_id"))
+    return tables.where("shown IS NOT NULL").select("table_dir", "shown.*", is_kept.alias("is_kept"))
+
+
 def ancestry(files: DataFrame) -> DataFrame:
     """Each snapshot of a table's current document, and how far back from the current one it lies.
 

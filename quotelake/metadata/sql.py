@@ -88,6 +88,37 @@ FROM (SELECT table_dir, count(*) AS files, count(*) - count(doc) AS unreadable_f
 LEFT JOIN facts USING (table_dir)
 """
 
+LAKE_VERSION_FAULTS_SQL = """
+WITH versions AS (
+    SELECT split_part(file_path, '/metadata/', 1) AS table_dir,
+           try_cast(regexp_extract(file_path, '/metadata/([0-9]+)[^/]*$', 1) AS INT) AS version, count(*) AS files
+    FROM metadata_files
+    WHERE version IS NOT NULL
+    GROUP BY ALL
+)
+SELECT table_dir, 'forked' AS fault, version AS first_version, version AS last_version, files
+FROM versions
+WHERE files > 1
+UNION ALL
+SELECT v.table_dir, 'missing', v.version + 1, min(later.version) - 1, 0
+FROM versions v JOIN versions later ON later.table_dir = v.table_dir AND later.version > v.version
+GROUP BY v.table_dir, v.version
+HAVING min(later.version) > v.version + 1
+"""
+
+LAKE_SNAPSHOTS_AS_OF_SQL = f"""
+WITH {_documents}, shown AS (
+    SELECT table_dir, file_path, {_integer("item", "/snapshot-id")} AS snapshot_id,
+           epoch_ms({_integer("item", "/timestamp-ms")}) AS shown_since
+    FROM newest, {_items("doc", "snapshot-log")}
+    WHERE snapshot_id IS NOT NULL AND shown_since <= '2025-10-01'
+    QUALIFY place = max(place) OVER (PARTITION BY table_dir)
+)
+SELECT table_dir, snapshot_id, shown_since,
+       EXISTS (FROM snapshots s WHERE s.file_path = shown.file_path AND s.snapshot_id = shown.snapshot_id) AS is_kept
+FROM shown
+"""
+
 LAKE_SNAPSHOT_ACTIVITY_SQL = f"""
 WITH {_documents}, once AS (
     SELECT * FROM snapshots QUALIFY file_path = max(file_path) OVER (PARTITION BY table_dir, snapshot_id)

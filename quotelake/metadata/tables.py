@@ -1,4 +1,4 @@
-"""The lake's tables and the history of their schemas."""
+"""The lake's tables, the sequence of their documents and the history of their schemas."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +11,16 @@ from quotelake.metadata.documents import (
     identified,
     item_named_by,
     parse_documents,
+    table_dir,
     table_schemas,
 )
+from quotelake.operators.ordered import OrderedGroups, previous
 from quotelake.tables.catalog import FORMAT_PROPERTY
 
 NO_SNAPSHOT = -1
 
+_VERSION_IN_PATH = r"/metadata/([0-9]+)[^/]*\z"
+
 
 def inventory(files: DataFrame) -> DataFrame:
     """One row per table: its files and, from its current document, what kind of table it is."""
@@ -53,6 +57,29 @@ def inventory(files: DataFrame) -> DataFrame:
     return tables.withColumns(known).drop("document")
 
 
+def version_faults(files: DataFrame) -> DataFrame:
+    """Where a table's documents do not form one sequence. Only their paths are read.
+
+    A version is 'forked' if it has several files, as after two writers raced. A range of versions is
+    'missing' if it lies between two that exist; older ones may simply have been cleaned up.
+    """
+    version, before = F.col("version"), F.col("before")
+    numbered = F.regexp_extract("file_path", _VERSION_IN_PATH, 1).try_cast("int").alias("version")
+    versions = files.groupBy(table_dir(), numbered).agg(F.count("*").alias("files")).where(version.isNotNull())
+    in_order = OrderedGroups.of(versions, ["table_dir"], ["version"], size_bound=files.count())
+
+    def fault(name: str, first: Column, last: Column, count: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("fault"), first.alias("first_version"), last.alias("last_version"), count.alias("files")
+        )
+
+    faults = F.array(
+        F.when(F.col("files") > 1, fault("forked", version, version, F.col("files"))),
+        F.when(before < version - 1, fault("missing", before + 1, version - 1, F.lit(0))),
+    )
+    return in_order.add(before=previous(version)).rows().select("table_dir", F.inline(F.array_compact(faults)))
+
+
 def schema_changes(files: DataFrame) -> DataFrame:
     """What changed from each schema of a table to the next. Fields are matched by id."""
     old, new = F.col("old"), F.col("new")

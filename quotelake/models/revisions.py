@@ -9,8 +9,7 @@ has seen few bars.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.measures import measures
-from quotelake.quality.stored_checks import row_faults
+from quotelake.functions.measures import measures, row_faults
 from quotelake.schema import KEY
 from quotelake.sources.conform import conform
 from quotelake.sources.long_feed import DELIVERY_ORDER, is_usable

@@ -4,6 +4,7 @@ A join on the day skips no files by itself. A constant list of days does: it pru
 and, through the files' statistics, row groups.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,11 @@ def listed_days(rows: DataFrame) -> list[date] | None:
     return found if len(found) <= MAX_LISTED_DAYS and None not in found else None
 
 
+def on_days(rows: DataFrame, days: Sequence[date] | None) -> DataFrame:
+    """The `rows` on any of the `days`; all of them if the days could not be listed."""
+    return rows if days is None else rows.where(is_among("trade_date", days))
+
+
 def on_days_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least those `rows` whose day occurs in `wanted`."""
-    days = listed_days(wanted)
-    return rows if days is None else rows.where(is_among("trade_date", days))
+    return on_days(rows, listed_days(wanted))

@@ -4,7 +4,7 @@ All requests are looked up in one join on symbol and day. Tickers are data throu
 become SQL text.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import join_lookup
@@ -18,7 +18,7 @@ def lookup_quotes(checked: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def with_existing_rows(checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add `existing_rows`, the number of rows that `lookup_quotes` would find for the request.
+    """Add `existing_rows`, as many as `lookup_quotes` would find, and their `stored_tickers`.
 
     The stored rows are counted per key first, so a key that is both asked for and stored many
     times costs the sum of the two and not their product.
@@ -28,9 +28,14 @@ def with_existing_rows(checked: DataFrame, stored: DataFrame) -> DataFrame:
     hits = (
         join_lookup(asked, held.groupBy(KEY).agg(F.count("*").alias("copies")), KEY, "inner")
         .groupBy("request_id")
-        .agg(F.sum("copies").alias("existing_rows"))
+        .agg(F.sum("copies").alias("existing_rows"), F.count("*").alias("stored_tickers"))
     )
-    return checked.join(hits, "request_id", "left").fillna({"existing_rows": 0})
+    return checked.join(hits, "request_id", "left").fillna(0, ["existing_rows", "stored_tickers"])
+
+
+def is_loaded(fill_gaps: bool = False) -> Column:
+    """Whether a request can be skipped: if any of its tickers is stored or, to `fill_gaps`, if all are."""
+    return F.col("stored_tickers") >= (F.size("tickers") if fill_gaps else 1)
 
 
 def unstored_keys(checked: DataFrame, stored: DataFrame) -> DataFrame:
@@ -38,7 +43,9 @@ def unstored_keys(checked: DataFrame, stored: DataFrame) -> DataFrame:
 
     The daily load skips a request once any of its tickers is stored, so it never adds these.
     """
-    asked = checked.select("request_id", "trade_date", F.size("tickers").alias("asked"), F.explode("tickers").alias("symbol"))
+    asked = checked.select(
+        "request_id", "trade_date", F.size("tickers").alias("asked"), F.explode("tickers").alias("symbol")
+    )
     missing = join_lookup(asked, stored.select(KEY).distinct(), KEY, "left_anti")
     is_partly_stored = F.count("*").over(Window.partitionBy("request_id")) < F.col("asked")
     return missing.withColumn("skipped", is_partly_stored).drop("asked")

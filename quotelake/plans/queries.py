@@ -3,12 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.operators.pruning import on_days_of
-from quotelake.plans.guard import lookup_quotes, unstored_keys, with_existing_rows
+from quotelake.plans.guard import is_loaded, lookup_quotes, unstored_keys, with_existing_rows
 from quotelake.plans.repair import plan_repairs
-from quotelake.plans.requests import request_table, sound_requests
+from quotelake.plans.requests import request_table, sound_requests, unlisted_tickers
 from quotelake.plans.schedule import market_lists, schedule_coverage
 from quotelake.sources.dataset import read_table
 from quotelake.tables.catalog import store_in_scratch
@@ -19,6 +18,12 @@ def normalize_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return request_table(read_table(spark, sf_dir, "ingest_requests"))
 
 
+def unknown_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the requested tickers that are not listed, which a load would pass over in silence."""
+    requests, listings = read_table(spark, sf_dir, "ingest_requests"), read_table(spark, sf_dir, "listings")
+    return unlisted_tickers(requests, listings, read_table(spark, sf_dir, "feed_bars"))
+
+
 def requested_quotes_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the stored rows for each request's day and tickers."""
     return lookup_quotes(*_requests_and_their_days(spark, sf_dir))
@@ -27,7 +32,7 @@ def requested_quotes_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def count_existing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run only the load's guard: count what is stored of each sound request, fetching nothing."""
     guarded = with_existing_rows(*_requests_and_their_days(spark, sf_dir))
-    return guarded.select("request_id", "trade_date", "existing_rows", (F.col("existing_rows") > 0).alias("is_loaded"))
+    return guarded.select("request_id", "trade_date", "existing_rows", is_loaded().alias("is_loaded"))
 
 
 def skip_if_loaded(spark: SparkSession, sf_dir: str) -> DataFrame:

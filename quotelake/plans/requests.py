@@ -74,3 +74,22 @@ def request_table(requests: DataFrame) -> DataFrame:
             "verdict",
         )
     )
+
+
+def unlisted_tickers(requests: DataFrame, listings: DataFrame, feed: DataFrame) -> DataFrame:
+    """The tickers that are asked for but not listed: how often, when, and whether the feed has them.
+
+    One that `is_quoted` lacks only its listing; any other is most likely mistyped.
+    """
+    asked = (
+        check_requests(requests)
+        .withColumn("symbol", F.explode("tickers"))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("requests"),
+            F.min("submitted_at").alias("first_asked"),
+            F.max("submitted_at").alias("last_asked"),
+        )
+    )
+    quoted = feed.groupBy("symbol").agg(F.lit(True).alias("is_quoted"))
+    return asked.join(listings, "symbol", "left_anti").join(quoted, "symbol", "left").fillna({"is_quoted": False})

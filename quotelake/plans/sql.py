@@ -10,6 +10,14 @@ SELECT request_id, coalesce(ticker_no, 0)::INT AS ticker_no, symbol, r.day AS tr
 FROM requests r LEFT JOIN tickers USING (request_id)
 """
 
+UNKNOWN_TICKERS_SQL = f"""
+WITH {requests}
+SELECT symbol, count(*) AS requests, min(submitted_at) AS first_asked, max(submitted_at) AS last_asked,
+       EXISTS (FROM feed_bars f WHERE f.symbol = t.symbol) AS is_quoted
+FROM tickers t JOIN requests USING (request_id) ANTI JOIN listings USING (symbol)
+GROUP BY symbol
+"""
+
 REQUESTED_QUOTES_LOOKUP_SQL = f"""
 WITH {requests}
 SELECT request_id, {quote_columns}, loaded_at

@@ -1,4 +1,4 @@
-"""How the provider behaves: when its bars arrive, and how it revises them."""
+"""How the provider behaves: whether it answers, when its bars arrive, and how it revises them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +6,48 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import local_time, trade_date_of
 from quotelake.functions.measures import measures
 from quotelake.functions.quoting import is_among
+from quotelake.operators.joins import join_lookup
+from quotelake.operators.latest import first_per_key
 from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, following, place_in_group, previous
 from quotelake.schema import KEY, MEASURES
 from quotelake.sources.long_feed import DELIVERY_ORDER, usable_deliveries
+from quotelake.sources.responses import is_readable, parse_responses
+from quotelake.storage import materialize
 
 # IANA zone names that Java does not list, and a listed zone with the same clock.
 _ZONE_ALIASES = {"EST": "Etc/GMT+5", "HST": "Etc/GMT+10", "MST": "Etc/GMT+7", "ROC": "Asia/Taipei"}
 
 
+def daily_reliability(responses: DataFrame) -> DataFrame:
+    """Per day: the calls, those that ended in an error or an unreadable answer, and what retries saved."""
+    has_failed, is_retry = F.isnotnull("error_text"), F.col("attempt") > 1
+    return (
+        parse_responses(responses)
+        .groupBy(F.col("received_at").cast("date").alias("day"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(has_failed).alias("errors"),
+            F.count_if(~has_failed & ~is_readable()).alias("unreadable"),
+            F.count_if(is_retry).alias("retries"),
+            F.count_if(is_retry & is_readable()).alias("answered_retries"),
+        )
+    )
+
+
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The files that repeat an earlier one's format, ticker and text, each with that `original_id`.
+
+    Files are compared by a digest of their whole text, so no text is shuffled. Empty ones do not count.
+    """
+    content = ["file_format", "ticker", "digest"]
+    digests = files.where("body != ''").withColumn("digest", F.sha2("body", 256))
+    digests = materialize(digests.select("file_id", "landed_at", *content))
+    originals = first_per_key(digests, content, "landed_at", "file_id").withColumnsRenamed(
+        {"file_id": "original_id", "landed_at": "first_landed_at"}
+    )
+    return join_lookup(digests, originals, content).where("file_id != original_id").drop("digest")
+
+
 def arrival_histogram(feed: DataFrame, listings: DataFrame) -> DataFrame:
     """How many bars first arrived how many days late and at which hour, by the market's clock.
 

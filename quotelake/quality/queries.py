@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.quality.feed_checks import arrival_histogram, revision_history
-from quotelake.quality.stored_checks import closed_weekdays, missing_ranges, reconcile, validate_days
+from quotelake.operators.frames import spread
+from quotelake.quality.feed_checks import arrival_histogram, daily_reliability, repeated_files, revision_history
+from quotelake.quality.stored_checks import closed_weekdays, missing_ranges, reconcile, unchanged_runs, validate_days
 from quotelake.sources.dataset import read_table
+from quotelake.sources.stored import stored_bars
 from quotelake.tables.catalog import store_in_scratch
 
 
@@ -13,6 +15,11 @@ def quote_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validate_days(read_table(spark, sf_dir, "stock_prices"))
 
 
+def stale_quote_runs(spark: SparkSession, sf_dir: str, min_bars: int = 3) -> DataFrame:
+    """Find the stretches in which a symbol's close stood still, as when a feed repeats an old value."""
+    return unchanged_runs(stored_bars(spark, sf_dir), min_bars)
+
+
 def feed_store_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reconcile the stored quotes with the provider's final bars, day by day."""
     return reconcile(read_table(spark, sf_dir, "feed_bars"), read_table(spark, sf_dir, "stock_prices"))
@@ -29,6 +36,16 @@ def market_holidays(spark: SparkSession, sf_dir: str) -> DataFrame:
     return closed_weekdays(read_table(spark, sf_dir, "listings"), read_table(spark, sf_dir, "feed_bars"))
 
 
+def provider_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each day's provider calls, errors and unreadable answers, and the retries that helped."""
+    return daily_reliability(spread(read_table(spark, sf_dir, "feed_responses"), "response_id"))
+
+
+def duplicate_landed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the files that landed again under a new id, whose lines a load would take twice."""
+    return repeated_files(read_table(spark, sf_dir, "feed_files"))
+
+
 def feed_delivery_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure when bars first arrive, by each market's clock, to choose a safe time to load."""
     return arrival_histogram(read_table(spark, sf_dir, "feed_bars"), read_table(spark, sf_dir, "listings"))

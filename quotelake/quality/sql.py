@@ -1,14 +1,10 @@
 """DuckDB statements of what the quality reports return, which the tests compare them with."""
 
-from quotelake.sources.sql import feed, measure_columns, nan_made_null, stored
+from quotelake.sources.sql import feed, measure_columns, nan_made_null, responses, rule_counts, stored
 
 QUOTE_QUALITY_REPORT_SQL = f"""
 SELECT trade_date, count(*) AS stored_rows, count(*) - count(DISTINCT symbol) AS surplus_rows,
-       count(*) FILTER (list_count([{measure_columns}]) < 6) AS incomplete_rows,
-       count(*) FILTER (open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 OR adj_close <= 0) AS non_positive_rows,
-       count(*) FILTER (low > high) AS inverted_rows,
-       count(*) FILTER (open < low OR open > high OR close < low OR close > high) AS out_of_range_rows,
-       count(*) FILTER (volume < 0) AS negative_volume_rows,
+       {rule_counts},
        isodow(trade_date) > 5 AS is_weekend,
        NOT is_weekend AND surplus_rows + incomplete_rows + non_positive_rows + inverted_rows
                           + out_of_range_rows + negative_volume_rows = 0 AS passed
@@ -16,6 +12,19 @@ FROM (SELECT * REPLACE ({nan_made_null}) FROM stock_prices)
 GROUP BY trade_date
 """
 
+STALE_QUOTE_RUNS_SQL = f"""
+WITH {stored}, numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date)
+              - row_number() OVER (PARTITION BY symbol, close ORDER BY trade_date) AS run
+    FROM stored_bars
+    WHERE isfinite(close) AND close > 0
+)
+SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS bars, close
+FROM numbered
+GROUP BY symbol, close, run
+HAVING bars >= 3
+"""
+
 FEED_STORE_RECONCILIATION_SQL = f"""
 WITH {feed}, {stored}, compared AS (
     SELECT symbol, trade_date, theirs, ours,
@@ -64,6 +73,27 @@ GROUP BY market, trade_date
 HAVING NOT bool_or(session = trade_date)
 """
 
+PROVIDER_RELIABILITY_SQL = f"""
+WITH {responses}, judged AS (
+    SELECT response_id, verdict IN ('empty', 'wide', 'flat') AS is_readable FROM verdicts
+)
+SELECT received_at::DATE AS day, count(*) AS calls, count(error_text) AS errors,
+       count(*) FILTER (error_text IS NULL AND NOT is_readable) AS unreadable,
+       count(*) FILTER (attempt > 1) AS retries,
+       count(*) FILTER (attempt > 1 AND is_readable) AS answered_retries
+FROM feed_responses JOIN judged USING (response_id)
+GROUP BY day
+"""
+
+DUPLICATE_LANDED_FILES_SQL = """
+SELECT file_id, landed_at, file_format, ticker,
+       first(file_id) OVER copies AS original_id, first(landed_at) OVER copies AS first_landed_at
+FROM feed_files
+WHERE body <> ''
+WINDOW copies AS (PARTITION BY file_format, ticker, body ORDER BY landed_at, file_id)
+QUALIFY file_id <> original_id
+"""
+
 FEED_DELIVERY_LAG_SQL = f"""
 WITH {feed}, zones AS (
     SELECT symbol, time_zone AS zone FROM listings WHERE time_zone IN (SELECT name FROM pg_timezone_names())

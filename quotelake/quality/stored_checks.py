@@ -3,28 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.analytics.series import by_symbol
 from quotelake.functions.dates import each_weekday, is_weekday
-from quotelake.functions.measures import is_inverted, measures, without_nan
-from quotelake.functions.numbers import is_finite
+from quotelake.functions.measures import measures, row_faults, without_nan
+from quotelake.functions.numbers import is_finite, is_finite_positive
 from quotelake.plans.repair import with_stored_days
-from quotelake.schema import KEY, MEASURES, PRICES
+from quotelake.schema import KEY
 from quotelake.sources.long_feed import final_bars, usable_deliveries
 from quotelake.sources.stored import latest_loads
 from quotelake.storage import materialize
 
 
-def row_faults() -> dict[str, Column]:
-    """Each rule's name, and the condition under which a bar without NaN breaks it."""
-    low, high = F.col("low"), F.col("high")
-    return {
-        "incomplete_rows": F.greatest(*(F.isnull(name) for name in MEASURES)),
-        "non_positive_rows": F.least(*PRICES) <= 0,
-        "inverted_rows": is_inverted(),
-        "out_of_range_rows": (F.least("open", "close") < low) | (F.greatest("open", "close") > high),
-        "negative_volume_rows": F.col("volume") < 0,
-    }
-
-
 def validate_days(stored: DataFrame) -> DataFrame:
     """Per day, the surplus rows and those that break each rule, and whether the day has passed."""
     faults, weekday = row_faults(), is_weekday(F.col("trade_date"))
@@ -41,6 +30,29 @@ def validate_days(stored: DataFrame) -> DataFrame:
     return days.withColumns({"is_weekend": ~weekday, "passed": weekday & is_clean})
 
 
+def unchanged_runs(bars: DataFrame, min_bars: int) -> DataFrame:
+    """Each symbol's runs of at least `min_bars` usable bars in a row that all have the same close.
+
+    `bars` has one row per symbol and day, so the calendar bounds the window.
+    """
+    close = F.col("close")
+    has_moved = ~close.eqNullSafe(F.lag(close).over(by_symbol()))
+    return (
+        bars.where(is_finite_positive(close))
+        .withColumn("has_moved", has_moved)
+        .withColumn("run", F.count_if("has_moved").over(by_symbol()))
+        .groupBy("symbol", "run")
+        .agg(
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.count("*").alias("bars"),
+            F.max(close).alias("close"),
+        )
+        .where(F.col("bars") >= min_bars)
+        .drop("run")
+    )
+
+
 def reconcile(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Per day, how the stored bars compare with the feed's final ones, and the worst close."""
     provided = final_bars(usable_deliveries(feed)).select(*KEY, measures().alias("theirs"))

@@ -13,15 +13,24 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording where each column expression was written costs several calls to the JVM apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and streams repeat the same small plans. These two let them keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # A local disk lists folders faster than a job to list them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
-def build_session(
-    cores: int | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. With `cores` it is local, with as many shuffle partitions."""
     builder = SparkSession.builder.appName("quotelake").config(map=_SETTINGS)
     if cores:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

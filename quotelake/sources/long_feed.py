@@ -21,6 +21,11 @@ def deliveries(feed: DataFrame) -> DataFrame:
     return conform(feed, keep=[*DELIVERY_ORDER, "channel"])
 
 
+def channel_name() -> Column:
+    """The route that a delivery came by, with a name for an unknown one."""
+    return F.coalesce("channel", F.lit("(none)"))
+
+
 def is_usable() -> Column:
     """Whether a conformed delivery has a symbol, a day and at least one measure."""
     return F.col("symbol").isNotNull() & F.col("trade_date").isNotNull() & has_measure()

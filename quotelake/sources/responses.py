@@ -16,7 +16,8 @@ from quotelake.operators.latest import first_per_key
 from quotelake.schema import MEASURES, PROVIDER_MEASURES
 from quotelake.sources.measure_cells import MEASURE_MEMBERS, json_cells, read_cells
 
-READABLE = ["wide", "flat"]
+# The verdicts on an answer that has bars.
+SHAPES = ["wide", "flat"]
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -36,9 +37,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return with_computed(responses, verdict=verdict).drop("_elements", "body")
 
 
+def is_readable() -> Column:
+    """Whether a parsed response can be loaded. An empty array is a sound answer."""
+    return F.col("verdict").isin("empty", *SHAPES)
+
+
 def readable_responses(responses: DataFrame) -> DataFrame:
-    """The responses that can be loaded, with their `bars`. An empty array is a sound answer."""
-    parsed = parse_responses(responses).where(F.col("verdict").isin("empty", *READABLE))
+    """The responses that can be loaded, with their `bars`."""
+    parsed = parse_responses(responses).where(is_readable())
     return parsed.select("request_id", "response_id", "attempt", "received_at", "bars")
 
 
@@ -79,7 +85,7 @@ def requested_bars(days: int) -> Column:
 
 def audit_shapes(responses: DataFrame) -> DataFrame:
     """Each response's verdict and, if it has bars, their days, number and absent fields."""
-    bars, has_bars = F.col("bars"), F.col("verdict").isin(READABLE)
+    bars, has_bars = F.col("bars"), F.col("verdict").isin(SHAPES)
     absent = F.filter(
         F.lit(list(PROVIDER_MEASURES)), lambda _, place: F.exists(bars, lambda bar: bar["absent"][place])
     )

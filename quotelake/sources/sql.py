@@ -30,6 +30,14 @@ def json_measures(bar: str) -> str:
 
 provider_names = "['Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume']"
 
+# How many rows without NaN break each validation rule.
+rule_counts = f"""
+    count(*) FILTER (list_count([{measure_columns}]) < 6) AS incomplete_rows,
+    count(*) FILTER (open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 OR adj_close <= 0) AS non_positive_rows,
+    count(*) FILTER (low > high) AS inverted_rows,
+    count(*) FILTER (open < low OR open > high OR close < low OR close > high) AS out_of_range_rows,
+    count(*) FILTER (volume < 0) AS negative_volume_rows"""
+
 # Defines requests(request_id, submitted_at, day) and tickers(request_id, day, symbol, ticker_no).
 requests = r"""
 requests AS (
@@ -115,9 +123,10 @@ readable AS (
     SELECT * FROM asked_bars SEMI JOIN answers USING (response_id) WHERE trade_date = day
 )"""
 
-_wide_bars = f"""
+# Defines bars, those of the wide feed, each with the reason why it cannot be loaded, if any.
+wide_feed = f"""
 ticker_structs AS (
-    SELECT download_id, bar_ts::DATE AS trade_date, upper(ticker) AS symbol, unnest(bar)
+    SELECT download_id, fetched_at, bar_ts::DATE AS trade_date, upper(ticker) AS symbol, unnest(bar)
     FROM (UNPIVOT feed_wide ON COLUMNS(* EXCLUDE (download_id, fetched_at, bar_ts))
           INTO NAME ticker VALUE bar)
 ), cleaned AS (
@@ -130,10 +139,10 @@ ticker_structs AS (
     WHERE coalesce({measure_columns}) IS NOT NULL
 )"""
 
-UNPIVOT_WIDE_FEED_SQL = f"WITH {_wide_bars} SELECT download_id, {quote_columns} FROM bars WHERE reason IS NULL"
+UNPIVOT_WIDE_FEED_SQL = f"WITH {wide_feed} SELECT download_id, {quote_columns} FROM bars WHERE reason IS NULL"
 
 WIDE_FEED_REJECTS_SQL = f"""
-WITH {_wide_bars}
+WITH {wide_feed}
 SELECT download_id, trade_date, symbol, reason FROM bars WHERE reason IS NOT NULL
 """
 

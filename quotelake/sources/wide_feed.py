@@ -1,15 +1,18 @@
 """The wide feed: one row per day, with one struct of measures per ticker."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from quotelake.errors import SchemaMismatch
 from quotelake.functions.dates import trade_date_of
 from quotelake.functions.measures import has_measure
 from quotelake.functions.numbers import nan_to_null, whole_from_double
 from quotelake.functions.quoting import quote_name
-from quotelake.schema import MEASURES, PRICES, PROVIDER_MEASURES
+from quotelake.schema import MEASURES, PROVIDER_MEASURES
 from quotelake.sources.conform import require_columns
 
 
@@ -20,42 +23,39 @@ def unpivot_tickers(feed: DataFrame, time_column: str = "bar_ts") -> DataFrame:
     'date' for one without a day and 'volume' for one whose volume is no whole number.
     """
     require_columns(feed, time_column)
-    tickers = [field for field in feed.schema if isinstance(field.dataType, StructType)]
-    if not tickers:
+    others, tickers_by_type = [], defaultdict(list)
+    for field in feed.schema:
+        if isinstance(field.dataType, StructType):
+            tickers_by_type[field.dataType].append(F.col(quote_name(field.name)).alias(field.name.upper()))
+        else:
+            others.append(quote_name(field.name))
+    if not tickers_by_type:
         raise SchemaMismatch(f"no column holds a ticker's measures; found {feed.columns}")
-    others = [quote_name(field.name) for field in feed.schema if field not in tickers]
-    bars = feed.select(*others, F.inline(F.array(*map(_bar, tickers)))).where(has_measure())
-
-    moment, volume = F.col(quote_name(time_column)), F.col("whole_volume")
-    return bars.select(
-        *(name for name in others if name != quote_name(time_column)),
-        trade_date_of(moment).alias("trade_date"),
-        *PRICES,
-        volume.alias("volume"),
-        "symbol",
-        F.when(moment.isNull(), "date")
-        .when(F.col("volume").isNotNull() & volume.isNull(), "volume")
-        .alias("reason"),
-    )
-
 
-def _bar(ticker: StructField) -> Column:
-    """A ticker's six measures as doubles, whether it names them as the provider or we do.
-
-    `whole_volume` is the exact volume: an integer one does not pass through a double.
-    """
-    column = F.col(quote_name(ticker.name))
-    given = {PROVIDER_MEASURES.get(field.name, field.name): field for field in ticker.dataType}
-
-    def as_double(name: str) -> Column:
-        return nan_to_null((column[given[name].name] if name in given else F.lit(None)).cast("double"))
-
-    if "volume" in given and isinstance(given["volume"].dataType, IntegralType):
-        whole_volume = column[given["volume"].name].cast("bigint")
-    else:
-        whole_volume = whole_from_double(as_double("volume"))
-    return F.struct(
-        F.lit(ticker.name.upper()).alias("symbol"),
-        *(as_double(name).alias(name) for name in MEASURES),
-        whole_volume.alias("whole_volume"),
+    # Only structs of one type can share a column. Most feeds have just one type.
+    parts = (
+        _typed_bars(feed.unpivot(others, tickers, "symbol", "bar"), bar_type, time_column)
+        for bar_type, tickers in tickers_by_type.items()
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _typed_bars(rows: DataFrame, bar_type: StructType, time_column: str) -> DataFrame:
+    """Replace the struct `bar`, whose fields go by the provider's names or ours, by the measures."""
+    fields = {PROVIDER_MEASURES.get(field.name, field.name): field for field in bar_type}
+    has_integer_volume = "volume" in fields and isinstance(fields["volume"].dataType, IntegralType)
+
+    def measure(name: str) -> Column:
+        value = F.col(f"bar.{quote_name(fields[name].name)}") if name in fields else F.lit(None)
+        # An integer volume must not pass through a double, which holds only 53 bits.
+        return value if name == "volume" and has_integer_volume else nan_to_null(value.cast("double"))
+
+    day, given = trade_date_of(F.col(quote_name(time_column))), F.col("volume")
+    volume = given.cast("bigint") if has_integer_volume else whole_from_double(given)
+    reason = F.when(day.isNull(), "date").when(given.isNotNull() & volume.isNull(), "volume")
+    return (
+        rows.withColumns({name: measure(name) for name in MEASURES})
+        .where(has_measure())
+        .withColumns({"trade_date": day, "volume": volume, "reason": reason})
+        .drop("bar", time_column)
     )

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.functions.dates import timestamp_literal
 from quotelake.sources.dataset import table_schema
@@ -21,13 +22,17 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(folder)
 
 
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream from its checkpoint until it has taken all that had landed at its start."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 def drain(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame], None]) -> None:
     """Process all that has landed since the checkpoint, batch by batch, and stop.
 
     After a crash Spark gives the unfinished batch again, so `process` must be idempotent.
     """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.foreachBatch(lambda batch, _: process(batch)).start().awaitTermination()
+    run_to_end(stream.writeStream.foreachBatch(lambda batch, _: process(batch)), checkpoint)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.dates import hour_start, timestamp_literal
 from quotelake.operators.joins import join_lookup
-from quotelake.sources.long_feed import deliveries, is_usable
+from quotelake.sources.long_feed import channel_name, deliveries, is_usable
 from quotelake.streaming.landing import drain, read_landing
 from quotelake.streaming.period_table import PeriodTable
 
@@ -28,7 +28,7 @@ def stream_arrivals(
         seen.period_of(received),
         "bar_id",
         hour_start(received).alias("window_start"),
-        F.coalesce("channel", F.lit("(none)")).alias("channel"),
+        channel_name().alias("channel"),
         (~is_usable()).alias("unusable"),
         (F.datediff(received.cast("date"), "trade_date") > 1).alias("late"),
     )

@@ -13,7 +13,7 @@ from quotelake.ingest.load import working_copy
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.dataset import read_table
 from quotelake.storage import scratch_folder
-from quotelake.streaming import bars, monitors
+from quotelake.streaming import bars, bursts, monitors
 from quotelake.streaming.landing import Recording, replay
 from quotelake.streaming.period_table import PeriodTable
 from quotelake.versioning.table import VersionedTable
@@ -81,6 +81,15 @@ def stream_arrival_monitor(spark: SparkSession, sf_dir: str, waves: int = 2) ->
     return hours.read().drop("period")
 
 
+def stream_delivery_bursts(spark: SparkSession, sf_dir: str, waves: int = 2) -> DataFrame:
+    """Announce each burst of deliveries once its channel has fallen silent, so that a load can start."""
+    run = _Run(spark, sf_dir)
+    feed, finished = run.recording(), run.folder("bursts")
+    for _ in replay([feed], waves):
+        bursts.stream_finished_bursts(spark, feed.folder, finished, run.checkpoint)
+    return bursts.read_bursts(spark, finished)
+
+
 def stream_request_timeouts(spark: SparkSession, sf_dir: str, waves: int = 2) -> DataFrame:
     """Match the stream of requests with that of answers, and flag requests left unanswered."""
     run = _Run(spark, sf_dir)

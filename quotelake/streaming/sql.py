@@ -32,6 +32,21 @@ FROM deliveries
 GROUP BY 1, 2
 """
 
+STREAM_DELIVERY_BURSTS_SQL = """
+WITH arrivals AS (
+    SELECT coalesce(channel, '(none)') AS channel, received_at, date_trunc('minute', received_at) AS moment, bar_ts
+    FROM feed_bars
+), starts AS (
+    SELECT channel, moment FROM (SELECT DISTINCT channel, moment FROM arrivals)
+    QUALIFY coalesce(moment > lag(moment) OVER (PARTITION BY channel ORDER BY moment) + INTERVAL 30 MINUTES, true)
+)
+SELECT a.channel, min(received_at) AS first_at, max(received_at) AS last_at, count(*) AS feed_rows,
+       max(bar_ts::DATE) AS newest_trade_date
+FROM arrivals a ASOF JOIN starts s ON a.channel = s.channel AND a.moment >= s.moment
+GROUP BY a.channel, s.moment
+HAVING max(a.moment) + INTERVAL 30 MINUTES <= (SELECT max(moment) FROM arrivals) - INTERVAL 60 MINUTES
+"""
+
 STREAM_REQUEST_TIMEOUTS_SQL = """
 WITH timely AS (
     SELECT * FROM ingest_requests JOIN feed_responses USING (request_id)

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from pyspark.sql.types import StructType
 from quotelake.errors import SchemaMismatch, TableNotFound
 from quotelake.functions.dates import month_start
 from quotelake.functions.quoting import is_among, quote_name, quote_text
-from quotelake.operators.pruning import listed_days
-from quotelake.schema import STORED_SCHEMA
+from quotelake.operators.joins import join_lookup
+from quotelake.operators.pruning import listed_days, on_days
+from quotelake.schema import KEY, STORED_SCHEMA
 from quotelake.sources.conform import require_columns
 from quotelake.storage import Folder, scratch_folder
 
@@ -40,7 +42,7 @@ class Table:
 
     spark: SparkSession
     name: str
-    partition_by: Sequence[str]
+    partition_by: tuple[str, ...]
 
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> Table:
@@ -53,11 +55,20 @@ class Table:
         return cls(spark, name, tuple(partition_by))
 
     @classmethod
-    def ensure(cls, spark: SparkSession, name: str, *layout, **options) -> Table:
+    def ensure(
+        cls,
+        spark: SparkSession,
+        name: str,
+        schema: StructType = STORED_SCHEMA,
+        partition_by: Sequence[str] = BY_MONTH,
+        *,
+        file_format: str = "parquet",
+        location: str | None = None,
+    ) -> Table:
         """Open the table and leave it as it is; `create` it from the other arguments if missing."""
         if spark.catalog.tableExists(name):
             return cls.open(spark, name)
-        return cls.create(spark, name, *layout, **options)
+        return cls.create(spark, name, schema, partition_by, file_format=file_format, location=location)
 
     @classmethod
     def create(
@@ -76,6 +87,9 @@ class Table:
         The table takes over any files at its `location`, so a catalog that lives only as long as
         the session can be given the same table again.
         """
+        found = layout_of(Folder(spark, location)) if location else None
+        if found not in (None, tuple(partition_by)):
+            raise SchemaMismatch(f"the files at {location} are partitioned by {list(found)}")
         if "." in name:
             ensure_database(spark, name.rpartition(".")[0])
         columns = schema.toNullable().toDDL() + (f", {MONTH} DATE" if MONTH in partition_by else "")
@@ -87,7 +101,7 @@ class Table:
         if location:
             clauses.append(f"LOCATION {quote_text(Folder(spark, location).make().full_uri())}")
         spark.sql(f"CREATE TABLE {_identifier(name)} {' '.join(clauses)}")
-        if location and partition_by and Folder(spark, location).names():
+        if found:
             spark.catalog.recoverPartitions(name)
         return cls(spark, name, tuple(partition_by))
 
@@ -104,12 +118,8 @@ class Table:
 
     def read_days_of(self, wanted: DataFrame) -> DataFrame:
         """At least the rows whose day occurs in `wanted`. Other partitions are not opened."""
-        rows, days = self._scan(), listed_days(wanted)
-        if days is not None:
-            rows = rows.where(is_among("trade_date", days))
-            if MONTH in self.partition_by:
-                rows = rows.where(is_among(MONTH, {day.replace(day=1) for day in days}))
-        return rows.drop(MONTH)
+        days = listed_days(wanted)
+        return on_days(self._scan(days), days).drop(MONTH)
 
     def append(self, rows: DataFrame, **measures: Column) -> dict[str, int]:
         """Add `rows`, bound by column name; no file is written if there are none.
@@ -123,8 +133,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> dict[str, int]:
         """Put `rows` in place of the partitions they fall in. No other file is touched."""
-        if not self.partition_by:
-            raise SchemaMismatch(f"{self.name} has no partitions to replace")
+        self._require_partitions()
         details = self.spark.sql(f"DESCRIBE EXTENDED {_identifier(self.name)}").collect()
         detail = {row.col_name: row.data_type for row in details}
         batch, observed = self._arranged(rows, {})
@@ -134,9 +143,31 @@ class Table:
         self.spark.catalog.recoverPartitions(self.name)
         return self._report("rewritten", observed)
 
-    def _scan(self) -> DataFrame:
+    def replace_matching(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put `rows` in place of the rows with the same `keys` in the partitions they fall in.
+
+        Only those partitions are rewritten. `rows` is read more than once, so it should be stored.
+        """
+        self._require_partitions()
+        touched = self._with_month(rows).select(*self.partition_by).distinct()
+        stored = self._scan(listed_days(rows)).join(touched, list(self.partition_by), "left_semi").drop(MONTH)
+        others = join_lookup(stored, rows.select(*keys).distinct(), keys, "left_anti")
+        self.replace_partitions(others.union(rows.select(others.columns)))
+
+    def _require_partitions(self) -> None:
+        if not self.partition_by:
+            raise SchemaMismatch(f"{self.name} has no partitions to replace")
+
+    def _scan(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The table with its hidden column: all of it, or the partitions that could hold `days`."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.read.option("ignoreCorruptFiles", "false").table(self.name)
+        rows = self.spark.read.option("ignoreCorruptFiles", "false").table(self.name)
+        if days is not None and MONTH in self.partition_by:
+            rows = rows.where(is_among(MONTH, {day.replace(day=1) for day in days}))
+        return on_days(rows, days) if "trade_date" in self.partition_by else rows
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MONTH, month_start(F.col("trade_date"))) if MONTH in self.partition_by else rows
 
     def _arranged(self, rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
         """Lay a batch out for writing, with each file sorted by day and symbol.
@@ -147,8 +178,7 @@ class Table:
         """
         columns = self.spark.table(self.name).columns
         require_columns(rows, *(name for name in columns if name != MONTH))
-        if MONTH in columns:
-            rows = rows.withColumn(MONTH, month_start(F.col("trade_date")))
+        rows = self._with_month(rows)
         if set(self.partition_by) - {MONTH}:
             rows = rows.hint("rebalance", *self.partition_by)
         observed = Observation()
@@ -165,6 +195,15 @@ class Table:
         return counts
 
 
+def layout_of(folder: Folder) -> tuple[str, ...] | None:
+    """The partition columns of the files in a table's folder; None if there is nothing in it."""
+    names = folder.names()
+    if not names:
+        return None
+    column, is_partition, _ = names[0].partition("=")
+    return (column, *(layout_of(folder / names[0]) or ())) if is_partition else ()
+
+
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the database if it is missing. Its tables then lie under `location`."""
     place = f" LOCATION {quote_text(location)}" if location else ""

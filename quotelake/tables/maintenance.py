@@ -13,6 +13,7 @@ from quotelake.functions.measures import measures, without_nan
 from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.long_feed import final_bars, usable_deliveries
 from quotelake.sources.stored import latest_loads
+from quotelake.storage import materialize
 from quotelake.tables.catalog import BY_DAY, BY_MONTH, Table
 
 log = logging.getLogger(__name__)
@@ -60,6 +61,20 @@ def upsert(stored: DataFrame, feed: DataFrame, new_table_name: str) -> Rewrite:
     return Rewrite(table, table.append(merged, **counts))
 
 
+def upsert_in_place(table: Table, feed: DataFrame) -> dict[str, int]:
+    """Merge a batch of the feed into a partitioned table, and count the bars 'inserted' and 'updated'.
+
+    Only the batch's days are read, and only the partitions in which a bar changes are rewritten, so
+    the cost follows the batch and not the table.
+    """
+    merged = merge_corrections(table.read_days_of(usable_deliveries(feed)), feed)
+    changes = materialize(merged.where("action != 'kept'"))
+    counts = dict(changes.groupBy("action").count().collect())
+    if counts:
+        table.replace_matching(changes, KEY)
+    return {"inserted": 0, "updated": 0} | counts
+
+
 def compact(stored: DataFrame, new_table_name: str) -> Rewrite:
     """Write each bar once, as last loaded, into a new table with few, large files per month.
 
@@ -85,10 +100,15 @@ def compact(stored: DataFrame, new_table_name: str) -> Rewrite:
 def restate_days(table: Table, feed: DataFrame, start: date, end: date) -> int:
     """Replace each day from `start` to `end` that the feed has bars for by those bars.
 
-    The table must be partitioned by day; the files of all other days stay as they are. Returns the
-    number of rows written.
+    In a table partitioned by day, the files of all other days stay as they are. In one partitioned by
+    month, the months of those days are rewritten. Returns the number of bars put in.
     """
-    if tuple(table.partition_by) != BY_DAY:
-        raise QuoteLakeError(f"{table.name} is not partitioned by day, so no day can be replaced")
     bars = final_bars(usable_deliveries(feed).where(F.col("trade_date").between(start, end)))
-    return table.replace_partitions(bars.withColumn("loaded_at", F.col("received_at")))["rows"]
+    bars = bars.withColumn("loaded_at", F.col("received_at"))
+    if table.partition_by == BY_DAY:
+        return table.replace_partitions(bars)["rows"]
+    if table.partition_by != BY_MONTH:
+        raise QuoteLakeError(f"{table.name} is not partitioned by day or by month, so no day can be replaced")
+    bars = materialize(bars)
+    table.replace_matching(bars, ["trade_date"])
+    return bars.count()

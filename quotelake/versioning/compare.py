@@ -73,7 +73,8 @@ class _Branches:
         self.heads = live.where(F.col("branch") != main)
         self.lineages = catalog.graph.lineages(self.heads)
         self.main_rows = rows.where("on_main")
-        self.own_rows = rows.where("NOT on_main").drop("on_main").join(self.lineages, "commit_id")
+        self.off_main = rows.where("NOT on_main").drop("on_main")
+        self.own_rows = self.off_main.join(self.lineages, "commit_id")
 
     def conflicts(self) -> DataFrame:
         """Each branch has one row per key before the join, so repeats do not multiply."""
@@ -81,7 +82,8 @@ class _Branches:
         own = latest_per_key(self.own_rows, ["branch", *KEY], "commit_id").withColumnsRenamed(renames)
         shared = self.lineages.withColumn("shared", F.lit(True))
         both = (
-            self.main_rows.join(own, KEY)
+            on_days_of(self.main_rows, self.off_main)
+            .join(own, KEY)
             .join(shared, ["branch", "commit_id"], "left")
             .groupBy(*own.columns)
             .agg(*_current_bar("main", F.col("shared").isNull()), *_current_bar("base", F.col("shared")))

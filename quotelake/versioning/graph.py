@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.quoting import is_among
@@ -20,12 +21,18 @@ from quotelake.operators.reach import reach
 MAX_LOADED_COMMITS = 50_000
 MAX_LOADED_PAIRS = 250_000
 
-_LINKS = ["commit_id", "parent_id", "merge_parent_id"]
+
+class Link(NamedTuple):
+    """A commit and the parents that it names."""
+
+    commit_id: int
+    parent_id: int | None
+    merge_parent_id: int | None
 
 
 def commit_graph(commits: DataFrame, max_loaded: int = MAX_LOADED_COMMITS) -> CommitGraph:
     """The graph of a commit table: loaded if it proves small, else worked on by joins."""
-    links = commits.select(_LINKS).take(max_loaded + 1)
+    links = [Link(*row) for row in commits.select(*Link._fields).orderBy("commit_id").take(max_loaded + 1)]
     return LoadedGraph(commits, links) if len(links) <= max_loaded else CommitGraph(commits)
 
 
@@ -33,16 +40,27 @@ class CommitGraph:
     """A graph of any size, traversed by Spark."""
 
     def __init__(self, commits: DataFrame):
-        self.commits = commits.select(_LINKS)
+        self.commits = commits.select(*Link._fields)
         self.spark = commits.sparkSession
 
+    def grown_to(self, commits: DataFrame, new_links: Sequence[Link]) -> CommitGraph:
+        """The graph of `commits`, which are this graph's and the `new_links`."""
+        return CommitGraph(commits)
+
+    def edges(self) -> DataFrame:
+        """(commit_id, parent) for each parent that exists."""
+        parents = F.explode(F.array("parent_id", "merge_parent_id")).alias("parent")
+        known = self.commits.select(F.col("commit_id").alias("parent"))
+        edges = self.commits.select("commit_id", parents).join(known, "parent", "left_semi")
+        return edges.select("commit_id", "parent")
+
     def lineages(self, heads: DataFrame) -> DataFrame:
         """Expand rows of (labels..., commit_id) to every commit that each label's heads reach."""
         labels = [name for name in heads.columns if name != "commit_id"]
         seeds = heads.join(self.commits, "commit_id", "left_semi").select(
             F.struct(*labels).alias("origin"), F.col("commit_id").alias("node")
         )
-        reached = reach(self._edges().toDF("source", "target"), seeds)
+        reached = reach(self.edges().toDF("source", "target"), seeds)
         return reached.select("origin.*", F.col("node").alias("commit_id"))
 
     def flag(self, rows: DataFrame, **heads: int | None) -> DataFrame:
@@ -68,7 +86,7 @@ class CommitGraph:
 
     def depths(self) -> DataFrame:
         """(commit_id, steps_to_root) for the commits that lead to one without parents."""
-        edges = self._edges()
+        edges = self.edges()
         roots = self.commits.join(edges, "commit_id", "left_anti")
         seeds = roots.select(F.lit(0).alias("origin"), F.col("commit_id").alias("node"))
         reached = reach(edges.toDF("target", "source").select("source", "target"), seeds)
@@ -80,7 +98,7 @@ class CommitGraph:
         Gives each commit its `chain`, named by the first commit, and the commit `before` it there.
         A parent's chain goes on with its highest child.
         """
-        first_parents = self._edges().join(self.commits, "commit_id").where("parent = parent_id")
+        first_parents = self.edges().join(self.commits, "commit_id").where("parent = parent_id")
         links = (
             first_parents.where("parent < commit_id")
             .groupBy(F.col("parent").alias("before"))
@@ -106,13 +124,6 @@ class CommitGraph:
             .agg(F.min("since").alias("since"))
         )
 
-    def _edges(self) -> DataFrame:
-        """(commit_id, parent) for each parent that exists."""
-        parents = F.explode(F.array("parent_id", "merge_parent_id")).alias("parent")
-        known = self.commits.select(F.col("commit_id").alias("parent"))
-        edges = self.commits.select("commit_id", parents).join(known, "parent", "left_semi")
-        return edges.select("commit_id", "parent")
-
 
 class LoadedGraph(CommitGraph):
     """The same answers for a graph whose ids fit in memory, as they do for most tables.
@@ -120,14 +131,19 @@ class LoadedGraph(CommitGraph):
     A lineage is then a constant list of ids, which lets a scan skip the files of other commits.
     """
 
-    def __init__(self, commits: DataFrame, links: Sequence[Row]):
+    def __init__(self, commits: DataFrame, links: Sequence[Link]):
         super().__init__(commits)
+        self._links = links
         self._first_parent = {commit_id: parent for commit_id, parent, _ in links}
         self._parents = {
             commit_id: [parent for parent in parents if parent in self._first_parent]
             for commit_id, *parents in links
         }
 
+    def grown_to(self, commits: DataFrame, new_links: Sequence[Link]) -> CommitGraph:
+        links = [*self._links, *new_links]
+        return LoadedGraph(commits, links) if len(links) <= MAX_LOADED_COMMITS else CommitGraph(commits)
+
     def lineages(self, heads: DataFrame) -> DataFrame:
         labels = [name for name in heads.columns if name != "commit_id"]
         heads = heads.select(*labels, "commit_id").where("commit_id IS NOT NULL")

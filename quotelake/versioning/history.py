@@ -7,9 +7,9 @@ branch or tag. A version shows the rows of the commits in its lineage, so it is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ from quotelake.operators.latest import first_per_key, latest_per_key
 from quotelake.operators.ordered import OrderedGroups
 from quotelake.schema import KEY
 from quotelake.sources.dataset import read_table
-from quotelake.versioning.graph import CommitGraph, commit_graph
+from quotelake.versioning.graph import CommitGraph, Link, commit_graph
 
 BRANCH, TAG = "branch", "tag"
 
@@ -39,21 +39,26 @@ class Catalog:
     def __init__(self, commits: DataFrame, refs: DataFrame):
         self.commits = commits
         self.refs = refs
-        self._looked_up: dict[tuple[str, datetime | None], Ref | None] = {}
+        self._last_entries: dict[str, Ref | None] = {}
+        self._graph: CommitGraph | None = None
 
-    @cached_property
+    @property
     def graph(self) -> CommitGraph:
-        return commit_graph(self.commits)
+        self._graph = self._graph or commit_graph(self.commits)
+        return self._graph
+
+    def carry_over(self, earlier: Catalog, moved: dict[str, Ref], new_links: Sequence[Link]) -> None:
+        """Spare the lookups already made in an `earlier` catalog, given all that has changed since."""
+        self._last_entries = earlier._last_entries | moved
+        self._graph = earlier._graph and earlier._graph.grown_to(self.commits, new_links)
 
     def ref(self, name: str, at: datetime | None = None) -> Ref | None:
         """The ref's last entry, or its last one up to and including the instant `at`."""
-        if (name, at) not in self._looked_up:
-            moves = self.refs.where(F.col("ref_name") == name)
-            if at is not None:
-                moves = moves.where(F.col("moved_at") <= timestamp_literal(at))
-            last = moves.orderBy(F.desc("seq")).select(*Ref._fields).first()
-            self._looked_up[name, at] = last and Ref(*last)
-        return self._looked_up[name, at]
+        if at is not None:
+            return _last_entry(self.refs.where(F.col("moved_at") <= timestamp_literal(at)), name)
+        if name not in self._last_entries:
+            self._last_entries[name] = _last_entry(self.refs, name)
+        return self._last_entries[name]
 
     def head(self, name: str) -> int | None:
         """The commit that a ref points at; None if it is absent or deleted."""
@@ -134,3 +139,8 @@ class History:
 def current_bars(shown: DataFrame, *extra: Column) -> DataFrame:
     """One row per symbol and day of a version: the one from the highest commit."""
     return latest_per_key(shown, KEY, "commit_id", *extra)
+
+
+def _last_entry(moves: DataFrame, name: str) -> Ref | None:
+    last = moves.where(F.col("ref_name") == name).orderBy(F.desc("seq")).select(*Ref._fields).first()
+    return last and Ref(*last)

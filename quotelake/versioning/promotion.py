@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.measures import is_inverted
 from quotelake.operators.joins import without_keys
+from quotelake.operators.pruning import on_days_of
 from quotelake.schema import KEY
 from quotelake.storage import materialize
 from quotelake.versioning.table import VersionedTable
@@ -81,8 +82,8 @@ def promote(
         F.sum("_failed").alias("failed_rows"),
         F.count_if("_on_both").alias("conflict_keys"),
     )
-    found = counts.fillna(0).select("*", gate_verdict()).first()
-    result = Promotion(source, target, *found, target_rows=rows.where("_target").count())
+    found = counts.fillna(0).withColumn("outcome", gate_verdict()).first()
+    result = Promotion(source, target, target_rows=rows.where("_target").count(), **found.asDict())
 
     brings_schema = result.outcome == "up_to_date" and schema_head != target_head
     if blocked:
@@ -114,8 +115,8 @@ def stage_and_publish(
     commit; the others stay on the work branch for repair. Returns the audit, a row per symbol.
     """
     table.fork(work_branch, branch, replace=True)
-    commit = table.append(work_branch, lambda shown: without_keys(bars, shown, KEY), "stage new bars")
-    staged = table.added_by(commit)
+    forked_at = table.catalog().head(work_branch)
+    staged = table.added_by(table.append_missing(work_branch, materialize(bars), "stage new bars"))
     failed_rows = F.count_if(is_inverted() if fails is None else fails)
     audit = materialize(
         staged.groupBy("symbol").agg(
@@ -125,5 +126,10 @@ def stage_and_publish(
         )
     )
     passed = staged.join(audit.where("NOT published"), "symbol", "left_anti")
-    table.append(branch, lambda shown: without_keys(passed, shown, KEY), f"publish from {work_branch}")
+
+    def unpublished(shown: DataFrame) -> DataFrame:
+        has_moved = table.catalog().head(branch) != forked_at
+        return without_keys(passed, on_days_of(shown, staged), KEY) if has_moved else passed
+
+    table.append(branch, unpublished, f"publish from {work_branch}")
     return audit

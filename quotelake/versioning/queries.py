@@ -19,7 +19,7 @@ from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.dataset import read_table
 from quotelake.sources.long_feed import final_bars, usable_deliveries
 from quotelake.storage import scratch_folder
-from quotelake.versioning import compare, reports
+from quotelake.versioning import ancestry, compare, reports
 from quotelake.versioning.history import History
 from quotelake.versioning.promotion import promote, promote_through, stage_and_publish
 from quotelake.versioning.table import working_table
@@ -170,17 +170,17 @@ def changes_between_tags(
 
 def ref_move_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Audit every move of every branch and tag, with the rows that appeared and vanished."""
-    return reports.move_audit(History.read(spark, sf_dir))
+    return ancestry.move_audit(History.read(spark, sf_dir))
 
 
 def commit_lineage_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resolve the ancestry of every commit, and tell how large the table is at each."""
-    return reports.lineage_totals(History.read(spark, sf_dir))
+    return ancestry.lineage_totals(History.read(spark, sf_dir))
 
 
 def branch_merge_bases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find where every two open branches parted, and how far each has moved on."""
-    return reports.merge_bases(History.read(spark, sf_dir))
+    return ancestry.merge_bases(History.read(spark, sf_dir))
 
 
 def metrics_by_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -188,6 +188,11 @@ def metrics_by_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.monthly_metrics_by_tag(History.read(spark, sf_dir))
 
 
+def quality_by_ref(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validate what every branch and tag shows, to tell which versions are safe to build on."""
+    return reports.faults_by_ref(History.read(spark, sf_dir))
+
+
 def bar_provenance(spark: SparkSession, sf_dir: str, ref: str = "main") -> DataFrame:
     """Tell for every current bar of a ref who wrote it and when, and how often it was restated."""
     return reports.provenance(History.read(spark, sf_dir), ref)

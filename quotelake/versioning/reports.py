@@ -1,18 +1,14 @@
-"""Reports on the commits and refs of a versioned table.
+"""Reports on what the branches and tags of a versioned table show."""
 
-The rows are reduced to figures per commit before they meet the graph, so a report reads them once
-however many versions it covers.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import month_start
-from quotelake.functions.measures import turnover
+from quotelake.functions.measures import row_faults, turnover, without_nan
 from quotelake.operators.latest import latest_per_key
-from quotelake.operators.ordered import OrderedGroups, previous, running_sum
+from quotelake.operators.ordered import OrderedGroups, running_sum
 from quotelake.schema import KEY
-from quotelake.versioning.history import BRANCH, TAG, History, current_bars
+from quotelake.versioning.history import TAG, History, current_bars
 
 
 def commit_log(history: History, ref: str) -> DataFrame:
@@ -43,141 +39,6 @@ def provenance(history: History, ref: str) -> DataFrame:
     return bars.join(commits, "commit_id").select(*bars.columns, "committed_at", "author")
 
 
-def lineage_totals(history: History) -> DataFrame:
-    """For every commit: its ancestors, its distance from a root, and the rows and keys it shows.
-
-    Keys that the same commits have written become visible together, so only the distinct sets of
-    writers are traced through the graph. A set counts from the first sighting of any member.
-    """
-    graph = history.catalog.graph
-    sightings = graph.first_sightings()
-    writer_sets = (
-        history.rows.groupBy(KEY)
-        .agg(F.sort_array(F.collect_set("commit_id")).alias("writers"))
-        .groupBy("writers")
-        .agg(F.count("*").alias("keys"))
-    )
-    new_keys = (
-        writer_sets.withColumn("commit_id", F.explode("writers"))
-        .join(sightings, "commit_id")
-        .groupBy("writers", "keys", "chain")
-        .agg(F.min("since").alias("since"))
-        .select("since", "keys")
-    )
-    new_commits = sightings.join(history.commit_sizes(), "commit_id", "left")
-    gains = (
-        new_commits.select("since", "rows", F.lit(1).alias("commits"))
-        .unionByName(new_keys, allowMissingColumns=True)
-        .groupBy(F.col("since").alias("commit_id"))
-        .agg(*(F.sum(name).alias(name) for name in ["commits", "rows", "keys"]))
-    )
-
-    def so_far(name: str) -> Column:
-        return F.coalesce(F.sum(name).over(Window.partitionBy("chain").orderBy("commit_id")), F.lit(0))
-
-    commits = graph.chains().join(graph.depths(), "commit_id", "left")
-    return commits.join(gains, "commit_id", "left").select(
-        "commit_id",
-        so_far("commits").alias("lineage_size"),
-        "steps_to_root",
-        so_far("rows").alias("visible_rows"),
-        so_far("keys").alias("visible_keys"),
-    )
-
-
-def move_audit(history: History) -> DataFrame:
-    """Every entry of the ref log, with the kind of move and the rows it gained and lost.
-
-    Most moves step to the next commit of a chain and gain what that commit is the first to see.
-    Only the others need their two lineages listed and compared.
-    """
-    catalog, graph = history.catalog, history.catalog.graph
-    old, new = F.col("old_commit_id"), F.col("new_commit_id")
-    moves = (
-        catalog.moves_by_ref()
-        .add(last=previous(F.struct("commit_id")))
-        .rows()
-        .select("seq", "ref_name", "last.commit_id", "commit_id")
-        .toDF("seq", "ref_name", "old_commit_id", "new_commit_id")
-    )
-    placed = moves.join(graph.chains(), new == F.col("commit_id"), "left").drop("commit_id", "chain")
-    is_step = old.eqNullSafe(F.col("before"))
-    stepped = (
-        placed.where(is_step)
-        .join(graph.first_sightings(), new == F.col("since"))
-        .select("seq", F.lit(1).alias("sign"), "commit_id")
-    )
-    sides = F.stack(F.lit(2), F.lit(-1), old, F.lit(1), new).alias("sign", "commit_id")
-    jumped = graph.lineages(placed.where(~is_step & ~old.eqNullSafe(new)).select("seq", sides))
-
-    gained, lost, commit = F.col("sign") > 0, F.col("sign") < 0, F.col("commit_id")
-    differences = (
-        stepped.union(jumped)
-        .groupBy("seq", "commit_id")
-        .agg(F.sum("sign").alias("sign"))
-        .join(history.commit_sizes(), "commit_id", "left")
-    )
-    is_shared = F.col("sign") == 0
-    move = (
-        F.when(new.isNull(), "delete")
-        .when(old.isNull(), "create")
-        .when(old == new, "stay")
-        .when(F.bool_or(is_step | (is_shared & (commit == old))), "forward")
-        .when(F.bool_or(is_shared & (commit == new)), "rollback")
-        .otherwise("jump")
-    )
-    return (
-        placed.join(differences, "seq", "left")
-        .groupBy(*moves.columns)
-        .agg(move.alias("move"), _rows_where(gained).alias("rows_gained"), _rows_where(lost).alias("rows_lost"))
-    )
-
-
-def merge_bases(history: History) -> DataFrame:
-    """For every two live branches: where they parted, and the commits and rows of each alone.
-
-    A merge base is a common commit that is no parent of another. The result has a row per pair of
-    branches by its nature, but only names and commit ids are paired, never rows of the table.
-    """
-    catalog = history.catalog
-    heads = catalog.live_refs(BRANCH)
-    members = (
-        catalog.graph.lineages(heads)
-        .join(catalog.graph.commits, "commit_id")
-        .join(history.commit_sizes(), "commit_id", "left")
-    )
-    earlier = Window.partitionBy("kind").orderBy("ref_name").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = (
-        heads.withColumn("kind", F.lit(BRANCH))
-        .withColumn("earlier", F.collect_list("ref_name").over(earlier))
-        .select(F.explode("earlier").alias("branch_a"), F.col("ref_name").alias("branch_b"))
-    )
-    sides = pairs.select("*", F.posexplode(F.array(*pairs.columns)).alias("side", "ref_name"))
-    mentions = F.posexplode(F.array("commit_id", "parent_id", "merge_parent_id")).alias("role", "mentioned")
-    on_a, on_b = F.col("on_a"), F.col("on_b")
-    commits = (
-        sides.join(members, "ref_name", "left")
-        .groupBy(*pairs.columns, "commit_id", "parent_id", "merge_parent_id", "rows")
-        .agg(F.bool_or(F.col("side") == 0).alias("on_a"), F.bool_or(F.col("side") == 1).alias("on_b"))
-    )
-    bases = (
-        commits.where(on_a & on_b)
-        .select(*pairs.columns, mentions)
-        .groupBy(*pairs.columns, "mentioned")
-        .agg(F.max("role").alias("role"))
-        .where("role = 0")
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("base_count"), F.max("mentioned").alias("base_commit_id"))
-    )
-    apart = commits.groupBy(*pairs.columns).agg(
-        F.count(F.when(~on_b, F.col("commit_id"))).alias("commits_only_a"),
-        F.count(F.when(~on_a, F.col("commit_id"))).alias("commits_only_b"),
-        _rows_where(~on_b).alias("rows_only_a"),
-        _rows_where(~on_a).alias("rows_only_b"),
-    )
-    return bases.join(apart, pairs.columns, "right").fillna({"base_count": 0})
-
-
 def monthly_metrics_by_tag(history: History) -> DataFrame:
     """The same monthly report on every live tag, to show how published figures have changed.
 
@@ -202,5 +63,23 @@ def monthly_metrics_by_tag(history: History) -> DataFrame:
     return per_symbol.groupBy("tag", "month_start").agg(*(F.sum(name).alias(name) for name in figures))
 
 
-def _rows_where(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+def faults_by_ref(history: History) -> DataFrame:
+    """The rows that each live ref shows, how many break each rule, and whether none does.
+
+    A row is checked once, however many refs show it.
+    """
+    catalog, faults = history.catalog, row_faults()
+    per_commit = (
+        without_nan(history.rows)
+        .groupBy("commit_id")
+        .agg(F.count("*").alias("shown_rows"), *(F.count_if(rule).alias(name) for name, rule in faults.items()))
+    )
+    refs = catalog.live_refs()
+    per_ref = (
+        catalog.graph.lineages(refs)
+        .join(per_commit, "commit_id")
+        .groupBy("ref_name")
+        .agg(*(F.sum(name).alias(name) for name in ["shown_rows", *faults]))
+    )
+    counted = refs.join(per_ref, "ref_name", "left").fillna(0, ["shown_rows", *faults])
+    return counted.withColumn("passed", F.greatest(*faults) == 0)

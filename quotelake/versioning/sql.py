@@ -3,7 +3,7 @@
 They list every commit's whole lineage, which is simple and suits only small graphs.
 """
 
-from quotelake.sources.sql import feed, measure_columns, nan_made_null, quote_columns
+from quotelake.sources.sql import feed, measure_columns, nan_made_null, quote_columns, rule_counts
 
 # Defines lineage(head, commit_id), the live refs, ref_lineage, and shown, the rows of each ref.
 history = """
@@ -279,6 +279,16 @@ WHERE kind = 'tag'
 GROUP BY ALL
 """
 
+QUALITY_BY_REF_SQL = f"""
+WITH RECURSIVE {history}, counted AS (
+    SELECT ref_name, count(*) AS shown_rows, {rule_counts}
+    FROM (SELECT * REPLACE ({nan_made_null}) FROM shown)
+    GROUP BY ref_name
+)
+SELECT *, incomplete_rows + non_positive_rows + inverted_rows + out_of_range_rows + negative_volume_rows = 0 AS passed
+FROM (SELECT ref_name, head AS commit_id, coalesce(COLUMNS('_rows$'), 0) FROM live LEFT JOIN counted USING (ref_name))
+"""
+
 BAR_PROVENANCE_SQL = f"""
 WITH RECURSIVE {history}, writers AS (
     SELECT symbol, trade_date, min(commit_id) AS first_commit_id, count(DISTINCT commit_id) - 1 AS restatements

@@ -1,13 +1,8 @@
 """Writing to a versioned table.
 
-Under the table's folder, nothing is ever changed or removed:
-
-    rows/<schema>/commit_id=<id>/   the Parquet files of one write
-    ids/<id>/                       the claim on a commit id, so that none is used twice
-    log/<number>/                   one JSON line: a ref's move and, with it, any new commit
-
-Rows are written first and the log entry last, so a write that stops half way is visible from no
-ref. Of several writers only one can claim the next log number; the others look again and retry.
+Under the table's folder, nothing is ever changed or removed. Each write is a Parquet partition,
+`rows/<schema>/commit_id=<id>`, and the commits and refs are kept by a `Journal`. Rows are written
+first and the journal's entry last, so a write that stops half way is visible from no ref.
 """
 
 from __future__ import annotations
@@ -15,35 +10,31 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quotelake.errors import CommitConflict, MoveRefused, SchemaMismatch
-from quotelake.functions.dates import utc_now
 from quotelake.operators.frames import small_frame
-from quotelake.schema import QUOTE_SCHEMA
+from quotelake.operators.joins import without_keys
+from quotelake.operators.pruning import on_days_of
+from quotelake.schema import KEY, QUOTE_SCHEMA
 from quotelake.sources.conform import require_columns
 from quotelake.sources.dataset import table_schema
 from quotelake.storage import Folder, scratch_folder
 from quotelake.tables.evolution import SchemaVersion, upgrade
 from quotelake.versioning.history import BRANCH, TAG, Catalog, History, Ref
+from quotelake.versioning.journal import Journal, NewCommit
 
 log = logging.getLogger(__name__)
 
 # The schema changes that a commit has seen, oldest first.
 Changes = tuple[SchemaVersion, ...]
 
-_ENTRY_SCHEMA = (
-    "seq bigint, ref_name string, kind string, commit_id bigint, moved_at timestamp_ntz, "
-    "commit struct<parent_id: bigint, merge_parent_id: bigint, author: string, message: string, "
-    "changes: string>"
-)
-
 
 @dataclass(frozen=True)
 class Commit:
@@ -72,11 +63,11 @@ class VersionedTable:
         self._folder = Folder(spark, location)
         self._first_version = SchemaVersion(schema)
         self._base = base or _empty_history(spark, schema)
-        self._latest = (0, self._base.catalog)
+        self._journal = Journal(self._folder, self._base)
 
     def catalog(self) -> Catalog:
         """The commits and refs as they are now."""
-        return self._state()[1]
+        return self._journal.catalog()
 
     def history(self, head: int | None = None) -> History:
         """All versions, in the schema of the commit `head`. Rows in other schemas are left out."""
@@ -105,11 +96,11 @@ class VersionedTable:
         return self.history(commit_id).rows.where(F.col("commit_id") == F.lit(commit_id))
 
     def schema_changes(self, commit_id: int | None) -> Changes:
+        """The schema changes in a commit's lineage. The journal is read only if any branch has made one."""
         if set((self._folder / "rows").names()) <= {_fingerprint(())}:
             return ()
-        commits = self._entries(self._log_length()).where("commit IS NOT NULL")
-        found = commits.where(F.col("commit_id") == F.lit(commit_id)).select("commit.changes").collect()
-        return _decode(found[0].changes) if found else ()
+        text = self._journal.changes_of(commit_id)
+        return _decode(text) if text else ()
 
     def fork(self, name: str, source: str, replace: bool = False) -> None:
         """Start a branch that shows what the ref `source` shows. No row is copied.
@@ -129,14 +120,14 @@ class VersionedTable:
     def delete_ref(self, name: str) -> None:
         """Drop a branch or tag. Its commits stay readable by id."""
         catalog = self.catalog()
-        self._move(name, catalog.require_head(name), Ref(catalog.ref(name).kind, None))
+        self._journal.move(name, catalog.require_head(name), Ref(catalog.ref(name).kind, None))
 
     def rollback(self, branch: str, commit_id: int | None) -> None:
         """Move a branch back to a commit in its lineage. Later commits stay readable by id."""
         head = self._branch_head(branch)
         if not self.catalog().graph.sees(head, commit_id):
             raise MoveRefused(f"commit {commit_id} is not in the lineage of {branch!r}")
-        self._move(branch, head, Ref(BRANCH, commit_id))
+        self._journal.move(branch, head, Ref(BRANCH, commit_id))
 
     def append(
         self,
@@ -153,33 +144,42 @@ class VersionedTable:
         """
         for attempt in range(1, max_attempts + 1):
             head = self._branch_head(branch)
-            changes, commit_id = self.schema_changes(head), self._claim_id()
+            changes, commit_id = self.schema_changes(head), self._journal.claim_commit_id()
             batch = rows(self.history(head).shown_by(head)) if callable(rows) else rows
             written = self._write_rows(batch, commit_id, changes)
             if not written:
                 return None
             try:
-                self._commit(branch, commit_id, [head], changes, message, author)
+                self._commit(branch, commit_id, NewCommit(message, _encode(changes), head, author=author))
             except CommitConflict as conflict:
                 log.info("%s; attempt %d is given up", conflict, attempt)
             else:
                 return Commit(commit_id, written, attempt)
         raise CommitConflict(f"{branch!r} was moved by others during {max_attempts} attempts")
 
+    def append_missing(self, branch: str, bars: DataFrame, message: str, author: str | None = None) -> Commit | None:
+        """Commit those `bars` whose symbol and day the branch does not show.
+
+        Only the days of the bars are looked up. `bars` is read more than once, so it should be stored.
+        """
+        return self.append(branch, lambda shown: without_keys(bars, on_days_of(shown, bars), KEY), message, author)
+
     def alter(self, branch: str, message: str, **change) -> int:
         """Commit a change of schema, given as for `SchemaVersion.changed`. No row is rewritten."""
         head = self._branch_head(branch)
         changes = self.schema_changes(head)
         changes += (self._version(changes).changed(**change),)
         self._rows_folder(changes).make()
-        return self._commit(branch, self._claim_id(), [head], changes, message)
+        commit = NewCommit(message, _encode(changes), head)
+        return self._commit(branch, self._journal.claim_commit_id(), commit)
 
     def merge(self, branch: str, head: int | None, other: int, message: str) -> int:
         """Let a branch, which must still be at `head`, also show the lineage of `other`."""
         if self._branch_head(branch) != head:
             raise CommitConflict(f"{branch!r} is no longer at commit {head}")
         changes = self.schema_changes(self.newer_schema(head, other))
-        return self._commit(branch, self._claim_id(), [head, other], changes, message)
+        commit = NewCommit(message, _encode(changes), head, merge_parent_id=other)
+        return self._commit(branch, self._journal.claim_commit_id(), commit)
 
     def newer_schema(self, first: int | None, second: int | None) -> int | None:
         """Whichever commit has the schema in which the rows of both can be read."""
@@ -192,7 +192,7 @@ class VersionedTable:
         head = self._branch_head(name)
         if head is not None and not replace:
             raise MoveRefused(f"{name!r} exists already")
-        self._move(name, head, ref)
+        self._journal.move(name, head, ref)
 
     def _branch_head(self, name: str) -> int | None:
         ref = self.catalog().ref(name)
@@ -207,73 +207,10 @@ class VersionedTable:
         batch.write.parquet((self._rows_folder(changes) / f"commit_id={commit_id}").uri)
         return written.get["rows"]
 
-    def _commit(
-        self,
-        branch: str,
-        commit_id: int,
-        parents: Sequence[int | None],
-        changes: Changes,
-        message: str,
-        author: str | None = None,
-    ) -> int:
-        commit = dict(zip(["parent_id", "merge_parent_id"], parents))
-        commit |= {"author": author, "message": message, "changes": _encode(changes)}
-        self._move(branch, parents[0], Ref(BRANCH, commit_id), commit)
+    def _commit(self, branch: str, commit_id: int, commit: NewCommit) -> int:
+        self._journal.move(branch, commit.parent_id, Ref(BRANCH, commit_id), commit)
         return commit_id
 
-    def _move(self, name: str, expected: int | None, ref: Ref, commit: dict | None = None) -> None:
-        """Log a move, provided the ref is still at `expected`. Moves of other refs do not matter."""
-        while True:
-            length, catalog = self._state()
-            if catalog.head(name) != expected:
-                raise CommitConflict(f"{name!r} is no longer at commit {expected}")
-            entry = {
-                "seq": self._base_maxima["seq"] + length + 1,
-                "ref_name": name,
-                **ref._asdict(),
-                "moved_at": utc_now().isoformat(),
-                "commit": commit,
-            }
-            if (self._folder / "log").claim(str(length + 1), json.dumps(entry)):
-                return
-
-    def _claim_id(self) -> int:
-        """An id above every one in use, those of failed writes included."""
-        ids = self._folder / "ids"
-        commit_id = max([self._base_maxima["commit_id"], *map(int, ids.names())]) + 1
-        while not ids.claim(str(commit_id)):
-            commit_id += 1
-        return commit_id
-
-    @cached_property
-    def _base_maxima(self) -> dict[str, int]:
-        commits, refs = self._base.catalog.commits, self._base.catalog.refs
-        named = F.greatest("commit_id", "parent_id", "merge_parent_id")
-        ids = self._base.rows.select("commit_id").union(commits.select(named))
-        numbers = ids.unionByName(refs.select("commit_id", "seq"), allowMissingColumns=True)
-        highest = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in numbers.columns)
-        return numbers.agg(*highest).first().asDict()
-
-    def _state(self) -> tuple[int, Catalog]:
-        """The length of the log, and the catalog that exactly so many entries make."""
-        length, state = self._log_length(), self._latest
-        if length != state[0]:
-            base, entries = self._base.catalog, self._entries(length)
-            commits = entries.where("commit IS NOT NULL").select(
-                "commit_id", "commit.*", F.col("moved_at").alias("committed_at")
-            )
-            commits = base.commits.union(commits.select(base.commits.columns))
-            refs = base.refs.union(entries.select(base.refs.columns))
-            state = self._latest = (length, Catalog(commits, refs))
-        return state
-
-    def _log_length(self) -> int:
-        return max(map(int, (self._folder / "log").names()), default=0)
-
-    def _entries(self, length: int) -> DataFrame:
-        folders = [(self._folder / "log" / number).uri for number in range(1, length + 1)]
-        return self.spark.read.json(folders, _ENTRY_SCHEMA, mode="FAILFAST")
-
     def _version(self, changes: Changes) -> SchemaVersion:
         return changes[-1] if changes else self._first_version
 

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import timestamp_literal
-from quotelake.operators.joins import without_keys
 from quotelake.operators.ordered import following
-from quotelake.operators.pruning import on_days_of
 from quotelake.schema import KEY
 from quotelake.sources.dataset import table_uri
 from quotelake.storage import materialize
@@ -70,10 +68,6 @@ def recover_failed_writes(table: VersionedTable, branch: str) -> DataFrame:
     history = table.history(table.catalog().head(branch))
     orphans = history.rows.join(history.catalog.commits, "commit_id", "left_anti")
     bars = materialize(current_bars(orphans).withColumnRenamed("commit_id", "failed_commit_id"))
-    commit = table.append(
-        branch, lambda shown: without_keys(bars, on_days_of(shown, bars), KEY), "recover failed writes"
-    )
+    commit = table.append_missing(branch, bars, "recover failed writes")
     recovered = table.added_by(commit).drop("commit_id")
-    return recovered.join(bars.select(*KEY, "failed_commit_id"), KEY).select(
-        *recovered.columns, "failed_commit_id"
-    )
+    return recovered.join(bars.select(*KEY, "failed_commit_id"), KEY).select(*recovered.columns, "failed_commit_id")

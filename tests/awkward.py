@@ -266,6 +266,9 @@ class _Maker:
                 "summary": odd(summary | {"operation": odd(self._pick("append", "delete"))}),
             }
 
+        def log_entry():
+            return {"snapshot-id": snapshot_id(), "timestamp-ms": odd(self._pick(1759276800000, 1759276800001, -1))}
+
         def several(make):
             return odd([odd(make()) for _ in range(self._pick(0, 3, 6))])
 
@@ -280,13 +283,15 @@ class _Maker:
                 "schemas": several(lambda: {"schema-id": odd(self._random.randrange(4)), "fields": several(field)}),
                 "partition-specs": several(lambda: {"spec-id": odd(self._pick(0, 1)), "fields": several(field)}),
                 "snapshots": several(snapshot),
+                "snapshot-log": several(log_entry),
                 'a "b".c': self._pick(2**63, -5, 1.0, "", None),
             }
 
         rows = []
         for number in range(70):
             body = json.dumps(document(), indent=self._pick(None, 2), ensure_ascii=self._pick(True, False))
-            path = f"db/table_{self._random.randrange(25)}/metadata/{number:05}.metadata.json"
+            table, version = self._random.randrange(25), self._random.randrange(6)
+            path = f"db/table_{table}/metadata/{version:05}-{number}.metadata.json"
             rows.append(
                 {
                     "file_path": self._mostly(path, f"loose_{number}.json", f"{path}/metadata/x"),

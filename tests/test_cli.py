@@ -5,7 +5,9 @@ import pytest
 
 from quotelake.cli import main
 from quotelake.functions.dates import utc_now
-from tests.building import MONDAY, TUESDAY, bar, feed, values
+from quotelake.jobs import all_jobs, parameters_of, typed_arguments
+from quotelake.tables.catalog import BY_DAY, Table
+from tests.building import MONDAY, TUESDAY, bar, closes, feed, quotes, requests, responses, values, wide_body
 
 
 @pytest.fixture
@@ -33,6 +35,29 @@ def test_a_bad_date_ends_the_run_with_a_failure(run, table_name):
     assert "bad_date" in run(line, status=1)
 
 
+def test_an_unanswered_request_fails_the_run_but_not_the_others(spark, run, table_name, tmp_path):
+    requests(spark, (MONDAY, "A"), (MONDAY, "B")).write.parquet(f"{tmp_path}/requests")
+    responses(spark, (1, wide_body(MONDAY, A=2.0))).write.parquet(f"{tmp_path}/responses")
+    run(f"ingest-requests {tmp_path}/requests --responses {tmp_path}/responses --table {table_name}", status=1)
+    assert closes(Table.open(spark, table_name).read()) == [("A", MONDAY, 2.0)]
+
+
+def test_reading_a_wrong_location_fails_and_creates_nothing(run, table_name, tmp_path):
+    assert "no table at" in run(f"preview --table {table_name} --location {tmp_path}/mistyped", status=1)
+    assert not (tmp_path / "mistyped").exists()
+
+
+def test_a_table_is_maintained_from_the_command_line(spark, run, table_name, tmp_path):
+    daily = Table.create(spark, f"{table_name}_daily", partition_by=BY_DAY, location=f"{tmp_path}/prices")
+    daily.append(quotes(spark, bar("A"), bar("B"), bar("B")))
+    feed(spark, bar("A", close=2.0), bar("A", TUESDAY)).write.parquet(f"{tmp_path}/feed")
+    table = f"--table {table_name} --location {tmp_path}/prices"
+    assert "1 bars inserted, 1 updated" in run(f"upsert {table} --feed {tmp_path}/feed")
+    assert "1 bars restated" in run(f"restate {table} --feed {tmp_path}/feed --start {TUESDAY} --end {TUESDAY}")
+    assert "'rows_before': 4, 'rows_after': 3" in run(f"compact {table} {table_name}_compact")
+    assert "write.format.default" in run(f"describe {table}")
+
+
 def test_versions_are_managed_from_the_command_line(spark, run, tmp_path):
     feed(spark, bar("GOOD"), bar("BAD", low=2.0, high=1.0)).write.parquet(str(tmp_path / "feed"))
     lake = f"--location {tmp_path}/lake"
@@ -41,6 +66,7 @@ def test_versions_are_managed_from_the_command_line(spark, run, tmp_path):
     run(f"fork dev {lake}")
     run(f"{load} --ref dev --tickers BAD")
     assert "failed_check" in run(f"promote dev main {lake}", status=1)
+    assert re.search(r"BAD.*added", run(f"diff main dev {lake}"))
 
     before_rollback = utc_now().isoformat()
     run(f"rollback dev 1 {lake}")
@@ -48,6 +74,8 @@ def test_versions_are_managed_from_the_command_line(spark, run, tmp_path):
     assert "BAD" not in run(f"preview {lake} --ref v1")
     assert "BAD" in run(f"preview {lake} --ref dev --as-of {before_rollback}")
     assert run(f"log dev {lake}").count("load quotes") == 1
+    run(f"delete-ref dev {lake}")
+    assert re.findall("dev|main|v1", run(f"refs {lake}")) == ["main", "v1"]
 
 
 def test_a_job_can_be_listed_and_written_out(spark, run, small_data, tmp_path):
@@ -56,6 +84,22 @@ def test_a_job_can_be_listed_and_written_out(spark, run, small_data, tmp_path):
     assert "ok" in values(spark.read.parquet(f"{tmp_path}/result"), "verdict")
 
 
+def test_a_job_takes_its_parameters_from_the_command_line(spark, run, small_data, tmp_path):
+    job = f"run weekday_requests --data {small_data}"
+    run(f"{job} --set start={MONDAY} --set end={MONDAY} --output {tmp_path}/result")
+    assert set(values(spark.read.parquet(f"{tmp_path}/result"), "trade_date")) == {MONDAY}
+    for setting in ("start=someday", "unknown=1"):
+        with pytest.raises(SystemExit):
+            run(f"{job} --set {setting}")
+
+
+def test_every_parameter_of_every_job_can_be_given_as_text():
+    for job in all_jobs().values():
+        # This text reads as a number, as a day and as a name.
+        texts = {parameter.name: "20250602" for parameter in parameters_of(job)}
+        assert typed_arguments(job, texts).keys() == texts.keys()
+
+
 def test_the_examples_in_the_readme_run(spark, tmp_path):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     examples = "\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))

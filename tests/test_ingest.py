@@ -10,7 +10,7 @@ from quotelake.ingest import queries
 from quotelake.ingest.backlog import replay_backlog, settle_in_order
 from quotelake.ingest.daily import load_day, load_requests
 from quotelake.ingest.files import load_deliveries, load_lines
-from quotelake.ingest.gaps import fetch_missing, fill_gaps
+from quotelake.ingest.gaps import fill_gaps, load_downloads
 from quotelake.ingest.load import Branch, TableLoad, start_load
 from quotelake.ingest.scheduled import run_schedule
 from quotelake.ingest.sql import FETCHED_NEW_KEYS_SQL
@@ -105,8 +105,21 @@ def test_filling_gaps_completes_a_partial_day_once(spark, table_name):
 def test_a_provider_can_complete_a_partial_day(spark, table_name):
     table_with(spark, table_name, bar("A"))
     provider = answering(spark, wide_body(MONDAY, A=9.0, B=2.0))
-    load = fetch_missing(requests(spark, (MONDAY, "A,B")), table_name, provider)
-    assert closes(load.added_rows()) == [("B", MONDAY, 2.0)]
+    first, second = (load_day(spark, MONDAY, "A,B", table_name, provider, fill_gaps=True) for _ in range(2))
+    assert closes(first.load.added_rows()) == [("B", MONDAY, 2.0)]
+    assert (first.fetched_rows, first.appended_rows, second.statuses) == (2, 1, {"skipped": 1})
+
+
+def test_the_newest_sound_download_of_a_missing_bar_is_loaded(spark, table_name):
+    def download(hour, close, volume):
+        measures = {"close": close, "volume": volume}
+        return {"download_id": -hour, "fetched_at": hour, "bar_ts": MONDAY, "a": measures, "b": measures}
+
+    table_with(spark, table_name, bar("A"))
+    measures = "struct<close: double, volume: double>"
+    schema = f"download_id bigint, fetched_at int, bar_ts date, a {measures}, b {measures}"
+    downloads = frame(spark, schema, download(12, 2.0, 5.0), download(18, 3.0, 9.0), download(19, 4.0, 9.5))
+    assert closes(load_downloads(downloads, table_name).added_rows()) == [("B", MONDAY, 3.0)]
 
 
 def test_an_unreadable_table_stops_the_load(spark, table_name):

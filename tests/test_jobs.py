@@ -40,7 +40,8 @@ def test_job_matches_its_statement_on_awkward_rows(spark, awkward_data, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_ingest", "commit_lineage_totals", "ref_move_audit", "promote_branch", "metrics_by_tag"]
+    "name",
+    ["daily_ingest", "commit_lineage_totals", "ref_move_audit", "branch_merge_bases", "promote_branch", "metrics_by_tag"],
 )
 def test_job_matches_its_statement_on_a_realistic_lake(spark, small_data, name):
     assert_matches_sql(JOBS[name](spark, small_data), small_data, statement(name))

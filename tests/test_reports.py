@@ -6,9 +6,9 @@ import pytest
 
 from quotelake.analytics import markets, periods, series
 from quotelake.analytics.sql import MARKET_BREADTH_DASHBOARD_SQL
-from quotelake.quality.feed_checks import revision_history
+from quotelake.quality.feed_checks import repeated_files, revision_history
 from quotelake.quality.sql import BAR_REVISION_HISTORY_SQL
-from quotelake.quality.stored_checks import closed_weekdays, missing_ranges, validate_days
+from quotelake.quality.stored_checks import closed_weekdays, missing_ranges, unchanged_runs, validate_days
 from quotelake.sources.dataset import read_table, table_schema
 from quotelake.sources.stored import stored_bars
 from tests.building import FRIDAY, MONDAY, NAN, SATURDAY, THURSDAY, TUESDAY, WEDNESDAY, bar, feed, frame, quotes, values
@@ -33,6 +33,17 @@ def test_a_holiday_is_no_gap_and_does_not_end_one(spark):
     assert values(missing_ranges(listings, feed(spark, *sessions), stored)) == [("B", "EAST", TUESDAY, THURSDAY, 2)]
 
 
+def test_an_unusable_close_neither_counts_in_a_stale_run_nor_ends_it(spark):
+    bars = quotes(spark, *prices("A", 2.0, 2.0, NAN, 2.0, 3.0, 2.0), *prices("B", 2.0, 2.0))
+    assert values(unchanged_runs(bars, min_bars=3)) == [("A", MONDAY, THURSDAY, 3, 2.0)]
+
+
+def test_the_same_text_for_another_ticker_is_no_repeated_file(spark):
+    contents = [(None, "Date"), ("A", "Date"), (None, "Date"), (None, ""), (None, ""), (None, None)]
+    rows = ({"file_id": number, "ticker": ticker, "body": body} for number, (ticker, body) in enumerate(contents))
+    assert values(repeated_files(frame(spark, table_schema("feed_files"), *rows)), "file_id", "original_id") == [(2, 0)]
+
+
 def test_the_revisions_of_a_hot_bar_are_the_same_when_cut_into_slices(spark, tmp_path):
     polls = [bar("^ZQX", close=float(number // 70 % 2), bar_id=number) for number in range(300)]
     deliveries = feed(spark, *polls, *polls[::7], bar("A", bar_id=900), bar("A", bar_id=900))

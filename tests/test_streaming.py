@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import SchemaMismatch
 from quotelake.sources.dataset import table_schema
-from quotelake.streaming import bars, landing, monitors, queries
+from quotelake.streaming import bars, bursts, landing, monitors, queries
 from quotelake.streaming.period_table import PeriodTable
 from quotelake.streaming.sql import USABLE_DELIVERIES_SQL
 from quotelake.tables.catalog import Table
@@ -141,6 +141,20 @@ def test_an_answer_counts_if_it_lands_first_and_in_the_next_period(spark, folder
     assert values(monitors.outcomes_at(outcomes.read(), deadline), "status") == ["answered", "waiting"]
 
 
+def test_a_burst_is_announced_once_and_only_when_it_is_over(spark, folders):
+    output = str(folders.root / "bursts")
+
+    def announced_after(*minutes):
+        folders.land(*(bar("A", received_at=NOON + timedelta(minutes=minute)) for minute in minutes))
+        bursts.stream_finished_bursts(spark, folders.landing, output, folders.checkpoint)
+        return values(bursts.read_bursts(spark, output), "first_at", "feed_rows")
+
+    assert announced_after(0, 60) == []
+    # The row of minute 30 lands late, and joins the two before it into one burst.
+    assert announced_after(30, 150) == [(NOON, 3)]
+    assert announced_after(160) == [(NOON, 3)]
+
+
 def test_periods_are_replaced_all_at_once_or_not_at_all(spark, folders):
     table = folders.table("periods")
 

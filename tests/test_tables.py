@@ -12,11 +12,13 @@ from quotelake.tables import queries
 from quotelake.tables.catalog import BY_DAY, BY_MONTH, BY_SYMBOL_AND_DAY, FORMAT_PROPERTY, Table
 from quotelake.tables.evolution import SchemaVersion, upgrade
 from quotelake.tables.inspection import partition_profile, preview, run_sql
-from quotelake.tables.maintenance import compact, restate_days, upsert
+from quotelake.tables.maintenance import compact, restate_days, upsert, upsert_in_place
 from quotelake.tables.sql import PARTITION_FIGURES_SQL
 from tests.building import MONDAY, NOON, TUESDAY, WEDNESDAY, bar, closes, feed, frame, quotes, values
 from tests.comparing import assert_matches_sql
 
+NEXT_MONTH = MONDAY + timedelta(35)
+
 
 @pytest.mark.parametrize(
     ("layout", "file_format"), [(BY_MONTH, "orc"), (BY_DAY, "parquet"), (BY_SYMBOL_AND_DAY, "parquet")]
@@ -43,6 +45,13 @@ def test_a_new_catalog_takes_over_the_files_at_a_location(spark, table_name, tmp
     assert values(Table.ensure(spark, f"{table_name}_again", location=str(tmp_path)).read(), "symbol") == ["A"]
 
 
+def test_files_in_another_layout_are_refused_and_not_overlooked(spark, table_name, tmp_path):
+    table = Table.create(spark, table_name, partition_by=BY_SYMBOL_AND_DAY, location=str(tmp_path))
+    table.append(quotes(spark, bar("L/W")))
+    with pytest.raises(SchemaMismatch, match="'symbol', 'trade_date'"):
+        Table.ensure(spark, f"{table_name}_again", location=str(tmp_path))
+
+
 def test_a_missing_table_is_an_error(spark, table_name):
     with pytest.raises(TableNotFound):
         preview(spark, table_name, "stock_prices")
@@ -83,9 +92,31 @@ def test_restating_replaces_whole_days_and_touches_no_other_file(spark, table_na
     assert others < set(table.read().inputFiles())
 
 
-def test_a_day_of_a_monthly_table_cannot_be_restated(spark, table_name):
+def test_restating_a_monthly_table_keeps_the_months_other_days(spark, table_name):
+    table = Table.create(spark, table_name)
+    table.append(quotes(spark, bar("A"), bar("A"), bar("B", TUESDAY), bar("A", NEXT_MONTH)))
+    assert restate_days(table, feed(spark, bar("A", TUESDAY, 2.0)), MONDAY, NEXT_MONTH) == 1
+    assert restate_days(table, feed(spark), MONDAY, NEXT_MONTH) == 0
+    assert closes(table.read()) == [*[("A", MONDAY, 1.0)] * 2, ("A", TUESDAY, 2.0), ("A", NEXT_MONTH, 1.0)]
+
+
+def test_a_day_that_is_spread_over_symbol_partitions_cannot_be_restated(spark, table_name):
+    table = Table.create(spark, table_name, partition_by=BY_SYMBOL_AND_DAY)
     with pytest.raises(QuoteLakeError, match="not partitioned by day"):
-        restate_days(Table.create(spark, table_name), feed(spark, bar("A")), MONDAY, MONDAY)
+        restate_days(table, feed(spark, bar("A")), MONDAY, MONDAY)
+
+
+@pytest.mark.parametrize("layout", [BY_MONTH, BY_DAY, BY_SYMBOL_AND_DAY])
+def test_an_upsert_in_place_rewrites_only_the_partitions_that_change(spark, table_name, layout):
+    table = Table.create(spark, table_name, partition_by=layout)
+    table.append(quotes(spark, bar("A"), bar("A"), bar("B"), bar("B", TUESDAY), bar("B", NEXT_MONTH)))
+    untouched = {file for file in table.read().inputFiles() if f"{NEXT_MONTH:=%Y-%m}" in file}
+    offered = feed(spark, bar("A", close=2.0), bar("LATE"), bar("B", NEXT_MONTH))
+
+    counts = [upsert_in_place(table, offered) for _ in range(2)]
+    assert counts == [{"inserted": 1, "updated": 1}, {"inserted": 0, "updated": 0}]
+    assert values(table.read(), "symbol", "close") == [("A", 2.0), *[("B", 1.0)] * 3, ("LATE", 1.0)]
+    assert len(untouched & set(table.read().inputFiles())) == 1
 
 
 def test_an_upsert_counts_its_changes_and_a_second_makes_none(spark, table_name):

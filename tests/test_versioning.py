@@ -7,13 +7,16 @@ from pyspark.sql.types import StringType
 
 from quotelake.errors import CommitConflict, MoveRefused, SchemaMismatch, UnknownVersion
 from quotelake.functions.dates import utc_now
+from quotelake.operators.frames import small_frame
+from quotelake.sources.dataset import table_schema
 from quotelake.versioning import history, queries, sql
+from quotelake.versioning.ancestry import merge_bases
 from quotelake.versioning.graph import commit_graph
-from quotelake.versioning.history import History
+from quotelake.versioning.history import Catalog, History
 from quotelake.versioning.promotion import promote, promote_through, stage_and_publish
 from quotelake.versioning.table import VersionedTable
 from quotelake.versioning.upkeep import expire, recover_failed_writes
-from tests.building import TUESDAY, bar, quotes, values
+from tests.building import TUESDAY, bar, frame, quotes, values
 from tests.comparing import assert_matches_sql
 
 INVERTED = {"low": 2.0, "high": 1.0}
@@ -120,6 +123,30 @@ def test_a_writer_that_loses_the_race_commits_again(spark, table, tmp_path):
         table.merge("main", 1, 1, "checked against a head that has moved on")
 
 
+def test_a_writer_sees_what_others_did_between_its_own_commits(spark, table, tmp_path):
+    table.fork("dev", "main")
+    assert symbols(table, "dev") == ["BASE"]
+    rival = VersionedTable(spark, str(tmp_path))
+    rival.alter("dev", "drop", drop=["open"])
+    add(rival, "dev", "RIVAL")
+    add(table, "main", "OURS")
+    assert (symbols(table, "main"), symbols(table, "dev")) == (["BASE", "OURS"], ["BASE", "RIVAL"])
+    assert "open" not in table.read("dev").columns
+
+
+def test_crossed_merges_give_two_bases_and_strangers_none(spark):
+    links = [(1, None, None), (2, 1, None), (3, 1, None), (4, 2, 3), (5, 3, 2), (6, None, None)]
+    heads = {"a": 4, "b": 5, "stranger": 6}
+    commits = small_frame(spark, links, "commit_id bigint, parent_id bigint, merge_parent_id bigint")
+    moves = ({"seq": head, "ref_name": name, "kind": "branch", "commit_id": head} for name, head in heads.items())
+    rows = small_frame(spark, [(1,), (4,), (4,)], "commit_id bigint")
+    assert values(merge_bases(History(rows, Catalog(commits, frame(spark, table_schema("catalog_refs"), *moves))))) == [
+        ("a", "b", 2, 3, 1, 1, 2, 0),
+        ("a", "stranger", 0, None, 4, 1, 3, 0),
+        ("b", "stranger", 0, None, 4, 1, 1, 0),
+    ]
+
+
 def test_promotion_along_a_chain_copies_nothing_and_happens_once(table, tmp_path):
     table.fork("dev", "main")
     add(table, "dev", "NEW")
@@ -158,6 +185,18 @@ def test_a_symbol_with_one_failing_bar_is_held_back_whole(spark, table):
     assert (symbols(table, "main"), symbols(table, "audit")) == (["BASE", "GOOD"], ["BAD", "BAD", "BASE", "GOOD"])
 
 
+def test_a_bar_that_reaches_the_branch_during_the_audit_is_not_published_again(spark, table, monkeypatch):
+    added_by = table.added_by
+
+    def overtaken(commit):
+        add(table, "main", "BOTH")
+        return added_by(commit)
+
+    monkeypatch.setattr(table, "added_by", overtaken)
+    stage_and_publish(table, quotes(spark, bar("BOTH"), bar("OURS")), "main", "audit")
+    assert symbols(table, "main") == ["BASE", "BOTH", "OURS"]
+
+
 def test_live_refs_show_the_same_after_expiry(spark, small_data, tmp_path):
     before = History.read(spark, small_data)
     expire(before, datetime(2025, 10, 1), str(tmp_path))
