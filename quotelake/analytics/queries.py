@@ -11,55 +11,90 @@ from quotelake.storage import scratch_folder
 
 
 def period_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Roll the daily quotes up into weekly and monthly bars."""
+    """Condense each symbol's daily bars into one per week, from Monday, and one per month.
+
+    A period has the first open, the last closes, the extremes and the total volume, each skipping missing
+    values.
+    """
     return periods.weekly_and_monthly_bars(stored_bars(spark, sf_dir))
 
 
 def daily_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compute each symbol's daily and cumulative returns from its adjusted closes."""
+    """Give every bar its simple and its logarithmic return, and the growth since its symbol's first.
+
+    Returns use the adjusted close, so splits do not show as losses. Bars without a positive one are left
+    out, and the next return spans the gap.
+    """
     return series.return_series(stored_bars(spark, sf_dir))
 
 
 def rolling_price_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compute moving averages, trailing highs and lows and rolling volatility."""
+    """Give every bar its trailing indicators, none of which looks ahead.
+
+    They are the mean adjusted close of 5 and of 20 bars, its range over 28 calendar days, and the
+    annualised volatility of 20 returns. Means and volatility are null until their window is full.
+    """
     return series.rolling_stats(stored_bars(spark, sf_dir))
 
 
 def exponential_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compute exponentially weighted prices and volatility over each symbol's whole history."""
+    """Give every bar its 12-bar and 26-bar exponential average, and an exponentially weighted volatility.
+
+    Each value takes in the symbol's whole past, so it does not depend on where a window was cut.
+    """
     return series.exponential_stats(stored_bars(spark, sf_dir))
 
 
 def max_drawdown(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find each symbol's worst fall from a peak, and when it recovered."""
+    """Measure each symbol's deepest fall of the adjusted close, as a share of the peak before it.
+
+    It comes with the days of peak, trough and recovery. There is no recovery while the symbol is still
+    below that peak, and no day at all if it never fell.
+    """
     return series.worst_drawdowns(stored_bars(spark, sf_dir))
 
 
 def forward_filled_closes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give every symbol an unbroken weekday series by carrying its last close over gaps."""
+    """Give each symbol a close on every weekday from its first to its last, so that series line up.
+
+    A day without one repeats the latest before it. `source_date` and `age_days` tell how old that is.
+    """
     return series.forward_fill(stored_bars(spark, sf_dir))
 
 
 def adjustment_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find likely splits, dividends and wrong closes from jumps in the adjustment factor."""
+    """List the bars at which the ratio of adjusted to plain close shifts by more than one percent.
+
+    A lasting shift is a split or a dividend; one that reverses at the next bar is a wrong close.
+    """
     return series.adjustment_jumps(stored_bars(spark, sf_dir))
 
 
 def daily_top_movers(spark: SparkSession, sf_dir: str, top: int = 10) -> DataFrame:
-    """List each day's greatest gainers and losers per market."""
+    """Rank each market's `top` gainers and losers of each day by their return.
+
+    Symbols without a listing compete in a market '(unlisted)'.
+    """
     returns = series.with_returns(stored_bars(spark, sf_dir))
     return markets.top_movers(returns, read_table(spark, sf_dir, "listings"), top)
 
 
 def market_breadth_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Report advances, declines, median return and turnover by sector, by market and overall."""
+    """Tell how broad each day's move was, per sector, per market and in total.
+
+    Each row counts the symbols that rose, fell and stood still, with their exact median return and the
+    value traded.
+    """
     symbols = read_table(spark, sf_dir, "stock_prices").select("symbol").distinct().count()
     returns = series.with_returns(stored_bars(spark, sf_dir))
     return markets.breadth(returns, read_table(spark, sf_dir, "listings"), symbols)
 
 
 def index_beta(spark: SparkSession, sf_dir: str, index_symbol: str = "^ZQX") -> DataFrame:
-    """Measure how strongly each symbol follows the index."""
+    """Regress each symbol's returns on those of the index, for its beta, alpha and correlation.
+
+    Only returns over the same span of days are paired, and a symbol needs twenty pairs.
+    """
     return markets.betas(series.with_returns(stored_bars(spark, sf_dir)), index_symbol)
 
 

@@ -103,7 +103,7 @@ WITH {returns}, moves AS (
     WHERE daily_return <> 0
 )
 SELECT market, trade_date, side,
-       (row_number() OVER (PARTITION BY market, trade_date, side ORDER BY abs(daily_return) DESC, symbol))::INT AS place,
+       row_number() OVER (PARTITION BY market, trade_date, side ORDER BY abs(daily_return) DESC, symbol)::INT AS place,
        symbol, daily_return
 FROM moves
 QUALIFY place <= 10

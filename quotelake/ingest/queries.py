@@ -29,21 +29,34 @@ from quotelake.versioning.table import working_table
 
 
 def daily_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all requests as one guarded load, and return the rows that it added."""
+    """Load what all requests ask for in one append, and return the bars that the table gained.
+
+    A request is skipped once any of its tickers is stored for its day, which makes reruns harmless. The
+    others take their first readable answer, of which only the requested day is kept. If several fetch the
+    same bar, the one with the lowest id supplies it.
+    """
     requests = read_table(spark, sf_dir, "ingest_requests")
     report = load_requests(requests, working_copy(spark, sf_dir), _provider(spark, sf_dir))
     return report.load.added_rows()
 
 
 def branch_daily_ingest(spark: SparkSession, sf_dir: str, branch: str = "main") -> DataFrame:
-    """Run the same guarded load against a branch, as one commit, and return the rows that it added."""
+    """Run the daily load against a branch, and return the bars that it gained.
+
+    The guard looks at what the branch shows, and the new bars arrive as one commit, so readers never see
+    half a load and the load can be rolled back.
+    """
     requests = read_table(spark, sf_dir, "ingest_requests")
     report = load_requests(requests, Branch(working_table(spark, sf_dir), branch), _provider(spark, sf_dir))
     return report.load.added_rows()
 
 
 def ingest_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tell for each request whether it is invalid, skipped, failed, empty or loaded."""
+    """Tell what would become of each request if it ran alone, without writing anything.
+
+    The `status` separates a provider outage (failed) from a holiday (empty), a rerun (skipped) and bad
+    arguments (invalid), which all add no rows. `attempt` shows whether it took the retry to get an answer.
+    """
     requests = read_table(spark, sf_dir, "ingest_requests")
     stored = read_table(spark, sf_dir, "stock_prices")
     calls = read_table(spark, sf_dir, "feed_responses").groupBy("request_id").count()
@@ -62,7 +75,12 @@ def ingest_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scheduled_weekday_ingest(
     spark: SparkSession, sf_dir: str, start: date = date(2025, 5, 5), end: date = date(2025, 11, 7)
 ) -> DataFrame:
-    """Load each market's weekdays of which nothing is stored, and return the added rows."""
+    """Catch up on the schedule from `start` to `end`, and return the added bars.
+
+    Each market's symbols are one ticker list, due every Monday to Friday. A list of which anything is
+    stored for a day is left alone; the others get the feed's final bars. A failure is retried once, then
+    raised.
+    """
     lists = market_lists(read_table(spark, sf_dir, "listings"))
     feed = read_table(spark, sf_dir, "feed_bars")
     result = run_schedule(lists, start, end, working_copy(spark, sf_dir), feed, retry_seconds=0)
@@ -72,25 +90,39 @@ def scheduled_weekday_ingest(
 
 
 def gap_fill_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add exactly the requested symbols and days that are not stored, and return them."""
+    """Add each requested bar that the table lacks and the feed has, and return those.
+
+    Bars are guarded one by one, so this finishes the partial days that the daily load would skip forever.
+    """
     requests = read_table(spark, sf_dir, "ingest_requests")
     feed = read_table(spark, sf_dir, "feed_bars")
     return fill_gaps(requests, working_copy(spark, sf_dir), feed).added_rows()
 
 
 def wide_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the watch list's downloads, the newest winning, and return the rows that were missing."""
+    """Load the watch list's downloads, and return the bars that were missing.
+
+    Where downloads overlap, the newest sound one supplies the bar.
+    """
     return load_downloads(read_as_written(spark, sf_dir, "feed_wide"), working_copy(spark, sf_dir)).added_rows()
 
 
 def response_window_harvest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Recover missing quotes from all seven days of the stored provider answers."""
+    """Fill holes in the table from answers that are already at hand, and return the recovered bars.
+
+    An answer spans a week, of which the daily load keeps one day. Each bar comes from the newest answer
+    that has it; `sightings` counts all that do.
+    """
     requests = read_table(spark, sf_dir, "ingest_requests")
     return harvest_responses(requests, working_copy(spark, sf_dir), _responses(spark, sf_dir))
 
 
 def ingest_sequential_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Work off the requests in order, each seeing what the earlier ones appended."""
+    """Load a backlog as if its requests had run one by one, in order of submission.
+
+    A row per request, with its status and `rows_added`. Unlike in `daily_ingest`, a request is also skipped
+    because of what an earlier one has just added.
+    """
     requests = read_table(spark, sf_dir, "ingest_requests")
     return replay_backlog(requests, working_copy(spark, sf_dir), _provider(spark, sf_dir))
 
@@ -115,29 +147,47 @@ def concurrent_branch_writers(spark: SparkSession, sf_dir: str, branch: str = "m
 
 
 def csv_feed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the landed CSV files into a typed table, with a quarantine for bad lines."""
+    """Parse the landed CSV files into a typed table, and return its rows with their `file_id`.
+
+    Columns are found by each file's own header, and a file without symbols takes its ticker. Repeats stay.
+    Bad lines go to a quarantine and do not hold up the rest of their file.
+    """
     return _load_files(spark, sf_dir, "csv")
 
 
 def jsonl_feed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the landed JSON-lines files into a typed table, with a quarantine for bad lines."""
+    """Parse the landed JSON-lines files into a typed table, and return its rows with their `file_id`.
+
+    A line without a symbol takes its file's ticker. Types are strict, so a price in quotes sends its line
+    to the quarantine.
+    """
     return _load_files(spark, sf_dir, "jsonl")
 
 
 def csv_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List every CSV line that cannot be loaded, with its place and the reason."""
+    """Store and return the CSV lines that a load rejects, so that someone can mend them.
+
+    Each comes with its file, its line number and the first check that it failed.
+    """
     rejected = rejected_lines(parse_csv_lines(_lines(spark, sf_dir, "csv")))
     return store_in_scratch(rejected, "quarantine").read()
 
 
 def jsonl_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List every line of JSON that cannot be loaded, with its place and the reason."""
+    """Store and return the JSON lines that a load rejects, so that someone can mend them.
+
+    Each comes with its file, its line number and the first check that it failed.
+    """
     rejected = rejected_lines(parse_json_lines(_lines(spark, sf_dir, "jsonl")))
     return store_in_scratch(rejected, "quarantine").read()
 
 
 def conform_long_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split the long feed into typed rows and a quarantine, and return both as stored."""
+    """Sort the long feed's deliveries into a table by day and a quarantine, and return both.
+
+    Every delivery comes back once, with NaN as null and a `verdict`: accepted, or that it has no symbol, no
+    date or no measure. Implausible values are accepted; finding them is left to the quality reports.
+    """
     name = scratch_table_name(spark, "deliveries")
     feed = read_as_written(spark, sf_dir, "feed_bars")
     accepted, rejected = load_deliveries(feed, name, f"{name}_quarantine")

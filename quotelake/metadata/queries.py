@@ -23,49 +23,81 @@ EXAMPLE_QUESTIONS = (
 
 
 def metadata_json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Parse every metadata document without a schema, and list what each holds."""
+    """List the top-level members of every metadata document, assuming no schema.
+
+    Each comes with its JSON type, its JSON text and, where it has one, its text, integer or size. A file
+    that is not one JSON object gives a single 'unreadable' row.
+    """
     return list_members(_files(spark, sf_dir))
 
 
 def lake_table_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write a catalog of the lake's tables: format, columns, partitioning and snapshots."""
+    """Store and return a directory of the lake, with a row per table.
+
+    Format, columns, partitioning and snapshots come from the table's newest readable document, and are null
+    if it has none.
+    """
     return store_in_scratch(inventory(_files(spark, sf_dir)), "inventory").read()
 
 
 def lake_version_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the metadata versions that were written twice or are lost, the marks of a broken commit."""
+    """Find the metadata versions that were written twice or are lost, the marks of a broken commit.
+
+    A row per 'forked' version and per 'missing' range of versions.
+    """
     return version_faults(read_table(spark, sf_dir, "metadata_files"))
 
 
 def lake_snapshots_as_of(spark: SparkSession, sf_dir: str, instant: datetime = datetime(2025, 10, 1)) -> DataFrame:
-    """Time travel for the whole lake: find each table's snapshot at an instant, and whether it is kept."""
+    """Find the snapshot that each table showed at an `instant` in UTC, to read the lake as it was.
+
+    `is_kept` is false where that snapshot has expired since.
+    """
     return snapshots_at(_files(spark, sf_dir), instant)
 
 
 def lake_snapshot_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Report each table's writes per month, and the size of the files they produce."""
+    """Total each table's snapshots per month and operation, expired ones included.
+
+    A low `bytes_per_file` marks a table that needs compacting.
+    """
     return monthly_activity(_files(spark, sf_dir))
 
 
 def lake_snapshot_ancestry(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tell which snapshots lead to each table's current state, and which were cut off."""
+    """List each table's snapshots, and how many `steps_back` from its current one each lies.
+
+    Those that are no ancestor were rolled back or cut off, and are candidates for expiry.
+    """
     return ancestry(_files(spark, sf_dir))
 
 
 def lake_schema_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the columns that each table has added, dropped, renamed, retyped or made optional."""
+    """List what changed from each schema of a table to the next, with a row per column and change.
+
+    A change is 'added', 'dropped', 'renamed', 'retyped' or 'nullability'. Columns are followed by id, so a
+    reused name is a new column.
+    """
     return schema_changes(_files(spark, sf_dir))
 
 
 def lake_column_search(spark: SparkSession, sf_dir: str, term: str = "close") -> DataFrame:
-    """Find the columns whose name, former name or description mentions a term."""
+    """Find the current columns, in all tables, that mention a `term`.
+
+    `matched_on` tells where: as the whole name, within it, in a name the column once had, or in its
+    description.
+    """
     return find_columns(_files(spark, sf_dir), term)
 
 
 def lake_semantic_search(
     spark: SparkSession, sf_dir: str, questions: Sequence[str] = EXAMPLE_QUESTIONS, top: int = 10
 ) -> DataFrame:
-    """Rank the tables by how well their names, columns and descriptions answer each question."""
+    """Find the `top` tables for each question in plain words.
+
+    Names, comments and columns are ranked by BM25. Word endings do not matter and related words count, so a
+    question about stocks finds a table of equities.
+    """
     return rank_tables(materialize(index_tables(_files(spark, sf_dir))), questions, top)
 
 

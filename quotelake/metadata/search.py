@@ -106,7 +106,9 @@ def index_tables(files: DataFrame) -> DataFrame:
         "columns": F.array_join("fields.name", " "),
         "descriptions": F.array_join("fields.doc", " "),
     }
-    places = (F.struct(text.alias("text"), F.lit(PLACE_WEIGHTS[place]).alias("weight")) for place, text in texts.items())
+    places = (
+        F.struct(text.alias("text"), F.lit(PLACE_WEIGHTS[place]).alias("weight")) for place, text in texts.items()
+    )
     return (
         tables.select("table_dir", F.inline(F.array(*places)))
         .select("table_dir", "weight", F.explode(terms_of(F.col("text"))).alias("term"))

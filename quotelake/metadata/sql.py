@@ -49,19 +49,6 @@ files AS (
     QUALIFY place = min(place) OVER (PARTITION BY file_path, snapshot_id)
 )"""
 
-# All that the scan returns but value_json, whose layout is free.
-DOCUMENT_MEMBERS_SQL = f"""
-WITH {_documents}
-SELECT file_path, key AS member,
-       CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN type = 'VARCHAR' THEN 'string'
-            ELSE lower(type) END AS value_type,
-       {_text("value", "$")} AS text_value, {_integer("value", "$")} AS integer_value,
-       CASE type WHEN 'ARRAY' THEN json_array_length(value) WHEN 'OBJECT' THEN len(json_keys(value)) END::INT AS entries
-FROM files, json_each(doc)
-UNION ALL
-SELECT file_path, '', 'unreadable', NULL, NULL, NULL FROM files WHERE doc IS NULL
-"""
-
 LAKE_TABLE_INVENTORY_SQL = f"""
 WITH {_documents}, specs AS (
     SELECT table_dir, coalesce(list_aggregate(list_transform(json_extract(item, '$.fields[*]'),

@@ -50,7 +50,8 @@ def nearest_symbols(
     probes = _probes_needed(vectors, sample[:_TEST_SYMBOLS], centres, count, tolerance, recall)
     log.info("each of %d symbols searches %d of %d cells", vectors.count, probes, len(centres))
     placed = materialize(_with_cells(vectors, centres, probes))
-    return _best_places(_search(placed, vectors.days, count, block_size), count)
+    tiles = _in_tiles(_members_and_seekers(placed, count), block_size)
+    return _best_places(_search(tiles, vectors.days, count), count)
 
 
 def _fit_cells(sample: np.ndarray, cells: int, min_members: int) -> np.ndarray:
@@ -108,14 +109,20 @@ def _with_cells(vectors: ReturnVectors, centres: np.ndarray, probes: int) -> Dat
     return vectors.rows.mapInArrow(place, f"{vectors.rows.schema.toDDL()}, cells array<bigint>")
 
 
-def _search(placed: DataFrame, days: np.ndarray, count: int, block_size: int) -> DataFrame:
-    """Each symbol's best matches in every block of the cells it searches."""
+def _members_and_seekers(placed: DataFrame, count: int) -> DataFrame:
+    """Each vector as a member of its own `cell`, and as a seeker in every cell that it searches."""
     # Of many equal vectors, any `count` + 1 fill a symbol's places as well as all of them would.
     copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("symbol"))
-    members = placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
-    members = members.select("symbol", "days", "returns", F.get("cells", 0).alias("cell"), F.lit(True).alias("is_member"))
-    seekers = placed.select("symbol", "days", "returns", F.explode("cells").alias("cell"), F.lit(False).alias("is_member"))
-    entries, is_member = members.union(seekers), F.col("is_member")
+    needed = placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
+    members = needed.withColumns({"cell": F.get("cells", 0), "is_member": F.lit(True)})
+    seekers = placed.withColumn("cell", F.explode("cells")).withColumn("is_member", F.lit(False))
+    columns = ["symbol", "days", "returns", "cell", "is_member"]
+    return members.select(columns).union(seekers.select(columns))
+
+
+def _in_tiles(entries: DataFrame, block_size: int) -> DataFrame:
+    """Salt crowded cells: split members and seekers into blocks, and let each block meet the other side's."""
+    is_member = F.col("is_member")
 
     def blocks(of_members: Column) -> Column:
         return F.when(of_members, F.col("member_blocks")).otherwise(F.col("seeker_blocks"))
@@ -125,7 +132,7 @@ def _search(placed: DataFrame, days: np.ndarray, count: int, block_size: int) ->
         (F.floor(F.count_if(~is_member) / block_size) + 1).alias("seeker_blocks"),
     )
     own, other = F.pmod(F.xxhash64("symbol"), blocks(is_member)), F.col("other_block")
-    tiles = (
+    return (
         # There are fewer cells than sampled vectors, and the sample is bounded.
         entries.join(F.broadcast(sizes), "cell")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks(~is_member) - 1)))
@@ -133,6 +140,10 @@ def _search(placed: DataFrame, days: np.ndarray, count: int, block_size: int) ->
         .withColumn("seeker_block", F.when(is_member, other).otherwise(own))
     )
 
+
+def _search(tiles: DataFrame, days: np.ndarray, count: int) -> DataFrame:
+    """Each seeker's best matches among the members of each of its tiles."""
+
     def match(tile: pa.Table) -> pa.Table:
         flags = tile["is_member"].to_numpy()
         held, seeking = tile.filter(flags), tile.filter(~flags)

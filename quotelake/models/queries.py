@@ -23,7 +23,11 @@ log = logging.getLogger(__name__)
 
 
 def tagged_feature_table(spark: SparkSession, sf_dir: str, tag: str = "train_v1") -> DataFrame:
-    """Write a repeatable table of return features and next-bar targets from a tagged version."""
+    """Store and return a training table made from a tag, which its properties name.
+
+    A row per bar with five before it and one after. The features look only back; the target is the next
+    bar's return.
+    """
     name = scratch_table_name(spark, "features")
     return write_feature_table(History.read(spark, sf_dir), tag, name).read()
 
@@ -35,7 +39,11 @@ def volume_forecast_model(
     branch: str = "main",
     model_folder: str | None = None,
 ) -> DataFrame:
-    """Train and save a volume forecast on a tag, and score the bars that a branch gained later."""
+    """Fit a forecast of the next bar's log volume on a tag, and test it on what a branch gained later.
+
+    The model is saved with its tag and commit, and the saved one does the scoring. A row per later bar has
+    the actual, the previous and the predicted value; the error is logged.
+    """
     history = History.read(spark, sf_dir)
     model_folder = model_folder or (scratch_folder(spark, "model") / "volume").uri
     VolumeModel.train(history, tag).save(spark, model_folder)
@@ -48,7 +56,11 @@ def volume_forecast_model(
 def bar_revision_model(
     spark: SparkSession, sf_dir: str, split: date = date(2025, 9, 15), model_folder: str | None = None
 ) -> DataFrame:
-    """Learn from the days before `split` which bars get revised, and score all later bars."""
+    """Estimate, from a bar's first delivery alone, the chance that the provider will change it.
+
+    The model learns from the days before `split` and is saved. A row per later bar has its `probability`
+    and whether it was `revised`; the log loss is logged.
+    """
     feed, listings = read_table(spark, sf_dir, "feed_bars"), read_table(spark, sf_dir, "listings")
     examples, is_past = revisions.first_deliveries(feed, listings), F.col("trade_date") < split
     model_folder = model_folder or (scratch_folder(spark, "model") / "revisions").uri
@@ -59,15 +71,26 @@ def bar_revision_model(
 
 
 def approx_correlated_symbols(spark: SparkSession, sf_dir: str, count: int = 5) -> DataFrame:
-    """Find for every symbol the few others whose returns are most like its own."""
+    """Find each symbol's `count` closest peers, by the cosine of their daily returns.
+
+    Every similarity is exact, but only promising candidates are compared, so now and then a slightly closer
+    peer is missed.
+    """
     return nearest_symbols(ReturnVectors.of(stored_bars(spark, sf_dir)), count)
 
 
 def symbol_return_clusters(spark: SparkSession, sf_dir: str, clusters: int = 8) -> DataFrame:
-    """Group the symbols into clusters that move alike."""
+    """Divide the symbols into `clusters` by their daily returns alone, with k-means.
+
+    A row per symbol with enough returns, with its distance from its cluster's mean. The same quotes always
+    give the same clusters.
+    """
     return cluster_symbols(ReturnVectors.of(stored_bars(spark, sf_dir)), clusters)
 
 
 def return_factor_model(spark: SparkSession, sf_dir: str, factors: int = 3) -> DataFrame:
-    """Learn the common daily factors that explain most of the symbols' returns."""
+    """Extract the few daily `factors` that drive most symbols, such as the market as a whole.
+
+    A row per factor and day, with the day's weight and the share of all variation that the factor explains.
+    """
     return common_factors(ReturnVectors.of(stored_bars(spark, sf_dir)), factors)

@@ -1,14 +1,15 @@
-"""Joins against one row per key that hold up under hot keys."""
+"""Joins that hold up under hot keys, and that broadcast a side only after counting it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A million keys take well under 100 MB in a broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join possibly skewed `rows` with a frame that has one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
@@ -23,3 +24,21 @@ def join_lookup(
 def without_keys(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `held` lacks. Repeats of a held key collapse before the shuffle."""
     return rows.join(held.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def broadcast_if_few(wanted: DataFrame) -> DataFrame:
+    """Mark a frame of keys to be broadcast if it proves small, and to be shuffled if not.
+
+    Spark takes an exploded frame for as small as the files behind it. Left to itself, it would
+    broadcast the millions of keys that a few kilobytes of backfill requests can name.
+    """
+    return F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_KEYS else wanted.hint("merge")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those `rows` whose key occurs in `wanted`, without a shuffle.
+
+    The others are dropped only if `wanted` proves small enough to broadcast.
+    """
+    wanted = wanted.select(*keys)
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if wanted.count() <= MAX_BROADCAST_KEYS else rows

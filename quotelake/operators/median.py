@@ -9,6 +9,8 @@ from quotelake.operators.joins import join_lookup
 from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, running_sum
 from quotelake.storage import materialize
 
+ToLevels = Callable[[DataFrame], DataFrame]
+
 # The histogram's buckets are even up to this distance from 0, and logarithmic beyond it.
 _LINEAR_RANGE = 1e-3
 _BUCKETS_PER_E_FOLD = 32
@@ -17,7 +19,7 @@ _BUCKETS_PER_E_FOLD = 32
 def rollup_with_median(
     rows: DataFrame,
     keys: Sequence[str],
-    to_levels: Callable[[DataFrame], DataFrame],
+    to_levels: ToLevels,
     value: str,
     sums: Mapping[str, Column],
     size_bound: int | None = None,
@@ -37,9 +39,7 @@ def rollup_with_median(
     return _by_histogram(materialize(rows), keys, to_levels, totals)
 
 
-def _by_sorting_all(
-    rows: DataFrame, keys: Sequence[str], to_levels: Callable[[DataFrame], DataFrame], totals: list[Column]
-) -> DataFrame:
+def _by_sorting_all(rows: DataFrame, keys: Sequence[str], to_levels: ToLevels, totals: list[Column]) -> DataFrame:
     finest = rows.groupBy(*keys).agg(*totals, F.collect_list("_value").alias("_values"))
     in_order = F.sort_array(F.flatten(F.collect_list("_values"))).alias("_values")
     values, size = F.col("_values"), F.size("_values")
@@ -47,45 +47,47 @@ def _by_sorting_all(
     return to_levels(finest).groupBy(*keys).agg(*totals, in_order).withColumn("median", median).drop("_values")
 
 
-def _by_histogram(
-    rows: DataFrame, keys: Sequence[str], to_levels: Callable[[DataFrame], DataFrame], totals: list[Column]
-) -> DataFrame:
-    value, count, size, through = map(F.col, ["_value", "_count", "_size", "_through"])
-    bucket = F.floor(F.asinh(value / _LINEAR_RANGE) * _BUCKETS_PER_E_FOLD)
-    rows, group = rows.withColumn("_bucket", bucket), Window.partitionBy(*keys)
+def _by_histogram(rows: DataFrame, keys: Sequence[str], to_levels: ToLevels, totals: list[Column]) -> DataFrame:
+    rows = rows.withColumn("_bucket", F.floor(F.asinh(F.col("_value") / _LINEAR_RANGE) * _BUCKETS_PER_E_FOLD))
+    finest = rows.groupBy(*keys, "_bucket").agg(*totals, F.count("*").alias("_count"))
+    histograms = to_levels(finest).groupBy(*keys, "_bucket").agg(*totals, F.sum("_count").alias("_count"))
+    groups = materialize(_with_middle_buckets(histograms, keys, totals))
+
+    values = to_levels(rows.select(*keys, "_value", "_bucket"))
+    candidates = join_lookup(values, groups.select(*keys, "_middle.*"), keys, "inner")
+    most_candidates = groups.agg(F.max("_middle._inside")).first()[0]
+    medians = _medians_among(candidates.where("_bucket BETWEEN _first AND _last"), keys, most_candidates)
+    return join_lookup(groups.drop("_middle"), medians, keys)
+
+
+def _with_middle_buckets(histograms: DataFrame, keys: Sequence[str], totals: list[Column]) -> DataFrame:
+    """Per group, the `totals` and `_middle`, which tells where its one or two middle values lie.
+
+    They are in the buckets `_first` to `_last`. Of the group's `_size` values, so many are `_below`
+    and `_inside` these. The range of a double bounds the number of buckets, and with it the window.
+    """
+    count, size, through = map(F.col, ["_count", "_size", "_through"])
+    group = Window.partitionBy(*keys)
 
     def in_middle(figure: Column) -> Column:
         return F.when((through * 2 >= size) & ((through - count) * 2 <= size), figure)
 
-    finest = rows.groupBy(*keys, "_bucket").agg(*totals, F.count("*").alias("_count"))
-    middle = {
-        "_size": F.max(size),
-        "_below": F.min(in_middle(through - count)),
-        "_inside": F.sum(in_middle(count)),
-        "_first": F.min(in_middle(F.col("_bucket"))),
-        "_last": F.max(in_middle(F.col("_bucket"))),
-    }
-    groups = materialize(
-        to_levels(finest)
-        .groupBy(*keys, "_bucket")
-        .agg(*totals, F.sum(count).alias("_count"))
-        .withColumns({"_size": F.sum(count).over(group), "_through": F.sum(count).over(group.orderBy("_bucket"))})
-        .groupBy(*keys)
-        .agg(*totals, *(figure.alias(name) for name, figure in middle.items()))
-    )
-    candidates = (
-        join_lookup(to_levels(rows.select(*keys, value, "_bucket")), groups.select(*keys, *middle), keys, "inner")
-        .where("_bucket BETWEEN _first AND _last")
-        .groupBy(*keys, size, "_below", value)
-        .agg(F.count("*").alias("_count"))
+    middle = F.struct(
+        F.max(size).alias("_size"),
+        F.min(in_middle(through - count)).alias("_below"),
+        F.sum(in_middle(count)).alias("_inside"),
+        F.min(in_middle(F.col("_bucket"))).alias("_first"),
+        F.max(in_middle(F.col("_bucket"))).alias("_last"),
     )
-    place = F.col("_below") + through
+    running = {"_size": F.sum(count).over(group), "_through": F.sum(count).over(group.orderBy("_bucket"))}
+    return histograms.withColumns(running).groupBy(*keys).agg(*totals, middle.alias("_middle"))
+
+
+def _medians_among(candidates: DataFrame, keys: Sequence[str], most_candidates: int | None) -> DataFrame:
+    """Rank the distinct values in each group's middle buckets, and take the mean of the middle two."""
+    value, size, place = F.col("_value"), F.col("_size"), F.col("_below") + F.col("_through")
+    counted = candidates.groupBy(*keys, size, "_below", value).agg(F.count("*").alias("_count"))
+    in_order = OrderedGroups.of(counted, keys, ["_value"], size_bound=most_candidates)
     lower, upper = F.min(F.when(place * 2 >= size, value)), F.min(F.when(place * 2 > size, value))
-    medians = (
-        OrderedGroups.of(candidates, keys, ["_value"], size_bound=groups.agg(F.max("_inside")).first()[0])
-        .add(_through=running_sum(count))
-        .rows()
-        .groupBy(*keys)
-        .agg(((lower + upper) / 2).alias("median"))
-    )
-    return join_lookup(groups.drop(*middle), medians, keys)
+    ranked = in_order.add(_through=running_sum(F.col("_count"))).rows()
+    return ranked.groupBy(*keys).agg(((lower + upper) / 2).alias("median"))

@@ -7,14 +7,14 @@ become SQL text.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.joins import join_lookup
+from quotelake.operators.joins import broadcast_if_few, join_lookup, narrowed_to
 from quotelake.plans.requests import requested_keys
 from quotelake.schema import KEY
 
 
 def lookup_quotes(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """Every stored row on a request's day with one of its tickers, with the request's id."""
-    return requested_keys(checked).join(stored, KEY).select("request_id", *stored.columns)
+    return broadcast_if_few(requested_keys(checked)).join(stored, KEY).select("request_id", *stored.columns)
 
 
 def with_existing_rows(checked: DataFrame, stored: DataFrame) -> DataFrame:
@@ -24,11 +24,11 @@ def with_existing_rows(checked: DataFrame, stored: DataFrame) -> DataFrame:
     times costs the sum of the two and not their product.
     """
     asked = requested_keys(checked)
-    held = join_lookup(stored.select(KEY), asked.select(KEY).distinct(), KEY, "left_semi")
+    held = narrowed_to(stored, asked, KEY).groupBy(KEY).agg(F.count("*").alias("copies"))
     hits = (
-        join_lookup(asked, held.groupBy(KEY).agg(F.count("*").alias("copies")), KEY, "inner")
+        join_lookup(asked, held, KEY)
         .groupBy("request_id")
-        .agg(F.sum("copies").alias("existing_rows"), F.count("*").alias("stored_tickers"))
+        .agg(F.sum("copies").alias("existing_rows"), F.count("copies").alias("stored_tickers"))
     )
     return checked.join(hits, "request_id", "left").fillna(0, ["existing_rows", "stored_tickers"])
 
@@ -46,6 +46,6 @@ def unstored_keys(checked: DataFrame, stored: DataFrame) -> DataFrame:
     asked = checked.select(
         "request_id", "trade_date", F.size("tickers").alias("asked"), F.explode("tickers").alias("symbol")
     )
-    missing = join_lookup(asked, stored.select(KEY).distinct(), KEY, "left_anti")
+    missing = join_lookup(asked, narrowed_to(stored, asked, KEY).select(KEY).distinct(), KEY, "left_anti")
     is_partly_stored = F.count("*").over(Window.partitionBy("request_id")) < F.col("asked")
     return missing.withColumn("skipped", is_partly_stored).drop("asked")

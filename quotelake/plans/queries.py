@@ -14,36 +14,57 @@ from quotelake.tables.catalog import store_in_scratch
 
 
 def normalize_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Turn raw run arguments into one checked row per ticker, with the days to fetch."""
+    """Show how each request's arguments are understood, with a row per ticker.
+
+    Tickers are stripped, put in upper case and kept once. `fetch_start` and `fetch_end` are what the
+    provider would be asked for. Unusable requests stay, with the `verdict` 'bad_date' or 'no_tickers'.
+    """
     return request_table(read_table(spark, sf_dir, "ingest_requests"))
 
 
 def unknown_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the requested tickers that are not listed, which a load would pass over in silence."""
+    """List the requested tickers that are not listed, which a load would pass over in silence.
+
+    A row per ticker, with how often and when it was asked for. If the feed has it, it lacks only its
+    listing; otherwise it is most likely mistyped.
+    """
     requests, listings = read_table(spark, sf_dir, "ingest_requests"), read_table(spark, sf_dir, "listings")
     return unlisted_tickers(requests, listings, read_table(spark, sf_dir, "feed_bars"))
 
 
 def requested_quotes_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the stored rows for each request's day and tickers."""
+    """Answer all requests from the stored table, in one join.
+
+    A row per request and stored row on its day with one of its tickers. Rows that were stored twice come
+    back twice, with their `loaded_at`.
+    """
     return lookup_quotes(*_requests_and_their_days(spark, sf_dir))
 
 
 def count_existing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run only the load's guard: count what is stored of each sound request, fetching nothing."""
+    """Run only the load's guard, to see which requests would reach the provider.
+
+    A row per sound request, with the number of its stored rows and whether that makes it count as loaded.
+    """
     guarded = with_existing_rows(*_requests_and_their_days(spark, sf_dir))
     return guarded.select("request_id", "trade_date", "existing_rows", is_loaded().alias("is_loaded"))
 
 
 def skip_if_loaded(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the requested bars that are not stored, marking those that the guard would skip."""
+    """List each request's bars that are not stored.
+
+    Those marked `skipped` belong to a partly stored request, so only a gap-filling load will ever add them.
+    """
     return unstored_keys(*_requests_and_their_days(spark, sf_dir))
 
 
 def weekday_requests(
     spark: SparkSession, sf_dir: str, start: date = date(2025, 5, 5), end: date = date(2025, 11, 7)
 ) -> DataFrame:
-    """List the schedule's runs, one per market and weekday, as due, partial or complete."""
+    """Lay out the schedule from `start` to `end`, with a row per market and weekday.
+
+    Its `state` is 'due' if none of the market's symbols is stored, and else 'partial' or 'complete'.
+    """
     lists = market_lists(read_table(spark, sf_dir, "listings"))
     return schedule_coverage(lists, read_table(spark, sf_dir, "stock_prices"), start, end)
 
@@ -55,7 +76,11 @@ def repair_requests(
     end: date = date(2025, 11, 7),
     batch_size: int = 100,
 ) -> DataFrame:
-    """Write a table of load requests that cover exactly the missing symbols of each weekday."""
+    """Plan a backfill, and store it as a request table for the daily load.
+
+    Each weekday's listed but unstored symbols are sorted and cut into requests of `batch_size`. No request
+    names a stored bar, so the guard lets all of them through.
+    """
     listings, stored = read_table(spark, sf_dir, "listings"), read_table(spark, sf_dir, "stock_prices")
     requests = plan_repairs(listings, stored, start, end, batch_size)
     return store_in_scratch(requests, "repair_requests").read().drop("request_id")

@@ -43,7 +43,8 @@ QUALIFY s.symbol IS NULL
 
 WEEKDAY_REQUESTS_SQL = """
 WITH expected AS (
-    SELECT market, symbol, unnest(generate_series(DATE '2025-05-05', DATE '2025-11-07', INTERVAL 1 DAY))::DATE AS trade_date
+    SELECT market, symbol,
+           unnest(generate_series(DATE '2025-05-05', DATE '2025-11-07', INTERVAL 1 DAY))::DATE AS trade_date
     FROM listings
 )
 SELECT market AS list_name, trade_date, count(DISTINCT symbol) AS tickers,

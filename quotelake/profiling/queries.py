@@ -12,18 +12,28 @@ from quotelake.tables.catalog import store_in_scratch
 
 
 def approx_feed_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a sketch per day of the feed; from these, estimate its distinct symbols and bars."""
+    """Estimate the feed's distinct symbols and bars per day of arrival, per month and for 'all'.
+
+    The job stores one sketch per day and merges those, so any other range of days can be answered without
+    the feed. The error is about one percent.
+    """
     daily = sketches.daily_feed_sketches(read_table(spark, sf_dir, "feed_bars"))
     return sketches.cardinality_by_period(store_in_scratch(daily, "feed_sketches").read())
 
 
 def approx_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate the quantiles of each stored measure per month."""
+    """Estimate the 1st, 25th, 50th, 75th and 99th percentile of each stored measure per month.
+
+    A shift in the tails reveals wrong units or bad loads. Only finite values count.
+    """
     return sketches.monthly_quantiles(read_table(spark, sf_dir, "stock_prices"))
 
 
 def approx_heavy_symbols(spark: SparkSession, sf_dir: str, one_in: int = 200) -> DataFrame:
-    """Find the symbols that dominate the feed and the requests."""
+    """Find the symbols behind at least `one_in` so many rows of the feed, or tickers of the requests.
+
+    These are the hot keys to plan for. Candidates come from a sketch, and their counts are exact.
+    """
     origins = {
         "feed": read_table(spark, sf_dir, "feed_bars"),
         "requests": requested_keys(check_requests(read_table(spark, sf_dir, "ingest_requests"))),
@@ -36,6 +46,10 @@ def approx_heavy_symbols(spark: SparkSession, sf_dir: str, one_in: int = 200) ->
 
 
 def notebook_sample(spark: SparkSession, sf_dir: str, size: int = 10, seed: int = 0) -> DataFrame:
-    """Draw a small, repeatable, weighted sample of every symbol's bars."""
+    """Draw `size` bars of every symbol at random, the same ones for the same `seed`.
+
+    Each has a `weight`, the number of bars that it stands for, so that totals can be estimated from the
+    sample.
+    """
     sample = sample_per_symbol(stored_bars(spark, sf_dir), size, seed)
     return sample.select("symbol", "draw_no", "trade_date", "close", "volume", "weight")

@@ -11,47 +11,78 @@ from quotelake.tables.catalog import store_in_scratch
 
 
 def quote_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count, per stored day, duplicates, missing values and impossible bars."""
+    """Check every stored row against the validation rules, with a row of counts per day.
+
+    The rules find surplus rows, missing measures, prices at or below zero, a low above the high, an open or
+    close outside the two, and negative volumes. A day has `passed` if it is a weekday without any.
+    """
     return validate_days(read_table(spark, sf_dir, "stock_prices"))
 
 
 def stale_quote_runs(spark: SparkSession, sf_dir: str, min_bars: int = 3) -> DataFrame:
-    """Find the stretches in which a symbol's close stood still, as when a feed repeats an old value."""
+    """Find the stretches in which a symbol's close stood still, as when a feed repeats an old value.
+
+    A row per run of at least `min_bars` bars in a row, each as it was last loaded.
+    """
     return unchanged_runs(stored_bars(spark, sf_dir), min_bars)
 
 
 def feed_store_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reconcile the stored quotes with the provider's final bars, day by day."""
+    """Compare the stored bars with the provider's last word, with a row of counts per day.
+
+    Each bar is on one side only, matches or differs. The day's widest gap between two closes comes with its
+    symbol, as the place to start looking.
+    """
     return reconcile(read_table(spark, sf_dir, "feed_bars"), read_table(spark, sf_dir, "stock_prices"))
 
 
 def missing_session_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find each listed symbol's gaps as ranges of trading days. Holidays are no gaps."""
+    """List each listed symbol's holes in the stored table, as runs of trading days.
+
+    A market's trading days are those on which the feed has any of its symbols, so holidays neither count as
+    holes nor split one. Days before listing and after delisting are not expected.
+    """
     listings, feed = read_table(spark, sf_dir, "listings"), read_table(spark, sf_dir, "feed_bars")
     return missing_ranges(listings, feed, read_table(spark, sf_dir, "stock_prices"))
 
 
 def market_holidays(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Derive each market's holidays from the feed, so that an empty load can be told from a lost one."""
+    """Derive each market's holidays from the feed, so that an empty load can be told from a lost one.
+
+    A row per weekday without any bar that lies between two of the market's sessions.
+    """
     return closed_weekdays(read_table(spark, sf_dir, "listings"), read_table(spark, sf_dir, "feed_bars"))
 
 
 def provider_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count each day's provider calls, errors and unreadable answers, and the retries that helped."""
+    """Report how dependable the provider was, with a row per day.
+
+    It counts calls, errors, answers that came but could not be read, and how many retries were answered.
+    """
     return daily_reliability(spread(read_table(spark, sf_dir, "feed_responses"), "response_id"))
 
 
 def duplicate_landed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the files that landed again under a new id, whose lines a load would take twice."""
+    """Find the files that landed again under a new id, whose lines a load would take twice.
+
+    A row per later copy, with the id and time of the first.
+    """
     return repeated_files(read_table(spark, sf_dir, "feed_files"))
 
 
 def feed_delivery_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measure when bars first arrive, by each market's clock, to choose a safe time to load."""
+    """Count the bars by how many days late and at which local hour they first arrived, per market.
+
+    A load that is scheduled before the bulk of a market's bars will store partial days.
+    """
     return arrival_histogram(read_table(spark, sf_dir, "feed_bars"), read_table(spark, sf_dir, "listings"))
 
 
 def bar_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write a table of every version of every bar, with the span in which it was the known one."""
+    """Store and return every version that the provider has given of every bar.
+
+    A version lasts from `valid_from` until a delivery with other measures; the current one has no
+    `valid_to`. With it, a backtest can use only what was known at the time.
+    """
     versions = revision_history(read_table(spark, sf_dir, "feed_bars"))
     return store_in_scratch(versions, "bar_versions").read()

@@ -83,8 +83,10 @@ def market_sessions(listings: DataFrame, feed: DataFrame) -> DataFrame:
 
 def closed_weekdays(listings: DataFrame, feed: DataFrame) -> DataFrame:
     """The weekdays between two sessions of a market, with the session before and the one after."""
-    day, following = F.col("trade_date"), F.lead("trade_date").over(Window.partitionBy("market").orderBy("trade_date"))
-    breaks = market_sessions(listings, feed).select("market", day.alias("last_session"), following.alias("next_session"))
+    following = F.lead("trade_date").over(Window.partitionBy("market").orderBy("trade_date"))
+    breaks = market_sessions(listings, feed).select(
+        "market", F.col("trade_date").alias("last_session"), following.alias("next_session")
+    )
     closed = each_weekday(F.date_add("last_session", 1), F.date_sub("next_session", 1))
     return breaks.select("market", closed, "last_session", "next_session")
 

@@ -34,3 +34,12 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
         builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of `spark` and some more, which leaves `spark` itself as it is."""
+    session = spark.newSession()
+    set_at_run_time = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (set_at_run_time | dict(settings)).items():
+        session.conf.set(key, value)
+    return session

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import ProviderFailure
 from quotelake.operators.asof import join_as_of
-from quotelake.operators.joins import join_lookup
+from quotelake.operators.joins import join_lookup, narrowed_to
 from quotelake.operators.pruning import on_days_of
 from quotelake.plans.requests import FETCH_DAYS, sound_requests
 from quotelake.schema import KEY, QUOTE_COLUMNS
@@ -107,10 +107,8 @@ def bars_from_feed(feed: DataFrame) -> BarSource:
     def source(requests: DataFrame) -> DataFrame:
         window = F.sequence("trade_date", F.date_add("trade_date", FETCH_DAYS - 1))
         days = requests.withColumn("trade_date", F.explode(window))
-        probes = days.select(
-            "request_id", "submitted_at", "trade_date", F.explode("tickers").alias("symbol")
-        )
-        updates = on_days_of(usable_deliveries(feed), days).drop("channel")
+        probes = days.select("request_id", "submitted_at", "trade_date", F.explode("tickers").alias("symbol"))
+        updates = narrowed_to(on_days_of(usable_deliveries(feed), days), probes, KEY).drop("channel")
         return join_as_of(probes, updates, KEY, ("submitted_at", "request_id"), DELIVERY_ORDER)
 
     return source

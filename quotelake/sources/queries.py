@@ -15,13 +15,21 @@ log = logging.getLogger(__name__)
 
 
 def provider_window_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fetch each request's seven days of bars as the feed had them when it was submitted."""
+    """Reconstruct what the provider could have answered to each request when it was submitted.
+
+    A row per request, ticker and day of the week that starts on the requested day, from the last delivery
+    up to that moment. Later corrections do not show, so this explains what a past load saw.
+    """
     source = bars_from_feed(read_table(spark, sf_dir, "feed_bars"))
     return fetch_windows(read_table(spark, sf_dir, "ingest_requests"), source)
 
 
 def unpivot_wide_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Turn the wide feed into one typed row per day and ticker, and log what was rejected."""
+    """Reshape the wide feed into one typed row per download, day and ticker.
+
+    The tickers are whichever struct columns the feed has. One without any measure gives no row. Bars
+    without a day or with a fractional volume are left out, and their number is logged.
+    """
     bars = unpivot_tickers(read_as_written(spark, sf_dir, "feed_wide"))
     rejected = dict(bars.where("reason IS NOT NULL").groupBy("reason").count().collect())
     if rejected:
@@ -30,11 +38,18 @@ def unpivot_wide_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def wide_feed_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the bars of the wide feed that cannot be loaded, so that they can be fetched again."""
+    """List the bars that `unpivot_wide_feed` leaves out, so that they can be fetched again.
+
+    The `reason` is 'date' or 'volume'.
+    """
     bars = unpivot_tickers(read_as_written(spark, sf_dir, "feed_wide"))
     return bars.where("reason IS NOT NULL").select("download_id", "trade_date", "symbol", "reason")
 
 
 def response_shape_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check each provider answer: its shape, its dates, its numbers and the fields it lacks."""
+    """Judge every stored answer, to notice when the provider changes its format.
+
+    The `verdict` is the shape, wide or flat, or else why there are no bars to load. Answers with bars also
+    tell how many days and bars they hold, and which measures any bar omits.
+    """
     return audit_shapes(spread(read_table(spark, sf_dir, "feed_responses"), "response_id"))

@@ -13,7 +13,6 @@ from quotelake.analytics.periods import rolled_up_measures
 from quotelake.functions.dates import week_start
 from quotelake.ingest.load import Load, Target, start_load
 from quotelake.operators.joins import without_keys
-from quotelake.operators.pruning import on_days_of
 from quotelake.schema import KEY, quotes_with
 from quotelake.sources.long_feed import final_bars, first_bars, usable_deliveries
 from quotelake.streaming.landing import drain, read_landing

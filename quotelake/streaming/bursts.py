@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import minute_instant, trade_date_of
+from quotelake.session import session_with
 from quotelake.sources.long_feed import channel_name
 from quotelake.streaming.landing import read_landing, run_to_end
 
-_BURST_SCHEMA = "channel string, first_at timestamp_ntz, last_at timestamp_ntz, feed_rows bigint, newest_trade_date date"
+_BURST_SCHEMA = (
+    "channel string, first_at timestamp_ntz, last_at timestamp_ntz, feed_rows bigint, newest_trade_date date"
+)
+# The state is a row per open burst, and each partition of it writes files in every batch.
+_STATE_PARTITIONS = 4
 
 
 def stream_finished_bursts(
@@ -31,8 +36,9 @@ def stream_finished_bursts(
     Times are cut to the minute, so each task reduces a busy channel to a row per minute before the
     shuffle.
     """
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)})
     bursts = (
-        read_landing(spark, landing, "feed_bars")
+        read_landing(session, landing, "feed_bars")
         .withColumns({"channel": channel_name(), "minute": minute_instant(F.col("received_at"))})
         .withWatermark("minute", f"{landing_minutes} minutes")
         .groupBy("channel", F.session_window("minute", f"{silent_minutes} minutes"))

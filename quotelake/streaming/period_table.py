@@ -64,7 +64,7 @@ class PeriodTable:
         """Rewrite the batch's periods as `reduce_rows` of their rows and its. Returns their names."""
         periods = {f"part={day}" for (day,) in batch.select(F.unix_date("period")).distinct().collect()}
         is_new = not self._manifests.names()
-        self.replace(reduce_rows(batch if is_new else batch.unionByName(self.read(periods))))
+        self.replace(reduce_rows(batch if is_new else self.read(periods).unionByName(batch)))
         return periods
 
     def superseded(self) -> list[str]:

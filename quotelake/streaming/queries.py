@@ -38,7 +38,11 @@ class _Run:
 
 
 def incremental_ingest(spark: SparkSession, sf_dir: str, waves: int = 2) -> DataFrame:
-    """Stream the feed into a copy of the stored quotes, each bar once; return the added rows."""
+    """Stream the feed into a copy of the stored quotes, and return the bars that it gained.
+
+    The first usable delivery of a missing bar is appended, however late it comes. Corrections are ignored,
+    so the table stays append-only.
+    """
     run, table_name = _Run(spark, sf_dir), working_copy(spark, sf_dir)
     feed = run.recording()
     loads = [bars.stream_new_bars(spark, feed.folder, table_name, run.checkpoint) for _ in replay([feed], waves)]
@@ -46,7 +50,10 @@ def incremental_ingest(spark: SparkSession, sf_dir: str, waves: int = 2) -> Data
 
 
 def stream_upsert_bars(spark: SparkSession, sf_dir: str, waves: int = 2) -> DataFrame:
-    """Keep the latest version of every bar while mid-session values and corrections stream in."""
+    """Stream the feed into a table that always has each bar's newest delivery, and return it.
+
+    Deliveries are compared by when they were received, so the order in which they land does not matter.
+    """
     run = _Run(spark, sf_dir)
     feed, latest = run.recording(), run.table("bars")
     for _ in replay([feed], waves):
@@ -55,7 +62,11 @@ def stream_upsert_bars(spark: SparkSession, sf_dir: str, waves: int = 2) -> Data
 
 
 def stream_weekly_bars(spark: SparkSession, sf_dir: str, waves: int = 2) -> DataFrame:
-    """Keep weekly bars up to date, taking back daily values that are later corrected."""
+    """Stream the feed into a table of weekly bars, and return it.
+
+    A week is rolled up anew whenever one of its days changes, so a corrected high or volume leaves no
+    trace.
+    """
     run = _Run(spark, sf_dir)
     feed, weeks = run.recording(), run.table("weeks")
     for _ in replay([feed], waves):
@@ -64,7 +75,11 @@ def stream_weekly_bars(spark: SparkSession, sf_dir: str, waves: int = 2) -> Data
 
 
 def stream_branch_commits(spark: SparkSession, sf_dir: str, waves: int = 2, branch: str = "main") -> DataFrame:
-    """Stream the feed into a new versioned table, one commit per batch; return what it shows."""
+    """Stream the feed into a new versioned table, and return every delivery with its commit.
+
+    A batch is one commit, and a replayed batch is none, so each state of the stream can be read again by
+    id.
+    """
     run = _Run(spark, sf_dir)
     feed, table = run.recording(), VersionedTable(spark, run.folder("versions"), bars.DELIVERY_SCHEMA)
     for _ in replay([feed], waves):
@@ -73,7 +88,11 @@ def stream_branch_commits(spark: SparkSession, sf_dir: str, waves: int = 2, bran
 
 
 def stream_arrival_monitor(spark: SparkSession, sf_dir: str, waves: int = 2) -> DataFrame:
-    """Count deliveries, unusable ones and late ones per hour and channel, each delivery once."""
+    """Stream the feed into hourly figures per channel, and return them.
+
+    They count all deliveries, the unusable ones, and those received more than a day after their bar's. A
+    repeated delivery counts once, however much later it lands.
+    """
     run = _Run(spark, sf_dir)
     feed, hours = run.recording(), run.table("hours")
     for _ in replay([feed], waves):
@@ -82,7 +101,11 @@ def stream_arrival_monitor(spark: SparkSession, sf_dir: str, waves: int = 2) ->
 
 
 def stream_delivery_bursts(spark: SparkSession, sf_dir: str, waves: int = 2) -> DataFrame:
-    """Announce each burst of deliveries once its channel has fallen silent, so that a load can start."""
+    """Stream the feed into a table of its finished bursts per channel, and return it.
+
+    A burst ends with half an hour of silence, which is the moment to start a load. Those still open at the
+    end of the feed stay in the stream's state.
+    """
     run = _Run(spark, sf_dir)
     feed, finished = run.recording(), run.folder("bursts")
     for _ in replay([feed], waves):
@@ -91,7 +114,11 @@ def stream_delivery_bursts(spark: SparkSession, sf_dir: str, waves: int = 2) ->
 
 
 def stream_request_timeouts(spark: SparkSession, sf_dir: str, waves: int = 2) -> DataFrame:
-    """Match the stream of requests with that of answers, and flag requests left unanswered."""
+    """Stream requests and answers into a table of outcomes, with a row per request, and return it.
+
+    Only responses within ten minutes count. A request is 'answered' by the first that has a body, has
+    'failed' if none has, and has 'timed_out' if there is none.
+    """
     run = _Run(spark, sf_dir)
     requests, responses = run.recording("ingest_requests", "submitted_at"), run.recording("feed_responses")
     outcomes = run.table("outcomes")

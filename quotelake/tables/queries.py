@@ -40,7 +40,11 @@ ARCHIVE_RENAMES = {"schema_v1": {}, "schema_v2": {"ticker": "symbol"}, "schema_v
 def quote_table_bootstrap(
     spark: SparkSession, sf_dir: str, partition_by: tuple[str, ...] = BY_DAY
 ) -> DataFrame:
-    """Create and fill the quote table, create it again, and describe what the catalog holds."""
+    """Set the quote table up in the catalog, fill it, and return what the catalog says about it.
+
+    A row per column, with its type and its filled rows, and one per property. The setup runs a second time
+    after the append, as it does before every load, and must leave the rows alone.
+    """
     name = scratch_table_name(spark, "stock_prices")
     Table.ensure(spark, name, QUOTE_SCHEMA, partition_by).append(_quotes(spark, sf_dir))
     Table.ensure(spark, name, QUOTE_SCHEMA, partition_by)
@@ -49,23 +53,37 @@ def quote_table_bootstrap(
 
 
 def catalog_table_preview(spark: SparkSession, sf_dir: str, rows: int = 10) -> DataFrame:
-    """Store the quotes in the catalog, open them by name and show a few rows through SQL."""
+    """Store the quotes in the catalog, open them by name and fetch any few `rows` through SQL.
+
+    It is the quickest proof that catalog, files and schema fit together. The schema is logged.
+    """
     table = store_in_scratch(_quotes(spark, sf_dir), "stock_prices", BY_MONTH)
     return preview(spark, table.name, "stock_prices", rows)
 
 
 def sql_over_view(spark: SparkSession, sf_dir: str, sql: str = HOLDINGS_QUESTION) -> DataFrame:
-    """Answer SQL over the stored quotes, named `quotes`; by default, what is held per symbol."""
+    """Run `sql` on the stored quotes, which it calls `quotes`.
+
+    The default tells per symbol how many rows and days are held, and how far it trails the newest day of
+    the table.
+    """
     return run_sql(read_table(spark, sf_dir, "stock_prices"), "quotes", sql)
 
 
 def partition_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the quotes by day and report each partition's rows, files, gaps and bounds."""
+    """Store the quotes by day and profile the files, with a row per partition and measure.
+
+    Row and file counts show thin or fragmented days; nulls, NaN and bounds show days with bad values.
+    """
     return partition_profile(store_in_scratch(_quotes(spark, sf_dir), "stock_prices", BY_DAY))
 
 
 def orc_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the quotes as a partitioned ORC table and read them back unchanged."""
+    """Store the quotes as a partitioned ORC table, and return what is read back.
+
+    The file format is a setting of the table. Every row and value, NaN and repeats included, must survive
+    it.
+    """
     name = scratch_table_name(spark, "stock_prices")
     table = Table.ensure(spark, name, QUOTE_SCHEMA, file_format="orc")
     table.append(_quotes(spark, sf_dir))
@@ -73,7 +91,11 @@ def orc_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the archive's batches in their own three schemas and read them as one table."""
+    """Store the archive in its three schemas, and read all of it in the newest.
+
+    No file is rewritten: renames and wider types are applied on reading, and added columns are null. The
+    first version's `origin` was dropped, so it does not reappear under the third's column of that name.
+    """
     archive, root = read_as_written(spark, sf_dir, "legacy_prices"), scratch_folder(spark, "archive")
     versions, folders = [], {}
     for number, (column, renames) in enumerate(ARCHIVE_RENAMES.items(), start=1):
@@ -86,7 +108,11 @@ def schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the feed's late and corrected bars into the stored quotes."""
+    """Write a new table with one row per bar, merged from the stored quotes and the feed.
+
+    Its `action` is 'inserted' for a bar that only the feed has, 'updated' where the feed changed it after
+    it was loaded, and else 'kept'. `maintenance.upsert_in_place` applies the same rule to a live table.
+    """
     stored, feed = read_table(spark, sf_dir, "stock_prices"), read_table(spark, sf_dir, "feed_bars")
     return upsert(stored, feed, scratch_table_name(spark, "merged_prices")).table.read()
 
@@ -94,14 +120,21 @@ def upsert_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def overwrite_restated_days(
     spark: SparkSession, sf_dir: str, start: date = date(2025, 9, 1), end: date = date(2025, 9, 30)
 ) -> DataFrame:
-    """Reload a range of days from the feed into a copy of the quotes, and return the whole copy."""
+    """Replace the days from `start` to `end` by the feed's final bars, and return the whole table.
+
+    A day is swapped whole, so symbols that the feed has withdrawn go too. Days of which the feed has
+    nothing, and all days outside the range, keep their files.
+    """
     table = store_in_scratch(_quotes(spark, sf_dir), "stock_prices", BY_DAY)
     restate_days(table, read_table(spark, sf_dir, "feed_bars"), start, end)
     return table.read().select(QUOTE_COLUMNS)
 
 
 def compact_quote_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rewrite the stored quotes without duplicates, in monthly partitions."""
+    """Write the quotes anew with each bar once, as last loaded, in a few files per month.
+
+    `stored_rows` and `loads` tell how many rows from how many loads each bar replaces.
+    """
     stored = read_table(spark, sf_dir, "stock_prices")
     return compact(stored, scratch_table_name(spark, "compacted_prices")).table.read()
 

@@ -34,12 +34,19 @@ _STAGE_SCHEMA = (
 
 
 def snapshot_history(spark: SparkSession, sf_dir: str, ref: str = "main") -> DataFrame:
-    """List the commits behind a ref, with the rows each added and the running total."""
+    """Show the log of a ref: a row per commit that it leads back to, merged ones included.
+
+    Beside author and message, each has the rows that it added and their running total by commit id.
+    """
     return reports.commit_log(History.read(spark, sf_dir), ref)
 
 
 def read_as_of_version(spark: SparkSession, sf_dir: str, commit_id: int | None = None) -> DataFrame:
-    """Read the table as it stood at a commit; by default at the newest merge."""
+    """Read the rows that a commit shows; by default, the newest merge.
+
+    They are those of the commit and its ancestors, so failed writes and other branches stay out even if
+    their ids are lower. An unknown `commit_id` is an error.
+    """
     history = History.read(spark, sf_dir)
     if commit_id is not None:
         return history.at_commit(commit_id)
@@ -50,7 +57,11 @@ def read_as_of_version(spark: SparkSession, sf_dir: str, commit_id: int | None =
 def read_as_of_time(
     spark: SparkSession, sf_dir: str, ref: str = "main", instant: datetime = datetime(2025, 8, 1, 9)
 ) -> DataFrame:
-    """Read what a ref showed at an instant; nothing, with a warning, before its first entry."""
+    """Read the rows that a ref showed at an `instant` in UTC.
+
+    It goes by when the ref moved, not by the commits' own clocks, so rollbacks are honoured. Before the
+    ref's first move there are no rows, and a warning says so.
+    """
     history = History.read(spark, sf_dir)
     try:
         return history.at_time(ref, instant)
@@ -60,7 +71,10 @@ def read_as_of_time(
 
 
 def tag_read(spark: SparkSession, sf_dir: str, tag: str = "train_v1") -> DataFrame:
-    """Read a fixed, named version; nothing, with a warning, if there is no such tag."""
+    """Read the rows that a tag shows, which no later commit can change.
+
+    If the name is not that of a live tag there are no rows, and a warning says so.
+    """
     history = History.read(spark, sf_dir)
     try:
         return history.at_tag(tag)
@@ -72,7 +86,11 @@ def tag_read(spark: SparkSession, sf_dir: str, tag: str = "train_v1") -> DataFra
 def rollback_branch(
     spark: SparkSession, sf_dir: str, branch: str = "main", to_ref: str = "eom_2025_08"
 ) -> DataFrame:
-    """Roll a branch back to another ref, and tell which of its former rows it still shows."""
+    """Move a branch back to where `to_ref` points, and return the rows that it showed before.
+
+    `still_visible` marks those that it keeps. Nothing is deleted. A target outside the branch's own past is
+    refused with a warning, and the branch then keeps everything.
+    """
     table = working_table(spark, sf_dir)
     old_head = table.catalog().head(branch)
     try:
@@ -87,7 +105,11 @@ def rollback_branch(
 def branch_isolation(
     spark: SparkSession, sf_dir: str, branch: str = "main", fork: str = "sandbox"
 ) -> DataFrame:
-    """Fork a branch, load the feed's new bars on the fork, and read both back by name."""
+    """Try the feed's new bars on a fork, and return the rows of both branches.
+
+    The fork replaces any ref of its name and shares all existing rows, so only the new bars are written.
+    The original branch shows none of them.
+    """
     table, bars = working_table(spark, sf_dir), _feed_bars(spark, sf_dir)
     if table.catalog().head(fork) is not None:
         table.delete_ref(fork)
@@ -102,7 +124,11 @@ def branch_isolation(
 def branch_schema_change(
     spark: SparkSession, sf_dir: str, branch: str = "main", fork: str = "schema_trial"
 ) -> DataFrame:
-    """Rename, drop and add a column on a fork and load new bars there; return what it shows."""
+    """Try a new schema on a fork, load the feed's new bars in it, and return what the fork shows.
+
+    `adj_close` becomes `adjusted_close`, `open` goes and `channel` comes. Old rows are converted on
+    reading, and the job fails if the original branch has changed in any way.
+    """
     table = working_table(spark, sf_dir)
     before = (table.catalog().head(branch), table.read(branch).dtypes)
     rename = {"adj_close": "adjusted_close"}
@@ -119,7 +145,11 @@ def branch_schema_change(
 
 
 def promote_branch(spark: SparkSession, sf_dir: str, source: str = "dev", target: str = "main") -> DataFrame:
-    """Check a branch and merge it into another; return the target's rows, marking the new ones."""
+    """Merge `source` into `target` if it passes the checks, and return the target's rows.
+
+    `promoted` marks those that it gained. One new row with its low above its high, or one bar that both
+    sides wrote, refuses the whole merge; the reason is logged.
+    """
     table = working_table(spark, sf_dir)
     old_head = table.catalog().head(target)
     promote(table, source, target)
@@ -130,7 +160,11 @@ def promote_branch(spark: SparkSession, sf_dir: str, source: str = "dev", target
 def staged_promotion(
     spark: SparkSession, sf_dir: str, chain: tuple[str, ...] = ("dev", "staging", "prod")
 ) -> DataFrame:
-    """Promote data along a chain of branches, stopping at the first refusal; a row per stage."""
+    """Promote each branch of a `chain` to the next, with a row per stage.
+
+    Each tells its new, failing and conflicting rows, its `outcome` and the size of its target afterwards.
+    Stages after a refusal are still counted, but 'blocked'.
+    """
     stages = promote_through(working_table(spark, sf_dir), chain)
     rows = ((number, *astuple(stage)) for number, stage in enumerate(stages, start=1))
     return small_frame(spark, rows, _STAGE_SCHEMA)
@@ -139,7 +173,11 @@ def staged_promotion(
 def write_audit_publish(
     spark: SparkSession, sf_dir: str, branch: str = "main", work_branch: str = "audit"
 ) -> DataFrame:
-    """Stage the feed's new bars on a work branch and publish only the symbols that pass."""
+    """Stage the feed's new bars on a work branch, and publish the symbols that pass the audit.
+
+    A row per staged symbol. One bar with its low above its high holds the whole symbol back on the work
+    branch, so that no series is published with a hole in it.
+    """
     table = working_table(spark, sf_dir)
     audit = stage_and_publish(table, _feed_bars(spark, sf_dir), branch, work_branch)
     shown = table.read(branch).groupBy("symbol").agg(F.count("*").alias("main_rows"))
@@ -147,66 +185,107 @@ def write_audit_publish(
 
 
 def promotion_gate_report(spark: SparkSession, sf_dir: str, target: str = "main") -> DataFrame:
-    """Tell for every open branch whether it could be promoted now, and what is in the way."""
+    """Try out the promotion of every live branch to `target`, without changing anything.
+
+    A row per branch, whose `verdict` is 'ready', 'up_to_date', 'failed_check' or 'conflict'.
+    """
     return compare.promotion_gates(History.read(spark, sf_dir), target)
 
 
 def merge_conflict_keys(spark: SparkSession, sf_dir: str, target: str = "main") -> DataFrame:
-    """List the bars that a branch and the target both wrote, with the common and both new closes."""
+    """List the bars that block a promotion because a branch and `target` both wrote them.
+
+    Each has the close from before they parted and that of either side. `same_values` marks conflicts that
+    need no decision.
+    """
     return compare.conflicts(History.read(spark, sf_dir), target)
 
 
 def version_diff(spark: SparkSession, sf_dir: str, old_ref: str = "main", new_ref: str = "dev") -> DataFrame:
-    """Compare two refs bar by bar: what is added, removed or changed."""
+    """List the bars whose current values differ between two refs, for review before a promotion.
+
+    Each is 'added', 'removed' or 'changed', and a changed one names its changed measures. A bar that was
+    written again with the same values does not count.
+    """
     return compare.bar_changes(History.read(spark, sf_dir), old_ref, new_ref)
 
 
 def changes_between_tags(
     spark: SparkSession, sf_dir: str, old_ref: str = "eom_2025_07", new_ref: str = "eom_2025_09"
 ) -> DataFrame:
-    """List the rows that a downstream copy must insert and delete to move between two versions."""
+    """List the rows to insert and to delete that bring a copy from one version to another.
+
+    It spares a downstream system a full reload. Deletes occur if a rollback lies between the two.
+    """
     return compare.row_changes(History.read(spark, sf_dir), old_ref, new_ref)
 
 
 def ref_move_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Audit every move of every branch and tag, with the rows that appeared and vanished."""
+    """Explain each entry of the ref log, with the rows that it made appear and vanish.
+
+    A `move` is a create, delete, stay, forward, rollback or, between unrelated commits, a jump.
+    """
     return ancestry.move_audit(History.read(spark, sf_dir))
 
 
 def commit_lineage_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Resolve the ancestry of every commit, and tell how large the table is at each."""
+    """Tell how large the table is at every commit, whether or not a ref still leads to it.
+
+    `visible_rows` counts repeats and restatements, and `visible_keys` does not. `lineage_size` and
+    `steps_to_root` place the commit in the graph.
+    """
     return ancestry.lineage_totals(History.read(spark, sf_dir))
 
 
 def branch_merge_bases(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find where every two open branches parted, and how far each has moved on."""
+    """Tell for each pair of live branches where they parted, and how much each has that the other lacks.
+
+    After crossed merges there are several bases, and the newest is named. Unrelated branches have none.
+    """
     return ancestry.merge_bases(History.read(spark, sf_dir))
 
 
 def metrics_by_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Repeat one monthly report on every tag, to show what later loads have restated."""
+    """Compute the same monthly figures on every tag, to see how history was rewritten between them.
+
+    A row per tag and month, from each bar's newest row in that version. `restated_bars` counts those that
+    more than one commit wrote.
+    """
     return reports.monthly_metrics_by_tag(History.read(spark, sf_dir))
 
 
 def quality_by_ref(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Validate what every branch and tag shows, to tell which versions are safe to build on."""
+    """Validate what every branch and tag shows, to tell which versions are safe to build on.
+
+    A row per live ref, with the rows that break each rule of `quote_quality_report`.
+    """
     return reports.faults_by_ref(History.read(spark, sf_dir))
 
 
 def bar_provenance(spark: SparkSession, sf_dir: str, ref: str = "main") -> DataFrame:
-    """Tell for every current bar of a ref who wrote it and when, and how often it was restated."""
+    """Trace every current bar of a ref to the commit and the author that wrote it.
+
+    `first_commit_id` and `restatements` tell when it first appeared and how often it was written again.
+    """
     return reports.provenance(History.read(spark, sf_dir), ref)
 
 
 def expire_unreachable_data(
     spark: SparkSession, sf_dir: str, cutoff: datetime = datetime(2025, 10, 1)
 ) -> DataFrame:
-    """Remove failed writes and abandoned versions from a stored copy, and count what is left."""
+    """Store a copy of the table without what nobody can read any more, and account for each commit id.
+
+    Rows stay if a ref shows them now ('live') or did so after `cutoff` ('retained'). Those of 'expired'
+    commits and 'uncommitted' writes go.
+    """
     return expire(History.read(spark, sf_dir), cutoff, scratch_folder(spark, "cleaned").uri)
 
 
 def failed_write_recovery(spark: SparkSession, sf_dir: str, branch: str = "main") -> DataFrame:
-    """Commit the bars of crashed writes that never reached the branch, and return them."""
+    """Salvage the bars that crashed writers left behind, and return them.
+
+    Those that the branch still lacks are added as one new commit, each from the last write that had it.
+    """
     return recover_failed_writes(working_table(spark, sf_dir), branch)
 
 

@@ -58,7 +58,8 @@ class _Maker:
         return prices | {"volume": self._mostly(100, None, 0, -7, 2**53 + 1)}
 
     def _json_bar(self, rate):
-        bar = {name: self._mostly(self._pick(1.5, 2, None), "1.5", "NaN", True, [1], rate=rate) for name in PROVIDER_NAMES}
+        no_numbers = ["1.5", "NaN", True, [1]]
+        bar = {name: self._mostly(self._pick(1.5, 2, None), *no_numbers, rate=rate) for name in PROVIDER_NAMES}
         bar["Volume"] = self._mostly(self._pick(7, 1200.0, None, 2**63 - 1), 1.5, 2**63, 1e30, "7", rate=rate)
         bar = {name: value for name, value in bar.items() if self._random.random() < 0.9}
         return self._mostly(bar, {}, {"Close": None}, {"close": 3.0, "Extra": "x"})
@@ -95,6 +96,7 @@ class _Maker:
         rows = []
         for response_id in range(220):
             body = json.dumps([element() for _ in range(self._pick(1, 6, 12))], indent=self._pick(None, 1))
+            odd_bodies = [None, "", "[]", "{}", "[1]", "[null]", "null", body[:-2], body + "x"]
             wait = timedelta(seconds=self._pick(-1, 0, 30.7, 301, 600, 600.000001, 900))
             rows.append(
                 {
@@ -102,7 +104,7 @@ class _Maker:
                     "request_id": self._random.randrange(125),
                     "attempt": self._pick(1, 2),
                     "received_at": datetime(2025, 10, 26, 23, 55) + wait,
-                    "body": self._mostly(body, None, "", "[]", "{}", "[1]", "[null]", "null", body[:-2], body + "x", rate=0.2),
+                    "body": self._mostly(body, *odd_bodies, rate=0.2),
                 }
             )
         return rows

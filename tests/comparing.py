@@ -1,5 +1,6 @@
 """Comparing a query's result with a DuckDB statement over the same dataset folder."""
 
+import importlib
 from pathlib import Path
 
 import duckdb
@@ -7,6 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quotelake.jobs import all_jobs
+
+
+def statement(job_name: str) -> str:
+    """The statement of a job's result, from the `sql` module beside the job."""
+    module = importlib.import_module(all_jobs()[job_name].__module__.replace(".queries", ".sql"))
+    return getattr(module, f"{job_name.upper()}_SQL")
+
 
 def sql_result(data_dir: str, sql: str) -> pa.Table:
     """Run `sql` with each of the folder's tables as a view."""

@@ -6,9 +6,12 @@ from datetime import timedelta
 import pytest
 
 from quotelake.jobs import all_jobs
+from quotelake.operators import joins
+from quotelake.session import session_with
 from quotelake.storage import Folder, materialize
 from quotelake.tables.catalog import Table
 from tests.building import MONDAY, bar, quotes
+from tests.comparing import assert_matches_sql, statement
 
 JOBS = all_jobs()
 
@@ -56,6 +59,25 @@ def test_each_task_keeps_only_its_best_rows_before_the_shuffle(spark, small_data
     assert ", Partial" in plan(JOBS[name](spark, small_data))
 
 
+@pytest.mark.parametrize(
+    "name", ["requested_quotes_lookup", "count_existing", "skip_if_loaded", "provider_window_fetch"]
+)
+def test_requested_keys_are_broadcast_only_if_they_are_few(spark, awkward_data, plan, monkeypatch, name):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "BroadcastExchange" in plan(JOBS[name](session, awkward_data))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    result = JOBS[name](session, awkward_data)
+    assert "BroadcastExchange" not in plan(result)
+    assert_matches_sql(result, awkward_data, statement(name))
+
+
+def test_a_derived_session_inherits_settings_and_changes_none(spark):
+    first = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    second = session_with(first, {"spark.sql.ansi.enabled": "false"})
+    assert second.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert (spark.conf.get("spark.sql.shuffle.partitions"), first.conf.get("spark.sql.ansi.enabled")) == ("4", "true")
+
+
 def test_steps_are_kept_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files

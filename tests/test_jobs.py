@@ -1,11 +1,9 @@
 """Every job that has a DuckDB statement returns just what the statement does."""
 
-import importlib
-
 import pytest
 
 from quotelake.jobs import all_jobs
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, statement
 
 JOBS = all_jobs()
 
@@ -29,11 +27,6 @@ WITHOUT_SQL = {
 }
 
 
-def statement(name):
-    module = importlib.import_module(JOBS[name].__module__.replace(".queries", ".sql"))
-    return getattr(module, f"{name.upper()}_SQL")
-
-
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
 def test_job_matches_its_statement_on_awkward_rows(spark, awkward_data, name):
     assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, statement(name))
@@ -41,7 +34,15 @@ def test_job_matches_its_statement_on_awkward_rows(spark, awkward_data, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_ingest", "commit_lineage_totals", "ref_move_audit", "branch_merge_bases", "promote_branch", "metrics_by_tag"],
+    [
+        "daily_ingest",
+        "commit_lineage_totals",
+        "ref_move_audit",
+        "branch_merge_bases",
+        "promote_branch",
+        "metrics_by_tag",
+        "duplicate_landed_files",
+    ],
 )
 def test_job_matches_its_statement_on_a_realistic_lake(spark, small_data, name):
     assert_matches_sql(JOBS[name](spark, small_data), small_data, statement(name))
