@@ -9,6 +9,8 @@ from quotelake.jobs import all_jobs, parameters_of, typed_arguments
 from quotelake.tables.catalog import BY_DAY, Table
 from tests.building import MONDAY, TUESDAY, bar, closes, feed, quotes, requests, responses, values, wide_body
 
+README = Path(__file__).parents[1] / "README.md"
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -100,7 +102,10 @@ def test_every_parameter_of_every_job_can_be_given_as_text():
         assert typed_arguments(job, texts).keys() == texts.keys()
 
 
+def test_the_readme_names_every_job():
+    assert [name for name in all_jobs() if f"`{name}`" not in README.read_text()] == []
+
+
 def test_the_examples_in_the_readme_run(spark, tmp_path):
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    examples = "\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))
+    examples = "\n".join(re.findall(r"```python\n(.*?)```", README.read_text(), re.DOTALL))
     exec(examples.replace('"lake/', f'"{tmp_path}/'), {"__name__": "__main__"})
