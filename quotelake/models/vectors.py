@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.series import with_returns
 from quotelake.functions.binding import with_computed
 from quotelake.models import kernels
-from quotelake.storage import materialize
+from quotelake.storage import materialize_counted
 
 MIN_RETURNS = 20
 # The most numbers in a sample of vectors: 64 MiB.
@@ -53,9 +53,9 @@ class ReturnVectors:
         )
         moves = F.filter(F.arrays_zip("days", "returns"), lambda entry: entry["returns"] != 0)
         shape = F.xxhash64(moves.cast("array<struct<days: int, returns: float>>"))
-        rows = materialize(vectors.select("symbol", "days", "returns", shape.alias("shape")))
+        rows, count = materialize_counted(vectors.select("symbol", "days", "returns", shape.alias("shape")))
         days = rows.select(F.explode("days").alias("day")).distinct().toArrow()["day"]
-        return cls(rows, np.sort(days.to_numpy()), rows.count())
+        return cls(rows, np.sort(days.to_numpy()), count)
 
     def sample(self, size: int) -> np.ndarray:
         """Up to `size` different vectors, the same ones in the same order for the same input."""

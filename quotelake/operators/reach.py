@@ -1,33 +1,88 @@
-"""Reachability in a directed graph of any size and depth, by joins."""
+"""Paths in a directed graph of any size and depth, by joins. Cycles are harmless.
+
+A recursive query would take a pass per edge of the longest path. Here the length of a leap doubles
+with each pass. Leaps follow only one edge out of each node: doubling all edges would multiply them
+at every fork, while this way a table of leaps never has more than a row per node.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.storage import materialize
+from quotelake.operators.joins import join_lookup
+from quotelake.storage import materialize, materialize_counted
+
+
+class Reach:
+    """What can be reached along `edges` of (source, target). Leaps are kept for later questions."""
+
+    def __init__(self, edges: DataFrame):
+        self._moves = [materialize(edges)]
+        self._longest_leaps = self._moves[0].groupBy("source").agg(F.max("target").alias("target"))
+
+    def from_seeds(self, seeds: DataFrame) -> DataFrame:
+        """Extend rows of (origin, node) by every node that each origin's seeds lead to.
+
+        Ever longer leaps run down the main path until they find nothing new. A step along all edges
+        then enters the side paths, and the leaps start over.
+        """
+        (reached, size), level = materialize_counted(seeds.select("origin", "node").distinct()), 0
+        while True:
+            further = reached.join(self._move(level), F.col("node") == F.col("source")).select("origin", "target")
+            reached, new_size = materialize_counted(reached.union(further).distinct())
+            if new_size > size:
+                size, level = new_size, level + 1
+            elif level > 0:
+                level = 0
+            else:
+                return reached
+
+    def _move(self, level: int) -> DataFrame:
+        """All edges at level 0, and above it the leaps over 2^level edges."""
+        if level == len(self._moves):
+            first, second = self._longest_leaps.toDF("source", "via"), self._longest_leaps.toDF("via", "target")
+            self._longest_leaps = materialize(first.join(second, "via").drop("via"))
+            self._moves.append(self._longest_leaps)
+        return self._moves[level]
 
 
-def reach(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every node that each origin's seeds lead to, with the fewest steps it takes.
+def path_ends(pointers: DataFrame) -> DataFrame:
+    """Follow rows of (node, next) to a node whose `next` is null, giving (node, end, steps).
 
-    `edges` has (source, target), `seeds` has (origin, node), and the result has (origin, node,
-    steps). The length of a leap doubles with each pass, so a path of n edges takes log n passes,
-    where a recursive query would take n. Cycles are harmless.
+    A node that leads into a cycle has no end and gives no row.
     """
-    reached = materialize(
-        seeds.select("origin", "node", F.lit(0).cast("bigint").alias("steps")).distinct()
+    is_end = F.isnull("next")
+    paths = pointers.select(
+        "node",
+        F.coalesce("next", "node").alias("end"),
+        (~is_end).cast("bigint").alias("steps"),
+        is_end.alias("has_arrived"),
     )
-    leaps, length, size = edges, 1, reached.count()
+    arrivals = 0
     while True:
-        further = reached.join(leaps, F.col("node") == F.col("source")).select(
-            "origin", "target", F.col("steps") + length
+        paths, new_arrivals = materialize_counted(paths, F.col("has_arrived"))
+        arrived = paths.where("has_arrived")
+        if new_arrivals == arrivals:
+            return arrived.drop("has_arrived")
+        ahead = paths.select(F.col("node").alias("end"), F.struct("end", "steps", "has_arrived").alias("ahead"))
+        doubled = join_lookup(paths.where("NOT has_arrived"), ahead, ["end"], "inner").select(
+            "node", "ahead.end", F.col("steps") + F.col("ahead.steps"), "ahead.has_arrived"
         )
-        reached = materialize(
-            reached.union(further).groupBy("origin", "node").agg(F.min("steps").alias("steps"))
-        )
-        size, previous_size = reached.count(), size
-        if size == previous_size:
-            return reached
-        first = leaps.select("source", F.col("target").alias("middle"))
-        second = leaps.select(F.col("source").alias("middle"), "target")
-        leaps = materialize(first.join(second, "middle").select("source", "target").distinct())
-        length *= 2
+        paths, arrivals = arrived.union(doubled), new_arrivals
+
+
+def fewest_steps(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, steps): the shortest way along `edges` of (node, next) to a node that has none.
+
+    Each node picks one edge, and the paths that result are measured. All nodes that then see a
+    shorter way switch to it at once, until none does.
+    """
+    edges = materialize(edges)
+    pointers = materialize(nodes.join(edges, "node", "left").groupBy("node").agg(F.min("next").alias("next")))
+    while True:
+        lengths = path_ends(pointers).drop("end")
+        offers = edges.join(lengths.toDF("next", "rest"), "next").join(lengths, "node", "left")
+        shorter = offers.where("steps IS NULL OR rest + 1 < steps")
+        switches, count = materialize_counted(shorter.groupBy("node").agg(F.min_by("next", "rest").alias("next")))
+        if not count:
+            return lengths
+        pointers = materialize(pointers.join(switches, "node", "left_anti").union(switches))

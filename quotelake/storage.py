@@ -11,7 +11,8 @@ import uuid
 from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.errors import QuoteLakeError
 
@@ -95,6 +96,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(uri)
 
 
+def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize` the rows and, in the same pass, count them or those that meet a `condition`."""
+    observed, count = Observation(), F.count("*") if condition is None else F.count_if(condition)
+    return materialize(rows.observe(observed, count.alias("rows"))), observed.get["rows"]
+
+
 def _shared_root(spark: SparkSession) -> Folder:
     """The folder that `spark.checkpoint.dir` names. Only a local session may do without."""
     context = spark.sparkContext

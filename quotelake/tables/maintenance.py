@@ -13,7 +13,7 @@ from quotelake.functions.measures import measures, without_nan
 from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.long_feed import final_bars, usable_deliveries
 from quotelake.sources.stored import latest_loads
-from quotelake.storage import materialize
+from quotelake.storage import materialize, materialize_counted
 from quotelake.tables.catalog import BY_DAY, BY_MONTH, Table
 
 log = logging.getLogger(__name__)
@@ -109,6 +109,6 @@ def restate_days(table: Table, feed: DataFrame, start: date, end: date) -> int:
         return table.replace_partitions(bars)["rows"]
     if table.partition_by != BY_MONTH:
         raise QuoteLakeError(f"{table.name} is not partitioned by day or by month, so no day can be replaced")
-    bars = materialize(bars)
+    bars, count = materialize_counted(bars)
     table.replace_matching(bars, ["trade_date"])
-    return bars.count()
+    return count

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.quoting import is_among
 from quotelake.operators.frames import small_frame
 from quotelake.operators.joins import join_lookup
-from quotelake.operators.reach import reach
+from quotelake.operators.reach import Reach, fewest_steps, path_ends
 
 MAX_LOADED_COMMITS = 50_000
 MAX_LOADED_PAIRS = 250_000
@@ -60,8 +61,7 @@ class CommitGraph:
         seeds = heads.join(self.commits, "commit_id", "left_semi").select(
             F.struct(*labels).alias("origin"), F.col("commit_id").alias("node")
         )
-        reached = reach(self.edges().toDF("source", "target"), seeds)
-        return reached.select("origin.*", F.col("node").alias("commit_id"))
+        return self._reach.from_seeds(seeds).select("origin.*", F.col("node").alias("commit_id"))
 
     def flag(self, rows: DataFrame, **heads: int | None) -> DataFrame:
         """Add, per keyword, a column telling whether the row's commit is in that head's lineage."""
@@ -86,12 +86,10 @@ class CommitGraph:
 
     def depths(self) -> DataFrame:
         """(commit_id, steps_to_root) for the commits that lead to one without parents."""
-        edges = self.edges()
-        roots = self.commits.join(edges, "commit_id", "left_anti")
-        seeds = roots.select(F.lit(0).alias("origin"), F.col("commit_id").alias("node"))
-        reached = reach(edges.toDF("target", "source").select("source", "target"), seeds)
-        return reached.select(F.col("node").alias("commit_id"), F.col("steps").alias("steps_to_root"))
+        nodes = self.commits.select(F.col("commit_id").alias("node"))
+        return fewest_steps(nodes, self.edges().toDF("node", "next")).toDF("commit_id", "steps_to_root")
 
+    @cached_property
     def chains(self) -> DataFrame:
         """Cut the graph into chains of first parents, along which the ids rise.
 
@@ -104,9 +102,8 @@ class CommitGraph:
             .groupBy(F.col("parent").alias("before"))
             .agg(F.max("commit_id").alias("commit_id"))
         )
-        starts = self.commits.join(links, "commit_id", "left_anti")
-        seeds = starts.select(F.col("commit_id").alias("origin"), F.col("commit_id").alias("node"))
-        members = reach(links.toDF("source", "target"), seeds).select("node", "origin")
+        pointers = self.commits.select("commit_id").join(links, "commit_id", "left")
+        members = path_ends(pointers.toDF("node", "next")).select("node", "end")
         return members.toDF("commit_id", "chain").join(links, "commit_id", "left")
 
     def first_sightings(self) -> DataFrame:
@@ -115,7 +112,7 @@ class CommitGraph:
         This takes a row per chain and commit, where listing each lineage would take a row per pair
         of commits. Any total over a lineage is then a running sum along its chain.
         """
-        members = self.chains().join(self.commits, "commit_id").withColumnRenamed("commit_id", "since")
+        members = self.chains.join(self.commits, "commit_id").withColumnRenamed("commit_id", "since")
         side_parents = F.array_except(F.array("parent_id", "merge_parent_id"), F.array("before"))
         joined = self.lineages(members.select("chain", "since", F.explode(side_parents).alias("commit_id")))
         return (
@@ -124,6 +121,10 @@ class CommitGraph:
             .agg(F.min("since").alias("since"))
         )
 
+    @cached_property
+    def _reach(self) -> Reach:
+        return Reach(self.edges().toDF("source", "target"))
+
 
 class LoadedGraph(CommitGraph):
     """The same answers for a graph whose ids fit in memory, as they do for most tables.
@@ -179,6 +180,7 @@ class LoadedGraph(CommitGraph):
         steps = _walk(children, (commit_id for commit_id, up in self._parents.items() if not up))
         return small_frame(self.spark, steps.items(), "commit_id bigint, steps_to_root bigint")
 
+    @cached_property
     def chains(self) -> DataFrame:
         in_order = sorted(self._first_parent.items())
         heirs = {parent: child for child, parent in in_order if self.knows(parent) and parent < child}

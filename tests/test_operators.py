@@ -15,7 +15,7 @@ from quotelake.operators.joins import without_keys
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.median import rollup_with_median
 from quotelake.operators.pruning import MAX_LISTED_DAYS, on_days_of
-from quotelake.operators.reach import reach
+from quotelake.operators.reach import Reach, fewest_steps
 from quotelake.operators.smoothing import with_exponential_means
 from tests.building import MONDAY, values
 
@@ -111,12 +111,20 @@ def test_exponential_means_follow_the_recurrence_over_a_long_series(spark):
         assert list(result[name]) == pytest.approx(list(series.ewm(alpha=weight, adjust=False).mean()), rel=1e-11)
 
 
-def test_reach_finds_the_fewest_steps_on_long_paths_and_cycles(spark):
-    ring_with_shortcut = [(node, (node + 1) % 150) for node in range(150)] + [(0, 140)]
+def test_reach_covers_long_paths_side_paths_and_cycles(spark):
+    ring_with_shortcut = [(node, (node + 1) % 150) for node in range(150)] + [(0, 140), (500, 0)]
     edges = small_frame(spark, ring_with_shortcut, "source bigint, target bigint")
     seeds = small_frame(spark, [("ring", 0), ("alone", 999)], "origin string, node bigint")
-    expected = [("ring", node, node if node < 140 else node - 139) for node in range(150)]
-    assert values(reach(edges, seeds)) == [("alone", 999, 0), *expected]
+    assert values(Reach(edges).from_seeds(seeds)) == [("alone", 999), *(("ring", node) for node in range(150))]
+
+
+def test_the_fewest_steps_take_shortcuts_and_leave_cycles(spark):
+    path_with_shortcut = [(node, node + 1) for node in range(149)] + [(5, 140)]
+    cycles = [(-1, -2), (-2, -1), (-2, 149), (200, 201), (201, 200)]
+    edges = small_frame(spark, path_with_shortcut + cycles, "node bigint, next bigint")
+    nodes = small_frame(spark, zip([*range(-2, 150), 200, 201]), "node bigint")
+    expected = [(node, 15 - node if node <= 5 else 149 - node) for node in range(150)]
+    assert values(fewest_steps(nodes, edges)) == [(-2, 1), (-1, 2), *expected]
 
 
 def test_a_newer_null_is_not_replaced_by_an_older_value(spark):
