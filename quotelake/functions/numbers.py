@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# A decimal number, with an optional sign and exponent and no padding.
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
 _PLAINLY_WHOLE = r"\A[+-]?[0-9]+(?:\.0*)?\z"
 _INFINITY = float("inf")
 
@@ -22,8 +24,7 @@ def is_finite_positive(value: Column) -> Column:
 
 
 def is_decimal_text(text: Column) -> Column:
-    """Whether `text` is a decimal number, with an optional sign and exponent and no padding."""
-    return text.rlike(_DECIMAL)
+    return text.rlike(rf"\A{DECIMAL}\z")
 
 
 def whole_from_double(value: Column) -> Column:
@@ -35,18 +36,19 @@ def whole_from_double(value: Column) -> Column:
 def whole_from_text(text: Column) -> Column:
     """A decimal number's text as a 64-bit integer; null if it has a fraction or does not fit.
 
-    It works on the digits, so '1200.0' and '1.2e3' are whole and nothing is lost to precision.
+    The number is whole if rounding it leaves its significant digits as they are. So '1200.0' and
+    '1.2e3' are whole, and no fraction is too small to be noticed.
     """
-    mantissa = F.regexp_extract(text, r"\A[+-]?([0-9.]*)", 1)
-    digits = F.regexp_replace(F.replace(mantissa, F.lit(".")), r"0+\z", "")
-    exponent = F.when(text.rlike("[eE]"), F.regexp_extract(text, "[eE](.*)", 1)).otherwise("0")
-    before_point = F.length(F.substring_index(mantissa, ".", 1))
-    zeros = exponent.try_cast("double") + before_point - F.length(digits)
-    sign = F.regexp_extract(text, r"\A-?", 0)
-    written_out = (
-        F.when(text.rlike(_PLAINLY_WHOLE), F.substring_index(text, ".", 1))
-        .when(text.isNull() | ~is_decimal_text(text), None)
-        .when(digits == "", "0")
-        .when(zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int"))))
+    digits, rounded = _significant_digits(text), text.try_cast("decimal(19, 0)")
+    # Testing the size first keeps a text such as '1e-999999999' from being written out in full.
+    is_whole = (F.abs(text.try_cast("double")) >= 1) & (digits == _significant_digits(rounded.cast("string")))
+    return (
+        F.when(text.rlike(_PLAINLY_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
+        .when(~is_decimal_text(text), None)
+        .when(digits == "", 0)
+        .when(is_whole, rounded.try_cast("bigint"))
     )
-    return written_out.try_cast("bigint")
+
+
+def _significant_digits(text: Column) -> Column:
+    return F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))

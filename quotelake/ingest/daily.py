@@ -19,7 +19,7 @@ from quotelake.plans.guard import is_loaded, with_existing_rows
 from quotelake.plans.requests import check_requests, requested_days, single_request
 from quotelake.schema import KEY
 from quotelake.sources.providers import Provider
-from quotelake.sources.responses import first_answers, readable_responses, requested_bars
+from quotelake.sources.responses import bars_within, first_answers, readable_responses
 from quotelake.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def assess_requests(requests: DataFrame, stored: DataFrame, provider: Provider,
     """Judge each request alone, and fetch only those that pass the guard.
 
     Returns the checked requests with `existing_rows`, the answer's `attempt`, its bars for the day as
-    `day_bars`, the tickers `fetched`, and `status`, the first that applies of:
+    `day_bars`, the requested tickers among these as `fetched`, and `status`, the first that applies of:
 
     - invalid: no real day, or no ticker;
     - skipped: any of its tickers is stored for that day or, to `fill_gaps`, all are;
@@ -58,20 +58,22 @@ def assess_requests(requests: DataFrame, stored: DataFrame, provider: Provider,
     guarded = materialize(with_existing_rows(check_requests(requests), stored))
     is_sound, is_skipped = F.col("verdict") == "ok", is_loaded(fill_gaps)
     answers = first_answers(readable_responses(provider(guarded.where(is_sound & ~is_skipped))))
-    answered = with_computed(guarded.join(answers, "request_id", "left"), day_bars=requested_bars(days=1))
+    day_bars = bars_within(days=1, first_ticker=F.get("tickers", 0))
+    answered = with_computed(guarded.join(answers, "request_id", "left"), day_bars=day_bars).drop("bars")
     status = (
         F.when(~is_sound, "invalid")
         .when(is_skipped, "skipped")
         .when(F.col("response_id").isNull(), "failed")
-        .when(F.size("day_bars") == 0, "empty")
+        .when(F.size("fetched") == 0, "empty")
         .otherwise("loaded")
     )
-    return answered.withColumns({"status": status, "fetched": F.array_distinct("day_bars.symbol")}).drop("bars")
+    return answered.withColumn("fetched", F.array_intersect("day_bars.symbol", "tickers")).withColumn("status", status)
 
 
-def winning_bars(answered: DataFrame) -> DataFrame:
-    """One of the `day_bars` per symbol and day: the lowest request's, then its earliest."""
-    bars = answered.select("request_id", F.inline("day_bars"))
+def winning_bars(outcomes: DataFrame) -> DataFrame:
+    """One of the `day_bars` per `fetched` symbol and day: the lowest request's, then its earliest."""
+    fetched = outcomes.select("request_id", F.explode("fetched").alias("symbol"))
+    bars = outcomes.select("request_id", F.inline("day_bars")).join(fetched, fetched.columns, "left_semi")
     return first_per_key(bars, KEY, "request_id", "element")
 
 
@@ -83,11 +85,12 @@ def load_requests(requests: DataFrame, target: Target, provider: Provider, fill_
     """
     load = start_load(requests.sparkSession, target)
     stored = load.stored_on_days_of(requested_days(requests))
-    outcomes = assess_requests(requests, stored, provider, fill_gaps).select("request_id", "status", "day_bars")
+    outcomes = assess_requests(requests, stored, provider, fill_gaps)
 
     observed = Observation()
     counts = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
-    outcomes = materialize(outcomes.observe(observed, F.sum(F.array_size("day_bars")).alias("bars"), *counts))
+    outcomes = outcomes.observe(observed, F.sum(F.array_size("fetched")).alias("bars"), *counts)
+    outcomes = materialize(outcomes.select("request_id", "fetched", "day_bars"))
     totals = {name: count for name, count in observed.get.items() if count}
     report = LoadReport(load, fetched_rows=totals.pop("bars", 0), statuses=totals)
 

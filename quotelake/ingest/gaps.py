@@ -52,11 +52,7 @@ def harvest_responses(requests: DataFrame, target: Target, responses: DataFrame)
     the appended bars, each with its `response_id` and the number of answers that had it.
     """
     load = start_load(requests.sparkSession, target)
-    bars = (
-        readable_responses(responses)
-        .join(sound_requests(requests), "request_id")
-        .select("response_id", "received_at", F.inline(requested_bars(FETCH_DAYS)))
-    )
+    bars = requested_bars(readable_responses(responses), sound_requests(requests), FETCH_DAYS)
     ranked = F.struct("received_at", "response_id", (-F.col("element")).alias("earliness"), *MEASURES)
     offered = materialize(
         bars.groupBy(KEY)

@@ -204,7 +204,7 @@ def _provider(spark: SparkSession, sf_dir: str) -> Provider:
 
 
 def _lines(spark: SparkSession, sf_dir: str, file_format: str) -> DataFrame:
-    files = spread(read_table(spark, sf_dir, "feed_files"), "file_id")
+    files = read_table(spark, sf_dir, "feed_files")
     return lines_of_table(files.where(F.col("file_format") == file_format))
 
 

@@ -20,7 +20,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan before costly per-row parsing.
 
     Text bodies compress so well that minutes of parsing can hide in one row group. A table with a
-    file per core, as any large one has, is left alone.
+    file per core, or with more splits than cores, is large enough to be left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    is_small = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores, key) if is_small else rows

@@ -5,7 +5,9 @@ session's time zone. On a cluster, pass the master and the sizing to `spark-subm
 """
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -39,7 +41,10 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the settings of `spark` and some more, which leaves `spark` itself as it is."""
     session = spark.newSession()
-    set_at_run_time = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in (set_at_run_time | dict(settings)).items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder can leave settings of the whole application here, which no session may change.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session

@@ -3,21 +3,19 @@
 Cells are an array of strings in the order of `MEASURES`, with null for an absent one.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelake.functions.binding import let
-from quotelake.functions.numbers import is_decimal_text, whole_from_text
+from quotelake.functions.numbers import DECIMAL, whole_from_text
 from quotelake.functions.quoting import quote_name
 from quotelake.schema import MEASURES, PRICES, PROVIDER_MEASURES
 
 # Casting a JSON value to this type picks out the measures, and gives null if it is no object.
 MEASURE_MEMBERS = "struct<" + ", ".join(f"{quote_name(name)}: variant" for name in PROVIDER_MEASURES) + ">"
 
-_VOLUME = MEASURES.index("volume")
-
 
 def json_cells(members: Column) -> Column:
     """The JSON text of each of the `MEASURE_MEMBERS`. A string keeps its quotes, so it is no number."""
@@ -25,20 +23,22 @@ def json_cells(members: Column) -> Column:
 
 
 def read_cells(cells: Column, blanks: Sequence[str]) -> Column:
-    """A struct of the typed measures, with `blanks` as null, and of what is wrong with them.
+    """A struct of the typed measures, with `blanks` as null, and of what `fault_of` needs to know.
 
-    `fault` is 'number' if a cell is no decimal number, 'volume' if the volume is not whole within
-    64 bits, and else null.
+    `cells` is used many times, so it should be a computed column and not a costly expression.
     """
+    cell = {name: cells[place] for place, name in enumerate(MEASURES)}
+    # A cell that has a comma also has a quote or a bracket, so all six can be checked in one go.
+    sound = "(?:" + "|".join([DECIMAL, *map(re.escape, blanks)]) + ")?"
+    return F.struct(
+        *(F.when(~cell[name].isin(*blanks), cell[name].try_cast("double")).alias(name) for name in PRICES),
+        whole_from_text(cell["volume"]).alias("volume"),
+        F.array_join(cells, ",").rlike(rf"\A{sound}(?:,{sound})*\z").alias("is_numeric"),
+        (~cell["volume"].isin(*blanks)).alias("has_volume"),
+    )
 
-    def typed(texts: Column, volume: Column) -> Column:
-        fault = F.when(~F.forall(texts, is_decimal_text), "number").when(
-            texts[_VOLUME].isNotNull() & volume.isNull(), "volume"
-        )
-        prices = (texts[place].try_cast("double").alias(name) for place, name in enumerate(PRICES))
-        return F.struct(*prices, volume.alias("volume"), fault.alias("fault"))
 
-    return let(
-        F.transform(cells, lambda cell: F.when(~cell.isin(*blanks), cell)),
-        lambda texts: let(whole_from_text(texts[_VOLUME]), lambda volume: typed(texts, volume)),
-    )
+def fault_of(measures: Column) -> Column:
+    """'number' if a cell was no decimal number, 'volume' if that is not whole within 64 bits, else null."""
+    is_cut_off = measures["has_volume"] & measures["volume"].isNull()
+    return F.when(~measures["is_numeric"], "number").when(is_cut_off, "volume")

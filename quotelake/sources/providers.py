@@ -91,12 +91,11 @@ def bars_from_provider(provider: Provider) -> BarSource:
     """The bars in a provider's answers. A request without a readable answer is an error."""
 
     def source(requests: DataFrame) -> DataFrame:
-        answers = first_answers(readable_responses(provider(requests)))
-        answered = materialize(requests.join(answers, "request_id", "left"))
-        failed = answered.where("response_id IS NULL").count()
+        answers = materialize(first_answers(readable_responses(provider(requests))))
+        failed = requests.join(answers, "request_id", "left_anti").count()
         if failed:
             raise ProviderFailure(f"the provider gave no readable answer to {failed} request(s)")
-        return answered.select("request_id", F.inline(requested_bars(FETCH_DAYS)))
+        return requested_bars(answers, requests, FETCH_DAYS)
 
     return source
 

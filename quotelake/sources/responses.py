@@ -12,9 +12,10 @@ from quotelake.functions.binding import let, with_computed
 from quotelake.functions.dates import day_as_written
 from quotelake.functions.measures import has_measure
 from quotelake.functions.variants import is_object, member, parse_document
+from quotelake.operators.joins import broadcast_if_few
 from quotelake.operators.latest import first_per_key
 from quotelake.schema import MEASURES, PROVIDER_MEASURES
-from quotelake.sources.measure_cells import MEASURE_MEMBERS, json_cells, read_cells
+from quotelake.sources.measure_cells import MEASURE_MEMBERS, fault_of, json_cells, read_cells
 
 # The verdicts on an answer that has bars.
 SHAPES = ["wide", "flat"]
@@ -28,7 +29,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(elements.isNull() | ~F.forall(elements, is_object), "malformed")
         .when(F.size(elements) == 0, "empty")
         .when(F.exists(bars, lambda bar: bar["trade_date"].isNull()), "no_date")
-        .when(F.exists(bars, lambda bar: bar["measures"]["fault"].isNotNull()), "bad_measure")
+        .when(F.exists(bars, lambda bar: fault_of(bar["measures"]).isNotNull()), "bad_measure")
         .when(F.exists(bars, lambda bar: bar["symbol"].isNotNull()), "wide")
         .otherwise("flat")
     )
@@ -53,13 +54,11 @@ def first_answers(answers: DataFrame) -> DataFrame:
     return first_per_key(answers, ["request_id"], "response_id")
 
 
-def requested_bars(days: int) -> Column:
-    """Of the `bars` that answer a request, those it asked for that have a measure.
+def bars_within(days: int, first_ticker: Column) -> Column:
+    """Of an answer's `bars`, those with a measure in the `days` days from the request's `trade_date`.
 
-    They are for its `tickers` and for `days` days from its `trade_date`. A flat bar belongs to
-    the first ticker. `element` is the place of the bar's element in the answer.
+    A flat bar is given to the `first_ticker`. `element` is the place of a bar's element in the answer.
     """
-    tickers = F.col("tickers")
 
     def in_window(bar: Column) -> Column:
         day_no = F.datediff(bar["trade_date"], "trade_date")
@@ -70,17 +69,24 @@ def requested_bars(days: int) -> Column:
         return F.struct(
             *(bar[name].alias(name) for name in ["element", "trade_date"]),
             *(measures[name].alias(name) for name in MEASURES),
-            F.coalesce(bar["symbol"], F.get(tickers, 0)).alias("symbol"),
+            F.coalesce(bar["symbol"], first_ticker).alias("symbol"),
         )
 
-    def asked_for(bars: Column) -> Column:
-        # Looking each bar up among the few strangers is linear; among the tickers it is not.
-        return let(
-            F.array_except(bars["symbol"], tickers),
-            lambda strangers: F.filter(bars, lambda bar: ~F.array_contains(strangers, bar["symbol"])),
-        )
+    return F.transform(F.filter("bars", in_window), labelled)
+
+
+def requested_bars(answers: DataFrame, requests: DataFrame, days: int) -> DataFrame:
+    """A row for each bar of the `answers` that its request asked for, up to `days` days from its date.
 
-    return let(F.transform(F.filter("bars", in_window), labelled), asked_for)
+    Tickers are matched by a join, so a long list is neither copied to each answer nor searched for
+    each bar.
+    """
+    first_ticker = F.get("tickers", 0).alias("first_ticker")
+    bars = answers.join(requests.select("request_id", "trade_date", first_ticker), "request_id").select(
+        "request_id", "response_id", "received_at", F.inline(bars_within(days, F.col("first_ticker")))
+    )
+    asked = requests.select("request_id", F.explode("tickers").alias("symbol"))
+    return bars.join(broadcast_if_few(asked), asked.columns, "left_semi")
 
 
 def audit_shapes(responses: DataFrame) -> DataFrame:

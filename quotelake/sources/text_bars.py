@@ -5,14 +5,16 @@ null for a sound line. Spark's own CSV reader is not used because it binds the c
 files by position, and neither reader tells where a line stood or what was wrong with it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.binding import let, with_computed
+from quotelake.functions.binding import with_computed
 from quotelake.functions.dates import day_as_written
-from quotelake.functions.variants import is_object, member, parse_document, string_member
+from quotelake.functions.variants import member, parse_document, string_member
 from quotelake.schema import MEASURES, PROVIDER_MEASURES
-from quotelake.sources.measure_cells import MEASURE_MEMBERS, json_cells, read_cells
+from quotelake.sources.measure_cells import MEASURE_MEMBERS, fault_of, json_cells, read_cells
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -24,17 +26,18 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     def has_column(name: str) -> Column:
         return F.array_contains("header", name)
 
-    def cell(name: Column | str) -> Column:
-        return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
+    def cell(name: str) -> Column:
+        return F.get("all_cells", (F.array_position("header", name) - 1).cast("int"))
 
     rows = with_computed(
-        with_computed(lines.where("line_no > 1"), cells=F.split("line", ",")),
+        with_computed(lines.where("line_no > 1"), all_cells=F.split("line", ",")),
         symbol=F.when(has_column("Symbol"), cell("Symbol")).otherwise(F.col("ticker")),
         trade_date=day_as_written(cell("Date")),
-        measures=read_cells(F.transform(F.lit(list(PROVIDER_MEASURES)), cell), blanks=["", "NaN"]),
+        cells=F.array(*map(cell, PROVIDER_MEASURES)),
     )
     lacks_key = ~has_column("Date") | (~has_column("Symbol") & _is_blank("ticker"))
-    return _judged(rows, F.when(lacks_key, "missing_column").when(F.size("cells") != F.size("header"), "cell_count"))
+    format_fault = F.when(lacks_key, "missing_column").when(F.size("all_cells") != F.size("header"), "cell_count")
+    return _judged(rows, format_fault, blanks=["", "NaN"])
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
@@ -44,18 +47,21 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     """
     document = F.col("document")
     names_symbol = member(document, "Symbol", as_type="string").isNotNull()
+    rows = with_computed(lines, document=parse_document(F.col("line")))
     rows = with_computed(
-        with_computed(lines, document=parse_document(F.col("line"))),
+        with_computed(rows, members=document.try_cast(MEASURE_MEMBERS)),
         symbol=F.when(names_symbol, string_member(document, "Symbol")).otherwise(F.col("ticker")),
         trade_date=day_as_written(member(document, "Date", as_type="string")),
-        measures=read_cells(let(document.try_cast(MEASURE_MEMBERS), json_cells), blanks=["null", '"NaN"']),
+        cells=json_cells(F.col("members")),
     )
-    return _judged(rows, F.when(~is_object(document), "malformed"))
+    return _judged(rows, F.when(F.isnull("members"), "malformed"), blanks=["null", '"NaN"'])
 
 
-def _judged(rows: DataFrame, format_fault: Column) -> DataFrame:
+def _judged(rows: DataFrame, format_fault: Column, blanks: Sequence[str]) -> DataFrame:
+    """Type each line's `cells`, and give it the first reason for rejection that applies."""
+    rows = with_computed(rows, measures=read_cells(F.col("cells"), blanks))
     key_fault = F.when(_is_blank("symbol"), "symbol").when(F.isnull("trade_date"), "date")
-    reason = F.coalesce(format_fault, key_fault, "measures.fault").alias("reason")
+    reason = F.coalesce(format_fault, key_fault, fault_of(F.col("measures"))).alias("reason")
     measures = (f"measures.{name}" for name in MEASURES)
     return rows.select("file_id", "line_no", "line", "trade_date", *measures, "symbol", reason)
 

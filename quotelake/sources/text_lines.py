@@ -4,7 +4,7 @@ Both readers give one row per line that is not empty: `file_id`, the file's `tic
 just one, `line_no` from 1, `line` without its LF or CRLF, and `header`, the cells of line 1.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.binding import with_computed
@@ -12,13 +12,25 @@ from quotelake.functions.binding import with_computed
 TICKER_IN_PATH = r"/ticker=([^/]+)/"
 
 
-def lines_of_table(files: DataFrame) -> DataFrame:
-    """The lines of a table with one row per file: file_id, ticker and body."""
-    files = with_computed(files, _lines=F.split("body", r"\r?\n"))
-    files = with_computed(files, header=F.split(F.get("_lines", 0), ","))
+def lines_of_table(files: DataFrame, chunk_lines: int = 2_000) -> DataFrame:
+    """The lines of a table with one row per file: file_id, ticker and body.
+
+    Files are cut into chunks that are dealt out over all tasks, so a huge one is parsed in parallel.
+    Shuffling a line costs a small fraction of parsing it.
+    """
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    files = with_computed(files, lines=F.split("body", r"\r?\n"))
+    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(chunk_lines))
+
+    def chunk(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.slice("lines", start, chunk_lines).alias("chunk"))
+
     return (
-        files.select("file_id", "ticker", "header", F.posexplode("_lines").alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no") + 1)
+        with_computed(files, header=F.split(F.get("lines", 0), ","))
+        .select("file_id", "ticker", "header", F.inline(F.transform(starts, chunk)))
+        .repartition(tasks, "file_id", "start")
+        .select("*", F.posexplode("chunk").alias("offset", "line"))
+        .select("file_id", "ticker", "header", (F.col("start") + F.col("offset")).alias("line_no"), "line")
         .where("line != ''")
     )
 

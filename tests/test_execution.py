@@ -1,5 +1,6 @@
 """What the jobs ask of a cluster: the files they open, what they shuffle, and where they keep steps."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
@@ -8,6 +9,9 @@ import pytest
 from quotelake.jobs import all_jobs
 from quotelake.operators import joins
 from quotelake.session import session_with
+from quotelake.sources.dataset import read_table
+from quotelake.sources.text_bars import parse_csv_lines, parse_json_lines
+from quotelake.sources.text_lines import lines_of_table
 from quotelake.storage import Folder, materialize
 from quotelake.tables.catalog import Table
 from tests.building import MONDAY, bar, quotes
@@ -71,6 +75,13 @@ def test_requested_keys_are_broadcast_only_if_they_are_few(spark, awkward_data,
     assert_matches_sql(result, awkward_data, statement(name))
 
 
+@pytest.mark.parametrize("parse", [parse_csv_lines, parse_json_lines])
+def test_the_line_parsers_generate_no_method_too_long_for_the_jvm_to_compile(spark, small_data, capsys, parse):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    parse(lines_of_table(read_table(session, small_data, "feed_files"))).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_derived_session_inherits_settings_and_changes_none(spark):
     first = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
     second = session_with(first, {"spark.sql.ansi.enabled": "false"})

@@ -92,6 +92,11 @@ def test_members_of_another_type_count_as_null(check):
     check(lambda text: variants.integer_member(variants.parse_document(text), "a"), cases)
 
 
+def test_extreme_exponents_and_tiny_fractions_are_judged_exactly(check):
+    cases = {"1e-999999999": None, "1e999999999": None, "0e999999999": 0, f"1.{'0' * 60}1": None, "0.95": None}
+    check(numbers.whole_from_text, cases | {"9.223372036854775807e18": 2**63 - 1, "9.223372036854775808e18": None})
+
+
 def test_listed_values_are_data_and_never_sql(check):
     tricky = ["K'X", "a\\", "') OR ('1' = '1", "${spark.app.name}"]
     check(lambda _: is_among("given", tricky), dict.fromkeys(tricky, True) | {"K": False, "quotelake": False})

@@ -1,5 +1,7 @@
 """Every job that has a DuckDB statement returns just what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quotelake.jobs import all_jobs
@@ -27,9 +29,21 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_data):
+    """The selected jobs' comparisons, run side by side: on small tables one leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, statement(name))
+
+    names = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
-def test_job_matches_its_statement_on_awkward_rows(spark, awkward_data, name):
-    assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, statement(name))
+def test_job_matches_its_statement_on_awkward_rows(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

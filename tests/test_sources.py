@@ -6,6 +6,7 @@ from datetime import timedelta
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quotelake.errors import ProviderFailure, SchemaMismatch
 from quotelake.plans.requests import sound_requests
@@ -163,6 +164,15 @@ def test_json_lines_fall_back_on_the_files_ticker(spark):
     assert values(parsed, "line_no", "reason")[2:] == [(3, "symbol"), (4, "number"), (5, "malformed")]
 
 
+def test_a_large_stored_file_is_dealt_out_in_chunks_with_the_right_line_numbers(spark):
+    text_lines = [f"line,{number}" if number % 9 else "" for number in range(1, 101)]
+    files = frame(spark, "file_id int, ticker string, body string", {"body": "\r\n".join(text_lines)}, {})
+    found = lines_of_table(files, chunk_lines=7)
+    expected = [(number, line, ["line", "1"]) for number, line in enumerate(text_lines, 1) if line]
+    assert values(found, "line_no", "line", "header") == expected
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_large_file_is_read_in_splits_with_the_right_line_numbers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
