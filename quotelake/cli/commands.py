@@ -147,7 +147,9 @@ def rollback(spark: SparkSession, args: Namespace) -> None:
 
 def promote(spark: SparkSession, args: Namespace) -> None:
     """Check each branch of a chain and merge it into the next; fail at the first refusal."""
-    for stage in promote_through(VersionedTable(spark, args.location), [args.source, *args.targets]):
+    table = VersionedTable(spark, args.location)
+    table.catalog().require_head(args.source)
+    for stage in promote_through(table, [args.source, *args.targets]):
         if stage.outcome in REFUSALS:
             raise MoveRefused(str(stage))
         print(stage)

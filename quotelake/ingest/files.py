@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.joins import without_keys
+from quotelake.operators.joins import join_lookup
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.long_feed import ACCEPTED, screen_deliveries
 from quotelake.sources.text_bars import parse_csv_lines, parse_json_lines
@@ -32,33 +32,32 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def load_lines(lines: DataFrame, file_format: str, table_name: str, quarantine_name: str) -> tuple[Written, Written]:
     """Parse landed 'csv' or 'jsonl' lines once, into a typed table and a quarantine.
 
-    Neither table takes a file a second time, so the load can be run again as more files land.
+    Neither table takes a file a second time, so the load can be run again as more files land. The
+    quarantine is written first: a file in the typed table is then finished, and is not parsed again.
     """
-    parsed = LINE_PARSERS[file_format](lines)
+    parsed = LINE_PARSERS[file_format](_not_in_table(lines, "file_id", table_name))
     is_rejected = F.col("reason").isNotNull()
     parsed = materialize(parsed.withColumn("line", F.when(is_rejected, F.col("line"))))
-    accepted = parsed.where(~is_rejected).select("file_id", *QUOTE_COLUMNS)
-    return (
-        _append_new(accepted, "file_id", table_name, BY_MONTH),
-        _append_new(rejected_lines(parsed), "file_id", quarantine_name),
-    )
+    rejected = _append(_not_in_table(rejected_lines(parsed), "file_id", quarantine_name), quarantine_name)
+    return _append(parsed.where(~is_rejected).select("file_id", *QUOTE_COLUMNS), table_name, BY_MONTH), rejected
 
 
 def load_deliveries(feed: DataFrame, table_name: str, quarantine_name: str) -> tuple[Written, Written]:
     """Put each delivery of the long feed, once, into a table by day or a quarantine with a verdict."""
     screened, is_accepted = screen_deliveries(feed), F.col("verdict") == ACCEPTED
-    return (
-        _append_new(screened.where(is_accepted).drop("verdict"), "bar_id", table_name, BY_DAY),
-        _append_new(screened.where(~is_accepted), "bar_id", quarantine_name),
-    )
-
-
-def _append_new(rows: DataFrame, origin: str, table_name: str, partition_by: Sequence[str] = ()) -> Written:
-    """Append the rows whose `origin` the table does not know. A new table needs no such check."""
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(table_name):
-        table = Table.open(spark, table_name)
-        rows = without_keys(rows, table.read(), [origin])
-    else:
-        table = Table.create(spark, table_name, rows.schema, partition_by)
+    accepted = _not_in_table(screened.where(is_accepted).drop("verdict"), "bar_id", table_name)
+    rejected = _not_in_table(screened.where(~is_accepted), "bar_id", quarantine_name)
+    return _append(accepted, table_name, BY_DAY), _append(rejected, quarantine_name)
+
+
+def _not_in_table(rows: DataFrame, origin: str, table_name: str) -> DataFrame:
+    """The rows whose `origin` the table does not know; all of them if there is no such table yet."""
+    if not rows.sparkSession.catalog.tableExists(table_name):
+        return rows
+    known = Table.open(rows.sparkSession, table_name).read().select(origin).distinct()
+    return join_lookup(rows, known, [origin], "left_anti")
+
+
+def _append(rows: DataFrame, table_name: str, partition_by: Sequence[str] = ()) -> Written:
+    table = Table.ensure(rows.sparkSession, table_name, rows.schema, partition_by)
     return Written(table, table.append(rows)["rows"])

@@ -23,7 +23,6 @@ _SETTINGS = {
 }
 
 _LOCAL_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     # A local disk lists folders faster than a job to list them can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

@@ -26,6 +26,8 @@ def stream_new_bars(spark: SparkSession, landing: str, target: Target, checkpoin
     """Append the first delivery of each symbol and day that the target does not hold yet.
 
     Files must land in order of arrival for "first" to mean the same however they are batched.
+    Corrections are ignored. An upsert applies those that arrive after the load; for those that had
+    already arrived, as in a backlog, restate the days.
     """
     load = start_load(spark, target)
 

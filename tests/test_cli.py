@@ -65,6 +65,7 @@ def test_versions_are_managed_from_the_command_line(spark, run, tmp_path):
     lake = f"--location {tmp_path}/lake"
     load = f"schedule {lake} --start {MONDAY} --end {MONDAY} --feed {tmp_path}/feed"
     run(f"{load} --ref main --tickers GOOD")
+    assert "no ref 'dev'" in run(f"promote dev main {lake}", status=1)
     run(f"fork dev {lake}")
     run(f"{load} --ref dev --tickers BAD")
     assert "failed_check" in run(f"promote dev main {lake}", status=1)
