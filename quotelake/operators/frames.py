@@ -19,9 +19,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan before costly per-row parsing.
 
-    Text bodies compress so well that minutes of parsing can hide in one row group. A table with a
-    file per core, or with more splits than cores, is large enough to be left alone.
+    Text bodies compress so well that minutes of parsing can hide in one row group. A table with
+    more splits than cores, or with a file per core, is large enough to be left alone. Its files
+    are counted only once it is known to fit into a few splits.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    is_small = rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
     return rows.repartition(cores, key) if is_small else rows

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +79,11 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+# The folder that `materialize` made for each step, and the steps of the innermost open scope.
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_SCOPED_STEPS: ContextVar[list[DataFrame] | None] = ContextVar("scoped_steps", default=None)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new, empty folder that all executors share. It is removed when the application ends."""
     folder = (_shared_root(spark) / f"{label}-{uuid.uuid4().hex}").make()
@@ -87,13 +95,38 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into shared scratch space, and return them read from there.
 
-    The result has no lineage and survives the loss of any executor. Its size is known, so Spark
-    broadcasts it only if it is small.
+    The result, a step, has no lineage and survives the loss of any executor. Its size is known, so
+    Spark broadcasts it only if it is small. It lasts until it is released or the application ends.
     """
     spark = rows.sparkSession
-    uri = (scratch_folder(spark, "step") / "rows").uri
-    rows.write.parquet(uri)
-    return spark.read.schema(rows.schema).parquet(uri)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet((folder / "rows").uri)
+    step = spark.read.schema(rows.schema).parquet((folder / "rows").uri)
+    _STEP_FOLDERS[step] = folder
+    if (scope := _SCOPED_STEPS.get()) is not None:
+        scope.append(step)
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the scratch space of steps that nothing will read again. Other frames are left alone."""
+    for step in steps:
+        if folder := _STEP_FOLDERS.pop(step, None):
+            system, path = folder._resolve()
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def step_scope() -> Iterator[None]:
+    """Release, when the block ends, every step that this thread made in it."""
+    steps: list[DataFrame] = []
+    token = _SCOPED_STEPS.set(steps)
+    try:
+        yield
+    finally:
+        _SCOPED_STEPS.reset(token)
+        release(*steps)
 
 
 def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
