@@ -1,0 +1,60 @@
+"""Connected components of a graph of any size, by joins and aggregates alone."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelake.operators.joins import join_lookup
+from quotelake.storage import materialize, materialize_counted, release
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node that is linked, however indirectly, with a smaller one.
+
+    `edges` has two columns of one sortable type; their direction, repeats, loops and null ends do
+    not matter. A component is named by its smallest node, which has no row itself.
+
+    In each pass every node hooks onto its smallest neighbour, the trees that result are flattened,
+    and each tree is contracted into its root. Two passes at least halve the nodes, and a clique of
+    any size is gone after one. No node's neighbours are ever gathered in one place: a hub costs a
+    partial aggregate and a join that adaptive execution can split. Every pass is stored.
+    """
+    edges, remaining = materialize_counted(_simplified(edges))
+    components = edges.toDF("node", "component").limit(0)
+    while remaining:
+        trees = _flattened(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component")))
+        contracted = relabelled(relabelled(edges, "high", trees), "low", trees)
+        merged = relabelled(components, "component", trees).unionByName(trees.select("node", "component"))
+        previous = (edges, components, trees)
+        (edges, remaining), components = materialize_counted(_simplified(contracted)), materialize(merged)
+        release(*previous)
+    return components
+
+
+def relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the node in `column` by its component."""
+    lookup = components.select(F.col("node").alias(column), F.col("component").alias("_component"))
+    return join_lookup(rows, lookup, [column]).withColumn(column, F.coalesce("_component", column)).drop("_component")
+
+
+def with_first_member(members: DataFrame, node: str, member: str, components: DataFrame) -> DataFrame:
+    """Add `first_member`: the smallest `member` among all rows whose `node` is in the same component."""
+    firsts = members.groupBy(node).agg(F.min(member).alias("first_member")).withColumn("component", F.col(node))
+    nodes = materialize(relabelled(firsts, "component", components))
+    smallest = nodes.groupBy("component").agg(F.min("first_member").alias("first_member"))
+    return join_lookup(members, join_lookup(nodes.drop("first_member"), smallest, ["component"]).drop("component"), [node])
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    ends = edges.toDF("one", "other").where("one != other")
+    return ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")).distinct()
+
+
+def _flattened(trees: DataFrame) -> DataFrame:
+    """Point every node at its root, halving the depth of the trees with each pass."""
+    trees, moved = materialize_counted(trees)
+    while moved:
+        previous = trees
+        jumped = relabelled(trees.withColumn("before", F.col("component")), "component", trees)
+        trees, moved = materialize_counted(jumped, F.col("component") != F.col("before"))
+        release(previous)
+    return trees
