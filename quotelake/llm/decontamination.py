@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.buffers import SHARD_BYTES, bounds_of, joined, lists_of, ranges, shards, split_at
@@ -95,12 +95,16 @@ def _report(
     key_type = docs.select(document_key()).dtypes[0][1]
     schema = f"key {key_type}, n_words bigint, hit_words array<bigint>, items array<string>"
     found = _search(docs, benchmark, partial(_hits_in_shard, window=window), schema, block_bytes, shard_bytes)
-    united = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("hit_words", "items"))
-    report = found.groupBy("key").agg(F.max("n_words").alias("n_words"), *united)
+    report = found.groupBy("key").agg(F.max("n_words").alias("n_words"), _united("hit_words"), _united("items"))
     n_hit = F.size("hit_words").cast("bigint")
     return report.withColumns({"n_hit": n_hit, "contaminated": (n_hit > 0) & (n_hit * one_word_in >= F.col("n_words"))})
 
 
+def _united(name: str) -> Column:
+    """The sorted union of the lists that the blocks of the benchmark gave for one document."""
+    return F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_set(name))))).alias(name)
+
+
 @dataclass(frozen=True)
 class _Texts:
     """Texts as word numbers, end to end, each followed by a stop."""

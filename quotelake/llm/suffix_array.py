@@ -7,6 +7,7 @@ import numpy as np
 # Words are positive numbers. No match runs across these two marks, which equal nothing in the other text.
 TEXT_STOP, QUERY_STOP = 0, -1
 
+_SHORT_MATCH = 14
 _MOST_COMPARISONS = 1 << 20
 
 
@@ -44,17 +45,8 @@ class SuffixArray:
         return first, _bisect(places, np.full_like(places, len(self.order)), has_prefix)
 
     def _shared(self, query: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """How many leading words each query suffix shares with the suffix at its place in `order`.
-
-        A pair that is followed by the pair one word further on shares one word more than that one.
-        Only the last pair of such a chain is compared, so a long copy takes linear time.
-        """
-        own = self.order[places]
-        is_chained = (np.diff(starts) == 1) & (np.diff(own) == 1) & (query[starts] == self.words[own])[:-1]
-        lasts = np.flatnonzero(np.append(~is_chained, True)[: len(starts)])
-        chain = np.repeat(np.arange(len(lasts)), np.diff(lasts, prepend=-1))
-        compared = _common_prefixes(query, starts[lasts], self.words, own[lasts])
-        return (compared + lasts)[chain] - np.arange(len(starts))
+        """How many leading words each query suffix shares with the suffix at its place in `order`."""
+        return _common_prefixes(query, starts, self.words, self.order[places])
 
 
 def _sorted_suffixes(words: np.ndarray) -> np.ndarray:
@@ -75,7 +67,27 @@ def _sorted_suffixes(words: np.ndarray) -> np.ndarray:
 
 
 def _common_prefixes(left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right_at: np.ndarray) -> np.ndarray:
-    """The number of equal words from each pair of places on, compared in stretches that double."""
+    """The number of equal words from each pair of places on.
+
+    The pairs within one long copy have the same shift and end at the same word. Each is compared
+    only up to the next of them, so the copy takes linear time and not quadratic.
+    """
+    shared = _compared(left, left_at, right, right_at, np.full(len(left_at), _SHORT_MATCH))
+    long = np.flatnonzero(shared >= _SHORT_MATCH)
+    long = long[np.lexsort((left_at[long], right_at[long] - left_at[long]))]
+    starts, shifts = left_at[long], right_at[long] - left_at[long]
+    limits = np.full(len(long), len(left))
+    limits[:-1] = np.where(np.diff(shifts) == 0, np.diff(starts), len(left))
+    compared = _compared(left, starts, right, starts + shifts, limits)
+    lasts = np.flatnonzero(compared < limits)
+    shared[long] = np.repeat((starts + compared)[lasts], np.diff(lasts, prepend=-1)) - starts
+    return shared
+
+
+def _compared(
+    left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right_at: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Count equal words, in stretches that double, until they differ or have reached their limit."""
     shared, running, width = np.zeros(len(left_at), np.int64), np.arange(len(left_at)), 1
     while len(running):
         width = max(1, min(2 * width, _MOST_COMPARISONS // len(running)))
@@ -84,7 +96,7 @@ def _common_prefixes(left: np.ndarray, left_at: np.ndarray, right: np.ndarray, r
         differs = ours != right.take(right_at[running, None] + steps, mode="clip")
         has_ended = differs.any(axis=1)
         shared[running] += np.where(has_ended, differs.argmax(axis=1), width)
-        running = running[~has_ended]
+        running = running[~has_ended & (shared[running] < limits[running])]
     return shared
 
 
