@@ -17,6 +17,10 @@ class ProviderFailure(QuoteLakeError):
     """The provider gave no readable answer. A day without quotes is not a failure."""
 
 
+class LateDeliveries(QuoteLakeError):
+    """Rows landed behind a stream's watermark, so its results leave them out."""
+
+
 class TableNotFound(QuoteLakeError):
     """The catalog has no table of that name."""
 

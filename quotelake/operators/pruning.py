@@ -1,34 +1,56 @@
 """Narrowing a scan to the days that another frame needs.
 
-A join on the day skips no files by itself. A constant list of days does: it prunes partitions
-and, through the files' statistics, row groups.
+A join on the day skips no files by itself. A constant list or range of days does: it prunes
+partitions and, through the files' statistics, row groups.
 """
 
-from collections.abc import Sequence
-from datetime import date
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.dates import month_start
 from quotelake.functions.quoting import is_among
 
 MAX_LISTED_DAYS = 2_000
 
+_EPOCH = date(1970, 1, 1)
+_LISTABLE = range((date.min - _EPOCH).days, (date.max - _EPOCH).days + 1)
+
+
+@dataclass(frozen=True)
+class Days:
+    """Some days: either `listed` one by one, or all within the `bounds`, two constant dates."""
+
+    listed: frozenset[date] = frozenset()
+    bounds: tuple[Column, Column] | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str = "trade_date") -> Days:
+        """The days in a column; their range if they are too many, or too far off, to be listed."""
+        days = rows.select(F.unix_date(column).alias("day")).dropna().distinct()
+        found = [row.day for row in days.orderBy("day").take(MAX_LISTED_DAYS + 1)]
+        if len(found) <= MAX_LISTED_DAYS and all(day in _LISTABLE for day in found):
+            return cls(frozenset(_EPOCH + timedelta(day) for day in found))
+        return cls.between(found[0], days.agg(F.max("day")).first()[0])
 
-def listed_days(rows: DataFrame) -> list[date] | None:
-    """The distinct days in `rows`; None if they are too many, or too far off, to be listed."""
-    day = F.col("trade_date")
-    listable = F.when(F.year(day).between(date.min.year, date.max.year), day).alias("day")
-    days = rows.where(day.isNotNull()).select(listable).distinct().orderBy("day")
-    found = [row.day for row in days.take(MAX_LISTED_DAYS + 1)]
-    return found if len(found) <= MAX_LISTED_DAYS and None not in found else None
+    @classmethod
+    def between(cls, first: int, last: int) -> Days:
+        """All days from `first` to `last`, which are counted from 1970."""
+        return cls(bounds=(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last))))
 
+    def month_starts(self) -> Days:
+        """The first days of the months that these days fall in."""
+        return Days(frozenset(day.replace(day=1) for day in self.listed), self.bounds and tuple(map(month_start, self.bounds)))
 
-def on_days(rows: DataFrame, days: Sequence[date] | None) -> DataFrame:
-    """The `rows` on any of the `days`; all of them if the days could not be listed."""
-    return rows if days is None else rows.where(is_among("trade_date", days))
+    def include(self, column: str = "trade_date") -> Column:
+        """Whether the day in a column is one of these."""
+        return F.col(column).between(*self.bounds) if self.bounds else is_among(column, self.listed)
 
 
 def on_days_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least those `rows` whose day occurs in `wanted`."""
-    return on_days(rows, listed_days(wanted))
+    return rows.where(Days.of(wanted).include())

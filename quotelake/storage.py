@@ -1,14 +1,14 @@
 """Folders on any file system that Spark can reach, and the shared scratch space.
 
 Spark reads and writes all data. `Folder` covers the little that it has no API for: listing a
-folder and claiming a name in it.
+folder, dating its files and claiming a name in it.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -52,6 +52,16 @@ class Folder:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Make these files the newest of the folder, each a moment newer than the one before it."""
+        system, path = self._resolve()
+        newest = max((status.getModificationTime() for status in system.listStatus(path)), default=0)
+        for millis, name in enumerate(names, newest + 1):
+            file = (self / name)._resolve()[1]
+            system.setTimes(file, millis, -1)
+            if system.getFileStatus(file).getModificationTime() != millis:
+                raise QuoteLakeError(f"the file system of {self.uri} does not keep the times that files are given")
+
     def claim(self, name: str, text: str = "") -> bool:
         """Create the subfolder `name` with one file of `text` in it, unless it is taken.
 
@@ -118,17 +128,25 @@ def release(*steps: DataFrame) -> None:
 
 
 @contextmanager
-def step_scope() -> Iterator[None]:
-    """Release, when the block ends, every step that this thread made in it."""
+def step_scope() -> Iterator[list[DataFrame]]:
+    """Release, when the block ends, every step that this thread made in it and that is still listed."""
     steps: list[DataFrame] = []
     token = _SCOPED_STEPS.set(steps)
     try:
-        yield
+        yield steps
     finally:
         _SCOPED_STEPS.reset(token)
         release(*steps)
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and release the steps that it took to get there."""
+    with step_scope() as steps:
+        result = materialize(compute())
+        steps.remove(result)
+    return result
+
+
 def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """`materialize` the rows and, in the same pass, count them or those that meet a `condition`."""
     observed, count = Observation(), F.count("*") if condition is None else F.count_if(condition)

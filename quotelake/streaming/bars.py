@@ -1,8 +1,7 @@
 """Streams that keep quote tables up to date from a landing folder of the long feed.
 
-Each call works off what has landed and stops; the next call goes on from the checkpoint. Every
-batch is compared with what is stored, so repeated rows and replayed batches change nothing, and no
-row is too late.
+Each call works off what has landed and stops; the next call goes on from the checkpoint. Repeated
+rows and replayed batches change no result, and no row is too late.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,54 +9,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from quotelake.analytics.periods import rolled_up_measures
-from quotelake.functions.dates import week_start
 from quotelake.ingest.load import Load, Target, start_load
 from quotelake.operators.joins import without_keys
-from quotelake.schema import KEY, quotes_with
-from quotelake.sources.long_feed import final_bars, first_bars, usable_deliveries
+from quotelake.schema import KEY, PRICES, quotes_with
+from quotelake.sources.long_feed import DELIVERY_ORDER, final_bars, first_bars, usable_deliveries
+from quotelake.storage import materialize
 from quotelake.streaming.landing import drain, read_landing
-from quotelake.streaming.period_table import PeriodTable
+from quotelake.tables.change_table import ChangeTable, period_of
 from quotelake.versioning.table import VersionedTable
 
 DELIVERY_SCHEMA = quotes_with(bar_id=LongType())
 
 
+def latest_bars_table(spark: SparkSession, location: str) -> ChangeTable:
+    """A table of each bar's newest delivery."""
+    return ChangeTable(spark, location, f"{DELIVERY_SCHEMA.toDDL()}, received_at timestamp_ntz", KEY, DELIVERY_ORDER)
+
+
+def weekly_bars_table(spark: SparkSession, location: str) -> ChangeTable:
+    """A table of each symbol's weeks."""
+    prices = ", ".join(f"{name} double" for name in PRICES)
+    columns = f"symbol string, week_start date, {prices}, volume bigint, days bigint"
+    return ChangeTable(spark, location, columns, ["symbol", "week_start"])
+
+
 def stream_new_bars(spark: SparkSession, landing: str, target: Target, checkpoint: str) -> Load:
     """Append the first delivery of each symbol and day that the target does not hold yet.
 
-    Files must land in order of arrival for "first" to mean the same however they are batched.
+    Files must land in order of arrival, as `landing.land` can see to, for "first" to mean the same
+    however they are batched.
+
     Corrections are ignored. An upsert applies those that arrive after the load; for those that had
     already arrived, as in a backlog, restate the days.
     """
     load = start_load(spark, target)
-
-    def append_new(batch: DataFrame) -> None:
-        load.append(without_keys(first_bars(batch), load.stored_on_days_of(batch), KEY))
-
-    drain(_usable(spark, landing), checkpoint, append_new)
+    drain(_usable(spark, landing), checkpoint, lambda batch, _: load.append_missing(first_bars(batch)))
     return load
 
 
-def stream_latest_bars(spark: SparkSession, landing: str, bars: PeriodTable, checkpoint: str) -> None:
+def stream_latest_bars(spark: SparkSession, landing: str, bars: ChangeTable, checkpoint: str) -> None:
     """Keep the newest delivery of every bar. An older one that lands later does not replace it."""
-    stream = _usable(spark, landing).select("*", bars.period_of(F.col("trade_date")))
-    drain(stream, checkpoint, lambda batch: bars.merge(batch, final_bars))
+    stream = _usable(spark, landing).select("*", period_of(F.col("trade_date")))
+    drain(stream, checkpoint, lambda batch, batch_id: bars.append(final_bars(batch), batch_id))
 
 
 def stream_weekly_rollup(
-    spark: SparkSession, landing: str, bars: PeriodTable, weeks: PeriodTable, checkpoint: str
+    spark: SparkSession, landing: str, bars: ChangeTable, weeks: ChangeTable, checkpoint: str
 ) -> None:
-    """Keep the newest daily `bars`, and roll each week that they change up into `weeks` anew.
+    """Keep the newest daily `bars`, and roll a symbol's week up into `weeks` anew whenever it is touched.
 
     A corrected high or volume therefore leaves no trace in its week.
     """
-    week = week_start(F.col("trade_date"))
 
-    def update(batch: DataFrame) -> None:
-        changed = bars.read(bars.merge(batch, final_bars))
-        weeks.replace(changed.groupBy("period", "symbol", week.alias("week_start")).agg(*rolled_up_measures()))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        touched = materialize(final_bars(batch))
+        bars.append(touched, batch_id)
+        days = bars.newest(bars.changes_like(touched, ["symbol", "period"]))
+        rolled_up = days.groupBy("symbol", "period").agg(*rolled_up_measures())
+        weeks.append(rolled_up.withColumn("week_start", F.col("period")), batch_id)
 
-    drain(_usable(spark, landing).select("*", bars.period_of(week)), checkpoint, update)
+    drain(_usable(spark, landing).select("*", period_of(F.col("trade_date"))), checkpoint, update)
 
 
 def stream_to_branch(
@@ -65,7 +76,7 @@ def stream_to_branch(
 ) -> None:
     """Commit each batch's new deliveries to a branch of a table in `DELIVERY_SCHEMA`."""
 
-    def commit(batch: DataFrame) -> None:
+    def commit(batch: DataFrame, _batch_id: int) -> None:
         deliveries = batch.select(DELIVERY_SCHEMA.names).distinct()
         lowest, highest = batch.agg(F.min("bar_id"), F.max("bar_id")).first()
         # Ids mostly rise, so this range lets the scan skip nearly all earlier commits.

@@ -7,6 +7,7 @@ half a day; a load that waits for the burst's end does not.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.errors import LateDeliveries
 from quotelake.functions.dates import minute_instant, trade_date_of
 from quotelake.session import session_with
 from quotelake.sources.long_feed import channel_name
@@ -15,8 +16,12 @@ from quotelake.streaming.landing import read_landing, run_to_end
 _BURST_SCHEMA = (
     "channel string, first_at timestamp_ntz, last_at timestamp_ntz, feed_rows bigint, newest_trade_date date"
 )
-# The state is a row per open burst, and each partition of it writes files in every batch.
-_STATE_PARTITIONS = 4
+_SETTINGS = {
+    # The state is a row per open burst, and each partition of it writes files in every batch.
+    "spark.sql.shuffle.partitions": "4",
+    # Late rows are counted from the reports of all batches of a run.
+    "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1),
+}
 
 
 def stream_finished_bursts(
@@ -32,11 +37,13 @@ def stream_finished_bursts(
     A burst ends when more than `silent_minutes` pass without a row. Files must land within
     `landing_minutes` of their rows' arrival: that is the watermark, which bounds Spark's state to the
     open bursts. A burst is announced once the feed as a whole is both spans past its last row.
+    Rows that land too late for any burst end the run with `LateDeliveries`, once all others are
+    processed. To count them, start over with a new checkpoint and output and more `landing_minutes`.
 
     Times are cut to the minute, so each task reduces a busy channel to a row per minute before the
     shuffle.
     """
-    session = session_with(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)})
+    session = session_with(spark, _SETTINGS)
     bursts = (
         read_landing(session, landing, "feed_bars")
         .withColumns({"channel": channel_name(), "minute": minute_instant(F.col("received_at"))})
@@ -50,7 +57,10 @@ def stream_finished_bursts(
         )
         .drop("session_window")
     )
-    run_to_end(bursts.writeStream.format("parquet").option("path", output), checkpoint)
+    query = run_to_end(bursts.writeStream.format("parquet").option("path", output), checkpoint)
+    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if late:
+        raise LateDeliveries(f"at least {late} row(s) landed over {landing_minutes} minutes late and are in no burst")
 
 
 def read_bursts(spark: SparkSession, output: str) -> DataFrame:

@@ -7,10 +7,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotelake.functions.dates import timestamp_literal
 from quotelake.sources.dataset import table_schema
+from quotelake.storage import Folder, step_scope
 
 # A batch takes files, oldest first, up to this size, so that a backlog is worked off in steps.
 MAX_BATCH_BYTES = 1 << 40
@@ -22,26 +23,33 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(folder)
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Run a stream from its checkpoint until it has taken all that had landed at its start."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
-def drain(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame], None]) -> None:
-    """Process all that has landed since the checkpoint, batch by batch, and stop.
+def drain(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
+    """Process all that has landed since the checkpoint, giving each batch with its id, and stop.
 
-    After a crash Spark gives the unfinished batch again, so `process` must be idempotent.
+    After a crash Spark gives the unfinished batch again, so `process` must be idempotent. The steps
+    that it stores are released after each batch.
     """
-    run_to_end(stream.writeStream.foreachBatch(lambda batch, _: process(batch)), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(step_scope()(process)), checkpoint)
 
 
 @dataclass(frozen=True)
 class Recording:
-    """Stored rows, the column that tells when each arrived, and the folder to land them in."""
+    """Stored rows, the column that tells when each arrived, and the folder to land them in.
+
+    For a stream that depends on the order of its rows, `order` names the columns that give it.
+    """
 
     rows: DataFrame
     arrived_at: str
     folder: str
+    order: Sequence[str] = ()
 
 
 def replay(recordings: Sequence[Recording], waves: int) -> Iterator[int]:
@@ -54,5 +62,24 @@ def replay(recordings: Sequence[Recording], waves: int) -> Iterator[int]:
             rows, time = part.rows, F.col(part.arrived_at)
             rows = rows.where(time > timestamp_literal(after)) if after else rows
             rows = rows.where(time <= timestamp_literal(until)) if until else rows
-            rows.write.mode("append").parquet(part.folder)
+            land(rows, part.folder, part.order)
         yield wave
+
+
+def land(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+    """Add rows to a landing folder while its stream is at rest.
+
+    With an `order`, the files hold disjoint, rising ranges of those columns and are dated one after
+    the other. A stream takes files oldest first, so its batches are in order wherever it cuts them.
+    """
+    if not order:
+        rows.write.mode("append").parquet(folder)
+        return
+    landing = Folder(rows.sparkSession, folder)
+    earlier = set(landing.names())
+    rows.repartitionByRange(*order).write.mode("append").option("maxRecordsPerFile", 0).parquet(folder)
+    landing.date_in_order(sorted(set(landing.names()) - earlier, key=_partition_of_file))
+
+
+def _partition_of_file(name: str) -> int:
+    return int(name.split("-")[1])

@@ -1,7 +1,7 @@
 """Streams that watch the provider.
 
-Each keeps a narrow table of the events it has seen, once each, and recomputes its figures for the
-periods that a batch touches.
+Each keeps a narrow table of the events it has seen, and appends new figures for just the keys that a
+batch touches.
 """
 
 from datetime import datetime, timedelta
@@ -12,36 +12,57 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import hour_start, timestamp_literal
 from quotelake.operators.joins import join_lookup
 from quotelake.sources.long_feed import channel_name, deliveries, is_usable
+from quotelake.storage import materialize
 from quotelake.streaming.landing import drain, read_landing
-from quotelake.streaming.period_table import PeriodTable
+from quotelake.tables.change_table import ChangeTable, period_of
 
 # Long enough for a call, the pause before its retry, and the retry.
 ANSWER_TIMEOUT = timedelta(minutes=10)
 
 
+def arrival_tables(spark: SparkSession, location: str) -> tuple[ChangeTable, ChangeTable]:
+    """The `seen` deliveries and the figures of the `hours`, under one folder."""
+    figures = "window_start timestamp_ntz, channel string, deliveries bigint, unusable bigint, late bigint"
+    return (
+        ChangeTable(spark, f"{location}/seen", "bar_id bigint", ["bar_id"]),
+        ChangeTable(spark, f"{location}/hours", figures, ["window_start", "channel"]),
+    )
+
+
+def outcome_tables(spark: SparkSession, location: str) -> tuple[ChangeTable, ChangeTable]:
+    """The `seen` requests and responses and the requests' `outcomes`, under one folder."""
+    request, response = "request_id bigint, submitted_at timestamp_ntz", "response_id bigint, attempt int"
+    events = f"{request}, {response}, received_at timestamp_ntz, has_body boolean"
+    outcomes = f"{request}, status string, responses bigint, {response}, wait_seconds bigint"
+    return (
+        ChangeTable(spark, f"{location}/seen", events, ["period", "request_id", "response_id"]),
+        ChangeTable(spark, f"{location}/outcomes", outcomes, ["request_id"]),
+    )
+
+
 def stream_arrivals(
-    spark: SparkSession, landing: str, seen: PeriodTable, hours: PeriodTable, checkpoint: str
+    spark: SparkSession, landing: str, seen: ChangeTable, hours: ChangeTable, checkpoint: str
 ) -> None:
     """Keep, per hour and channel, the deliveries, the unusable ones and those over a day late."""
     received = F.col("received_at")
     events = deliveries(read_landing(spark, landing, "feed_bars")).select(
-        seen.period_of(received),
+        period_of(received),
         "bar_id",
         hour_start(received).alias("window_start"),
         channel_name().alias("channel"),
         (~is_usable()).alias("unusable"),
-        (F.datediff(received.cast("date"), "trade_date") > 1).alias("late"),
+        F.coalesce(F.datediff(received.cast("date"), "trade_date") > 1, F.lit(False)).alias("late"),
     )
 
-    def update(batch: DataFrame) -> None:
-        changed = seen.read(seen.merge(batch, DataFrame.distinct))
-        hours.replace(
-            changed.groupBy("period", "window_start", "channel").agg(
-                F.count("*").alias("deliveries"),
-                F.count_if("unusable").alias("unusable"),
-                F.count_if("late").alias("late"),
-            )
-        )
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch overlooks what it wrote itself, and so comes to the same figures.
+        is_earlier, batch = F.col("batch_id") < batch_id, materialize(batch.distinct())
+        new = materialize(batch.join(seen.changes_like(batch, seen.keys).where(is_earlier), "bar_id", "left_anti"))
+        hour, figures = ["period", *hours.keys], ["deliveries", "unusable", "late"]
+        gains = new.withColumn("deliveries", F.lit(1)).select(*hour, *(F.col(name).cast("bigint") for name in figures))
+        so_far = hours.newest(hours.changes_like(new, hours.keys).where(is_earlier)).select(gains.columns)
+        hours.append(gains.union(so_far).groupBy(hour).agg(*(F.sum(name).alias(name) for name in figures)), batch_id)
+        seen.append(new, batch_id)
 
     drain(events, checkpoint, update)
 
@@ -50,8 +71,8 @@ def stream_request_outcomes(
     spark: SparkSession,
     request_landing: str,
     response_landing: str,
-    seen: PeriodTable,
-    outcomes: PeriodTable,
+    seen: ChangeTable,
+    outcomes: ChangeTable,
     checkpoint: str,
 ) -> None:
     """Match requests with their timely responses, in whichever order the two land.
@@ -61,9 +82,9 @@ def stream_request_outcomes(
     """
     submitted, received = F.col("submitted_at"), F.col("received_at")
     requests = read_landing(spark, request_landing, "ingest_requests").select(
-        seen.period_of(submitted), "request_id", submitted
+        period_of(submitted), "request_id", submitted
     )
-    periods = F.array_distinct(F.array(seen.period_of(received - F.lit(ANSWER_TIMEOUT)), seen.period_of(received)))
+    periods = F.array_distinct(F.array(period_of(received - F.lit(ANSWER_TIMEOUT)), period_of(received)))
     responses = read_landing(spark, response_landing, "feed_responses").select(
         F.explode(periods).alias("period"),
         "request_id",
@@ -73,8 +94,11 @@ def stream_request_outcomes(
         F.isnotnull("body").alias("has_body"),
     )
 
-    def update(batch: DataFrame) -> None:
-        outcomes.replace(_match(seen.read(seen.merge(batch, DataFrame.distinct))))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        seen.append(batch, batch_id)
+        events = materialize(seen.newest(seen.changes_like(batch, ["period", "request_id"])))
+        outcomes.append(_match(events), batch_id)
 
     drain(requests.unionByName(responses, allowMissingColumns=True), checkpoint, update)
 

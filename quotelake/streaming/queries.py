@@ -5,6 +5,7 @@ stops, and is restarted from its checkpoint for the next, just as a scheduler wo
 result is read back from the stream's table.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.ingest.load import working_copy
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.dataset import read_table
+from quotelake.sources.long_feed import DELIVERY_ORDER
 from quotelake.storage import scratch_folder
 from quotelake.streaming import bars, bursts, monitors
 from quotelake.streaming.landing import Recording, replay
-from quotelake.streaming.period_table import PeriodTable
 from quotelake.versioning.table import VersionedTable
 
 
@@ -30,11 +31,10 @@ class _Run:
     def folder(self, name: str) -> str:
         return (self._root / name).uri
 
-    def table(self, name: str) -> PeriodTable:
-        return PeriodTable(self._spark, self.folder(name))
-
-    def recording(self, table: str = "feed_bars", arrived_at: str = "received_at") -> Recording:
-        return Recording(read_table(self._spark, self._sf_dir, table), arrived_at, self.folder(table))
+    def recording(
+        self, table: str = "feed_bars", arrived_at: str = "received_at", order: Sequence[str] = ()
+    ) -> Recording:
+        return Recording(read_table(self._spark, self._sf_dir, table), arrived_at, self.folder(table), order)
 
 
 def incremental_ingest(spark: SparkSession, sf_dir: str, waves: int = 2) -> DataFrame:
@@ -44,7 +44,7 @@ def incremental_ingest(spark: SparkSession, sf_dir: str, waves: int = 2) -> Data
     so the table stays append-only.
     """
     run, table_name = _Run(spark, sf_dir), working_copy(spark, sf_dir)
-    feed = run.recording()
+    feed = run.recording(order=DELIVERY_ORDER)
     loads = [bars.stream_new_bars(spark, feed.folder, table_name, run.checkpoint) for _ in replay([feed], waves)]
     return reduce(DataFrame.union, (load.added_rows() for load in loads))
 
@@ -55,7 +55,7 @@ def stream_upsert_bars(spark: SparkSession, sf_dir: str, waves: int = 2) -> Data
     Deliveries are compared by when they were received, so the order in which they land does not matter.
     """
     run = _Run(spark, sf_dir)
-    feed, latest = run.recording(), run.table("bars")
+    feed, latest = run.recording(), bars.latest_bars_table(spark, run.folder("bars"))
     for _ in replay([feed], waves):
         bars.stream_latest_bars(spark, feed.folder, latest, run.checkpoint)
     return latest.read().select(*QUOTE_COLUMNS, "bar_id", "received_at")
@@ -68,10 +68,11 @@ def stream_weekly_bars(spark: SparkSession, sf_dir: str, waves: int = 2) -> Data
     trace.
     """
     run = _Run(spark, sf_dir)
-    feed, weeks = run.recording(), run.table("weeks")
+    feed, days = run.recording(), bars.latest_bars_table(spark, run.folder("bars"))
+    weeks = bars.weekly_bars_table(spark, run.folder("weeks"))
     for _ in replay([feed], waves):
-        bars.stream_weekly_rollup(spark, feed.folder, run.table("bars"), weeks, run.checkpoint)
-    return weeks.read().drop("period", "adj_close")
+        bars.stream_weekly_rollup(spark, feed.folder, days, weeks, run.checkpoint)
+    return weeks.read().drop("adj_close")
 
 
 def stream_branch_commits(spark: SparkSession, sf_dir: str, waves: int = 2, branch: str = "main") -> DataFrame:
@@ -94,10 +95,10 @@ def stream_arrival_monitor(spark: SparkSession, sf_dir: str, waves: int = 2) ->
     repeated delivery counts once, however much later it lands.
     """
     run = _Run(spark, sf_dir)
-    feed, hours = run.recording(), run.table("hours")
+    feed, (seen, hours) = run.recording(), monitors.arrival_tables(spark, run.folder("arrivals"))
     for _ in replay([feed], waves):
-        monitors.stream_arrivals(spark, feed.folder, run.table("seen"), hours, run.checkpoint)
-    return hours.read().drop("period")
+        monitors.stream_arrivals(spark, feed.folder, seen, hours, run.checkpoint)
+    return hours.read()
 
 
 def stream_delivery_bursts(spark: SparkSession, sf_dir: str, waves: int = 2) -> DataFrame:
@@ -107,7 +108,7 @@ def stream_delivery_bursts(spark: SparkSession, sf_dir: str, waves: int = 2) ->
     end of the feed stay in the stream's state.
     """
     run = _Run(spark, sf_dir)
-    feed, finished = run.recording(), run.folder("bursts")
+    feed, finished = run.recording(order=DELIVERY_ORDER), run.folder("bursts")
     for _ in replay([feed], waves):
         bursts.stream_finished_bursts(spark, feed.folder, finished, run.checkpoint)
     return bursts.read_bursts(spark, finished)
@@ -121,9 +122,7 @@ def stream_request_timeouts(spark: SparkSession, sf_dir: str, waves: int = 2) ->
     """
     run = _Run(spark, sf_dir)
     requests, responses = run.recording("ingest_requests", "submitted_at"), run.recording("feed_responses")
-    outcomes = run.table("outcomes")
+    seen, outcomes = monitors.outcome_tables(spark, run.folder("outcomes"))
     for _ in replay([requests, responses], waves):
-        monitors.stream_request_outcomes(
-            spark, requests.folder, responses.folder, run.table("seen"), outcomes, run.checkpoint
-        )
-    return outcomes.read().drop("period", "submitted_at")
+        monitors.stream_request_outcomes(spark, requests.folder, responses.folder, seen, outcomes, run.checkpoint)
+    return outcomes.read().drop("submitted_at")

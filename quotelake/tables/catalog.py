@@ -7,7 +7,6 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from quotelake.errors import SchemaMismatch, TableNotFound
 from quotelake.functions.dates import month_start
-from quotelake.functions.quoting import is_among, quote_name, quote_text
+from quotelake.functions.quoting import quote_name, quote_text
 from quotelake.operators.joins import join_lookup
-from quotelake.operators.pruning import listed_days, on_days
+from quotelake.operators.pruning import Days
 from quotelake.schema import STORED_SCHEMA
 from quotelake.sources.conform import require_columns
 from quotelake.storage import Folder, scratch_folder
@@ -66,9 +65,9 @@ class Table:
         location: str | None = None,
     ) -> Table:
         """Open the table and leave it as it is; `create` it from the other arguments if missing."""
-        if spark.catalog.tableExists(name):
-            return cls.open(spark, name)
-        return cls.create(spark, name, schema, partition_by, file_format=file_format, location=location)
+        if not spark.catalog.tableExists(name):
+            cls.create(spark, name, schema, partition_by, file_format=file_format, location=location, if_missing=True)
+        return cls.open(spark, name)
 
     @classmethod
     def create(
@@ -81,11 +80,12 @@ class Table:
         file_format: str = "parquet",
         location: str | None = None,
         properties: Mapping[str, str] | None = None,
+        if_missing: bool = False,
     ) -> Table:
         """Create a table under an unused name, and its database if that is missing.
 
         The table takes over any files at its `location`, so a catalog that lives only as long as
-        the session can be given the same table again.
+        the session can be given the same table again. With `if_missing`, a name in use is no error.
         """
         found = layout_of(Folder(spark, location)) if location else None
         if found not in (None, tuple(partition_by)):
@@ -100,7 +100,7 @@ class Table:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})")
         if location:
             clauses.append(f"LOCATION {quote_text(Folder(spark, location).make().full_uri())}")
-        spark.sql(f"CREATE TABLE {_identifier(name)} {' '.join(clauses)}")
+        spark.sql(f"CREATE TABLE {'IF NOT EXISTS' if if_missing else ''} {_identifier(name)} {' '.join(clauses)}")
         if found:
             spark.catalog.recoverPartitions(name)
         return cls(spark, name, tuple(partition_by))
@@ -118,8 +118,14 @@ class Table:
 
     def read_days_of(self, wanted: DataFrame) -> DataFrame:
         """At least the rows whose day occurs in `wanted`. Other partitions are not opened."""
-        days = listed_days(wanted)
-        return on_days(self._scan(days), days).drop(MONTH)
+        return self.read_days(Days.of(wanted))
+
+    def read_days(self, days: Days) -> DataFrame:
+        return self._scan(days).where(days.include()).drop(MONTH)
+
+    def size(self) -> tuple[int, int]:
+        """The numbers of rows and of files."""
+        return size_of(self.read())
 
     def append(self, rows: DataFrame, **measures: Column) -> dict[str, int]:
         """Add `rows`, bound by column name; no file is written if there are none.
@@ -150,7 +156,7 @@ class Table:
         """
         self._require_partitions()
         touched = self._with_month(rows).select(*self.partition_by).distinct()
-        stored = self._scan(listed_days(rows)).join(touched, list(self.partition_by), "left_semi").drop(MONTH)
+        stored = self._scan(Days.of(rows)).join(touched, list(self.partition_by), "left_semi").drop(MONTH)
         others = join_lookup(stored, rows.select(*keys).distinct(), keys, "left_anti")
         self.replace_partitions(others.union(rows.select(others.columns)))
 
@@ -158,13 +164,13 @@ class Table:
         if not self.partition_by:
             raise SchemaMismatch(f"{self.name} has no partitions to replace")
 
-    def _scan(self, days: Sequence[date] | None = None) -> DataFrame:
+    def _scan(self, days: Days | None = None) -> DataFrame:
         """The table with its hidden column: all of it, or the partitions that could hold `days`."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.read.option("ignoreCorruptFiles", "false").table(self.name)
         if days is not None and MONTH in self.partition_by:
-            rows = rows.where(is_among(MONTH, {day.replace(day=1) for day in days}))
-        return on_days(rows, days) if "trade_date" in self.partition_by else rows
+            rows = rows.where(days.month_starts().include(MONTH))
+        return rows.where(days.include()) if days is not None and "trade_date" in self.partition_by else rows
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, month_start(F.col("trade_date"))) if MONTH in self.partition_by else rows
@@ -172,14 +178,13 @@ class Table:
     def _arranged(self, rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
         """Lay a batch out for writing, with each file sorted by day and symbol.
 
-        A batch spans few months, so those are written without a shuffle. Finer partitions are
-        rebalanced, which merges small ones and splits large ones: tasks do not each write a tiny
-        file per day, and a load of a single day is still written by many.
+        Partitions are rebalanced, which merges small ones and splits large ones: the tasks of a
+        backfill do not each write a tiny file per partition, and a large day is still written by many.
         """
         columns = self.spark.table(self.name).columns
         require_columns(rows, *(name for name in columns if name != MONTH))
         rows = self._with_month(rows)
-        if set(self.partition_by) - {MONTH}:
+        if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         observed = Observation()
         named = (value.alias(name) for name, value in measures.items())
@@ -195,6 +200,11 @@ class Table:
         return counts
 
 
+def size_of(scan: DataFrame) -> tuple[int, int]:
+    """The numbers of rows in a scan and of files that hold them, counted on the executors."""
+    return tuple(scan.select(F.input_file_name().alias("file")).agg(F.count("*"), F.count_distinct("file")).first())
+
+
 def layout_of(folder: Folder) -> tuple[str, ...] | None:
     """The partition columns of the files in a table's folder; None if there is nothing in it."""
     names = folder.names()

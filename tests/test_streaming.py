@@ -1,18 +1,18 @@
+import operator
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from quotelake.errors import SchemaMismatch
+from quotelake.errors import LateDeliveries
+from quotelake.session import session_with
 from quotelake.sources.dataset import table_schema
 from quotelake.streaming import bars, bursts, landing, monitors, queries
-from quotelake.streaming.period_table import PeriodTable
 from quotelake.streaming.sql import USABLE_DELIVERIES_SQL
 from quotelake.tables.catalog import Table
 from quotelake.versioning.table import VersionedTable
-from tests.building import MONDAY, NOON, TUESDAY, bar, closes, feed, frame, quotes, values
-from tests.comparing import assert_matches_sql
+from tests.building import MONDAY, NOON, TUESDAY, bar, closes, feed, frame, values
+from tests.comparing import assert_matches_sql, statement
 
 NEXT_MONDAY = MONDAY + timedelta(7)
 
@@ -27,8 +27,8 @@ class Folders:
     def land(self, *deliveries):
         feed(self.spark, *deliveries).write.mode("append").parquet(self.landing)
 
-    def table(self, name, span="week"):
-        return PeriodTable(self.spark, str(self.root / name), span)
+    def table(self, kind):
+        return kind(self.spark, str(self.root / kind.__name__))
 
 
 @pytest.fixture
@@ -41,8 +41,8 @@ def crash_after_writing(monkeypatch):
     """Runs a stream that stores its batch and then fails, so that the next run gets the batch again."""
 
     def drain(stream, checkpoint, process):
-        def process_and_fail(batch):
-            process(batch)
+        def process_and_fail(batch, batch_id):
+            process(batch, batch_id)
             raise OSError("a made-up crash")
 
         landing.drain(stream, checkpoint, process_and_fail)
@@ -68,7 +68,7 @@ def test_the_first_delivery_wins_across_crashes_and_restarts(spark, folders, tab
 
 
 def test_an_older_delivery_that_lands_later_does_not_overwrite(spark, folders):
-    latest = folders.table("latest")
+    latest = folders.table(bars.latest_bars_table)
     waves = [
         [bar("A", close=2.0, bar_id=5), bar("B", bar_id=6)],
         [bar("A", close=1.0, bar_id=4), bar("B", close=None, volume=1, bar_id=7)],
@@ -80,10 +80,10 @@ def test_an_older_delivery_that_lands_later_does_not_overwrite(spark, folders):
 
 
 def test_a_corrected_high_leaves_no_trace_in_its_week(spark, folders, crash_after_writing):
-    weeks = folders.table("weeks")
+    days, weeks = folders.table(bars.latest_bars_table), folders.table(bars.weekly_bars_table)
 
     def run():
-        bars.stream_weekly_rollup(spark, folders.landing, folders.table("days"), weeks, folders.checkpoint)
+        bars.stream_weekly_rollup(spark, folders.landing, days, weeks, folders.checkpoint)
 
     folders.land(bar("A", high=99.0, volume=1000), bar("A", TUESDAY, high=3.0, volume=1), bar("A", NEXT_MONDAY))
     crash_after_writing(run)
@@ -112,17 +112,22 @@ def test_the_streamed_branch_shows_every_usable_delivery(spark, awkward_data):
     assert_matches_sql(shown.drop("commit_id"), awkward_data, USABLE_DELIVERIES_SQL)
 
 
-def test_a_repeat_in_a_later_batch_is_not_counted_again(spark, folders):
-    hours, stale = folders.table("hours"), bar("B", MONDAY - timedelta(2))
-    for wave in ([bar("A"), bar(None)], [bar("A"), bar(None), stale]):
-        folders.land(*wave)
-        monitors.stream_arrivals(spark, folders.landing, folders.table("seen"), hours, folders.checkpoint)
-    assert values(hours.read().drop("period")) == [(NOON, "(none)", 3, 1, 1)]
+def test_a_repeat_in_a_later_or_a_replayed_batch_is_not_counted_again(spark, folders, crash_after_writing):
+    (seen, hours), stale = folders.table(monitors.arrival_tables), bar("B", MONDAY - timedelta(2))
+
+    def run():
+        monitors.stream_arrivals(spark, folders.landing, seen, hours, folders.checkpoint)
+
+    folders.land(bar("A"), bar(None))
+    crash_after_writing(run)
+    folders.land(bar("A"), bar(None), stale)
+    run()
+    assert values(hours.read()) == [(NOON, "(none)", 3, 1, 1)]
 
 
-def test_an_answer_counts_if_it_lands_first_and_in_the_next_period(spark, folders):
+def test_an_answer_counts_if_it_lands_first_and_in_the_next_period(spark, folders, crash_after_writing):
     submitted = datetime(2025, 6, 1, 23, 55)
-    deadline, outcomes = submitted + monitors.ANSWER_TIMEOUT, folders.table("outcomes")
+    deadline, (seen, outcomes) = submitted + monitors.ANSWER_TIMEOUT, folders.table(monitors.outcome_tables)
     rows = {
         "feed_responses": [
             {"response_id": 1, "request_id": 1, "attempt": 2, "received_at": deadline, "body": "[]"},
@@ -133,9 +138,9 @@ def test_an_answer_counts_if_it_lands_first_and_in_the_next_period(spark, folder
     for name in rows:
         (folders.root / name).mkdir()
     landings = [str(folders.root / name) for name in ("ingest_requests", "feed_responses")]
-    for name in rows:
+    for name, run in zip(rows, (crash_after_writing, operator.call), strict=True):
         frame(spark, table_schema(name), *rows[name]).write.mode("append").parquet(str(folders.root / name))
-        monitors.stream_request_outcomes(spark, *landings, folders.table("seen"), outcomes, folders.checkpoint)
+        run(lambda: monitors.stream_request_outcomes(spark, *landings, seen, outcomes, folders.checkpoint))
 
     assert values(outcomes.read(), "status", "wait_seconds") == [("answered", 600), ("timed_out", None)]
     assert values(monitors.outcomes_at(outcomes.read(), deadline), "status") == ["answered", "waiting"]
@@ -153,19 +158,33 @@ def test_a_burst_is_announced_once_and_only_when_it_is_over(spark, folders):
     # The row of minute 30 lands late, and joins the two before it into one burst.
     assert announced_after(30, 150) == [(NOON, 3)]
     assert announced_after(160) == [(NOON, 3)]
+    with pytest.raises(LateDeliveries):
+        announced_after(5)
+
 
+@pytest.mark.parametrize("name", ["incremental_ingest", "stream_delivery_bursts"])
+def test_a_shuffled_feed_gives_the_same_result_with_one_file_per_batch(spark, awkward_data, monkeypatch, name):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    run_to_end, batches = landing.run_to_end, []
 
-def test_periods_are_replaced_all_at_once_or_not_at_all(spark, folders):
-    table = folders.table("periods")
+    def counting(writer, checkpoint):
+        query = run_to_end(writer, checkpoint)
+        batches.extend(batch for batch in query.recentProgress if batch.numInputRows)
+        return query
 
-    def rows(*given):
-        return quotes(spark, *given).select("*", table.period_of(F.col("trade_date")))
+    monkeypatch.setattr(landing, "MAX_BATCH_BYTES", 1)
+    for module in (landing, bursts):
+        monkeypatch.setattr(module, "run_to_end", counting)
+    assert_matches_sql(getattr(queries, name)(session, awkward_data, waves=1), awkward_data, statement(name))
+    assert len(batches) == 4
 
-    table.replace(rows(bar("A"), bar("A", NEXT_MONDAY)))
-    table.replace(rows(bar("B")))
-    with pytest.raises(Exception, match="made-up crash"):
-        table.replace(rows(bar("C")).withColumn("close", F.raise_error("a made-up crash").cast("double")))
-    with pytest.raises(SchemaMismatch):
-        folders.table("periods", span="month").replace(rows(bar("C")))
-    assert values(table.read(), "symbol", "period") == [("A", NEXT_MONDAY), ("B", MONDAY)]
-    assert values(spark.read.parquet(*table.superseded()), "symbol", "period") == [("A", MONDAY)]
+
+def test_a_batch_writes_no_more_rows_than_it_has_and_compaction_drops_the_superseded(spark, folders):
+    days, weeks = folders.table(bars.latest_bars_table), folders.table(bars.weekly_bars_table)
+    for wave in ([bar(f"S{number}") for number in range(100)], [bar("S0", close=2.0, bar_id=200)]):
+        folders.land(*wave)
+        bars.stream_weekly_rollup(spark, folders.landing, days, weeks, folders.checkpoint)
+    for table in (days, weeks):
+        assert values(table.changes().groupBy("batch_id").count()) == [(0, 100), (1, 1)]
+    compacted = weeks.compact_into(str(folders.root / "compacted"))
+    assert values(compacted.changes(), "close") == [1.0] * 99 + [2.0]
