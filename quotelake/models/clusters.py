@@ -1,7 +1,7 @@
 """K-means clusters of symbols that move alike.
 
 Spark ML's k-means depends on how its input is partitioned and may leave clusters empty, so this
-one starts from a repeatable sample and makes its own passes.
+one draws repeatable seeds from all vectors and makes its own passes.
 """
 
 from collections.abc import Iterator
@@ -22,9 +22,11 @@ _MAX_PASSES = 200
 _SETTLED_SHARE = 0.99
 # Sums of multiples of this step are exact, so they do not depend on the order of adding.
 _GRID = 2.0**-26
+# Vectors whose squared distance is below this differ only by rounding.
+_SAME = 1e-13
 
 
-def cluster_symbols(vectors: ReturnVectors, clusters: int = 8, sample_size: int = 4096) -> DataFrame:
+def cluster_symbols(vectors: ReturnVectors, clusters: int = 8) -> DataFrame:
     """Each symbol's cluster and its distance from that cluster's mean.
 
     No cluster is empty, and they are numbered by their least symbol. Passes over all vectors go on
@@ -32,37 +34,38 @@ def cluster_symbols(vectors: ReturnVectors, clusters: int = 8, sample_size: int
     """
     if not vectors.count:
         return small_frame(vectors.rows.sparkSession, [], _SCHEMA)
-    sample = vectors.sample(max(sample_size, clusters))
-    centres = _fit_sample(sample, min(clusters, len(sample)))
-    earlier = None
+    centres, earlier = _seeds(vectors, clusters), None
     for _ in range(_MAX_PASSES):
         sums, sizes, stayed = _assign_all(vectors, centres, earlier)
         if stayed >= _SETTLED_SHARE * vectors.count:
             return _numbered(_label_all(vectors, earlier, centres))
-        means = _means(sums, sizes, sample)
+        means = _means(sums, sizes, vectors)
         centres, earlier = means, centres if sizes.all() else None
     raise QuoteLakeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
-def _fit_sample(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """Centres that suit the sample: k-means++ seeds, refined until no point changes cluster."""
-    random, centres = np.random.default_rng(0), sample[:1]
-    while len(centres) < clusters:
-        gaps = kernels.squared_distances(sample, centres).min(axis=1)
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=gaps / gaps.sum())]])
-    for _ in range(_MAX_PASSES):
-        members = np.eye(clusters)[kernels.squared_distances(sample, centres).argmin(axis=1)]
-        centres, before = _means(members.T @ sample, members.sum(axis=0), sample), centres
-        if np.array_equal(centres, before):
-            break
+def _seeds(vectors: ReturnVectors, clusters: int) -> np.ndarray:
+    """K-means++ seeds, as many as there are clusters or different vectors.
+
+    Each is drawn in proportion to its squared distance from the seeds before it. That is one pass:
+    every vector divides this by an exponential number made from its own hash, and the greatest wins.
+    """
+    centres = vectors.sample(1)
+
+    def chances(matrix: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+        gaps = kernels.squared_distances(matrix, centres).min(axis=1)
+        return (gaps - _SAME) / kernels.exponential_draws(shapes, len(centres))
+
+    while len(centres) < clusters and (seed := vectors.best(chances)) is not None:
+        centres = np.vstack([centres, seed])
     return centres
 
 
-def _means(sums: np.ndarray, sizes: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """Each cluster's mean. An empty one moves to the sampled vector farthest from all others."""
+def _means(sums: np.ndarray, sizes: np.ndarray, vectors: ReturnVectors) -> np.ndarray:
+    """Each cluster's mean. An empty one moves to the vector that is farthest from all others."""
     means, placed = sums / np.maximum(sizes, 1)[:, None], sizes > 0
     for empty in np.flatnonzero(~placed):
-        means[empty] = sample[kernels.squared_distances(sample, means[placed]).min(axis=1).argmax()]
+        means[empty] = vectors.best(lambda matrix, _: kernels.squared_distances(matrix, means[placed]).min(axis=1))
         placed[empty] = True
     return means
 

@@ -5,43 +5,31 @@ from datetime import date, timedelta
 import numpy as np
 from pyspark.sql import DataFrame
 
-from quotelake.errors import QuoteLakeError
 from quotelake.models.vectors import ReturnVectors
 from quotelake.operators.frames import small_frame
 
 _SCHEMA = "factor_no int, trade_date date, weight double, explained_share double"
-_SPARE_DIRECTIONS = 32
-_MAX_PASSES = 200
-_TOLERANCE = 1e-8
+# The most cells of the day-by-day matrix that one pass sums up.
+_BLOCK_CELLS = 1 << 22
 _NEGLIGIBLE = 1e-13
 
 
-def common_factors(vectors: ReturnVectors, factors: int = 3, max_direct_days: int = 1024) -> DataFrame:
+def common_factors(vectors: ReturnVectors, factors: int = 3) -> DataFrame:
     """Each factor's weight per day, and the share of all variation that it explains.
 
-    With X the matrix of vectors, a pass over them computes X'XB for a basis B. Up to
-    `max_direct_days` days B is the identity, and one pass is exact. For a longer calendar B is a
-    narrow block that is multiplied again until the factors stop changing.
+    With X the matrix of vectors, Spark sums X'X, a block of its rows per pass. That has a row and a
+    column per day however many symbols there are, and its eigenvectors are the exact factors.
     """
     spark, width = vectors.rows.sparkSession, len(vectors.days)
     if not vectors.count:
         return small_frame(spark, [], _SCHEMA)
-    if width <= max_direct_days:
-        basis = np.eye(width)
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(width, factors + _SPARE_DIRECTIONS)))[0]
-
-    for _ in range(_MAX_PASSES):
-        image = vectors.total(lambda matrix, basis=basis: matrix.T @ (matrix @ basis))
-        strengths, rotation = np.linalg.eigh(basis.T @ image)
-        strengths, rotation = strengths[::-1][:factors], rotation[:, ::-1][:, :factors]
-        directions = basis @ rotation
-        if np.linalg.norm(image @ rotation - directions * strengths) <= _TOLERANCE * strengths[0]:
-            break
-        basis = np.linalg.qr(image)[0]
-    else:
-        raise QuoteLakeError(f"the factors did not settle in {_MAX_PASSES} passes")
+    products, height = np.zeros((width, width)), max(1, _BLOCK_CELLS // width)
+    for first in range(0, width, height):
+        rows, columns = slice(first, first + height), slice(first, None)
+        products[rows, columns] = vectors.total(lambda matrix, a=rows, b=columns: matrix[:, a].T @ matrix[:, b])
 
+    strengths, directions = np.linalg.eigh(products, UPLO="U")
+    strengths, directions = strengths[::-1][:factors], directions[:, ::-1][:, :factors]
     directions *= np.where(directions.sum(axis=0) < 0, -1, 1)
     days = [date(1970, 1, 1) + timedelta(int(number)) for number in vectors.days]
     rows = (

@@ -39,6 +39,12 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([np.einsum("ij,ij->i", gap, gap) for gap in gaps], axis=1)
 
 
+def exponential_draws(hashes: np.ndarray, turn: int) -> np.ndarray:
+    """An exponentially distributed number for each 64-bit hash, another one in each `turn`."""
+    mixed = hashes.view(np.uint64) * pow(0x9E3779B97F4A7C15, turn, 1 << 64)
+    return -np.log(((mixed >> 12) + 0.5) / 2**52)
+
+
 def best_matches(
     points: np.ndarray, others: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

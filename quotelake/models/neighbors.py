@@ -23,8 +23,7 @@ log = logging.getLogger(__name__)
 
 _PAIR_SCHEMA = "symbol string, neighbor string, similarity double"
 _MIN_CELL_SYMBOLS = 48
-_SAMPLE_PER_CELL = 48
-_TRAINING_PASSES = 8
+_TRAINING_PASSES = 4
 _TEST_SYMBOLS = 512
 _TEST_DEPTH = 8
 
@@ -44,9 +43,9 @@ def nearest_symbols(
     """
     if vectors.count < 2:
         return _best_places(small_frame(vectors.rows.sparkSession, [], _PAIR_SCHEMA), count)
-    cells = max(1, min(math.isqrt(vectors.count), vectors.count // _MIN_CELL_SYMBOLS))
-    sample = vectors.sample(cells * _SAMPLE_PER_CELL + _TEST_SYMBOLS)
-    centres = _fit_cells(sample[-cells * _SAMPLE_PER_CELL :], cells, min_members=2 * (count + 1))
+    cells = max(1, min(math.isqrt(vectors.count), vectors.count // max(_MIN_CELL_SYMBOLS, count + 1)))
+    sample = vectors.sample(cells + _TEST_SYMBOLS)
+    centres = fit_cells(vectors, sample[-cells:], min_members=min(count + 1, vectors.count))
     probes = _probes_needed(vectors, sample[:_TEST_SYMBOLS], centres, count, tolerance, recall)
     log.info("each of %d symbols searches %d of %d cells", vectors.count, probes, len(centres))
     placed = materialize(_with_cells(vectors, centres, probes))
@@ -54,14 +53,22 @@ def nearest_symbols(
     return _best_places(_search(tiles, vectors.days, count), count)
 
 
-def _fit_cells(sample: np.ndarray, cells: int, min_members: int) -> np.ndarray:
-    """Unit centres by spherical k-means. Each keeps enough members to fill a symbol's places."""
-    centres = sample[:cells].copy()
+def fit_cells(vectors: ReturnVectors, seeds: np.ndarray, min_members: int) -> np.ndarray:
+    """Unit centres by spherical k-means over all vectors, without those that attract too few.
+
+    With at most one seed per `min_members` vectors, some centre always has enough.
+    """
+    centres = seeds
+
+    def sums_and_sizes(matrix: np.ndarray) -> np.ndarray:
+        totals = np.zeros((len(centres), matrix.shape[1] + 1))
+        np.add.at(totals, kernels.nearest_cells(matrix, centres, 1)[:, 0], np.insert(matrix, 0, 1, axis=1))
+        return totals
+
     for _ in range(_TRAINING_PASSES):
-        np.add.at(centres, kernels.nearest_cells(sample, centres, 1)[:, 0], sample)
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
-    sizes = np.bincount(kernels.nearest_cells(sample, centres, 1)[:, 0], minlength=len(centres))
-    return centres[sizes >= min_members] if sizes.max() >= min_members else centres[:1]
+        sums = centres + vectors.total(sums_and_sizes)[:, 1:]
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
+    return centres[vectors.total(lambda matrix: sums_and_sizes(matrix)[:, 0]) >= min_members]
 
 
 def _probes_needed(
@@ -133,7 +140,7 @@ def _in_tiles(entries: DataFrame, block_size: int) -> DataFrame:
     )
     own, other = F.pmod(F.xxhash64("symbol"), blocks(is_member)), F.col("other_block")
     return (
-        # There are fewer cells than sampled vectors, and the sample is bounded.
+        # This is three numbers per centre, and every task holds the centres already.
         entries.join(F.broadcast(sizes), "cell")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks(~is_member) - 1)))
         .withColumn("member_block", F.when(is_member, own).otherwise(other))

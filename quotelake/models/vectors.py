@@ -1,7 +1,7 @@
 """Each symbol's returns as a vector of length 1, with one dimension per day.
 
-The vectors stay on the executors. What leaves them is sized by the calendar, or is a sample of
-bounded size, and does not grow with the number of symbols.
+The vectors stay on the executors. What leaves them is sums over all of them, or as many single
+vectors as a model has centres.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from quotelake.models import kernels
 from quotelake.storage import materialize_counted
 
 MIN_RETURNS = 20
-# The most numbers in a sample of vectors: 64 MiB.
-MAX_SAMPLE_CELLS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -59,11 +57,23 @@ class ReturnVectors:
 
     def sample(self, size: int) -> np.ndarray:
         """Up to `size` different vectors, the same ones in the same order for the same input."""
-        size = min(size, max(64, MAX_SAMPLE_CELLS // len(self.days)))
         chosen = self.rows.groupBy("shape").agg(F.min("symbol").alias("symbol")).orderBy("shape").limit(size)
         vectors = self.rows.join(F.broadcast(chosen.select("symbol")), "symbol").toArrow()
         return kernels.to_matrix(vectors.sort_by("shape"), self.days)
 
+    def best(self, score: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+        """Of all vectors, the one to which `score(matrix, shapes)` gives the most; None if none gets above 0."""
+        days = self.days
+
+        def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, matrix in kernels.chunks(batches, days):
+                scores = score(matrix, batch["shape"].to_numpy())
+                yield batch.append_column("score", pa.array(scores)).filter(scores == scores.max())
+
+        scored = self.rows.mapInArrow(winners, f"{self.rows.schema.toDDL()}, score double").where("score > 0")
+        found = scored.orderBy(F.desc("score"), "symbol").limit(1).toArrow()
+        return kernels.to_matrix(found, days)[0] if len(found) else None
+
     def total(self, of_matrix: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of `of_matrix` over chunks of all vectors, added up by tasks and then by Spark."""
         days = self.days

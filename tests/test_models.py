@@ -6,15 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quotelake.models import queries
+from quotelake.models import factors, queries
 from quotelake.models.clusters import cluster_symbols
 from quotelake.models.factors import common_factors
 from quotelake.models.features import COMMIT_PROPERTY, TAG_PROPERTY, write_feature_table
-from quotelake.models.neighbors import nearest_symbols
+from quotelake.models.neighbors import fit_cells, nearest_symbols
 from quotelake.models.vectors import ReturnVectors
 from quotelake.models.volume import VolumeModel
+from quotelake.operators.frames import small_frame
 from quotelake.sources import sql
 from quotelake.sources.stored import stored_bars
+from quotelake.storage import materialize
 from quotelake.versioning import sql as versioning_sql
 from quotelake.versioning.history import History
 from tests.building import MONDAY, bar, quotes, values
@@ -89,7 +91,7 @@ def test_symbols_are_nearest_to_their_own_clusters_mean(spark, folder):
 def test_clusters_do_not_depend_on_partitioning(spark, medium_data):
     vectors = ReturnVectors.of(stored_bars(spark, medium_data))
     shuffled = ReturnVectors(vectors.rows.repartition(5), vectors.days, vectors.count)
-    first, second = (cluster_symbols(given, sample_size=40) for given in (vectors, shuffled))
+    first, second = (cluster_symbols(given) for given in (vectors, shuffled))
     assert values(first, "symbol", "cluster_no") == values(second, "symbol", "cluster_no")
 
 
@@ -100,9 +102,9 @@ def test_there_are_no_more_clusters_or_factors_than_different_vectors(twins):
 
 def assert_singular_vectors(result, matrix):
     _, strengths, directions = np.linalg.svd(matrix, full_matrices=False)
-    factors = result.toPandas().sort_values("trade_date").groupby("factor_no")
-    assert list(factors.groups) == [1, 2, 3]
-    for (_, factor), strength, direction in zip(factors, strengths, directions):
+    found = result.toPandas().sort_values("trade_date").groupby("factor_no")
+    assert list(found.groups) == [1, 2, 3]
+    for (_, factor), strength, direction in zip(found, strengths, directions):
         weights = factor["weight"].to_numpy()
         np.testing.assert_allclose(weights * np.sign(weights @ direction), direction, atol=1e-4)
         np.testing.assert_allclose(factor["explained_share"], strength**2 / len(matrix))
@@ -112,9 +114,25 @@ def test_factors_are_the_leading_singular_vectors(spark, folder):
     assert_singular_vectors(queries.return_factor_model(spark, folder), unit_returns(folder))
 
 
-def test_factors_of_a_long_calendar_are_found_by_iteration(spark, medium_data):
-    result = common_factors(ReturnVectors.of(stored_bars(spark, medium_data)), max_direct_days=10)
-    assert_singular_vectors(result, unit_returns(medium_data))
+def one_factor_market(spark, symbols, days):
+    """Made-up returns that are a common market move plus noise, as a matrix and as vectors."""
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(symbols, days)) + random.normal(size=days)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = ((f"S{number}", np.arange(days), returns, number) for number, returns in enumerate(matrix))
+    vectors = small_frame(spark, rows, "symbol string, days array<int>, returns array<double>, shape bigint")
+    return matrix, ReturnVectors(materialize(vectors.coalesce(2)), np.arange(days), symbols)
+
+
+def test_factors_of_a_long_calendar_are_exact_although_only_one_stands_out(spark, monkeypatch):
+    monkeypatch.setattr(factors, "_BLOCK_CELLS", 400 * 1025)
+    matrix, vectors = one_factor_market(spark, symbols=300, days=1025)
+    assert_singular_vectors(common_factors(vectors), matrix)
+
+
+def test_the_cells_hold_up_over_a_long_calendar(spark):
+    _, vectors = one_factor_market(spark, symbols=480, days=5000)
+    assert len(fit_cells(vectors, vectors.sample(10), min_members=6)) >= 8
 
 
 def test_the_volume_forecast_is_as_good_as_least_squares_on_later_bars(spark, medium_data, tmp_path):
