@@ -68,7 +68,10 @@ def _add_loads(add: AddCommand) -> None:
     provider.add_argument("--client", **_CLIENT)
     provider.add_argument("--responses", help="a Parquet table of recorded responses")
 
-    schedule = add(commands.schedule, _table_options, _ref_options, _range_options, _feed_options)
+    schedule = add(commands.schedule, _table_options, _ref_options, _range_options)
+    source = schedule.add_mutually_exclusive_group(required=True)
+    source.add_argument("--client", **_CLIENT)
+    source.add_argument("--feed", help="a Parquet table of the long feed")
     schedule.add_argument("--tickers", required=True, action="append", help="one list; may be repeated")
     schedule.add_argument("--retry-seconds", type=float, default=RETRY_SECONDS)
 
@@ -102,6 +105,7 @@ def _add_reads(add: AddCommand) -> None:
 
 def _add_maintenance(add: AddCommand) -> None:
     add(commands.upsert, _table_options, _feed_options)
+    add(commands.upkeep, _table_options, _feed_options)
     add(commands.restate, _table_options, _range_options, _feed_options)
     add(commands.compact, _table_options).add_argument("new_table")
 

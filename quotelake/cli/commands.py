@@ -10,10 +10,11 @@ from quotelake.ingest.daily import load_day, load_requests
 from quotelake.ingest.files import load_lines
 from quotelake.ingest.load import Branch, Target
 from quotelake.ingest.scheduled import run_schedule
+from quotelake.ingest.upkeep import maintain
 from quotelake.jobs import all_jobs
 from quotelake.metadata.documents import list_members, read_documents
 from quotelake.plans.schedule import ticker_lists
-from quotelake.sources.providers import recorded_provider, remote_provider
+from quotelake.sources.providers import bars_from_provider, recorded_provider, remote_provider
 from quotelake.sources.text_lines import lines_of_folder
 from quotelake.storage import Folder
 from quotelake.streaming.bars import stream_new_bars
@@ -43,10 +44,11 @@ def ingest_requests(spark: SparkSession, args: Namespace) -> None:
 
 
 def schedule(spark: SparkSession, args: Namespace) -> None:
-    """Load every weekday of a range from the long feed, retrying once."""
+    """Load every weekday of a range from a provider or from the long feed, retrying once."""
     lists = ticker_lists(spark, {f"list {number}": text for number, text in enumerate(args.tickers, 1)})
-    feed = spark.read.parquet(args.feed)
-    result = run_schedule(lists, args.start, args.end, _target(spark, args), feed, retry_seconds=args.retry_seconds)
+    # The schedule retries a failed run after its pause, so the provider need not.
+    source = bars_from_provider(remote_provider(args.client, 1)) if args.client else spark.read.parquet(args.feed)
+    result = run_schedule(lists, args.start, args.end, _target(spark, args), source, retry_seconds=args.retry_seconds)
     if not result.succeeded:
         raise QuoteLakeError(f"failed after {result.attempts} attempts: {result.error}")
     print(f"{result.load.appended_rows} rows appended")
@@ -93,6 +95,11 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
     print(f"{counts['inserted']} bars inserted, {counts['updated']} updated")
 
 
+def upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Append a table's missing bars, correct the changed ones and compact it, all in place."""
+    print(maintain(_existing_table(spark, args).name, spark.read.parquet(args.feed)).figures)
+
+
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of a table's days by the long feed's final bars."""
     table, feed = _existing_table(spark, args), spark.read.parquet(args.feed)

@@ -2,7 +2,8 @@
 
 A request is skipped if an earlier one has loaded any of its tickers for that day, and a skipped
 request blocks nobody, so each outcome can hang on a chain of earlier ones. Fetching and appending
-stay parallel. Only that choice is sequential, and only within a day.
+stay parallel. Only that choice is sequential, and only among the requests of one day that
+tickers connect.
 """
 
 from functools import reduce
@@ -13,15 +14,17 @@ from pyspark.sql import functions as F
 
 from quotelake.ingest.daily import assess_requests, winning_bars
 from quotelake.ingest.load import Target, start_load
+from quotelake.operators.components import connected_components, relabelled
 from quotelake.operators.joins import join_lookup
 from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, running_sum
 from quotelake.plans.requests import requested_days
 from quotelake.schema import KEY
 from quotelake.sources.providers import Provider
-from quotelake.storage import materialize
+from quotelake.storage import materialize, release
 
 _ORDER = ["submitted_at", "request_id"]
 _CANDIDATE = [*_ORDER, "trade_date", "tickers", "fetched"]
+_QUEUE = ["trade_date", "queue"]
 
 
 def replay_backlog(
@@ -46,28 +49,42 @@ def replay_backlog(
 def settle_in_order(candidates: DataFrame, max_tickers: int = MAX_GROUP_ROWS) -> DataFrame:
     """Of the requests that would load if run alone, those that load when run in order.
 
-    A day with up to `max_tickers` tickers left is settled in one task. A larger one is worn down
-    in waves. Each wave lets through, in parallel, all requests that no earlier one could block,
-    settles the front of the day's queue in a task, and drops whatever these two have blocked.
+    A queue with up to `max_tickers` tickers is settled in one task. A larger day is first split into
+    queues that cannot affect each other. One that is still too large is worn down in waves. Each wave
+    lets through, in parallel, all requests that no earlier one could block, settles the front of the
+    queue in a task, and drops whatever these two have blocked.
     """
-    pending, settled = candidates, []
-    while (largest := _most_tickers_in_a_day(pending)) > max_tickers:
-        queues = OrderedGroups.of(pending, ["trade_date"], _ORDER, size_bound=largest)
+    pending, settled = candidates.withColumn("queue", F.lit(0).cast("bigint")), []
+    if (largest := _most_tickers_in_a_queue(pending)) <= max_tickers:
+        return _settle_each_queue(pending)
+    pending = materialize(_in_independent_queues(candidates, queues=4 * largest // max_tickers))
+    while (largest := _most_tickers_in_a_queue(pending)) > max_tickers:
+        queues = OrderedGroups.of(pending, _QUEUE, _ORDER, size_bound=largest)
         queued = queues.add(so_far=running_sum(F.size("tickers"))).rows()
         in_front = F.col("so_far") - F.size("tickers") < max_tickers
         unopposed = pending.join(_blocked(pending, pending), "request_id", "left_anti")
-        front = _settle_each_day(queued.where(in_front).select(_CANDIDATE))
+        front = _settle_each_queue(queued.where(in_front).drop("so_far"))
         winners = materialize(front.unionByName(unopposed).dropDuplicates(["request_id"]))
         decided = _blocked(pending, winners).union(winners.select("request_id"))
         waiting = queued.where(~in_front).join(decided, "request_id", "left_anti")
-        pending = materialize(waiting.select(_CANDIDATE))
+        previous, pending = pending, materialize(waiting.drop("so_far"))
+        release(previous)
         settled.append(winners)
-    return reduce(DataFrame.unionByName, settled, _settle_each_day(pending))
+    return reduce(DataFrame.unionByName, settled, _settle_each_queue(pending))
 
 
-def _most_tickers_in_a_day(requests: DataFrame) -> int:
-    days = requests.groupBy("trade_date").agg(F.sum(F.size("tickers")).alias("tickers"))
-    return days.agg(F.max("tickers")).first()[0] or 0
+def _in_independent_queues(candidates: DataFrame, queues: int) -> DataFrame:
+    """Deal each day's requests into so many queues, keeping together all that fetched tickers connect."""
+    fetchers = candidates.withColumn("symbol", F.explode("fetched")).groupBy(KEY).agg(F.min("request_id").alias("fetcher"))
+    asks = candidates.select("request_id", "trade_date", F.explode("tickers").alias("symbol"))
+    connected = connected_components(join_lookup(asks, fetchers, KEY, "inner").select("request_id", "fetcher"))
+    grouped = relabelled(candidates.withColumn("queue", F.col("request_id")), "queue", connected)
+    return grouped.withColumn("queue", F.pmod(F.xxhash64("queue"), F.lit(queues)))
+
+
+def _most_tickers_in_a_queue(requests: DataFrame) -> int:
+    queues = requests.groupBy(_QUEUE).agg(F.sum(F.size("tickers")).alias("tickers"))
+    return queues.agg(F.max("tickers")).first()[0] or 0
 
 
 def _blocked(requests: DataFrame, loading: DataFrame) -> DataFrame:
@@ -83,13 +100,13 @@ def _blocked(requests: DataFrame, loading: DataFrame) -> DataFrame:
     return late.select("request_id").distinct()
 
 
-def _settle_each_day(candidates: DataFrame) -> DataFrame:
-    def settle(day: pd.DataFrame) -> pd.DataFrame:
-        day, stored, loads = day.sort_values(_ORDER), set(), []
-        for tickers, fetched in zip(day["tickers"], day["fetched"]):
+def _settle_each_queue(candidates: DataFrame) -> DataFrame:
+    def settle(queue: pd.DataFrame) -> pd.DataFrame:
+        queue, stored, loads = queue.sort_values(_ORDER), set(), []
+        for tickers, fetched in zip(queue["tickers"], queue["fetched"]):
             loads.append(stored.isdisjoint(tickers))
             if loads[-1]:
                 stored.update(fetched)
-        return day[loads]
+        return queue[loads]
 
-    return candidates.groupBy("trade_date").applyInPandas(settle, candidates.schema)
+    return candidates.groupBy(_QUEUE).applyInPandas(settle, candidates.schema)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.errors import InvalidRequest, ProviderFailure
@@ -72,8 +72,15 @@ def assess_requests(requests: DataFrame, stored: DataFrame, provider: Provider,
 
 def winning_bars(outcomes: DataFrame) -> DataFrame:
     """One of the `day_bars` per `fetched` symbol and day: the lowest request's, then its earliest."""
-    fetched = outcomes.select("request_id", F.explode("fetched").alias("symbol"))
-    bars = outcomes.select("request_id", F.inline("day_bars")).join(fetched, fetched.columns, "left_semi")
+    unasked = F.col("unasked")
+
+    def is_fetched(bar: Column) -> Column:
+        # An answer has mostly what was asked for or mostly not, so the shorter list is very short.
+        by_exclusion = F.when(F.size(unasked) < F.size("fetched"), ~F.array_contains(unasked, bar["symbol"]))
+        return by_exclusion.otherwise(F.array_contains("fetched", bar["symbol"]))
+
+    answered = with_computed(outcomes, unasked=F.array_except("day_bars.symbol", "fetched"))
+    bars = answered.select("request_id", F.inline(F.filter("day_bars", is_fetched)))
     return first_per_key(bars, KEY, "request_id", "element")
 
 

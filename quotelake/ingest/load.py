@@ -2,17 +2,18 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import timestamp_literal, utc_now
 from quotelake.operators.joins import without_keys
-from quotelake.operators.pruning import on_days_of
+from quotelake.operators.pruning import Days, on_days_of
 from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.conform import conform, require_keys
 from quotelake.sources.dataset import read_table
-from quotelake.storage import materialize
+from quotelake.storage import Folder, materialize, scratch_folder
 from quotelake.tables.catalog import BY_MONTH, Table, store_in_scratch
 from quotelake.versioning.table import Commit, VersionedTable
 
@@ -58,21 +59,41 @@ class Load(ABC):
 
 
 class TableLoad(Load):
-    """Stamps the rows it appends with one `loaded_at`, by which they can be found again."""
+    """Stamps the rows it appends with one `loaded_at`, by which they can be found again.
+
+    For a table without that column it notes their keys instead, which the guard has found unused.
+    """
 
     def __init__(self, table: Table):
         self.table = table
         self.loaded_at = utc_now()
+        self._has_load_time = "loaded_at" in table.schema.names
+        self._outer_days: list[int] = []
 
     def stored_on_days_of(self, wanted: DataFrame) -> DataFrame:
         return self.table.read_days_of(wanted)
 
     def added_rows(self) -> DataFrame:
-        is_ours = F.col("loaded_at") == timestamp_literal(self.loaded_at)
-        return self.table.read().where(is_ours).select(QUOTE_COLUMNS)
+        if not self._outer_days:
+            return self.table.read().select(QUOTE_COLUMNS).limit(0)
+        nearby = self.table.read_days(Days.between(min(self._outer_days), max(self._outer_days)))
+        if self._has_load_time:
+            return nearby.where(F.col("loaded_at") == timestamp_literal(self.loaded_at)).select(QUOTE_COLUMNS)
+        return nearby.join(self.table.spark.read.parquet(self._noted_keys.uri), KEY, "left_semi").select(QUOTE_COLUMNS)
 
     def _write(self, quotes: DataFrame) -> int:
-        return self.table.append(quotes.withColumn("loaded_at", timestamp_literal(self.loaded_at)))["rows"]
+        if not self._has_load_time:
+            quotes = materialize(quotes)
+            quotes.select(KEY).write.mode("append").parquet(self._noted_keys.uri)
+        stamped, day = quotes.withColumn("loaded_at", timestamp_literal(self.loaded_at)), F.unix_date("trade_date")
+        written = self.table.append(stamped, first_day=F.min(day), last_day=F.max(day))
+        if written["rows"]:
+            self._outer_days += [written["first_day"], written["last_day"]]
+        return written["rows"]
+
+    @cached_property
+    def _noted_keys(self) -> Folder:
+        return scratch_folder(self.table.spark, "added-keys")
 
 
 class BranchLoad(Load):

@@ -16,15 +16,17 @@ from quotelake.ingest.files import load_deliveries, load_lines, rejected_lines
 from quotelake.ingest.gaps import fill_gaps, harvest_responses, load_downloads
 from quotelake.ingest.load import Branch, working_copy
 from quotelake.ingest.scheduled import run_schedule
+from quotelake.ingest.upkeep import maintain
 from quotelake.operators.frames import spread
-from quotelake.plans.schedule import market_lists
-from quotelake.schema import QUOTE_COLUMNS
+from quotelake.operators.joins import join_lookup
+from quotelake.plans.schedule import RUN_KEY, market_lists
+from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.dataset import read_as_written, read_table
 from quotelake.sources.long_feed import ACCEPTED
-from quotelake.sources.providers import Provider, recorded_provider
+from quotelake.sources.providers import Provider, bars_from_feed, recorded_provider
 from quotelake.sources.text_bars import parse_csv_lines, parse_json_lines
 from quotelake.sources.text_lines import lines_of_table
-from quotelake.tables.catalog import scratch_table_name, store_in_scratch
+from quotelake.tables.catalog import BY_MONTH, scratch_table_name, store_in_scratch
 from quotelake.versioning.table import working_table
 
 
@@ -89,6 +91,35 @@ def scheduled_weekday_ingest(
     return result.load.added_rows()
 
 
+def scheduled_provider_ingest(
+    spark: SparkSession, sf_dir: str, start: date = date(2025, 5, 5), end: date = date(2025, 11, 7)
+) -> DataFrame:
+    """Run the schedule against a provider, and return a row for each run and symbol.
+
+    The feed plays the provider, answering with what it had delivered when the run started. A symbol is
+    'skipped' with its whole run, has 'no_bar', or is 'loaded' and then has its stored measures.
+    """
+    lists = market_lists(read_table(spark, sf_dir, "listings"))
+    provider = bars_from_feed(read_table(spark, sf_dir, "feed_bars"))
+    result = run_schedule(lists, start, end, working_copy(spark, sf_dir), provider, retry_seconds=0)
+    if not result.succeeded:
+        raise result.error
+    asked = lists.join(result.outcomes().select(*RUN_KEY, "run_at", "status"), "list_name")
+    bars = asked.join(result.load.added_rows().withColumn("is_loaded", F.lit(True)), KEY, "left")
+    status = F.when(F.col("status") == "skipped", "skipped").when(F.col("is_loaded"), "loaded").otherwise("no_bar")
+    return bars.select(F.col("list_name").alias("market"), "run_at", status.alias("status"), *QUOTE_COLUMNS)
+
+
+def plain_table_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append to, correct and compact a table of just the eight quote columns, and return all its rows.
+
+    Each has its key's `action`: 'inserted' from the feed, 'updated' to the feed's bar, or 'kept'.
+    """
+    table = store_in_scratch(read_table(spark, sf_dir, "stock_prices").select(QUOTE_COLUMNS), "stock_prices", BY_MONTH)
+    upkeep = maintain(table.name, read_table(spark, sf_dir, "feed_bars"))
+    return join_lookup(table.read(), upkeep.changed_keys, KEY).fillna({"action": "kept"})
+
+
 def gap_fill_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add each requested bar that the table lacks and the feed has, and return those.
 

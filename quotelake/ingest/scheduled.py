@@ -9,59 +9,100 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.errors import ProviderFailure
 from quotelake.ingest.load import Load, Target, start_load
 from quotelake.operators.joins import without_keys
-from quotelake.plans.schedule import RUN_KEY, due_runs, weekday_runs
+from quotelake.operators.latest import first_per_key
+from quotelake.operators.pruning import on_days_of
+from quotelake.plans.schedule import RUN_KEY, due_runs, run_requests, run_time, weekday_runs
 from quotelake.schema import KEY
 from quotelake.sources.long_feed import final_bars, usable_deliveries
-from quotelake.storage import materialize
+from quotelake.sources.providers import TICKERS_PER_CALL, BarSource
+from quotelake.storage import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
 RETRY_SECONDS = 300
 
 
-@dataclass(frozen=True)
+@dataclass
 class ScheduleResult:
-    """How a run ended: in success, or with the `error` of its last attempt."""
+    """How a schedule ended: in success, or with the `error` of its last attempt.
+
+    Of all `runs` for the `lists`, the `due` ones passed the guard, and the `unfinished` ones failed.
+    """
 
     load: Load
-    attempts: int
+    lists: DataFrame
+    runs: DataFrame
+    due: DataFrame
+    unfinished: DataFrame
+    attempts: int = 0
     error: Exception | None = None
 
     @property
     def succeeded(self) -> bool:
         return self.error is None
 
+    def outcomes(self) -> DataFrame:
+        """Each run with its `run_at`, its `rows_added` and a `status`: skipped, failed, empty or loaded."""
+        added = self.load.added_rows().join(self.lists, "symbol").groupBy(RUN_KEY).agg(F.count("*").alias("rows_added"))
+        failed = self.unfinished.withColumn("has_failed", F.lit(True))
+        status = F.when(F.col("has_failed"), "failed").when(F.isnull("rows_added"), "empty").otherwise("loaded")
+        tried = self.due.join(added, RUN_KEY, "left").join(failed, RUN_KEY, "left").withColumn("status", status)
+        outcomes = self.runs.join(tried, RUN_KEY, "left").fillna({"status": "skipped", "rows_added": 0})
+        return outcomes.select(*RUN_KEY, run_time().alias("run_at"), "status", "rows_added")
+
 
 def run_schedule(
     lists: DataFrame,
     start: date,
     end: date,
     target: Target,
-    feed: DataFrame,
+    source: BarSource | DataFrame,
     retries: int = 1,
     retry_seconds: float = RETRY_SECONDS,
+    tickers_per_call: int = TICKERS_PER_CALL,
 ) -> ScheduleResult:
-    """Append the feed's final bars for each list and weekday of which nothing is stored yet.
+    """Load each list of (list_name, symbol) for each weekday on which nothing of it is stored yet.
+
+    The `source` is a provider, as `bars_from_provider` wraps it, or a long feed that has landed
+    already. A provider is asked only for the due runs, in parallel parts of about `tickers_per_call`
+    tickers. If any part goes unanswered its run adds nothing, and the other runs go ahead.
 
     Which runs are due is decided once. A retry keeps that decision and leaves out the bars that
     have arrived, since the guard would take a half-written day for a loaded one.
     """
-    load, due = start_load(lists.sparkSession, target), None
-    runs = weekday_runs(lists, start, end)
-    offered = usable_deliveries(feed).where(F.col("trade_date").between(start, end))
+    load, runs = start_load(lists.sparkSession, target), weekday_runs(lists, start, end)
+    result = ScheduleResult(load, lists, runs, due=runs, unfinished=runs)
     for attempt in itertools.count(1):
+        result.attempts, result.error = attempt, None
         try:
-            if due is None:
-                due = materialize(due_runs(runs, lists, load.stored_on_days_of(runs)))
-            bars = final_bars(offered.join(lists, "symbol").join(due, RUN_KEY, "left_semi"))
-            if attempt > 1:
-                bars = without_keys(bars, load.stored_on_days_of(due), KEY)
-            load.append(bars)
-            return ScheduleResult(load, attempt)
+            if result.due is runs:
+                result.due = result.unfinished = materialize(due_runs(runs, lists, load.stored_on_days_of(runs)))
+            bars, failed, failures = _fetch(result.unfinished, lists, source, tickers_per_call)
+            load.append(bars if attempt == 1 else without_keys(bars, load.stored_on_days_of(result.due), KEY))
+            result.unfinished = failed
+            if failures:
+                raise ProviderFailure(f"the provider gave no readable answer for {failures} run(s)")
+            return result
         except Exception as error:
             log.warning("attempt %d to load %s failed: %s", attempt, target, error)
+            result.error = error
             if attempt > retries:
-                return ScheduleResult(load, attempt, error)
+                return result
             time.sleep(retry_seconds)
+
+
+def _fetch(
+    runs: DataFrame, lists: DataFrame, source: BarSource | DataFrame, tickers_per_call: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The bars of the runs that were answered in full, the other runs, and how many those are."""
+    if isinstance(source, DataFrame):
+        offered = final_bars(on_days_of(usable_deliveries(source), runs))
+        return offered.join(lists.join(runs, "list_name").hint("merge"), KEY, "left_semi"), runs.limit(0), 0
+    requests = materialize(run_requests(runs, lists, tickers_per_call))
+    bars, unanswered = source(requests)
+    failed, failures = materialize_counted(requests.join(unanswered, "request_id").select(RUN_KEY).distinct())
+    wanted = bars.join(without_keys(requests, failed, RUN_KEY), ["request_id", "trade_date"], "left_semi")
+    return first_per_key(wanted, KEY, "request_id", "element"), failed, failures

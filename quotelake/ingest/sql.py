@@ -195,3 +195,31 @@ JSONL_LINE_QUARANTINE_SQL = f"""
 WITH {_json_lines}
 SELECT file_id, line_no::INT AS line_no, reason, line FROM judged WHERE reason IS NOT NULL
 """
+
+SCHEDULED_PROVIDER_INGEST_SQL = f"""
+WITH {feed}, days AS (
+    SELECT day::DATE AS trade_date, day + to_days(if(isodow(day) = 5, 3, 1)) + INTERVAL 17 HOURS AS run_at
+    FROM generate_series(DATE '2025-05-05', DATE '2025-11-07', INTERVAL 1 DAY) AS calendar(day) WHERE isodow(day) <= 5
+), skipped AS (
+    SELECT DISTINCT market, trade_date, true AS is_skipped FROM stock_prices JOIN listings USING (symbol)
+), loaded AS (
+    SELECT {quote_columns}, true AS is_loaded
+    FROM usable JOIN days USING (trade_date) JOIN listings USING (symbol) ANTI JOIN skipped USING (market, trade_date)
+    WHERE received_at <= run_at
+    QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY received_at DESC, bar_id DESC) = 1
+)
+SELECT market, run_at, CASE WHEN is_skipped THEN 'skipped' WHEN is_loaded THEN 'loaded' ELSE 'no_bar' END AS status,
+       {quote_columns}
+FROM (FROM listings, days) LEFT JOIN skipped USING (market, trade_date) LEFT JOIN loaded USING (symbol, trade_date)
+"""
+
+PLAIN_TABLE_UPKEEP_SQL = f"""
+WITH {feed}, differing AS (
+    SELECT {quote_columns} FROM stock_prices EXCEPT SELECT {quote_columns} FROM final_bars
+), changed AS (
+    SELECT {quote_columns}, 'inserted' AS action FROM final_bars ANTI JOIN stock_prices USING (symbol, trade_date)
+    UNION ALL
+    SELECT {quote_columns}, 'updated' FROM final_bars SEMI JOIN differing USING (symbol, trade_date)
+)
+FROM changed UNION SELECT {quote_columns}, 'kept' FROM stock_prices ANTI JOIN changed USING (symbol, trade_date)
+"""

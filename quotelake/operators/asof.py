@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, last_known
+from quotelake.storage import materialize_counted
 
 
 def join_as_of(
@@ -34,8 +35,9 @@ def join_as_of(
     events = timeline(probes, probe_order, "_probe").unionByName(
         timeline(updates, update_order, "_update"), allowMissingColumns=True
     )
+    events, count = materialize_counted(events)
     return (
-        OrderedGroups.of(events, keys, ["_time", "_is_probe", "_id"], max_rows=max_rows)
+        OrderedGroups.of(events, keys, ["_time", "_is_probe", "_id"], size_bound=count, max_rows=max_rows)
         .add(_known=last_known(F.col("_update")))
         .rows()
         .where("_is_probe AND _known IS NOT NULL")

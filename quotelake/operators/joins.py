@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.storage import materialize_counted
+
 # A million keys take well under 100 MB in a broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -40,5 +42,5 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
 
     The others are dropped only if `wanted` proves small enough to broadcast.
     """
-    wanted = wanted.select(*keys)
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if wanted.count() <= MAX_BROADCAST_KEYS else rows
+    wanted, count = materialize_counted(wanted.select(*keys).distinct())
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if count <= MAX_BROADCAST_KEYS else rows

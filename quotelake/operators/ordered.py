@@ -75,15 +75,15 @@ def running_sum(value: Column) -> WindowFunction:
 
 
 def place_in_group() -> WindowFunction:
-    """The row's place, from 1. Copies of a row share theirs."""
-    return replace(running_sum(F.lit(1)), within=lambda rows: F.dense_rank().over(rows).cast("bigint"))
+    """The row's place, from 1."""
+    return running_sum(F.lit(1))
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and ordered by `order`.
 
-    Only exact copies of a row may tie. They could not be cut apart, so a large group keeps one.
+    Only exact copies of a row may tie. They could not be cut apart, so every group keeps just one.
     """
 
     keys: Sequence[str]
@@ -106,17 +106,17 @@ class OrderedGroups:
         Finding them takes a scan of the keys, which a known `size_bound` on every group can save.
         """
         if size_bound is not None and size_bound <= max_rows:
-            return cls(keys, order, rows)
+            return cls(keys, order, _distinct_by_group(rows, keys))
         hashed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)))
         crowded = _crowded_buckets(hashed, max_rows)
         if not crowded:
-            return cls(keys, order, rows)
+            return cls(keys, order, _distinct_by_group(rows, keys))
 
         is_crowded, slices = is_among("_bucket", crowded), sum(crowded.values()) // max_rows + 1
         ranges = hashed.where(is_crowded).drop("_bucket").distinct().repartitionByRange(slices, *keys, *order)
         # Range bounds are drawn anew on each evaluation, so the slices are fixed by storing them.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        return cls(keys, order, hashed.where(~is_crowded).drop("_bucket"), sliced)
+        return cls(keys, order, _distinct_by_group(hashed.where(~is_crowded).drop("_bucket"), keys), sliced)
 
     def add(self, **functions: WindowFunction) -> OrderedGroups:
         """Add a column per keyword."""
@@ -152,6 +152,11 @@ class OrderedGroups:
         return self.whole.unionByName(self.sliced.drop("_slice"))
 
 
+def _distinct_by_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop copies within the shuffle that the windows need anyway."""
+    return rows.repartition(*keys).distinct()
+
+
 def _crowded_buckets(hashed: DataFrame, max_rows: int) -> dict[int, int]:
     """The sizes of the hash buckets that exceed both `max_rows` and twice their fair share.
 

@@ -5,11 +5,13 @@ with each pass. Leaps follow only one edge out of each node: doubling all edges
 at every fork, while this way a table of leaps never has more than a row per node.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import join_lookup
-from quotelake.storage import materialize, materialize_counted
+from quotelake.storage import materialize, materialize_counted, release
 
 
 class Reach:
@@ -19,22 +21,24 @@ class Reach:
         self._moves = [materialize(edges)]
         self._longest_leaps = self._moves[0].groupBy("source").agg(F.max("target").alias("target"))
 
-    def from_seeds(self, seeds: DataFrame) -> DataFrame:
+    def from_seeds(self, seeds: DataFrame, prune: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Extend rows of (origin, node) by every node that each origin's seeds lead to.
 
         Ever longer leaps run down the main path until they find nothing new. A step along all edges
-        then enters the side paths, and the leaps start over.
+        then enters the side paths, and the leaps start over. After each pass, `prune` may drop rows
+        that others make needless for good.
         """
-        (reached, size), level = materialize_counted(seeds.select("origin", "node").distinct()), 0
+        reached, level = materialize(seeds.select("origin", "node").distinct()), 0
         while True:
-            further = reached.join(self._move(level), F.col("node") == F.col("source")).select("origin", "target")
-            reached, new_size = materialize_counted(reached.union(further).distinct())
-            if new_size > size:
-                size, level = new_size, level + 1
-            elif level > 0:
-                level = 0
-            else:
-                return reached
+            known = reached.select("origin", "node", F.lit(False).alias("is_new"))
+            further = reached.join(self._move(level), F.col("node") == F.col("source"))
+            both = known.union(further.select("origin", "target", F.lit(True)))
+            both = both.groupBy("origin", "node").agg(F.bool_and("is_new").alias("is_new"))
+            previous, (reached, new_rows) = reached, materialize_counted(prune(both) if prune else both, F.col("is_new"))
+            release(previous)
+            if not new_rows and level == 0:
+                return reached.drop("is_new")
+            level = level + 1 if new_rows else 0
 
     def _move(self, level: int) -> DataFrame:
         """All edges at level 0, and above it the leaps over 2^level edges."""
@@ -57,9 +61,10 @@ def path_ends(pointers: DataFrame) -> DataFrame:
         (~is_end).cast("bigint").alias("steps"),
         is_end.alias("has_arrived"),
     )
-    arrivals = 0
+    arrivals, previous = 0, paths
     while True:
         paths, new_arrivals = materialize_counted(paths, F.col("has_arrived"))
+        release(previous)
         arrived = paths.where("has_arrived")
         if new_arrivals == arrivals:
             return arrived.drop("has_arrived")
@@ -67,7 +72,7 @@ def path_ends(pointers: DataFrame) -> DataFrame:
         doubled = join_lookup(paths.where("NOT has_arrived"), ahead, ["end"], "inner").select(
             "node", "ahead.end", F.col("steps") + F.col("ahead.steps"), "ahead.has_arrived"
         )
-        paths, arrivals = arrived.union(doubled), new_arrivals
+        previous, paths, arrivals = paths, arrived.union(doubled), new_arrivals
 
 
 def fewest_steps(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from quotelake.operators.pruning import on_days_of
 from quotelake.plans.guard import is_loaded, lookup_quotes, unstored_keys, with_existing_rows
 from quotelake.plans.repair import plan_repairs
 from quotelake.plans.requests import request_table, sound_requests, unlisted_tickers
-from quotelake.plans.schedule import market_lists, schedule_coverage
+from quotelake.plans.schedule import schedule_coverage
 from quotelake.sources.dataset import read_table
 from quotelake.tables.catalog import store_in_scratch
 
@@ -63,10 +63,11 @@ def weekday_requests(
 ) -> DataFrame:
     """Lay out the schedule from `start` to `end`, with a row per market and weekday.
 
-    Its `state` is 'due' if none of the market's symbols is stored, and else 'partial' or 'complete'.
+    Its `state` is 'due' if none of the market's symbols is stored, 'complete' if all are that were
+    listed on that day, and else 'partial'.
     """
-    lists = market_lists(read_table(spark, sf_dir, "listings"))
-    return schedule_coverage(lists, read_table(spark, sf_dir, "stock_prices"), start, end)
+    listings = read_table(spark, sf_dir, "listings")
+    return schedule_coverage(listings, read_table(spark, sf_dir, "stock_prices"), start, end)
 
 
 def repair_requests(

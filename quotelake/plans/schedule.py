@@ -4,19 +4,22 @@ Ticker lists are rows of (list_name, symbol) and never arrays: one list may be a
 """
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import each_weekday
 from quotelake.functions.tickers import split_tickers
 from quotelake.operators.frames import small_frame
-from quotelake.operators.joins import without_keys
+from quotelake.operators.joins import join_lookup, without_keys
 from quotelake.schema import KEY
 
 RUN_KEY = ["list_name", "trade_date"]
 
+# The time of day, in UTC, at which runs start.
+RUN_HOUR = timedelta(hours=17)
+
 
 def ticker_lists(spark: SparkSession, lists: Mapping[str, str]) -> DataFrame:
     """Named, comma-separated ticker lists as rows of (list_name, symbol)."""
@@ -40,12 +43,38 @@ def due_runs(runs: DataFrame, lists: DataFrame, stored: DataFrame) -> DataFrame:
     return without_keys(runs, stored.join(lists, "symbol"), RUN_KEY)
 
 
-def schedule_coverage(lists: DataFrame, stored: DataFrame, start: date, end: date) -> DataFrame:
-    """Each run's tickers, how many of them are stored, and its state: due, partial or complete."""
-    sizes = lists.groupBy("list_name").agg(F.count("*").alias("tickers"))
-    runs = sizes.select("list_name", each_weekday(F.lit(start), F.lit(end)), "tickers")
-    keys = stored.where(F.col("trade_date").between(start, end)).select(KEY).distinct()
-    held = keys.join(lists, "symbol").groupBy(RUN_KEY).agg(F.count("*").alias("stored_tickers"))
-    found = F.col("stored_tickers")
-    state = F.when(found == 0, "due").when(found < F.col("tickers"), "partial").otherwise("complete")
-    return runs.join(held, RUN_KEY, "left").fillna({"stored_tickers": 0}).withColumn("state", state)
+def run_time() -> Column:
+    """When the run for a `trade_date` starts: on the next weekday, once that day's bars are final."""
+    next_weekday = F.date_add("trade_date", F.when(F.weekday("trade_date") == 4, 3).otherwise(1))
+    return next_weekday.cast("timestamp_ntz") + F.lit(RUN_HOUR)
+
+
+def run_requests(runs: DataFrame, lists: DataFrame, tickers_per_call: int) -> DataFrame:
+    """Each run as checked requests for about so many tickers. Store them, which fixes their ids."""
+    sizes = lists.groupBy("list_name").agg(F.ceil(F.count("*") / tickers_per_call).alias("parts"))
+    parts = (
+        join_lookup(lists, sizes, ["list_name"])
+        .groupBy("list_name", F.pmod(F.xxhash64("symbol"), "parts"))
+        .agg(F.sort_array(F.collect_set("symbol")).alias("tickers"))
+    )
+    request_id = F.monotonically_increasing_id().alias("request_id")
+    return parts.join(runs, "list_name").select(request_id, *RUN_KEY, run_time().alias("submitted_at"), "tickers")
+
+
+def schedule_coverage(listings: DataFrame, stored: DataFrame, start: date, end: date) -> DataFrame:
+    """Each market's runs, with the `tickers` listed that day, how many of them are stored, and a `state`.
+
+    A run is 'due' if none of the market's symbols is stored, 'complete' if all listed ones are, and
+    else 'partial'.
+    """
+    day, is_stored = F.col("trade_date"), F.col("is_stored").isNotNull()
+    is_listed = day.between(F.coalesce("listed_on", day), F.coalesce("delisted_on", day))
+    expected = listings.select("*", each_weekday(F.lit(start), F.lit(end))).hint("merge")
+    held = stored.where(day.between(start, end)).groupBy(KEY).agg(F.lit(True).alias("is_stored"))
+    tickers, stored_tickers = F.count_if(is_listed), F.count_if(is_listed & is_stored)
+    state = F.when(~F.bool_or(is_stored), "due").when(stored_tickers < tickers, "partial").otherwise("complete")
+    return (
+        expected.join(held, KEY, "left")
+        .groupBy(F.col("market").alias("list_name"), day)
+        .agg(tickers.alias("tickers"), stored_tickers.alias("stored_tickers"), state.alias("state"))
+    )

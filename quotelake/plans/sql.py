@@ -43,14 +43,15 @@ QUALIFY s.symbol IS NULL
 
 WEEKDAY_REQUESTS_SQL = """
 WITH expected AS (
-    SELECT market, symbol,
+    SELECT market, symbol, listed_on, delisted_on,
            unnest(generate_series(DATE '2025-05-05', DATE '2025-11-07', INTERVAL 1 DAY))::DATE AS trade_date
     FROM listings
 )
-SELECT market AS list_name, trade_date, count(DISTINCT symbol) AS tickers,
-       count(DISTINCT s.symbol) AS stored_tickers,
-       CASE stored_tickers WHEN 0 THEN 'due' WHEN tickers THEN 'complete' ELSE 'partial' END AS state
-FROM expected LEFT JOIN stock_prices s USING (symbol, trade_date)
+SELECT market AS list_name, trade_date, count(DISTINCT symbol) FILTER (is_listed) AS tickers,
+       count(DISTINCT s.symbol) FILTER (is_listed) AS stored_tickers,
+       CASE WHEN count(s.symbol) = 0 THEN 'due' WHEN stored_tickers = tickers THEN 'complete' ELSE 'partial' END AS state
+FROM (SELECT *, (trade_date < listed_on OR trade_date > delisted_on) IS NOT TRUE AS is_listed FROM expected)
+LEFT JOIN stock_prices s USING (symbol, trade_date)
 WHERE isodow(trade_date) <= 5
 GROUP BY market, trade_date
 """

@@ -77,7 +77,7 @@ def reconcile(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def market_sessions(listings: DataFrame, feed: DataFrame) -> DataFrame:
     """(market, trade_date) for each day on which any of a market's symbols has a usable bar."""
-    bars = usable_deliveries(feed).join(listings, "symbol")
+    bars = usable_deliveries(feed).select(KEY).distinct().join(listings, "symbol")
     return bars.select("market", "trade_date").distinct()
 
 

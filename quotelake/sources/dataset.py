@@ -25,6 +25,8 @@ _SCHEMAS = {
     "catalog_refs": "seq bigint, ref_name string, kind string, commit_id bigint, "
     "moved_at timestamp_ntz",
     "metadata_files": "file_path string, written_at timestamp_ntz, body string",
+    "search_questions": "question_id bigint, question string",
+    "search_glossary": "entry_id bigint, phrase string, meaning string",
 }
 
 

@@ -16,10 +16,22 @@ from quotelake.schema import MEASURES, PRICES, PROVIDER_MEASURES
 # Casting a JSON value to this type picks out the measures, and gives null if it is no object.
 MEASURE_MEMBERS = "struct<" + ", ".join(f"{quote_name(name)}: variant" for name in PROVIDER_MEASURES) + ">"
 
+# A volume with an exponent, or with more digits than a decimal holds, which Spark would parse as a double.
+_INEXACT_VOLUME = (
+    r'("Volume"\s*:\s*)(?=[-0-9.]++[eE]|[-0-9.]{38})(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+)
+_AS_WRITTEN = '"quotelake: the number '
+
+
+def with_exact_volumes(json_text: Column) -> Column:
+    """JSON text in which volumes that parsing would round are marked strings. `json_cells` restores them."""
+    return F.regexp_replace(json_text, _INEXACT_VOLUME, f'$1{_AS_WRITTEN}$2"')
+
 
 def json_cells(members: Column) -> Column:
     """The JSON text of each of the `MEASURE_MEMBERS`. A string keeps its quotes, so it is no number."""
-    return F.array(*(F.to_json(members[name]) for name in PROVIDER_MEASURES))
+    *prices, volume = (F.to_json(members[name]) for name in PROVIDER_MEASURES)
+    return F.array(*prices, F.regexp_replace(volume, f'^{_AS_WRITTEN}(.*)"', "$1"))
 
 
 def read_cells(cells: Column, blanks: Sequence[str]) -> Column:

@@ -8,6 +8,8 @@ import json
 import time
 from collections.abc import Callable, Iterator
 from datetime import UTC, date, datetime, timedelta
+from itertools import batched
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,11 +25,28 @@ from quotelake.sources.long_feed import DELIVERY_ORDER, usable_deliveries
 from quotelake.sources.responses import first_answers, readable_responses, requested_bars
 from quotelake.storage import materialize
 
+TICKERS_PER_CALL = 200
+
+_CALLS_PER_FRAME = 256
+_CALL_SCHEMA = (
+    "request_id bigint, parts int, first_ticker string, attempt int, received_at timestamp_ntz, "
+    "error_text string, body string"
+)
+
+
+class Fetched(NamedTuple):
+    """The `bars` that some requests got, and the ids of those that stayed `unanswered`.
+
+    Should a request get one bar twice, the lower `element` is the earlier.
+    """
+
+    bars: DataFrame
+    unanswered: DataFrame
+
+
 Client = Callable[[list[str], date, date], str | pd.DataFrame]
 Provider = Callable[[DataFrame], DataFrame]
-BarSource = Callable[[DataFrame], DataFrame]
-
-_CALL_SCHEMA = "request_id bigint, attempt int, received_at timestamp_ntz, error_text string, body string"
+BarSource = Callable[[DataFrame], Fetched]
 
 
 def recorded_provider(responses: DataFrame) -> Provider:
@@ -36,23 +55,28 @@ def recorded_provider(responses: DataFrame) -> Provider:
 
 
 def remote_provider(
-    client: Client, attempts: int = 2, retry_seconds: float = 0, connections: int | None = None
+    client: Client,
+    attempts: int = 2,
+    retry_seconds: float = 0,
+    connections: int | None = None,
+    tickers_per_call: int = TICKERS_PER_CALL,
 ) -> Provider:
     """A provider that calls `client(tickers, start, end)` on the executors, end excluded.
 
     The client returns the JSON body, or a pandas frame indexed by time whose columns are the
     provider's measure names or (ticker, name) pairs. A call that raises is recorded and tried
-    again. At most `connections` calls run at a time, by default one per core. The responses are
-    stored before use, so no later step repeats a call.
+    again. A request for more than `tickers_per_call` tickers is fetched in parts, side by side. At
+    most `connections` calls run at a time, by default one per core. The responses are stored before
+    use, so no later step repeats a call.
     """
 
     def as_body(answer: str | pd.DataFrame) -> str:
         if isinstance(answer, str):
             return answer
         elements = []
-        for moment, row in answer.astype(object).where(answer.notna(), None).iterrows():
+        for moment, *row in answer.astype(object).where(answer.notna(), None).itertuples(name=None):
             element = {"Date": str(moment)}
-            for column, value in row.items():
+            for column, value in zip(answer.columns, row, strict=True):
                 if isinstance(column, tuple):
                     element.setdefault(column[0], {})[column[1]] = value
                 else:
@@ -60,42 +84,44 @@ def remote_provider(
             elements.append(element)
         return json.dumps(elements)
 
-    def calls(tickers: list[str], start: date) -> Iterator[tuple[int, str | None, str | None]]:
+    def calls(tickers: list[str], start: date) -> Iterator[tuple[int, datetime, str | None, str | None]]:
         for attempt in range(1, attempts + 1):
             time.sleep(retry_seconds if attempt > 1 else 0)
             try:
-                body = as_body(client(tickers, start, start + timedelta(FETCH_DAYS)))
-            except Exception as error:
-                yield attempt, repr(error), None
-            else:
-                yield attempt, None, body
+                error, body = None, as_body(client(tickers, start, start + timedelta(FETCH_DAYS)))
+            except Exception as raised:
+                error, body = repr(raised), None
+            yield attempt, datetime.now(UTC).replace(tzinfo=None), error, body
+            if error is None:
                 return
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for request_id, start, tickers in batch.itertuples(index=False):
-                for attempt, error, body in calls(list(tickers), start):
-                    now = datetime.now(UTC).replace(tzinfo=None)
-                    yield pd.DataFrame([(request_id, attempt, now, error, body)])
+            for some in batched(batch.itertuples(index=False), _CALLS_PER_FRAME):
+                yield pd.DataFrame(
+                    (request_id, parts, tickers[0], *call)
+                    for request_id, start, parts, tickers in some
+                    for call in calls(list(tickers), start)
+                )
 
     def provider(requests: DataFrame) -> DataFrame:
         tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
-        asked = requests.select("request_id", "trade_date", "tickers").repartition(tasks, "request_id")
-        responses = asked.mapInPandas(fetch, _CALL_SCHEMA)
+        firsts = F.sequence(F.lit(1), F.size("tickers"), F.lit(tickers_per_call))
+        parts = F.transform(firsts, lambda first: F.slice("tickers", first, tickers_per_call))
+        asked = requests.select("request_id", "trade_date", F.size(firsts).alias("parts"), F.explode(parts))
+        responses = asked.repartition(tasks).mapInPandas(fetch, _CALL_SCHEMA)
         return materialize(responses.withColumn("response_id", F.monotonically_increasing_id()))
 
     return provider
 
 
 def bars_from_provider(provider: Provider) -> BarSource:
-    """The bars in a provider's answers. A request without a readable answer is an error."""
+    """The bars in a provider's first readable answer to each request."""
 
-    def source(requests: DataFrame) -> DataFrame:
+    def source(requests: DataFrame) -> Fetched:
         answers = materialize(first_answers(readable_responses(provider(requests))))
-        failed = requests.join(answers, "request_id", "left_anti").count()
-        if failed:
-            raise ProviderFailure(f"the provider gave no readable answer to {failed} request(s)")
-        return requested_bars(answers, requests, FETCH_DAYS)
+        unanswered = requests.select("request_id").join(answers, "request_id", "left_anti")
+        return Fetched(requested_bars(answers, requests, FETCH_DAYS), unanswered)
 
     return source
 
@@ -103,16 +129,23 @@ def bars_from_provider(provider: Provider) -> BarSource:
 def bars_from_feed(feed: DataFrame) -> BarSource:
     """The bars that the long feed had delivered by the time each request was submitted."""
 
-    def source(requests: DataFrame) -> DataFrame:
+    def source(requests: DataFrame) -> Fetched:
         window = F.sequence("trade_date", F.date_add("trade_date", FETCH_DAYS - 1))
         days = requests.withColumn("trade_date", F.explode(window))
         probes = days.select("request_id", "submitted_at", "trade_date", F.explode("tickers").alias("symbol"))
         updates = narrowed_to(on_days_of(usable_deliveries(feed), days), probes, KEY).drop("channel")
-        return join_as_of(probes, updates, KEY, ("submitted_at", "request_id"), DELIVERY_ORDER)
+        bars = join_as_of(probes, updates, KEY, ("submitted_at", "request_id"), DELIVERY_ORDER)
+        return Fetched(bars.withColumn("element", F.lit(0)), requests.select("request_id").limit(0))
 
     return source
 
 
 def fetch_windows(requests: DataFrame, source: BarSource) -> DataFrame:
-    """The unadjusted bars of each sound request's tickers, for seven days from its date."""
-    return source(sound_requests(requests)).select("request_id", *QUOTE_COLUMNS)
+    """The unadjusted bars of each sound request's tickers, for seven days from its date.
+
+    A request without a readable answer is an error.
+    """
+    bars, unanswered = source(sound_requests(requests))
+    if not unanswered.isEmpty():
+        raise ProviderFailure(f"the provider gave no readable answer to {unanswered.count()} request(s)")
+    return bars.select("request_id", *QUOTE_COLUMNS)

@@ -15,7 +15,7 @@ from quotelake.functions.variants import is_object, member, parse_document
 from quotelake.operators.joins import broadcast_if_few
 from quotelake.operators.latest import first_per_key
 from quotelake.schema import MEASURES, PROVIDER_MEASURES
-from quotelake.sources.measure_cells import MEASURE_MEMBERS, fault_of, json_cells, read_cells
+from quotelake.sources.measure_cells import MEASURE_MEMBERS, fault_of, json_cells, read_cells, with_exact_volumes
 
 # The verdicts on an answer that has bars.
 SHAPES = ["wide", "flat"]
@@ -33,7 +33,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.exists(bars, lambda bar: bar["symbol"].isNotNull()), "wide")
         .otherwise("flat")
     )
-    responses = with_computed(responses, _elements=parse_document(F.col("body"), "array<variant>"))
+    body = with_exact_volumes(F.col("body"))
+    responses = with_computed(responses, _elements=parse_document(body, "array<variant>"))
     responses = with_computed(responses, bars=F.flatten(F.transform(elements, _element_bars)))
     return with_computed(responses, verdict=verdict).drop("_elements", "body")
 
@@ -44,8 +45,19 @@ def is_readable() -> Column:
 
 
 def readable_responses(responses: DataFrame) -> DataFrame:
-    """The responses that can be loaded, with their `bars`."""
+    """The responses that can be loaded, with their `bars`.
+
+    Responses with a column `parts` each answer one of so many parts of a request, the one that
+    starts with their `first_ticker`. Together they are one response, readable if all of them are.
+    """
     parsed = parse_responses(responses).where(is_readable())
+    if "parts" in responses.columns:
+        named = F.transform("bars", lambda bar: bar.withField("symbol", F.coalesce(bar["symbol"], "first_ticker")))
+        last = (F.max(name).alias(name) for name in ("response_id", "attempt", "received_at"))
+        wholes = parsed.groupBy("request_id", "parts").agg(
+            *last, F.flatten(F.collect_list(named)).alias("bars"), F.count("*").alias("readable_parts")
+        )
+        parsed = wholes.where("readable_parts = parts")
     return parsed.select("request_id", "response_id", "attempt", "received_at", "bars")
 
 

@@ -14,7 +14,7 @@ from quotelake.functions.binding import with_computed
 from quotelake.functions.dates import day_as_written
 from quotelake.functions.variants import member, parse_document, string_member
 from quotelake.schema import MEASURES, PROVIDER_MEASURES
-from quotelake.sources.measure_cells import MEASURE_MEMBERS, fault_of, json_cells, read_cells
+from quotelake.sources.measure_cells import MEASURE_MEMBERS, fault_of, json_cells, read_cells, with_exact_volumes
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     """
     document = F.col("document")
     names_symbol = member(document, "Symbol", as_type="string").isNotNull()
-    rows = with_computed(lines, document=parse_document(F.col("line")))
+    rows = with_computed(lines, document=parse_document(with_exact_volumes(F.col("line"))))
     rows = with_computed(
         with_computed(rows, members=document.try_cast(MEASURE_MEMBERS)),
         symbol=F.when(names_symbol, string_member(document, "Symbol")).otherwise(F.col("ticker")),

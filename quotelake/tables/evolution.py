@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,19 @@ def upgrade(rows: DataFrame, later: Sequence[SchemaVersion], keep: Sequence[str]
     return rows
 
 
+def downgrade(rows: DataFrame, versions: Sequence[SchemaVersion], keep: Sequence[str] = ()) -> DataFrame:
+    """Take `rows` in the last of some consecutive `versions` back to the first, without losing a row.
+
+    Renames are undone. A dropped column is null, and so is a value too wide for its old type.
+    """
+    for old, new in reversed(list(pairwise(versions))):
+        sources = (new.renames.get(name, name) for name in old.schema.names)
+        values = (F.col(quote_name(name)) if name in new.schema.names else F.lit(None) for name in sources)
+        restored = zip(values, old.schema, strict=True)
+        rows = rows.select(*keep, *(value.try_cast(column.dataType).alias(column.name) for value, column in restored))
+    return rows
+
+
 def read_evolved(
     spark: SparkSession,
     versions: Sequence[SchemaVersion],

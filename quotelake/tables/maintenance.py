@@ -1,4 +1,7 @@
-"""Keeping a quote table in shape: merging corrections, restating days and compacting."""
+"""Keeping a quote table in shape: merging corrections, restating days and compacting.
+
+A table may have just the eight quote columns, or also `loaded_at`, which tells the newer of two rows.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -8,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.errors import QuoteLakeError
-from quotelake.functions.dates import month_start
 from quotelake.functions.measures import measures, without_nan
 from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.long_feed import final_bars, usable_deliveries
 from quotelake.sources.stored import latest_loads
 from quotelake.storage import materialize, materialize_counted
-from quotelake.tables.catalog import BY_DAY, BY_MONTH, Table
+from quotelake.tables.catalog import BY_DAY, BY_MONTH, Table, size_of
 
 log = logging.getLogger(__name__)
 
@@ -67,36 +69,59 @@ def upsert_in_place(table: Table, feed: DataFrame) -> dict[str, int]:
     Only the batch's days are read, and only the partitions in which a bar changes are rewritten, so
     the cost follows the batch and not the table.
     """
-    merged = merge_corrections(table.read_days_of(usable_deliveries(feed)), feed)
-    changes = materialize(merged.where("action != 'kept'"))
-    counts = dict(changes.groupBy("action").count().collect())
-    if counts:
+    changes, counts = pending_changes(table, feed)
+    if any(counts.values()):
         table.replace_matching(changes, KEY)
-    return {"inserted": 0, "updated": 0} | counts
+    return counts
+
+
+def pending_changes(table: Table, feed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The feed's bars that are to be 'inserted' into a table or 'updated' there, and how many of each.
+
+    Without a load time, the feed's bar replaces a key of which any stored row differs from it.
+    """
+    stored = table.read_days_of(usable_deliveries(feed))
+    if "loaded_at" in stored.columns:
+        changes = merge_corrections(stored, feed).where("action != 'kept'")
+    else:
+        held = stored.groupBy(KEY).agg(F.min(measures()).alias("least"), F.max(measures()).alias("greatest"))
+        differs = (F.col("least") != measures()) | (F.col("greatest") != measures())
+        action = F.when(F.isnull("least"), "inserted").when(differs, "updated").alias("action")
+        offered = final_bars(usable_deliveries(feed)).join(held, KEY, "left")
+        changes = offered.select(*QUOTE_COLUMNS, action).dropna(subset="action")
+    changes = materialize(changes)
+    return changes, {"inserted": 0, "updated": 0} | dict(changes.groupBy("action").count().collect())
 
 
 def compact(stored: DataFrame, new_table_name: str) -> Rewrite:
-    """Write each bar once, as last loaded, into a new table with few, large files per month.
+    """Write the bars without their surplus rows into a new table with few, large files per month.
 
-    The old table is not touched and stays readable throughout. Each row tells how many
-    `stored_rows` from how many `loads` it stands for.
+    The old table is not touched and stays readable throughout. With load times, each bar stays once,
+    as last loaded, and tells how many `stored_rows` from how many `loads` it stands for. Without,
+    nothing tells which of a key's rows is newer, so each distinct row stays.
     """
-    loads = stored.groupBy(*QUOTE_COLUMNS, "loaded_at").agg(F.count("*").alias("copies"))
-    bars = latest_loads(loads, F.sum("copies").alias("stored_rows"), F.count("*").alias("loads"))
-    bars = bars.select(*QUOTE_COLUMNS, "loaded_at", "stored_rows", "loads")
+    bars = _without_surplus(stored)
     table = Table.create(stored.sparkSession, new_table_name, bars.schema, BY_MONTH)
-    by_month = bars.withColumn("month", month_start(F.col("trade_date"))).hint("rebalance", "month")
-    written = table.append(by_month, before=F.sum("stored_rows"))
-    figures = {
-        "rows_before": written["before"],
-        "rows_after": written["rows"],
-        "files_before": len(stored.inputFiles()),
-        "files_after": len(table.read().inputFiles()),
-    }
+    table.append(bars)
+    (rows_before, files_before), (rows_after, files_after) = size_of(stored), table.size()
+    figures = {"rows_before": rows_before, "rows_after": rows_after, "files_before": files_before, "files_after": files_after}
     log.info("compacted into %s: %s", new_table_name, figures)
     return Rewrite(table, figures)
 
 
+def compact_in_place(table: Table) -> None:
+    """Compact a partitioned table under its own name. Its files are swapped once all new ones are written."""
+    table.replace_partitions(_without_surplus(table.read()))
+
+
+def _without_surplus(stored: DataFrame) -> DataFrame:
+    if "loaded_at" not in stored.columns:
+        return stored.distinct()
+    loads = stored.groupBy(*QUOTE_COLUMNS, "loaded_at").agg(F.count("*").alias("copies"))
+    bars = latest_loads(loads, F.sum("copies").alias("stored_rows"), F.count("*").alias("loads"))
+    return bars.select(*QUOTE_COLUMNS, "loaded_at", "stored_rows", "loads")
+
+
 def restate_days(table: Table, feed: DataFrame, start: date, end: date) -> int:
     """Replace each day from `start` to `end` that the feed has bars for by those bars.
 

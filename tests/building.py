@@ -69,3 +69,18 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def closes(rows: DataFrame) -> list[tuple]:
     return values(rows, "symbol", "trade_date", "close")
+
+
+def components_of(count: int, pairs) -> list[int]:
+    """The smallest index that each of `count` indexes is connected with."""
+    roots = list(range(count))
+
+    def root(index: int) -> int:
+        while roots[index] != index:
+            index = roots[index]
+        return index
+
+    for pair in pairs:
+        low, high = sorted(map(root, pair))
+        roots[high] = low
+    return [int(root(index)) for index in range(count)]

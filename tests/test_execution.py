@@ -7,12 +7,12 @@ from datetime import timedelta
 import pytest
 
 from quotelake.jobs import all_jobs
-from quotelake.operators import joins
+from quotelake.operators import asof, joins
 from quotelake.session import session_with
 from quotelake.sources.dataset import read_table
 from quotelake.sources.text_bars import parse_csv_lines, parse_json_lines
 from quotelake.sources.text_lines import lines_of_table
-from quotelake.storage import Folder, materialize
+from quotelake.storage import Folder, materialize, release, step_scope
 from quotelake.tables.catalog import Table
 from tests.building import MONDAY, bar, quotes
 from tests.comparing import assert_matches_sql, statement
@@ -67,6 +67,8 @@ def test_each_task_keeps_only_its_best_rows_before_the_shuffle(spark, small_data
     "name", ["requested_quotes_lookup", "count_existing", "skip_if_loaded", "provider_window_fetch"]
 )
 def test_requested_keys_are_broadcast_only_if_they_are_few(spark, awkward_data, plan, monkeypatch, name):
+    # A stored timeline would hide the joins behind it from the plan.
+    monkeypatch.setattr(asof, "materialize_counted", lambda rows: (rows, rows.count()))
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "BroadcastExchange" in plan(JOBS[name](session, awkward_data))
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
@@ -95,6 +97,19 @@ def test_steps_are_kept_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_the_librarys_own_steps_are_ever_released(spark, tmp_path):
+    def is_stored(files):
+        return all(Folder(spark, file).exists() for file in files)
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, outer, released = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3)), materialize(spark.range(3))
+    files = [rows.inputFiles() for rows in (given, outer, released)]
+    with step_scope():
+        files.append(materialize(outer).inputFiles())
+        release(given, released)
+    assert list(map(is_stored, files)) == [True, True, False, False]
+
+
 def test_exactly_one_of_many_racing_claims_wins(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     with ThreadPoolExecutor(8) as pool:

@@ -14,16 +14,20 @@ from quotelake.ingest.gaps import fill_gaps, load_downloads
 from quotelake.ingest.load import Branch, TableLoad, start_load
 from quotelake.ingest.scheduled import run_schedule
 from quotelake.ingest.sql import FETCHED_NEW_KEYS_SQL
+from quotelake.ingest.upkeep import maintain
 from quotelake.operators.frames import small_frame
 from quotelake.plans.repair import plan_repairs
 from quotelake.plans.schedule import ticker_lists
+from quotelake.schema import QUOTE_COLUMNS, QUOTE_SCHEMA
 from quotelake.sources.dataset import table_schema
-from quotelake.sources.providers import recorded_provider
+from quotelake.sources.providers import bars_from_provider, recorded_provider, remote_provider
 from quotelake.sources.text_lines import lines_of_folder
 from quotelake.tables.catalog import Table
+from quotelake.tables.maintenance import compact, upsert_in_place
 from quotelake.versioning.table import VersionedTable
 from tests.building import (
     MONDAY,
+    NAN,
     SATURDAY,
     TUESDAY,
     bar,
@@ -161,6 +165,44 @@ def test_a_run_that_crashes_half_way_is_retried_once(spark, table_name, monkeypa
     assert values(Table.open(spark, table_name).read(), "symbol") == symbols
 
 
+def test_a_schedule_calls_its_provider_for_due_runs_only_and_retries_the_failed(spark, table_name, tmp_path):
+    calls = tmp_path / "calls"
+
+    def client(tickers, start, end):
+        call = f"{','.join(tickers)} {start:%a} {(end - start).days}"
+        with calls.open("a") as file:
+            file.write(f"{call}\n")
+        if "DOWN" in tickers or ("FLAKY" in tickers and calls.read_text().count(call) == 1):
+            raise TimeoutError("a made-up outage")
+        return "[]" if "CLOSED" in tickers else json.dumps([{"Date": str(start)} | dict.fromkeys(tickers, {"Close": 2})])
+
+    table = table_with(spark, table_name, bar("FLAKY"))
+    lists = ticker_lists(spark, {"closed": "CLOSED", "down": "DOWN,UP,ALSO,MORE", "flaky": "FLAKY"})
+    source = bars_from_provider(remote_provider(client, attempts=1))
+    result = run_schedule(lists, MONDAY, TUESDAY, table_name, source, retry_seconds=0, tickers_per_call=1)
+    statuses = [row[2] for row in values(result.outcomes(), "list_name", "trade_date", "status")]
+    assert statuses == ["empty", "empty", "failed", "failed", "skipped", "loaded"]
+    assert isinstance(result.error, ProviderFailure)
+    assert closes(table.read()) == [("FLAKY", MONDAY, 1.0), ("FLAKY", TUESDAY, 2.0)]
+    made = sorted(call for call in calls.read_text().splitlines() if call.startswith(("CLOSED", "FLAKY")))
+    assert made == ["CLOSED Mon 7", "CLOSED Tue 7", "FLAKY Tue 7", "FLAKY Tue 7"]
+
+
+def test_a_table_of_just_the_quote_columns_is_kept_up(spark, table_name):
+    table = Table.create(spark, table_name, QUOTE_SCHEMA, properties={"team": "desk"})
+    stored = [bar("SAME"), bar("SAME"), bar("NAN", low=NAN), bar("TWO"), bar("TWO", close=2.0), bar("OLD"), bar("OLD", close=2.0)]
+    table.append(quotes(spark, *stored))
+    offered = feed(spark, bar("SAME"), bar("NAN"), bar("TWO"), bar("NEW"))
+    first = maintain(table_name, offered)
+    assert values(first.changed_keys, "symbol", "action") == [("NAN", "updated"), ("NEW", "inserted"), ("TWO", "updated")]
+    assert [first.figures[name] for name in ("rows_before", "rows_after", "files_after")] == [7, 6, 1]
+    assert upsert_in_place(table, offered) == {"inserted": 0, "updated": 0}
+    assert upsert_in_place(table, feed(spark, bar("OLD", close=3.0))) == {"inserted": 0, "updated": 1}
+    compacted = compact(table.read(), f"{table_name}_compact").table
+    assert values(compacted.read(), "symbol", "close") == [("NAN", 1), ("NEW", 1), ("OLD", 3), ("SAME", 1), ("TWO", 1)]
+    assert (table.read().columns, compacted.read().columns, table.properties()["team"]) == (QUOTE_COLUMNS, QUOTE_COLUMNS, "desk")
+
+
 def test_a_skipped_request_in_a_backlog_blocks_nobody(spark, table_name):
     asked = requests(spark, (MONDAY, "A"), (MONDAY, "A,B"), (MONDAY, "B,C"), (MONDAY, "C"))
     bodies = (wide_body(MONDAY, A=close, B=close, C=close) for close in (1.0, 2.0, 3.0))
@@ -169,10 +211,11 @@ def test_a_skipped_request_in_a_backlog_blocks_nobody(spark, table_name):
     assert values(Table.open(spark, table_name).read(), "symbol", "close") == [("A", 1.0), ("B", 3.0), ("C", 3.0)]
 
 
-def test_a_crowded_day_is_settled_in_waves_as_if_one_by_one(spark):
+@pytest.mark.parametrize("markets", [1, 12])
+def test_a_crowded_day_is_settled_as_if_one_by_one(spark, markets):
     chance, candidates, stored, expected = random.Random(2), [], set(), []
     for number in range(60):
-        tickers = [f"S{symbol}" for symbol in chance.sample(range(70), 3)]
+        tickers = [f"S{symbol}.{number % markets}" for symbol in chance.sample(range(72 // markets), 3)]
         candidates.append((number // 2, number, MONDAY, tickers, tickers[:2]))
         if stored.isdisjoint(tickers):
             stored.update(tickers[:2])

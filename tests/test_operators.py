@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import ordered
 from quotelake.operators.asof import join_as_of
+from quotelake.operators.components import connected_components
 from quotelake.operators.frames import small_frame
 from quotelake.operators.joins import without_keys
 from quotelake.operators.latest import latest_per_key
@@ -17,7 +18,7 @@ from quotelake.operators.median import rollup_with_median
 from quotelake.operators.pruning import MAX_LISTED_DAYS, on_days_of
 from quotelake.operators.reach import Reach, fewest_steps
 from quotelake.operators.smoothing import with_exponential_means
-from tests.building import MONDAY, values
+from tests.building import MONDAY, components_of, values
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,7 @@ def test_ordered_groups_agree_with_walking_each_group(spark, skewed_rows, max_ro
             known = [None, *(value for _, value in members[:place] if value is not None)][-1]
             expected.append((time, times[place - 1], times[place + 1], known, sum(times[1 : place + 1]), place))
 
-    rows = small_frame(spark, skewed_rows, "key string, time bigint, value bigint")
+    rows = small_frame(spark, skewed_rows + skewed_rows[::7], "key string, time bigint, value bigint")
     result = ordered.OrderedGroups.of(rows, ["key"], ["time"], max_rows=max_rows).add(
         before=ordered.previous(F.col("time")),
         after=ordered.following(F.col("time")),
@@ -127,6 +128,15 @@ def test_the_fewest_steps_take_shortcuts_and_leave_cycles(spark):
     assert values(fewest_steps(nodes, edges)) == [(-2, 1), (-1, 2), *expected]
 
 
+def test_components_of_a_shuffled_path_a_star_and_stray_edges(spark):
+    chance = random.Random(0)
+    nodes = chance.sample(range(300), 300)
+    edges = [*zip(nodes[:60], nodes[1:61], strict=True), *((nodes[100], leaf) for leaf in nodes[100:200])]
+    edges += [tuple(chance.sample(nodes[200:], 2)) for _ in range(40)] * 2
+    found = connected_components(small_frame(spark, [*edges, (None, 1)], "a bigint, b bigint"))
+    assert values(found) == [(node, root) for node, root in enumerate(components_of(300, edges)) if node != root]
+
+
 def test_a_newer_null_is_not_replaced_by_an_older_value(spark):
     rows = small_frame(spark, [("a", 5.0, 1), ("a", None, 2), ("a", None, 2)], "key string, value double, version int")
     assert values(latest_per_key(rows, ["key"], "version")) == [("a", None, 2)]
@@ -138,9 +148,8 @@ def test_rows_without_a_held_key_keep_their_repeats(spark):
 
 
 @pytest.mark.parametrize("days", [0, 3, MAX_LISTED_DAYS + 5])
-def test_pruning_never_loses_a_wanted_day(spark, days):
+def test_pruning_keeps_just_the_wanted_days_however_many(spark, days):
     def calendar(length):
         return spark.range(length).select(F.date_add(F.lit(MONDAY), F.col("id").cast("int")).alias("trade_date"))
 
-    kept = on_days_of(calendar(3000), calendar(days)).count()
-    assert kept == (days if days <= MAX_LISTED_DAYS else 3000)
+    assert values(on_days_of(calendar(3000), calendar(days))) == values(calendar(days))

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -113,6 +114,18 @@ def test_a_client_may_return_a_pandas_frame(spark):
     assert closes(fetched) == [("A", MONDAY, 1.0), ("A", TUESDAY, 2.0), ("B", TUESDAY, 3.0)]
 
 
+def test_a_long_ticker_list_is_fetched_in_parts_by_several_tasks_and_fails_whole(spark):
+    def client(tickers, start, end):
+        assert len(tickers) <= 3 and "BROKEN" not in tickers
+        bar = {"Close": TaskContext.get().partitionId()}
+        return json.dumps([{"Date": str(start)} | (dict.fromkeys(tickers, bar) if tickers[1:] else bar)])
+
+    source = providers.bars_from_provider(providers.remote_provider(client, tickers_per_call=3))
+    bars, unanswered = source(sound_requests(requests(spark, (MONDAY, "A,B,C,D,E,F,G"), (MONDAY, "A,B,C,BROKEN"))))
+    assert (values(bars, "symbol"), values(unanswered)) == (list("ABCDEFG"), [(2,)])
+    assert len(set(values(bars, "close"))) > 1
+
+
 def test_a_provider_error_is_no_empty_answer(spark):
     def fetch(body):
         source = providers.bars_from_provider(providers.recorded_provider(responses(spark, (1, body))))
@@ -164,6 +177,24 @@ def test_json_lines_fall_back_on_the_files_ticker(spark):
     assert values(parsed, "line_no", "reason")[2:] == [(3, "symbol"), (4, "number"), (5, "malformed")]
 
 
+def test_json_volumes_are_exact_or_rejected_however_they_are_written(spark):
+    volumes = {
+        "9007199254740993e0": 2**53 + 1,
+        "9.223372036854775807e18": 2**63 - 1,
+        "-12E+2": -1200,
+        f"7.{'0' * 45}": 7,
+        f"7.{'0' * 45}1": None,
+        "1.00000000000000000001e0": None,
+        "1e-400": None,
+        "9.223372036854775808e18": None,
+    }
+    text = [f'{{"Date": "{MONDAY}", "Volume" : {volume} }}' for volume in volumes]
+    parsed = values(parse_json_lines(lines(spark, text, ticker="A")), "line_no", "volume", "reason")
+    assert [row[1:] for row in parsed] == [(volume, None if volume else "volume") for volume in volumes.values()]
+    audited = values(audit_shapes(responses(spark, *((1, f"[{line}]") for line in text))), "response_id", "verdict")
+    assert [row[1] for row in audited] == ["flat" if volume else "bad_measure" for volume in volumes.values()]
+
+
 def test_a_large_stored_file_is_dealt_out_in_chunks_with_the_right_line_numbers(spark):
     text_lines = [f"line,{number}" if number % 9 else "" for number in range(1, 101)]
     files = frame(spark, "file_id int, ticker string, body string", {"body": "\r\n".join(text_lines)}, {})
