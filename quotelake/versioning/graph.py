@@ -7,7 +7,7 @@ parents have lower ids, or even that the graph has no cycle.
 from __future__ import annotations
 
 from collections import defaultdict, deque
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from quotelake.functions.quoting import is_among
 from quotelake.operators.frames import small_frame
 from quotelake.operators.joins import join_lookup
-from quotelake.operators.reach import Reach, fewest_steps, path_ends
+from quotelake.operators.reach import Reach, fewest_steps
+from quotelake.storage import materialize
+from quotelake.versioning.trunks import VISIT, earliest_on_each_trunk, visits_by_joins, walk_around
 
 MAX_LOADED_COMMITS = 50_000
 MAX_LOADED_PAIRS = 250_000
@@ -90,36 +92,22 @@ class CommitGraph:
         return fewest_steps(nodes, self.edges().toDF("node", "next")).toDF("commit_id", "steps_to_root")
 
     @cached_property
-    def chains(self) -> DataFrame:
-        """Cut the graph into chains of first parents, along which the ids rise.
-
-        Gives each commit its `chain`, named by the first commit, and the commit `before` it there.
-        A parent's chain goes on with its highest child.
-        """
-        first_parents = self.edges().join(self.commits, "commit_id").where("parent = parent_id")
-        links = (
-            first_parents.where("parent < commit_id")
-            .groupBy(F.col("parent").alias("before"))
-            .agg(F.max("commit_id").alias("commit_id"))
-        )
-        pointers = self.commits.select("commit_id").join(links, "commit_id", "left")
-        members = path_ends(pointers.toDF("node", "next")).select("node", "end")
-        return members.toDF("commit_id", "chain").join(links, "commit_id", "left")
+    def visits(self) -> DataFrame:
+        """(commit_id, visit): each commit's place in the trees of first parents, along which ids rise."""
+        first_parents = self.edges().join(self.commits, "commit_id").where("parent = parent_id AND parent < commit_id")
+        forest = self.commits.select("commit_id").join(first_parents.select("commit_id", "parent"), "commit_id", "left")
+        return materialize(visits_by_joins(materialize(forest.distinct()), self.size()))
 
+    @cached_property
     def first_sightings(self) -> DataFrame:
-        """All lineages at once: `commit_id` is in the lineage of `chain`'s commits from `since` on.
+        """(commit_id, visit): the commit is in the lineage of all whose trunk has that visit.
 
-        This takes a row per chain and commit, where listing each lineage would take a row per pair
-        of commits. Any total over a lineage is then a running sum along its chain.
+        Every commit sees itself. Sightings spread to the parents, and stop where the trunk has seen
+        them before, so a merge adds only the commits that it brings.
         """
-        members = self.chains.join(self.commits, "commit_id").withColumnRenamed("commit_id", "since")
-        side_parents = F.array_except(F.array("parent_id", "merge_parent_id"), F.array("before"))
-        joined = self.lineages(members.select("chain", "since", F.explode(side_parents).alias("commit_id")))
-        return (
-            joined.union(members.select("chain", "since", "since"))
-            .groupBy("chain", "commit_id")
-            .agg(F.min("since").alias("since"))
-        )
+        seeds = self.visits.select(F.col("visit").alias("origin"), F.col("commit_id").alias("node"))
+        reached = self._reach.from_seeds(seeds, lambda rows: earliest_on_each_trunk(rows, "node", "origin"))
+        return reached.select(F.col("node").alias("commit_id"), F.col("origin").alias("visit"))
 
     @cached_property
     def _reach(self) -> Reach:
@@ -181,25 +169,46 @@ class LoadedGraph(CommitGraph):
         return small_frame(self.spark, steps.items(), "commit_id bigint, steps_to_root bigint")
 
     @cached_property
-    def chains(self) -> DataFrame:
-        in_order = sorted(self._first_parent.items())
-        heirs = {parent: child for child, parent in in_order if self.knows(parent) and parent < child}
-        before = {child: parent for parent, child in heirs.items()}
-        chain = {}
-        for commit_id, _ in in_order:
-            chain[commit_id] = chain.get(before.get(commit_id), commit_id)
-        members = ((commit_id, first, before.get(commit_id)) for commit_id, first in chain.items())
-        return small_frame(self.spark, members, "commit_id bigint, chain bigint, before bigint")
-
-
-def _walk(neighbours: Mapping[int, Sequence[int]], starts: Iterable[int | None]) -> dict[int, int]:
-    """The nodes that the known `starts` lead to, each with the fewest steps it takes."""
-    steps = {start: 0 for start in starts if start in neighbours}
+    def visits(self) -> DataFrame:
+        entered, visits = {}, []
+        for moment, (root, commit_id, enters) in enumerate(walk_around(self._forest)):
+            if enters:
+                entered[commit_id] = moment
+            else:
+                visits.append((root, entered[commit_id], moment, commit_id))
+        return small_frame(self.spark, visits, VISIT).select("commit_id", F.struct("*").alias("visit"))
+
+    @cached_property
+    def first_sightings(self) -> DataFrame:
+        sightings, gains, seen = [], {}, set()
+        for _, commit_id, enters in walk_around(self._forest):
+            if enters:
+                gains[commit_id] = _walk(self._parents, [commit_id], seen)
+                seen.update(gains[commit_id])
+                sightings += ((gained, commit_id) for gained in gains[commit_id])
+            else:
+                seen.difference_update(gains.pop(commit_id))
+            if len(sightings) > MAX_LOADED_PAIRS:
+                return super().first_sightings
+        listed = small_frame(self.spark, sightings, "commit_id bigint, seen_by bigint")
+        return listed.join(self.visits.withColumnRenamed("commit_id", "seen_by"), "seen_by").drop("seen_by")
+
+    @cached_property
+    def _forest(self) -> dict[int, int | None]:
+        first_parents = self._first_parent.items()
+        return {child: parent if self.knows(parent) and parent < child else None for child, parent in first_parents}
+
+
+def _walk(
+    neighbours: Mapping[int, Sequence[int]], starts: Iterable[int | None], avoided: Container[int] = ()
+) -> dict[int, int]:
+    """The nodes that the known `starts` lead to without an `avoided` one, each with the fewest steps it takes."""
+    steps = {start: 0 for start in starts if start in neighbours and start not in avoided}
     queue = deque(steps)
     while queue:
         node = queue.popleft()
         for neighbour in neighbours[node]:
-            if neighbour not in steps:
+            if neighbour not in steps and neighbour not in avoided:
                 steps[neighbour] = steps[node] + 1
                 queue.append(neighbour)
     return steps

@@ -135,6 +135,16 @@ class History:
         """(commit_id, rows) for each id that has written rows."""
         return self.rows.groupBy("commit_id").agg(F.count("*").alias("rows"))
 
+    def writer_sets(self) -> DataFrame:
+        """(set_id, keys, commit_id): so many keys were written by just the commits of one set.
+
+        They all become visible with the first of these, so versions are compared by sets, not by keys.
+        """
+        writers = self.rows.groupBy(KEY).agg(F.sort_array(F.collect_set("commit_id")).alias("writers"))
+        sets = writers.groupBy("writers").agg(F.count("*").alias("keys"))
+        named = sets.withColumn("set_id", F.sha2(F.col("writers").cast("string"), 256))
+        return named.select("set_id", "keys", F.explode("writers").alias("commit_id"))
+
 
 def current_bars(shown: DataFrame, *extra: Column) -> DataFrame:
     """One row per symbol and day of a version: the one from the highest commit."""

@@ -1,17 +1,19 @@
 """The commits and ref moves that a versioned table has made, and how writers agree on them.
 
-    ids/<id>/       the claim on a commit id, so that none is used twice
-    log/<number>/   one JSON line: a ref's move and, with it, any new commit
+    ids/<number>/     the claim on a commit id, so that none is used twice
+    log/<number>/     one JSON line: a ref's move and, with it, any new commit
+    folds/<number>/   a run of the log that ends at this number, as one Parquet table
 
 Of several writers only one can claim the next log number; the others look again and retry. Spark
-reads the log as a table, from which the commits and the ref log are selected.
+reads the folds and the log's short tail as a table, from which the commits and the ref log are
+selected. Numbers have no gaps, so the last one is found by bisection and nothing is ever listed.
 """
 
 import json
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.errors import CommitConflict
@@ -20,6 +22,9 @@ from quotelake.storage import Folder
 from quotelake.versioning.graph import Link
 from quotelake.versioning.history import Catalog, History, Ref
 
+# The log is folded after this many entries. It must be a power of two.
+FOLD_EVERY = 16
+
 _ENTRY_SCHEMA = (
     "seq bigint, ref_name string, kind string, commit_id bigint, moved_at timestamp_ntz, "
     "commit struct<parent_id: bigint, merge_parent_id: bigint, author: string, message: string, changes: string>"
@@ -41,11 +46,10 @@ class Journal:
     """The log under a table's folder, which continues the catalog of a `base` history."""
 
     def __init__(self, folder: Folder, base: History):
-        self._log = folder / "log"
-        self._ids = folder / "ids"
+        self._log, self._ids, self._folds = folder / "log", folder / "ids", folder / "folds"
         self._base = base
         self._latest = (0, base.catalog)
-        self._known_changes: dict[int, str] = {}
+        self._known_changes: dict[int | None, str | None] = {None: None}
 
     def catalog(self) -> Catalog:
         """The commits and refs as they are now."""
@@ -58,7 +62,7 @@ class Journal:
             if catalog.head(name) != expected:
                 raise CommitConflict(f"{name!r} is no longer at commit {expected}")
             entry = {
-                "seq": self._base_maxima.seq + length + 1,
+                "seq": self._base_seq + length + 1,
                 "ref_name": name,
                 **ref._asdict(),
                 "moved_at": utc_now().isoformat(),
@@ -67,6 +71,8 @@ class Journal:
             if self._log.claim(str(length + 1), json.dumps(entry)):
                 break
 
+        if (length + 1) % FOLD_EVERY == 0:
+            self._fold(length + 1)
         new_links = []
         if commit:
             new_links.append(Link(ref.commit_id, commit.parent_id, commit.merge_parent_id))
@@ -77,33 +83,38 @@ class Journal:
 
     def claim_commit_id(self) -> int:
         """An id above every one in use, those of failed writes included."""
-        commit_id = max([self._base_maxima.commit_id, *map(int, self._ids.names())]) + 1
-        while not self._ids.claim(str(commit_id)):
-            commit_id += 1
-        return commit_id
+        number = _last_number(self._ids) + 1
+        while not self._ids.claim(str(number)):
+            number += 1
+        return self._base_commit_id + number
 
     def changes_of(self, commit_id: int | None) -> str | None:
         """The `changes` that a commit was logged with; None if it is not in this log."""
-        if commit_id is None or commit_id <= self._base_maxima.commit_id:
-            return None
         if commit_id not in self._known_changes:
-            entries = self._entries(self._length()).where(F.col("commit_id") == commit_id)
+            entries = self._entries(_last_number(self._log)).where(F.col("commit_id") == commit_id)
             self._known_changes.update(entries.select("commit_id", "commit.changes").dropna().collect())
         return self._known_changes.get(commit_id)
 
     @cached_property
-    def _base_maxima(self) -> Row:
-        """The highest `commit_id` and `seq` that the base mentions anywhere."""
-        commits, refs = self._base.catalog.commits, self._base.catalog.refs
-        named = F.greatest("commit_id", "parent_id", "merge_parent_id")
-        ids = self._base.rows.select("commit_id").union(commits.select(named))
-        numbers = ids.unionByName(refs.select("commit_id", "seq"), allowMissingColumns=True)
-        return numbers.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in numbers.columns)).first()
+    def _base_seq(self) -> int:
+        return _highest(self._base.catalog.refs.select("seq"))
+
+    @cached_property
+    def _base_commit_id(self) -> int:
+        """The highest id that the base mentions anywhere. It is looked for once, and kept as claim 0."""
+        if not (self._ids / "0").exists():
+            catalog = self._base.catalog
+            named = catalog.commits.select(F.greatest("commit_id", "parent_id", "merge_parent_id").alias("commit_id"))
+            known = _highest(named.union(catalog.refs.select("commit_id")))
+            # Only a failed write can have a higher id, so the files' statistics rule out nearly all rows.
+            failed = self._base.rows.select("commit_id").where(F.col("commit_id") > known)
+            self._ids.claim("0", str(max(known, _highest(failed))))
+        return int(self._ids.claimed_text("0"))
 
     def _state(self) -> tuple[int, Catalog]:
         """The length of the log, and the catalog that exactly so many entries make."""
-        length, state = self._length(), self._latest
-        if length != state[0]:
+        state = self._latest
+        if (length := _last_number(self._log, state[0])) != state[0]:
             state = self._latest = (length, self._read_catalog(length))
         return state
 
@@ -117,9 +128,41 @@ class Journal:
             base.refs.union(entries.select(base.refs.columns)),
         )
 
-    def _length(self) -> int:
-        return max(map(int, self._log.names()), default=0)
-
     def _entries(self, length: int) -> DataFrame:
-        folders = [(self._log / number).uri for number in range(1, length + 1)]
-        return self._log.spark.read.json(folders, _ENTRY_SCHEMA, mode="FAILFAST")
+        """The first entries of the log. Those of a fold that is missing or unfinished are read one by one."""
+        folds, singles = [], []
+        while length:
+            if length % FOLD_EVERY == 0 and (self._folds / length / "_SUCCESS").exists():
+                folds.append((self._folds / length).uri)
+                length = _before_fold(length)
+            else:
+                singles.append((self._log / length).uri)
+                length -= 1
+        spark = self._log.spark
+        tail = spark.read.json(singles, _ENTRY_SCHEMA, mode="FAILFAST")
+        return tail.union(spark.read.schema(_ENTRY_SCHEMA).parquet(*folds)) if folds else tail
+
+    def _fold(self, length: int) -> None:
+        run = self._entries(length).where(F.col("seq") > self._base_seq + _before_fold(length))
+        run.hint("rebalance").write.parquet((self._folds / length).uri)
+
+
+def _before_fold(end: int) -> int:
+    """A fold is as long as the lowest set bit of its `end`, so a log of n entries is log n folds."""
+    return end & (end - 1)
+
+
+def _last_number(folder: Folder, at_least: int = 0) -> int:
+    """The highest of the subfolders 1, 2, 3 and so on; 0 if there is none."""
+    last, step = at_least, 1
+    while (folder / (last + step)).exists():
+        last, step = last + step, 2 * step
+    while step := step // 2:
+        if (folder / (last + step)).exists():
+            last += step
+    return last
+
+
+def _highest(numbers: DataFrame) -> int:
+    top = numbers.orderBy(F.desc(numbers.columns[0])).first()
+    return (top and top[0]) or 0

@@ -1,6 +1,7 @@
 """Publishing tested data from one branch to another."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -12,7 +13,7 @@ from quotelake.functions.measures import is_inverted
 from quotelake.operators.joins import without_keys
 from quotelake.operators.pruning import on_days_of
 from quotelake.schema import KEY
-from quotelake.storage import materialize
+from quotelake.storage import materialize, materialize_counted
 from quotelake.versioning.table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,8 @@ class Promotion:
     """What a promotion found and did.
 
     A side's own rows are those of the commits that the other side lacks. `new_rows` and
-    `failed_rows` count the source's, `conflict_keys` the keys in the own rows of both, and
-    `target_rows` all that the target shows afterwards. The `outcome` is 'promoted', 'up_to_date'
+    `failed_rows` count the source's, `conflict_keys` the keys in the own rows of both.
+    `target_head` is where the target stands afterwards. The `outcome` is 'promoted', 'up_to_date'
     or one of the `REFUSALS`.
     """
 
@@ -36,7 +37,7 @@ class Promotion:
     failed_rows: int
     conflict_keys: int
     outcome: str
-    target_rows: int
+    target_head: int | None
 
 
 def gate_verdict() -> Column:
@@ -60,7 +61,7 @@ def promote(
     """Merge `source` into `target`, unless a new row `fails` or both sides wrote one of the `keys`.
 
     By default a row fails if its low is above its high. It is all or nothing, and no row is
-    copied. A `blocked` promotion is only counted.
+    copied. Only the two sides' own commits are read. A `blocked` promotion is only counted.
     """
     catalog = table.catalog()
     source_head, target_head = catalog.head(source), catalog.head(target)
@@ -83,14 +84,14 @@ def promote(
         F.count_if("_on_both").alias("conflict_keys"),
     )
     found = counts.fillna(0).withColumn("outcome", gate_verdict()).first()
-    result = Promotion(source, target, target_rows=rows.where("_target").count(), **found.asDict())
+    result = Promotion(source, target, target_head=target_head, **found.asDict())
 
     brings_schema = result.outcome == "up_to_date" and schema_head != target_head
     if blocked:
         result = replace(result, outcome="blocked")
     elif result.outcome == "ready" or brings_schema:
-        table.merge(target, target_head, source_head, f"promote {source} to {target}")
-        result = replace(result, outcome="promoted", target_rows=result.target_rows + result.new_rows)
+        merge_id = table.merge(target, target_head, source_head, f"promote {source} to {target}")
+        result = replace(result, outcome="promoted", target_head=merge_id)
     log.log(logging.WARNING if result.outcome in REFUSALS else logging.INFO, "%s", result)
     return result
 
@@ -112,19 +113,24 @@ def stage_and_publish(
     """Stage the `bars` that `branch` lacks on `work_branch`, and publish the symbols that pass.
 
     The audit reads what was stored. All symbols without a row that `fails` reach `branch` in one
-    commit; the others stay on the work branch for repair. Returns the audit, a row per symbol.
+    commit; the others stay on the work branch for repair, which is dropped if there are none. While
+    an earlier run's work branch is still there, this run takes that name with a suffix.
+
+    Returns the audit, a row per symbol, with the branch that it is `held_on` unless it was published.
     """
-    table.fork(work_branch, branch, replace=True)
+    if table.catalog().head(work_branch) is not None:
+        work_branch = f"{work_branch}-{uuid.uuid4().hex[:8]}"
+    table.fork(work_branch, branch)
     forked_at = table.catalog().head(work_branch)
     staged = table.added_by(table.append_missing(work_branch, materialize(bars), "stage new bars"))
     failed_rows = F.count_if(is_inverted() if fails is None else fails)
-    audit = materialize(
-        staged.groupBy("symbol").agg(
-            F.count("*").alias("staged_rows"),
-            failed_rows.alias("failed_rows"),
-            (failed_rows == 0).alias("published"),
-        )
+    figures = staged.groupBy("symbol").agg(
+        F.count("*").alias("staged_rows"),
+        failed_rows.alias("failed_rows"),
+        (failed_rows == 0).alias("published"),
+        F.when(failed_rows > 0, work_branch).alias("held_on"),
     )
+    audit, held_symbols = materialize_counted(figures, ~F.col("published"))
     passed = staged.join(audit.where("NOT published"), "symbol", "left_anti")
 
     def unpublished(shown: DataFrame) -> DataFrame:
@@ -132,4 +138,6 @@ def stage_and_publish(
         return without_keys(passed, on_days_of(shown, staged), KEY) if has_moved else passed
 
     table.append(branch, unpublished, f"publish from {work_branch}")
+    if not held_symbols and table.catalog().head(work_branch) is not None:
+        table.delete_ref(work_branch)
     return audit

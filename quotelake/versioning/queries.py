@@ -14,16 +14,19 @@ from pyspark.sql.types import StringType
 
 from quotelake.errors import MoveRefused, QuoteLakeError, UnknownVersion
 from quotelake.operators.frames import small_frame
-from quotelake.operators.joins import without_keys
+from quotelake.operators.joins import join_lookup, without_keys
 from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.dataset import read_table
 from quotelake.sources.long_feed import final_bars, usable_deliveries
 from quotelake.storage import scratch_folder
 from quotelake.versioning import ancestry, compare, reports
 from quotelake.versioning.history import History
+from quotelake.versioning.migration import migrate
 from quotelake.versioning.promotion import promote, promote_through, stage_and_publish
+from quotelake.versioning.summary import SUMMARY_KEY, MonthlySummary
 from quotelake.versioning.table import working_table
-from quotelake.versioning.upkeep import expire, recover_failed_writes
+from quotelake.versioning.trunks import trunk_totals
+from quotelake.versioning.upkeep import StoredCopy, recover_failed_writes
 
 log = logging.getLogger(__name__)
 
@@ -165,8 +168,11 @@ def staged_promotion(
     Each tells its new, failing and conflicting rows, its `outcome` and the size of its target afterwards.
     Stages after a refusal are still counted, but 'blocked'.
     """
-    stages = promote_through(working_table(spark, sf_dir), chain)
-    rows = ((number, *astuple(stage)) for number, stage in enumerate(stages, start=1))
+    table = working_table(spark, sf_dir)
+    stages = promote_through(table, chain)
+    heads = {f"stage_{number}": stage.target_head for number, stage in enumerate(stages)}
+    sizes = table.history().flagged(**heads).agg(*map(F.count_if, heads)).first() if stages else []
+    rows = ((number + 1, *astuple(stage)[:-1], sizes[number]) for number, stage in enumerate(stages))
     return small_frame(spark, rows, _STAGE_SCHEMA)
 
 
@@ -181,7 +187,7 @@ def write_audit_publish(
     table = working_table(spark, sf_dir)
     audit = stage_and_publish(table, _feed_bars(spark, sf_dir), branch, work_branch)
     shown = table.read(branch).groupBy("symbol").agg(F.count("*").alias("main_rows"))
-    return audit.join(shown, "symbol", "left").fillna({"main_rows": 0})
+    return audit.drop("held_on").join(shown, "symbol", "left").fillna({"main_rows": 0})
 
 
 def promotion_gate_report(spark: SparkSession, sf_dir: str, target: str = "main") -> DataFrame:
@@ -273,12 +279,12 @@ def bar_provenance(spark: SparkSession, sf_dir: str, ref: str = "main") -> DataF
 def expire_unreachable_data(
     spark: SparkSession, sf_dir: str, cutoff: datetime = datetime(2025, 10, 1)
 ) -> DataFrame:
-    """Store a copy of the table without what nobody can read any more, and account for each commit id.
+    """Rid a stored copy of the table of what nobody can read any more, and account for each commit id.
 
     Rows stay if a ref shows them now ('live') or did so after `cutoff` ('retained'). Those of 'expired'
     commits and 'uncommitted' writes go.
     """
-    return expire(History.read(spark, sf_dir), cutoff, scratch_folder(spark, "cleaned").uri)
+    return StoredCopy(History.read(spark, sf_dir)).expire(cutoff)
 
 
 def failed_write_recovery(spark: SparkSession, sf_dir: str, branch: str = "main") -> DataFrame:
@@ -289,5 +295,32 @@ def failed_write_recovery(spark: SparkSession, sf_dir: str, branch: str = "main"
     return recover_failed_writes(working_table(spark, sf_dir), branch)
 
 
+def migrate_to_versioned(spark: SparkSession, sf_dir: str, branch: str = "main") -> DataFrame:
+    """Move the stored quotes into a new versioned table with a commit per past load, and return its rows.
+
+    Each has its commit, the time of that load, and the `version_no` that it first appears in. Time travel
+    then reaches back to the first load.
+    """
+    table = migrate(read_table(spark, sf_dir, "stock_prices"), "loaded_at", scratch_folder(spark, "migrated").uri, branch)
+    catalog = table.catalog()
+    numbers = trunk_totals(catalog.graph.first_sightings.withColumn("version_no", F.lit(1)), ["version_no"], catalog.graph.size())
+    versions = numbers.join(catalog.commits, "commit_id").select("commit_id", "version_no", "committed_at")
+    return join_lookup(table.read(branch), versions, ["commit_id"]).select(*versions.columns, *QUOTE_COLUMNS)
+
+
+def incremental_summary_refresh(
+    spark: SparkSession, sf_dir: str, old_ref: str = "eom_2025_07", new_ref: str = "main"
+) -> DataFrame:
+    """Store the monthly summary of one ref, refresh it to another, and return it.
+
+    Only the symbols and months that the commits gained or lost have written are redone. Each row's `action`
+    tells whether the refresh 'inserted', 'updated' or 'kept' it.
+    """
+    history, summary = History.read(spark, sf_dir), MonthlySummary(spark, scratch_folder(spark, "summary").uri)
+    summary.refresh(history, old_ref)
+    changed = summary.refresh(history, new_ref).changed_keys
+    return summary.read().join(changed, SUMMARY_KEY, "left").fillna({"action": "kept"})
+
+
 def _feed_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return final_bars(usable_deliveries(read_table(spark, sf_dir, "feed_bars")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import month_start
+from quotelake.functions.dates import is_weekday, month_start
 from quotelake.functions.measures import row_faults, turnover, without_nan
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.ordered import OrderedGroups, running_sum
@@ -66,20 +66,20 @@ def monthly_metrics_by_tag(history: History) -> DataFrame:
 def faults_by_ref(history: History) -> DataFrame:
     """The rows that each live ref shows, how many break each rule, and whether none does.
 
-    A row is checked once, however many refs show it.
+    A row is checked once, however many refs show it. `surplus_rows` are those beyond one per key,
+    whether one commit repeated them or several wrote them.
     """
-    catalog, faults = history.catalog, row_faults()
+    catalog, faults = history.catalog, row_faults() | {"weekend_rows": ~is_weekday(F.col("trade_date"))}
     per_commit = (
         without_nan(history.rows)
         .groupBy("commit_id")
         .agg(F.count("*").alias("shown_rows"), *(F.count_if(rule).alias(name) for name, rule in faults.items()))
     )
-    refs = catalog.live_refs()
-    per_ref = (
-        catalog.graph.lineages(refs)
-        .join(per_commit, "commit_id")
-        .groupBy("ref_name")
-        .agg(*(F.sum(name).alias(name) for name in ["shown_rows", *faults]))
-    )
-    counted = refs.join(per_ref, "ref_name", "left").fillna(0, ["shown_rows", *faults])
-    return counted.withColumn("passed", F.greatest(*faults) == 0)
+    refs, figures = catalog.live_refs(), ["shown_rows", *faults]
+    lineages = catalog.graph.lineages(refs)
+    rows = lineages.join(per_commit, "commit_id").groupBy("ref_name").agg(*(F.sum(name).alias(name) for name in figures))
+    sets = lineages.join(history.writer_sets(), "commit_id").drop("commit_id").distinct()
+    keys = sets.groupBy("ref_name").agg(F.sum("keys").alias("keys"))
+    counted = refs.join(rows, "ref_name", "left").join(keys, "ref_name", "left").fillna(0, [*figures, "keys"])
+    counted = counted.withColumn("surplus_rows", F.col("shown_rows") - F.col("keys")).drop("keys")
+    return counted.withColumn("passed", F.greatest("surplus_rows", *faults) == 0)

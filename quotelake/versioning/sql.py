@@ -281,11 +281,14 @@ GROUP BY ALL
 
 QUALITY_BY_REF_SQL = f"""
 WITH RECURSIVE {history}, counted AS (
-    SELECT ref_name, count(*) AS shown_rows, {rule_counts}
+    SELECT ref_name, count(*) AS shown_rows, {rule_counts},
+           count(*) FILTER (isodow(trade_date) > 5) AS weekend_rows,
+           count(*) - count(DISTINCT (symbol, trade_date)) AS surplus_rows
     FROM (SELECT * REPLACE ({nan_made_null}) FROM shown)
     GROUP BY ref_name
 )
-SELECT *, incomplete_rows + non_positive_rows + inverted_rows + out_of_range_rows + negative_volume_rows = 0 AS passed
+SELECT *, incomplete_rows + non_positive_rows + inverted_rows + out_of_range_rows + negative_volume_rows
+          + weekend_rows + surplus_rows = 0 AS passed
 FROM (SELECT ref_name, head AS commit_id, coalesce(COLUMNS('_rows$'), 0) FROM live LEFT JOIN counted USING (ref_name))
 """
 
@@ -322,3 +325,24 @@ SELECT {quote_columns}, commit_id AS failed_commit_id
 FROM versioned_prices ANTI JOIN catalog_commits USING (commit_id) ANTI JOIN on_main USING (symbol, trade_date)
 QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY commit_id DESC) = 1
 """
+
+MIGRATE_TO_VERSIONED_SQL = f"""
+SELECT dense_rank() OVER (ORDER BY loaded_at) AS commit_id, commit_id AS version_no, loaded_at AS committed_at,
+       {quote_columns}
+FROM stock_prices
+"""
+
+INCREMENTAL_SUMMARY_REFRESH_SQL = f"""
+WITH RECURSIVE {history}, summaries AS (
+    SELECT ref_name, symbol, date_trunc('month', trade_date)::DATE AS month_start,
+           struct_pack(bars := count(*), high := max(high), low := min(low), close := arg_max(close, trade_date),
+                       volume := sum(volume)::BIGINT) AS figures
+    FROM (SELECT * REPLACE ({nan_made_null}) FROM current_bars)
+    GROUP BY ALL
+)
+SELECT symbol, month_start, unnest(later.figures),
+       CASE WHEN earlier.figures IS NULL THEN 'inserted'
+            WHEN earlier.figures IS DISTINCT FROM later.figures THEN 'updated' ELSE 'kept' END AS action
+FROM (FROM summaries WHERE ref_name = 'main') later
+LEFT JOIN (FROM summaries WHERE ref_name = 'eom_2025_07') earlier USING (symbol, month_start)
+"""

@@ -26,7 +26,7 @@ from quotelake.schema import KEY, QUOTE_SCHEMA
 from quotelake.sources.conform import require_columns
 from quotelake.sources.dataset import table_schema
 from quotelake.storage import Folder, scratch_folder
-from quotelake.tables.evolution import SchemaVersion, upgrade
+from quotelake.tables.evolution import SchemaVersion, downgrade, upgrade
 from quotelake.versioning.history import BRANCH, TAG, Catalog, History, Ref
 from quotelake.versioning.journal import Journal, NewCommit
 
@@ -34,6 +34,10 @@ log = logging.getLogger(__name__)
 
 # The schema changes that a commit has seen, oldest first.
 Changes = tuple[SchemaVersion, ...]
+# The hidden entry in which the folder of a changed schema keeps them.
+_CHANGES = "_changes"
+# The entry that names the subfolder in which a migrated table has its base history.
+STORED_BASE = "base"
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,8 @@ class VersionedTable:
     """A table with branches and tags, in a folder on HDFS or any file system with atomic rename.
 
     It starts empty, or continues a `base` history, which is read where it lies and never copied.
-    Every handle on one folder must be given the same `base` and the same first `schema`.
+    Every handle on one folder must be given the same `base` and the same first `schema`. A migrated
+    table has its base in its own folder.
     """
 
     def __init__(
@@ -62,7 +67,7 @@ class VersionedTable:
         self.spark = spark
         self._folder = Folder(spark, location)
         self._first_version = SchemaVersion(schema)
-        self._base = base or _empty_history(spark, schema)
+        self._base = base or _stored_base(self._folder) or _empty_history(spark, schema)
         self._journal = Journal(self._folder, self._base)
 
     def catalog(self) -> Catalog:
@@ -70,17 +75,20 @@ class VersionedTable:
         return self._journal.catalog()
 
     def history(self, head: int | None = None) -> History:
-        """All versions, in the schema of the commit `head`. Rows in other schemas are left out."""
-        catalog, changes = self.catalog(), self.schema_changes(head)
-        parts = [upgrade(self._base.rows, changes, keep=["commit_id"])]
-        for seen in range(len(changes) + 1):
-            folder = self._rows_folder(changes[:seen])
-            if folder.exists():
-                schema = _with_commit_id(self._version(changes[:seen]).schema)
-                rows = self.spark.read.schema(schema).parquet(folder.uri)
-                parts.append(upgrade(rows, changes[seen:], keep=["commit_id"]))
+        """All rows of all versions, whichever schema they were written in, in that of the commit `head`."""
+        catalog, wanted = self.catalog(), self.schema_changes(head)
+        parts = [self._converted(self._base.rows, (), wanted)]
+        for folder in self.schema_folders():
+            changes = _decode(folder.claimed_text(_CHANGES)) if (folder / _CHANGES).exists() else ()
+            rows = self.spark.read.schema(_with_commit_id(self._version(changes).schema)).parquet(folder.uri)
+            parts.append(self._converted(rows, changes, wanted))
         return History(reduce(DataFrame.unionByName, parts), catalog)
 
+    def schema_folders(self) -> list[Folder]:
+        """A folder for each schema that has been in use, with a partition for each write."""
+        rows = self._folder / "rows"
+        return [rows / name for name in rows.names()]
+
     def read(self, ref: str) -> DataFrame:
         """What a branch or tag shows, in its own schema."""
         head = self.catalog().head(ref)
@@ -169,7 +177,7 @@ class VersionedTable:
         head = self._branch_head(branch)
         changes = self.schema_changes(head)
         changes += (self._version(changes).changed(**change),)
-        self._rows_folder(changes).make()
+        self._rows_folder(changes).claim(_CHANGES, _encode(changes))
         commit = NewCommit(message, _encode(changes), head)
         return self._commit(branch, self._journal.claim_commit_id(), commit)
 
@@ -211,6 +219,12 @@ class VersionedTable:
         self._journal.move(branch, commit.parent_id, Ref(BRANCH, commit_id), commit)
         return commit_id
 
+    def _converted(self, rows: DataFrame, changes: Changes, wanted: Changes) -> DataFrame:
+        """Undo the `changes` that are not `wanted`, then apply the wanted ones that are missing."""
+        shared = max(count for count in range(len(changes) + 1) if changes[:count] == wanted[:count])
+        undone = downgrade(rows, [self._version(changes[:shared]), *changes[shared:]], keep=["commit_id"])
+        return upgrade(undone, wanted[shared:], keep=["commit_id"])
+
     def _version(self, changes: Changes) -> SchemaVersion:
         return changes[-1] if changes else self._first_version
 
@@ -239,6 +253,12 @@ def _with_commit_id(schema: StructType) -> StructType:
     return StructType([StructField("commit_id", LongType()), *schema])
 
 
+def _stored_base(folder: Folder) -> History | None:
+    if not (folder / STORED_BASE).exists():
+        return None
+    return History.read(folder.spark, (folder / folder.claimed_text(STORED_BASE)).uri)
+
+
 def _empty_history(spark: SparkSession, schema: StructType) -> History:
     commits = small_frame(spark, [], table_schema("catalog_commits"))
     refs = small_frame(spark, [], table_schema("catalog_refs"))

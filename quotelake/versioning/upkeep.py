@@ -1,6 +1,8 @@
 """Cleaning up after crashed writers and abandoned versions."""
 
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +10,14 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import timestamp_literal
 from quotelake.operators.ordered import following
 from quotelake.schema import KEY
-from quotelake.sources.dataset import table_uri
 from quotelake.storage import materialize
+from quotelake.tables.catalog import store_in_scratch
 from quotelake.versioning.history import Catalog, History, current_bars
 from quotelake.versioning.table import VersionedTable
 
+_IS_UNREACHABLE = "state IN ('expired', 'uncommitted')"
+_PARTITIONS_PER_STATEMENT = 500
+
 
 def commit_states(catalog: Catalog, cutoff: datetime) -> DataFrame:
     """Each commit's `state`, the first that applies.
@@ -32,31 +37,52 @@ def commit_states(catalog: Catalog, cutoff: datetime) -> DataFrame:
     )
 
 
-def expire(history: History, cutoff: datetime, destination: str) -> DataFrame:
-    """Store a copy of the table from which failed writes and expired commits are removed.
+def storage_states(history: History, cutoff: datetime) -> DataFrame:
+    """(commit_id, state, rows) for every commit, and for every 'uncommitted' write that left rows."""
+    states = commit_states(history.catalog, cutoff).join(history.commit_sizes(), "commit_id", "full")
+    return states.fillna({"state": "uncommitted", "rows": 0})
+
+
+class StoredCopy:
+    """A history whose rows are copied into a scratch table, with a partition per commit."""
+
+    def __init__(self, history: History):
+        self._table = store_in_scratch(history.rows, "versions", ("commit_id",))
+        self._catalog = history.catalog
+
+    def history(self) -> History:
+        return History(self._table.read(), self._catalog)
+
+    def expire(self, cutoff: datetime) -> DataFrame:
+        """Drop the partitions of failed writes and expired commits. No other file is touched.
+
+        Live refs and time travel since `cutoff` read the same afterwards, and expired commits are
+        unknown. Returns each id's state and its rows before and after.
+        """
+        states = materialize(storage_states(self.history(), cutoff))
+        for some in batched(_unreachable_ids(states), _PARTITIONS_PER_STATEMENT):
+            partitions = ", ".join(f"PARTITION (commit_id = '{commit_id}')" for commit_id in some)
+            self._table.spark.sql(f"ALTER TABLE {self._table.name} DROP {partitions}")
+        remaining = self._catalog.commits.join(states.where(_IS_UNREACHABLE), "commit_id", "left_anti")
+        self._catalog = Catalog(remaining, self._catalog.refs)
+        after = self.history().commit_sizes().toDF("commit_id", "rows_after")
+        return states.withColumnRenamed("rows", "rows_before").join(after, "commit_id", "left").fillna({"rows_after": 0})
 
-    `destination` must be new and becomes a dataset folder, with the rows, the remaining commits
-    and the ref log. Live refs and time travel since `cutoff` read the same from it. The input is
-    not touched: retire it once readers have moved. Returns each id's state and its rows before
-    and after, the latter counted in the copy.
+
+def unreachable_folders(table: VersionedTable, cutoff: datetime) -> Iterator[str]:
+    """The folders of a table's failed writes and expired commits, in all its schemas.
+
+    They are left for the table's owner to delete, while no writer is at work: a running write looks
+    like a failed one.
     """
-    catalog = history.catalog
-    states = materialize(commit_states(catalog, cutoff))
-    kept = states.where("state != 'expired'")
-    copies = {
-        "versioned_prices": history.rows.join(kept, "commit_id", "left_semi"),
-        "catalog_commits": catalog.commits.join(kept, "commit_id", "left_semi"),
-        "catalog_refs": catalog.refs,
-    }
-    for name, rows in copies.items():
-        rows.write.parquet(table_uri(destination, name))
-
-    cleaned = History.read(history.rows.sparkSession, destination)
-    return (
-        states.join(history.commit_sizes().toDF("commit_id", "rows_before"), "commit_id", "full")
-        .join(cleaned.commit_sizes().toDF("commit_id", "rows_after"), "commit_id", "left")
-        .fillna({"state": "uncommitted", "rows_before": 0, "rows_after": 0})
-    )
+    schemas = table.schema_folders()
+    for commit_id in _unreachable_ids(storage_states(table.history(), cutoff)):
+        partitions = (schema / f"commit_id={commit_id}" for schema in schemas)
+        yield from (partition.uri for partition in partitions if partition.exists())
+
+
+def _unreachable_ids(states: DataFrame) -> Iterator[int]:
+    return (row.commit_id for row in states.where(f"{_IS_UNREACHABLE} AND rows > 0").toLocalIterator())
 
 
 def recover_failed_writes(table: VersionedTable, branch: str) -> DataFrame:

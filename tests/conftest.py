@@ -8,6 +8,7 @@ import pytest
 
 from quotelake.session import build_session
 from tests.awkward import write_dataset
+from tests.worked import write_history
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -59,6 +60,11 @@ def empty_data(tmp_path_factory, small_data):
     return write_dataset(tmp_path_factory.mktemp("empty"), Path(small_data), seed=None)
 
 
+@pytest.fixture(scope="session")
+def worked_history(spark, tmp_path_factory):
+    return write_history(tmp_path_factory.mktemp("worked"))
+
+
 @pytest.fixture
 def table_name():
     """The name of a table that does not exist, in a database that does not either."""

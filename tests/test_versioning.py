@@ -1,25 +1,33 @@
-from datetime import datetime
+import random
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quotelake.errors import CommitConflict, MoveRefused, SchemaMismatch, UnknownVersion
+from quotelake.errors import CommitConflict, MoveRefused, QuoteLakeError, SchemaMismatch, UnknownVersion
 from quotelake.functions.dates import utc_now
+from quotelake.jobs import all_jobs
 from quotelake.operators.frames import small_frame
 from quotelake.sources.dataset import table_schema
-from quotelake.versioning import history, queries, sql
-from quotelake.versioning.ancestry import merge_bases
+from quotelake.storage import Folder
+from quotelake.versioning import history, journal, queries, sql
+from quotelake.versioning.ancestry import lineage_totals, merge_bases
+from quotelake.versioning.compare import promotion_gates
 from quotelake.versioning.graph import commit_graph
 from quotelake.versioning.history import Catalog, History
+from quotelake.versioning.migration import migrate
 from quotelake.versioning.promotion import promote, promote_through, stage_and_publish
+from quotelake.versioning.summary import MonthlySummary
 from quotelake.versioning.table import VersionedTable
-from quotelake.versioning.upkeep import expire, recover_failed_writes
-from tests.building import TUESDAY, bar, frame, quotes, values
+from quotelake.versioning.upkeep import StoredCopy, recover_failed_writes, unreachable_folders
+from tests.building import NOON, TUESDAY, bar, frame, quotes, values
 from tests.comparing import assert_matches_sql
 
 INVERTED = {"low": 2.0, "high": 1.0}
+ON_THE_AWKWARD_GRAPH = {"rollback_branch", "commit_lineage_totals", "branch_merge_bases", "ref_move_audit"}
 
 
 @pytest.fixture
@@ -38,6 +46,10 @@ def symbols(table, ref):
     return values(table.read(ref), "symbol")
 
 
+def crash(*_, **__):
+    raise OSError("a made-up crash")
+
+
 def test_a_fork_copies_nothing_and_changes_no_other_branch(spark, table, tmp_path):
     table.fork("dev", "main")
     assert len(list(tmp_path.rglob("*.parquet"))) == 1
@@ -95,9 +107,6 @@ def test_an_empty_batch_makes_no_commit(spark, table):
 
 
 def test_a_write_that_stops_half_way_is_invisible_and_can_be_recovered_once(table, monkeypatch):
-    def crash(*_, **__):
-        raise OSError("a made-up crash")
-
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(VersionedTable, "_commit", crash)
         add(table, "main", "LOST")
@@ -180,9 +189,14 @@ def test_a_schema_change_stays_on_its_branch_until_it_is_promoted(table):
 
 def test_a_symbol_with_one_failing_bar_is_held_back_whole(spark, table):
     bars = quotes(spark, bar("BASE"), bar("GOOD"), bar("BAD"), bar("BAD", TUESDAY, **INVERTED))
-    assert values(stage_and_publish(table, bars, "main", "audit")) == [("BAD", 2, 1, False), ("GOOD", 1, 0, True)]
-    assert values(stage_and_publish(table, bars, "main", "audit")) == [("BAD", 2, 1, False)]
-    assert (symbols(table, "main"), symbols(table, "audit")) == (["BASE", "GOOD"], ["BAD", "BAD", "BASE", "GOOD"])
+    audit = values(stage_and_publish(table, bars, "main", "audit"))
+    assert audit == [("BAD", 2, 1, False, "audit"), ("GOOD", 1, 0, True, None)]
+    ((*again, held_on),) = values(stage_and_publish(table, bars, "main", "audit"))
+    assert again == ["BAD", 2, 1, False]
+    stage_and_publish(table, quotes(spark, bar("LATER")), "main", "audit")
+    assert values(table.catalog().live_refs(), "ref_name") == ["audit", held_on, "main"]
+    assert symbols(table, "main") == ["BASE", "GOOD", "LATER"]
+    assert symbols(table, "audit") == ["BAD", "BAD", "BASE", "GOOD"]
 
 
 def test_a_bar_that_reaches_the_branch_during_the_audit_is_not_published_again(spark, table, monkeypatch):
@@ -197,16 +211,106 @@ def test_a_bar_that_reaches_the_branch_during_the_audit_is_not_published_again(s
     assert symbols(table, "main") == ["BASE", "BOTH", "OURS"]
 
 
-def test_live_refs_show_the_same_after_expiry(spark, small_data, tmp_path):
-    before = History.read(spark, small_data)
-    expire(before, datetime(2025, 10, 1), str(tmp_path))
-    after = History.read(spark, str(tmp_path))
-    assert after.rows.count() < before.rows.count()
-    for ref in ("main", "dev", "train_v1", "eom_2025_07"):
-        assert after.at_ref(ref).count() == before.at_ref(ref).count() > 0
+def test_expiry_and_the_gates_see_a_branch_with_another_schema(spark, table):
+    table.fork("dev", "main")
+    table.alter("dev", "rename", rename={"low": "bottom"}, drop=["open"])
+    renamed = quotes(spark, bar("NEW", **INVERTED)).withColumnRenamed("low", "bottom")
+    kept, given_up = (table.append("dev", renamed, "load").commit_id for _ in range(2))
+    table.rollback("dev", kept)
+    assert values(promotion_gates(table.history(), "main")) == [("dev", 1, 1, 0, "failed_check")]
+    assert [folder.rpartition("=")[2] for folder in unreachable_folders(table, utc_now())] == [str(given_up)]
+
+    copy = StoredCopy(table.history())
+    files = set(copy.history().rows.inputFiles())
+    assert values(copy.expire(utc_now())) == [(1, "live", 1, 1), (2, "live", 0, 0), (3, "live", 1, 1), (4, "expired", 1, 0)]
+    assert values(copy.history().at_ref("dev"), "symbol", "low") == [("BASE", None), ("NEW", 2.0)]
+    assert {file for file in files if Folder(spark, file).exists()} == {file for file in files if "commit_id=4" not in file}
+
+
+def test_a_migration_is_completed_once_and_gives_a_table_that_goes_on(spark, tmp_path, monkeypatch):
+    later, location = NOON + timedelta(1), str(tmp_path)
+    source = quotes(spark, bar("A"), bar("A"), bar("B", loaded_at=later))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "claim", crash)
+        migrate(source, "loaded_at", location)
+    assert symbols(VersionedTable(spark, location), "main") == []
+    assert add(migrate(source, "loaded_at", location), "main", "C") == 3
+    table = migrate(source, "loaded_at", location)
+    assert symbols(table, "main") == ["A", "A", "B", "C"]
+    assert values(table.history().at_time("main", later - timedelta(seconds=1)), "symbol") == ["A", "A"]
+    with pytest.raises(QuoteLakeError, match="differ"):
+        migrate(source.distinct(), "loaded_at", location)
+
+
+def test_a_summary_loses_what_a_half_finished_refresh_and_a_rollback_left(spark, table, tmp_path, monkeypatch):
+    summary = MonthlySummary(spark, str(tmp_path / "summary"))
+    add(table, "main", "GONE")
+    summary.refresh(table.history(), "main")
+    add(table, "main", "HALF")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(summary, "_log_refresh", crash)
+        summary.refresh(table.history(), "main")
+    assert values(summary.read(), "symbol") == ["BASE", "GONE"]
+    table.rollback("main", 1)
+    add(table, "main", "BASE", close=2.0)
+    assert summary.refresh(table.history(), "main").counts == {"inserted": 0, "updated": 1, "removed": 1}
+    assert values(summary.read(), "symbol", "bars", "close") == [("BASE", 1, 2.0)]
+
+
+def test_moving_a_ref_reads_no_rows(spark, small_data, tmp_path):
+    base = History.read(spark, small_data)
+    unreadable = base.rows.where(F.raise_error("the rows were read").isNull())
+    table = VersionedTable(spark, str(tmp_path), base=History(unreadable, base.catalog))
+    table.fork("copy", "main")
+    table.rollback("copy", base.catalog.head("eom_2025_08"))
+    assert table.catalog().head("copy") == base.catalog.head("eom_2025_08")
+
+
+def test_a_long_log_is_read_from_a_few_folds_even_if_one_was_never_finished(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "FOLD_EVERY", 4)
+    for number in range(2, 30):
+        table.fork("dev", "main", replace=True)
+        if number == 8:
+            (tmp_path / "folds" / "8" / "_SUCCESS").unlink()
+    reopened = VersionedTable(spark, str(tmp_path))
+    assert add(reopened, "dev", "NEW") == 2
+    assert values(reopened.catalog().refs, "seq") == list(range(1, 31))
+    assert len(reopened.catalog().refs.inputFiles()) == 5
+
+
+@pytest.mark.parametrize("max_loaded", [0, 1000])
+def test_a_history_of_many_merges_takes_two_sightings_per_commit_at_most(spark, monkeypatch, max_loaded):
+    monkeypatch.setattr(history, "commit_graph", partial(commit_graph, max_loaded=max_loaded))
+    chance, links = random.Random(0), [(0, None, None)]
+    for merge in range(4, 200, 4):
+        fork = chance.randrange(0, merge, 4)
+        links += [(merge - 3, fork, None), (merge - 2, merge - 3, None), (merge - 1, merge - 2, None)]
+        links.append((merge, merge - 4, merge - 1))
+    lineages = {None: set()}
+    for commit_id, parent, merge_parent in links:
+        lineages[commit_id] = {commit_id} | lineages[parent] | lineages[merge_parent]
+    commits = small_frame(spark, links, "commit_id bigint, parent_id bigint, merge_parent_id bigint")
+    rows = commits.select("commit_id", (F.col("commit_id") % 70).alias("symbol"), F.lit(TUESDAY).alias("trade_date"))
+    catalog = Catalog(commits, frame(spark, table_schema("catalog_refs")))
+    expected = [(head, len(seen), len({commit_id % 70 for commit_id in seen})) for head, seen in lineages.items() if seen]
+    assert values(lineage_totals(History(rows, catalog)), "commit_id", "visible_rows", "visible_keys") == expected
+    assert catalog.graph.first_sightings.count() < 2 * len(links)
+
+
+@pytest.fixture(scope="module")
+def comparisons_by_joins(request, spark, awkward_data, worked_history):
+    """The selected jobs' comparisons, run side by side, with no commit graph small enough to load."""
+
+    def compare(name):
+        folder = awkward_data if name in ON_THE_AWKWARD_GRAPH else worked_history
+        assert_matches_sql(getattr(queries, name)(spark, folder), folder, getattr(sql, f"{name.upper()}_SQL"))
+
+    tests = (test for test in request.session.items if "comparisons_by_joins" in test.fixturenames)
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(4) as pool:
+        patched.setattr(history, "commit_graph", partial(commit_graph, max_loaded=0))
+        return {name: pool.submit(compare, name) for name in (test.callspec.params["name"] for test in tests)}
 
 
-@pytest.mark.parametrize("name", ["rollback_branch", "commit_lineage_totals", "branch_merge_bases"])
-def test_a_graph_too_large_to_load_gives_the_same_answers(spark, awkward_data, monkeypatch, name):
-    monkeypatch.setattr(history, "commit_graph", partial(commit_graph, max_loaded=0))
-    assert_matches_sql(getattr(queries, name)(spark, awkward_data), awkward_data, getattr(sql, f"{name.upper()}_SQL"))
+@pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if job.__module__ == queries.__name__])
+def test_a_graph_too_large_to_load_gives_the_same_answers(comparisons_by_joins, name):
+    comparisons_by_joins[name].result()
