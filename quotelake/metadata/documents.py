@@ -18,18 +18,16 @@ from quotelake.functions.variants import (
     parse_document,
     string_member,
 )
-from quotelake.operators.frames import small_frame
 from quotelake.operators.latest import first_per_key
 
 
 def read_documents(spark: SparkSession, pattern: str) -> DataFrame:
-    """Each file that matches a path pattern, whole. Text that is no UTF-8 gives a null body."""
-    files = spark.read.format("binaryFile").load(pattern)
-    body = F.try_validate_utf8(F.col("content").cast("string"))
-    filled = files.select(F.input_file_name().alias("file_path"), body.alias("body"))
-    # Spark lists files of no length but does not scan them.
-    listed = small_frame(spark, ((path, "") for path in files.inputFiles()), filled.schema)
-    return filled.union(listed.join(filled.select("file_path"), "file_path", "left_anti"))
+    """Each file that matches a path pattern, whole. Text that is no UTF-8 gives a null body.
+
+    Spark's DataFrame readers pass over files of no length, which are just what a crashed writer leaves.
+    """
+    files = spark.createDataFrame(spark.sparkContext.binaryFiles(pattern), "file_path string, content binary")
+    return files.select("file_path", F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
 
 
 def list_members(files: DataFrame) -> DataFrame:

@@ -9,18 +9,10 @@ from quotelake.metadata.documents import list_members
 from quotelake.metadata.search import find_columns, index_tables, rank_tables
 from quotelake.metadata.snapshots import ancestry, monthly_activity, snapshots_at
 from quotelake.metadata.tables import inventory, schema_changes, version_faults
-from quotelake.operators.frames import spread
-from quotelake.sources.dataset import read_table
-from quotelake.storage import materialize
+from quotelake.operators.frames import small_frame, spread
+from quotelake.sources.dataset import read_table, table_schema
 from quotelake.tables.catalog import store_in_scratch
 
-EXAMPLE_QUESTIONS = (
-    "Where are the daily closing prices of stocks?",
-    "Which tables hold bond features for risk models?",
-    "Is there a weekly report on wheat turnover?",
-    "Do we have a history of foreign exchange quotes with bid sizes?",
-)
-
 
 def metadata_json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the top-level members of every metadata document, assuming no schema.
@@ -90,15 +82,15 @@ def lake_column_search(spark: SparkSession, sf_dir: str, term: str = "close") ->
     return find_columns(_files(spark, sf_dir), term)
 
 
-def lake_semantic_search(
-    spark: SparkSession, sf_dir: str, questions: Sequence[str] = EXAMPLE_QUESTIONS, top: int = 10
-) -> DataFrame:
-    """Find the `top` tables for each question in plain words.
+def lake_semantic_search(spark: SparkSession, sf_dir: str, questions: Sequence[str] = (), top: int = 10) -> DataFrame:
+    """Find the `top` tables for each question in plain words; by default, for those that users have asked.
 
-    Names, comments and columns are ranked by BM25. Word endings do not matter and related words count, so a
-    question about stocks finds a table of equities.
+    Names count most, then columns, comments and descriptions. Word endings do not matter and the glossary
+    translates, so a question about foreign exchange finds the tables of currencies.
     """
-    return rank_tables(materialize(index_tables(_files(spark, sf_dir))), questions, top)
+    given = small_frame(spark, enumerate(questions, 1), table_schema("search_questions"))
+    asked = given if questions else read_table(spark, sf_dir, "search_questions")
+    return rank_tables(index_tables(_files(spark, sf_dir)), asked, read_table(spark, sf_dir, "search_glossary"), top)
 
 
 def _files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,46 +1,21 @@
 """Data discovery: finding columns by a term, and tables by a question in plain words."""
 
 import string
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.variants import string_member
 from quotelake.metadata.documents import current_documents, current_schema, schema_fields, table_schemas
-from quotelake.operators.frames import small_frame
+from quotelake.operators.joins import join_lookup
+from quotelake.storage import materialize
 
 # How much a word says about a table, by where it stands.
-PLACE_WEIGHTS = {"name": 4.0, "database": 2.0, "comment": 2.0, "columns": 1.5, "descriptions": 0.5}
-
-# Words that a question may use for one another. A stand-in counts for less than the word itself.
-RELATED_WORDS = [
-    "stock share equity",
-    "currency forex fx exchange",
-    "bond debt yield",
-    "commodity metal grain",
-    "gold silver copper metal",
-    "wheat corn grain",
-    "option derivative",
-    "fund etf",
-    "index benchmark",
-    "price quote bar close",
-    "volume turnover",
-    "history archive past",
-    "feature model training",
-    "summary report overview",
-    "previous prior prev",
-    "daily day",
-]
-RELATED_STRENGTH = 0.6
-
-STOP_WORDS = (
-    "a about all an and any are as at be by can data do does find for from has have hold holds how "
-    "i in is it of on or our show table tables that the there to we what where which with"
-)
-
-_SATURATION = 1.2
-_LENGTH_EFFECT = 0.75
+PLACE_WEIGHTS = {"name": 4.0, "database": 2.0, "comment": 0.75, "columns": 1.0, "descriptions": 0.5}
+
+# A term that the glossary supplies counts for less than a word of the question itself.
+GLOSSARY_STRENGTH = 0.8
+
 _UUID_SUFFIX = r"_[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
 
 
@@ -83,16 +58,22 @@ def find_columns(files: DataFrame, term: str) -> DataFrame:
     )
 
 
-def terms_of(text: Column) -> Column:
-    """The telling words of a text or an identifier, in lower case and without common endings."""
-    spaced = F.regexp_replace(text, r"(?<=\p{Ll})(?=\p{Lu})", " ")
-    words = F.regexp_extract_all(F.lower(spaced), F.lit(r"[\p{L}\p{M}]+"), 0)
-    telling = F.filter(words, lambda word: ~F.array_contains(F.split(F.lit(STOP_WORDS), " "), word))
-    return F.transform(telling, lambda word: F.regexp_replace(word, r"(?<=...)(ies|ing|ed|es|[esy])\z", ""))
+def words_of(text: Column) -> Column:
+    """The runs of letters and digits in a text, in lower case. A null text has none."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def stem_of(word: Column) -> Column:
+    """A word without a common ending."""
+    return F.regexp_replace(word, r"(?<=...)(ies|ing|ed|es|[esy])\z", "")
 
 
 def index_tables(files: DataFrame) -> DataFrame:
-    """(table_dir, term, weight, length): how much each term weighs in a table, and all together."""
+    """(table_dir, term, weight): how much each term says about a table.
+
+    That is the weight of the place where it stands, times its rarity in that place across the lake.
+    Only a term's best place counts, so no number of descriptions outweighs a table's name.
+    """
     document = F.col("document")
     tables = current_documents(
         files,
@@ -107,57 +88,50 @@ def index_tables(files: DataFrame) -> DataFrame:
         "descriptions": F.array_join("fields.doc", " "),
     }
     places = (
-        F.struct(text.alias("text"), F.lit(PLACE_WEIGHTS[place]).alias("weight")) for place, text in texts.items()
-    )
-    return (
-        tables.select("table_dir", F.inline(F.array(*places)))
-        .select("table_dir", "weight", F.explode(terms_of(F.col("text"))).alias("term"))
-        .groupBy("table_dir", "term")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("length", F.sum("weight").over(Window.partitionBy("table_dir")))
+        F.struct(F.lit(place).alias("place"), text.alias("text"), F.lit(PLACE_WEIGHTS[place]).alias("weight"))
+        for place, text in texts.items()
     )
+    words = words_of(F.regexp_replace("text", r"(?<=\p{Ll})(?=\p{Lu})", " "))
+    terms = F.explode(F.array_distinct(F.transform(words, stem_of))).alias("term")
+    uses = materialize(tables.select("table_dir", F.inline(F.array(*places))).select("table_dir", "place", "weight", terms))
+    lake_size = uses.select("table_dir").distinct().count()
+    rarities = uses.groupBy("place", "term").agg(F.log1p(lake_size / F.count("*")).alias("rarity"))
+    weighed = join_lookup(uses, rarities, ["place", "term"])
+    return weighed.groupBy("table_dir", "term").agg(F.max(F.col("weight") * F.col("rarity")).alias("weight"))
 
 
-def rank_tables(index: DataFrame, questions: Sequence[str], top: int = 10) -> DataFrame:
-    """The `top` tables for each question, by BM25 over the index, with the words they answer.
+def rank_tables(index: DataFrame, questions: DataFrame, glossary: DataFrame, top: int = 10) -> DataFrame:
+    """The `top` tables for each of the `questions` of (question_id, question), with the terms they match.
 
-    Each word of a question scores once per table, through itself or its best stand-in.
+    The `glossary` of (phrase, meaning) gives the lake's words for those of its users. A phrase without
+    a meaning is filler. A question that matches nothing has no row.
     """
-    tables, total_length = index.agg(F.count_distinct("table_dir"), F.sum("weight")).first()
-    mean_length = total_length / tables if tables else 1.0
-    wanted = _question_terms(index.sparkSession, questions)
-    spread = index.join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("tables"))
-
-    rarity = F.log1p((tables - F.col("tables") + 0.5) / (F.col("tables") + 0.5))
-    damping = _SATURATION * (1 - _LENGTH_EFFECT + _LENGTH_EFFECT * F.col("length") / mean_length)
-    presence = F.col("weight") * (_SATURATION + 1) / (F.col("weight") + damping)
-    place = F.row_number().over(Window.partitionBy("question").orderBy(F.desc("score"), "table_dir"))
+    place = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("score"), "table_dir"))
     return (
-        # This side has a few rows per word of the questions, however large the lake is.
-        index.join(F.broadcast(wanted.join(spread, "term")), "term")
-        .groupBy("question", "table_dir", "word")
-        .agg(F.max(F.col("strength") * rarity * presence).alias("score"))
-        .groupBy("question", "table_dir")
+        index.join(_question_terms(questions, glossary), "term")
+        .groupBy("question_id", "question", "table_dir")
         .agg(
-            F.round(F.sum("score"), 6).alias("score"),
+            F.round(F.sum(F.col("strength") * F.col("weight")), 6).alias("score"),
             F.array_join(F.sort_array(F.collect_list("word")), ",").alias("matched_words"),
         )
-        .select("question", place.alias("place"), "table_dir", "score", "matched_words")
+        .select("question_id", "question", place.alias("place"), "table_dir", "score", "matched_words")
         .where(F.col("place") <= top)
     )
 
 
-def _question_terms(spark: SparkSession, questions: Sequence[str]) -> DataFrame:
-    """(question, word, term, strength): the terms by which each word of a question is answered."""
-    own = F.col("own")
-    groups = F.transform(F.lit(RELATED_WORDS), terms_of)
-    related = F.flatten(F.filter(groups, lambda group: F.array_contains(group, own)))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("question"), F.lit(r"[\p{L}\p{M}]+"), 0))
-    return (
-        small_frame(spark, ((question,) for question in set(questions)), "question string")
-        .withColumn("word", F.explode(words))
-        .withColumn("own", F.explode(terms_of(F.col("word"))))
-        .withColumn("term", F.explode(F.array_union(F.array(own), related)))
-        .withColumn("strength", F.when(F.col("term") == own, 1.0).otherwise(RELATED_STRENGTH))
-        .drop("own")
+def _question_terms(questions: DataFrame, glossary: DataFrame) -> DataFrame:
+    """(question_id, question, term, word, strength): own words and the meanings of phrases, less filler."""
+
+    def spaced(words: str) -> Column:
+        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+    entries = glossary.select(*(words_of(F.col(name)).alias(name) for name in ("phrase", "meaning")))
+    asked = questions.select("question_id", "question", words_of(F.col("question")).alias("words"))
+    own = asked.withColumn("word", F.explode(F.array_distinct("words"))).withColumn("strength", F.lit(1.0))
+    applying = own.join(entries, F.col("word") == F.get("phrase", 0)).where(spaced("words").contains(spaced("phrase")))
+    meant = applying.withColumn("word", F.explode("meaning")).withColumn("strength", F.lit(GLOSSARY_STRENGTH))
+    filler = entries.where(F.size("meaning") == 0).select(F.explode("phrase").alias("word"))
+    telling = own.union(meant.select(own.columns)).join(filler, "word", "left_anti")
+    return telling.groupBy("question_id", "question", stem_of(F.col("word")).alias("term")).agg(
+        F.min("word").alias("word"), F.max("strength").alias("strength")
     )

@@ -1,6 +1,7 @@
 """The documents in here, the broken ones included, are made up for the tests."""
 
 import json
+import re
 
 import pytest
 
@@ -10,7 +11,6 @@ from quotelake.metadata.search import find_columns, index_tables, rank_tables
 from quotelake.metadata.snapshots import ancestry
 from quotelake.operators.frames import small_frame
 from quotelake.sources.dataset import read_table
-from quotelake.storage import materialize
 from tests.building import values
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
@@ -82,19 +82,43 @@ def test_questions_find_their_table_by_meaning(spark):
         equity_bars=described("symbol", "adjClose", comment="End of day figures"),
         fx_rates=described("pair", "bid_size"),
         wheat_weekly=described("turnover"),
-        staff=described("name"),
+        staff=described("name", comment="The people of the firm"),
+        sp100=described("level"),
+        sp500=described("level"),
     )
+    entries = [("stocks", "equity"), ("foreign exchange", "fx"), ("exchange foreign", "staff"), ("grain", "wheat"), ("of the", None)]
     answers = {
         "Where are the closing prices of stocks?": "db/equity_bars",
-        "currencies with bid sizes": "db/fx_rates",
+        "FOREIGN\u00a0exchange": "db/fx_rates",
         "grain volume": "db/wheat_weekly",
+        "levels of the SP500": "db/sp500",
     }
-    ranked = rank_tables(materialize(index_tables(files)), [*answers, "penguins"], top=1)
+    questions = small_frame(spark, enumerate([*answers, "the penguins", None]), "question_id bigint, question string")
+    ranked = rank_tables(index_tables(files), questions, small_frame(spark, entries, "phrase string, meaning string"), top=1)
     assert dict(values(ranked, "question", "table_dir")) == answers
 
 
-def test_the_lakes_tables_are_ranked_by_falling_score(spark, medium_data):
-    ranked = values(queries.lake_semantic_search(spark, medium_data, ["daily stock prices"], top=5), "place", "score")
-    places, scores = zip(*ranked)
-    assert places == (1, 2, 3, 4, 5)
-    assert list(scores) == sorted(scores, reverse=True)
+def test_judged_questions_get_only_right_tables_in_their_first_places(spark, large_data):
+    judged = {
+        "Where are the daily stock prices?": "/stock_prices_",
+        "Where are the daily closing prices of stocks?": "/stock_(prices|closes)_",
+        "Do we have a history of foreign exchange quotes with bid sizes?": "/currency_(history|prices)_",
+        "Which tables hold bond features for risk models?": "/bond_features_",
+        "derivatives key figures": "/option_summary_",
+        "Do we have any research data on unit trusts?": "^research/fund_",
+        "candles for government debt": "/bond_bars_",
+        "past values of wheat": "/grain_history_",
+        "index model inputs": "/index_features_",
+        "show me Aktien and the traded value": "/stock_",
+    }
+    ranked = values(queries.lake_semantic_search(spark, large_data, list(judged), top=3), "question", "table_dir")
+    assert len(ranked) == 3 * len(judged)
+    assert [(question, table) for question, table in ranked if not re.search(judged[question], table)] == []
+
+
+def test_the_users_questions_are_ranked_by_falling_score(spark, medium_data):
+    ranked = queries.lake_semantic_search(spark, medium_data, top=5).toPandas().sort_values("place").groupby("question_id")
+    assert len(ranked) > 50
+    for _, answers in ranked:
+        assert list(answers["place"]) == [1, 2, 3, 4, 5][: len(answers)]
+        assert answers["score"].is_monotonic_decreasing
