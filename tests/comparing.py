@@ -26,9 +26,13 @@ def sql_result(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, expect_rows: bool = True) -> None:
+    """Same columns, types and rows, in any order. Doubles may differ in their last digits.
+
+    A comparison of no rows with no rows proves little, so a test must say that it means one.
+    """
     actual, expected = result.toArrow(), sql_result(data_dir, sql)
+    assert (expected.num_rows > 0) == expect_rows
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

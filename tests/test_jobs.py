@@ -28,13 +28,17 @@ WITHOUT_SQL = {
     "volume_forecast_model",
 }
 
+# The awkward rows give these nothing to return.
+ON_REALISTIC_ROWS = {"duplicate_landed_files", "merge_conflict_keys", "tagged_feature_table"}
+
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_data):
+def comparisons(request, spark, awkward_data, medium_data):
     """The selected jobs' comparisons, run side by side: on small tables one leaves most cores idle."""
 
     def compare(name):
-        assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, statement(name))
+        folder = medium_data if name in ON_REALISTIC_ROWS else awkward_data
+        assert_matches_sql(JOBS[name](spark, folder), folder, statement(name))
 
     names = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
@@ -55,7 +59,7 @@ def test_job_matches_its_statement_on_awkward_rows(comparisons, name):
         "branch_merge_bases",
         "promote_branch",
         "metrics_by_tag",
-        "duplicate_landed_files",
+        "incremental_summary_refresh",
     ],
 )
 def test_job_matches_its_statement_on_a_realistic_lake(spark, small_data, name):
@@ -64,4 +68,4 @@ def test_job_matches_its_statement_on_a_realistic_lake(spark, small_data, name):
 
 @pytest.mark.parametrize("name", ["daily_ingest", "branch_isolation", "compact_quote_table", "stream_upsert_bars"])
 def test_writing_job_accepts_empty_tables(spark, empty_data, name):
-    assert_matches_sql(JOBS[name](spark, empty_data), empty_data, statement(name))
+    assert_matches_sql(JOBS[name](spark, empty_data), empty_data, statement(name), expect_rows=False)
