@@ -5,6 +5,8 @@ but the last return documents with the columns that they were given, whatever th
 accepts an empty table, null or repeated ids, and null, empty or very long texts.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from quotelake.llm.simhash import drop_near_duplicates
 from quotelake.llm.tokens import token_pieces
 from quotelake.operators.frames import spread
 from quotelake.sources.dataset import read_as_written
-from quotelake.storage import materialize, release
+from quotelake.storage import materialize_result, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +75,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to shared scratch space as Parquet and read back."""
     docs = spread(read_as_written(spark, sf_dir, "documents"), "doc_id")
     for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_result(partial(stage, spark, docs, sf_dir))
         release(previous)
     return docs

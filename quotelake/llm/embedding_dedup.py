@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.binding import let
 from quotelake.llm.buffers import merge_sets
-from quotelake.llm.components import connected_components, relabelled, with_first_member
+from quotelake.llm.groups import with_first_member
 from quotelake.llm.ranking import divided, with_position
+from quotelake.operators.components import connected_components, relabelled
 from quotelake.operators.joins import join_lookup
 from quotelake.storage import materialize, materialize_counted, release
 

@@ -9,9 +9,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.components import connected_components, with_first_member
 from quotelake.llm.documents import boxed, document_key, per_text
 from quotelake.llm.gray_index import near_links
+from quotelake.llm.groups import with_first_member
+from quotelake.operators.components import connected_components
 from quotelake.storage import materialize
 
 _SEED = 42

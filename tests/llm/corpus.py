@@ -46,18 +46,3 @@ def odd_documents(spark: SparkSession) -> DataFrame:
 def assert_columns_kept(result: DataFrame, given: DataFrame) -> None:
     assert result.dtypes == given.dtypes
     assert {tuple(row) for row in result.select(*(f"`{name}`" for name in CLASHING)).collect()} == {tuple(CLASHING)}
-
-
-def components_of(count: int, pairs) -> list[int]:
-    """The smallest index that each of `count` indexes is connected with."""
-    roots = list(range(count))
-
-    def root(index: int) -> int:
-        while roots[index] != index:
-            index = roots[index]
-        return index
-
-    for pair in pairs:
-        low, high = sorted(map(root, pair))
-        roots[high] = low
-    return [int(root(index)) for index in range(count)]

@@ -4,8 +4,7 @@ from pyspark.sql import functions as F
 from quotelake.llm import queries
 from quotelake.llm.embedding_dedup import embedding_groups
 from quotelake.operators.frames import small_frame
-from tests.building import INF, NAN, values
-from tests.llm.corpus import components_of
+from tests.building import INF, NAN, components_of, values
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 

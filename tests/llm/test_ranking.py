@@ -1,23 +1,10 @@
-import random
 from bisect import bisect_right
 
 from pyspark.sql import functions as F
 
-from quotelake.llm.components import connected_components
 from quotelake.llm.ranking import count_up_to, with_position
-from quotelake.operators.frames import small_frame
 from quotelake.session import session_with
 from tests.building import values
-from tests.llm.corpus import components_of
-
-
-def test_components_of_a_shuffled_path_a_star_and_stray_edges(spark):
-    chance = random.Random(0)
-    nodes = chance.sample(range(300), 300)
-    edges = [*zip(nodes[:60], nodes[1:61], strict=True), *((nodes[100], leaf) for leaf in nodes[100:200])]
-    edges += [tuple(chance.sample(nodes[200:], 2)) for _ in range(40)] * 2
-    found = connected_components(small_frame(spark, [*edges, (None, 1)], "a bigint, b bigint"))
-    assert values(found) == [(node, root) for node, root in enumerate(components_of(300, edges)) if node != root]
 
 
 def test_positions_have_no_gaps_when_one_key_spans_partitions(spark):

@@ -9,8 +9,8 @@ from quotelake.llm import queries
 from quotelake.llm.gray_index import gray_rank, near_links
 from quotelake.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from quotelake.operators.frames import small_frame
-from tests.building import values
-from tests.llm.corpus import assert_columns_kept, components_of, documents, odd_documents, prose
+from tests.building import components_of, values
+from tests.llm.corpus import assert_columns_kept, documents, odd_documents, prose
 
 
 def fingerprint_by_definition(text):
