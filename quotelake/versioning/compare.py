@@ -67,6 +67,7 @@ class _Branches:
     """All live branches but the main one, with the rows that each has and the main one lacks."""
 
     def __init__(self, history: History, main: str):
+        history.require_no_deletions()
         catalog = history.catalog
         live = catalog.live_refs(BRANCH).withColumnRenamed("ref_name", "branch")
         rows = without_nan(history.flagged(on_main=catalog.head(main)))

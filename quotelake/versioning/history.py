@@ -3,6 +3,9 @@
 Versioning is a way of modelling data in three plain tables. The rows are append-only and carry the
 `commit_id` that wrote them. The commits name their parents. The ref log records each move of a
 branch or tag. A version shows the rows of the commits in its lineage, so it is only a filter.
+
+Deleting adds a fourth table, of the writes that each commit has taken back. A version that has such a
+commit in its lineage leaves those rows out.
 """
 
 from __future__ import annotations
@@ -15,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.errors import UnknownVersion
+from quotelake.errors import QuoteLakeError, UnknownVersion
 from quotelake.functions.dates import timestamp_literal
+from quotelake.operators.joins import join_lookup
 from quotelake.operators.latest import first_per_key, latest_per_key
 from quotelake.operators.ordered import OrderedGroups
 from quotelake.schema import KEY
@@ -89,10 +93,14 @@ class Catalog:
 
 @dataclass(frozen=True)
 class History:
-    """The rows of all versions of a table, and the catalog that tells them apart."""
+    """The rows of all versions of a table, and the catalog that tells them apart.
+
+    In `deletions`, if there are any, `commit_id` takes back the rows of a key `written_by` a commit.
+    """
 
     rows: DataFrame
     catalog: Catalog
+    deletions: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> History:
@@ -103,7 +111,21 @@ class History:
 
     def flagged(self, **heads: int | None) -> DataFrame:
         """All rows, with a column per keyword that tells whether that commit shows the row."""
-        return self.catalog.graph.flag(self.rows, **heads)
+        rows = self.catalog.graph.flag(self.rows, **heads)
+        if self.deletions is None:
+            return rows
+        deleted = (
+            self.catalog.graph.flag(self.deletions, **heads)
+            .groupBy(F.col("written_by").alias("commit_id"), *KEY)
+            .agg(F.struct(*(F.bool_or(name).alias(name) for name in heads)).alias("_deleted"))
+        )
+        remaining = {name: F.col(name) & ~F.col("_deleted")[name].eqNullSafe(True) for name in heads}
+        return join_lookup(rows, deleted, ["commit_id", *KEY]).withColumns(remaining).drop("_deleted")
+
+    def require_no_deletions(self) -> None:
+        """For reports that add up whole commits, and so cannot tell what deletions have left of them."""
+        if self.deletions is not None and not self.deletions.join(self.catalog.commits, "commit_id").isEmpty():
+            raise QuoteLakeError("this report covers all refs at once, and needs a table without deleted rows")
 
     def shown_by(self, head: int | None) -> DataFrame:
         """The rows in a commit's lineage; none if there is no such commit."""

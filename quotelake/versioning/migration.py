@@ -39,11 +39,12 @@ def migrate(source: DataFrame, load_time: str, location: str, branch: str = "mai
 
 def _write_history(rows: DataFrame, uri: str, branch: str) -> None:
     times = rows.select("committed_at", F.lit(branch).alias("ref_name")).distinct()
-    loads = materialize(OrderedGroups.of(materialize(times), ["ref_name"], ["committed_at"]).add(commit_id=place_in_group()).rows())
+    in_order = OrderedGroups.of(materialize(times), ["ref_name"], ["committed_at"])
+    loads, number = materialize(in_order.add(commit_id=place_in_group()).rows()), F.col("commit_id")
     tables = {
         "versioned_prices": join_lookup(rows, loads, ["committed_at"]).sortWithinPartitions("commit_id"),
-        "catalog_commits": loads.withColumns({"parent_id": F.nullifzero(F.col("commit_id") - 1), "message": F.lit("migrated load")}),
-        "catalog_refs": loads.withColumns({"seq": F.col("commit_id"), "kind": F.lit(BRANCH), "moved_at": F.col("committed_at")}),
+        "catalog_commits": loads.withColumns({"parent_id": F.nullifzero(number - 1), "message": F.lit("past load")}),
+        "catalog_refs": loads.withColumns({"seq": number, "kind": F.lit(BRANCH), "moved_at": F.col("committed_at")}),
     }
     for name, table in tables.items():
         SchemaVersion(table_schema(name)).adopt(table).write.parquet(table_uri(uri, name))

@@ -28,7 +28,7 @@ class Promotion:
     A side's own rows are those of the commits that the other side lacks. `new_rows` and
     `failed_rows` count the source's, `conflict_keys` the keys in the own rows of both.
     `target_head` is where the target stands afterwards. The `outcome` is 'promoted', 'up_to_date'
-    or one of the `REFUSALS`.
+    or one of the `REFUSALS`. A deletion counts as a row of the commit that made it.
     """
 
     source_ref: str
@@ -66,15 +66,19 @@ def promote(
     catalog = table.catalog()
     source_head, target_head = catalog.head(source), catalog.head(target)
     schema_head = table.newer_schema(target_head, source_head)
-    rows = table.history(schema_head).flagged(_source=source_head, _target=target_head)
+    history = table.history(schema_head)
+    writes = history.rows.withColumn("_fails", is_inverted() if fails is None else fails)
+    if history.deletions is not None:
+        writes = writes.unionByName(history.deletions, allowMissingColumns=True)
 
-    in_source, fails = F.col("_source"), is_inverted() if fails is None else fails
+    in_source = F.col("_source")
     own_keys = (
-        rows.where("_source AND NOT _target OR _target AND NOT _source")
+        history.catalog.graph.flag(writes, _source=source_head, _target=target_head)
+        .where("_source AND NOT _target OR _target AND NOT _source")
         .groupBy(*keys)
         .agg(
             F.count_if(in_source).alias("_new"),
-            F.count_if(in_source & fails).alias("_failed"),
+            F.count_if(in_source & F.col("_fails")).alias("_failed"),
             (F.bool_or(in_source) & F.bool_or(~in_source)).alias("_on_both"),
         )
     )

@@ -23,6 +23,7 @@ from quotelake.versioning import ancestry, compare, reports
 from quotelake.versioning.history import History
 from quotelake.versioning.migration import migrate
 from quotelake.versioning.promotion import promote, promote_through, stage_and_publish
+from quotelake.versioning.repair import replace_faulty_bars
 from quotelake.versioning.summary import SUMMARY_KEY, MonthlySummary
 from quotelake.versioning.table import working_table
 from quotelake.versioning.trunks import trunk_totals
@@ -147,6 +148,21 @@ def branch_schema_change(
     return table.read(fork).drop("commit_id")
 
 
+def branch_row_delete(spark: SparkSession, sf_dir: str, branch: str = "main") -> DataFrame:
+    """Delete a branch's incomplete and inverted bars, load sound ones from the feed, and account for every row.
+
+    A row that the branch showed before is 'kept' or 'deleted', and a new one is 'reloaded'. Earlier commits
+    and other refs show what they did.
+    """
+    table = working_table(spark, sf_dir)
+    old_head = table.catalog().head(branch)
+    replace_faulty_bars(table, branch, read_table(spark, sf_dir, "feed_bars"))
+    before, after = F.col("before"), F.col("after")
+    rows = table.history(old_head).flagged(before=old_head, after=table.catalog().head(branch)).where(before | after)
+    state = F.when(~after, "deleted").when(before, "kept").otherwise("reloaded")
+    return rows.select(state.alias("state"), *QUOTE_COLUMNS)
+
+
 def promote_branch(spark: SparkSession, sf_dir: str, source: str = "dev", target: str = "main") -> DataFrame:
     """Merge `source` into `target` if it passes the checks, and return the target's rows.
 
@@ -301,9 +317,11 @@ def migrate_to_versioned(spark: SparkSession, sf_dir: str, branch: str = "main")
     Each has its commit, the time of that load, and the `version_no` that it first appears in. Time travel
     then reaches back to the first load.
     """
-    table = migrate(read_table(spark, sf_dir, "stock_prices"), "loaded_at", scratch_folder(spark, "migrated").uri, branch)
+    location = scratch_folder(spark, "migrated").uri
+    table = migrate(read_table(spark, sf_dir, "stock_prices"), "loaded_at", location, branch)
     catalog = table.catalog()
-    numbers = trunk_totals(catalog.graph.first_sightings.withColumn("version_no", F.lit(1)), ["version_no"], catalog.graph.size())
+    gains = catalog.graph.first_sightings.withColumn("version_no", F.lit(1))
+    numbers = trunk_totals(gains, ["version_no"], catalog.graph.size())
     versions = numbers.join(catalog.commits, "commit_id").select("commit_id", "version_no", "committed_at")
     return join_lookup(table.read(branch), versions, ["commit_id"]).select(*versions.columns, *QUOTE_COLUMNS)
 

@@ -45,6 +45,7 @@ def monthly_metrics_by_tag(history: History) -> DataFrame:
     Rows are shuffled by symbol before they are matched with the tags that show them, so the
     shuffle does not grow with the number of tags.
     """
+    history.require_no_deletions()
     catalog = history.catalog
     lineages = catalog.graph.lineages(catalog.live_refs(TAG).withColumnRenamed("ref_name", "tag"))
     tagged = history.rows.join(lineages, "commit_id", "left_semi")
@@ -69,6 +70,7 @@ def faults_by_ref(history: History) -> DataFrame:
     A row is checked once, however many refs show it. `surplus_rows` are those beyond one per key,
     whether one commit repeated them or several wrote them.
     """
+    history.require_no_deletions()
     catalog, faults = history.catalog, row_faults() | {"weekend_rows": ~is_weekday(F.col("trade_date"))}
     per_commit = (
         without_nan(history.rows)
@@ -77,7 +79,8 @@ def faults_by_ref(history: History) -> DataFrame:
     )
     refs, figures = catalog.live_refs(), ["shown_rows", *faults]
     lineages = catalog.graph.lineages(refs)
-    rows = lineages.join(per_commit, "commit_id").groupBy("ref_name").agg(*(F.sum(name).alias(name) for name in figures))
+    sums = (F.sum(name).alias(name) for name in figures)
+    rows = lineages.join(per_commit, "commit_id").groupBy("ref_name").agg(*sums)
     sets = lineages.join(history.writer_sets(), "commit_id").drop("commit_id").distinct()
     keys = sets.groupBy("ref_name").agg(F.sum("keys").alias("keys"))
     counted = refs.join(rows, "ref_name", "left").join(keys, "ref_name", "left").fillna(0, [*figures, "keys"])

@@ -346,3 +346,16 @@ SELECT symbol, month_start, unnest(later.figures),
 FROM (FROM summaries WHERE ref_name = 'main') later
 LEFT JOIN (FROM summaries WHERE ref_name = 'eom_2025_07') earlier USING (symbol, month_start)
 """
+
+_is_sound = f"list_count([{measure_columns}]) = 6 AND low <= high"
+
+BRANCH_ROW_DELETE_SQL = f"""
+WITH RECURSIVE {history}, {feed}, faulty AS (
+    SELECT symbol, trade_date, true AS is_faulty FROM (SELECT * REPLACE ({nan_made_null}) FROM current_bars)
+    WHERE ref_name = 'main' AND NOT ({_is_sound})
+)
+SELECT if(is_faulty, 'deleted', 'kept') AS state, {quote_columns}
+FROM on_main LEFT JOIN faulty USING (symbol, trade_date)
+UNION ALL
+SELECT 'reloaded', {quote_columns} FROM final_bars SEMI JOIN faulty USING (symbol, trade_date) WHERE {_is_sound}
+"""

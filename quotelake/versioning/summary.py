@@ -53,11 +53,14 @@ class MonthlySummary:
         rows = history.flagged(old=reflected, new=head).withColumn("month_start", month_start(F.col("trade_date")))
         unfinished = self._months.changes().where(F.col("batch_id") > finished)
         written = rows.where("old AND NOT new OR new AND NOT old").select(SUMMARY_KEY)
-        stale = materialize(written.union(unfinished.select(SUMMARY_KEY)).distinct().withColumn("period", F.col("month_start")))
+        touched = written.union(unfinished.select(SUMMARY_KEY)).distinct()
+        stale = materialize(touched.withColumn("period", F.col("month_start")))
 
-        days = stale.select("period").distinct().select(F.explode(F.sequence("period", F.last_day("period"))).alias("trade_date"))
+        each_day = F.explode(F.sequence("period", F.last_day("period"))).alias("trade_date")
+        days = stale.select("period").distinct().select(each_day)
         shown = join_lookup(on_days_of(rows.where("new"), days), stale, SUMMARY_KEY, "left_semi")
-        redone = without_nan(current_bars(shown)).groupBy(SUMMARY_KEY).agg(*rolled_up_measures()).withColumnRenamed("days", "bars")
+        rolled_up = without_nan(current_bars(shown)).groupBy(SUMMARY_KEY).agg(*rolled_up_measures())
+        redone = rolled_up.withColumnRenamed("days", "bars")
         before = self._as_of(self._months.changes_like(stale, SUMMARY_KEY), finished)
         both = stale.join(redone, SUMMARY_KEY, "left").join(
             before.select(*SUMMARY_KEY, F.struct(*_FIGURES).alias("before")), SUMMARY_KEY, "left"
@@ -87,4 +90,5 @@ class MonthlySummary:
         return refreshes.orderBy(F.desc("batch_id")).first() or (0, None)
 
     def _log_refresh(self, number: int, commit_id: int | None) -> None:
-        small_frame(self._spark, [(number, commit_id)], _REFRESH_SCHEMA).write.mode("append").parquet(self._refreshes.uri)
+        entry = small_frame(self._spark, [(number, commit_id)], _REFRESH_SCHEMA)
+        entry.write.mode("append").parquet(self._refreshes.uri)

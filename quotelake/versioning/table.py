@@ -1,8 +1,9 @@
 """Writing to a versioned table.
 
 Under the table's folder, nothing is ever changed or removed. Each write is a Parquet partition,
-`rows/<schema>/commit_id=<id>`, and the commits and refs are kept by a `Journal`. Rows are written
-first and the journal's entry last, so a write that stops half way is visible from no ref.
+`rows/<schema>/commit_id=<id>` or `deletions/commit_id=<id>`, and the commits and refs are kept by a
+`Journal`. The partition is written first and the journal's entry last, so a write that stops half way
+is visible from no ref.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from quotelake.errors import CommitConflict, MoveRefused, SchemaMismatch
 from quotelake.operators.frames import small_frame
-from quotelake.operators.joins import without_keys
+from quotelake.operators.joins import join_lookup, without_keys
 from quotelake.operators.pruning import on_days_of
 from quotelake.schema import KEY, QUOTE_SCHEMA
 from quotelake.sources.conform import require_columns
 from quotelake.sources.dataset import table_schema
-from quotelake.storage import Folder, scratch_folder
+from quotelake.storage import Folder, materialize_counted, scratch_folder
 from quotelake.tables.evolution import SchemaVersion, downgrade, upgrade
 from quotelake.versioning.history import BRANCH, TAG, Catalog, History, Ref
 from quotelake.versioning.journal import Journal, NewCommit
@@ -38,11 +39,12 @@ Changes = tuple[SchemaVersion, ...]
 _CHANGES = "_changes"
 # The entry that names the subfolder in which a migrated table has its base history.
 STORED_BASE = "base"
+_DELETION_SCHEMA = "commit_id bigint, written_by bigint, symbol string, trade_date date"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished append: its id, its number of rows, and how many tries it took."""
+    """A finished write: its id, the rows that it added or deleted, and how many tries it took."""
 
     commit_id: int
     rows: int
@@ -82,7 +84,9 @@ class VersionedTable:
             changes = _decode(folder.claimed_text(_CHANGES)) if (folder / _CHANGES).exists() else ()
             rows = self.spark.read.schema(_with_commit_id(self._version(changes).schema)).parquet(folder.uri)
             parts.append(self._converted(rows, changes, wanted))
-        return History(reduce(DataFrame.unionByName, parts), catalog)
+        folder = self._folder / "deletions"
+        deletions = self.spark.read.schema(_DELETION_SCHEMA).parquet(folder.uri) if folder.exists() else None
+        return History(reduce(DataFrame.unionByName, parts), catalog, deletions)
 
     def schema_folders(self) -> list[Folder]:
         """A folder for each schema that has been in use, with a partition for each write."""
@@ -150,20 +154,35 @@ class VersionedTable:
         `rows` may be a function of what the branch shows, such as "those it lacks". It is applied
         again whenever another writer got in first, so its condition holds when the commit lands.
         """
-        for attempt in range(1, max_attempts + 1):
-            head = self._branch_head(branch)
-            changes, commit_id = self.schema_changes(head), self._journal.claim_commit_id()
+
+        def write(head: int | None, commit_id: int) -> int:
             batch = rows(self.history(head).shown_by(head)) if callable(rows) else rows
-            written = self._write_rows(batch, commit_id, changes)
-            if not written:
-                return None
-            try:
-                self._commit(branch, commit_id, NewCommit(message, _encode(changes), head, author=author))
-            except CommitConflict as conflict:
-                log.info("%s; attempt %d is given up", conflict, attempt)
-            else:
-                return Commit(commit_id, written, attempt)
-        raise CommitConflict(f"{branch!r} was moved by others during {max_attempts} attempts")
+            return self._write_rows(batch, commit_id, self.schema_changes(head))
+
+        return self._write_and_commit(branch, write, message, author, max_attempts)
+
+    def delete(
+        self,
+        branch: str,
+        keys: Callable[[DataFrame], DataFrame],
+        message: str,
+        author: str | None = None,
+        max_attempts: int = 10,
+    ) -> Commit | None:
+        """Take all rows of some symbols and days off a branch, as one commit; none is made if there are none.
+
+        `keys` chooses them from what the branch shows. Earlier versions and other refs keep the rows.
+        """
+
+        def write(head: int | None, commit_id: int) -> int:
+            shown = self.history(head).shown_by(head)
+            doomed = join_lookup(shown, keys(shown).select(KEY).distinct(), KEY, "left_semi")
+            doomed, count = materialize_counted(doomed.select(F.col("commit_id").alias("written_by"), *KEY))
+            if count:
+                doomed.distinct().write.parquet((self._folder / "deletions" / f"commit_id={commit_id}").uri)
+            return count
+
+        return self._write_and_commit(branch, write, message, author, max_attempts)
 
     def append_missing(self, branch: str, bars: DataFrame, message: str, author: str | None = None) -> Commit | None:
         """Commit those `bars` whose symbol and day the branch does not show.
@@ -208,6 +227,21 @@ class VersionedTable:
             raise MoveRefused(f"{name!r} is a tag, and tags do not move")
         return ref and ref.commit_id
 
+    def _write_and_commit(
+        self, branch: str, write: Callable[[int | None, int], int], message: str, author: str | None, max_attempts: int
+    ) -> Commit | None:
+        """Commit what `write(head, commit_id)` stores, unless it counts no rows. It is redone after a lost race."""
+        for attempt in range(1, max_attempts + 1):
+            head, commit_id = self._branch_head(branch), self._journal.claim_commit_id()
+            if not (written := write(head, commit_id)):
+                return None
+            commit = NewCommit(message, _encode(self.schema_changes(head)), head, author=author)
+            try:
+                return Commit(self._commit(branch, commit_id, commit), written, attempt)
+            except CommitConflict as conflict:
+                log.info("%s; attempt %d is given up", conflict, attempt)
+        raise CommitConflict(f"{branch!r} was moved by others during {max_attempts} attempts")
+
     def _write_rows(self, batch: DataFrame, commit_id: int, changes: Changes) -> int:
         schema, written = self._version(changes).schema, Observation()
         require_columns(batch, *schema.names)

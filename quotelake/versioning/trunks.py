@@ -31,7 +31,8 @@ def visits_by_joins(forest: DataFrame, size: int) -> DataFrame:
     """The `visit` of each commit of a `forest` of (commit_id, parent). A walk is a path, ranked by doubling."""
 
     def event(commit_id: str, enters: bool) -> Column:
-        return F.when(F.isnotnull(commit_id), F.struct(F.col(commit_id).alias("commit_id"), F.lit(enters).alias("enters")))
+        fields = F.col(commit_id).alias("commit_id"), F.lit(enters).alias("enters")
+        return F.when(F.isnotnull(commit_id), F.struct(*fields))
 
     children = forest.where("parent IS NOT NULL")
     siblings = OrderedGroups.of(children, ["parent"], ["commit_id"], size_bound=size)
@@ -40,7 +41,8 @@ def visits_by_joins(forest: DataFrame, size: int) -> DataFrame:
     after_entering = F.coalesce(event("child", True), event("commit_id", False))
     after_leaving = F.coalesce(event("sibling", True), event("parent", False))
     steps = F.stack(F.lit(2), event("commit_id", True), after_entering, event("commit_id", False), after_leaving)
-    walks = forest.join(younger, "commit_id", "left").join(eldest, "commit_id", "left").select(steps.alias("node", "next"))
+    relatives = forest.join(younger, "commit_id", "left").join(eldest, "commit_id", "left")
+    walks = relatives.select(steps.alias("node", "next"))
     visit = F.struct(F.max("end.commit_id"), -F.max("steps"), -F.min("steps"), F.max("node.commit_id"))
     return path_ends(walks).groupBy("node.commit_id").agg(visit.cast(VISIT).alias("visit"))
 

@@ -48,10 +48,10 @@ class StoredCopy:
 
     def __init__(self, history: History):
         self._table = store_in_scratch(history.rows, "versions", ("commit_id",))
-        self._catalog = history.catalog
+        self._catalog, self._deletions = history.catalog, history.deletions
 
     def history(self) -> History:
-        return History(self._table.read(), self._catalog)
+        return History(self._table.read(), self._catalog, self._deletions)
 
     def expire(self, cutoff: datetime) -> DataFrame:
         """Drop the partitions of failed writes and expired commits. No other file is touched.
@@ -66,7 +66,8 @@ class StoredCopy:
         remaining = self._catalog.commits.join(states.where(_IS_UNREACHABLE), "commit_id", "left_anti")
         self._catalog = Catalog(remaining, self._catalog.refs)
         after = self.history().commit_sizes().toDF("commit_id", "rows_after")
-        return states.withColumnRenamed("rows", "rows_before").join(after, "commit_id", "left").fillna({"rows_after": 0})
+        counted = states.withColumnRenamed("rows", "rows_before").join(after, "commit_id", "left")
+        return counted.fillna({"rows_after": 0})
 
 
 def unreachable_folders(table: VersionedTable, cutoff: datetime) -> Iterator[str]:

@@ -20,11 +20,13 @@ from quotelake.versioning.graph import commit_graph
 from quotelake.versioning.history import Catalog, History
 from quotelake.versioning.migration import migrate
 from quotelake.versioning.promotion import promote, promote_through, stage_and_publish
+from quotelake.versioning.repair import Repair, replace_faulty_bars
 from quotelake.versioning.summary import MonthlySummary
 from quotelake.versioning.table import VersionedTable
 from quotelake.versioning.upkeep import StoredCopy, recover_failed_writes, unreachable_folders
-from tests.building import NOON, TUESDAY, bar, frame, quotes, values
+from tests.building import NOON, TUESDAY, bar, feed, frame, quotes, values
 from tests.comparing import assert_matches_sql
+from tests.worked import sound
 
 INVERTED = {"low": 2.0, "high": 1.0}
 ON_THE_AWKWARD_GRAPH = {"rollback_branch", "commit_lineage_totals", "branch_merge_bases", "ref_move_audit"}
@@ -222,9 +224,27 @@ def test_expiry_and_the_gates_see_a_branch_with_another_schema(spark, table):
 
     copy = StoredCopy(table.history())
     files = set(copy.history().rows.inputFiles())
-    assert values(copy.expire(utc_now())) == [(1, "live", 1, 1), (2, "live", 0, 0), (3, "live", 1, 1), (4, "expired", 1, 0)]
+    states = values(copy.expire(utc_now()))
+    assert states == [(1, "live", 1, 1), (2, "live", 0, 0), (3, "live", 1, 1), (4, "expired", 1, 0)]
     assert values(copy.history().at_ref("dev"), "symbol", "low") == [("BASE", None), ("NEW", 2.0)]
-    assert {file for file in files if Folder(spark, file).exists()} == {file for file in files if "commit_id=4" not in file}
+    assert all(Folder(spark, file).exists() == ("commit_id=4" not in file) for file in files)
+
+
+def test_faulty_bars_are_replaced_once_and_only_on_their_branch_until_it_is_promoted(spark, table, monkeypatch):
+    table.append("main", quotes(spark, sound("BAD"), sound("GOOD")), "sound bars")
+    old_head = add(table, "main", "BAD", **INVERTED)
+    table.fork("dev", "main")
+    offered = feed(spark, sound("BASE", price=2.0), bar("BAD"), sound("GOOD", price=2.0))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(table, "append_missing", crash)
+        replace_faulty_bars(table, "dev", offered)
+    assert [replace_faulty_bars(table, "dev", offered) for _ in range(2)] == [Repair(0, 1), Repair(0, 0)]
+    assert (table.catalog().commits.count(), symbols(table, "main")) == (5, ["BAD", "BAD", "BASE", "GOOD"])
+    assert promote(table, "dev", "main").outcome == "promoted"
+    assert values(table.read("main"), "symbol", "close") == [("BASE", 2.0), ("GOOD", 1.0)]
+    assert table.read_commit(old_head).count() == 4
+    with pytest.raises(QuoteLakeError, match="deleted rows"):
+        lineage_totals(table.history())
 
 
 def test_a_migration_is_completed_once_and_gives_a_table_that_goes_on(spark, tmp_path, monkeypatch):
@@ -292,7 +312,7 @@ def test_a_history_of_many_merges_takes_two_sightings_per_commit_at_most(spark,
     commits = small_frame(spark, links, "commit_id bigint, parent_id bigint, merge_parent_id bigint")
     rows = commits.select("commit_id", (F.col("commit_id") % 70).alias("symbol"), F.lit(TUESDAY).alias("trade_date"))
     catalog = Catalog(commits, frame(spark, table_schema("catalog_refs")))
-    expected = [(head, len(seen), len({commit_id % 70 for commit_id in seen})) for head, seen in lineages.items() if seen]
+    expected = [(head, len(seen), len({number % 70 for number in seen})) for head, seen in lineages.items() if seen]
     assert values(lineage_totals(History(rows, catalog)), "commit_id", "visible_rows", "visible_keys") == expected
     assert catalog.graph.first_sightings.count() < 2 * len(links)
 
