@@ -75,7 +75,8 @@ def settle_in_order(candidates: DataFrame, max_tickers: int = MAX_GROUP_ROWS) ->
 
 def _in_independent_queues(candidates: DataFrame, queues: int) -> DataFrame:
     """Deal each day's requests into so many queues, keeping together all that fetched tickers connect."""
-    fetchers = candidates.withColumn("symbol", F.explode("fetched")).groupBy(KEY).agg(F.min("request_id").alias("fetcher"))
+    fetched = candidates.withColumn("symbol", F.explode("fetched"))
+    fetchers = fetched.groupBy(KEY).agg(F.min("request_id").alias("fetcher"))
     asks = candidates.select("request_id", "trade_date", F.explode("tickers").alias("symbol"))
     connected = connected_components(join_lookup(asks, fetchers, KEY, "inner").select("request_id", "fetcher"))
     grouped = relabelled(candidates.withColumn("queue", F.col("request_id")), "queue", connected)

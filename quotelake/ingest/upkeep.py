@@ -38,7 +38,7 @@ def maintain(table_name: str, feed: DataFrame) -> Upkeep:
     compact_in_place(table)
 
     rows_after, files_after = table.size()
-    sizes = {"rows_before": rows_before, "rows_after": rows_after, "files_before": files_before, "files_after": files_after}
+    sizes = dict(rows_before=rows_before, rows_after=rows_after, files_before=files_before, files_after=files_after)
     log.info("%s: %s", table_name, counts | sizes)
     inserted = load.added_rows().select(*KEY, F.lit("inserted").alias("action"))
     return Upkeep(inserted.union(updated.select(inserted.columns)), counts | sizes)

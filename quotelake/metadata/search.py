@@ -93,7 +93,8 @@ def index_tables(files: DataFrame) -> DataFrame:
     )
     words = words_of(F.regexp_replace("text", r"(?<=\p{Ll})(?=\p{Lu})", " "))
     terms = F.explode(F.array_distinct(F.transform(words, stem_of))).alias("term")
-    uses = materialize(tables.select("table_dir", F.inline(F.array(*places))).select("table_dir", "place", "weight", terms))
+    by_place = tables.select("table_dir", F.inline(F.array(*places)))
+    uses = materialize(by_place.select("table_dir", "place", "weight", terms))
     lake_size = uses.select("table_dir").distinct().count()
     rarities = uses.groupBy("place", "term").agg(F.log1p(lake_size / F.count("*")).alias("rarity"))
     weighed = join_lookup(uses, rarities, ["place", "term"])

@@ -44,7 +44,8 @@ class Days:
 
     def month_starts(self) -> Days:
         """The first days of the months that these days fall in."""
-        return Days(frozenset(day.replace(day=1) for day in self.listed), self.bounds and tuple(map(month_start, self.bounds)))
+        bounds = self.bounds and tuple(map(month_start, self.bounds))
+        return Days(frozenset(day.replace(day=1) for day in self.listed), bounds)
 
     def include(self, column: str = "trade_date") -> Column:
         """Whether the day in a column is one of these."""

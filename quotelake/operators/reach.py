@@ -34,7 +34,8 @@ class Reach:
             further = reached.join(self._move(level), F.col("node") == F.col("source"))
             both = known.union(further.select("origin", "target", F.lit(True)))
             both = both.groupBy("origin", "node").agg(F.bool_and("is_new").alias("is_new"))
-            previous, (reached, new_rows) = reached, materialize_counted(prune(both) if prune else both, F.col("is_new"))
+            previous = reached
+            reached, new_rows = materialize_counted(prune(both) if prune else both, F.col("is_new"))
             release(previous)
             if not new_rows and level == 0:
                 return reached.drop("is_new")

@@ -49,7 +49,8 @@ WITH expected AS (
 )
 SELECT market AS list_name, trade_date, count(DISTINCT symbol) FILTER (is_listed) AS tickers,
        count(DISTINCT s.symbol) FILTER (is_listed) AS stored_tickers,
-       CASE WHEN count(s.symbol) = 0 THEN 'due' WHEN stored_tickers = tickers THEN 'complete' ELSE 'partial' END AS state
+       CASE WHEN count(s.symbol) = 0 THEN 'due' WHEN stored_tickers = tickers THEN 'complete'
+            ELSE 'partial' END AS state
 FROM (SELECT *, (trade_date < listed_on OR trade_date > delisted_on) IS NOT TRUE AS is_listed FROM expected)
 LEFT JOIN stock_prices s USING (symbol, trade_date)
 WHERE isodow(trade_date) <= 5

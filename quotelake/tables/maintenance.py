@@ -104,7 +104,7 @@ def compact(stored: DataFrame, new_table_name: str) -> Rewrite:
     table = Table.create(stored.sparkSession, new_table_name, bars.schema, BY_MONTH)
     table.append(bars)
     (rows_before, files_before), (rows_after, files_after) = size_of(stored), table.size()
-    figures = {"rows_before": rows_before, "rows_after": rows_after, "files_before": files_before, "files_after": files_after}
+    figures = dict(rows_before=rows_before, rows_after=rows_after, files_before=files_before, files_after=files_after)
     log.info("compacted into %s: %s", new_table_name, figures)
     return Rewrite(table, figures)
 

@@ -102,7 +102,8 @@ def test_only_the_librarys_own_steps_are_ever_released(spark, tmp_path):
         return all(Folder(spark, file).exists() for file in files)
 
     spark.range(3).write.parquet(str(tmp_path / "given"))
-    given, outer, released = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3)), materialize(spark.range(3))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    outer, released = materialize(given), materialize(given)
     files = [rows.inputFiles() for rows in (given, outer, released)]
     with step_scope():
         files.append(materialize(outer).inputFiles())

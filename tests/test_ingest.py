@@ -174,7 +174,8 @@ def test_a_schedule_calls_its_provider_for_due_runs_only_and_retries_the_failed(
             file.write(f"{call}\n")
         if "DOWN" in tickers or ("FLAKY" in tickers and calls.read_text().count(call) == 1):
             raise TimeoutError("a made-up outage")
-        return "[]" if "CLOSED" in tickers else json.dumps([{"Date": str(start)} | dict.fromkeys(tickers, {"Close": 2})])
+        elements = [{"Date": str(start)} | dict.fromkeys(tickers, {"Close": 2})]
+        return json.dumps([] if "CLOSED" in tickers else elements)
 
     table = table_with(spark, table_name, bar("FLAKY"))
     lists = ticker_lists(spark, {"closed": "CLOSED", "down": "DOWN,UP,ALSO,MORE", "flaky": "FLAKY"})
@@ -190,17 +191,20 @@ def test_a_schedule_calls_its_provider_for_due_runs_only_and_retries_the_failed(
 
 def test_a_table_of_just_the_quote_columns_is_kept_up(spark, table_name):
     table = Table.create(spark, table_name, QUOTE_SCHEMA, properties={"team": "desk"})
-    stored = [bar("SAME"), bar("SAME"), bar("NAN", low=NAN), bar("TWO"), bar("TWO", close=2.0), bar("OLD"), bar("OLD", close=2.0)]
+    stored = [bar("SAME"), bar("SAME"), bar("NAN", low=NAN)]
+    stored += [bar(symbol, close=close) for symbol in ("TWO", "OLD") for close in (1.0, 2.0)]
     table.append(quotes(spark, *stored))
     offered = feed(spark, bar("SAME"), bar("NAN"), bar("TWO"), bar("NEW"))
     first = maintain(table_name, offered)
-    assert values(first.changed_keys, "symbol", "action") == [("NAN", "updated"), ("NEW", "inserted"), ("TWO", "updated")]
+    actions = dict(values(first.changed_keys, "symbol", "action"))
+    assert actions == {"NAN": "updated", "NEW": "inserted", "TWO": "updated"}
     assert [first.figures[name] for name in ("rows_before", "rows_after", "files_after")] == [7, 6, 1]
     assert upsert_in_place(table, offered) == {"inserted": 0, "updated": 0}
     assert upsert_in_place(table, feed(spark, bar("OLD", close=3.0))) == {"inserted": 0, "updated": 1}
     compacted = compact(table.read(), f"{table_name}_compact").table
     assert values(compacted.read(), "symbol", "close") == [("NAN", 1), ("NEW", 1), ("OLD", 3), ("SAME", 1), ("TWO", 1)]
-    assert (table.read().columns, compacted.read().columns, table.properties()["team"]) == (QUOTE_COLUMNS, QUOTE_COLUMNS, "desk")
+    assert table.read().columns == compacted.read().columns == QUOTE_COLUMNS
+    assert table.properties()["team"] == "desk"
 
 
 def test_a_skipped_request_in_a_backlog_blocks_nobody(spark, table_name):

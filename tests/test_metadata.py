@@ -86,7 +86,8 @@ def test_questions_find_their_table_by_meaning(spark):
         sp100=described("level"),
         sp500=described("level"),
     )
-    entries = [("stocks", "equity"), ("foreign exchange", "fx"), ("exchange foreign", "staff"), ("grain", "wheat"), ("of the", None)]
+    entries = [("stocks", "equity"), ("grain", "wheat"), ("of the", None)]
+    entries += [("foreign exchange", "fx"), ("exchange foreign", "staff")]
     answers = {
         "Where are the closing prices of stocks?": "db/equity_bars",
         "FOREIGN\u00a0exchange": "db/fx_rates",
@@ -94,7 +95,8 @@ def test_questions_find_their_table_by_meaning(spark):
         "levels of the SP500": "db/sp500",
     }
     questions = small_frame(spark, enumerate([*answers, "the penguins", None]), "question_id bigint, question string")
-    ranked = rank_tables(index_tables(files), questions, small_frame(spark, entries, "phrase string, meaning string"), top=1)
+    glossary = small_frame(spark, entries, "phrase string, meaning string")
+    ranked = rank_tables(index_tables(files), questions, glossary, top=1)
     assert dict(values(ranked, "question", "table_dir")) == answers
 
 
@@ -117,7 +119,8 @@ def test_judged_questions_get_only_right_tables_in_their_first_places(spark, lar
 
 
 def test_the_users_questions_are_ranked_by_falling_score(spark, medium_data):
-    ranked = queries.lake_semantic_search(spark, medium_data, top=5).toPandas().sort_values("place").groupby("question_id")
+    found = queries.lake_semantic_search(spark, medium_data, top=5).toPandas()
+    ranked = found.sort_values("place").groupby("question_id")
     assert len(ranked) > 50
     for _, answers in ranked:
         assert list(answers["place"]) == [1, 2, 3, 4, 5][: len(answers)]

@@ -62,11 +62,17 @@ def test_a_tag_on_an_abandoned_commit_needs_deletes(on_history):
 
 def test_a_second_commit_is_a_restatement_and_a_repeated_row_is_not(on_history):
     found = on_history("bar_provenance", "symbol", "close", "commit_id", "first_commit_id", "restatements", "author")
-    assert found == [("A", 2, 2, 1, 1, "by 2"), ("B", 1, 1, 1, 0, "by 1"), ("C", 1, 2, 2, 0, "by 2"), ("D", 1, 4, 4, 0, "by 4")]
+    assert found == [
+        ("A", 2.0, 2, 1, 1, "by 2"),
+        ("B", 1.0, 1, 1, 0, "by 1"),
+        ("C", 1.0, 2, 2, 0, "by 2"),
+        ("D", 1.0, 4, 4, 0, "by 4"),
+    ]
 
 
 def test_a_doubled_key_or_a_saturday_fails_a_ref(on_history):
-    found = on_history("quality_by_ref", "ref_name", "shown_rows", "surplus_rows", "weekend_rows", "inverted_rows", "passed")
+    counts = ["shown_rows", "surplus_rows", "weekend_rows", "inverted_rows"]
+    found = on_history("quality_by_ref", "ref_name", *counts, "passed")
     assert found[-4:] == [
         ("faulty", 3, 0, 1, 1, False),
         ("main", 6, 2, 0, 0, False),
@@ -142,8 +148,14 @@ def test_the_harvest_takes_a_missing_bar_of_the_week_from_the_newest_answer(on_t
 def test_each_key_is_reconciled_once(on_tables):
     assert on_tables(
         "feed_store_reconciliation",
-        feed_bars=delivered(bar("FEED"), bar("SAME", close=9.0), bar("SAME"), bar("NEAR", close=1.5), bar("FAR", close=4.0)),
-        stock_prices=stored(bar("STORED"), bar("SAME", low=NAN), bar("NEAR"), bar("FAR", close=4.0), bar("FAR", loaded_at=LATER)),
+        feed_bars=delivered(bar("SAME", close=9.0), *map(bar, ["FEED", "SAME", "NEAR"]), bar("FAR", close=4.0)),
+        stock_prices=stored(
+            bar("STORED"),
+            bar("SAME", low=NAN),
+            bar("NEAR", close=1.5),
+            bar("FAR", close=4.0),
+            bar("FAR", loaded_at=LATER),
+        ),
     ) == [(MONDAY, 1, 1, 1, 2, 3.0, "FAR")]
 
 
@@ -152,7 +164,9 @@ def test_the_lag_follows_each_markets_own_clock(on_tables):
     zones = {"EAST": "Asia/Seoul", "WEST": "America/New_York", "ODD": "+02:00"}
     assert on_tables(
         "feed_delivery_lag",
-        feed_bars=delivered(*(bar(symbol, received_at=night + timedelta(days)) for symbol in [*zones, "X"] for days in (0, 3))),
+        feed_bars=delivered(
+            *(bar(symbol, received_at=night + timedelta(days)) for symbol in [*zones, "X"] for days in (0, 3))
+        ),
         listings=[{"symbol": name, "market": name, "time_zone": zone} for name, zone in zones.items()],
     ) == [("(unlisted)", 1, 2, 1), ("EAST", 1, 11, 1), ("ODD", 1, 2, 1), ("WEST", 0, 22, 1)]
 
@@ -179,7 +193,8 @@ def test_the_inventory_describes_the_last_readable_document(on_tables):
         "snapshots": [{"snapshot-id": 5}, {"snapshot-id": 5}, {}],
     }
     found = on_tables("lake_table_inventory", metadata_files=documents({"format-version": 1}, current, '{"cut'))
-    assert found == [("db/t", 3, 1, "db/t/metadata/1.json", 2, datetime(1970, 1, 2), "parquet", 2, "symbol,day", 1, None)]
+    updated = datetime(1970, 1, 2)
+    assert found == [("db/t", 3, 1, "db/t/metadata/1.json", 2, updated, "parquet", 2, "symbol,day", 1, None)]
 
 
 def test_activity_counts_an_expired_snapshot_and_a_repeated_one_once(on_tables):
@@ -208,7 +223,8 @@ def test_schema_changes_follow_ids_and_not_names(on_tables):
 
 def test_period_bars_skip_missing_values(on_tables):
     next_monday = MONDAY + timedelta(7)
-    bars = [sound("A", open=NAN), sound("A", TUESDAY, 3.0), sound("A", SATURDAY, 2.0, close=None), sound("A", next_monday, 4.0)]
+    bars = [sound("A", open=NAN), sound("A", TUESDAY, 3.0), sound("A", SATURDAY, 2.0, close=None)]
+    bars.append(sound("A", next_monday, 4.0))
     assert on_tables("period_bars", stock_prices=stored(*bars, bars[1])) == [
         ("A", "month", JUNE, 3.0, 4.0, 1.0, 4.0, 4.0, 40, 4),
         ("A", "week", MONDAY, 3.0, 3.0, 1.0, 3.0, 2.0, 30, 3),
@@ -235,8 +251,9 @@ def test_a_split_is_an_adjustment_and_a_small_dividend_is_not(on_tables):
 
 def test_movers_are_cut_at_ten_with_ties_by_symbol(on_tables):
     prices = dict.fromkeys("ABCDEFGHIJ", 1.5) | {"Z": 2.0, "FLAT": 1.0, "DOWN": 0.5}
-    bars = [sound(symbol, day, price) for symbol, later in prices.items() for day, price in ((MONDAY, 1.0), (TUESDAY, later))]
+    bars = [*map(sound, prices), *(sound(symbol, TUESDAY, price) for symbol, price in prices.items())]
+    gainers = enumerate("ZABCDEFGHI", 1)
     assert on_tables("daily_top_movers", stock_prices=stored(*bars), listings=[{"symbol": "DOWN", "market": "X"}]) == [
-        *(("(unlisted)", TUESDAY, "gainer", place, symbol, prices[symbol] - 1) for place, symbol in enumerate("ZABCDEFGHI", 1)),
+        *(("(unlisted)", TUESDAY, "gainer", place, symbol, prices[symbol] - 1) for place, symbol in gainers),
         ("X", TUESDAY, "loser", 1, "DOWN", -0.5),
     ]

@@ -51,7 +51,8 @@ def write_history(folder: Path) -> str:
         folder,
         versioned_prices=[row | {"commit_id": commit_id} for commit_id, rows in writes.items() for row in rows],
         catalog_commits=[
-            {"commit_id": number, "parent_id": first, "merge_parent_id": second, "committed_at": start, "author": f"by {number}"}
+            {"commit_id": number, "parent_id": first, "merge_parent_id": second}
+            | {"committed_at": start, "author": f"by {number}"}
             for number, (first, second) in parents.items()
         ],
         catalog_refs=[
