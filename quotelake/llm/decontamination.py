@@ -51,6 +51,8 @@ def contamination_report(
     document is hit if it lies in an occurrence of a window. The result has `doc_id`, `n_words`,
     `n_hit`, `hit_words` (their places, from 0), `items` (the ids of the items with a window that
     occurs, as sorted strings) and `contaminated`: at least one word in `one_word_in` is hit.
+    `longest_match` is the most words that it shares with one item from the start of a window on,
+    and `longest_match_word` the first such start; both are null if nothing is hit.
 
     A null or wordless text, of a document or an item, matches nothing, and texts of any length
     are searched whole. Repeated documents give one row, and a null `doc_id` is reported as such.
@@ -58,7 +60,7 @@ def contamination_report(
     With an empty benchmark nothing is hit. Other columns are ignored.
     """
     report = _report(docs, benchmark, window, one_word_in, block_bytes, shard_bytes)
-    return report.select("key.doc_id", "n_words", "n_hit", "hit_words", "items", "contaminated")
+    return report.select("key.doc_id", "n_words", "n_hit", "hit_words", "items", "contaminated", "longest.*")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_word_in: int = 20) -> DataFrame:
@@ -93,9 +95,16 @@ def _report(
     if window < 1:
         raise ValueError("a window needs at least one word")
     key_type = docs.select(document_key()).dtypes[0][1]
-    schema = f"key {key_type}, n_words bigint, hit_words array<bigint>, items array<string>"
+    figures = "n_words bigint, hit_words array<bigint>, items array<string>, longest bigint, word bigint"
+    schema = f"key {key_type}, {figures}"
     found = _search(docs, benchmark, partial(_hits_in_shard, window=window), schema, block_bytes, shard_bytes)
-    report = found.groupBy("key").agg(F.max("n_words").alias("n_words"), _united("hit_words"), _united("items"))
+    match = F.struct(F.col("longest").alias("longest_match"), F.col("word").alias("longest_match_word"))
+    report = found.groupBy("key").agg(
+        F.max("n_words").alias("n_words"),
+        _united("hit_words"),
+        _united("items"),
+        F.max_by(match, F.struct("longest", -F.col("word"))).alias("longest"),
+    )
     n_hit = F.size("hit_words").cast("bigint")
     return report.withColumns({"n_hit": n_hit, "contaminated": (n_hit > 0) & (n_hit * one_word_in >= F.col("n_words"))})
 
@@ -131,13 +140,15 @@ class _Block:
     item_ids: pa.Array
     vocabulary: pa.Array
     items: _Texts
+    index: SuffixArray
 
     @classmethod
     def of(cls, items: pa.Table) -> _Block:
         words, sizes = _words(items["text"].combine_chunks())
         coded = words.dictionary_encode()
         texts = _Texts.of(coded.indices.to_numpy() + 1, sizes, QUERY_STOP)
-        return cls(items["item_id"].combine_chunks(), coded.dictionary, texts)
+        index = SuffixArray(np.where(texts.words == QUERY_STOP, TEXT_STOP, texts.words))
+        return cls(items["item_id"].combine_chunks(), coded.dictionary, texts, index)
 
     @property
     def suffixes(self) -> np.ndarray:
@@ -216,10 +227,21 @@ def _hits_in_shard(block: _Block, shard: pa.RecordBatch, window: int) -> pa.Reco
             "n_words": docs.sizes,
             "hit_words": lists_of(pa.array(hits - docs.bounds[hit_docs]), hit_docs, len(shard)),
             "items": lists_of(block.item_ids.take(pairs["item"].to_numpy()), pairs["doc"].to_numpy(), len(shard)),
+            **_longest_per_document(block, docs, np.unique(at)),
         }
     )
 
 
+def _longest_per_document(block: _Block, docs: _Texts, starts: np.ndarray) -> dict[str, pa.Array]:
+    """The length and word of each document's longest match, given the sorted places at which windows start."""
+    lengths, _ = block.index.longest_matches(np.where(docs.words == TEXT_STOP, QUERY_STOP, docs.words), starts)
+    ranked = np.argsort(-lengths, kind="stable")
+    doc, firsts = np.unique(docs.text_at(starts[ranked]), return_index=True)
+    longest, word = np.zeros((2, len(docs.sizes)), np.int64)
+    longest[doc], word[doc] = lengths[ranked[firsts]], starts[ranked[firsts]] - docs.bounds[doc]
+    return {"longest": pa.array(longest, mask=longest == 0), "word": pa.array(word, mask=longest == 0)}
+
+
 def _longest_in_shard(block: _Block, shard: pa.RecordBatch) -> pa.RecordBatch:
     shard = shard.take(pc.array_sort_indices(shard["key"].field("doc_id")))
     docs, items, starts = block.numbered(shard["text"]), block.items, block.suffixes

@@ -5,11 +5,13 @@ from quotelake.llm.documents import WORD
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS = f"""regexp_extract_all({_LOWER.format("coalesce(text, '')")}, '{WORD}')"""
 
+# All of the contamination report but each document's longest match.
 BENCHMARK_CONTAMINATION_SQL = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS size FROM benchmark WHERE size > 0),
 windows AS (
-    SELECT item_id, size, unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
+    SELECT item_id, size,
+           unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
     FROM items
 ), runs AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
@@ -21,7 +23,8 @@ windows AS (
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
-       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
 

@@ -30,7 +30,8 @@ def shared_length(left, right):
 
 
 def hits_by_brute_force(text, items, window):
-    words, hit, found = words_of(text), set(), set()
+    words, hit, found, matches = words_of(text), set(), set(), []
+    suffixes = [item[at:] for item in (words_of(item) for _, item in items) for at in range(len(item))]
     for item_id, item in items:
         item = words_of(item)
         size = min(window, len(item))
@@ -39,7 +40,9 @@ def hits_by_brute_force(text, items, window):
             if words[start : start + size] in windows:
                 hit.update(range(start, start + size))
                 found.add(item_id)
-    return len(words), sorted(hit), sorted(map(str, found - {None}))
+                matches += [(shared_length(words[start:], suffix), start) for suffix in suffixes]
+    longest = min(matches, key=lambda match: (-match[0], match[1]), default=(None, None))
+    return len(words), sorted(hit), sorted(map(str, found - {None})), *longest
 
 
 @settings(deadline=None)
@@ -52,7 +55,7 @@ def test_the_suffix_array_finds_each_longest_match_and_all_its_places(text, quer
         shared = [shared_length(query[start:], text[at:]) for at in range(len(text))]
         assert longest[start] == max(shared, default=0)
         if longest[start]:
-            assert sorted(index.order[first:end]) == [at for at, length in enumerate(shared) if length == longest[start]]
+            assert sorted(index.order[first:end]) == list(np.flatnonzero(shared == longest[start]))
 
 
 def test_hits_match_brute_force_over_many_shards_and_blocks(spark):
@@ -62,8 +65,8 @@ def test_hits_match_brute_force_over_many_shards_and_blocks(spark):
     items += [items[0], (9, "w0 w0 w0"), (None, "w1 w1 w1"), (99, None)]
     report = contamination_report(documents(spark, texts), benchmark(spark, items), 5, block_bytes=200, shard_bytes=600)
     expected = [(doc_id, *hits_by_brute_force(text, items, 5)) for doc_id, text in enumerate(texts)]
-    assert values(report, "doc_id", "n_words", "hit_words", "items") == expected
-    assert 10 < sum(bool(hit) for _, _, hit, _ in expected) < len(texts)
+    assert values(report.drop("n_hit", "contaminated")) == expected
+    assert 10 < sum(bool(hit) for _, _, hit, *_ in expected) < len(texts)
 
 
 def test_one_word_in_twenty_is_enough_and_twelve_words_are_no_window(spark):
@@ -89,10 +92,10 @@ def test_odd_rows_are_judged_by_their_own_texts(spark):
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     report = contamination_report(documents(spark, ["a b", None]), benchmark(spark, []))
-    assert values(report) == [(0, 2, 0, [], [], False), (1, 0, 0, [], [], False)]
+    assert values(report) == [(0, 2, 0, [], [], False, None, None), (1, 0, 0, [], [], False, None, None)]
 
 
 def test_the_job_matches_its_statement(spark, medium_data):
     report = queries.benchmark_contamination(spark, medium_data)
-    assert_matches_sql(report, medium_data, BENCHMARK_CONTAMINATION_SQL)
+    assert_matches_sql(report.drop("longest_match", "longest_match_word"), medium_data, BENCHMARK_CONTAMINATION_SQL)
     assert not report.where("contaminated").isEmpty()
