@@ -6,12 +6,14 @@ Decoded bytes are held as the characters U+0000 to U+00FF, so every layer is a s
 import base64
 import bz2
 import html
+import io
 import lzma
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from functools import partial
 from typing import NamedTuple
 
 Span = tuple[int, int]
@@ -43,6 +45,8 @@ _BASE64_RUN = re.compile(r"(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Z
 _LINE_BREAK = re.compile(r"\r?\n")
 # The first bytes of gzip, zlib, bzip2 and xz streams.
 _COMPRESSED = re.compile(r"(?s:\A(?:\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00).*)")
+# Enough for the strongest preset of xz, but not for a header that asks for gigabytes.
+_XZ_MEMORY = 1 << 27
 
 
 def _lines_with(escape: re.Pattern) -> re.Pattern:
@@ -91,18 +95,28 @@ def _from_base64(run: str, _limit: int) -> Iterator[Decoded]:
     def after(skipped: int) -> Decoded:
         usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
         data = base64.urlsafe_b64decode(digits[skipped:usable] + "==")
-        return Decoded(data.decode("latin-1"), lambda start, end: source(skipped + start * 4 // 3, skipped - (-end * 4 // 3)))
+
+        def digits_of(start: int, end: int) -> Span:
+            return source(skipped + start * 4 // 3, skipped + (end * 4 + 2) // 3)
+
+        return Decoded(data.decode("latin-1"), digits_of)
 
     return map(after, range(4))
 
 
 def _inflated(stream: str, limit: int) -> Iterator[Decoded]:
-    """What a stream holds, as far as it can be read. Any part of that comes from all of the stream."""
-    kinds = {"B": bz2.BZ2Decompressor, "\xfd": lzma.LZMADecompressor}
+    """What a stream holds, as far as it can be read, and whatever follows it, such as a second stream.
+
+    Any part of that comes from all of the stream. Small steps save what precedes a damaged place.
+    """
+    kinds = {"B": bz2.BZ2Decompressor, "\xfd": partial(lzma.LZMADecompressor, memlimit=_XZ_MEMORY)}
     inflater = kinds[stream[0]]() if stream[0] in kinds else zlib.decompressobj(zlib.MAX_WBITS | 32)
+    unread, data = io.BytesIO(stream.encode("latin-1", "replace")), bytearray()
     with suppress(zlib.error, lzma.LZMAError, OSError):
-        data = inflater.decompress(stream.encode("latin-1", "replace"), limit + 1)
-        yield Decoded(data.decode("latin-1"), lambda _start, _end: (0, len(stream)))
+        while (left := len(stream) - unread.tell()) and not inflater.eof and len(data) <= limit:
+            data += inflater.decompress(unread.read(min(1024, (left + 1) // 2)), limit + 1 - len(data))
+    for part in (data, inflater.unused_data + unread.read() if inflater.eof else b""):
+        yield Decoded(part.decode("latin-1"), lambda _start, _end: (0, len(stream)))
 
 
 ENCODINGS = (

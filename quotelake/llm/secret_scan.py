@@ -23,12 +23,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 from quotelake.llm.documents import boxed, unboxed_with_text
 from quotelake.llm.encodings import ENCODINGS, Decoded, Encoding, Span
 
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_BASE64_LINES = r"[A-Za-z0-9+/=]+(?:\r?\n[A-Za-z0-9+/=]+)*"
+
 # The kinds of secret, each with a pattern whose first group is the secret, and its least length.
 DETECTORS = {
-    "assign": (re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.A), 8),
+    "assign": (re.compile(f"""(?i:{_SECRET_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.A), 8),
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 16),
     "hex": (re.compile("([0-9a-f]{32,})"), 32),
-    "private_key": (re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=]+(?:\r?\n[A-Za-z0-9+/=]+)*)", re.A), 32),
+    "private_key": (re.compile(rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----\s*({_BASE64_LINES})", re.A), 32),
     "url_password": (re.compile(r"://[\w.%+-]+:([\w.%+~!$&*=-]+)@", re.A), 4),
     "bearer": (re.compile("Bearer +([A-Za-z0-9._~+/=-]+)"), 20),
 }
@@ -41,7 +44,9 @@ _KINDS = [*DETECTORS, OPAQUE]
 _WORTH_A_LOOK = "|".join(
     [pattern.pattern for pattern, _ in DETECTORS.values()] + [encoding.pattern.pattern for encoding in ENCODINGS]
 )
-_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())}))
+_FINDINGS = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())})
+)
 
 
 class Finding(NamedTuple):
@@ -140,13 +145,17 @@ def _secrets_in(text: str) -> Iterator[tuple[str, Span]]:
 
 def _encoded_stretches(text: str, outer: tuple[_Stretch, Decoded] | None) -> Iterator[_Stretch]:
     for encoding in ENCODINGS:
-        yield from (_Stretch(encoding, match.group(), match.start(), outer) for match in encoding.pattern.finditer(text))
+        for match in encoding.pattern.finditer(text):
+            yield _Stretch(encoding, match.group(), match.start(), outer)
 
 
-def _of_suspect_texts(function: Callable[[str], object], otherwise: object, result_type: pa.DataType, column: str) -> Column:
+def _of_suspect_texts(
+    function: Callable[[str], object], otherwise: object, result_type: pa.DataType, column: str
+) -> Column:
     @F.arrow_udf(from_arrow_type(result_type))
     def of_texts(texts: pa.Array) -> pa.Array:
         suspects = zip(texts, pc.match_substring_regex(texts, _WORTH_A_LOOK).to_pylist(), strict=True)
-        return pa.array([function(text.as_py()) if is_suspect else otherwise for text, is_suspect in suspects], result_type)
+        results = [function(text.as_py()) if is_suspect else otherwise for text, is_suspect in suspects]
+        return pa.array(results, result_type)
 
     return of_texts.asNondeterministic()(F.make_valid_utf8(column))

@@ -64,8 +64,10 @@ def test_spans_are_mapped_back_to_just_the_encoded_secret():
         return [(text[finding.start : finding.end], finding.layers) for finding in find_secrets(text)]
 
     assert covered("é?q=" + quote(quote('token = "made/up/value" x'))) == [("made/up/value", ("url", "url"))]
-    assert covered('\u200b\u200bpass\u200bword: \\"\\u006dade\u200b-up-\uff11\u200b\\"') == [("\\u006dade\u200b-up-\uff11", ("unicode",))]
-    assert covered("xy" + in_base64(f"key = {KEY}00 and more".encode())) == [(in_base64(f"{KEY}00".encode()), ("base64",))]
+    disguised = "\\u006dade\u200b-up-\uff11"
+    assert covered(f'\u200b\u200bpass\u200bword: \\"{disguised}\u200b\\"') == [(disguised, ("unicode",))]
+    misaligned = "xy" + in_base64(f"key = {KEY}00 and more".encode())
+    assert covered(misaligned) == [(in_base64(f"{KEY}00".encode()), ("base64",))]
     assert covered(f"100%25 sure: {KEY}") == [(KEY, ())]
 
 
@@ -88,7 +90,9 @@ def test_a_layer_that_decodes_to_itself_is_opened_once(monkeypatch):
 def test_a_compression_bomb_is_reported_and_broken_streams_are_harmless():
     bomb, stream = WRAPPERS["bzip2"](" " * 10**6), gzip.compress(f"{KEY} {LONG_TEXT[:5000]}".encode())
     assert find_secrets(bomb, max_decoded=1000) == [Finding(OPAQUE, 0, len(bomb), ("base64",))]
-    assert [finding.kind for finding in find_secrets(in_base64(stream[:500]))] == ["access"]
+    cut_off, bad_checksum, second_member = stream[:500], stream[:-8] + b"\0" * 8, gzip.compress(b"first") + stream
+    for data in (cut_off, bad_checksum, second_member):
+        assert [finding.kind for finding in find_secrets(in_base64(data))] == ["access"]
     assert find_secrets(in_base64(stream[:10] + b"\xff" * 40)) == []
 
 
@@ -96,7 +100,7 @@ def test_the_prefilter_loses_nothing_and_redaction_leaves_nothing(spark):
     texts = [f"é first line\nsee {wrap(f'id {KEY}.')} there" for wrap in WRAPPERS.values()]
     texts += [f"token={'ab' * 20}", f"{LONG_TEXT} ftp://me:made-up@host", "ｔｏｋｅｎ＝made-up-value", f"Bearer {'x.' * 12}"]
     docs = documents(spark, texts)
-    found = [[(*finding[:3], tuple(finding.layers)) for finding in findings] for _, findings in values(scan_secrets(docs))]
+    found = [[(*one[:3], tuple(one.layers)) for one in findings] for _, findings in values(scan_secrets(docs))]
     assert all(found)
     assert found == list(map(find_secrets, texts))
     redacted = redact_secrets(docs)
@@ -114,7 +118,8 @@ def test_odd_rows_come_back_unchanged(spark):
 
 def test_the_job_digests_the_plain_spans(spark, small_data, tmp_path):
     texts = values(spark.read.parquet(f"{small_data}/documents.parquet"), "text")
-    texts += [None, f"😀 API_KEY' : '{KEY} secret=short Token={'0f' * 16} {'a' * 31} to\u212aen=made-up-value", "token=token=1234"]
+    texts += [None, "token=token=1234", "to\u212aen=made-up-value"]
+    texts += [f"😀 API_KEY' : '{KEY} secret=short Token={'0f' * 16} {'a' * 31}"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     for text, (_, *counts, digest, spans) in zip(texts, values(queries.secret_scan(spark, str(tmp_path))), strict=True):
         expected = plain_spans(text)
