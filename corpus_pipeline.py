@@ -59,7 +59,7 @@ def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     padded sequences of the result.
     """
     pieces = token_pieces(docs, default_tokenizer_file(), SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
+    return pack_pieces(pieces, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

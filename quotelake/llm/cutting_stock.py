@@ -6,7 +6,8 @@ list, so the simplex method starts from a few, and a knapsack over its dual pric
 worth adding. The work depends on the number of sizes, not on the number of pieces.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -36,6 +37,38 @@ def cutting_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[t
     return plan
 
 
+def further_cuts(histogram: Mapping[int, int], capacity: int, max_waste: float) -> dict[int, list[int]]:
+    """For each size, the parts to cut it into so that the linear program leaves at most `max_waste` unused.
+
+    Mostly that is the size alone. But many pieces of, say, 0.6 bins find too few partners in any
+    pattern. The sizes behind most of the waste then lose a part that fills a bin with its like.
+    """
+    parts = {size: [size] for size in histogram}
+    while parts:
+        sizes, demand = demand_of(histogram, parts)
+        patterns, amounts = relaxed_plan(sizes, demand, capacity, tolerance=max_waste / 4)
+        blame, wastes = Counter(), amounts * (1 - patterns @ sizes / capacity)
+        for pattern, waste in zip(patterns, wastes, strict=True):
+            blame.update(dict.fromkeys(sizes[(pattern > 0) & (capacity % sizes > 0)][-1:].tolist(), waste))
+        if not blame or wastes.sum() <= max_waste * amounts.sum():
+            break
+        worst, shares = zip(*blame.most_common(), strict=True)
+        worst = worst[: np.searchsorted(np.cumsum(shares), 0.75 * sum(shares)) + 1]
+        heads = {size: capacity // (capacity // size + 1) for size in worst}
+        cuts = {size: [head, size - head] for size, head in heads.items()}
+        parts = {size: [new for part in own for new in cuts.get(part, [part])] for size, own in parts.items()}
+    return parts
+
+
+def demand_of(histogram: Mapping[int, int], parts: Mapping[int, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending sizes, and the number of each, once every size is cut into its parts."""
+    demand = Counter()
+    for size, count in histogram.items():
+        for part in parts[size]:
+            demand[part] += count
+    return tuple(np.array(sorted(demand.items()), np.int64).reshape(-1, 2).T)
+
+
 def relaxed_plan(
     sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float = 1e-4, max_rounds: int = 200
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -5,16 +5,16 @@ bounds, into patterns of lengths that fill a sequence. Spark then ranks the piec
 finds its sequence from its rank. Only ids and lengths are sorted; the tokens join them at the end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.binding import with_computed
-from quotelake.llm.cutting_stock import cutting_plan
+from quotelake.llm.cutting_stock import cutting_plan, demand_of, further_cuts
 from quotelake.llm.ranking import constant, count_up_to, divided, with_position
 from quotelake.storage import materialize
 
@@ -29,37 +29,43 @@ class _Run(NamedTuple):
     per_sequence: int
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, max_sizes: int = 512) -> DataFrame:
-    """Give each piece of (doc_id, start, length) a `sequence_id` and its `offset` there.
-
-    A sequence holds at most `capacity` tokens, without gaps, and the ids run from 0. For planning,
-    lengths are rounded up to at most `max_sizes` sizes, which by default wastes half a token per piece.
-
-    Every row is placed once, repeats and null ids included; pieces of one size are taken in the
-    order of `doc_id` and `start`. All columns are kept, except that the two new ones replace any of
-    their names. An empty table gives no rows. A length that is null or does not fit is a ValueError.
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = 1024,
+    carry: Callable[[Column], Column] | None = None,
+    max_padding: float = 0.01,
+    max_sizes: int = 512,
+) -> DataFrame:
+    """Give each piece of (doc_id, start, length, ids) a `sequence_id` and its `offset` there.
+
+    A sequence holds at most `capacity` tokens, without gaps, and the ids run from 0. Pieces stay
+    whole unless their lengths would force more than `max_padding`, as a share; the worst lengths are
+    then cut further. For planning, lengths are rounded up to at most `max_sizes` sizes, which by
+    default wastes half a token per piece.
+
+    Every token is placed once, those of repeated rows and null ids included. Pieces of one size are
+    taken in the order of `doc_id` and `start`. All columns are kept, except that the two new ones
+    replace any of their names. If less is needed, `carry` makes that of a piece's struct before the
+    tokens are shuffled. An empty table gives no rows. A length that is null or does not fit is a
+    ValueError.
     """
     grain = next(grain for grain in range(-(-capacity // max_sizes), capacity + 1) if capacity % grain == 0)
-    row = F.struct("*").alias("row")
-    stored = materialize(pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id().alias("piece"), row))
-    size = F.when(F.col("row.length").between(1, capacity), divided(F.col("row.length") + grain - 1, grain))
-    sized = stored.select("piece", "row.doc_id", "row.start", "row.length", size.alias("size"))
-
-    histogram = dict(sized.groupBy("size").count().collect())
+    size = F.when(F.col("length").between(1, capacity), divided(F.col("length") + grain - 1, grain))
+    numbered = [F.monotonically_increasing_id().alias("whole"), size.alias("size"), F.struct("*").alias("row")]
+    stored = materialize(pieces.drop("sequence_id", "offset").select(numbered))
+    histogram = dict(stored.groupBy("size").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-    sizes, demand = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
-    runs = _runs(cutting_plan(sizes, demand, capacity // grain))
 
-    fields = "position: bigint, sequence_id: bigint, per_sequence: bigint"
-    table = constant([run._asdict() for run in runs], f"array<struct<{fields}>>")
-    run = F.get(table, count_up_to([run.position for run in runs], F.col("position")) - 1)
-    ranked = with_computed(with_position(sized, ["size", "doc_id", "start", "piece"]), run=run)
-    sequence = F.col("run.sequence_id") + divided(F.col("position") - F.col("run.position"), F.col("run.per_sequence"))
-    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("position")))
-    places = ranked.withColumn("sequence_id", sequence).withColumn("offset", filled - F.col("length"))
-    placed = stored.join(materialize(places.select("piece", "sequence_id", "offset")), "piece")
-    return placed.select("row.*", "sequence_id", "offset")
+    parts = further_cuts(histogram, capacity // grain, max_padding)
+    cut = _cut_into_parts(stored, parts, grain)
+    places = _places(cut.drop("row", "skipped"), _runs(cutting_plan(*demand_of(histogram, parts), capacity // grain)))
+
+    skipped_bytes, own_bytes = ((F.col(name) * _ID_BYTES).cast("int") for name in ("skipped", "length"))
+    ids = F.substring("row.ids", skipped_bytes + 1, own_bytes)
+    row = F.col("row").withField("start", F.col("start")).withField("length", F.col("length")).withField("ids", ids)
+    carried = cut.select("piece", (carry(row) if carry else row).alias("row"))
+    return carried.join(places, "piece").select("row.*", "sequence_id", "offset")
 
 
 def training_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -79,6 +85,37 @@ def training_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0)
     return sequences.select("sequence_id", "length", padded.alias("ids"), places.alias("pieces"))
 
 
+def _cut_into_parts(stored: DataFrame, parts: dict[int, list[int]], grain: int) -> DataFrame:
+    """A `piece` for each part of each stored `row`, with the tokens of that row `skipped` before it."""
+    by_size = [
+        [{"size": part, "skipped": sum(own[:place]) * grain} for place, part in enumerate(own)]
+        for own in (parts.get(size, []) for size in range(max(parts, default=0) + 1))
+    ]
+    table = constant(by_size, "array<array<struct<size: bigint, skipped: bigint>>>")
+    cut = stored.select("whole", "row", F.inline_outer(F.get(table, F.col("size").cast("int"))))
+    return cut.select(
+        F.struct("whole", "skipped").alias("piece"),
+        "row.doc_id",
+        (F.col("row.start") + F.col("skipped")).alias("start"),
+        F.least(F.col("size") * grain, F.col("row.length") - F.col("skipped")).alias("length"),
+        "size",
+        "skipped",
+        "row",
+    )
+
+
+def _places(pieces: DataFrame, runs: Sequence[_Run]) -> DataFrame:
+    """(piece, sequence_id, offset), with the longest piece of a sequence first."""
+    fields = "position: bigint, sequence_id: bigint, per_sequence: bigint"
+    table = constant([run._asdict() for run in runs], f"array<struct<{fields}>>")
+    run = F.get(table, count_up_to([run.position for run in runs], F.col("position")) - 1)
+    ranked = with_computed(with_position(pieces, ["size", "doc_id", "start", "piece"]), run=run)
+    sequence = F.col("run.sequence_id") + divided(F.col("position") - F.col("run.position"), F.col("run.per_sequence"))
+    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("position")))
+    places = ranked.withColumn("sequence_id", sequence).withColumn("offset", filled - F.col("length"))
+    return materialize(places.select("piece", "sequence_id", "offset"))
+
+
 def _runs(plan: Sequence[tuple[np.ndarray, int]]) -> list[_Run]:
     """Hand out the ranks of each size, smallest size first, to the patterns that include it."""
     first_sequences = accumulate((count for _, count in plan), initial=0)
@@ -88,4 +125,4 @@ def _runs(plan: Sequence[tuple[np.ndarray, int]]) -> list[_Run]:
         for size in np.flatnonzero(pattern)
     )
     positions = accumulate((per_sequence * count for _, _, per_sequence, count in uses), initial=0)
-    return [_Run(position, first, per_sequence) for (_, first, per_sequence, _), position in zip(uses, positions, strict=False)]
+    return [_Run(position, *use[1:3]) for use, position in zip(uses, positions, strict=False)]

@@ -53,6 +53,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         _count(F.col("items")).alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
+        "longest_match",
+        "longest_match_word",
     )
 
 
@@ -105,7 +107,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
 
     def in_plain_sight(*kinds: str) -> Column:
         return F.filter("findings", lambda one: one["kind"].isin(*kinds) & (F.size(one["layers"]) == 0))
@@ -122,8 +125,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Lay all documents out in sequences of 1,024 tokens: a row per piece, with a checksum of its ids."""
     pieces = token_pieces(_documents(spark, data_dir), tokenizer_file or default_tokenizer_file(), SEQUENCE_LENGTH)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(summed, SEQUENCE_LENGTH)
+
+    def summed(piece: Column) -> Column:
+        return piece.withField("ids", F.crc32(piece["ids"]))
+
+    return pack_pieces(pieces, SEQUENCE_LENGTH, carry=summed).withColumnRenamed("ids", "ids_crc32")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +147,8 @@ def ring_sharding(spark: SparkSession, data_dir: str, shards: int = 16) -> DataF
     size, checksum = F.length(text_bytes()).cast("bigint") + 1, F.crc32(text_bytes())
     summary = ["doc_id", size.alias("size"), checksum.alias("text_crc32")]
     assigned = assign_shards(read_as_written(spark, data_dir, "documents"), shards, carry=summary)
-    return assigned.select("row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    law, grown_shard = F.lit("rows"), F.lit(None).cast("int")
+    return assigned.select("row.*", law.alias("law"), "shard", "slot", grown_shard.alias("grown_shard"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def test_priced_columns_reach_an_optimum_that_the_greedy_start_misses():
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, vocabulary):
     random, file = np.random.default_rng(0), os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
-    parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\x1f", "the", "It", "'s", "'", "é", "日本", "😀", "12", "...", "<|endoftext|>"]
+    parts = [*"   \n\t\u00a0\x1f'é😀", "the", "It", "'s", "日本", "12", "...", "<|endoftext|>"]
     texts = ["".join(random.choice(parts, size)) for size in range(200)]
     found = defaultdict(list)
     for doc_id, start, length, _, ids in values(token_pieces(documents(spark, texts), file, max_length=16)):
@@ -62,21 +62,47 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, vocabulary):
     assert list(found.values()) == ids_of(texts, file)
 
 
+def test_a_million_spaces_or_letters_in_a_row_are_encoded_too(spark):
+    texts = [" " * 1_100_000 + "a", "ab" * 550_000]
+    pieces = values(token_pieces(documents(spark, texts), queries.default_tokenizer_file(), 1 << 21), "doc_id", "ids")
+    assert [np.frombuffer(ids, "<u4").tolist() for _, ids in pieces] == ids_of(texts)
+
+
 def test_odd_rows_survive_the_round_trip_through_sequences(spark):
     packed = pack_pieces(token_pieces(odd_documents(spark), queries.default_tokenizer_file()))
     found = []
     for sequence in training_sequences(packed, pad_id=7).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert ids[sequence.length :] == ([] if sequence.length.bit_count() == 1 else [7] * (1024 - sequence.length))
-        found += [(doc_id or 0, start, ids[offset : offset + length]) for offset, length, doc_id, start in sequence.pieces]
+        for offset, length, doc_id, start in sequence.pieces:
+            found.append((doc_id or 0, start, ids[offset : offset + length]))
     documents_ids = zip(ODD_ROWS, ids_of(text for _, text in ODD_ROWS), strict=True)
     expected = [(row[0] or 0, at, ids[at : at + 1024]) for row, ids in documents_ids for at in range(0, len(ids), 1024)]
     assert sorted(found) == sorted(expected)
 
 
+def pieces_of(spark, lengths):
+    """A document of each length, whose ids count up from its own id."""
+    rows = ((doc, 0, length, np.arange(doc, doc + length, dtype="<u4").tobytes()) for doc, length in enumerate(lengths))
+    return small_frame(spark, rows, "doc_id bigint, start bigint, length bigint, ids binary")
+
+
+def test_many_copies_of_an_awkward_length_are_cut_rather_than_padded(spark):
+    lengths = [601] * 400 + [1024, 512, 512] * 20
+    packed = pack_pieces(pieces_of(spark, lengths))
+    assert np.mean(sequence_lengths(packed)) > 0.98 * 1024
+    found = defaultdict(list)
+    for doc_id, start, length, ids in values(packed, "doc_id", "start", "length", "ids"):
+        assert (start, 4 * length) == (len(found[doc_id]), len(ids))
+        assert start == 0 or lengths[doc_id] == 601
+        found[doc_id] += np.frombuffer(ids, "<u4").tolist()
+    assert found == {doc_id: list(range(doc_id, doc_id + length)) for doc_id, length in enumerate(lengths)}
+
+
 def test_any_pieces_keep_their_columns_and_must_fit(spark):
-    pieces = small_frame(spark, [(1, 0, length) for length in [3, 3, 4, 5, 5] * 20], "doc_id bigint, start bigint, length bigint")
-    packed = pack_pieces(pieces.withColumns({name: F.lit("x") for name in ("piece", "row", "size", "offset")}), capacity=10)
+    pieces = pieces_of(spark, [3, 3, 4, 5, 5] * 20)
+    clashing = {name: F.lit("x") for name in ("piece", "row", "size", "offset")}
+    packed = pack_pieces(pieces.withColumns(clashing), capacity=10)
     assert sequence_lengths(packed) == [10] * 40
     assert set(values(packed, "piece", "row", "size")) == {("x", "x", "x")}
     with pytest.raises(ValueError, match="40 pieces"):
