@@ -47,7 +47,7 @@ def repeated_spans(docs: DataFrame, span: int = 14) -> DataFrame:
     return rows.select(
         "row.doc_id",
         F.coalesce("rest", "row.text").alias("text"),
-        F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, cut: total + cut.end - cut.start).alias("removed_bytes"),
+        F.aggregate(removed, F.lit(0), lambda size, cut: size + cut.end - cut.start).alias("removed_bytes"),
         removed.alias("removed"),
     )
 
@@ -61,11 +61,13 @@ def _with_removals(docs: DataFrame, span: int) -> DataFrame:
     """Boxed documents with `removed` and `rest`, both null if nothing goes."""
     if span < 1:
         raise ValueError("a chunk needs room for at least one word")
-    texts = docs.select(document_key().alias("key"), text_bytes().alias("text")).select("key.doc_id", "key.text_hash", "text")
+    keyed = docs.select(document_key().alias("key"), text_bytes().alias("text"))
+    texts = keyed.select("key.doc_id", "key.text_hash", "text")
     schema = "doc_id bigint, text_hash bigint, digest bigint, start int, end int, words int, is_repeat boolean"
     runs = _long_runs(_repeats(texts.mapInArrow(partial(_chunks, span=span), schema)), span)
     key = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash").alias("key")
-    removals = runs.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    removals = runs.groupBy("doc_id", "text_hash").agg(in_order.alias("removed"))
     rows = boxed(docs).join(materialize(removals.select(key, "removed")), "key", "left")
     return with_computed(rows, rest=F.when(F.col("removed").isNotNull(), _without(F.col("row.text"), F.col("removed"))))
 

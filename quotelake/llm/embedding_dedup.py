@@ -112,15 +112,18 @@ def _verified_pairs(points: DataFrame, threshold: float, window: int, passes: in
     block_size = _WINDOWS_PER_BLOCK * window
     own, overlapped = (divided(F.greatest(F.col("position") - back, F.lit(0)), block_size) for back in (0, window))
     placed = order.join(points.select("point", "label", "size", "embedding"), "point")
-    blocks = placed.withColumn("block", F.explode(F.sequence(overlapped, own))).withColumn("is_own", F.col("block") == own)
+    in_blocks = placed.withColumn("block", F.explode(F.sequence(overlapped, own)))
+    blocks = in_blocks.withColumn("is_own", F.col("block") == own).groupBy("turn", "label", "size", "block")
 
     def compare(block: pa.Table) -> pa.Table:
         return _pairs_in_block(block.sort_by("position"), threshold, window)
 
-    return blocks.groupBy("turn", "label", "size", "block").applyInArrow(compare, "point bigint, other bigint, in_crowd boolean")
+    return blocks.applyInArrow(compare, "point bigint, other bigint, in_crowd boolean")
 
 
-def _with_link_counts(points: DataFrame, found: DataFrame, components: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _with_link_counts(
+    points: DataFrame, found: DataFrame, components: DataFrame, threshold: float, tile_size: int
+) -> DataFrame:
     """(digest, point, n_links), from the listed links, the crowds and each point's own copies."""
     crowded, crowded_count = materialize_counted(found.where("in_crowd").select("point", "in_crowd").distinct())
     flagged = points.select("digest", "point", "copies").join(crowded, "point", "left").fillna({"in_crowd": False})
@@ -129,7 +132,7 @@ def _with_link_counts(points: DataFrame, found: DataFrame, components: DataFrame
     others = flagged.select(F.col("point").alias("other"), "copies", F.col("in_crowd").alias("to_crowd"))
     parts = links.union(links.select("other", "point")).join(others, "other").select("point", "copies", "to_crowd")
     if crowded_count:
-        members = points.join(crowded, "point", "left_semi").select("point", "copies", "embedding", F.col("point").alias("crowd"))
+        members = points.join(crowded, "point").select("point", "copies", "embedding", F.col("point").alias("crowd"))
         in_crowds = _links_in_crowds(materialize(relabelled(members, "crowd", components)), threshold, tile_size)
         parts = parts.union(in_crowds.withColumn("to_crowd", F.lit(False)))
 
@@ -159,13 +162,14 @@ def _links_in_crowds(members: DataFrame, threshold: float, tile_size: int) -> Da
     core, rim, spot = F.col("core_tiles"), F.col("rim_tiles"), F.xxhash64("point")
     tile = F.when(F.col("is_core"), rim + F.pmod(spot, core)).otherwise(F.pmod(spot, rim))
     partners = F.sequence(F.lit(0).cast("bigint"), F.when(F.col("is_core"), rim).otherwise(rim + core) - 1)
-    tiled = members.where(rim > 0).select("crowd", "point", "copies", "embedding", tile.alias("tile"), F.explode(partners).alias("partner"))
+    tiled = members.where(rim > 0).withColumn("tile", tile).withColumn("partner", F.explode(partners))
     meetings = tiled.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
 
     def compare(tiles: pa.Table) -> pa.Table:
         return _links_between_tiles(tiles, threshold)
 
-    return within_core.union(meetings.groupBy("crowd", "low", "high").applyInArrow(compare, "point bigint, copies bigint"))
+    with_rim = meetings.groupBy("crowd", "low", "high").applyInArrow(compare, "point bigint, copies bigint")
+    return within_core.union(with_rim)
 
 
 def _centres(members: DataFrame) -> DataFrame:

@@ -291,7 +291,7 @@ _FAMILIES = [
     ("all-rights-reserved", "защищены", "все права защищены"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "reproduced", "no part of this [^ ]+ may be reproduced"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction|use) (?:[^ ]+ ){0,8}is (?:strictly )?prohibited"),
+    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction|use) (?:[^ ]+ ){0,10}prohibited"),
     ("proprietary", "redistributed", "may not be published broadcast rewritten or redistributed"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
     ("non-commercial", "commercial", "(?:non commercial (?:use|purposes) only|not for commercial use)"),

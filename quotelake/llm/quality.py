@@ -89,7 +89,9 @@ def fit_quality_model(
     return QualityModel(tuple(grades.tolist()), tuple(thresholds.tolist()), learnt)
 
 
-def quality_scores(docs: DataFrame, model: QualityModel, min_grade: int = GOOD, min_probability: float = 0.5) -> DataFrame:
+def quality_scores(
+    docs: DataFrame, model: QualityModel, min_grade: int = GOOD, min_probability: float = 0.5
+) -> DataFrame:
     """(doc_id, score, expected_grade, tail_probability, kept) for every row of `docs`.
 
     `tail_probability` is that of at least `min_grade`, and a document is `kept` if it reaches

@@ -23,7 +23,7 @@ def count_up_to(bounds: Sequence[int], value: Column) -> Column:
     table = constant(list(bounds), "array<bigint>")
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(1, len(bounds).bit_length())))))
     return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(table, count + step - 1) <= value, count + step).otherwise(count)
+        steps, F.lit(0), lambda known, step: known + F.when(F.get(table, known + step - 1) <= value, step).otherwise(0)
     )
 
 

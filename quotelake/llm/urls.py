@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.binding import let, with_computed
+from quotelake.functions.binding import let
 from quotelake.llm.ranking import constant
 from quotelake.operators.components import connected_components, relabelled
 from quotelake.operators.joins import join_lookup
@@ -61,7 +61,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     )
     edges = parsed.select("address", F.explode("targets").alias("target"))
     if redirects is not None:
-        edges = edges.union(materialize(redirects.select(address(url), address(resolved(url, F.col("target")))).toDF(*edges.columns)))
+        logged = redirects.select(address(url), address(resolved(url, F.col("target"))))
+        edges = edges.union(materialize(logged.toDF(*edges.columns)))
 
     named = parsed.select("address").union(edges.select(F.explode(F.array("address", "target"))))
     addresses = named.dropna().distinct().select("address", *_host_and_path(F.concat(F.lit("://"), "address")))
@@ -71,9 +72,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     judged = join_lookup(join_lookup(parsed.drop("targets"), winners, ["host", "path"]), by_address, ["address"])
     blocked_by = F.when(F.isnull("rule"), F.col("blocked_by"))
     verdict = F.coalesce("verdict", F.when(blocked_by.isNull(), "allow").otherwise("block"))
-    return judged.select(
-        "page_id", "url", "host", "path", "rule", verdict.alias("verdict"), "alias_group", blocked_by.alias("blocked_by")
-    )
+    decided = judged.withColumns({"verdict": verdict, "blocked_by": blocked_by})
+    return decided.select("page_id", "url", "host", "path", "rule", "verdict", "alias_group", "blocked_by")
 
 
 def allowed_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -125,7 +125,8 @@ def _ascii_lower(text: Column) -> Column:
 def _without_dot_segments(path: Column) -> Column:
     def step(walked: Column, segment: Column) -> Column:
         shortened = F.regexp_replace(walked, r"/[^/]*\z", "")
-        return F.when(segment == "..", shortened).when(segment == ".", walked).otherwise(F.concat_ws("/", walked, segment))
+        lengthened = F.concat_ws("/", walked, segment)
+        return F.when(segment == "..", shortened).when(segment == ".", walked).otherwise(lengthened)
 
     ends_in_a_name = F.regexp_replace(F.substr(path, F.lit(2)), r"(?<=^|/)(\.\.?)\z", "$1/")
     return F.aggregate(F.split(ends_in_a_name, "/"), F.lit(""), step)
@@ -139,9 +140,10 @@ def _declared_aliases(html: Column) -> Column:
         return F.trim(F.replace(F.regexp_replace(quoted, """^["']""", ""), F.lit("&amp;"), F.lit("&")))
 
     def link(tag: Column) -> Column:
-        refresh = F.regexp_extract(attribute(tag, "content"), r"""(?i)^[\d.]*\s*[;,]\s*(?:url\s*=\s*)?["']?([^"']*)""", 1)
+        target = F.regexp_extract(attribute(tag, "content"), _REFRESH_TARGET, 1)
+        is_refresh = F.lower(attribute(tag, "http-equiv")) == "refresh"
         is_canonical = attribute(tag, "rel").rlike(r"(?i)(?:^|\s)canonical(?:\s|$)")
-        return F.when(is_canonical, attribute(tag, "href")).when(F.lower(attribute(tag, "http-equiv")) == "refresh", refresh)
+        return F.when(is_canonical, attribute(tag, "href")).when(is_refresh, target)
 
     tags = F.filter(F.regexp_extract_all(html, F.lit(_HEAD_TAG), 1), lambda tag: tag.rlike("(?i)canonical|refresh"))
     return F.array_compact(F.transform(tags, link))
@@ -178,4 +180,5 @@ def _propagated(addresses: DataFrame, components: DataFrame) -> DataFrame:
     grouped = materialize(relabelled(own, "alias_group", components))
     blocks = grouped.where("verdict = 'block'").groupBy("alias_group").agg(F.min("address").alias("blocked_by"))
     blocked_by = F.when(~F.col("verdict").eqNullSafe("allow"), F.col("blocked_by"))
-    return join_lookup(grouped, blocks, ["alias_group"]).select("address", "alias_group", blocked_by.alias("blocked_by"))
+    reached = join_lookup(grouped, blocks, ["alias_group"])
+    return reached.select("address", "alias_group", blocked_by.alias("blocked_by"))

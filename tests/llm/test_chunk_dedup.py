@@ -69,4 +69,5 @@ def test_the_job_returns_every_document_and_empties_later_copies(spark, small_da
     rests = dict(values(queries.substring_dedup(spark, small_data), "doc_id", "text"))
     firsts = {text: doc_id for doc_id, text in reversed(texts.items())}
     assert rests.keys() == texts.keys()
-    assert {rests[doc_id] for doc_id, text in texts.items() if firsts[text] != doc_id and len(text.split()) > 14} == {""}
+    copies = [doc_id for doc_id, text in texts.items() if firsts[text] != doc_id and len(text.split()) > 14]
+    assert {rests[doc_id] for doc_id in copies} == {""}

@@ -15,7 +15,8 @@ def table(spark, matrix, labels):
 
 def links_by_brute_force(matrix, labels):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    return (np.einsum("ik,jk->ij", units, units) >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    is_close = np.einsum("ik,jk->ij", units, units) >= 0.93
+    return is_close & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
 
 
 def turned(matrix, cosine, random):
@@ -41,7 +42,8 @@ def test_nearly_all_pairs_just_above_the_threshold_link_and_none_below_it(spark)
 def test_crowds_far_larger_than_a_window_are_counted_exactly(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(3, 24))
-    crowds = [turned(np.tile(centre, (250, 1)), cosine, random) for centre, cosine in zip(centres, (0.999, 0.982, 0.965), strict=True)]
+    cosines = zip(centres, (0.999, 0.982, 0.965), strict=True)
+    crowds = [turned(np.tile(centre, (250, 1)), cosine, random) for centre, cosine in cosines]
     matrix = np.vstack([random.normal(size=(200, 24)), *crowds, *[crowds[1][:5]] * 20])
     labels = (np.arange(len(matrix)) % 10 == 0).astype(int)
     links = links_by_brute_force(matrix, labels)
@@ -55,9 +57,11 @@ def test_odd_rows(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1)]
     linked = [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [1e300, -0.0], 1), (None, [1e-300, 1e-302], 1)]
-    vectors = small_frame(spark, rows + linked, SCHEMA).withColumns({name: F.lit("x") for name in ("point", "n_links", "digest")})
+    clashing = {name: F.lit("x") for name in ("point", "n_links", "digest")}
+    vectors = small_frame(spark, rows + linked, SCHEMA).withColumns(clashing)
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    assert values(embedding_groups(vectors)) == [(None, 3, 30, False), *alone, *[(30, 3, 30, True)] * 2, (31, 3, 30, False)]
+    expected = [(None, 3, 30, False), *alone, *[(30, 3, 30, True)] * 2, (31, 3, 30, False)]
+    assert values(embedding_groups(vectors)) == expected
     assert embedding_groups(vectors.limit(0)).isEmpty()
 
 

@@ -112,4 +112,5 @@ def test_the_job_keeps_a_plain_phrase_that_a_longer_match_suppresses(spark, tmp_
 
 
 def test_the_job_matches_its_statement(spark, medium_data):
-    assert_matches_sql(queries.license_scan(spark, medium_data).drop("labels", "score"), medium_data, PLAIN_LICENSE_PHRASES_SQL)
+    plain_columns = queries.license_scan(spark, medium_data).drop("labels", "score")
+    assert_matches_sql(plain_columns, medium_data, PLAIN_LICENSE_PHRASES_SQL)

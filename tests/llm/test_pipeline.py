@@ -17,7 +17,8 @@ ITEM = prose(30, "test item")
 def texts():
     """Made-up documents: 120 rated ones, every third with an insult, and then one planted case after another."""
     rated = [prose(100, seed) + " idiot" * (seed % 3 == 0) for seed in range(120)]
-    planted = [f"{prose(100, 'a')} idiot", rated[1], f"{prose(70, 'b')} {ITEM}", f"{prose(100, 'c')} token=made-up-value"]
+    toxic, contaminated = f"{prose(100, 'a')} idiot", f"{prose(70, 'b')} {ITEM}"
+    planted = [toxic, rated[1], contaminated, f"{prose(100, 'c')} token=made-up-value"]
     return rated + planted
 
 

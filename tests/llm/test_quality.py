@@ -45,10 +45,11 @@ def test_one_word_at_the_end_of_a_long_text_counts_and_odd_rows_are_scored(spark
     marks = {1: "awful", 3: "dull", 8: ""}
     grades = [1, 3, 8, 8] * 40
     rated = documents(spark, [f"{prose(30, seed, vocabulary=40)} {marks[grade]}" for seed, grade in enumerate(grades)])
-    model = fit_quality_model(rated.union(rated), ratings(spark, [*enumerate(grades), (0, 1), (None, 1), (2, None), (999, 5)]))
+    odd_ratings = [(0, 1), (None, 1), (2, None), (999, 5)]
+    model = fit_quality_model(rated.union(rated), ratings(spark, [*enumerate(grades), *odd_ratings]))
     assert model.grades == (1, 3, 8)
     scores = quality_scores(documents(spark, [f"{LONG_TEXT} {mark}" for mark in marks.values()]), model, min_grade=4)
-    expected = [(0, pytest.approx(1, abs=0.5), False), (1, pytest.approx(3, abs=0.5), False), (2, pytest.approx(8, abs=0.5), True)]
+    expected = [(doc_id, pytest.approx(grade, abs=0.5), grade >= 4) for doc_id, grade in enumerate(marks)]
     assert values(scores, "doc_id", "expected_grade", "kept") == expected
 
     docs = odd_documents(spark)
@@ -58,7 +59,8 @@ def test_one_word_at_the_end_of_a_long_text_counts_and_odd_rows_are_scored(spark
 
 
 @pytest.mark.parametrize(
-    ("rows", "expected"), [([], (None, None, True)), ([(0, GOOD)], (2, 1, True)), ([(0, POOR), (1, POOR)], (1, 0, False))]
+    ("rows", "expected"),
+    [([], (None, None, True)), ([(0, GOOD)], (2, 1, True)), ([(0, POOR), (1, POOR)], (1, 0, False))],
 )
 def test_ratings_without_contrast_give_one_answer_for_all(spark, rows, expected):
     docs = documents(spark, ["some text", None])

@@ -28,7 +28,8 @@ def loads(assigned):
 
 
 def test_a_text_with_a_third_of_the_rows_overflows_and_the_counts_stay_level(spark):
-    docs = numbered(spark, 3005).withColumn("text", F.when(F.col("doc_id") < 1000, "hot").otherwise(F.left("text", F.lit(3))))
+    text = F.when(F.col("doc_id") < 1000, "hot").otherwise(F.left("text", F.lit(3)))
+    docs = numbered(spark, 3005).withColumn("text", text)
     assigned = assign_shards(docs, 16)
     assert loads(assigned) == [187] * 3 + [188] * 13
     spans = Counter(text for text, _ in set(values(assigned, "row.text", "shard")))
@@ -39,7 +40,8 @@ def test_a_text_with_a_third_of_the_rows_overflows_and_the_counts_stay_level(spa
 
 def test_few_documents_move_when_a_shard_or_some_documents_are_added(spark):
     before = shard_of(assign_shards(numbered(spark, 20_000), 16))
-    wider, longer = shard_of(assign_shards(numbered(spark, 20_000), 17)), shard_of(assign_shards(numbered(spark, 20_200), 16))
+    wider = shard_of(assign_shards(numbered(spark, 20_000), 17))
+    longer = shard_of(assign_shards(numbered(spark, 20_200), 16))
     assert sum(wider[doc_id] != shard for doc_id, shard in before.items()) < 2 * len(before) / 17
     assert sum(longer[doc_id] != shard for doc_id, shard in before.items()) < 200
 

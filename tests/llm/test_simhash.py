@@ -25,7 +25,9 @@ def components_by_brute_force(codes, max_distance):
     return components_of(len(codes), np.argwhere(np.triu(np.bitwise_count(codes[:, None] ^ codes) <= max_distance)))
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "A b", "a b c d", "É\x1fx\u00a0y\x0bZ w v", "a b " * 20_000], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "A b", "a b c d", "É\x1fx\u00a0y\x0bZ w v", "a b " * 20_000], ids=len
+)
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode()) % 2**64 == fingerprint_by_definition(text)
 
@@ -42,7 +44,8 @@ def test_the_index_connects_just_what_all_close_pairs_would(spark, max_distance,
     codes = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(400))]
     codes += [codes[2] ^ chance.getrandbits(14) << 20 for _ in range(500)]
     for _ in range(900):
-        codes.append(chance.choice(codes) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, max_distance + 2))))
+        flipped = chance.sample(range(64), chance.randint(0, max_distance + 2))
+        codes.append(chance.choice(codes) ^ sum(1 << bit for bit in flipped))
     signed = np.array(codes, np.uint64).view(np.int64).tolist()
     edges = near_links(small_frame(spark, zip(signed), "fingerprint bigint"), max_distance, leaf_size).collect()
     place = {code: number for number, code in reversed(list(enumerate(signed)))}

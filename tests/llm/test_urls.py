@@ -49,12 +49,13 @@ def test_a_block_reaches_all_aliases_but_those_that_a_rule_allows(spark):
         ("https://b.example/", canonical("//c.example/hop"), "block"),
         ("https://good.example/", canonical("http://a.example/1#top"), "allow"),
         ("https://user@BAD.example:443/y", None, "block"),
-        ("https://d.example/", f"<!-- {canonical('https://bad.example/x')} --><a href='https://bad.example/x'>", "allow"),
+        ("https://d.example/", f"<!-- {canonical('//bad.example/x')} --><a href='//bad.example/x'>", "allow"),
         ("https://e.example/", canonical("https://f.example/"), "allow"),
         ("https://bad.example/z", canonical("https://g.example/"), "block"),
         ("https://g.example", "", "block"),
     ]
-    log = small_frame(spark, [("http://c.example/hop", "https://a.example/dir/2"), (None, "/")], "url string, target string")
+    redirects = [("http://c.example/hop", "https://a.example/dir/2"), (None, "/")]
+    log = small_frame(spark, redirects, "url string, target string")
     judged = judge_pages(pages(spark, [row[:2] for row in rows]), rule_table(spark, rules), log)
     found = values(judged, "page_id", "verdict", "alias_group", "blocked_by")
     assert [row[1] for row in found] == [row[2] for row in rows]
@@ -62,9 +63,10 @@ def test_a_block_reaches_all_aliases_but_those_that_a_rule_allows(spark):
 
 
 def test_links_resolve_as_in_a_browser(spark):
-    links = ["g", "./g", "g/", "/g", "//g.example/x", "?y", "g?y", "#s", "", ".", "..", "../g", "../../../g", "g/../h", "ftp://x/y"]
+    links = ["", *"g ./g g/ /g //g.example/x ?y g?y #s . .. ../g ../../../g g/../h ftp://x/y".split()]
     cases = [(base, link) for base in ("http://a.example/b/c/d?q", "http://a.example/") for link in links]
-    rows = small_frame(spark, [*cases, ("http://a.example/", "mailto:x"), ("no base", "/g")], "base string, link string")
+    dead_ends = [("http://a.example/", "mailto:x"), ("no base", "/g")]
+    rows = small_frame(spark, cases + dead_ends, "base string, link string")
     found = [row[0] for row in rows.select(address(resolved(F.col("base"), F.col("link")))).collect()]
     assert found == [urljoin(*case).partition("://")[2].partition("#")[0] for case in cases] + [None, None]
 
