@@ -124,5 +124,8 @@ def _runs(plan: Sequence[tuple[np.ndarray, int]]) -> list[_Run]:
         for (pattern, count), first in zip(plan, first_sequences, strict=False)
         for size in np.flatnonzero(pattern)
     )
-    positions = accumulate((per_sequence * count for _, _, per_sequence, count in uses), initial=0)
-    return [_Run(position, *use[1:3]) for use, position in zip(uses, positions, strict=False)]
+    runs, position = [], 0
+    for _, first, per_sequence, count in uses:
+        runs.append(_Run(position, first, per_sequence))
+        position += per_sequence * count
+    return runs

@@ -127,9 +127,10 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     pieces = token_pieces(_documents(spark, data_dir), tokenizer_file or default_tokenizer_file(), SEQUENCE_LENGTH)
 
     def summed(piece: Column) -> Column:
-        return piece.withField("ids", F.crc32(piece["ids"]))
+        return piece.withField("ids_crc32", F.crc32(piece["ids"])).dropFields("ids")
 
-    return pack_pieces(pieces, SEQUENCE_LENGTH, carry=summed).withColumnRenamed("ids", "ids_crc32")
+    packed = pack_pieces(pieces, SEQUENCE_LENGTH, carry=summed)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

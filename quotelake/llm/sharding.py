@@ -75,8 +75,12 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, uri: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard in slot order."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(uri)
+    """Write the result of `assign_shards` to a new folder, with a Parquet partition per shard.
+
+    Many tasks write one shard. Its files, taken by name, hold the documents in slot order.
+    """
+    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(uri)
 
 
 def _ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -70,3 +73,8 @@ def test_a_job_of_built_in_functions_runs_no_python_in_any_step(spark, small_dat
     job(spark, small_data).explain()
     plans = capsys.readouterr().out
     assert not any(word in plans for word in ("Python", "Pandas", "Arrow", "ExistingRDD", "Cartesian", "NestedLoop"))
+
+
+def test_the_example_in_the_readme_runs(spark):
+    (example,) = re.findall(r"```python\n(.*?)```", Path(queries.__file__).with_name("README.md").read_text(), re.DOTALL)
+    exec(example, {"spark": spark})

@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,8 +56,9 @@ def test_odd_rows_are_written_in_slot_order(spark, tmp_path):
     docs = odd_documents(spark)
     write_shards(assign_shards(docs, 4), str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert (loads(written), len(written.inputFiles())) == ([2, 2, 3, 3], 4)
-    assert [row.slot for row in written.where("shard = 0").collect()] == [0, 1, 2]
+    assert loads(written) == [2, 2, 3, 3]
+    files = sorted((tmp_path / "shards" / "shard=0").glob("*.parquet"))
+    assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == [0, 1, 2]
     assert values(written, "row.doc_id", "row.text") == values(docs, "doc_id", "text")
     assert_columns_kept(written.select("row.*"), docs)
 
