@@ -6,12 +6,13 @@ at every fork, while this way a table of leaps never has more than a row per nod
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import join_lookup
-from quotelake.storage import materialize, materialize_counted, release
+from quotelake.storage import materialize, materialize_counted, materialize_result, release
 
 
 class Reach:
@@ -85,10 +86,12 @@ def fewest_steps(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     pointers = materialize(nodes.join(edges, "node", "left").groupBy("node").agg(F.min("next").alias("next")))
     while True:
-        lengths = path_ends(pointers).drop("end")
-        offers = edges.join(lengths.toDF("next", "rest"), "next").join(lengths, "node", "left")
+        lengths = materialize_result(partial(path_ends, pointers))
+        rests = lengths.select("node", "steps").toDF("next", "rest")
+        offers = edges.join(rests, "next").join(lengths, "node", "left")
         shorter = offers.where("steps IS NULL OR rest + 1 < steps")
         switches, count = materialize_counted(shorter.groupBy("node").agg(F.min_by("next", "rest").alias("next")))
         if not count:
-            return lengths
-        pointers = materialize(pointers.join(switches, "node", "left_anti").union(switches))
+            return lengths.drop("end")
+        previous, pointers = pointers, materialize(pointers.join(switches, "node", "left_anti").union(switches))
+        release(previous, lengths, switches)

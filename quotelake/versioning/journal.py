@@ -71,8 +71,7 @@ class Journal:
             if self._log.claim(str(length + 1), json.dumps(entry)):
                 break
 
-        if (length + 1) % FOLD_EVERY == 0:
-            self._fold(length + 1)
+        self._fold(length + 1)
         new_links = []
         if commit:
             new_links.append(Link(ref.commit_id, commit.parent_id, commit.merge_parent_id))
@@ -132,8 +131,8 @@ class Journal:
         """The first entries of the log. Those of a fold that is missing or unfinished are read one by one."""
         folds, singles = [], []
         while length:
-            if length % FOLD_EVERY == 0 and (self._folds / length / "_SUCCESS").exists():
-                folds.append((self._folds / length).uri)
+            if length % FOLD_EVERY == 0 and (self._folds / length / "rows" / "_SUCCESS").exists():
+                folds.append((self._folds / length / "rows").uri)
                 length = _before_fold(length)
             else:
                 singles.append((self._log / length).uri)
@@ -143,8 +142,12 @@ class Journal:
         return tail.union(spark.read.schema(_ENTRY_SCHEMA).parquet(*folds)) if folds else tail
 
     def _fold(self, length: int) -> None:
-        run = self._entries(length).where(F.col("seq") > self._base_seq + _before_fold(length))
-        run.hint("rebalance").write.parquet((self._folds / length).uri)
+        """Write the folds of a log of this length that no writer has taken on yet."""
+        end = length - length % FOLD_EVERY
+        while end and not (self._folds / end).exists() and self._folds.claim(str(end)):
+            run = self._entries(end).where(F.col("seq") > self._base_seq + _before_fold(end))
+            run.hint("rebalance").write.parquet((self._folds / end / "rows").uri)
+            end = _before_fold(end)
 
 
 def _before_fold(end: int) -> int:

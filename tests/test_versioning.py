@@ -291,7 +291,7 @@ def test_a_long_log_is_read_from_a_few_folds_even_if_one_was_never_finished(spar
     for number in range(2, 30):
         table.fork("dev", "main", replace=True)
         if number == 8:
-            (tmp_path / "folds" / "8" / "_SUCCESS").unlink()
+            (tmp_path / "folds" / "8" / "rows" / "_SUCCESS").unlink()
     reopened = VersionedTable(spark, str(tmp_path))
     assert add(reopened, "dev", "NEW") == 2
     assert values(reopened.catalog().refs, "seq") == list(range(1, 31))
