@@ -1,18 +1,30 @@
-"""Documents as token ids, cut into pieces that fit a training sequence."""
+"""Documents as token ids, cut into pieces that fit a training sequence.
 
-from collections.abc import Iterator
+The `tokenizers` library defines the ids. For a plain byte-level BPE, `tiktoken` gets the same ones
+from the same vocabulary three times as fast, so it encodes every text that it safely can.
+"""
+
+import json
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from quotelake.llm.buffers import SHARD_BYTES, bounds_of, joined, ranges, shards, split_at
+from quotelake.llm.buffers import bounds_of, ranges, shards, split_at
+
+# How a byte-level BPE splits a text before merging, and the bytes that its vocabulary spells as themselves.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = [byte for byte in range(33, 256) if chr(byte).isprintable()]
 
-_WORDS_AT_ONCE = 1 << 12
+# tiktoken's pattern matcher overflows its stack on a huge run of white space.
+_SAFE_RUN = 100_000
+_UNSAFE_RUN = re.compile(rf"(?<!\s)\s{{{_SAFE_RUN}}}")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 1024, end_id: int = 0) -> DataFrame:
@@ -26,19 +38,34 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 1024, e
     A null or empty text is `end_id` alone. Every row is a document, repeats and null ids included,
     and texts of any length are encoded whole. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    vocabulary = docs.sparkSession.sparkContext.broadcast((definition, _byte_level_ranks(json.loads(definition))))
 
     def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
-        for shard in shards(batches, SHARD_BYTES):
-            tokenizer = tokenizer or _loaded(definition.value)
-            ids, counts = _encode(tokenizer, shard["text"])
-            yield _pieces(shard["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, max_length)
+        encode = _encoder(*vocabulary.value)
+        for shard in shards(batches):
+            encoded = [encode(text.as_py()) for text in shard["text"]]
+            counts = np.array(list(map(len, encoded)))
+            ids = np.insert(np.concatenate(encoded, dtype="<u4"), np.cumsum(counts), end_id)
+            yield _pieces(shard["doc_id"], ids, counts + 1, max_length)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     return texts.mapInArrow(in_partition, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 
 
+def _encoder(definition: str, ranks: dict | None) -> Callable[[str], np.ndarray]:
+    fast, general = ranks and tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, **ranks), None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal general
+        if fast and (len(text) < _SAFE_RUN or not _UNSAFE_RUN.search(text)):
+            return fast.encode_to_numpy(text, allowed_special="all")
+        general = general or _loaded(definition)
+        return np.array(general.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def _loaded(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -46,39 +73,25 @@ def _loaded(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and how many each has. Each distinct word is encoded once."""
-    data, bounds = joined(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _splits_before_spaces(tokenizer):
-        is_cut[1:-1] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = split_at(data, cuts).dictionary_encode()
-
-    ids, sizes = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-    distinct = words.dictionary.cast(pa.large_string())
-    for first in range(0, len(distinct), _WORDS_AT_ONCE):
-        some = distinct[first : first + _WORDS_AT_ONCE].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-
-    sizes, word = np.concatenate(sizes), words.indices.to_numpy()
-    all_ids = np.concatenate(ids)[ranges(bounds_of(sizes)[word], sizes[word])]
-    return all_ids, np.diff(bounds_of(sizes[word])[np.searchsorted(cuts, bounds)])
-
-
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a space after a visible character always starts a new token, whatever stands around it."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(" " in token.content or token.rstrip for token in added)
-    )
+def _byte_level_ranks(definition: dict) -> dict | None:
+    """The vocabulary as tiktoken takes it; None unless it is a plain byte-level BPE with ids in merge order."""
+    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    extras = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    extras += (token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+    if splitter.get("type") != "ByteLevel" or "merges" not in model or any(extras):
+        return None
+
+    hidden = sorted(set(range(256)).difference(_VISIBLE_BYTES))
+    byte_of = {chr(code): byte for code, byte in [*zip(_VISIBLE_BYTES, _VISIBLE_BYTES), *enumerate(hidden, 256)]}
+    tokens = [*byte_of, *("".join(merge).replace(" ", "") for merge in model["merges"])]
+    ids = list(map(model["vocab"].get, tokens))
+    if None in ids or ids[256:] != sorted(set(ids[256:])):
+        return None
+    return {
+        "mergeable_ranks": {bytes(map(byte_of.get, token)): number for token, number in zip(tokens, ids, strict=True)},
+        "special_tokens": {token["content"]: token["id"] for token in added},
+    }
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length: int) -> pa.RecordBatch:
