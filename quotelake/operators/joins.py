@@ -40,7 +40,9 @@ def broadcast_if_few(wanted: DataFrame) -> DataFrame:
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those `rows` whose key occurs in `wanted`, without a shuffle.
 
-    The others are dropped only if `wanted` proves small enough to broadcast.
+    The others are dropped only if the distinct keys prove few enough to broadcast.
     """
-    wanted, count = materialize_counted(wanted.select(*keys).distinct())
+    wanted = wanted.select(*keys)
+    if (count := wanted.count()) > MAX_BROADCAST_KEYS:
+        wanted, count = materialize_counted(wanted.distinct())
     return rows.join(F.broadcast(wanted), list(keys), "left_semi") if count <= MAX_BROADCAST_KEYS else rows
