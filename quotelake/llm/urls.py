@@ -19,6 +19,7 @@ from quotelake.storage import materialize
 
 # Comments and scripts are matched whole, so that the tags quoted in them are passed over.
 _HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^>]*))"
+_REFRESH_TARGET = r"""(?i)^[\d.]*\s*[;,]\s*(?:url\s*=\s*)?["']?([^"']*)"""
 _TRACKING_PARAMETER = r"(?i)^(?:utm_\w*|gclid|fbclid|msclkid)(?:=|$)|^$"
 
 
