@@ -1,4 +1,4 @@
-"""A text as a set of hashed features: its words, its punctuation and the shape of the whole."""
+"""A text as a set of hashed features: its words and their stems, its punctuation and the shape of the whole."""
 
 import string
 import zlib
@@ -11,6 +11,8 @@ _WORDS_ONLY = bytes(32 if byte in _MARKS else byte for byte in bytes(range(256))
 _MARKS_ONLY = bytes(byte if byte in _MARKS else 32 for byte in range(256))
 _UPPER, _DIGITS = string.ascii_uppercase.encode(), string.digits.encode()
 
+# The first bytes of a word are features too, so that its other endings need no ratings of their own.
+_STEM_BYTES = (5, 7)
 # A share has one feature for each of these levels that it reaches.
 _LEVELS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 # Shares are taken as if the text had this many more units, so that a few words reach no high level.
@@ -32,7 +34,8 @@ def hashed_features(text: bytes) -> set[int]:
         b"repeated lines": (len(lines) - len(set(lines)), len(lines)),
         b"shortness": (_DAMPING, len(words)),
     } | {mark: (count, len(words)) for mark, count in marks.items()}
-    return set(map(zlib.crc32, distinct.union(marks, _levels_reached(shares))))
+    stems = [word[:size] for size in _STEM_BYTES for word in distinct if len(word) > size]
+    return set(map(zlib.crc32, distinct.union(stems, marks, _levels_reached(shares))))
 
 
 def _levels_reached(shares: dict[bytes, tuple[int, int]]) -> Iterator[bytes]:

@@ -1,4 +1,5 @@
 import re
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -41,8 +42,10 @@ def dataset(spark, tmp_path_factory, texts):
 
 def test_the_packed_tokens_decode_to_just_the_clean_documents(spark, dataset, texts):
     tokenizer = Tokenizer.from_file(queries.default_tokenizer_file())
-    pieces = values(corpus_pipeline.run(spark, dataset), "doc_id", "ids")
-    decoded = {doc_id: tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for doc_id, ids in pieces}
+    ids = defaultdict(list)
+    for doc_id, _, piece in values(corpus_pipeline.run(spark, dataset), "doc_id", "start", "ids"):
+        ids[doc_id] += np.frombuffer(piece, "<u4").tolist()
+    decoded = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
     clean = {doc_id: texts[doc_id] for doc_id in range(120) if doc_id % 3}
     assert decoded == clean | {123: texts[123].replace("made-up-value", "[REDACTED]")}
 
@@ -76,5 +79,6 @@ def test_a_job_of_built_in_functions_runs_no_python_in_any_step(spark, small_dat
 
 
 def test_the_example_in_the_readme_runs(spark):
-    (example,) = re.findall(r"```python\n(.*?)```", Path(queries.__file__).with_name("README.md").read_text(), re.DOTALL)
+    readme = Path(queries.__file__).with_name("README.md").read_text()
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     exec(example, {"spark": spark})
