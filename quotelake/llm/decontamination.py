@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.buffers import SHARD_BYTES, bounds_of, joined, lists_of, ranges, shards, split_at
-from quotelake.llm.documents import boxed, document_key, text_bytes
+from quotelake.llm.documents import KEY_TYPE, boxed, document_key, text_bytes
 from quotelake.llm.suffix_array import QUERY_STOP, TEXT_STOP, SuffixArray
 from quotelake.operators.joins import broadcast_if_few
 from quotelake.storage import materialize
@@ -94,9 +94,8 @@ def _report(
 ) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
-    key_type = docs.select(document_key()).dtypes[0][1]
     figures = "n_words bigint, hit_words array<bigint>, items array<string>, longest bigint, word bigint"
-    schema = f"key {key_type}, {figures}"
+    schema = f"key {KEY_TYPE}, {figures}"
     found = _search(docs, benchmark, partial(_hits_in_shard, window=window), schema, block_bytes, shard_bytes)
     match = F.struct(F.col("longest").alias("longest_match"), F.col("word").alias("longest_match_word"))
     report = found.groupBy("key").agg(

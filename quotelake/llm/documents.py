@@ -15,6 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 # A word of a lower-cased text: ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# A key's fields are nullable, as they are once stored. A cast between two keys would cost a shuffle.
+KEY_TYPE = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
+
 
 def text_bytes(column: str = "text") -> Column:
     """The text in UTF-8; no bytes if it is null."""
@@ -26,11 +29,7 @@ def document_key() -> Column:
 
     It is never null, so joins on it lose no row. It sorts by id, with missing ids last.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("lacks_id"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def boxed(docs: DataFrame) -> DataFrame:
