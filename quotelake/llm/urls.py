@@ -67,7 +67,9 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     named = parsed.select("address").union(edges.select(F.explode(F.array("address", "target"))))
     addresses = named.dropna().distinct().select("address", *_host_and_path(F.concat(F.lit("://"), "address")))
-    winners = materialize(_winning_rules(parsed.select("host", "path").union(addresses.drop("address")), rules))
+    places = parsed.select("host", "path").union(addresses.drop("address"))
+    # Urls compress so well that Spark, going by their files, would broadcast far too many.
+    winners = materialize(_winning_rules(places, rules)).hint("merge")
     by_address = _propagated(join_lookup(addresses, winners, ["host", "path"]), connected_components(edges))
 
     judged = join_lookup(join_lookup(parsed.drop("targets"), winners, ["host", "path"]), by_address, ["address"])
