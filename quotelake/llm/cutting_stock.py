@@ -70,18 +70,18 @@ def demand_of(histogram: Mapping[int, int], parts: Mapping[int, list[int]]) -> t
 
 
 def relaxed_plan(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float = 1e-4, max_rounds: int = 200
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float = 1e-4, max_pricings: int = 200
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and their fractional counts.
 
     The search ends once the bins are provably within `tolerance` of the fewest, as a share, or
-    after `max_rounds` of pricing. The plan covers the whole demand at every step.
+    after `max_pricings` knapsacks. The plan covers the whole demand at every step.
     """
     # A little noise keeps the simplex method from circling among ties.
     noisy = demand + np.random.default_rng(0).uniform(1e-6, 1e-5, len(sizes))
     basis = _first_basis(sizes, noisy, capacity)
     fewest = (sizes * noisy).sum() / capacity
-    for _ in range(max_rounds):
+    for _ in range(max_pricings):
         offers = np.array(list(_priced_patterns(sizes, basis.prices, capacity)), float)
         fewest = max(fewest, basis.amounts.sum() / basis.worths(offers).max())
         if basis.amounts.sum() <= fewest * (1 + tolerance):

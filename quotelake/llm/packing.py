@@ -1,7 +1,7 @@
 """Packing pieces of documents into training sequences, as a cutting-stock problem.
 
-Spark counts the pieces by length. The driver turns that histogram, whose size the sequence length
-bounds, into patterns of lengths that fill a sequence. Spark then ranks the pieces by length, and each
+Spark counts the pieces by length. That histogram, whose size the sequence length bounds, is
+turned into patterns of lengths that fill a sequence. Spark then ranks the pieces by length, and each
 finds its sequence from its rank. Only ids and lengths are sorted; the tokens join them at the end.
 """
 

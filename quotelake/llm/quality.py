@@ -61,7 +61,7 @@ def fit_quality_model(
     """Fit the model to `ratings` of (doc_id, grade), with integer grades and higher for better.
 
     At most `max_examples` ratings are used, chosen by a hash of their id, and the `max_features`
-    features that go most clearly with the grade among them. These two bound what the driver holds.
+    features that go most clearly with the grade among them. These two bound what is collected.
 
     Ratings with a null, or without a document, are ignored. Repeated ratings and repeated documents
     count once, and differing ratings of one document count each. If only one grade occurs, every

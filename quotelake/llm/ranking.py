@@ -31,7 +31,7 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `position`: the rows numbered from 0, without gaps, by the `order` columns.
 
     The sort is spread over ranges of the whole key, so a frequent value of a leading column is
-    split among tasks. The driver sees one count per partition. Spark reads `rows` twice, first
+    split among tasks. Only a count per partition is collected. Spark reads `rows` twice, first
     to choose the ranges, so they should be stored or cheap.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -23,7 +23,7 @@ from quotelake.llm.documents import text_bytes
 from quotelake.llm.ranking import constant, count_up_to, with_position
 from quotelake.storage import materialize, release
 
-# The ring is a literal of the query, and the driver holds a count for each of its points.
+# The ring is a literal of the query, and a count is collected for each of its points.
 MAX_RING_POINTS = 1 << 20
 
 

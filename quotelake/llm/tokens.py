@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 1024, e
     A document is cut only after each `max_length` ids, so one that fits a sequence stays whole.
     `start` counts the document's ids before the piece, and `ids` holds the piece's own as
     little-endian unsigned 32-bit numbers. `tokenizer_file` is a file of the `tokenizers` library;
-    only the driver needs it. No special tokens are added.
+    executors need no copy of it. No special tokens are added.
 
     A null or empty text is `end_id` alone. Every row is a document, repeats and null ids included,
     and texts of any length are encoded whole. Other columns are ignored.

@@ -12,6 +12,7 @@ from tests.building import values
 from tests.comparing import assert_matches_sql
 from tests.llm.corpus import documents, odd_documents
 
+# These notices are made up for the test.
 NOTICES = {
     "Released under the MIT License.": ["mit"],
     "Licensed under the Apache License, Version 2.0 (the \"License\")": ["apache-2"],

@@ -45,7 +45,7 @@ def test_a_plan_places_every_piece_once(histogram):
 def test_priced_columns_reach_an_optimum_that_the_greedy_start_misses():
     # The textbook instance whose linear program takes 452.25 bins.
     sizes, demand = np.array([14, 31, 36, 45]), np.array([211, 395, 610, 97])
-    assert relaxed_plan(sizes, demand, 100, max_rounds=0)[1].sum() > 480
+    assert relaxed_plan(sizes, demand, 100, max_pricings=0)[1].sum() > 480
     assert relaxed_plan(sizes, demand, 100)[1].sum() == pytest.approx(452.25)
     assert sum(bins for _, bins in cutting_plan(sizes, demand, 100)) == 453
 
