@@ -67,8 +67,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_w
     """The documents that `contamination_report` does not call contaminated, with all their columns.
 
     Each row is judged by its own text, so null and reused ids do not matter and clean repeats stay.
+    Only the `text` of the benchmark is read, and no list of items is made.
     """
-    report = _report(docs, benchmark, window, one_word_in, BLOCK_BYTES, SHARD_BYTES)
+    unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
+    report = _report(docs, unnamed, window, one_word_in, BLOCK_BYTES, SHARD_BYTES)
     affected = materialize(report.where("contaminated").select("key"))
     return boxed(docs).join(broadcast_if_few(affected), "key", "left_anti").select("row.*")
 
@@ -110,7 +112,7 @@ def _report(
 
 def _united(name: str) -> Column:
     """The sorted union of the lists that the blocks of the benchmark gave for one document."""
-    return F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_set(name))))).alias(name)
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
 
 @dataclass(frozen=True)
@@ -216,21 +218,37 @@ def _hits_in_shard(block: _Block, shard: pa.RecordBatch, window: int) -> pa.Reco
     size = len(docs.words)
     hits = np.flatnonzero(np.cumsum(np.bincount(at, minlength=size) - np.bincount(at + length[found], minlength=size)))
 
-    in_docs = _distinct(pa.table({"window": found, "doc": docs.text_at(at)}))
-    in_items = _distinct(pa.table({"window": window_of.ravel(), "item": items.text_at(starts)}))
-    pairs = _distinct(in_docs.join(in_items, "window", use_threads=False).select(["doc", "item"])).sort_by("doc")
+    in_items = np.stack([window_of.ravel(), items.text_at(starts)])
+    has_id = np.asarray(block.item_ids.is_valid())[in_items[1]]
+    doc, item = _sharing_a_window(np.stack([found, docs.text_at(at)]), in_items[:, has_id], len(first))
     hit_docs = docs.text_at(hits)
     return pa.record_batch(
         {
             "key": shard["key"],
             "n_words": docs.sizes,
             "hit_words": lists_of(pa.array(hits - docs.bounds[hit_docs]), hit_docs, len(shard)),
-            "items": lists_of(block.item_ids.take(pairs["item"].to_numpy()), pairs["doc"].to_numpy(), len(shard)),
+            "items": lists_of(block.item_ids.take(item), doc, len(shard)),
             **_longest_per_document(block, docs, np.unique(at)),
         }
     )
 
 
+def _sharing_a_window(in_docs: np.ndarray, in_items: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs (document, item), by document, that pairs (window, document) and (window, item) give.
+
+    Windows that lie in just the same items are joined as one. A preamble that many items and many
+    documents share thus costs as much as the result holds, however long it is.
+    """
+    window, item = np.ascontiguousarray(np.unique(in_items, axis=1))
+    items_of_windows = split_at(item.view(np.uint8), np.searchsorted(window, np.arange(windows + 1)) * item.itemsize)
+    item_set = items_of_windows.dictionary_encode().indices.to_numpy()
+    docs = _distinct(pa.table({"item_set": item_set[in_docs[0]], "doc": in_docs[1]}))
+    items = _distinct(pa.table({"item_set": item_set[window], "item": item}))
+    shared = docs.join(items, "item_set", join_type="inner", use_threads=False)
+    pairs = _distinct(shared.select(["doc", "item"])).sort_by("doc")
+    return pairs["doc"].to_numpy(), pairs["item"].to_numpy()
+
+
 def _longest_per_document(block: _Block, docs: _Texts, starts: np.ndarray) -> dict[str, pa.Array]:
     """The length and word of each document's longest match, given the sorted places at which windows start."""
     lengths, _ = block.index.longest_matches(np.where(docs.words == TEXT_STOP, QUERY_STOP, docs.words), starts)

@@ -75,6 +75,15 @@ def test_one_word_in_twenty_is_enough_and_twelve_words_are_no_window(spark):
     assert values(decontaminate(documents(spark, texts, 1), benchmark(spark, [(1, item)])), "doc_id") == [1, 2, 3]
 
 
+def test_a_preamble_of_many_items_lists_them_all_and_their_own_words_only_one(spark):
+    preamble, questions = prose(300, "preamble"), [prose(20, seed) for seed in range(400)]
+    items = benchmark(spark, [(item_id, f"{preamble} {question}") for item_id, question in enumerate(questions)])
+    docs = documents(spark, [prose(50, "clean"), questions[7], *(f"{number} {preamble}" for number in range(400))], 1)
+    listed = [found for _, found in values(contamination_report(docs, items), "doc_id", "items")]
+    assert listed == [[], ["7"], *[sorted(map(str, range(400)))] * 400]
+    assert values(decontaminate(docs, items.select("text")), "doc_id") == [0]
+
+
 def test_the_longest_match_is_located_across_shards(spark):
     texts = ["b c x", "x x B, c d", "b c d x", "e"]
     items = benchmark(spark, [(1, "a b c d e"), (2, "unseen"), (3, None)])
