@@ -3,7 +3,8 @@
 In each pass a vector's key is the signs of its projections on 64 random directions. Vectors at a
 small angle tend to share the leading signs, so they lie close in the order of the keys. Each is
 compared exactly with a window of those that follow it, and the verified pairs of all passes are
-united. Exact copies collapse into one point beforehand.
+united. Exact copies collapse into one point beforehand. Each pass shuffles the vectors, so the
+passes over a large table run one after the other, and only their pairs are stored.
 
 A window cannot hold all partners of a point in a crowd of near copies. Pairs within a crowd are
 therefore not listed. The passes only connect its members, and their links are then counted exactly:
@@ -13,6 +14,7 @@ rest are compared, tile by tile.
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,10 @@ from quotelake.llm.groups import with_first_member
 from quotelake.llm.ranking import divided, with_position
 from quotelake.operators.components import connected_components, relabelled
 from quotelake.operators.joins import join_lookup
-from quotelake.storage import materialize, materialize_counted, release
+from quotelake.storage import materialize, materialize_counted, materialize_result, release
+
+# Passes run side by side as long as their copies of the vectors hold at most this many numbers.
+NUMBERS_AT_ONCE = 1 << 30
 
 # A task compares the windows of this many windows' worth of points at a time.
 _WINDOWS_PER_BLOCK = 8
@@ -35,7 +40,12 @@ _CROWD_SHARE = 8
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.93, window: int = 256, passes: int | None = None, seed: int = 0
+    vectors: DataFrame,
+    threshold: float = 0.93,
+    window: int = 256,
+    passes: int | None = None,
+    seed: int = 0,
+    numbers_at_once: int = NUMBERS_AT_ONCE,
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of (vec_id, embedding, label).
 
@@ -43,22 +53,19 @@ def embedding_groups(
     `threshold`, in double precision; no pair below it links. `n_links` counts the other rows linked
     directly, `component_id` is the smallest id that links lead to, and that row is `kept`.
     By default there are as many `passes` as `passes_needed` gives for the largest label.
+    `numbers_at_once` bounds the disk that they take together, and does not change the result.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds a
     null or non-finite number. Every row counts as a vector, so repeated rows link with each other
     and are kept or dropped together. A null id never names a component that has another id. An
     empty table gives no rows, and other columns are ignored.
     """
-    if not 0 < threshold <= 1 or window < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and the window at least 1")
+    if not 0 < threshold <= 1 or window < 1 or (passes is not None and passes < 1):
+        raise ValueError("the threshold must be above 0 and at most 1, and the window and the passes at least 1")
     rows = vectors.select("vec_id", "label", "embedding", _digest().alias("digest"))
     distinct = rows.dropna(subset="digest").groupBy("digest", "label", "embedding").agg(F.count("*").alias("copies"))
     points = materialize(distinct.withColumns({"size": F.size("embedding"), "point": F.monotonically_increasing_id()}))
-    if passes is None:
-        largest = points.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
-        passes = passes_needed(largest, threshold, window)
-
-    found = materialize(_verified_pairs(points, threshold, window, passes, seed).distinct())
+    found = _pairs_of_all_passes(points, threshold, window, passes, seed, numbers_at_once)
     components = connected_components(found.select("point", "other"))
     counted = _with_link_counts(points, found, components, threshold, _WINDOWS_PER_BLOCK * window // 2)
 
@@ -94,19 +101,41 @@ def _digest() -> Column:
     return F.when(can_link, F.struct(*halves))
 
 
-def _verified_pairs(points: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
+def _pairs_of_all_passes(
+    points: DataFrame, threshold: float, window: int, passes: int | None, seed: int, numbers_at_once: int
+) -> DataFrame:
+    """The distinct `_verified_pairs`, stored anew after each batch of passes."""
+    labels = points.groupBy("label", "size").count()
+    totals = (F.max("count"), F.sum("count"), F.sum(F.col("count") * F.col("size")))
+    largest, count, numbers = labels.agg(*(F.coalesce(total, F.lit(1)) for total in totals)).first()
+    turns, at_once = range(passes or passes_needed(largest, threshold, window)), max(1, numbers_at_once // numbers)
+
+    def united(earlier: DataFrame | None, batch: range) -> DataFrame:
+        pairs = _verified_pairs(points, count, threshold, window, batch, seed)
+        return (pairs if earlier is None else pairs.union(earlier)).distinct()
+
+    found = materialize_result(partial(united, None, turns[:at_once]))
+    for first in turns[at_once::at_once]:
+        earlier, found = found, materialize_result(partial(united, found, turns[first : first + at_once]))
+        release(earlier)
+    return found
+
+
+def _verified_pairs(points: DataFrame, count: int, threshold: float, window: int, turns: range, seed: int) -> DataFrame:
     """(point, other, in_crowd): links, and ties from each member of a crowd to one of its members.
 
-    Only the keys are sorted. The vectors join them afterwards, in blocks that overlap by a window.
+    Only the keys of the `count` points are sorted, once for each of the passes in `turns`. The
+    vectors join them afterwards, in blocks that overlap by a window.
     """
 
     @F.arrow_udf("array<bigint>")
     def sort_keys(embeddings: pa.Array) -> pa.Array:
-        return _sort_keys(embeddings, passes, seed)
+        return _sort_keys(embeddings, turns, seed)
 
     keyed = points.select("point", "label", "size", "digest", F.posexplode(sort_keys("embedding")).alias("turn", "key"))
-    keys = materialize(keyed.withColumn("tie", F.xxhash64("digest", "turn")).drop("digest"))
-    order = with_position(keys, ["turn", "label", "size", "key", "tie"]).select("point", "turn", "position")
+    keys = materialize(keyed.withColumn("tie", F.xxhash64("digest", F.col("turn") + turns.start)).drop("digest"))
+    numbered = with_position(keys, ["turn", "label", "size", "key", "tie"])
+    order = numbered.select("point", "turn", (F.col("position") % count).alias("position"))
     release(keys)
 
     block_size = _WINDOWS_PER_BLOCK * window
@@ -196,16 +225,16 @@ def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _sort_keys(embeddings: pa.Array, passes: int, seed: int) -> pa.Array:
+def _sort_keys(embeddings: pa.Array, turns: range, seed: int) -> pa.Array:
     sizes = np.asarray(pc.list_value_length(embeddings))
-    keys = np.empty((len(embeddings), passes), np.int64)
+    keys = np.empty((len(embeddings), len(turns)), np.int64)
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
         units = _unit_rows(embeddings.take(rows))
-        for turn in range(passes):
+        for place, turn in enumerate(turns):
             directions = np.random.default_rng([seed, turn]).standard_normal((size, 64))
-            keys[rows, turn] = np.packbits(units @ directions > 0, axis=1).view(">i8")[:, 0]
-    return pa.FixedSizeListArray.from_arrays(keys.ravel(), passes).cast(pa.list_(pa.int64()))
+            keys[rows, place] = np.packbits(units @ directions > 0, axis=1).view(">i8")[:, 0]
+    return pa.FixedSizeListArray.from_arrays(keys.ravel(), len(turns)).cast(pa.list_(pa.int64()))
 
 
 def _pairs_in_block(block: pa.Table, threshold: float, window: int) -> pa.Table:

@@ -52,6 +52,17 @@ def test_crowds_far_larger_than_a_window_are_counted_exactly(spark):
     assert values(embedding_groups(table(spark, matrix, labels), window=16, passes=40)) == expected
 
 
+def test_passes_find_the_same_pairs_one_after_the_other_as_side_by_side(spark):
+    random = np.random.default_rng(2)
+    base = random.normal(size=(300, 16))
+    matrix = np.vstack([base, turned(base, 0.935, random)])
+    vectors = table(spark, matrix, np.zeros(len(matrix), int))
+    together = values(embedding_groups(vectors, window=16, passes=3))
+    assert values(embedding_groups(vectors, window=16, passes=3, numbers_at_once=2 * matrix.size)) == together
+    # So few passes miss some pairs, and any other three would miss other ones.
+    assert 0 < sum(n_links == 0 for _, n_links, _, _ in together) < 200
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 0.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
