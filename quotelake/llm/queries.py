@@ -103,7 +103,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the secrets of every document, also under layers of encoding, as "kind:start:end".
 
-    The counts and `base_sha256` are about the three basic kinds in plain sight; `spans` lists all.
+    A span is a whole match, so that of an assignment starts at its name. The counts and `base_sha256`
+    are about the three basic kinds in plain sight; `spans` lists all.
     """
 
     def listed(findings: Column) -> Column:
@@ -114,7 +115,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda one: one["kind"].isin(*kinds) & (F.size(one["layers"]) == 0))
 
     basic = ("assign", "access", "hex")
-    return scan_secrets(_documents(spark, data_dir)).select(
+    return scan_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(_count(in_plain_sight(kind)).alias(f"n_{kind}") for kind in basic),
         F.sha2(listed(in_plain_sight(*basic)), 256).alias("base_sha256"),

@@ -58,19 +58,20 @@ class Finding(NamedTuple):
     layers: tuple[str, ...] = ()
 
 
-def scan_secrets(docs: DataFrame, max_decoded: int = MAX_DECODED) -> DataFrame:
+def scan_secrets(docs: DataFrame, max_decoded: int = MAX_DECODED, whole_matches: bool = False) -> DataFrame:
     """(doc_id, findings): the secrets of every row, as a list of (kind, start, end, layers).
 
-    Spans are in code points, end exclusive, and cover the secret without its name. They are sorted
-    by start, then by kind in the order of `DETECTORS`. Those of one kind in one layer do not overlap,
-    but others may. `layers` is empty for a secret in plain sight. A stretch that unfolds into more
-    than `max_decoded` characters, such as a compression bomb, is not passed as clean: it is
-    reported whole, with the kind `OPAQUE`.
+    Spans are in code points, end exclusive. They cover the secret alone or, with `whole_matches`, all
+    that its pattern matched, such as the "token = " before it. They are sorted by start, then by kind
+    in the order of `DETECTORS`. Those of one kind in one layer do not overlap, but others may.
+    `layers` is empty for a secret in plain sight. A stretch that unfolds into more than `max_decoded`
+    characters, such as a compression bomb, is not passed as clean: it is reported whole, with the
+    kind `OPAQUE`.
 
     Each row is scanned on its own and whole, so ids may be null or repeat. A null or empty text
     has no findings. Other columns are ignored.
     """
-    findings = _of_suspect_texts(lambda text: find_secrets(text, max_decoded), [], _FINDINGS, "text")
+    findings = _of_suspect_texts(lambda text: find_secrets(text, max_decoded, whole_matches), [], _FINDINGS, "text")
     return docs.select("doc_id", findings.alias("findings"))
 
 
@@ -92,11 +93,11 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", max_decoded: int =
     return unboxed_with_text(rows, F.col("redacted"))
 
 
-def find_secrets(text: str, max_decoded: int = MAX_DECODED) -> list[Finding]:
+def find_secrets(text: str, max_decoded: int = MAX_DECODED, whole_matches: bool = False) -> list[Finding]:
     """The findings of one text. A secret that several layers show is listed with the fewest."""
-    findings = [Finding(kind, *span) for kind, span in _secrets_in(text)]
+    findings = [Finding(kind, *span) for kind, span in _secrets_in(text, whole_matches)]
     for stretch in _encoded_stretches(text, None):
-        findings += _unwrap(stretch, max_decoded + _MAX_GROWTH * len(stretch.text))
+        findings += _unwrap(stretch, max_decoded + _MAX_GROWTH * len(stretch.text), whole_matches)
     distinct = {finding[:3]: finding for finding in sorted(findings, key=lambda finding: -len(finding.layers))}
     return sorted(distinct.values(), key=lambda finding: (finding.start, _KINDS.index(finding.kind), finding.end))
 
@@ -119,7 +120,7 @@ class _Stretch(NamedTuple):
         return Finding(kind, stretch.offset + start, stretch.offset + end, tuple(reversed(layers)))
 
 
-def _unwrap(outermost: _Stretch, budget: int) -> Iterator[Finding]:
+def _unwrap(outermost: _Stretch, budget: int, whole_matches: bool) -> Iterator[Finding]:
     """Decode a stretch of the document to its fixpoint, scanning every layer."""
     worklist, seen = deque([outermost]), set()
     while worklist:
@@ -133,14 +134,15 @@ def _unwrap(outermost: _Stretch, budget: int) -> Iterator[Finding]:
             if budget < 0:
                 yield outermost.finding(OPAQUE, 0, len(outermost.text))
                 return
-            for kind, span in _secrets_in(decoded.text):
+            for kind, span in _secrets_in(decoded.text, whole_matches):
                 yield stretch.finding(kind, *decoded.source(*span))
             worklist += _encoded_stretches(decoded.text, (stretch, decoded))
 
 
-def _secrets_in(text: str) -> Iterator[tuple[str, Span]]:
+def _secrets_in(text: str, whole_matches: bool) -> Iterator[tuple[str, Span]]:
+    group = 0 if whole_matches else 1
     for kind, (pattern, least) in DETECTORS.items():
-        yield from ((kind, match.span(1)) for match in pattern.finditer(text) if len(match.group(1)) >= least)
+        yield from ((kind, match.span(group)) for match in pattern.finditer(text) if len(match.group(1)) >= least)
 
 
 def _encoded_stretches(text: str, outer: tuple[_Stretch, Decoded] | None) -> Iterator[_Stretch]:

@@ -38,11 +38,11 @@ WRAPPERS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, group=0):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
     found = [
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
         for order, (kind, pattern, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match.group(1)) >= least
@@ -71,6 +71,13 @@ def test_spans_are_mapped_back_to_just_the_encoded_secret():
     assert covered(f"100%25 sure: {KEY}") == [(KEY, ())]
 
 
+@pytest.mark.parametrize("wrap", [str, WRAPPERS["url"], WRAPPERS["unicode"], WRAPPERS["base64"]])
+def test_a_whole_match_starts_at_the_name_of_the_secret(wrap):
+    assignment = wrap("token = made-up-value")
+    found = find_secrets(f"😀 {assignment} there", whole_matches=True)
+    assert [finding[:3] for finding in found] == [("assign", 2, 2 + len(assignment))]
+
+
 def test_decoding_goes_on_to_any_depth():
     found = find_secrets("token%" + "25" * 300 + "3Dmade-up-value")
     assert [finding.layers for finding in found if finding.kind == "assign"] == [("url",) * 301]
@@ -125,3 +132,5 @@ def test_the_job_digests_the_plain_spans(spark, small_data, tmp_path):
         expected = plain_spans(text)
         assert counts == [expected.count(kind) for kind in ("assign", "access", "hex")]
         assert (digest, spans) == (hashlib.sha256(expected.encode()).hexdigest(), expected)
+        secrets_alone = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in find_secrets(text or ""))
+        assert secrets_alone == plain_spans(text, group=1)
