@@ -1,3 +1,5 @@
+import random
+from itertools import pairwise
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from quotelake.llm import queries
 from quotelake.llm.sql import URL_RULE_VERDICTS_SQL
 from quotelake.llm.urls import address, allowed_pages, judge_pages, resolved, rule_table
 from quotelake.operators.frames import small_frame
-from tests.building import values
+from tests.building import components_of, values
 from tests.comparing import assert_matches_sql
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -62,6 +64,23 @@ def test_a_block_reaches_all_aliases_but_those_that_a_rule_allows(spark):
     assert found[2:4] == [(2, "block", "a.example/1", "bad.example/x"), (3, "allow", "a.example/1", None)]
 
 
+def test_blocks_spread_over_a_hub_a_long_chain_and_small_groups_as_by_brute_force(spark):
+    chance, count = random.Random(0), 900
+    hosts = chance.choices(["bad", "good", "plain"], [1, 2, 30], k=count)
+    urls = [f"https://{host}.example/{chance.getrandbits(64):x}" for host in hosts]
+    targets = dict.fromkeys(range(300), 0) | dict(pairwise(range(300, 600)))
+    targets |= {page: chance.randrange(600, count) for page in range(600, count, 2)}
+    links = {page: chance.choice([canonical, refresh])(urls[target]) for page, target in targets.items()}
+
+    roots = components_of(count, list(targets.items()))
+    blocked = {root for root, host in zip(roots, hosts, strict=True) if host == "bad"}
+    expected = ["block" if roots[page] in blocked and hosts[page] != "good" else "allow" for page in range(count)]
+    rules = rule_table(spark, [("block", "bad.example/"), ("allow", "good.example/")])
+    judged = judge_pages(pages(spark, [(url, links.get(page)) for page, url in enumerate(urls)]), rules)
+    assert values(judged, "page_id", "verdict") == list(enumerate(expected))
+    assert {0, 300} < blocked < set(roots)
+
+
 def test_links_resolve_as_in_a_browser(spark):
     links = ["", *"g ./g g/ /g //g.example/x ?y g?y #s . .. ../g ../../../g g/../h ftp://x/y".split()]
     cases = [(base, link) for base in ("http://a.example/b/c/d?q", "http://a.example/") for link in links]
