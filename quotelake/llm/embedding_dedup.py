@@ -2,9 +2,12 @@
 
 In each pass a vector's key is the signs of its projections on 64 random directions. Vectors at a
 small angle tend to share the leading signs, so they lie close in the order of the keys. Each is
-compared exactly with a window of those that follow it, and the verified pairs of all passes are
-united. Exact copies collapse into one point beforehand. Each pass shuffles the vectors, so the
-passes over a large table run one after the other, and only their pairs are stored.
+compared with a window of those that follow it, and the verified pairs of all passes are united.
+Exact copies collapse into one point beforehand.
+
+The windows are first screened on sketches of 256 further signs, so a pass shuffles a few dozen bytes
+per point, however long the vectors are. Only the suspects, points with a similar sketch in a window,
+are joined by their vectors and compared exactly. The passes over a large table run one after the other.
 
 A window cannot hold all partners of a point in a crowd of near copies. Pairs within a crowd are
 therefore not listed. The passes only connect its members, and their links are then counted exactly:
@@ -13,8 +16,9 @@ rest are compared, tile by tile.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +27,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.binding import let
-from quotelake.llm.buffers import merge_sets
+from quotelake.llm.buffers import joined, merge_sets
 from quotelake.llm.groups import with_first_member
 from quotelake.llm.ranking import divided, with_position
 from quotelake.operators.components import connected_components, relabelled
+from quotelake.operators.frames import small_frame
 from quotelake.operators.joins import join_lookup
 from quotelake.storage import materialize, materialize_counted, materialize_result, release
 
-# Passes run side by side as long as their copies of the vectors hold at most this many numbers.
+# Passes run side by side as long as their copies of the sketches, or of the vectors, hold at most this many numbers.
 NUMBERS_AT_ONCE = 1 << 30
 
 # A task compares the windows of this many windows' worth of points at a time.
 _WINDOWS_PER_BLOCK = 8
 # A point is in a crowd if it links with one in so many points of a window.
 _CROWD_SHARE = 8
+# The signs in a sketch, and the chance that the sketches hide a pair right at the threshold.
+_SKETCH_BITS, _SKETCH_MISS = 256, 1e-6
+# A point's key and sketch take about as much room as this many numbers of a vector.
+_SKETCH_NUMBERS = 16
+_PAIRS = "point bigint, other bigint, in_crowd boolean"
 
 
 def embedding_groups(
@@ -92,6 +102,13 @@ def passes_needed(points: int, threshold: float, window: int, recall: float = 0.
     return math.ceil(math.log(1 - recall) / math.log1p(-(agrees ** math.log2(2 * points / window))))
 
 
+def sketch_tolerance(threshold: float) -> int:
+    """The most signs in which the sketches of two linked vectors differ, but for one pair in a million."""
+    differs, bits = math.acos(threshold) / math.pi, _SKETCH_BITS
+    chances = (math.comb(bits, signs) * differs**signs * (1 - differs) ** (bits - signs) for signs in range(bits))
+    return sum(covered < 1 - _SKETCH_MISS for covered in accumulate(chances))
+
+
 def _digest() -> Column:
     """128 bits that exact copies share, or null for a vector that cannot link."""
     vector = F.col("embedding")
@@ -106,48 +123,71 @@ def _pairs_of_all_passes(
 ) -> DataFrame:
     """The distinct `_verified_pairs`, stored anew after each batch of passes."""
     labels = points.groupBy("label", "size").count()
-    totals = (F.max("count"), F.sum("count"), F.sum(F.col("count") * F.col("size")))
-    largest, count, numbers = labels.agg(*(F.coalesce(total, F.lit(1)) for total in totals)).first()
-    turns, at_once = range(passes or passes_needed(largest, threshold, window)), max(1, numbers_at_once // numbers)
-
-    def united(earlier: DataFrame | None, batch: range) -> DataFrame:
-        pairs = _verified_pairs(points, count, threshold, window, batch, seed)
-        return (pairs if earlier is None else pairs.union(earlier)).distinct()
-
-    found = materialize_result(partial(united, None, turns[:at_once]))
-    for first in turns[at_once::at_once]:
-        earlier, found = found, materialize_result(partial(united, found, turns[first : first + at_once]))
+    largest, count = (total or 1 for total in labels.agg(F.max("count"), F.sum("count")).first())
+    turns = range(passes or passes_needed(largest, threshold, window))
+
+    def batches(numbers_per_pass: int) -> list[range]:
+        at_once = max(1, numbers_at_once // numbers_per_pass)
+        return [turns[first : first + at_once] for first in turns[::at_once]]
+
+    def screen(batch: range) -> DataFrame:
+        return _suspects(_orders(points, count, batch, seed).join(sketches, "point"), threshold, window)
+
+    sketch = F.arrow_udf(lambda embeddings: _sketches(embeddings, seed), "binary")("embedding")
+    sketches = materialize(points.select("point", "label", "size", sketch.alias("sketch")))
+    screened = [materialize_result(partial(screen, batch)) for batch in batches(count * _SKETCH_NUMBERS)]
+    suspects = reduce(DataFrame.union, screened)
+    suspected = points.join(suspects.select("point").distinct(), "point", "left_semi")
+    vectors = materialize(suspected.select("point", "label", "size", "embedding"))
+
+    found = small_frame(points.sparkSession, [], _PAIRS)
+    for batch in batches(vectors.agg(F.sum("size")).first()[0] or 1):
+        placed = suspects.where(F.col("turn").between(batch[0], batch[-1])).join(vectors, "point")
+        earlier, found = found, materialize(_verified_pairs(placed, threshold, window).union(found).distinct())
         release(earlier)
+    release(sketches, vectors, *screened)
     return found
 
 
-def _verified_pairs(points: DataFrame, count: int, threshold: float, window: int, turns: range, seed: int) -> DataFrame:
-    """(point, other, in_crowd): links, and ties from each member of a crowd to one of its members.
-
-    Only the keys of the `count` points are sorted, once for each of the passes in `turns`. The
-    vectors join them afterwards, in blocks that overlap by a window.
-    """
+def _orders(points: DataFrame, count: int, turns: range, seed: int) -> DataFrame:
+    """(point, turn, position): the `count` points sorted by their keys, once for each pass in `turns`."""
 
     @F.arrow_udf("array<bigint>")
     def sort_keys(embeddings: pa.Array) -> pa.Array:
         return _sort_keys(embeddings, turns, seed)
 
     keyed = points.select("point", "label", "size", "digest", F.posexplode(sort_keys("embedding")).alias("turn", "key"))
-    keys = materialize(keyed.withColumn("tie", F.xxhash64("digest", F.col("turn") + turns.start)).drop("digest"))
+    keyed = keyed.withColumn("turn", F.col("turn") + turns.start)
+    keys = materialize(keyed.withColumn("tie", F.xxhash64("digest", "turn")).drop("digest"))
     numbered = with_position(keys, ["turn", "label", "size", "key", "tie"])
-    order = numbered.select("point", "turn", (F.col("position") % count).alias("position"))
     release(keys)
+    return numbered.select("point", "turn", (F.col("position") % count).alias("position"))
 
-    block_size = _WINDOWS_PER_BLOCK * window
+
+def _suspects(placed: DataFrame, threshold: float, window: int) -> DataFrame:
+    """The sorted points that share a window with a similar `sketch`, in blocks that overlap by a window."""
+    block_size, agreement = _WINDOWS_PER_BLOCK * window, _SKETCH_BITS - 2 * sketch_tolerance(threshold)
     own, overlapped = (divided(F.greatest(F.col("position") - back, F.lit(0)), block_size) for back in (0, window))
-    placed = order.join(points.select("point", "label", "size", "embedding"), "point")
     in_blocks = placed.withColumn("block", F.explode(F.sequence(overlapped, own)))
+
+    def screen(block: pa.Table) -> pa.Table:
+        block = block.sort_by("position")
+        bits = np.unpackbits(joined(block["sketch"].combine_chunks())[0]).reshape(len(block), -1)
+        signs = bits.astype(np.float32) * 2 - 1
+        close = _close_in_windows(signs, np.count_nonzero(block["is_own"]), agreement, window)
+        return block.select(["turn", "block", "position", "is_own", "point"]).take(np.unique(close))
+
     blocks = in_blocks.withColumn("is_own", F.col("block") == own).groupBy("turn", "label", "size", "block")
+    return blocks.applyInArrow(screen, "turn int, block bigint, position bigint, is_own boolean, point bigint")
+
+
+def _verified_pairs(suspects: DataFrame, threshold: float, window: int) -> DataFrame:
+    """(point, other, in_crowd): links, and ties from each member of a crowd to one of its members."""
 
     def compare(block: pa.Table) -> pa.Table:
         return _pairs_in_block(block.sort_by("position"), threshold, window)
 
-    return blocks.applyInArrow(compare, "point bigint, other bigint, in_crowd boolean")
+    return suspects.groupBy("turn", "label", "size", "block").applyInArrow(compare, _PAIRS)
 
 
 def _with_link_counts(
@@ -225,22 +265,32 @@ def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _sort_keys(embeddings: pa.Array, turns: range, seed: int) -> pa.Array:
+def _signs(embeddings: pa.Array, seeds: Sequence[Sequence[int]], bits: int) -> np.ndarray:
+    """For each vector and seed, the packed signs of its projections on so many random directions."""
     sizes = np.asarray(pc.list_value_length(embeddings))
-    keys = np.empty((len(embeddings), len(turns)), np.int64)
+    signs = np.empty((len(embeddings), len(seeds), bits // 8), np.uint8)
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
         units = _unit_rows(embeddings.take(rows))
-        for place, turn in enumerate(turns):
-            directions = np.random.default_rng([seed, turn]).standard_normal((size, 64))
-            keys[rows, place] = np.packbits(units @ directions > 0, axis=1).view(">i8")[:, 0]
+        for place, seed in enumerate(seeds):
+            directions = np.random.default_rng(seed).standard_normal((size, bits))
+            signs[rows, place] = np.packbits(units @ directions > 0, axis=1)
+    return signs
+
+
+def _sort_keys(embeddings: pa.Array, turns: range, seed: int) -> pa.Array:
+    keys = _signs(embeddings, [(seed, turn) for turn in turns], 64).view(">i8").astype(np.int64)
     return pa.FixedSizeListArray.from_arrays(keys.ravel(), len(turns)).cast(pa.list_(pa.int64()))
 
 
+def _sketches(embeddings: pa.Array, seed: int) -> pa.Array:
+    """The longer seed makes the directions independent of those of every pass."""
+    return pa.array([signs.tobytes() for signs in _signs(embeddings, [(seed, 0, 1)], _SKETCH_BITS)], pa.binary())
+
+
 def _pairs_in_block(block: pa.Table, threshold: float, window: int) -> pa.Table:
     points, owned = block["point"].to_numpy(), np.count_nonzero(block["is_own"])
-    strips = _close_in_windows(_unit_rows(block["embedding"]), owned, threshold, window)
-    left, right = np.concatenate([np.empty((2, 0), np.int64), *strips], axis=1)
+    left, right = _close_in_windows(_unit_rows(block["embedding"]), owned, threshold, window)
 
     is_crowded = np.bincount(np.append(left, right), minlength=len(points)) * _CROWD_SHARE >= window
     in_crowd = is_crowded[left] & is_crowded[right]
@@ -250,12 +300,15 @@ def _pairs_in_block(block: pa.Table, threshold: float, window: int) -> pa.Table:
     return pa.table({"point": point, "other": other, "in_crowd": np.arange(len(point)) >= links.shape[1]})
 
 
-def _close_in_windows(units: np.ndarray, owned: int, threshold: float, window: int) -> Iterator[np.ndarray]:
-    """Pairs of one of the first `owned` rows and a row at most `window` further on that it links with."""
+def _close_in_windows(rows: np.ndarray, owned: int, least: float, window: int) -> np.ndarray:
+    """Pairs of one of the first `owned` rows and one at most `window` further on whose product reaches `least`."""
+    pairs = [np.empty((2, 0), np.int64)]
     for first in range(0, owned, window):
         last = min(first + window, owned)
-        is_close = units[first:last] @ units[first : last + window].T >= threshold
-        yield np.stack(np.nonzero(np.tril(np.triu(is_close, 1), window))) + first
+        is_close = rows[first:last] @ rows[first : last + window].T >= least
+        left, right = close = np.stack(np.divmod(np.flatnonzero(is_close), is_close.shape[1]))
+        pairs.append(close[:, (left < right) & (right <= left + window)] + first)
+    return np.concatenate(pairs, axis=1)
 
 
 def _links_between_tiles(tiles: pa.Table, threshold: float) -> pa.Table:

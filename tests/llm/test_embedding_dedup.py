@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from quotelake.llm import queries
-from quotelake.llm.embedding_dedup import embedding_groups
+from quotelake.llm import embedding_dedup, queries
+from quotelake.llm.embedding_dedup import embedding_groups, sketch_tolerance
 from quotelake.operators.frames import small_frame
 from tests.building import INF, NAN, components_of, values
 
@@ -63,6 +64,28 @@ def test_passes_find_the_same_pairs_one_after_the_other_as_side_by_side(spark):
     assert 0 < sum(n_links == 0 for _, n_links, _, _ in together) < 200
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.93, 0.999, 1.0])
+def test_the_sketch_tolerance_lets_linked_pairs_through_and_is_tight(threshold):
+    differences = np.random.default_rng(3).binomial(256, np.arccos(threshold) / np.pi, 1_000_000)
+    assert (differences > sketch_tolerance(threshold)).sum() <= 4
+    assert sketch_tolerance(threshold) <= differences.max() + 3
+
+
+def test_only_the_vectors_of_suspects_are_compared(spark, monkeypatch):
+    random, compared, verify = np.random.default_rng(4), set(), embedding_dedup._verified_pairs
+
+    def note_and_verify(suspects, *settings):
+        compared.update(values(suspects, "point"))
+        return verify(suspects, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_verified_pairs", note_and_verify)
+    base = random.normal(size=(1000, 128))
+    matrix = np.vstack([base, turned(base[:10], 0.99, random)])
+    groups = embedding_groups(table(spark, matrix, np.zeros(len(matrix), int)), window=32)
+    assert values(groups.where("NOT kept"), "vec_id", "component_id") == [(1000 + row, row) for row in range(10)]
+    assert len(compared) == 20
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 0.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
