@@ -9,10 +9,11 @@ The windows are first screened on sketches of 256 further signs, so a pass shuff
 per point, however long the vectors are. Only the suspects, points with a similar sketch in a window,
 are joined by their vectors and compared exactly. The passes over a large table run one after the other.
 
-A window cannot hold all partners of a point in a crowd of near copies. Pairs within a crowd are
-therefore not listed. The passes only connect its members, and their links are then counted exactly:
-members within half the link angle of the crowd's centre all link with each other, and only the
-rest are compared, tile by tile.
+A window cannot hold all partners of a point in or beside a crowd: a component that is dense or
+outgrows a window. The passes only show where the crowds are. Their members, and the points beside
+them, are then compared with every point that the triangle inequality leaves in reach. These links
+are counted exactly and join the components, but are not listed: points within half the link angle
+of the crowd's centre all link with each other, and only the rest are compared, tile by tile.
 """
 
 import math
@@ -46,7 +47,12 @@ _CROWD_SHARE = 8
 _SKETCH_BITS, _SKETCH_MISS = 256, 1e-6
 # A point's key and sketch take about as much room as this many numbers of a vector.
 _SKETCH_NUMBERS = 16
+# More than rounding can move an angle or a cosine.
+_SLACK = 1e-6
+# Only points that agree in these columns can link.
+_LABEL = ["label", "size"]
 _PAIRS = "point bigint, other bigint, in_crowd boolean"
+_ZONES = "crowd bigint, point bigint, angle double, is_home boolean"
 
 
 def embedding_groups(
@@ -77,7 +83,8 @@ def embedding_groups(
     points = materialize(distinct.withColumns({"size": F.size("embedding"), "point": F.monotonically_increasing_id()}))
     found = _pairs_of_all_passes(points, threshold, window, passes, seed, numbers_at_once)
     components = connected_components(found.select("point", "other"))
-    counted = _with_link_counts(points, found, components, threshold, _WINDOWS_PER_BLOCK * window // 2)
+    zones = _zones(points, _crowd_members(found, components, window), threshold, window)
+    counted, components = _counts_and_components(points, found, components, zones, threshold, window)
 
     members = materialize(join_lookup(rows.select("vec_id", "digest"), counted, ["digest"]).drop("digest"))
     grouped = with_first_member(members, "point", "vec_id", components)
@@ -190,63 +197,132 @@ def _verified_pairs(suspects: DataFrame, threshold: float, window: int) -> DataF
     return suspects.groupBy("turn", "label", "size", "block").applyInArrow(compare, _PAIRS)
 
 
-def _with_link_counts(
-    points: DataFrame, found: DataFrame, components: DataFrame, threshold: float, tile_size: int
-) -> DataFrame:
-    """(digest, point, n_links), from the listed links, the crowds and each point's own copies."""
-    crowded, crowded_count = materialize_counted(found.where("in_crowd").select("point", "in_crowd").distinct())
-    flagged = points.select("digest", "point", "copies").join(crowded, "point", "left").fillna({"in_crowd": False})
-
-    links = found.where("NOT in_crowd").select("point", "other")
-    others = flagged.select(F.col("point").alias("other"), "copies", F.col("in_crowd").alias("to_crowd"))
-    parts = links.union(links.select("other", "point")).join(others, "other").select("point", "copies", "to_crowd")
-    if crowded_count:
-        members = points.join(crowded, "point").select("point", "copies", "embedding", F.col("point").alias("crowd"))
-        in_crowds = _links_in_crowds(materialize(relabelled(members, "crowd", components)), threshold, tile_size)
-        parts = parts.union(in_crowds.withColumn("to_crowd", F.lit(False)))
-
-    # A listed link between two members of a crowd is part of the crowd's exact count already.
-    sums = parts.groupBy("point").agg(
-        F.sum("copies").alias("links"), F.sum(F.when(F.col("to_crowd"), F.col("copies"))).alias("to_crowd")
-    )
-    counted_twice = F.when(F.col("in_crowd"), F.col("to_crowd"))
-    n_links = F.col("copies") - 1 + F.zeroifnull("links") - F.zeroifnull(counted_twice)
-    return flagged.join(sums, "point", "left").select("digest", "point", n_links.alias("n_links"))
-
-
-def _links_in_crowds(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Rows of (point, copies) that add up to the vectors of its crowd that a point links with."""
-    is_core = _dot(_unit(F.col("embedding")), F.col("centre")) > math.cos(math.acos(threshold) / 2) + 1e-9
-    centred = join_lookup(members, _centres(members), ["crowd"])
-    members = materialize(centred.withColumn("is_core", F.coalesce(is_core, F.lit(False))).drop("centre"))
-    sizes = members.groupBy("crowd").agg(
-        F.sum(F.when(F.col("is_core"), F.col("copies"))).alias("core_copies"),
-        F.ceil(F.count_if("is_core") / tile_size).alias("core_tiles"),
-        F.ceil(F.count_if(~F.col("is_core")) / tile_size).alias("rim_tiles"),
-    )
-    members = join_lookup(members, materialize(sizes), ["crowd"])
-    within_core = members.where("is_core").select("point", (F.col("core_copies") - F.col("copies")).alias("copies"))
+def _crowd_members(found: DataFrame, components: DataFrame, window: int) -> DataFrame:
+    """(point, crowd): all points of the components that outgrow a window or have unlisted links."""
+    large = components.groupBy("component").count().where(F.col("count") >= window).select("component")
+    dense = relabelled(found.where("in_crowd").select(F.col("point").alias("component")), "component", components)
+    roots = large.union(dense).distinct()
+    others = join_lookup(components, roots, ["component"], "inner").select("node", "component")
+    return others.union(roots.select("component", "component")).toDF("point", "crowd")
+
 
-    # The rim's tiles come first. Each meets every tile, while two tiles of the core never meet.
-    core, rim, spot = F.col("core_tiles"), F.col("rim_tiles"), F.xxhash64("point")
-    tile = F.when(F.col("is_core"), rim + F.pmod(spot, core)).otherwise(F.pmod(spot, rim))
-    partners = F.sequence(F.lit(0).cast("bigint"), F.when(F.col("is_core"), rim).otherwise(rim + core) - 1)
-    tiled = members.where(rim > 0).withColumn("tile", tile).withColumn("partner", F.explode(partners))
-    meetings = tiled.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+def _zones(points: DataFrame, members: DataFrame, threshold: float, window: int) -> DataFrame:
+    """(crowd, point, angle, is_home): the points to compare for each crowd, by their angle from its centre.
+
+    A point is at home in its own crowd, or else in the nearest one that it lies beside. Any other
+    point that can link with one at home there is a guest. Every link with an end at home is in
+    exactly one zone: of two crowds, only the first has the other's points as guests.
+    """
+    members, count = materialize_counted(members)
+    if not count:
+        return small_frame(points.sparkSession, [], _ZONES)
+    link, angle = math.acos(threshold) + _SLACK, F.col("angle")
+    crowds = _centres(materialize(points.join(members, "point")))
+    crowds = materialize(crowds.withColumn("beside", F.least("radius", F.lit(link)) + link))
+    least = F.cos(F.least(F.greatest("radius", "beside") + link, F.pi())) - _SLACK
+    targets = crowds.select(*_LABEL, F.col("crowd").alias("target"), "centre", least.alias("least"))
+    near = _near(targets, points, window).withColumnRenamed("target", "crowd")
+    near = materialize(near.select("crowd", "point", _angle(F.col("cosine")).alias("angle")))
+
+    beside = join_lookup(near, crowds.select("crowd", "beside"), ["crowd"]).where("angle <= beside")
+    nearest = beside.join(members, "point", "left_anti").groupBy("point").agg(F.min_by("crowd", "angle"))
+    placed = materialize(near.join(members.union(nearest).toDF("point", "home"), "point", "left"))
+    extents = placed.where("crowd = home").groupBy("crowd").agg(F.max("angle").alias("extent"))
+    in_reach = join_lookup(placed, extents, ["crowd"]).where(angle <= F.col("extent") + link)
+    once = in_reach.where("home IS NULL OR crowd <= home")
+    return materialize(once.select("crowd", "point", "angle", F.expr("crowd <=> home").alias("is_home")))
+
+
+def _near(targets: DataFrame, points: DataFrame, window: int) -> DataFrame:
+    """(target, point, cosine): all points of a target's label whose cosine with its `centre` reaches its `least`."""
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(_LABEL).agg(F.ceil(F.count("*") / (_WINDOWS_PER_BLOCK * window)).alias(f"{name}_blocks"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = join_lookup(rows, grid, _LABEL, "inner")
+        rows = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64(own), F.col(f"{own}_blocks")))
+        return rows.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+
+    grid = materialize(blocks(targets, "target").join(blocks(points, "point"), _LABEL))
+    vectors = dealt(points.select(*_LABEL, "point", "embedding"), "point", "target")
+    both = vectors.unionByName(dealt(targets, "target", "point"), allowMissingColumns=True)
+    meetings = both.groupBy(*_LABEL, "target_block", "point_block")
+    return meetings.applyInArrow(_near_in_block, "target bigint, point bigint, cosine double")
+
+
+def _counts_and_components(
+    points: DataFrame, found: DataFrame, components: DataFrame, zones: DataFrame, threshold: float, window: int
+) -> tuple[DataFrame, DataFrame]:
+    """(digest, point, n_links) from the listed links, the zones and the copies, and the components of all these."""
+    homed = zones.where("is_home").select("point")
+    listed = found.where("NOT in_crowd").join(homed, "point", "left_anti")
+    links = listed.join(homed.toDF("other"), "other", "left_anti").select("point", "other")
+    others = points.select(F.col("point").alias("other"), "copies")
+    parts = links.union(links.select("other", "point")).join(others, "other").select("point", "copies")
+    if not zones.isEmpty():
+        vectors = zones.join(points.select("point", "copies", "embedding"), "point")
+        in_zones = materialize_result(partial(_links_in_zones, vectors, threshold, _WINDOWS_PER_BLOCK * window // 2))
+        parts = parts.union(in_zones.select("point", "copies"))
+        ties = in_zones.select("point", "other").union(components.select("node", "component"))
+        components = connected_components(ties)
+
+    sums = parts.groupBy("point").agg(F.sum("copies").alias("links"))
+    n_links = F.col("copies") - 1 + F.zeroifnull("links")
+    return points.join(sums, "point", "left").select("digest", "point", n_links.alias("n_links")), components
+
+
+def _links_in_zones(zones: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Rows of (point, other, copies): the copies add up to a point's links, and `other` is in its component."""
+    is_home, is_core = F.col("is_home"), F.col("is_core")
+    zones = materialize(zones.withColumn("is_core", is_home & (F.col("angle") < math.acos(threshold) / 2 - _SLACK)))
+    sizes = zones.groupBy("crowd").agg(
+        F.min(F.when(is_core, F.col("point"))).alias("other"),
+        F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
+        F.ceil(F.count_if(is_core) / tile_size).alias("core_tiles"),
+        F.ceil(F.count_if(is_home & ~is_core) / tile_size).alias("rim_tiles"),
+        F.ceil(F.count_if(~is_home) / tile_size).alias("guest_tiles"),
+    )
+    zones = join_lookup(zones, materialize(sizes), ["crowd"])
+    in_core = zones.where(is_core).select("point", "other", (F.col("core_copies") - F.col("copies")).alias("copies"))
+
+    # The rim's tiles come first and meet every tile. Two tiles of the core never meet, nor two of guests.
+    rim, core, guests, spot = F.col("rim_tiles"), F.col("core_tiles"), F.col("guest_tiles"), F.xxhash64("point")
+    at_home = F.when(is_core, rim + F.pmod(spot, core)).when(is_home, F.pmod(spot, rim))
+    tiled = zones.withColumn("tile", at_home.otherwise(rim + core + F.pmod(spot, guests)))
+    paired = tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), rim + core + guests - 1)))
+    tile, partner = F.col("tile"), F.col("partner")
+    low, high = F.least(tile, partner), F.greatest(tile, partner)
+    meets = (low < rim) | ((low < rim + core) & (high >= rim + core))
+    meetings = paired.where(meets).withColumns({"low": low, "high": high})
 
     def compare(tiles: pa.Table) -> pa.Table:
-        return _links_between_tiles(tiles, threshold)
+        return _links_between_tiles(tiles.sort_by("point"), threshold)
 
-    with_rim = meetings.groupBy("crowd", "low", "high").applyInArrow(compare, "point bigint, copies bigint")
-    return within_core.union(with_rim)
+    met = meetings.groupBy("crowd", "low", "high").applyInArrow(compare, "point bigint, other bigint, copies bigint")
+    return in_core.union(met)
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    """(crowd, centre): the mean direction of each crowd, summed on the map side."""
-    cells = members.select("crowd", F.posexplode(_unit(F.col("embedding"))).alias("axis", "value"))
-    sums = cells.groupBy("crowd", "axis").agg(F.sum("value").alias("value"))
-    total = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
-    return sums.groupBy("crowd").agg(total.alias("total")).select("crowd", _unit(F.col("total")).alias("centre"))
+    """(label, size, crowd, centre, radius): each crowd's mean direction, and its members' widest angle from it."""
+    # Members that cancel out have no mean direction, and any other will do.
+    mean = F.col("mean")
+    direction = F.when(F.exists(mean, lambda value: value != 0), mean).otherwise(F.array_repeat(F.lit(1.0), "size"))
+    centres = materialize(_means(members, [*_LABEL, "crowd"]).withColumn("centre", _unit(direction)).drop("mean"))
+    centred = join_lookup(members.select("crowd", "embedding"), centres, ["crowd"])
+    radius = F.max(_angle(_dot(_unit(F.col("embedding")), F.col("centre"))))
+    return centres.join(centred.groupBy("crowd").agg(radius.alias("radius")), "crowd")
+
+
+def _means(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys..., mean) of the unit vectors, summed on the map side. Rounding hides the order of the sum."""
+    cells = points.select(*keys, F.posexplode(_unit(F.col("embedding"))).alias("axis", "value"))
+    means = cells.groupBy(*keys, "axis").agg(F.round(F.avg("value"), 6).alias("value"))
+    return means.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("mean"))
+
+
+def _angle(cosine: Column) -> Column:
+    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
 
 
 def _dot(left: Column, right: Column) -> Column:
@@ -311,11 +387,29 @@ def _close_in_windows(rows: np.ndarray, owned: int, least: float, window: int) -
     return np.concatenate(pairs, axis=1)
 
 
+def _near_in_block(block: pa.Table) -> pa.Table:
+    targets, points = (block.filter(block[name].is_valid()) for name in ("target", "point"))
+    cosines = np.empty((len(targets), len(points)))
+    if cosines.size:
+        np.matmul(_unit_rows(targets["centre"]), _unit_rows(points["embedding"]).T, out=cosines)
+    near = np.flatnonzero(cosines >= targets["least"].to_numpy()[:, None])
+    left, right = np.divmod(near, max(1, len(points)))
+    ends = {"target": targets["target"].take(left), "point": points["point"].take(right)}
+    return pa.table(ends | {"cosine": cosines.ravel()[near]})
+
+
 def _links_between_tiles(tiles: pa.Table, threshold: float) -> pa.Table:
-    """For each point of two tiles, or of one tile on its own, the copies it links with on the other side."""
+    """For each point of two tiles, or of one tile on its own, the copies it links with on the other side.
+
+    `other` is the first point that these links lead to. A point without any has no row.
+    """
     units, copies, tile = _unit_rows(tiles["embedding"]), tiles["copies"].to_numpy(), tiles["tile"].to_numpy()
     low, high = (np.flatnonzero(tile == tiles[side][0].as_py()) for side in ("low", "high"))
     is_close = (units[low] @ units[high].T >= threshold) & (low[:, None] != high)
-    linked = np.zeros(len(tiles), np.int64)
+    linked, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
     linked[low], linked[high] = is_close @ copies[high], copies[low] @ is_close
-    return pa.table({"point": tiles["point"], "copies": linked})
+    while (is_close := is_close & (roots[low, None] != roots[high])).any():
+        rows, columns = is_close.any(axis=1), is_close.any(axis=0)
+        roots = merge_sets(roots, low[rows], high[is_close.argmax(axis=1)[rows]])
+        roots = merge_sets(roots, high[columns], low[is_close.argmax(axis=0)[columns]])
+    return pa.table({"point": tiles["point"], "other": tiles["point"].take(roots), "copies": linked}).filter(linked > 0)

@@ -20,6 +20,21 @@ def links_by_brute_force(matrix, labels):
     return is_close & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
 
 
+def groups_by_brute_force(matrix, labels):
+    links = links_by_brute_force(matrix, labels)
+    roots = np.full(len(matrix), -1)
+    for row in range(len(matrix)):
+        reached = [row] if roots[row] < 0 else []
+        while len(reached):
+            roots[reached] = row
+            reached = np.flatnonzero(links[reached].any(axis=0) & (roots < 0))
+    return [(row, links[row].sum(), root, row == root) for row, root in enumerate(roots)]
+
+
+def wrong_rows(groups, matrix, labels):
+    return sum(row != right for row, right in zip(values(groups), groups_by_brute_force(matrix, labels), strict=True))
+
+
 def turned(matrix, cosine, random):
     """For each row, a vector at exactly that cosine from it."""
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -53,6 +68,25 @@ def test_crowds_far_larger_than_a_window_are_counted_exactly(spark):
     assert values(embedding_groups(table(spark, matrix, labels), window=16, passes=40)) == expected
 
 
+def test_the_sparse_rim_of_a_crowd_of_hundreds_of_windows_has_all_its_links(spark):
+    random = np.random.default_rng(5)
+    centre = random.normal(size=(1, 64))
+    crowd = turned(np.tile(centre, (4800, 1)), 0.99, random)
+    rim = turned(np.tile(centre, (200, 1)), random.uniform(0.90, 0.93, (200, 1)), random)
+    matrix = np.vstack([rim, crowd, turned(rim[:50], 0.94, random), random.normal(size=(500, 64))])
+    labels = np.zeros(len(matrix), int)
+    assert wrong_rows(embedding_groups(table(spark, matrix, labels), window=24, passes=20), matrix, labels) == 0
+
+
+def test_links_between_two_crowds_and_around_a_ring_are_counted_once(spark):
+    random, turns = np.random.default_rng(6), np.linspace(0, 2 * np.pi, 120, endpoint=False)
+    centre = random.normal(size=(1, 32))
+    crowds = [turned(np.tile(one, (500, 1)), 0.99, random) for one in (centre, turned(centre, 0.9, random))]
+    ring = np.pad(np.column_stack([np.cos(turns), np.sin(turns)]), ((0, 0), (0, 30)))
+    matrix, labels = np.vstack([*crowds, ring, crowds[0][:9]]), np.repeat([0, 1, 0], [1000, 120, 9])
+    assert wrong_rows(embedding_groups(table(spark, matrix, labels), window=16, passes=4), matrix, labels) == 0
+
+
 def test_passes_find_the_same_pairs_one_after_the_other_as_side_by_side(spark):
     random = np.random.default_rng(2)
     base = random.normal(size=(300, 16))
