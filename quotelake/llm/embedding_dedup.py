@@ -1,9 +1,13 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-In each pass a vector's key is the signs of its projections on 64 random directions. Vectors at a
-small angle tend to share the leading signs, so they lie close in the order of the keys. Each is
-compared with a window of those that follow it, and the verified pairs of all passes are united.
-Exact copies collapse into one point beforehand.
+In each pass a vector's key is the signs of its projections on 64 random directions, taken from the
+mean of its label. Vectors at a small angle tend to share the leading signs, so they lie close in the
+order of the keys. Each is compared with a window of those that follow it, and the verified pairs of
+all passes are united. Exact copies collapse into one point beforehand.
+
+How many passes it takes depends on how the vectors lie, so the recall is measured: probes are compared
+with their whole label. Where too many of their links were missed, the passes are doubled until the
+recall is reached, or until it is no more work to compare all pairs, which is then done.
 
 The windows are first screened on sketches of 256 further signs, so a pass shuffles a few dozen bytes
 per point, however long the vectors are. Only the suspects, points with a similar sketch in a window,
@@ -38,6 +42,8 @@ from quotelake.storage import materialize, materialize_counted, materialize_resu
 
 # Passes run side by side as long as their copies of the sketches, or of the vectors, hold at most this many numbers.
 NUMBERS_AT_ONCE = 1 << 30
+# The share of its probes' links that must be found in every label.
+RECALL = 0.99
 
 # A task compares the windows of this many windows' worth of points at a time.
 _WINDOWS_PER_BLOCK = 8
@@ -47,6 +53,8 @@ _CROWD_SHARE = 8
 _SKETCH_BITS, _SKETCH_MISS = 256, 1e-6
 # A point's key and sketch take about as much room as this many numbers of a vector.
 _SKETCH_NUMBERS = 16
+# One point in so many is a probe, or more where a label would otherwise have under so many probes.
+_PROBE_EVERY, _LEAST_PROBES = 100, 1024
 # More than rounding can move an angle or a cosine.
 _SLACK = 1e-6
 # Only points that agree in these columns can link.
@@ -68,7 +76,8 @@ def embedding_groups(
     Two vectors of equal label and length link if they are found to have a cosine of at least
     `threshold`, in double precision; no pair below it links. `n_links` counts the other rows linked
     directly, `component_id` is the smallest id that links lead to, and that row is `kept`.
-    By default there are as many `passes` as `passes_needed` gives for the largest label.
+    By default the `passes` start at what `passes_needed` gives for the largest label, and go on until
+    the measured recall is `RECALL` in every label. A given number is run as it is, unmeasured.
     `numbers_at_once` bounds the disk that they take together, and does not change the result.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds a
@@ -81,9 +90,7 @@ def embedding_groups(
     rows = vectors.select("vec_id", "label", "embedding", _digest().alias("digest"))
     distinct = rows.dropna(subset="digest").groupBy("digest", "label", "embedding").agg(F.count("*").alias("copies"))
     points = materialize(distinct.withColumns({"size": F.size("embedding"), "point": F.monotonically_increasing_id()}))
-    found = _pairs_of_all_passes(points, threshold, window, passes, seed, numbers_at_once)
-    components = connected_components(found.select("point", "other"))
-    zones = _zones(points, _crowd_members(found, components, window), threshold, window)
+    found, components, zones = _search(points, threshold, window, passes, seed, numbers_at_once)
     counted, components = _counts_and_components(points, found, components, zones, threshold, window)
 
     members = materialize(join_lookup(rows.select("vec_id", "digest"), counted, ["digest"]).drop("digest"))
@@ -125,20 +132,62 @@ def _digest() -> Column:
     return F.when(can_link, F.struct(*halves))
 
 
-def _pairs_of_all_passes(
+def _search(
     points: DataFrame, threshold: float, window: int, passes: int | None, seed: int, numbers_at_once: int
-) -> DataFrame:
-    """The distinct `_verified_pairs`, stored anew after each batch of passes."""
-    labels = points.groupBy("label", "size").count()
-    largest, count = (total or 1 for total in labels.agg(F.max("count"), F.sum("count")).first())
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The pairs of as many passes as it takes, their components, and the `_zones` to count exactly."""
+    largest = points.groupBy(_LABEL).count().agg(F.max("count")).first()[0] or 1
     turns = range(passes or passes_needed(largest, threshold, window))
+    found, searched = small_frame(points.sparkSession, [], _PAIRS), points
+    while True:
+        found = _with_passes(found, searched, turns, threshold, window, seed, numbers_at_once)
+        components = connected_components(found.select("point", "other"))
+        members = _crowd_members(found, components, window)
+        zones = materialize_result(partial(_zones, points, members, threshold, window))
+        if passes or largest <= window + 1:
+            return found, components, zones
+
+        # The links of crowds are exact, and so many that they would hide any loss among the others.
+        loose = points.join(zones.where("is_home"), "point", "left_anti")
+        behind = materialize_result(partial(_labels_behind, loose, found, threshold, window))
+        most = behind.agg(F.max("points")).first()[0]
+        if not most:
+            return found, components, zones
+        searched = materialize(join_lookup(loose, behind, _LABEL, "inner"))
+        turns = range(turns.stop, 2 * turns.stop)
+        if most <= 2 * len(turns) * window:
+            members = members.union(searched.select("point", "first_point"))
+            return found, components, materialize_result(partial(_zones, points, members, threshold, window))
+        release(components, zones, behind)
+
+
+def _labels_behind(points: DataFrame, found: DataFrame, threshold: float, window: int) -> DataFrame:
+    """(label, size, points, first_point) of the labels where under `RECALL` of the probes' links are `found`."""
+    labels = materialize(points.groupBy(_LABEL).agg(F.count("*").alias("points"), F.min("point").alias("first_point")))
+    every = F.greatest(F.lit(1), F.least(F.lit(_PROBE_EVERY), divided(F.col("points"), _LEAST_PROBES)))
+    probes = join_lookup(points, labels, _LABEL).where(F.pmod("digest.low", every) == 0)
+    targets = probes.select(*_LABEL, "point", "embedding", F.lit(threshold)).toDF(*_LABEL, "target", "centre", "least")
+    targets = materialize(targets)
+    ends = F.least("target", "point").alias("point"), F.greatest("target", "point").alias("other")
+    links = _near(targets, points, window).where("target != point").select("target", *ends)
+    checked = links.join(found.where("NOT in_crowd"), ["point", "other"], "left").join(targets, "target")
+    recalls = checked.groupBy(_LABEL).agg((F.count("in_crowd") / F.count("*")).alias("recall"))
+    return labels.join(recalls.where(F.col("recall") < RECALL), _LABEL, "left_semi")
+
+
+def _with_passes(
+    found: DataFrame, points: DataFrame, turns: range, threshold: float, window: int, seed: int, numbers_at_once: int
+) -> DataFrame:
+    """The pairs `found` so far and the `_verified_pairs` of the `turns`, stored anew after each batch of passes."""
+    count = points.count() or 1
+    centred = join_lookup(points, materialize(_means(points, _LABEL)), _LABEL)
 
     def batches(numbers_per_pass: int) -> list[range]:
         at_once = max(1, numbers_at_once // numbers_per_pass)
-        return [turns[first : first + at_once] for first in turns[::at_once]]
+        return [turns[first : first + at_once] for first in range(0, len(turns), at_once)]
 
     def screen(batch: range) -> DataFrame:
-        return _suspects(_orders(points, count, batch, seed).join(sketches, "point"), threshold, window)
+        return _suspects(_orders(centred, count, batch, seed).join(sketches, "point"), threshold, window)
 
     sketch = F.arrow_udf(lambda embeddings: _sketches(embeddings, seed), "binary")("embedding")
     sketches = materialize(points.select("point", "label", "size", sketch.alias("sketch")))
@@ -147,7 +196,6 @@ def _pairs_of_all_passes(
     suspected = points.join(suspects.select("point").distinct(), "point", "left_semi")
     vectors = materialize(suspected.select("point", "label", "size", "embedding"))
 
-    found = small_frame(points.sparkSession, [], _PAIRS)
     for batch in batches(vectors.agg(F.sum("size")).first()[0] or 1):
         placed = suspects.where(F.col("turn").between(batch[0], batch[-1])).join(vectors, "point")
         earlier, found = found, materialize(_verified_pairs(placed, threshold, window).union(found).distinct())
@@ -160,10 +208,10 @@ def _orders(points: DataFrame, count: int, turns: range, seed: int) -> DataFrame
     """(point, turn, position): the `count` points sorted by their keys, once for each pass in `turns`."""
 
     @F.arrow_udf("array<bigint>")
-    def sort_keys(embeddings: pa.Array) -> pa.Array:
-        return _sort_keys(embeddings, turns, seed)
+    def sort_keys(embeddings: pa.Array, means: pa.Array) -> pa.Array:
+        return _sort_keys(embeddings, means, turns, seed)
 
-    keyed = points.select("point", "label", "size", "digest", F.posexplode(sort_keys("embedding")).alias("turn", "key"))
+    keyed = points.select("point", *_LABEL, "digest", F.posexplode(sort_keys("embedding", "mean")).alias("turn", "key"))
     keyed = keyed.withColumn("turn", F.col("turn") + turns.start)
     keys = materialize(keyed.withColumn("tie", F.xxhash64("digest", "turn")).drop("digest"))
     numbered = with_position(keys, ["turn", "label", "size", "key", "tie"])
@@ -341,21 +389,23 @@ def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _signs(embeddings: pa.Array, seeds: Sequence[Sequence[int]], bits: int) -> np.ndarray:
-    """For each vector and seed, the packed signs of its projections on so many random directions."""
+def _signs(embeddings: pa.Array, seeds: Sequence[Sequence[int]], bits: int, means: pa.Array | None = None) -> np.ndarray:
+    """For each unit vector, less any mean, and each seed, the packed signs of so many random projections."""
     sizes = np.asarray(pc.list_value_length(embeddings))
     signs = np.empty((len(embeddings), len(seeds), bits // 8), np.uint8)
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
         units = _unit_rows(embeddings.take(rows))
+        if means is not None:
+            units -= np.asarray(pc.list_flatten(means.take(rows))).reshape(units.shape)
         for place, seed in enumerate(seeds):
             directions = np.random.default_rng(seed).standard_normal((size, bits))
             signs[rows, place] = np.packbits(units @ directions > 0, axis=1)
     return signs
 
 
-def _sort_keys(embeddings: pa.Array, turns: range, seed: int) -> pa.Array:
-    keys = _signs(embeddings, [(seed, turn) for turn in turns], 64).view(">i8").astype(np.int64)
+def _sort_keys(embeddings: pa.Array, means: pa.Array, turns: range, seed: int) -> pa.Array:
+    keys = _signs(embeddings, [(seed, turn) for turn in turns], 64, means).view(">i8").astype(np.int64)
     return pa.FixedSizeListArray.from_arrays(keys.ravel(), len(turns)).cast(pa.list_(pa.int64()))
 
 

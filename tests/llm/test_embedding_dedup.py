@@ -55,6 +55,20 @@ def test_nearly_all_pairs_just_above_the_threshold_link_and_none_below_it(spark)
     assert found.sum() >= 0.98 * exact.sum()
 
 
+@pytest.mark.parametrize(("unrelated", "window"), [(1000, 32), (3000, 16)])
+def test_pairs_are_found_among_vectors_that_share_a_direction(spark, unrelated, window):
+    random = np.random.default_rng(7)
+    base = random.normal(size=(unrelated, 63))
+    aside = np.vstack([base / np.linalg.norm(base, axis=1, keepdims=True), turned(base[:400], 0.675, random)])
+    # Unrelated vectors have cosines of about 0.8, and the pairs of 0.935.
+    matrix = np.column_stack([np.full(len(aside), np.sqrt(0.8)), np.sqrt(0.2) * aside])
+    labels = np.zeros(len(matrix), int)
+    found = np.array(values(embedding_groups(table(spark, matrix, labels), window=window), "vec_id", "n_links"))[:, 1]
+    exact = links_by_brute_force(matrix, labels).sum(axis=1)
+    assert (found <= exact).all()
+    assert found.sum() >= 0.99 * exact.sum()
+
+
 def test_crowds_far_larger_than_a_window_are_counted_exactly(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(3, 24))
