@@ -6,13 +6,11 @@ Decoded bytes are held as the characters U+0000 to U+00FF, so every layer is a s
 import base64
 import bz2
 import html
-import io
 import lzma
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
@@ -20,10 +18,14 @@ Span = tuple[int, int]
 
 
 class Decoded(NamedTuple):
-    """A decoded `text`, and the `source` span of the encoded text that gave any span of it."""
+    """A decoded `text`, and the `source` span of the encoded text that gave any span of it.
+
+    `reread` counts the encoded characters that were read for it and may be read again for another.
+    """
 
     text: str
     source: Callable[[int, int], Span]
+    reread: int = 0
 
 
 class Encoding(NamedTuple):
@@ -43,8 +45,18 @@ _UNICODE_ESCAPE = re.compile(
 )
 _BASE64_RUN = re.compile(r"(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{19,}={0,2}")
 _LINE_BREAK = re.compile(r"\r?\n")
-# The first bytes of gzip, zlib, bzip2 and xz streams.
-_COMPRESSED = re.compile(r"(?s:\A(?:\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00).*)")
+# Deflate with any window and no preset dictionary, in two bytes that make a multiple of 31.
+_ZLIB_HEADERS = [
+    rf"\x{method:02x}\x{flags:02x}"
+    for method in range(0x08, 0x80, 0x10)
+    for flags in range(256)
+    if not flags & 0x20 and (method << 8 | flags) % 31 == 0
+]
+# The first bytes of gzip, bzip2, xz and zlib streams.
+_STREAM_HEADER = re.compile("|".join([r"\x1f\x8b\x08", "BZh[1-9]", r"\xfd7zXZ\x00", *_ZLIB_HEADERS]))
+_COMPRESSED = re.compile(f"(?s:(?:{_STREAM_HEADER.pattern}).*)")
+_CONTROL_BYTE = re.compile(rb"[\x00-\x08\x0e-\x1f\x7f-\x9f]")
+_INFLATE_STEP = 1024
 # Enough for the strongest preset of xz, but not for a header that asks for gigabytes.
 _XZ_MEMORY = 1 << 27
 
@@ -90,7 +102,7 @@ def _from_unicode_escapes(line: str, _limit: int) -> Iterator[Decoded]:
 
 def _from_base64(run: str, _limit: int) -> Iterator[Decoded]:
     """A run may begin with letters that are no part of the code, so each alignment is tried."""
-    digits, source = _replaced(run.rstrip("="), _LINE_BREAK, lambda _: "")
+    digits, source, _ = _replaced(run.rstrip("="), _LINE_BREAK, lambda _: "")
 
     def after(skipped: int) -> Decoded:
         usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
@@ -104,19 +116,43 @@ def _from_base64(run: str, _limit: int) -> Iterator[Decoded]:
     return map(after, range(4))
 
 
-def _inflated(stream: str, limit: int) -> Iterator[Decoded]:
-    """What a stream holds, as far as it can be read, and whatever follows it, such as a second stream.
+def _inflated(stretch: str, limit: int) -> Iterator[Decoded]:
+    """What each stream in a stretch holds, as far as it can be read. Any part comes from all of its stream.
 
-    Any part of that comes from all of the stream. Small steps save what precedes a damaged place.
+    A header may be there by chance, so only a stream that is whole hides the headers within it. Plain
+    text can begin like a stream, as "x^2" does, and what it inflates to before it breaks off is noise.
+    """
+    data, place = memoryview(stretch.encode("latin-1", "replace")), 0
+    while header := _STREAM_HEADER.search(stretch, place):
+        start = header.start()
+        content, read, is_whole = _read_stream(data[start:], limit, len(data))
+        if is_whole:
+            place = start + read
+            yield Decoded(content, lambda _start, _end, span=(start, place): span)
+        else:
+            place, text = start + 1, content if _CONTROL_BYTE.search(data, start, start + read) else ""
+            yield Decoded(text, lambda _start, _end, span=(start, len(data)): span, read)
+
+
+def _read_stream(stream: memoryview, limit: int, sound: int) -> tuple[str, int, bool]:
+    """A stream's content, the bytes read and whether it is whole.
+
+    After the first `sound` bytes it is read one at a time, which saves all that precedes a damaged place.
     """
-    kinds = {"B": bz2.BZ2Decompressor, "\xfd": partial(lzma.LZMADecompressor, memlimit=_XZ_MEMORY)}
+    kinds = {ord("B"): bz2.BZ2Decompressor, 0xFD: partial(lzma.LZMADecompressor, memlimit=_XZ_MEMORY)}
     inflater = kinds[stream[0]]() if stream[0] in kinds else zlib.decompressobj(zlib.MAX_WBITS | 32)
-    unread, data = io.BytesIO(stream.encode("latin-1", "replace")), bytearray()
-    with suppress(zlib.error, lzma.LZMAError, OSError):
-        while (left := len(stream) - unread.tell()) and not inflater.eof and len(data) <= limit:
-            data += inflater.decompress(unread.read(min(1024, (left + 1) // 2)), limit + 1 - len(data))
-    for part in (data, inflater.unused_data + unread.read() if inflater.eof else b""):
-        yield Decoded(part.decode("latin-1"), lambda _start, _end: (0, len(stream)))
+    content, read = bytearray(), 0
+    try:
+        while read < len(stream) and not inflater.eof and len(content) <= limit:
+            step = stream[read : read + (_INFLATE_STEP if read < sound else 1)]
+            content += inflater.decompress(step, limit + 1 - len(content))
+            read += len(step)
+            while not inflater.eof and len(content) <= limit and (held := inflater.decompress(b"", _INFLATE_STEP)):
+                content += held
+    except (zlib.error, lzma.LZMAError, OSError):
+        if sound >= len(stream):
+            return _read_stream(stream, limit, max(0, read - _INFLATE_STEP))
+    return content.decode("latin-1"), read - len(inflater.unused_data), inflater.eof
 
 
 ENCODINGS = (

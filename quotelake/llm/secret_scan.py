@@ -130,7 +130,7 @@ def _unwrap(outermost: _Stretch, budget: int, whole_matches: bool) -> Iterator[F
             continue
         seen.add((place[:3], stretch.text))
         for decoded in stretch.encoding.decode(stretch.text, budget):
-            budget -= len(decoded.text) + len(place.layers)
+            budget -= len(decoded.text) + decoded.reread + len(place.layers)
             if budget < 0:
                 yield outermost.finding(OPAQUE, 0, len(outermost.text))
                 return

@@ -7,6 +7,7 @@ import hashlib
 import lzma
 import re
 import zlib
+from functools import partial
 from itertools import product
 from urllib.parse import quote
 
@@ -103,9 +104,35 @@ def test_a_compression_bomb_is_reported_and_broken_streams_are_harmless():
     assert find_secrets(in_base64(stream[:10] + b"\xff" * 40)) == []
 
 
+@pytest.mark.parametrize(
+    "compress", [gzip.compress, zlib.compress, partial(zlib.compress, wbits=9), bz2.compress, lzma.compress]
+)
+def test_a_compressed_payload_is_found_inside_a_url_path(compress):
+    payload = base64.urlsafe_b64encode(compress(f"id {KEY}.".encode())).decode().rstrip("=")
+    for path in ("b", "bl", "blo", "blob"):
+        before = f"https://example.com/{path}/"
+        found = [finding for finding in find_secrets(f"{before}{payload}/raw") if finding.kind == "access"]
+        assert found == [Finding("access", len(before), len(before + payload), ("base64", "compressed"))]
+
+
+def test_false_headers_neither_hide_a_stream_nor_make_findings():
+    # The false headers and the damaged checksum are made up for the test.
+    stream = gzip.compress(f"id {KEY}.".encode(), mtime=0)
+    for data in (b"x\x9c BZh9 \x1f\x8b\x08\x08" + stream, b"name" + stream[:-8] + b"\0" * 2000):
+        assert [finding.kind for finding in find_secrets(in_base64(data))] == ["access"]
+    assert find_secrets(" ".join(f"x^{number} (S{number} HK{number}" for number in range(3000))) == []
+
+
+def test_endless_headers_are_reported_instead_of_read_over_and_over():
+    # Headers whose file name never ends, made up for the test.
+    endless = in_base64(b"\x1f\x8b\x08\x08" * 5000)
+    assert find_secrets(endless, max_decoded=1000) == [Finding(OPAQUE, 0, len(endless), ("base64",))]
+
+
 def test_the_prefilter_loses_nothing_and_redaction_leaves_nothing(spark):
     texts = [f"é first line\nsee {wrap(f'id {KEY}.')} there" for wrap in WRAPPERS.values()]
     texts += [f"token={'ab' * 20}", f"{LONG_TEXT} ftp://me:made-up@host", "ｔｏｋｅｎ＝made-up-value", f"Bearer {'x.' * 12}"]
+    texts += [f"https://example.com/blob/{WRAPPERS['gzip'](f'id {KEY}.')}"]
     docs = documents(spark, texts)
     found = [[(*one[:3], tuple(one.layers)) for one in findings] for _, findings in values(scan_secrets(docs))]
     assert all(found)
