@@ -8,6 +8,11 @@ chunk is a repeat if its digest occurs earlier in the corpus, and long runs of r
 Choosing the lowest hash, rather than a hash below a threshold, bounds a chunk to `span` words. That
 turns the usual likelihood into a promise: a repeated passage of 3 * span + 8 words, 50 by default,
 always holds a run of more than `span` words in shared chunks.
+
+Chinese, Japanese and minified text have long stretches without white space. The hash divides these
+into pieces of whole characters, which stand in for words when the cuts are chosen. A run of repeats
+is long by its words or by its bytes, so a repeated unspaced passage of 48 * span + 128 bytes, 800 by
+default, always holds one.
 """
 
 from collections.abc import Iterator
@@ -20,13 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.binding import let, with_computed
-from quotelake.llm.buffers import joined, shards
+from quotelake.llm.buffers import joined, ranges, shards
 from quotelake.llm.documents import boxed, document_key, text_bytes, unboxed_with_text
 from quotelake.storage import materialize
 
 # The hash has this many bits and moves one bit per byte, so it forgets a byte after as many more.
 _HASH_BYTES = 16
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
+# A word of more bytes than the first number is divided into pieces, one of which starts within any so many bytes.
+_LONGEST_WORD, _PIECE_BYTES = 64, 16
 
 
 def repeated_spans(docs: DataFrame, span: int = 14) -> DataFrame:
@@ -34,9 +41,9 @@ def repeated_spans(docs: DataFrame, span: int = 14) -> DataFrame:
 
     Gives `doc_id`, the remaining `text`, `removed_bytes` and `removed`, a list of (start, end) in
     UTF-8 bytes of the original text, end exclusive. The copy that stays is the one with the smallest
-    `doc_id` (null last), and the first in that text. A run of at most `span` words is never
-    removed, and some words at either end of a passage remain. Words are separated by ASCII
-    white space or control characters, and compare exactly.
+    `doc_id` (null last), and the first in that text. A run is removed if it has more than `span`
+    words or more than 16 * `span` bytes, and some text at either end of a passage remains. Words are
+    separated by ASCII white space or control characters, and compare exactly. No character is split.
 
     There is one row for each row of `docs`. A null text stays null, a text may become empty, and
     texts of any length are chunked whole. Rows equal in id and text are one document, not copies of
@@ -86,7 +93,7 @@ def _repeats(chunks: DataFrame) -> DataFrame:
 
 
 def _long_runs(repeats: DataFrame, span: int) -> DataFrame:
-    """Merge repeats that touch, and keep the runs of more than `span` words. One shuffle serves all steps."""
+    """Merge repeats that touch, and keep the runs that are long in words or in bytes. One shuffle serves all steps."""
     in_text = Window.partitionBy("doc_id", "text_hash").orderBy("start")
     distinct = repeats.repartition("doc_id", "text_hash").distinct()
     starts = distinct.withColumn("starts_run", ~F.col("start").eqNullSafe(F.lag("end").over(in_text)))
@@ -94,7 +101,7 @@ def _long_runs(repeats: DataFrame, span: int) -> DataFrame:
     runs = numbered.groupBy("doc_id", "text_hash", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")
     )
-    return runs.where(F.col("words") > span)
+    return runs.where((F.col("words") > span) | (F.col("end") - F.col("start") > span * _PIECE_BYTES))
 
 
 def _without(text: Column, removed: Column) -> Column:
@@ -122,26 +129,41 @@ def _chunks(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordB
 def _cut(texts: pa.Array, span: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The text of each chunk, and the chunks' digest, start, end and number of words."""
     data, bounds = joined(texts, b" " * _HASH_BYTES)
-    in_word = data > 32
-    words = np.flatnonzero(in_word[1:] & ~in_word[:-1]) + 1
-    doc = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(words, bounds)))
-    hashes = _gear_hashes(data)[words - 1]
+    edges = np.flatnonzero(np.diff(data > 32, append=False)) + 1
+    words, rolling = edges[::2], _gear_hashes(data)
+    inner = _piece_starts(data, rolling, words, edges[1::2])
+    behind = np.searchsorted(words, inner)
+    pieces, is_word = np.insert(words, behind, inner), np.insert(np.ones(len(words), np.int32), behind, 0)
+    doc = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(pieces, bounds)))
+    hashes = rolling[pieces - 1]
 
     is_cut = np.diff(doc, prepend=-1) != 0
     lowest = _lowest_in_windows(hashes, span)
     is_cut[lowest[doc[: len(lowest)] == doc[span - 1 :]]] = True
     cuts = np.flatnonzero(is_cut)
-    doc, starts = doc[cuts], words[cuts]
+    doc, starts = doc[cuts], pieces[cuts]
     ends = np.minimum(np.append(starts[1:], len(data)), bounds[doc + 1])
 
     # Seeded with the hash at its cut, a chunk of a word or two repeats only after the same words.
     chunks = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
     digests = np.fromiter(map(xxhash.xxh64_intdigest, chunks, hashes[cuts].tolist()), np.uint64, len(cuts))
     origin = bounds[doc] + _HASH_BYTES
-    places = {"start": starts - origin, "end": ends - origin, "words": np.diff(cuts, append=len(words))}
+    places = {"start": starts - origin, "end": ends - origin, "words": np.add.reduceat(is_word, cuts)}
     return doc, {"digest": digests.view(np.int64)} | {name: values.astype(np.int32) for name, values in places.items()}
 
 
+def _piece_starts(data: np.ndarray, rolling: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Within the long words, the character before which the hash is lowest among every `_PIECE_BYTES` bytes."""
+    long = np.flatnonzero(ends - starts > _LONGEST_WORD)
+    places = ranges(starts[long] + 1, ends[long] - starts[long] - 1)
+    continues_character = data[places] >> 6 == 0b10
+    lowest = _lowest_in_windows(rolling[places - 1] | continues_character.astype(np.int32) << _HASH_BYTES, _PIECE_BYTES)
+    in_one_word = places[_PIECE_BYTES - 1 :] - places[: len(lowest)] == _PIECE_BYTES - 1
+    is_start = np.zeros(len(places), bool)
+    is_start[lowest[in_one_word]] = True
+    return places[is_start]
+
+
 def _gear_hashes(data: np.ndarray) -> np.ndarray:
     """`hash = (hash << 1) + gear[byte]` after every byte, unrolled into passes that double its reach."""
     hashes, reach = _GEAR[data], 1

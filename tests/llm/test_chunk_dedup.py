@@ -27,6 +27,28 @@ def test_every_later_copy_of_fifty_words_is_cut_wherever_it_stands(spark):
             assert (rest.encode(), removed_bytes) == (data[:start] + data[end:], end - start)
 
 
+def test_repeats_without_spaces_are_cut_between_characters(spark):
+    chance = random.Random(1)
+
+    def unspaced(letters, size):
+        return "".join(chance.choices(letters, k=size))
+
+    # Random characters, made up for the test, stand for Chinese text and for minified code.
+    han, code = [chr(point) for point in range(0x4E00, 0x5A00)], "abcdefgh(){};=+."
+    passages = [unspaced(han, 267) for _ in range(40)] + [unspaced(code, 800) for _ in range(40)]
+    originals = [*passages, unspaced(han, 80), "\n".join(unspaced(han, 20) for _ in range(5))]
+    sides = [(unspaced(han, chance.randrange(99)), unspaced(han, chance.randrange(99))) for _ in passages]
+    quoting = [before + passage + after for passage, (before, after) in zip(passages, sides, strict=True)]
+    brief = [before[::-1] + passages[0][:30] + after[::-1] for before, after in sides]
+    texts = [*originals, *brief, *originals, *quoting]
+    rests = [text for _, text in values(repeated_spans(documents(spark, texts)), "doc_id", "text")]
+    assert rests[: -len(quoting)] == [*originals, *brief, *[""] * len(originals)]
+    for text, rest, (before, after) in zip(quoting, rests[-len(quoting) :], sides, strict=True):
+        assert rest.startswith(before) and rest.endswith(after)
+        assert set(rest) <= set(text)
+        assert len(rest.encode()) < len(text.encode()) - 224
+
+
 def test_an_insertion_spoils_only_the_chunks_beside_it(spark):
     words = prose(2000, "original").split()
     texts = [" ".join(words), " ".join(["new", *words[:1000], "inserted", *words[1000:]])]
