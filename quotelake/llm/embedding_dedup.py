@@ -389,7 +389,9 @@ def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _signs(embeddings: pa.Array, seeds: Sequence[Sequence[int]], bits: int, means: pa.Array | None = None) -> np.ndarray:
+def _signs(
+    embeddings: pa.Array, seeds: Sequence[Sequence[int]], bits: int, means: pa.Array | None = None
+) -> np.ndarray:
     """For each unit vector, less any mean, and each seed, the packed signs of so many random projections."""
     sizes = np.asarray(pc.list_value_length(embeddings))
     signs = np.empty((len(embeddings), len(seeds), bits // 8), np.uint8)
