@@ -19,13 +19,14 @@ from quotelake.ingest.scheduled import run_schedule
 from quotelake.ingest.upkeep import maintain
 from quotelake.operators.frames import spread
 from quotelake.operators.joins import join_lookup
-from quotelake.plans.schedule import RUN_KEY, market_lists
+from quotelake.plans.schedule import RUN_KEY, market_lists, run_symbols
 from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.dataset import read_as_written, read_table
 from quotelake.sources.long_feed import ACCEPTED
 from quotelake.sources.providers import Provider, bars_from_feed, recorded_provider
 from quotelake.sources.text_bars import parse_csv_lines, parse_json_lines
 from quotelake.sources.text_lines import lines_of_table
+from quotelake.storage import materialize
 from quotelake.tables.catalog import BY_MONTH, scratch_table_name, store_in_scratch
 from quotelake.versioning.table import working_table
 
@@ -104,7 +105,7 @@ def scheduled_provider_ingest(
     result = run_schedule(lists, start, end, working_copy(spark, sf_dir), provider, retry_seconds=0)
     if not result.succeeded:
         raise result.error
-    asked = lists.join(result.outcomes().select(*RUN_KEY, "run_at", "status"), "list_name")
+    asked = run_symbols(materialize(result.outcomes().select(*RUN_KEY, "run_at", "status")), lists)
     bars = asked.join(result.load.added_rows().withColumn("is_loaded", F.lit(True)), KEY, "left")
     status = F.when(F.col("status") == "skipped", "skipped").when(F.col("is_loaded"), "loaded").otherwise("no_bar")
     return bars.select(F.col("list_name").alias("market"), "run_at", status.alias("status"), *QUOTE_COLUMNS)

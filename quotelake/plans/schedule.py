@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.dates import each_weekday
 from quotelake.functions.tickers import split_tickers
-from quotelake.operators.frames import small_frame
-from quotelake.operators.joins import join_lookup, without_keys
+from quotelake.operators.frames import deal_out, small_frame
+from quotelake.operators.joins import broadcast_if_few, join_lookup, without_keys
 from quotelake.schema import KEY
 
 RUN_KEY = ["list_name", "trade_date"]
@@ -61,6 +61,16 @@ def run_requests(runs: DataFrame, lists: DataFrame, tickers_per_call: int) -> Da
     return parts.join(runs, "list_name").select(request_id, *RUN_KEY, run_time().alias("submitted_at"), "tickers")
 
 
+def run_symbols(runs: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row per run and symbol of its list, laid out for a join on symbol and day.
+
+    The symbols are dealt out before they meet their runs, so a long list is shared by many tasks.
+    `runs` is read more than once, so it should be stored.
+    """
+    count = runs.join(lists.groupBy("list_name").count(), "list_name").agg(F.sum("count")).first()[0] or 0
+    return deal_out(deal_out(lists, ["symbol"], count).join(broadcast_if_few(runs), "list_name"), KEY, count)
+
+
 def schedule_coverage(listings: DataFrame, stored: DataFrame, start: date, end: date) -> DataFrame:
     """Each market's runs, with the `tickers` listed that day, how many of them are stored, and a `state`.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import ProviderFailure
 from quotelake.operators.asof import join_as_of
+from quotelake.operators.frames import deal_out
 from quotelake.operators.joins import join_lookup, narrowed_to
 from quotelake.operators.pruning import on_days_of
 from quotelake.plans.requests import FETCH_DAYS, sound_requests
@@ -131,7 +132,8 @@ def bars_from_feed(feed: DataFrame) -> BarSource:
 
     def source(requests: DataFrame) -> Fetched:
         window = F.sequence("trade_date", F.date_add("trade_date", FETCH_DAYS - 1))
-        days = requests.withColumn("trade_date", F.explode(window))
+        tickers = requests.agg(F.sum(F.array_size("tickers"))).first()[0] or 0
+        days = deal_out(requests, ["request_id"], tickers * FETCH_DAYS).withColumn("trade_date", F.explode(window))
         probes = days.select("request_id", "submitted_at", "trade_date", F.explode("tickers").alias("symbol"))
         updates = narrowed_to(on_days_of(usable_deliveries(feed), days), probes, KEY).drop("channel")
         bars = join_as_of(probes, updates, KEY, ("submitted_at", "request_id"), DELIVERY_ORDER)

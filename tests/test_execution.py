@@ -5,16 +5,20 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.jobs import all_jobs
-from quotelake.operators import asof, joins
+from quotelake.operators import asof, frames, joins
+from quotelake.operators.ordered import OrderedGroups
+from quotelake.plans import schedule
 from quotelake.session import session_with
+from quotelake.sources import providers
 from quotelake.sources.dataset import read_table
 from quotelake.sources.text_bars import parse_csv_lines, parse_json_lines
 from quotelake.sources.text_lines import lines_of_table
 from quotelake.storage import Folder, materialize, release, step_scope
 from quotelake.tables.catalog import Table
-from tests.building import MONDAY, bar, quotes
+from tests.building import MONDAY, bar, feed, quotes, values
 from tests.comparing import assert_matches_sql, statement
 
 JOBS = all_jobs()
@@ -29,6 +33,18 @@ def plan(capsys):
     return explained
 
 
+def most_rows_in_a_task(rows):
+    # Reading every column keeps Spark from planning a cheaper job.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.xxhash64(*rows.columns)))
+    return max(task.rows for task in tasks.collect())
+
+
+def one_long_list(spark, symbols, weeks):
+    """A made-up ticker list and its runs."""
+    lists = spark.range(symbols).coalesce(1).selectExpr("'all' AS list_name", "string(id) AS symbol")
+    return lists, materialize(schedule.weekday_runs(lists, MONDAY, MONDAY + timedelta(7 * weeks - 1)))
+
+
 def test_a_load_opens_only_the_partitions_of_its_days(spark, table_name, plan):
     table = Table.create(spark, table_name)
     table.append(quotes(spark, bar("A"), bar("A", MONDAY + timedelta(60))))
@@ -77,6 +93,44 @@ def test_requested_keys_are_broadcast_only_if_they_are_few(spark, awkward_data,
     assert_matches_sql(result, awkward_data, statement(name))
 
 
+@pytest.mark.parametrize(("keys", "kept", "gathered"), [(100, 100, [100]), (101, 1000, [101]), (500, 1000, [])])
+def test_keys_far_too_many_to_broadcast_are_not_gathered(spark, monkeypatch, keys, kept, gathered):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    wanted = spark.range(2000).withColumn("id", F.col("id") % keys)
+    with step_scope() as steps:
+        assert values(joins.narrowed_to(spark.range(1000), wanted, ["id"]), "id") == list(range(kept))
+        assert [step.count() for step in steps] == gathered
+
+
+@pytest.mark.parametrize("hot_rows", [0, 300_000])
+def test_many_small_groups_get_as_many_tasks_as_they_need(spark, hot_rows):
+    rows = spark.range(-hot_rows, 1_500_000).withColumn("key", F.greatest("id", F.lit(0)))
+    assert most_rows_in_a_task(OrderedGroups.of(rows, ["key"], ["id"]).whole) < 300_000
+
+
+def test_a_small_file_of_requests_is_exploded_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(providers, "join_as_of", lambda probes, *_: probes)
+    lists, runs = one_long_list(spark, symbols=1000, weeks=24)
+    asked = materialize(schedule.run_requests(runs, lists, tickers_per_call=200).coalesce(1))
+    probes = providers.bars_from_feed(feed(spark, bar("0")))(asked).bars
+    assert probes.count() == 1000 * 120 * 7
+    assert most_rows_in_a_task(probes) < 300_000
+
+
+def test_the_runs_of_one_long_list_are_shared_by_many_tasks(spark):
+    lists, runs = one_long_list(spark, symbols=15_000, weeks=20)
+    asked = schedule.run_symbols(runs, lists)
+    assert asked.count() == 15_000 * 100
+    assert most_rows_in_a_task(asked) < 300_000
+
+
+@pytest.mark.parametrize("name", ["scheduled_provider_ingest", "provider_window_fetch"])
+def test_small_tasks_change_no_fetched_row(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, statement(name))
+
+
 @pytest.mark.parametrize("parse", [parse_csv_lines, parse_json_lines])
 def test_the_line_parsers_generate_no_method_too_long_for_the_jvm_to_compile(spark, small_data, capsys, parse):
     session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
