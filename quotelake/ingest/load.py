@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.dates import timestamp_literal, utc_now
 from quotelake.operators.joins import without_keys
-from quotelake.operators.pruning import Days, on_days_of
+from quotelake.operators.pruning import Days, materialize_with_days, on_days_of
 from quotelake.schema import KEY, QUOTE_COLUMNS
 from quotelake.sources.conform import conform, require_keys
 from quotelake.sources.dataset import read_table
 from quotelake.storage import Folder, materialize, scratch_folder
-from quotelake.tables.catalog import BY_MONTH, Table, store_in_scratch
+from quotelake.tables.catalog import BY_MONTH, Table, file_names, store_in_scratch
 from quotelake.versioning.table import Commit, VersionedTable
 
 
@@ -42,8 +42,8 @@ class Load(ABC):
 
     def append_missing(self, bars: DataFrame) -> None:
         """Add those `bars` whose symbol and day are not stored."""
-        bars = materialize(bars)
-        self.append(without_keys(bars, self.stored_on_days_of(bars), KEY))
+        bars, days = materialize_with_days(bars)
+        self.append(without_keys(bars, self.stored_on_days_of(days), KEY))
 
     @abstractmethod
     def stored_on_days_of(self, wanted: DataFrame) -> DataFrame:
@@ -62,6 +62,7 @@ class TableLoad(Load):
     """Stamps the rows it appends with one `loaded_at`, by which they can be found again.
 
     For a table without that column it notes their keys instead, which the guard has found unused.
+    Files that the guard saw before the first write hold none of these rows, and are not read again.
     """
 
     def __init__(self, table: Table):
@@ -69,19 +70,25 @@ class TableLoad(Load):
         self.loaded_at = utc_now()
         self._has_load_time = "loaded_at" in table.schema.names
         self._outer_days: list[int] = []
+        self._earlier_files: set[str] = set()
+        self._began_writing = False
 
     def stored_on_days_of(self, wanted: DataFrame) -> DataFrame:
-        return self.table.read_days_of(wanted)
+        stored = self.table.read_days_of(wanted)
+        if not self._began_writing:
+            self._earlier_files |= file_names(stored)
+        return stored
 
     def added_rows(self) -> DataFrame:
         if not self._outer_days:
             return self.table.read().select(QUOTE_COLUMNS).limit(0)
-        nearby = self.table.read_days(Days.between(min(self._outer_days), max(self._outer_days)))
+        nearby = self.table.read_days(Days.between(min(self._outer_days), max(self._outer_days)), self._earlier_files)
         if self._has_load_time:
             return nearby.where(F.col("loaded_at") == timestamp_literal(self.loaded_at)).select(QUOTE_COLUMNS)
         return nearby.join(self.table.spark.read.parquet(self._noted_keys.uri), KEY, "left_semi").select(QUOTE_COLUMNS)
 
     def _write(self, quotes: DataFrame) -> int:
+        self._began_writing = True
         if not self._has_load_time:
             quotes = materialize(quotes)
             quotes.select(KEY).write.mode("append").parquet(self._noted_keys.uri)

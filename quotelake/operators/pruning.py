@@ -9,11 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import month_start
 from quotelake.functions.quoting import is_among
+from quotelake.operators.frames import small_frame
+from quotelake.storage import materialize
 
 MAX_LISTED_DAYS = 2_000
 
@@ -55,3 +57,11 @@ class Days:
 def on_days_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least those `rows` whose day occurs in `wanted`."""
     return rows.where(Days.of(wanted).include())
+
+
+def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`materialize` the rows and, in the same pass, list their days. The calendar bounds that list."""
+    observed = Observation()
+    step = materialize(rows.observe(observed, F.collect_set(F.unix_date("trade_date")).alias("days")))
+    days = small_frame(rows.sparkSession, ([day] for day in observed.get["days"]), "day int").coalesce(1)
+    return step, days.select(F.date_from_unix_date("day").alias("trade_date"))

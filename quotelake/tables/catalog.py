@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from quotelake.errors import SchemaMismatch, TableNotFound
 from quotelake.functions.dates import month_start
-from quotelake.functions.quoting import quote_name, quote_text
+from quotelake.functions.quoting import is_among, quote_name, quote_text
 from quotelake.operators.joins import join_lookup
 from quotelake.operators.pruning import Days
 from quotelake.schema import STORED_SCHEMA
@@ -120,8 +120,13 @@ class Table:
         """At least the rows whose day occurs in `wanted`. Other partitions are not opened."""
         return self.read_days(Days.of(wanted))
 
-    def read_days(self, days: Days) -> DataFrame:
-        return self._scan(days).where(days.include()).drop(MONTH)
+    def read_days(self, days: Days, skipped_files: Collection[str] = ()) -> DataFrame:
+        """The rows of some days. The `skipped_files`, as `file_names` gives them, are not opened."""
+        rows = self._scan(days).where(days.include())
+        if skipped_files:
+            named = rows.withColumn("_file", rows.metadataColumn("_metadata")["file_name"])
+            rows = named.where(~is_among("_file", skipped_files)).drop("_file")
+        return rows.drop(MONTH)
 
     def size(self) -> tuple[int, int]:
         """The numbers of rows and of files."""
@@ -205,6 +210,11 @@ def size_of(scan: DataFrame) -> tuple[int, int]:
     return tuple(scan.select(F.input_file_name().alias("file")).agg(F.count("*"), F.count_distinct("file")).first())
 
 
+def file_names(scan: DataFrame) -> set[str]:
+    """The Parquet and ORC files in the partitions that a scan opens. No later write uses their names again."""
+    return {uri.rpartition("/")[2] for uri in scan.inputFiles() if uri.endswith((".parquet", ".orc"))}
+
+
 def layout_of(folder: Folder) -> tuple[str, ...] | None:
     """The partition columns of the files in a table's folder; None if there is nothing in it."""
     names = folder.names()

@@ -22,7 +22,7 @@ from quotelake.schema import QUOTE_COLUMNS, QUOTE_SCHEMA
 from quotelake.sources.dataset import table_schema
 from quotelake.sources.providers import bars_from_provider, recorded_provider, remote_provider
 from quotelake.sources.text_lines import lines_of_folder
-from quotelake.tables.catalog import Table
+from quotelake.tables.catalog import BY_DAY, BY_MONTH, BY_SYMBOL_AND_DAY, Table
 from quotelake.tables.maintenance import compact, upsert_in_place
 from quotelake.versioning.table import VersionedTable
 from tests.building import (
@@ -189,6 +189,41 @@ def test_a_schedule_calls_its_provider_for_due_runs_only_and_retries_the_failed(
     assert made == ["CLOSED Mon 7", "CLOSED Tue 7", "FLAKY Tue 7", "FLAKY Tue 7"]
 
 
+def test_a_batch_is_not_read_again_to_find_its_days(spark, table_name, monkeypatch):
+    load, asked = start_load(spark, table_name), []
+    look_up = load.stored_on_days_of
+    monkeypatch.setattr(load, "stored_on_days_of", lambda wanted: asked.append(wanted) or look_up(wanted))
+    load.append_missing(quotes(spark, bar("A"), bar("B"), bar("A", TUESDAY)))
+    (wanted,) = asked
+    assert (wanted.inputFiles(), values(wanted, "trade_date")) == ([], [MONDAY, TUESDAY])
+
+
+@pytest.mark.parametrize(
+    ("layout", "file_format"), [(BY_MONTH, "parquet"), (BY_DAY, "orc"), (BY_SYMBOL_AND_DAY, "parquet"), ((), "parquet")]
+)
+def test_reading_a_load_back_opens_no_earlier_file(spark, table_name, layout, file_format):
+    table = Table.create(spark, table_name, partition_by=layout, file_format=file_format)
+    table.append(quotes(spark, bar("OLD")))
+    (earlier,) = table.read().inputFiles()
+    load = start_load(spark, table_name)
+    load.append_missing(quotes(spark, bar("OLD"), bar("A")))
+    load.append_missing(quotes(spark, bar("A", close=2.0), bar("B")))
+    # The damage is made up for the test: opening the file is now an error.
+    Path(urlparse(earlier).path).write_text("damaged")
+    assert closes(load.added_rows()) == [("A", MONDAY, 1.0), ("B", MONDAY, 1.0)]
+
+
+def test_a_guarded_append_takes_empty_and_repeated_rows_and_refuses_null_keys(spark, table_name):
+    load = start_load(spark, table_name)
+    load.append_missing(quotes(spark))
+    assert closes(load.added_rows()) == []
+    for keyless in (bar(None), bar("A", None)):
+        with pytest.raises(Exception, match="a quote has no"):
+            load.append_missing(quotes(spark, keyless))
+    load.append_missing(quotes(spark, bar("", close=NAN), bar("A"), bar("A")))
+    assert values(load.added_rows(), "symbol", "close") == [("", None), ("A", 1.0), ("A", 1.0)]
+
+
 def test_a_table_of_just_the_quote_columns_is_kept_up(spark, table_name):
     table = Table.create(spark, table_name, QUOTE_SCHEMA, properties={"team": "desk"})
     stored = [bar("SAME"), bar("SAME"), bar("NAN", low=NAN)]
