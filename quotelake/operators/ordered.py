compact_quote_table: shuffle the rows once, by ranges of days

Symptom: Compaction sent the whole table through three shuffles: to drop copies, to pick each bar's last load, and to gather the months.
Evidence: On 19 MB of input it wrote and read 161 MB of shuffle (45, 66 and 50 MB), although the two aggregations removed under 3 percent of the rows.
Fix: One shuffle by ranges of day and symbol, and one sort, serve the counts, the last load and the write; a key too large for a task is still reduced on the map side first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 402 -> 444 s, shuffle 1.78 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.63 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 1479 -> 1543 s, shuffle 10.70 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 3.72 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 504 -> 455 s, shuffle 1.78 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.63 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -154,6 +154,17 @@ class OrderedGroups:
         return self.whole.unionByName(self.sliced.drop("_slice"))
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+    """Whole groups that include all those too large for a task, the other rows, and the number of these.
+
+    It takes a scan of the keys. If no group is that large, Spark drops the first frame from any plan.
+    """
+    hashed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)))
+    crowded, other_rows = _crowded_buckets(hashed, MAX_GROUP_ROWS)
+    is_crowded = is_among("_bucket", crowded)
+    return hashed.where(is_crowded).drop("_bucket"), hashed.where(~is_crowded).drop("_bucket"), other_rows
+
+
 def _distinct_by_group(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Drop copies within the shuffle that the windows need anyway."""
     return deal_out(rows, keys, count).distinct()

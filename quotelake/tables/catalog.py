@@ -132,13 +132,16 @@ class Table:
         """The numbers of rows and of files."""
         return size_of(self.read())
 
-    def append(self, rows: DataFrame, **measures: Column) -> dict[str, int]:
+    def append(self, rows: DataFrame, *, laid_out: bool = False, **measures: Column) -> dict[str, int]:
         """Add `rows`, bound by column name; no file is written if there are none.
 
         Returns their number as `rows`, and any further aggregates in `measures`. All are taken
         during the write, so the batch is computed only once.
+
+        Rows that are `laid_out` are written without a shuffle. They must have every partition column,
+        even a hidden one, and each task should hold only a few partitions.
         """
-        batch, observed = self._arranged(rows, measures)
+        batch, observed = self._arranged(rows, measures, laid_out)
         batch.write.insertInto(self.name)
         return self._report("appended", observed)
 
@@ -180,7 +183,9 @@ class Table:
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, month_start(F.col("trade_date"))) if MONTH in self.partition_by else rows
 
-    def _arranged(self, rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    def _arranged(
+        self, rows: DataFrame, measures: Mapping[str, Column], laid_out: bool = False
+    ) -> tuple[DataFrame, Observation]:
         """Lay a batch out for writing, with each file sorted by day and symbol.
 
         Partitions are rebalanced, which merges small ones and splits large ones: the tasks of a
@@ -188,9 +193,8 @@ class Table:
         """
         columns = self.spark.table(self.name).columns
         require_columns(rows, *(name for name in columns if name != MONTH))
-        rows = self._with_month(rows)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        if self.partition_by and not laid_out:
+            rows = self._with_month(rows).hint("rebalance", *self.partition_by)
         observed = Observation()
         named = (value.alias(name) for name, value in measures.items())
         rows = rows.observe(observed, F.count("*").alias("rows"), *named).select(*map(quote_name, columns))

@@ -4,22 +4,29 @@ A table may have just the eight quote columns, or also `loaded_at`, which tells
 """
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.errors import QuoteLakeError
+from quotelake.functions.dates import month_start
 from quotelake.functions.measures import measures, without_nan
-from quotelake.schema import KEY, QUOTE_COLUMNS
+from quotelake.operators.latest import latest_per_key
+from quotelake.operators.ordered import split_crowded
+from quotelake.schema import KEY, MEASURES, PRICES, QUOTE_COLUMNS
 from quotelake.sources.long_feed import final_bars, usable_deliveries
 from quotelake.sources.stored import latest_loads
 from quotelake.storage import materialize, materialize_counted
-from quotelake.tables.catalog import BY_DAY, BY_MONTH, Table, size_of
+from quotelake.tables.catalog import BY_DAY, BY_MONTH, MONTH, Table, size_of
 
 log = logging.getLogger(__name__)
 
+# A compaction takes more tasks than the session's shuffle partitions once these would each sort more rows.
+MAX_RANGE_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -100,9 +107,10 @@ def compact(stored: DataFrame, new_table_name: str) -> Rewrite:
     as last loaded, and tells how many `stored_rows` from how many `loads` it stands for. Without,
     nothing tells which of a key's rows is newer, so each distinct row stays.
     """
-    bars = _without_surplus(stored)
-    table = Table.create(stored.sparkSession, new_table_name, bars.schema, BY_MONTH)
-    table.append(bars)
+    has_load_time = "loaded_at" in stored.columns
+    bars = _compacted_in_ranges(stored) if has_load_time else _without_surplus(stored)
+    table = Table.create(stored.sparkSession, new_table_name, bars.drop(MONTH).schema, BY_MONTH)
+    table.append(bars, laid_out=has_load_time)
     (rows_before, files_before), (rows_after, files_after) = size_of(stored), table.size()
     figures = dict(rows_before=rows_before, rows_after=rows_after, files_before=files_before, files_after=files_after)
     log.info("compacted into %s: %s", new_table_name, figures)
@@ -122,6 +130,35 @@ def _without_surplus(stored: DataFrame) -> DataFrame:
     return bars.select(*QUOTE_COLUMNS, "loaded_at", "stored_rows", "loads")
 
 
+def _compacted_in_ranges(stored: DataFrame) -> DataFrame:
+    """The bars of `_without_surplus` with their month, from one shuffle and one sort that also serve the write.
+
+    That shuffle reduces nothing on the map side, so keys too large for a task are compacted before it.
+    """
+    crowded, others, count = split_crowded(stored.select(*QUOTE_COLUMNS, "loaded_at"), KEY)
+    # Grouping makes -0.0 plain zero for the crowded keys, and the others must agree with them.
+    prices = {name: F.when(F.col(name) == 0, F.abs(name)).otherwise(F.col(name)) for name in PRICES}
+    singles = others.withColumns(prices | {"stored_rows": F.lit(1), "loads": F.lit(1)})
+    rows = _in_ranges_of_days(singles.unionByName(_without_surplus(crowded)), count)
+
+    file_order = [MONTH, "trade_date", "symbol"]
+    load_number = F.dense_rank().over(Window.partitionBy(file_order).orderBy("loaded_at", *MEASURES))
+    counts = F.col("stored_rows").alias("copies"), F.greatest("loads", load_number).alias("loads_so_far")
+    # Spark aggregates a struct along the sort order. Single measures would fill two hash tables per task.
+    numbered = rows.select(*file_order, measures().alias("bar"), "loaded_at", *counts)
+    totals = F.sum("copies").alias("stored_rows"), F.max("loads_so_far").alias("loads")
+    bars = latest_per_key(numbered, file_order, "loaded_at", *totals).select("*", "bar.*")
+    return bars.select(*QUOTE_COLUMNS, "loaded_at", "stored_rows", "loads", MONTH)
+
+
+def _in_ranges_of_days(rows: DataFrame, count: int) -> DataFrame:
+    """Give each task neighbouring days, with their month, so that it writes few files. Tasks share a large day."""
+    tasks, usual = math.ceil(count / MAX_RANGE_ROWS), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = "trade_date", "symbol"
+    ranges = rows.repartitionByRange(tasks, *order) if tasks > usual else rows.repartitionByRange(*order)
+    return ranges.withColumn(MONTH, month_start(F.col("trade_date")))
+
+
 def restate_days(table: Table, feed: DataFrame, start: date, end: date) -> int:
     """Replace each day from `start` to `end` that the feed has bars for by those bars.
 

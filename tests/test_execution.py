@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.jobs import all_jobs
-from quotelake.operators import asof, frames, joins
+from quotelake.operators import asof, frames, joins, ordered
 from quotelake.operators.ordered import OrderedGroups
 from quotelake.plans import schedule
 from quotelake.session import session_with
@@ -17,6 +17,7 @@ from quotelake.sources.dataset import read_table
 from quotelake.sources.text_bars import parse_csv_lines, parse_json_lines
 from quotelake.sources.text_lines import lines_of_table
 from quotelake.storage import Folder, materialize, release, step_scope
+from quotelake.tables import maintenance
 from quotelake.tables.catalog import Table
 from tests.building import MONDAY, bar, feed, quotes, values
 from tests.comparing import assert_matches_sql, statement
@@ -45,6 +46,18 @@ def one_long_list(spark, symbols, weeks):
     return lists, materialize(schedule.weekday_runs(lists, MONDAY, MONDAY + timedelta(7 * weeks - 1)))
 
 
+def results_of(monkeypatch, owner, name):
+    """A list that gains whatever a function returns from now on."""
+    function, results = getattr(owner, name), []
+
+    def recorded(*args, **keywords):
+        results.append(function(*args, **keywords))
+        return results[-1]
+
+    monkeypatch.setattr(owner, name, recorded)
+    return results
+
+
 def test_a_load_opens_only_the_partitions_of_its_days(spark, table_name, plan):
     table = Table.create(spark, table_name)
     table.append(quotes(spark, bar("A"), bar("A", MONDAY + timedelta(60))))
@@ -131,6 +144,22 @@ def test_small_tasks_change_no_fetched_row(spark, awkward_data, monkeypatch, nam
     assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, statement(name))
 
 
+def test_compaction_shuffles_and_sorts_its_rows_once(spark, small_data, plan, monkeypatch):
+    arranged = results_of(monkeypatch, Table, "_arranged")
+    JOBS["compact_quote_table"](spark, small_data)
+    ((written, _),) = arranged
+    assert re.findall(r"\(\d+\) (Exchange|Sort|HashAggregate)\b", plan(written)) == ["Exchange", "Sort"]
+
+
+def test_compaction_tasks_stay_small_despite_a_large_day_and_a_crowded_key(spark, table_name, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", 100)
+    monkeypatch.setattr(maintenance, "MAX_RANGE_ROWS", 100)
+    shuffled = results_of(monkeypatch, maintenance, "_in_ranges_of_days")
+    stored = quotes(spark, *(bar(str(max(number, 0))) for number in range(-500, 2000)))
+    assert maintenance.compact(stored, table_name).figures["rows_after"] == 2000
+    assert most_rows_in_a_task(*shuffled) < 200
+
+
 @pytest.mark.parametrize("parse", [parse_csv_lines, parse_json_lines])
 def test_the_line_parsers_generate_no_method_too_long_for_the_jvm_to_compile(spark, small_data, capsys, parse):
     session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})

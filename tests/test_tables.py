@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from quotelake.errors import QuoteLakeError, SchemaMismatch, TableNotFound
+from quotelake.operators import ordered
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.dataset import read_table
 from quotelake.tables import queries
@@ -14,7 +15,7 @@ from quotelake.tables.evolution import SchemaVersion, upgrade
 from quotelake.tables.inspection import partition_profile, preview, run_sql
 from quotelake.tables.maintenance import compact, restate_days, upsert, upsert_in_place
 from quotelake.tables.sql import PARTITION_FIGURES_SQL
-from tests.building import MONDAY, NOON, TUESDAY, WEDNESDAY, bar, closes, feed, frame, quotes, values
+from tests.building import MONDAY, NAN, NOON, TUESDAY, WEDNESDAY, bar, closes, feed, frame, quotes, values
 from tests.comparing import assert_matches_sql
 
 NEXT_MONTH = MONDAY + timedelta(35)
@@ -135,6 +136,31 @@ def test_compaction_reports_its_effect_and_leaves_the_old_table(spark, table_nam
     assert old.read().count() == 4
 
 
+@pytest.mark.parametrize("max_group_rows", [0, 2, ordered.MAX_GROUP_ROWS])
+def test_compaction_treats_odd_rows_alike_in_small_and_crowded_keys(spark, table_name, monkeypatch, max_group_rows):
+    monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", max_group_rows)
+    later = NOON + timedelta(1)
+    stored = quotes(
+        spark,
+        *(bar("COPIES"), bar("COPIES"), bar("COPIES", close=None, loaded_at=later)),
+        *(bar("TIE"), bar("TIE", close=2.0), bar("TIE", close=3.0, loaded_at=later)),
+        *(bar("NAN", close=NAN), bar("NAN", close=NAN), bar("ZERO", close=0.0), bar("ZERO", close=-0.0)),
+        *(bar("UNTIMED", loaded_at=None), bar("PARTLY"), bar("PARTLY", close=2.0, loaded_at=None)),
+        *(bar(None), bar(None), bar("", None)),
+    )
+    bars = compact(stored, table_name).table.read().withColumn("close", F.col("close").cast("string"))
+    assert values(bars, "symbol", "trade_date", "close", "loaded_at", "stored_rows", "loads") == [
+        (None, MONDAY, "1.0", NOON, 2, 1),
+        ("", None, "1.0", NOON, 1, 1),
+        ("COPIES", MONDAY, None, later, 3, 2),
+        ("NAN", MONDAY, "NaN", NOON, 2, 1),
+        ("PARTLY", MONDAY, "1.0", NOON, 2, 2),
+        ("TIE", MONDAY, "3.0", later, 3, 3),
+        ("UNTIMED", MONDAY, None, None, 1, 1),
+        ("ZERO", MONDAY, "0.0", NOON, 2, 1),
+    ]
+
+
 def test_a_dropped_column_does_not_return_under_its_old_name(spark):
     rows = frame(spark, "vol int, origin string", {"vol": 2**31 - 1, "origin": "desk"})
     second = SchemaVersion(rows.schema).changed(rename={"vol": "volume"}, widen={"vol": LongType()}, drop=["origin"])
