@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from quotelake.analytics.periods import rolled_up_measures
 from quotelake.functions.dates import month_start
 from quotelake.functions.measures import without_nan
-from quotelake.operators.frames import small_frame
+from quotelake.operators.frames import deal_out, small_frame
 from quotelake.operators.joins import join_lookup
+from quotelake.operators.ordered import split_crowded
 from quotelake.operators.pruning import on_days_of
 from quotelake.storage import Folder, materialize
 from quotelake.tables.change_table import ChangeTable
@@ -19,7 +20,8 @@ from quotelake.versioning.history import History, current_bars
 log = logging.getLogger(__name__)
 
 SUMMARY_KEY = ["symbol", "month_start"]
-_FIGURES = ["bars", "high", "low", "close", "volume"]
+_MEASURES = ["high", "low", "close", "volume"]
+_FIGURES = ["bars", *_MEASURES]
 _COLUMNS = "symbol string, month_start date, bars bigint, high double, low double, close double, volume bigint"
 _REFRESH_SCHEMA = "batch_id bigint, commit_id bigint"
 
@@ -58,13 +60,13 @@ class MonthlySummary:
 
         each_day = F.explode(F.sequence("period", F.last_day("period"))).alias("trade_date")
         days = stale.select("period").distinct().select(each_day)
-        shown = join_lookup(on_days_of(rows.where("new"), days), stale, SUMMARY_KEY, "left_semi")
-        rolled_up = without_nan(current_bars(shown)).groupBy(SUMMARY_KEY).agg(*rolled_up_measures())
-        redone = rolled_up.withColumnRenamed("days", "bars")
+        bars = _current_bars_in(stale, on_days_of(rows.where("new"), days))
+        rolled_up = without_nan(bars).groupBy(SUMMARY_KEY).agg(*rolled_up_measures())
+        redone = rolled_up.withColumnRenamed("days", "bars").select(*SUMMARY_KEY, *_FIGURES)
         before = self._as_of(self._months.changes_like(stale, SUMMARY_KEY), finished)
-        both = stale.join(redone, SUMMARY_KEY, "left").join(
-            before.select(*SUMMARY_KEY, F.struct(*_FIGURES).alias("before")), SUMMARY_KEY, "left"
-        )
+        before = before.select(*SUMMARY_KEY, F.struct(*_FIGURES).alias("before"))
+        # Plain joins would sort the months in the same tasks that hold the daily rows.
+        both = join_lookup(join_lookup(stale, redone, SUMMARY_KEY), before, SUMMARY_KEY)
         action = (
             F.when(F.isnull("before"), F.when(F.isnotnull("bars"), "inserted"))
             .when(F.isnull("bars"), "removed")
@@ -92,3 +94,17 @@ class MonthlySummary:
     def _log_refresh(self, number: int, commit_id: int | None) -> None:
         entry = small_frame(self._spark, [(number, commit_id)], _REFRESH_SCHEMA)
         entry.write.mode("append").parquet(self._refreshes.uri)
+
+
+def _current_bars_in(months: DataFrame, shown: DataFrame) -> DataFrame:
+    """The current bars of some symbols' months, from one shuffle by symbol and month that a roll-up can share.
+
+    That shuffle reduces nothing on the map side, so months too large for a task are reduced before it.
+    """
+    crowded, others, count = split_crowded(shown, SUMMARY_KEY)
+    rows = others.unionByName(current_bars(crowded))
+    # Spark aggregates a struct along a sort order. Single measures would fill two hash tables per task.
+    rows = rows.withColumn("bar", F.struct(*_MEASURES)).drop(*_MEASURES)
+    bars = current_bars(deal_out(rows, SUMMARY_KEY, count), keys=[*SUMMARY_KEY, "trade_date"])
+    # Spark moves this join ahead of the shuffle if the months are few enough to broadcast. If not, it shares it.
+    return bars.join(months.select(SUMMARY_KEY), SUMMARY_KEY, "left_semi").select("*", "bar.*")

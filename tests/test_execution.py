@@ -19,6 +19,7 @@ from quotelake.sources.text_lines import lines_of_table
 from quotelake.storage import Folder, materialize, release, step_scope
 from quotelake.tables import maintenance
 from quotelake.tables.catalog import Table
+from quotelake.versioning import summary
 from tests.building import MONDAY, bar, feed, quotes, values
 from tests.comparing import assert_matches_sql, statement
 
@@ -160,6 +161,28 @@ def test_compaction_tasks_stay_small_despite_a_large_day_and_a_crowded_key(spark
     assert most_rows_in_a_task(*shuffled) < 200
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_summary_refresh_shuffles_its_daily_rows_once(spark, small_data, plan, monkeypatch, broadcast):
+    session, steps = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m" if broadcast else "-1"}), []
+    monkeypatch.setattr(summary, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    result = JOBS["incremental_summary_refresh"](session, small_data)
+    explained = plan(steps[-1])
+    (daily,) = re.finditer(r"\) Exchange\nInput .*(trade_date|count#)", explained)
+    assert ("Join type: LeftSemi" in explained[: daily.start()]) == broadcast
+    assert "adj_close" not in explained
+    assert_matches_sql(result, small_data, statement("incremental_summary_refresh"))
+
+
+def test_a_crowded_month_is_reduced_before_the_summarys_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", 100)
+    shuffled = results_of(monkeypatch, summary, "deal_out")
+    rows = quotes(spark, bar("A"), *(bar("HOT", volume=number) for number in range(500)))
+    rows = rows.withColumns({"commit_id": F.col("volume"), "month_start": F.trunc("trade_date", "month")})
+    bars = summary._current_bars_in(materialize(rows.where("volume = 0")), rows)
+    assert values(bars, "symbol", "volume") == [("HOT", 499)]
+    assert values(*shuffled, "symbol") == ["A", "HOT"]
+
+
 @pytest.mark.parametrize("parse", [parse_csv_lines, parse_json_lines])
 def test_the_line_parsers_generate_no_method_too_long_for_the_jvm_to_compile(spark, small_data, capsys, parse):
     session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})

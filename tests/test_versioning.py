@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 from quotelake.errors import CommitConflict, MoveRefused, QuoteLakeError, SchemaMismatch, UnknownVersion
 from quotelake.functions.dates import utc_now
 from quotelake.jobs import all_jobs
+from quotelake.operators import ordered
 from quotelake.operators.frames import small_frame
 from quotelake.sources.dataset import table_schema
 from quotelake.storage import Folder
@@ -24,7 +25,7 @@ from quotelake.versioning.repair import Repair, replace_faulty_bars
 from quotelake.versioning.summary import MonthlySummary
 from quotelake.versioning.table import VersionedTable
 from quotelake.versioning.upkeep import StoredCopy, recover_failed_writes, unreachable_folders
-from tests.building import NOON, TUESDAY, bar, feed, frame, quotes, values
+from tests.building import NAN, NOON, TUESDAY, bar, feed, frame, quotes, values
 from tests.comparing import assert_matches_sql
 from tests.worked import sound
 
@@ -277,6 +278,20 @@ def test_a_summary_loses_what_a_half_finished_refresh_and_a_rollback_left(spark,
     assert values(summary.read(), "symbol", "bars", "close") == [("BASE", 1, 2.0)]
 
 
+@pytest.mark.parametrize("max_group_rows", [2, ordered.MAX_GROUP_ROWS])
+def test_a_summary_skips_null_keys_copies_and_missing_values(spark, table, tmp_path, monkeypatch, max_group_rows):
+    monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", max_group_rows)
+    summary = MonthlySummary(spark, str(tmp_path / "summary"))
+    assert summary.refresh(table.history(), "absent").counts == {"inserted": 0, "updated": 0, "removed": 0}
+    first = [bar("A", volume=2), bar("A", TUESDAY, 9.0, high=9.0, volume=9), bar("", close=None), bar("A", None)]
+    table.append("main", quotes(spark, *first, *first, bar(None), bar(None), bar(None)), "load twice")
+    assert summary.refresh(table.history(), "main").counts == {"inserted": 3, "updated": 0, "removed": 0}
+    table.append("main", quotes(spark, bar("A", TUESDAY, NAN), bar(None, close=2.0)), "restate")
+    assert summary.refresh(table.history(), "main").counts == {"inserted": 0, "updated": 1, "removed": 0}
+    months = values(summary.read(), "symbol", "bars", "high", "close", "volume")
+    assert months == [("", 1, None, None, None), ("A", 2, None, 1.0, 2), ("BASE", 1, None, 1.0, None)]
+
+
 def test_moving_a_ref_reads_no_rows(spark, small_data, tmp_path):
     base = History.read(spark, small_data)
     unreadable = base.rows.where(F.raise_error("the rows were read").isNull())
